@@ -1,0 +1,121 @@
+"""Declared schemas of the input tables and of the tables that several jobs share."""
+
+from __future__ import annotations
+
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_TEXT = StringType()
+_NUMBER = DoubleType()
+_WHOLE = LongType()
+_FLAG = BooleanType()
+_DATE = DateType()
+_WALL_CLOCK = TimestampNTZType()
+
+
+def _schema(**columns: DataType) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in columns.items()])
+
+
+SALES_FACT = _schema(
+    date_text=_TEXT,
+    year_month=_TEXT,
+    indicator=_TEXT,
+    detail=_TEXT,
+    product=_TEXT,
+    unit=_TEXT,
+    territory=_TEXT,
+    municipality=_TEXT,
+    channel=_TEXT,
+    sale_type=_TEXT,
+    speed=_TEXT,
+    segmentation=_TEXT,
+    cell_class=_TEXT,
+    qty=_NUMBER,
+    loaded_at=_WALL_CLOCK,
+)
+CHANNEL_MAP = _schema(channel=_TEXT, management=_TEXT, final_channel=_TEXT)
+REGION_MAP = _schema(territory=_TEXT, regional_code=_TEXT)
+SEGMENT_GRID = _schema(product=_TEXT, unit=_TEXT, mgmt_group=_TEXT)
+PROFORMA_BASE = _schema(
+    sale_date=_DATE,
+    qty=_NUMBER,
+    indicator=_TEXT,
+    product=_TEXT,
+    unit=_TEXT,
+    mgmt_group=_TEXT,
+    municipality=_TEXT,
+)
+BRANCH_OUTLOOK = _schema(
+    year_month=_TEXT,
+    product=_TEXT,
+    indicator=_TEXT,
+    detail=_TEXT,
+    unit=_TEXT,
+    territory=_TEXT,
+    municipality=_TEXT,
+    qty=_NUMBER,
+    updated_at=_WALL_CLOCK,
+)
+DAILY_OUTLOOK = _schema(
+    sale_date=_DATE,
+    indicator=_TEXT,
+    product=_TEXT,
+    unit=_TEXT,
+    mgmt_group=_TEXT,
+    municipality=_TEXT,
+    final_qty=_NUMBER,
+)
+STATEMENT_LINES = _schema(
+    line_id=_WHOLE, file_id=_WHOLE, file_date=_DATE, line_no=_WHOLE, line_text=_TEXT
+)
+STATEMENT_RECORD = _schema(
+    movement_type=_TEXT, market=_TEXT, state=_TEXT, produced=_NUMBER, projected=_NUMBER
+)
+GROSS_STATEMENT = StructType([StructField("year_month", _TEXT), *STATEMENT_RECORD])
+LOAD_CONTROL = _schema(target_name=_TEXT, loaded_at=_TEXT)
+
+_SEGMENT = dict(product=_TEXT, unit=_TEXT, mgmt_group=_TEXT)
+_SEGMENT_DAY = dict(sale_date=_DATE, indicator=_TEXT, **_SEGMENT)
+PROJECTION = _schema(**_SEGMENT_DAY, is_forecast=_FLAG, actual_qty=_NUMBER, forecast_qty=_NUMBER)
+DAILY_JOB_TABLES = {
+    "segment_sales": _schema(year_month=_TEXT, **_SEGMENT_DAY, qty=_NUMBER),
+    "deflator": _schema(**_SEGMENT, week=_TEXT, qty_vl=_NUMBER, qty_vll=_NUMBER, pct=_NUMBER),
+    "training_base": _schema(**_SEGMENT_DAY, qty=_NUMBER),
+    "projection": PROJECTION,
+    "net_outlook": _schema(
+        **_SEGMENT_DAY,
+        is_forecast=_FLAG,
+        actual_qty=_NUMBER,
+        pct=_NUMBER,
+        pct_missing=_FLAG,
+        forecast_qty=_NUMBER,
+    ),
+    "skipped_segments": _schema(**_SEGMENT, status=_TEXT, n_obs=IntegerType()),
+}
+
+# A fitted smoothing model, without its key columns: the state before the first day and after the
+# last one, and the weights that lead from one to the other.
+_SMOOTHING_STATE = dict(level=_NUMBER, trend=_NUMBER, season=ArrayType(_NUMBER), sse=_NUMBER)
+MODEL = _schema(
+    status=_TEXT,
+    n_obs=IntegerType(),
+    first_date=_DATE,
+    last_date=_DATE,
+    alpha=_NUMBER,
+    beta=_NUMBER,
+    gamma=_NUMBER,
+    start=_schema(**_SMOOTHING_STATE),
+    **_SMOOTHING_STATE,
+)
