@@ -68,9 +68,9 @@ def training_history(base: DataFrame, start: date) -> DataFrame:
 
 
 def municipal_acquisitions(facts: DataFrame, start: date) -> DataFrame:
-    """Cleaned acquisition facts from a date on that name their municipality and product."""
-    dated_since = F.col("sale_date") >= start
-    return prepare_facts(facts).where(is_acquisition() & filled(*MUNICIPAL_SERIES) & dated_since)
+    """Cleaned acquisition facts from a date on that name municipality, product and indicator."""
+    named = filled(*MUNICIPAL_SERIES, "indicator")
+    return prepare_facts(facts).where(is_acquisition() & named & (F.col("sale_date") >= start))
 
 
 def municipal_sales(facts: DataFrame, start: date) -> DataFrame:
