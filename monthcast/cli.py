@@ -1,0 +1,124 @@
+"""Command line for the jobs: ``python -m monthcast <job> --input DIR --output DIR ...``."""
+
+from __future__ import annotations
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from monthcast.codes import NET_SALES
+from monthcast.jobs import loads
+from monthcast.jobs.daily import Stage, run_daily_outlook
+from monthcast.jobs.projections import backfill_run_dates, project_as_of
+from monthcast.jobs.statement import run_statement_report
+from monthcast.jobs.study import run_model_study
+from monthcast.operators.smoothing import Search
+from monthcast.periods import checked_month
+from monthcast.plans.dashboard import dashboard_feed
+from monthcast.session import build_session
+from monthcast.sources.inputs import Inputs
+from monthcast.sources.tables import replace_table
+from monthcast.sources.text_lines import read_numbered_lines
+
+Command = Callable[[SparkSession, Namespace], None]
+
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_MONTH = {"type": checked_month, "metavar": "YYYYMM"}
+
+
+def daily(spark: SparkSession, args: Namespace) -> None:
+    """Run the daily job, from raw facts to the published outlook report."""
+    run_daily_outlook(
+        spark,
+        args.input,
+        args.output,
+        args.run_date,
+        args.deflator_months,
+        args.history_start,
+        train_on_proforma=args.train_on_proforma,
+        last_stage=Stage(args.last_stage),
+    )
+
+
+def project(spark: SparkSession, args: Namespace) -> None:
+    """Project the month with every segment aligned on the day before the run date."""
+    inputs = Inputs(spark, args.input)
+    project_as_of(inputs, args.output, args.run_date, args.history_start, Search(args.method))
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Redo the projection for past run dates, with only the facts known then."""
+    inputs, method = Inputs(spark, args.input), Search(args.method)
+    backfill_run_dates(inputs, args.output, *args.run_dates, args.history_start, method)
+
+
+def statement(spark: SparkSession, args: Namespace) -> None:
+    """Archive the statement's CSV files in --input, and publish their report."""
+    lines = read_numbered_lines(spark, args.input, args.run_date)
+    run_statement_report(lines, args.output, args.run_date)
+
+
+def study(spark: SparkSession, args: Namespace) -> None:
+    """Profile, decompose, backtest and forecast one indicator's daily total."""
+    facts = Inputs(spark, args.input).sales_fact
+    run_model_study(facts, args.output, *args.months, args.indicator, args.cutoff)
+
+
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Store one month's chart-ready daily quantities."""
+    replace_table(dashboard_feed(Inputs(spark, args.input).sales_fact, args.month), args.output)
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load raw facts into a typed table, and quarantine the unusable ones."""
+    loads.ingest_facts(Inputs(spark, args.input).sales_fact, args.output)
+
+
+def stamp(spark: SparkSession, args: Namespace) -> None:
+    """Store the load control table with the current time on every row."""
+    loads.stamp_load(Inputs(spark, args.input).load_control, args.output)
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="monthcast", description="Month-end sales forecasting jobs.")
+    commands = parser.add_subparsers(required=True, metavar="job")
+
+    def add(command: Command) -> ArgumentParser:
+        job = commands.add_parser(command.__name__, help=command.__doc__)
+        job.set_defaults(command=command)
+        job.add_argument("--input", required=True, help="folder to read")
+        job.add_argument("--output", required=True, help="folder to write")
+        return job
+
+    jobs = {
+        command: add(command)
+        for command in (daily, project, backfill, statement, study, dashboard, ingest, stamp)
+    }
+    for command in (daily, project, statement):
+        jobs[command].add_argument("--run-date", default=date.today(), help="default: today", **_DAY)
+    for command in (daily, project, backfill):
+        jobs[command].add_argument("--history-start", required=True, **_DAY)
+    for command in (project, backfill):
+        methods = [method.value for method in Search]
+        jobs[command].add_argument("--method", choices=methods, default=Search.GRID.value)
+
+    stages = [stage.value for stage in Stage]
+    jobs[daily].add_argument("--deflator-months", required=True, nargs="+", **_MONTH)
+    jobs[daily].add_argument("--train-on-proforma", action="store_true")
+    jobs[daily].add_argument("--last-stage", choices=stages, default=stages[-1])
+    jobs[backfill].add_argument("--run-dates", required=True, nargs=2, help="first, last", **_DAY)
+    jobs[study].add_argument("--months", required=True, nargs=2, help="first, last", **_MONTH)
+    jobs[study].add_argument("--cutoff", required=True, help="first held-out day", **_DAY)
+    jobs[study].add_argument("--indicator", default=NET_SALES)
+    jobs[dashboard].add_argument("--month", required=True, **_MONTH)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("monthcast").setLevel(logging.INFO)
+    args.command(build_session(), args)

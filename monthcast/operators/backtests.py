@@ -6,13 +6,14 @@ forecasts up with actuals.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.operators import smoothing
+from monthcast.operators.joins import overlay
 from monthcast.operators.series import hold_out
 from monthcast.operators.smoothing import WEEK, WEIGHTS, Search, Weights
 
@@ -55,6 +56,24 @@ def holdout_errors(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def compare_methods(
+    series: DataFrame,
+    keys: Sequence[str],
+    cutoff: date,
+    horizon: int,
+    methods: Mapping[str, Weights | Search],
+) -> DataFrame:
+    """Score several ways of fitting on the same held-out days, pooled per ``method`` and keys.
+
+    ``series`` is read once per method, so it should be stored or cached.
+    """
+    forecasts = {
+        name: holdout_forecasts(series, keys, cutoff, horizon, method)
+        for name, method in methods.items()
+    }
+    return holdout_errors(overlay("method", **forecasts), ["method", *keys])
+
+
 def error_measures(error: Column) -> list[Column]:
     """Mean absolute error, root mean squared error and mean error, as aggregates."""
     return [

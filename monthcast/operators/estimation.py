@@ -35,8 +35,12 @@ GRID = np.array(
     ]
 )
 
-# Further starting points: with a free start state, the best weights are often below the grid's.
-_SEEDS = np.array([(alpha, 0.0, 0.0) for alpha in (0.0, 0.03, 0.08, 0.16, 0.32, 0.64, 1.0)])
+# Further starting points. With a free start state the error has several local minima, and the
+# lowest tends to lie on an edge or corner of the bounds, where the grid does not reach.
+_SEEDS = np.array(
+    [(alpha, 0, 0) for alpha in (0, 0.02, 0.04, 0.08, 0.16, 0.32, 0.64, 1)]
+    + [(0.5, 0.5, 0), (1, 1, 0), (0, 0, 1)]
+)
 # Search directions: along each axis, and along the bounds beta = alpha and gamma = 1 - alpha.
 _AXES = np.array([(1, 0, 0), (0, 1, 0), (0, 0, 1), (1, 1, 0), (1, 0, -1)])
 _DIRECTIONS = np.concatenate([_AXES, -_AXES])
@@ -56,12 +60,12 @@ def estimate(values: Column, start: Column, refine: bool) -> Column:
 
     @F.arrow_udf("array<double>")
     def estimate_smoothing(series: pa.Array, starts: pa.Array) -> pa.Array:
-        return _estimate_batch(series, starts, refine)
+        return estimate_batch(series, starts, refine)
 
     return estimate_smoothing(values, start)
 
 
-def _estimate_batch(series: pa.Array, starts: pa.Array, refine: bool) -> pa.Array:
+def estimate_batch(series: pa.Array, starts: pa.Array, refine: bool) -> pa.Array:
     """Work through a batch in blocks of similar length, so that padding stays small."""
     all_lengths = series.value_lengths().to_numpy(zero_copy_only=False)
     usable = np.flatnonzero(starts.is_valid().to_numpy(zero_copy_only=False))

@@ -19,6 +19,7 @@ from monthcast.operators.smoothing import (
     fit_models,
     with_weekday_columns,
 )
+from monthcast.plans.study import study_layers
 from monthcast.queries.common import long_series, packed_series
 from monthcast.queries.settings import (
     FIXED_WEIGHTS,
@@ -30,6 +31,7 @@ from monthcast.queries.settings import (
 from monthcast.sources.actions import cached
 from monthcast.sources.folders import work_folder
 from monthcast.sources.inputs import Inputs
+from monthcast.sources.tables import replace_table
 
 _SERIES = (*MUNICIPAL_SERIES, "status", "n_obs", "last_date")
 _START_STATE = ("start_level", "start_trend", *(f"start_{day}" for day in WEEKDAYS))
@@ -85,6 +87,13 @@ def backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.holdout_errors(forecasts, MUNICIPAL_SERIES)
 
 
+def smoothing_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether searching for weights pays: held-out errors per product and way of fitting."""
+    series = replace_table(packed_series(spark, data_dir), work_folder(spark, "series"))
+    methods = {"fixed": FIXED_WEIGHTS, **{search.value: search for search in Search}}
+    return backtests.compare_methods(series, ["product"], HOLDOUT_START, HOLDOUT_DAYS, methods)
+
+
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error grows with the horizon, over forecasts made at the end of every week."""
     series = packed_series(spark, data_dir)
@@ -100,6 +109,12 @@ def model_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_model_study(facts, folder, *STUDY_MONTHS, NET_SALES, HOLDOUT_START)
 
 
+def forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's chart layers for every municipal series: train, test, predicted and forecast."""
+    series = replace_table(long_series(spark, data_dir), work_folder(spark, "series"))
+    return study_layers(series, MUNICIPAL_SERIES, HOLDOUT_START)
+
+
 def _new_store(spark: SparkSession) -> ModelStore:
     return ModelStore(spark, work_folder(spark, "models"), MUNICIPAL_SERIES)
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from monthcast.session import build_session
+from tests.awkward_tables import write_awkward_tables
+from tests.small_company import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +35,31 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def sample_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(sample_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The smallest sample tables, with rows added that the samples are too tame to have."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(sample_root / "sf0.001", folder)
+    return str(folder)
+
+
+@pytest.fixture
+def session_setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Change settings of the session for the length of one test."""
+    originals = {}
+
+    def change(name: str, value: str) -> None:
+        originals.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def company_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small inputs whose outlook is known exactly."""
+    return write_inputs(tmp_path_factory.mktemp("company"))
