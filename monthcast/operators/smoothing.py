@@ -79,7 +79,7 @@ def fit_models(series: DataFrame, method: Weights | Search, period: int = WEEK)
         parameters[3].alias("level"),
         parameters[4].alias("trend"),
         F.slice(parameters, 6, period).alias("season"),
-        F.lit(0.0).alias("sse"),
+        F.when(long_enough, 0.0).alias("sse"),
     )
     passed_on = [name for name in series.columns if name not in ("values", *MODEL_COLUMNS)]
     return (
