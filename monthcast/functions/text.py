@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_COMMA_NUMBER = r"\A-?[0-9]+(?:,[0-9]+)?\z"
+# An optional minus, digits, and optionally a comma with more digits.
+DECIMAL_COMMA_NUMBER = "-?[0-9]+(?:,[0-9]+)?"
 
 
 def clean_category(text: Column | str) -> Column:
@@ -16,11 +17,11 @@ def clean_category(text: Column | str) -> Column:
     return F.upper(F.rtrim(text))
 
 
-def is_decimal_comma(text: Column) -> Column:
-    """Whether the text is an optional minus, digits and optionally a comma with more digits."""
-    return text.rlike(_DECIMAL_COMMA_NUMBER)
+def cast_decimal_comma(text: Column) -> Column:
+    """Read ``1,5`` as 1.5, for text that is known to be a ``DECIMAL_COMMA_NUMBER``."""
+    return F.replace(text, F.lit(","), F.lit(".")).cast("double")
 
 
 def parse_decimal_comma(text: Column) -> Column:
     """Read ``1,5`` as 1.5. Anything else is null, since a dot could mean either separator."""
-    return F.when(is_decimal_comma(text), F.replace(text, F.lit(","), F.lit(".")).cast("double"))
+    return F.when(text.rlike(rf"\A{DECIMAL_COMMA_NUMBER}\z"), cast_decimal_comma(text))

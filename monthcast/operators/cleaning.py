@@ -47,11 +47,15 @@ def prepare_facts(facts: DataFrame) -> DataFrame:
     return with_sale_date(clean_categories(facts))
 
 
-def sum_by_sale_date(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum undated facts per ``sale_date`` and keys; null keys and unreadable dates form groups.
+def sum_by_sale_date(
+    facts: DataFrame, keys: Sequence[str], also_by: Sequence[str] = ()
+) -> DataFrame:
+    """Sum undated facts per ``sale_date`` and all keys; nulls and unreadable dates form groups.
 
     Parsing is the dearest step per fact, so it follows a first summation and runs once per
-    spelling and key. That pays for its second shuffle when the keys are coarse.
+    spelling and key. Those sums are then shuffled by ``keys`` alone, so that later work on whole
+    series of these keys needs no further shuffle.
     """
-    spelled = facts.groupBy("date_text", *keys).agg(F.sum("qty").alias("qty"))
-    return with_sale_date(spelled).groupBy("sale_date", *keys).agg(F.sum("qty").alias("qty"))
+    spelled = facts.groupBy("date_text", *also_by, *keys).agg(F.sum("qty").alias("qty"))
+    dated = with_sale_date(spelled).repartition(*keys)
+    return dated.groupBy("sale_date", *also_by, *keys).agg(F.sum("qty").alias("qty"))

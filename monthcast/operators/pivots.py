@@ -100,6 +100,7 @@ def pivot_with_totals(
     positions = [f"column_{index}" for index in range(len(headings) + len(extras))]
     table = (
         with_total_row(rows, row_keys, [measure], label, within=[*within, *column_keys])
+        .repartition(*keys)
         .withColumn("slot", F.explode(F.array(slot, F.lit(TOTAL_COLUMN))))
         .groupBy(*keys)
         .pivot("slot", [*slots, *extras])

@@ -30,23 +30,28 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def approximate_profile(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and other column: exact row and null counts, and estimated distinct values."""
-
-    def distinct_values(column: Column) -> Column:
-        # Sketches take few types and skip empty text, so they are given a hash of the value.
-        hashed = F.when(column.isNotNull(), F.xxhash64(column))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
-
+    names = [name for name in rows.columns if name not in by]
+    # Sketches are updated outside generated code. The generator keeps the hashing inside it.
+    hashes = F.struct(*(_hashed(exact_column(name)).alias(name) for name in names))
     entries = (
         F.struct(
             F.lit(name).alias("column_name"),
-            *_null_counts(exact_column(name)),
-            distinct_values(exact_column(name)).alias("approx_distinct"),
+            *_null_counts(column),
+            F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_BITS)).alias("approx_distinct"),
         )
-        for name in rows.columns
-        if name not in by
+        for name, column in zip(names, map(exact_column, names))
     )
-    groups = rows.groupBy(*by).agg(F.array(*entries).alias("entries"))
-    return groups.select(*by, F.inline_outer("entries"))
+    return (
+        rows.select(*by, F.inline(F.array(hashes)))
+        .groupBy(*by)
+        .agg(F.array(*entries).alias("entries"))
+        .select(*by, F.inline_outer("entries"))
+    )
+
+
+def _hashed(column: Column) -> Column:
+    """A value in the form that sketches count: they take few types, and skip empty text."""
+    return F.when(column.isNotNull(), F.xxhash64(column))
 
 
 def _null_counts(column: Column) -> tuple[Column, Column]:
@@ -60,7 +65,7 @@ def rolling_reach(rows: DataFrame, keys: Sequence[str], item: str, n_days: int)
     sketch depends only on the set of items, never on their order or on repeats.
     """
     recent = Window.partitionBy(*keys).orderBy(F.unix_date("sale_date")).rangeBetween(1 - n_days, 0)
-    hashed = F.when(F.col(item).isNotNull(), F.xxhash64(item))
+    hashed = _hashed(F.col(item))
     merged = F.theta_union_agg("sketch", _SKETCH_BITS).over(recent)
     return (
         rows.groupBy(*keys, "sale_date")

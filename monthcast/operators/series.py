@@ -92,12 +92,6 @@ def pack_series(rows: DataFrame, keys: Sequence[str], through: Column | None = N
     )
 
 
-def unpack_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The long form of packed series."""
-    days = series.select(*keys, "first_date", F.posexplode_outer("values").alias("offset", "qty"))
-    return days.select(*keys, F.date_add("first_date", "offset").alias("sale_date"), "qty")
-
-
 def hold_out(series: DataFrame, cutoff: date) -> DataFrame:
     """Cut packed series at a date: ``values`` keeps the days before it, ``held_out`` the rest."""
     n_before = F.greatest(F.datediff(F.lit(cutoff), "first_date"), F.lit(0))
@@ -109,6 +103,13 @@ def hold_out(series: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def held_out_days(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The days that ``hold_out`` set aside, in long form."""
+    first_day = F.date_add("first_date", F.size("values")).alias("first_day")
+    days = series.select(*keys, first_day, F.posexplode("held_out").alias("offset", "qty"))
+    return days.select(*keys, F.date_add("first_day", "offset").alias("sale_date"), "qty")
+
+
 def split_at_date(series: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The days of long series strictly before the cutoff, and those from it on."""
     before = F.col("sale_date") < cutoff

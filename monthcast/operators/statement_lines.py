@@ -6,14 +6,13 @@ report, so its lines are held to the exact format and the others are set aside w
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.functions.columns import evaluated_once
-from monthcast.functions.text import is_decimal_comma, parse_decimal_comma
+from monthcast.functions.text import DECIMAL_COMMA_NUMBER, cast_decimal_comma
 from monthcast.sources.schemas import STATEMENT_LINES, STATEMENT_RECORD
 
 ACCEPTED = "accepted"
@@ -23,9 +22,12 @@ BAD_NUMBER = "bad_number"
 
 AMOUNTS = ("produced", "projected")
 
-# A wholly quoted or wholly unquoted field and its separator, right after the previous match.
-# The quantifiers are possessive: backtracking would overflow the stack on very long lines.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^";]*+);'
+# A field is wholly quoted or holds no quote. The quantifiers are possessive, because backtracking
+# would overflow the stack on very long lines.
+_TEXT = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
+_AMOUNT = f'(?:{DECIMAL_COMMA_NUMBER}|"{DECIMAL_COMMA_NUMBER}"|""|)'
+_WELL_SHAPED = rf"\A{_TEXT};{_TEXT};{_TEXT};{_TEXT};{_TEXT}\z"
+_ACCEPTABLE = rf"\A{_TEXT};{_TEXT};{_TEXT};{_AMOUNT};{_AMOUNT}\z"
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -34,28 +36,24 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     Headers and empty lines are ``skipped``. A line with a misplaced quote or the wrong number of
     fields has a ``bad_shape``, and one with an unreadable amount a ``bad_number``.
     """
-    text, fields = F.col("line_text"), F.col("fields")
-    split = F.when(
-        text.contains('"'), F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(_FIELD))
-    ).otherwise(F.split(text, ";"))
-    well_formed = (F.size(fields) == len(STATEMENT_RECORD)) & (F.array_join(fields, ";") == text)
+    text = F.col("line_text")
     verdict = (
         F.when((F.col("line_no") == 1) | (text == ""), SKIPPED)
-        .when(~well_formed, BAD_SHAPE)
-        .when(reduce(or_, (~is_decimal_comma(F.col(name)) for name in AMOUNTS)), BAD_NUMBER)
-        .otherwise(ACCEPTED)
+        .when(text.rlike(_ACCEPTABLE), ACCEPTED)
+        .when(text.rlike(_WELL_SHAPED), BAD_NUMBER)
+        .otherwise(BAD_SHAPE)
     )
+    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(f"({_TEXT});"))
+    fields = F.when(text.contains('"'), quoted_fields).otherwise(F.split(text, ";"))
 
-    def typed(name: str) -> Column:
-        value = parse_decimal_comma(F.col(name)) if name in AMOUNTS else F.col(name)
-        return F.when(F.col("verdict") == ACCEPTED, value).alias(name)
+    def typed(index: int, name: str) -> Column:
+        value = _unquote(F.col("fields")[index])
+        return (cast_decimal_comma(value) if name in AMOUNTS else value).alias(name)
 
-    names = STATEMENT_RECORD.names
     return (
-        lines.withColumn("fields", split)
-        .withColumns({name: _unquote(F.get(fields, index)) for index, name in enumerate(names)})
-        .withColumn("verdict", evaluated_once(verdict))
-        .select(*lines.columns, "verdict", *map(typed, names))
+        lines.withColumn("verdict", evaluated_once(verdict))
+        .withColumn("fields", evaluated_once(F.when(F.col("verdict") == ACCEPTED, fields)))
+        .select(*lines.columns, "verdict", *starmap(typed, enumerate(STATEMENT_RECORD.names)))
     )
 
 

@@ -80,8 +80,8 @@ def late_arrival_profile(facts: DataFrame, first_day: date, last_day: date) -> D
     indicator = Window.partitionBy("indicator")
     arrived = F.sum("n_rows").over(indicator.orderBy("lag_days"))
     return (
-        prepare_facts(facts)
-        .where(filled("indicator") & F.col("sale_date").between(first_day, last_day))
+        prepare_facts(facts.where(filled("indicator")))
+        .where(F.col("sale_date").between(first_day, last_day))
         .groupBy("indicator", days_late().alias("lag_days"))
         .agg(F.count("*").alias("n_rows"), total("qty").alias("qty"))
         .withColumn("arrived_share", arrived / F.sum("n_rows").over(indicator))

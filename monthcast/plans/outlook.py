@@ -68,8 +68,8 @@ def daily_pivot(daily_outlook: DataFrame, month: str) -> DataFrame:
 
 def branch_rows(rows: DataFrame, *months: str) -> DataFrame:
     """The cleaned facts or outlook rows of some months that a branch is measured by."""
-    measured = booked_in(*months) & counts_towards_outlook() & filled(*BRANCH_PRODUCT)
-    return clean_categories(rows).where(measured)
+    named = rows.where(booked_in(*months) & filled(*BRANCH_PRODUCT))
+    return clean_categories(named).where(counts_towards_outlook())
 
 
 def revisions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -163,7 +163,7 @@ def replay_run_dates(
         raise ValueError(f"the range of run dates from {first_run} to {last_run} is empty")
     sales = restrict_to_grid(owned.where(has_indicator(SALES)), grid)
     sales = sales.withColumn("loaded_by", F.greatest(F.to_date("loaded_at"), F.lit(first_run)))
-    arrivals = sum_by_sale_date(sales, [*SEGMENT, "loaded_by"])
+    arrivals = sum_by_sale_date(sales, SEGMENT, also_by=["loaded_by"])
     arrivals = arrivals.where(F.col("sale_date") >= history_start)
 
     closed_day = F.date_sub("run_date", 1)

@@ -23,7 +23,7 @@ from monthcast.operators.cleaning import (
     sum_by_sale_date,
     with_sale_date,
 )
-from monthcast.operators.segments import assign_management_group
+from monthcast.operators.segments import assign_management_group, slice_history
 
 SEGMENT_DAY = ("sale_date", "indicator", *SEGMENT)
 STUDY_KEYS = ("sale_date", "product", "indicator", "unit", "territory", "municipality", "channel")
@@ -44,7 +44,7 @@ def segment_sales(facts: DataFrame, channel_map: DataFrame, region_map: DataFram
     scans the facts once. Used lazily, filters on month and indicator still reach the scan.
     """
     owned = owned_acquisitions(facts, channel_map, region_map)
-    return sum_by_sale_date(owned, ["year_month", "indicator", *SEGMENT])
+    return sum_by_sale_date(owned, SEGMENT, also_by=["year_month", "indicator"])
 
 
 def month_actuals(sales: DataFrame, month: str, indicator: str = SALES) -> DataFrame:
@@ -67,15 +67,17 @@ def training_history(base: DataFrame, start: date) -> DataFrame:
     return history_since(base, start).groupBy(*SEGMENT_DAY).agg(F.sum("qty").alias("qty"))
 
 
-def municipal_acquisitions(facts: DataFrame, start: date) -> DataFrame:
+def municipal_acquisitions(facts: DataFrame, start: date, indicator: str | None = None) -> DataFrame:
     """Cleaned acquisition facts from a date on that name municipality, product and indicator."""
-    named = filled(*MUNICIPAL_SERIES, "indicator")
-    return prepare_facts(facts).where(is_acquisition() & named & (F.col("sale_date") >= start))
+    # Tested before cleaning, missing names are dropped by the scan and none is cleaned twice.
+    named = prepare_facts(facts.where(filled(*MUNICIPAL_SERIES, "indicator")))
+    chosen = slice_history(named, indicator=indicator)
+    return chosen.where(is_acquisition() & (F.col("sale_date") >= start))
 
 
 def municipal_sales(facts: DataFrame, start: date) -> DataFrame:
     """The sales among ``municipal_acquisitions``: what the municipal series are made of."""
-    return municipal_acquisitions(facts, start).where(has_indicator(SALES))
+    return municipal_acquisitions(facts, start, SALES)
 
 
 def study_facts(facts: DataFrame, first_month: str, last_month: str) -> DataFrame:

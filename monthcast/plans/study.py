@@ -13,7 +13,7 @@ from monthcast.operators.cleaning import sum_by_sale_date
 from monthcast.operators.decomposition import decompose_each
 from monthcast.operators.joins import overlay
 from monthcast.operators.segments import slice_history
-from monthcast.operators.series import pack_series, resample_daily, split_at_date
+from monthcast.operators.series import hold_out, pack_series, resample_daily, split_at_date
 from monthcast.operators.smoothing import WEIGHTS, Search
 from monthcast.plans.sales import study_facts
 
@@ -44,8 +44,14 @@ def study_layers(
     continues a fit on the training days, and ``forecast`` one on all days.
     """
     train, test = split_at_date(series, cutoff)
-    fitted_on = pack_series(overlay("layer", predicted=train, forecast=series), [*keys, "layer"])
-    horizon = F.when(F.col("layer") == "predicted", test_days).otherwise(forecast_days)
+    is_test = F.col("layer") == "predicted"
+    days = F.when(is_test, F.col("values")).otherwise(F.concat("values", "held_out"))
+    fitted_on = (
+        hold_out(pack_series(series, keys), cutoff)
+        .withColumn("layer", F.explode(F.lit(["predicted", "forecast"])))
+        .select(*keys, "layer", "first_date", days.alias("values"))
+    )
+    horizon = F.when(is_test, test_days).otherwise(forecast_days)
     forecasts = smoothing.forecast(smoothing.fit_models(fitted_on, Search.LEAST_SQUARES), horizon)
     observed = overlay("layer", train=train, test=test).withColumnRenamed("qty", "actual_qty")
     return observed.unionByName(

@@ -11,7 +11,7 @@ from monthcast.codes import MUNICIPAL_SERIES, NET_SALES
 from monthcast.jobs.models import ModelStore
 from monthcast.jobs.study import run_model_study
 from monthcast.operators import backtests
-from monthcast.operators.series import pack_series, split_at_date
+from monthcast.operators.series import held_out_days, hold_out, split_at_date
 from monthcast.operators.smoothing import (
     WEEKDAYS,
     WEIGHTS,
@@ -68,9 +68,9 @@ def smoothing_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save models as of last month's end, advance them by a week and then by the later days, and
     return each day's one-step error."""
     store, month_start = _new_store(spark), RUN_DATE.replace(day=1)
-    with cached(long_series(spark, data_dir)) as days:
-        earlier, this_month = split_at_date(days, month_start)
-        store.save(fit_models(pack_series(earlier, MUNICIPAL_SERIES), FIXED_WEIGHTS))
+    with cached(hold_out(packed_series(spark, data_dir), month_start)) as series:
+        store.save(fit_models(series, FIXED_WEIGHTS))
+        this_month = held_out_days(series, MUNICIPAL_SERIES)
         first_week, later = split_at_date(this_month, month_start + timedelta(weeks=1))
         store.advance(first_week)
         return store.advance(later)

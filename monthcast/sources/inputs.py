@@ -20,7 +20,10 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
     Left to itself, Spark would fill such a column with nulls, and a job would publish zeros.
     """
-    found = {name.lower() for name in spark.read.parquet(path).columns}
+    table = spark.read.parquet(path)
+    if table.schema == schema:
+        return table
+    found = {name.lower() for name in table.columns}
     missing = [name for name in schema.names if name.lower() not in found]
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")

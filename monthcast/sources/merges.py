@@ -35,7 +35,7 @@ def upsert(
 
     With ``version``, a row is replaced only by one with a greater value in that column, null
     being the least. Null keys match each other. ``partition`` must follow from the keys and
-    take few values, such as a month or a hash bucket.
+    take few values, none of them null, such as a month or a hash bucket.
     """
     spark = changes.sparkSession
     changes = changes.withColumn(PARTITION, partition)
@@ -106,5 +106,4 @@ def _within(partitions: set) -> Column:
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    stored = overwrite_partitions(rows.hint("rebalance", PARTITION), path, PARTITION)
-    return stored.drop(PARTITION, _BATCH_IDS)
+    return overwrite_partitions(rows, path, PARTITION).drop(PARTITION, _BATCH_IDS)

@@ -44,7 +44,8 @@ def test_both_shapes_hold_each_days_sum_without_gaps(spark, rows):
     ]
     shuffled = frame(spark, rows, SCHEMA).repartition(3)
     assert_rows(series.resample_daily(shuffled, ["key"]), expected)
-    assert_rows(series.unpack_series(series.pack_series(shuffled, ["key"]), ["key"]), expected)
+    all_held_out = series.hold_out(series.pack_series(shuffled, ["key"]), day(0))
+    assert_rows(series.held_out_days(all_held_out, ["key"]), expected)
 
 
 def test_packing_cuts_and_pads_to_a_common_day(spark):
