@@ -98,7 +98,7 @@ def build_parser() -> ArgumentParser:
         for command in (daily, project, backfill, statement, study, dashboard, ingest, stamp)
     }
     for command in (daily, project, statement):
-        jobs[command].add_argument("--run-date", default=date.today(), help="default: today", **_DAY)
+        jobs[command].add_argument("--run-date", default=date.today(), **_DAY)
     for command in (daily, project, backfill):
         jobs[command].add_argument("--history-start", required=True, **_DAY)
     for command in (project, backfill):

@@ -17,6 +17,8 @@ from monthcast.sources.merges import PARTITION, hash_bucket, upsert
 from monthcast.sources.schemas import MODEL
 from monthcast.sources.tables import read_table, replace_table
 
+_LOGGED = ("qty", "predicted_qty", "error", "level", "trend")
+
 
 @dataclass(frozen=True)
 class ModelStore:
@@ -55,7 +57,7 @@ class ModelStore:
         series = pack_series(closed_days, self.keys)
         with cached(smoothing.advance_models(self.load(), series, self.keys, self.period)) as steps:
             day = F.col("last_date").alias("sale_date")
-            errors = steps.select(*self.keys, day, "qty", "predicted_qty", "error", "level", "trend")
+            errors = steps.select(*self.keys, day, *_LOGGED)
             log_keys = [*self.keys, "sale_date"]
             log = upsert(errors, f"{self.folder}/daily_errors", log_keys, month_key("sale_date"))
             models = steps.select(*self.keys, *MODEL.names)

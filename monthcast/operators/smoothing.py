@@ -182,7 +182,7 @@ def _one_to(last: Column) -> Column:
 
 
 def with_weekday_columns(models: DataFrame) -> DataFrame:
-    """Spell weekly models out as ``season_mon`` and on, ``start_level`` and ``start_mon`` and on."""
+    """Add weekly models' states as plain columns, such as ``start_mon`` and ``season_mon``."""
     columns = {"start_level": F.col("start.level"), "start_trend": F.col("start.trend")}
     for prefix, season, first_day in (
         ("start", F.col("start.season"), F.col("first_date")),

@@ -149,7 +149,9 @@ def reconcile(branch_outlook: DataFrame, daily_outlook: DataFrame, month: str) -
     )
 
 
-def branch_accuracy(branch_outlook: DataFrame, facts: DataFrame, months: Sequence[str]) -> DataFrame:
+def branch_accuracy(
+    branch_outlook: DataFrame, facts: DataFrame, months: Sequence[str]
+) -> DataFrame:
     """Score each day's revision of some months' outlooks against what the branch really sold."""
     keys = ["year_month", *BRANCH_PRODUCT]
     expected = (

@@ -67,7 +67,9 @@ def training_history(base: DataFrame, start: date) -> DataFrame:
     return history_since(base, start).groupBy(*SEGMENT_DAY).agg(F.sum("qty").alias("qty"))
 
 
-def municipal_acquisitions(facts: DataFrame, start: date, indicator: str | None = None) -> DataFrame:
+def municipal_acquisitions(
+    facts: DataFrame, start: date, indicator: str | None = None
+) -> DataFrame:
     """Cleaned acquisition facts from a date on that name municipality, product and indicator."""
     # Tested before cleaning, missing names are dropped by the scan and none is cleaned twice.
     named = prepare_facts(facts.where(filled(*MUNICIPAL_SERIES, "indicator")))

@@ -10,7 +10,8 @@ SELECT year_month,
             WHEN regexp_full_match(year_month, '[0-9]{4}(0[1-9]|1[0-2])') IS NOT TRUE
                 THEN 'bad_month'
             WHEN facts.qty IS NULL THEN 'no_qty' ELSE 'accepted' END AS verdict,
-       count(*) AS n_rows, sum(qty) AS qty, min(sale_date) AS first_date, max(sale_date) AS last_date
+       count(*) AS n_rows, sum(qty) AS qty,
+       min(sale_date) AS first_date, max(sale_date) AS last_date
 FROM facts GROUP BY ALL""",
 )
 

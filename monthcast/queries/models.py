@@ -121,4 +121,6 @@ def _new_store(spark: SparkSession) -> ModelStore:
 
 def _holdout_forecasts(spark: SparkSession, data_dir: str, method: Search) -> DataFrame:
     series = packed_series(spark, data_dir)
-    return backtests.holdout_forecasts(series, MUNICIPAL_SERIES, HOLDOUT_START, HOLDOUT_DAYS, method)
+    return backtests.holdout_forecasts(
+        series, MUNICIPAL_SERIES, HOLDOUT_START, HOLDOUT_DAYS, method
+    )

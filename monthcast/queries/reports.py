@@ -36,7 +36,9 @@ def pivot_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the month's sales by municipality with a column per channel, and return the cells."""
     facts = clean_categories(Inputs(spark, data_dir).sales_fact)
     sales = facts.where(booked_in(OPEN_MONTH) & has_indicator(SALES))
-    wide = pivots.pivot_with_totals(sales, ["municipality"], ["channel"], "qty", outlook.TOTAL_LABEL)
+    wide = pivots.pivot_with_totals(
+        sales, ["municipality"], ["channel"], "qty", outlook.TOTAL_LABEL
+    )
     stored = replace_table(wide.table, work_folder(spark, "sales_by_channel"))
     return replace(wide, table=stored).cells("qty")
 

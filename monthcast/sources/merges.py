@@ -42,19 +42,17 @@ def upsert(
     precedence = [F.desc(version), F.desc("is_stored")] if version else [F.asc("is_stored")]
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*precedence))
 
-    def store_winners(candidates: DataFrame) -> DataFrame:
-        winners = candidates.withColumn("is_winner", rank == 1).where("is_winner")
-        return _store(winners.select(*changes.columns), path)
+    def winners(candidates: DataFrame) -> DataFrame:
+        ranked = candidates.withColumn("rank", rank)
+        return ranked.where(F.col("rank") == 1).select(*changes.columns)
 
+    incoming = changes.withColumn("is_stored", F.lit(False))
     if not exists(spark, path):
-        return store_winners(changes.withColumn("is_stored", F.lit(False)))
+        return _create(winners(incoming), path)
     with cached(changes):
         stored = read_table(spark, path, changes.schema).where(_within(_partitions(changes)))
-        return store_winners(
-            stored.withColumn("is_stored", F.lit(True)).unionByName(
-                changes.withColumn("is_stored", F.lit(False))
-            )
-        )
+        candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(incoming)
+        return _store(winners(candidates), path)
 
 
 def accumulate(
@@ -105,5 +103,10 @@ def _within(partitions: set) -> Column:
     return F.col(PARTITION).isin(sorted(partitions))
 
 
+def _create(rows: DataFrame, path: str) -> DataFrame:
+    """A first batch spans many partitions; unclustered, each task would write a file to each."""
+    return _store(rows.hint("rebalance", PARTITION), path)
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     return overwrite_partitions(rows, path, PARTITION).drop(PARTITION, _BATCH_IDS)

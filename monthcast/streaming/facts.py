@@ -25,9 +25,8 @@ from monthcast.plans import dashboard
 from monthcast.plans.audits import days_late
 from monthcast.plans.outlook import BRANCH_PRODUCT, branch_rows, newest_revisions
 from monthcast.plans.sales import SEGMENT_DAY, municipal_sales, owned_acquisitions
-from monthcast.sources.actions import cached
 from monthcast.sources.merges import hash_bucket, upsert
-from monthcast.sources.tables import replace_table
+from monthcast.sources.tables import read_table, replace_table
 from monthcast.streaming.job import StreamJob, table_path
 
 LATE_AFTER_DAYS = 2
@@ -128,12 +127,14 @@ def forecast_refresh(
         days = smoothing.forecast(smoothing.fit_models(pack_series(history, keys), method), horizon)
         return days.select(*keys, "horizon", "sale_date", "n_obs", "forecast_qty")
 
-    def store_batch(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            day_keys = [*keys, "sale_date"]
-            history = upsert(changed, f"{folder}/history", day_keys, month_key("sale_date"))
-            fresh = forecasts(history.join(changed.select(keys).distinct(), keys, "left_semi"))
-            upsert(fresh, table_path(folder), [*keys, "horizon"], hash_bucket(keys, buckets))
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session runs without adaptive execution, so the changes are
+        # stored and the work continues in the caller's session.
+        replace_table(batch, f"{folder}/changes")
+        changed = read_table(facts.sparkSession, f"{folder}/changes", batch.schema)
+        history = upsert(changed, f"{folder}/history", [*keys, "sale_date"], month_key("sale_date"))
+        fresh = forecasts(history.join(changed.select(keys).distinct(), keys, "left_semi"))
+        upsert(fresh, table_path(folder), [*keys, "horizon"], hash_bucket(keys, buckets))
 
     totals = daily_totals(municipal_sales(facts, history_start), keys)
     return StreamJob(totals, "update", store_batch, folder, forecasts(_like_batch(totals)).schema)

@@ -1,7 +1,8 @@
-"""Rows that are legal but unlikely. All of them, the corrupt text too, are made up for the tests."""
+"""Legal but unlikely rows. All of them, the corrupt text too, are made up for the tests."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -20,6 +21,14 @@ def _town(name: str, quantities: dict[date, float | None]) -> list[dict]:
     return [fact(day, municipality=name, qty=qty) for day, qty in quantities.items()]
 
 
+def _file(file_id: int, file_date: date, lines: Sequence[str]) -> list[dict]:
+    file = {"file_id": file_id, "file_date": file_date}
+    return [
+        {**file, "line_id": 100 * file_id - number, "line_no": number, "line_text": line}
+        for number, line in enumerate(lines, start=1)
+    ]
+
+
 _PERFECT_DAYS = [PERFECT_SINCE + timedelta(days=offset) for offset in range(N_PERFECT_DAYS)]
 _BRANCH = {
     "year_month": "202310",
@@ -50,7 +59,7 @@ ROWS = {
     "sales_fact": [
         *(fact(OCTOBER, municipality=name, channel=name, territory=name) for name in NAMES),
         *(fact(OCTOBER, year_month=key) for key in ("", " ", "other", "202313", "2023051", None)),
-        *(fact(OCTOBER, date_text=spelling) for spelling in ("3/10/2023\n", "31/09/2023", "1/1/1500")),
+        *(fact(OCTOBER, date_text=text) for text in ("3/10/2023\n", "31/09/2023", "1/1/1500")),
         {"loaded_at": datetime(2023, 10, 15, 23, 59, 59, 999_999)},
         fact(OCTOBER, product="UNSOLD", qty=None),
         fact(OCTOBER, product="RETURNED", qty=-0.25),
@@ -87,16 +96,9 @@ ROWS = {
         *({**_DAY, "mgmt_group": name, "municipality": name} for name in NAMES),
     ],
     "statement_lines": [
-        {
-            "line_id": -number,
-            "file_id": -1,
-            "file_date": date(2023, 10, 16),
-            "line_no": number,
-            "line_text": line,
-        }
-        for number, line in enumerate(_LINES, start=1)
-    ]
-    + [{"line_id": -99, "file_id": -2, "file_date": date(2023, 10, 8), "line_no": 1, "line_text": ""}],
+        *_file(-1, date(2023, 10, 16), _LINES),
+        *_file(-2, date(2023, 10, 8), [""]),
+    ],
     "gross_statement": [{}, {**_RECORD, "state": "INSTALACAO"}, {**_RECORD, "year_month": ""}],
     "load_control": [{}],
 }

@@ -49,7 +49,7 @@ BRANCH_OUTLOOK = [
 
 def write_inputs(folder: Path) -> str:
     grid = [("FIBRA", "VAREJO", group) for group in ("RSE", "WEB", "TLV", "RNN")]
-    proforma = [(day, 5.0, "VL", "FIBRA", "VAREJO", "RSE", "ALTO") for day in (*KNOWN_DAYS, RUN_DATE)]
+    proforma = [(day, 5.0, "VL", *grid[0], "ALTO") for day in (*KNOWN_DAYS, RUN_DATE)]
     for name, rows, schema in (
         ("sales_fact", FACTS, schemas.SALES_FACT),
         ("channel_map", CHANNELS, schemas.CHANNEL_MAP),

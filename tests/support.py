@@ -120,7 +120,7 @@ def assert_rows(
     found, wanted = (sorted(rows_of(side), key=_sort_key) for side in (actual, expected))
     for found_row, wanted_row in zip(found, wanted):
         assert _same(found_row, wanted_row), f"found {found_row}, expected {wanted_row}"
-    assert len(found) == len(wanted), f"surplus rows: {(found[len(wanted):] + wanted[len(found):])[:3]}"
+    assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:

@@ -147,8 +147,9 @@ def test_adjusted_history_through_the_run_date_is_forecast_into_november(spark,
 
     net = daily.net_outlook(spark, company_dir)
     assert_rows(net.where("indicator = 'VL'").select(*projection.columns), projection)
-    net_forecasts = net.where("indicator = 'VLL' AND is_forecast").select("sale_date", "forecast_qty")
-    assert_rows(net_forecasts, [(day, 5.0 * NET_SHARE) for day in days])
+    net_forecasts = net.where("indicator = 'VLL' AND is_forecast")
+    deflated = [(day, 5.0 * NET_SHARE) for day in days]
+    assert_rows(net_forecasts.select("sale_date", "forecast_qty"), deflated)
 
 
 def test_the_synced_month_adds_up_to_the_daily_outlook_and_stays_put(spark, awkward_dir):
@@ -160,4 +161,5 @@ def test_the_synced_month_adds_up_to_the_daily_outlook_and_stays_put(spark, awkw
     assert set(wanted) < {row[:3] for row in lines}
     assert_rows(lines, [(*row[:3], wanted.get(row[:3], 0.0)) for row in lines])
     stored = frame(spark, rows_of(month), month.schema)
-    assert_rows(outlook.align_legacy_month(stored, published, "202310", datetime(2023, 10, 16)), month)
+    synced_again = outlook.align_legacy_month(stored, published, "202310", datetime(2023, 10, 16))
+    assert_rows(synced_again, month)

@@ -88,5 +88,10 @@ def test_decades_of_days_stay_finite_although_some_weights_diverge():
     assert plain.run(values, result[:3], result[3:]).sse <= plain.run(values, (0.5, 0.1, 0.3)).sse
 
 
+def test_a_series_that_overflows_does_not_stop_the_others():
+    _, result = estimated([SHAPES["noise"] * 1e200, SHAPES["noise"]], refine=True)
+    assert result == pytest.approx(estimated([SHAPES["noise"]], refine=True)[0])
+
+
 def test_an_empty_batch():
     assert estimated([], refine=True) == []

@@ -71,8 +71,8 @@ def test_smoothing_fit_replays_to_its_state_and_is_a_minimum(spark, awkward_dir,
 
 def test_holdout_backtest_fits_the_training_days_alone(spark, awkward_dir, municipal):
     groups = grouped(models.holdout_backtest(spark, awkward_dir), "municipality", "product")
-    earliest = CUTOFF - timedelta(days=14)
-    assert set(groups) == {key for key, days in municipal.items() if {earliest, CUTOFF} <= set(days)}
+    needed = {CUTOFF - timedelta(days=14), CUTOFF}
+    assert set(groups) == {key for key, days in municipal.items() if needed <= set(days)}
     for key, rows in groups.items():
         training = [qty for day, qty in municipal[key].items() if day < CUTOFF]
         fit = checked_fit(training, rows[0])
@@ -80,12 +80,14 @@ def test_holdout_backtest_fits_the_training_days_alone(spark, awkward_dir, munic
             (date(2023, 8, day), day) for day in range(1, 32)
         ]
         for row in rows:
-            assert (row.n_train, row.actual_qty) == (len(training), municipal[key].get(row.sale_date))
-            assert (row.forecast_qty, row.train_sse) == close_to((fit.forecast(row.horizon), fit.sse))
+            assert (row.n_train, row.train_sse) == (len(training), close_to(fit.sse))
+            assert row.actual_qty == municipal[key].get(row.sale_date)
+            assert row.forecast_qty == close_to(fit.forecast(row.horizon))
 
 
 def test_month_landing_adds_the_forecast_to_the_closed_days(spark, awkward_dir, municipal):
-    rows = {row[:2]: row for row in projections.municipality_month_landing(spark, awkward_dir).collect()}
+    landings = projections.municipality_month_landing(spark, awkward_dir)
+    rows = {row[:2]: row for row in landings.collect()}
     assert set(rows) == {key for key, days in municipal.items() if min(days) <= LAST_CLOSED_DAY}
     for key, row in rows.items():
         n_days = (LAST_CLOSED_DAY - min(municipal[key])).days + 1
@@ -122,7 +124,10 @@ def test_segment_forecasts_start_after_each_segments_own_last_day(spark, awkward
         fit = checked_fit(list(days.values()), rows[0])
         assert_rows(
             [(row.sale_date, row.indicator, row.n_obs, row.forecast_qty, row.sse) for row in rows],
-            [(max(days) + timedelta(h), "VL", len(days), fit.forecast(h), fit.sse) for h in range(1, 17)],
+            [
+                (max(days) + timedelta(horizon), "VL", len(days), fit.forecast(horizon), fit.sse)
+                for horizon in range(1, 17)
+            ],
         )
 
 
@@ -207,4 +212,5 @@ def test_daily_quantiles_are_values_of_about_the_right_rank(spark, awkward_dir,
         assert (row.n_days, row.max_qty) == (len(values), values.max())
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert estimate in values
-            assert (values < estimate).mean() - 0.001 <= share <= (values <= estimate).mean() + 0.001
+            assert (values < estimate).mean() <= share + 0.001
+            assert (values <= estimate).mean() >= share - 0.001

@@ -15,6 +15,7 @@ from monthcast.functions.columns import exact_column
 from tests.support import assert_rows, frame, rows_of
 
 few_examples = settings(max_examples=5, deadline=None, database=None)
+date_like_text = st.from_regex(r"[0-3]?[0-9][/-][01]?[0-9][/-][0-9]{3,5}", fullmatch=True)
 
 
 def evaluate(spark, function, values, kind="string"):
@@ -54,7 +55,7 @@ def test_day_first_dates(spark):
 
 
 @few_examples
-@given(st.lists(st.from_regex(r"[0-3]?[0-9][/-][01]?[0-9][/-][0-9]{3,5}", fullmatch=True), min_size=40))
+@given(st.lists(date_like_text, min_size=40))
 def test_day_first_dates_agree_with_the_calendar(spark, spellings):
     def parsed(spelling):
         day, month, year = re.split("[/-]", spelling)
@@ -135,7 +136,8 @@ def test_labels_read_back_as_the_rounded_quantity(spark, eighths):
 
     powers = {"m": -3, "": 0, "k": 3, "M": 6, "G": 9, "T": 12}
     two_digits = Context(prec=2, rounding=ROUND_HALF_UP)
-    for quantity, label in zip(quantities, evaluate(spark, labels.compact_label, quantities, "double")):
+    compact = evaluate(spark, labels.compact_label, quantities, "double")
+    for quantity, label in zip(quantities, compact):
         number, prefix = re.fullmatch(r"(-?(?:[1-9]\.\d|[1-9]\d0?))(\D?)", label).groups()
         assert Decimal(number).scaleb(powers[prefix]) == two_digits.create_decimal(quantity)
 

@@ -1,12 +1,14 @@
 """Ingesting, reloading and merging into stored tables."""
 
+from contextlib import nullcontext
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from monthcast.jobs import loads
+from monthcast.jobs import exports, loads
 from monthcast.sources import schemas
+from monthcast.sources.database import Database, embedded_database
 from monthcast.sources.merges import accumulate, upsert
 from tests.support import assert_rows, data_files, fact, facts_frame, frame
 
@@ -73,7 +75,8 @@ def test_ingest_cleans_usable_facts_and_quarantines_the_rest_unchanged(spark, tm
     )
     loads.ingest_facts(facts, str(tmp_path))
     stored, quarantine = loads.ingest_facts(facts, str(tmp_path))
-    assert_rows(stored.select("year_month", "sale_date", "product"), [("202308", JULY, "FIBRA")] * 2)
+    typed = stored.select("year_month", "sale_date", "product")
+    assert_rows(typed, [("202308", JULY, "FIBRA")] * 2)
     assert (tmp_path / "facts" / "year_month=202308").is_dir()
     assert quarantine.columns == [*facts.columns, "verdict"]
     assert_rows(
@@ -100,3 +103,20 @@ def test_a_load_is_stamped_with_the_current_time_by_default(spark, tmp_path):
     before = datetime.now().replace(microsecond=0)
     (stamp,) = {row.loaded_at for row in loads.stamp_load(control, str(tmp_path)).collect()}
     assert before <= datetime.strptime(stamp, "%Y-%m-%d %H:%M:%S") <= datetime.now()
+
+
+@pytest.mark.parametrize("n_retried_loads", [1, 3])
+def test_a_database_load_that_doubled_rows_is_never_accepted(spark, monkeypatch, n_retried_loads):
+    append, repeats = Database.append_rows, iter([2] * n_retried_loads + [1])
+
+    def append_like_a_retried_task(*arguments):
+        for _ in range(next(repeats)):
+            append(*arguments)
+
+    monkeypatch.setattr(Database, "append_rows", append_like_a_retried_task)
+    row = (JULY, "VL", "FIBRA", None, "")
+    days = frame(spark, [(*row, 1.5)], schemas.DAILY_JOB_TABLES["training_base"])
+    gives_up = pytest.raises(RuntimeError, match="does not hold the 2 rows")
+    with gives_up if n_retried_loads == 3 else nullcontext():
+        table = exports.reload_projection_table(days, days, embedded_database(spark), "projection")
+        assert_rows(table, [(*row, False, 1.5), (*row, True, 1.5)])

@@ -18,7 +18,8 @@ SEPTEMBER = true_sales(date(2023, 9, 1), date(2023, 9, 30))
 
 
 def test_every_day_counts_once_and_quiet_segments_reach_month_end(spark, company_dir, tmp_path):
-    days = project_as_of(Inputs(spark, company_dir), str(tmp_path), date(2023, 10, 14), HISTORY_START)
+    inputs = Inputs(spark, company_dir)
+    days = project_as_of(inputs, str(tmp_path), date(2023, 10, 14), HISTORY_START)
     assert_rows(
         days.where("mgmt_group = 'RSE'").select("sale_date", "is_forecast", "qty"),
         [(day, day.day >= 14, TRUE_SALES[day]) for day in days_of("202310")],
@@ -60,7 +61,8 @@ def test_a_backfill_spans_months_and_replaces_single_run_dates(spark, company_di
 def test_a_fact_is_unknown_until_the_day_it_arrives(spark, company_dir):
     inputs = Inputs(spark, company_dir)
     late = fact(date(2023, 9, 3), qty=100.0, loaded_at=datetime(2023, 9, 21, 23))
-    owned = owned_acquisitions(facts_frame(spark, [*FACTS, late]), inputs.channel_map, inputs.region_map)
+    facts = facts_frame(spark, [*FACTS, late])
+    owned = owned_acquisitions(facts, inputs.channel_map, inputs.region_map)
     before, arrival = date(2023, 9, 20), date(2023, 9, 21)
     runs = replay_run_dates(owned, inputs.segment_grid, before, arrival, HISTORY_START, WEIGHTS)
     assert_rows(

@@ -48,8 +48,9 @@ def rollup(spark, facts, regions=(("NORTH", "RSE"),)):
 
 
 def test_actuals_keep_unowned_sales_under_a_null_group(spark):
+    actuals = sales.month_actuals(rollup(spark, FACTS), "202308")
     assert_rows(
-        sales.month_actuals(rollup(spark, FACTS), "202308").select("sale_date", "mgmt_group", "qty"),
+        actuals.select("sale_date", "mgmt_group", "qty"),
         [
             (august(1), "RSE", 14.0),
             (august(4), "RSE", 6.0),

@@ -49,7 +49,8 @@ def test_both_shapes_hold_each_days_sum_without_gaps(spark, rows):
 
 
 def test_packing_cuts_and_pads_to_a_common_day(spark):
-    rows = [("quiet", day(1), 3.0), ("ahead", day(3), 1.0), ("ahead", day(5), 9.0), ("new", day(5), 1.0)]
+    rows = [("quiet", day(1), 3.0), ("new", day(5), 1.0)]
+    rows += [("ahead", day(3), 1.0), ("ahead", day(5), 9.0)]
     assert_rows(
         series.pack_series(frame(spark, rows, SCHEMA), ["key"], through=F.lit(day(4))),
         [("quiet", day(1), [3.0, 0.0, 0.0, 0.0]), ("ahead", day(3), [1.0, 0.0])],

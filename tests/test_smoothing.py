@@ -63,10 +63,10 @@ def test_the_final_state_follows_the_recurrence(spark):
     model, expected = models.first(), plain.run(NOISY, astuple(WEIGHTS))
     assert (model.level, model.trend) == pytest.approx((expected.level, expected.trend))
     assert model.sse == pytest.approx(expected.sse)
-    for phase in range(7):
+    for phase, start in enumerate(plain.first_cycles_start(NOISY)[2:]):
         weekday = smoothing.WEEKDAYS[day(phase + 1).weekday()]
         assert model[f"season_{weekday}"] == pytest.approx(expected.season[phase])
-        assert model[f"start_{weekday}"] == pytest.approx(plain.first_cycles_start(NOISY)[2 + phase])
+        assert model[f"start_{weekday}"] == pytest.approx(start)
 
 
 def test_a_horizon_of_zero_forecasts_nothing(spark):

@@ -155,7 +155,8 @@ def test_a_split_query_loses_no_row_outside_its_bounds(spark):
     database = embedded_database(spark)
     database.replace_rows(frame(spark, ROWS, SCHEMA), "sales")
     query = 'SELECT "sale_date", COUNT(*) AS n FROM sales GROUP BY "sale_date"'
-    result = database.read_query(spark, query, ReadSplit("sale_date", date(2023, 1, 1), date(2023, 6, 1)))
+    by_day = ReadSplit("sale_date", date(2023, 1, 1), date(2023, 6, 1))
+    result = database.read_query(spark, query, by_day)
     assert result.rdd.getNumPartitions() == database.max_connections
     assert_rows(result, [(DAY, 2), (date(1900, 1, 1), 1), (None, 1)])
 

@@ -14,6 +14,7 @@ from tests.support import assert_rows, frame
 
 DAY = date(2023, 10, 16)
 HEADER = "movement_type;market;state;produced;projected"
+any_name = st.text(' ;"a\nç', max_size=5)
 
 
 def lines_frame(spark, texts):
@@ -39,7 +40,7 @@ def test_verdicts(spark):
 
 
 @settings(max_examples=3, deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.text(' ;"a\nç', max_size=5)] * 3, st.integers(-999, 999)), min_size=40))
+@given(st.lists(st.tuples(any_name, any_name, any_name, st.integers(-999, 999)), min_size=40))
 def test_whatever_a_csv_writer_writes_is_read_back(spark, records):
     def written(*fields):
         line = io.StringIO()
@@ -76,7 +77,7 @@ def test_the_job_reports_only_the_markets_present_and_keeps_every_line(spark, tm
     ]
     migrations = [
         ("MIGRACAO", row == "MIGRACAO", row, column, amount)
-        for row, *amounts in (("EMPRESARIAL", 5.0, 6.5), ("VAREJO", 1.0, 0.0), ("MIGRACAO", 6.0, 6.5))
+        for row, *amounts in (("EMPRESARIAL", 5, 6.5), ("VAREJO", 1, 0), ("MIGRACAO", 6, 6.5))
         for column, amount in zip(("produced", "projected"), amounts)
     ]
     assert_rows(run_statement_report(lines, str(tmp_path), DAY), installations + migrations)

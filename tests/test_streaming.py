@@ -66,7 +66,8 @@ def test_month_actuals(spark, feed, channel_map):
     assert job.table().isEmpty()
     unreadable = fact(DAY, date_text=None, channel=None, qty=None)
     table = feed.run_with_failure(job, [fact(DAY), unreadable], [fact(DAY), unreadable, fact()])
-    assert_rows(table.select("sale_date", "mgmt_group", "qty"), [(DAY, "RSE", 2.0), (None, None, None)])
+    expected = [(DAY, "RSE", 2.0), (None, None, None)]
+    assert_rows(table.select("sale_date", "mgmt_group", "qty"), expected)
 
 
 def test_a_late_fact_corrects_the_day_total_of_every_product(feed):
@@ -98,7 +99,8 @@ def test_attainment_is_measured_against_the_latest_revision(spark, feed):
     job = facts.branch_attainment(feed.stream, published, "202310", feed.output)
     second = [fact(DAY, qty=12.0), fact(DAY, territory="EAST"), fact(DAY, detail="MIG BASE")]
     table = feed.run_with_failure(job, [fact(DAY, qty=3.0)], second)
-    assert_rows(table.drop("indicator", "product"), [("NORTH", 15.0, 30.0, 0.5), ("EAST", 1.0, None, None)])
+    expected = [("NORTH", 15.0, 30.0, 0.5), ("EAST", 1.0, None, None)]
+    assert_rows(table.drop("indicator", "product"), expected)
 
 
 def test_the_monitor_counts_rows_that_arrive_out_of_order(feed, channel_map):
@@ -115,14 +117,15 @@ def test_late_facts_refit_their_series_and_leave_no_outdated_forecast(feed):
     def sale(town, days_ago, qty):
         return fact(DAY - timedelta(days=days_ago), municipality=town, qty=qty)
 
-    job = facts.forecast_refresh(feed.stream, feed.output, date(2023, 1, 1), Weights(0.3, 0.05, 0.1))
+    weights = (0.3, 0.05, 0.1)
+    job = facts.forecast_refresh(feed.stream, feed.output, date(2023, 1, 1), Weights(*weights))
     first = [sale("A", 14, 2.0), sale("A", 1, 3.0), sale("B", 13, 1.0), sale("B", 0, 1.0)]
     second = [sale("A", 16, 9.0), sale("A", 1, 4.0), sale("A", 0, 5.0), sale("SHORT", 0, 1.0)]
     histories = {"A": [9, 0, 2, *[0] * 12, 7, 5], "B": [1, *[0] * 12, 1]}
     expected = [
         (town, "FIBRA", h, DAY + timedelta(days=h), len(values), model.forecast(h))
         for town, values in histories.items()
-        for model in [plain.run(values, (0.3, 0.05, 0.1))]
+        for model in [plain.run(values, weights)]
         for h in range(1, 8)
     ]
     assert_rows(feed.run_with_failure(job, first, second), expected)
