@@ -69,7 +69,8 @@ def study(spark: SparkSession, args: Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Store one month's chart-ready daily quantities."""
-    replace_table(dashboard_feed(Inputs(spark, args.input).sales_fact, args.month), args.output)
+    feed = dashboard_feed(Inputs(spark, args.input).sales_fact, args.month)
+    replace_table(feed, f"{args.output}/dashboard_feed")
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -79,7 +80,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def stamp(spark: SparkSession, args: Namespace) -> None:
     """Store the load control table with the current time on every row."""
-    loads.stamp_load(Inputs(spark, args.input).load_control, args.output)
+    loads.stamp_load(Inputs(spark, args.input).load_control, f"{args.output}/load_control")
 
 
 def build_parser() -> ArgumentParser:

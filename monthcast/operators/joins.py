@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 1024 * 1024
 
 
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from monthcast.functions.columns import exact_column
 from monthcast.functions.text import parse_decimal_comma
+from monthcast.sources.folders import check_replaceable
 
 _DIALECT = {"header": True, "sep": ";", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 _EXPORT_DIALECT = {
@@ -29,6 +30,7 @@ def export_csv(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None
 
     With ``order_by``, the files taken in name order are sorted by those columns, nulls first.
     """
+    check_replaceable(rows.sparkSession, path)
     _write(rows.orderBy(*order_by) if order_by else rows, path, "overwrite")
 
 

@@ -7,15 +7,37 @@ import tempfile
 import uuid
 from datetime import date
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
+# What a Spark write leaves in its folder: data files, partitions, markers and staging folders.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_|spark-staging-)|\w+=")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system that Spark can reach."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier edition of a table, finished or not.
+
+    Overwriting clears a folder whatever is in it, so a mistyped output would destroy other data.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    for entry in file_system.listStatus(location):
+        name = entry.getPath().getName()
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"{path} is not replaced, because it holds {name}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def dated(path: str, run_date: date) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from monthcast.sources.actions import cached
 from monthcast.sources.folders import exists
-from monthcast.sources.tables import overwrite_partitions, read_table
+from monthcast.sources.tables import overwrite_partitions, partition_values, read_table
 
 PARTITION = "part"
 _BATCH_IDS = "batch_ids"
@@ -50,7 +50,8 @@ def upsert(
     if not exists(spark, path):
         return _create(winners(incoming), path)
     with cached(changes):
-        stored = read_table(spark, path, changes.schema).where(_within(_partitions(changes)))
+        touched = partition_values(changes, PARTITION)
+        stored = read_table(spark, path, changes.schema).where(_within(touched))
         candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(incoming)
         return _store(winners(candidates), path)
 
@@ -75,12 +76,12 @@ def accumulate(
         *keys, *measures, F.array(F.lit(batch_id)).alias(_BATCH_IDS), partition.alias(PARTITION)
     )
     if not exists(spark, path):
-        return _store(changes, path)
+        return _create(changes, path)
     with cached(changes):
         stored = read_table(spark, path, changes.schema)
-        touched = _partitions(changes)
+        touched = partition_values(changes, PARTITION)
         applied = stored.where(_within(touched) & F.array_contains(_BATCH_IDS, batch_id))
-        pending = touched - _partitions(applied)
+        pending = touched - partition_values(applied, PARTITION)
         if not pending:
             return stored.drop(PARTITION, _BATCH_IDS)
         merged = (
@@ -95,10 +96,6 @@ def accumulate(
         return _store(merged, path)
 
 
-def _partitions(rows: DataFrame) -> set:
-    return {row[PARTITION] for row in rows.select(PARTITION).distinct().collect()}
-
-
 def _within(partitions: set) -> Column:
     return F.col(PARTITION).isin(sorted(partitions))
 

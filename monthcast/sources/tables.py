@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from monthcast.sources.folders import exists
+from monthcast.sources.actions import cached
+from monthcast.sources.folders import check_replaceable, exists
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -23,6 +24,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the table's whole content."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").partitionBy(list(partition_by)).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
@@ -45,15 +47,16 @@ def reload_partitions(
 ) -> DataFrame:
     """Replace exactly the named partitions, emptying those for which no row is left."""
     spark = rows.sparkSession
-    written = Observation()
-    reloaded = (
-        rows.where(F.col(partition_by).isin(list(partitions)))
-        .hint("rebalance", partition_by)
-        .observe(written, F.collect_set(partition_by).alias("partitions"))
-    )
-    overwrite_partitions(reloaded, path, partition_by)
-    for value in set(partitions).difference(written.get["partitions"]):
+    with cached(rows.where(F.col(partition_by).isin(list(partitions)))) as reloaded:
+        emptied = set(partitions) - partition_values(reloaded, partition_by)
+        overwrite_partitions(reloaded.hint("rebalance", partition_by), path, partition_by)
+    for value in emptied:
         folder = f"{path}/{partition_by}={value}"
         if exists(spark, folder):
             replace_table(rows.drop(partition_by).limit(0), folder)
     return read_table(spark, path, rows.schema)
+
+
+def partition_values(rows: DataFrame, partition_by: str) -> set:
+    """The partitions that rows fall into: one value per folder, however many rows there are."""
+    return {value for (value,) in rows.select(partition_by).distinct().collect()}

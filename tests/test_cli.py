@@ -16,9 +16,9 @@ JOBS = {
     "project": (f"--run-date 2023-10-01 {SINCE}", "run_date=2023-10-01", 51),
     "backfill": (f"--run-dates 2023-09-02 2023-09-04 {SINCE} --method least_squares", "", 3),
     "study": ("--months 202308 202309 --cutoff 2023-09-01", "layers", 31 + 30 + 31 + 7),
-    "dashboard": ("--month 202308", "", 62),
+    "dashboard": ("--month 202308", "dashboard_feed", 62),
     "ingest": ("", "quarantine", 1),
-    "stamp": ("", "", 1),
+    "stamp": ("", "load_control", 1),
 }
 
 

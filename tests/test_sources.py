@@ -61,6 +61,16 @@ def test_a_failed_action_is_raised_after_the_others_have_ended(spark):
     assert ended == [5]
 
 
+@pytest.mark.parametrize("write", [tables.replace_table, delimited.export_csv])
+def test_a_path_that_holds_other_files_is_not_replaced(spark, tmp_path, write):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_appended_rows_bind_by_name(spark, tmp_path):
     rows = frame(spark, ROWS, SCHEMA)
     tables.replace_table(rows, str(tmp_path))
@@ -85,6 +95,7 @@ def test_reloading_replaces_or_empties_only_the_named_partitions(spark, tmp_path
 @settings(max_examples=3, deadline=None, database=None)
 @given(st.lists(st.text(' ;"\\\n\r\t#,aã😀', max_size=6), min_size=60))
 @example(["name", "a\r\nb", "\r", "\n", '"', '""', " ", "\\", '\\"', "#", "null", "\\N"])
+@example(["\0", "a\0b", "\ufeffa", "\u2028", "\x85", "\x1a"])
 def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
     path = str(tmp_path_factory.mktemp("export"))
     rows = frame(spark, [(text, text) for text in texts], "name string, last string")
