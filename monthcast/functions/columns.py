@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, even if it holds spaces, dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def exact_column(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name, whatever characters it holds."""
+    return F.col(quoted(name))
 
 
 def evaluated_once(value: Column) -> Column:

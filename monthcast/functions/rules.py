@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from monthcast import codes
+from monthcast.functions.columns import quoted
 
 
 def has_indicator(*indicators: str) -> Column:
@@ -42,7 +40,7 @@ def booked_between(first: str, last: str) -> Column:
 
 def filled(*columns: str) -> Column:
     """None of these columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
 def is_reported_movement(word: str) -> Column:

@@ -106,12 +106,11 @@ def rolling_origin_errors(
         F.sequence(F.lit(0), F.size("later"), F.lit(WEEK)),
         lambda first: F.slice("later", first + 1, WEEK),
     )
-    days_since_first_origin = F.col("week") * WEEK
+    days_since_first_origin = F.col("n_blocks") * WEEK
     actuals = F.slice("later", days_since_first_origin + 1, max_horizon)
     horizon = F.col("offset") + 1
     return (
-        warmed_up.withColumn("states", smoothing.state_history(F.struct(*smoothing.STATE), weeks))
-        .select(*keys, "last_date", "later", F.posexplode_outer("states").alias("week", "state"))
+        smoothing.with_state_history(warmed_up, weeks)
         .select("*", F.posexplode(actuals).alias("offset", "actual"))
         .select(
             *keys,

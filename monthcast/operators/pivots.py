@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.functions.columns import exact_column
+from monthcast.functions.columns import quoted
 from monthcast.functions.measures import total
 from monthcast.functions.rules import filled
 
@@ -32,7 +32,7 @@ class Pivot:
     def cells(self, value: str) -> DataFrame:
         """The table cell by cell, with the flags ``is_total_row`` and ``is_total_column``."""
         position = F.col("position")
-        amounts = F.posexplode(F.array(*map(exact_column, self.headings)))
+        amounts = F.posexplode(F.expr(f"array({', '.join(map(quoted, self.headings))})"))
         labels = zip(self.column_keys, zip(*self.headings.values()))
         return self.table.select(IS_TOTAL, *self.row_keys, amounts.alias("position", value)).select(
             F.col(IS_TOTAL).alias("is_total_row"),

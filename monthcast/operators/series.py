@@ -71,24 +71,19 @@ def pack_series(rows: DataFrame, keys: Sequence[str], through: Column | None = N
     """
     if through is not None:
         rows = rows.where(F.col("sale_date") <= through)
-    days = F.col("days")
-
-    def with_zeros_after(day: Column, index: Column) -> Column:
-        last_day = day.sale_date if through is None else through
-        following = F.coalesce(F.get(days, index + 1).sale_date, F.date_add(last_day, 1))
-        zeros = F.array_repeat(F.lit(0.0), F.datediff(following, day.sale_date) - 1)
-        return F.concat(F.array(day.qty), zeros)
-
+    last_day = F.max("sale_date") if through is None else through
+    zeros_after = "datediff(coalesce(get(days, i + 1).sale_date, last_day + 1), day.sale_date) - 1"
+    padded = f"transform(days, (day, i) -> concat(array(day.qty), array_repeat(0D, {zeros_after})))"
     return (
         daily_totals(rows, keys)
         .repartition(*keys)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("sale_date", "qty"))).alias("days"))
-        .select(
-            *keys,
-            days[0].sale_date.alias("first_date"),
-            F.flatten(F.transform(days, with_zeros_after)).alias("values"),
+        .agg(
+            F.sort_array(F.collect_list(F.struct("sale_date", "qty"))).alias("days"),
+            F.min("sale_date").alias("first_date"),
+            last_day.alias("last_day"),
         )
+        .select(*keys, "first_date", F.flatten(F.expr(padded)).alias("values"))
     )
 
 

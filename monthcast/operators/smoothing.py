@@ -14,7 +14,7 @@ runs in the JVM. A fitted model is a plain row that can be stored, scored and ad
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +43,7 @@ class Weights:
     gamma: float
 
     def __post_init__(self) -> None:
-        if not all(0 <= weight <= 1 for weight in asdict(self).values()):
+        if not all(0 <= weight <= 1 for weight in astuple(self)):
             raise ValueError(f"smoothing weights must lie between 0 and 1, got {self}")
 
 
@@ -66,80 +66,84 @@ def fit_models(series: DataFrame, method: Weights | Search, period: int = WEEK)
     ``Search.LEAST_SQUARES`` estimates the start too. A series that is too short keeps its row,
     with that status and no numbers. Any other columns pass through.
     """
-    n_obs = F.size("values")
-    long_enough = n_obs >= shortest_series(period)
-    start = F.when(long_enough, _first_cycles_start(F.col("values"), period))
+    if period < 2:
+        raise ValueError(f"a season needs a period of at least 2 days, got {period}")
+    long_enough = F.size("values") >= shortest_series(period)
+    start = F.when(long_enough, F.expr(_first_cycles_start(period)))
     if isinstance(method, Weights):
-        chosen = F.concat(F.lit([float(weight) for weight in asdict(method).values()]), start)
+        parameters = F.concat(F.lit(list(map(float, astuple(method)))), start)
     else:
-        chosen = estimate(F.col("values"), start, refine=Search(method) is Search.LEAST_SQUARES)
-
-    parameters = F.col("parameters")
-    start_state = F.struct(
-        parameters[3].alias("level"),
-        parameters[4].alias("trend"),
-        F.slice(parameters, 6, period).alias("season"),
-        F.when(long_enough, 0.0).alias("sse"),
-    )
+        parameters = estimate(F.col("values"), start, refine=Search(method) is Search.LEAST_SQUARES)
+
     passed_on = [name for name in series.columns if name not in ("values", *MODEL_COLUMNS)]
     return (
-        series.withColumn("parameters", chosen)
-        .withColumns(
-            {
-                "status": F.when(long_enough, FITTED).otherwise(TOO_SHORT),
-                "n_obs": n_obs,
-                "last_date": F.date_add("first_date", n_obs - 1),
-                **{name: parameters[index] for index, name in enumerate(WEIGHTS)},
-                "start": F.when(long_enough, start_state),
-            }
+        series.withColumns({"long_enough": long_enough, "parameters": parameters})
+        .selectExpr(
+            "*",
+            f"if(long_enough, '{FITTED}', '{TOO_SHORT}') AS status",
+            "size(values) AS n_obs",
+            "date_add(first_date, size(values) - 1) AS last_date",
+            *(f"parameters[{index}] AS {name}" for index, name in enumerate(WEIGHTS)),
+            f"""if(long_enough, struct(
+                parameters[3] AS level,
+                parameters[4] AS trend,
+                slice(parameters, 6, {period}) AS season,
+                if(long_enough, 0D, NULL) AS sse
+            ), NULL) AS start""",
         )
-        .withColumn("state", F.when(long_enough, run_days(F.col("start"), F.col("values"), period)))
-        .select("*", "state.*")
+        .withColumn("state", F.when(long_enough, F.expr(_run_days("start", "values", period))))
+        .selectExpr("*", "state.*")
         .select(*passed_on, *MODEL_COLUMNS)
     )
 
 
-def _first_cycles_start(values: Column, period: int) -> Column:
-    """``[level, trend, *season]``: a line through the means of the first two cycles, and the
-    first cycle's deviations from it."""
-
-    def cycle_mean(first_day: int) -> Column:
-        cycle = F.slice(values, first_day, period)
-        return F.aggregate(cycle, F.lit(0.0), lambda so_far, value: so_far + value) / period
-
-    trend = (cycle_mean(period + 1) - cycle_mean(1)) / period
-    level = cycle_mean(1) - trend * ((period + 1) / 2)
-    season = F.transform(
-        F.slice(values, 1, period), lambda value, index: value - level - (index + 1) * trend
-    )
-    return F.concat(F.array(level, trend), season)
-
-
-def next_state(state: Column, observed: Column, period: int = WEEK) -> Column:
-    """The state after one more day, under the row's ``alpha``, ``beta`` and ``gamma``."""
-    alpha, beta, gamma = map(F.col, WEIGHTS)
-    error = observed - (state.level + state.trend + state.season[0])
-    later_seasons = (state.season[index] for index in range(1, period))
-    return F.struct(
-        (state.level + state.trend + alpha * error).alias("level"),
-        (state.trend + alpha * beta * error).alias("trend"),
-        F.array(*later_seasons, state.season[0] + gamma * error).alias("season"),
-        (state.sse + F.pow(error, 2)).alias("sse"),
+def _first_cycles_start(period: int) -> str:
+    """SQL for ``[level, trend, *season]``: a line through the means of the first two cycles of
+    ``values``, and the first cycle's deviations from it."""
+    first, second = (
+        f"aggregate(slice(values, {day}, {period}), 0D, (total, qty) -> total + qty) / {period}"
+        for day in (1, period + 1)
     )
+    trend = f"(({second} - {first}) / {period})"
+    level = f"({first} - {trend} * {period + 1} / 2)"
+    season = f"transform(slice(values, 1, {period}), (y, i) -> y - {level} - (i + 1) * {trend})"
+    return f"concat(array({level}, {trend}), {season})"
 
 
-def run_days(state: Column, values: Column, period: int = WEEK) -> Column:
-    """The state after an array of consecutive days."""
-    return F.aggregate(values, state, lambda before, value: next_state(before, value, period))
+def _next_state(state: str, observed: str, period: int) -> str:
+    """SQL for the state after one more day, under the row's ``alpha``, ``beta`` and ``gamma``."""
+    error = f"({observed} - ({state}.level + {state}.trend + {state}.season[0]))"
+    later_seasons = ", ".join(f"{state}.season[{index}]" for index in range(1, period))
+    return f"""struct(
+        {state}.level + {state}.trend + alpha * {error} AS level,
+        {state}.trend + alpha * beta * {error} AS trend,
+        array({later_seasons}, {state}.season[0] + gamma * {error}) AS season,
+        {state}.sse + pow({error}, 2) AS sse
+    )"""
 
 
-def state_history(state: Column, blocks: Column, period: int = WEEK) -> Column:
-    """The given state, followed by the state after each of several consecutive blocks of days."""
+def _run_days(state: str, values: str, period: int) -> str:
+    """SQL for the state after an array of consecutive days."""
+    return f"aggregate({values}, {state}, (before, y) -> {_next_state('before', 'y', period)})"
 
-    def extend(states: Column, block: Column) -> Column:
-        return F.array_append(states, run_days(F.element_at(states, -1), block, period))
 
-    return F.aggregate(blocks, F.array(state), extend)
+def with_state_history(models: DataFrame, blocks: Column, period: int = WEEK) -> DataFrame:
+    """Run models on through ``blocks``, an array of arrays of consecutive days.
+
+    Each model gets a row for its present ``state`` and one for the state after each block, with
+    the number of blocks that lie behind it in ``n_blocks``.
+    """
+    latest = _run_days("element_at(states, -1)", "block", period)
+    history = f"""aggregate(
+        blocks, array(struct({", ".join(STATE)})), (states, block) -> array_append(states, {latest})
+    )"""
+    # With a plain posexplode, Spark would run the fold again just to test for an empty array.
+    return (
+        models.withColumn("blocks", blocks)
+        .withColumn("history", F.expr(history))
+        .selectExpr("*", "posexplode_outer(history) AS (n_blocks, state)")
+        .drop("blocks", "history", *STATE)
+    )
 
 
 def point_forecast(state: Column, horizon: Column) -> Column:
@@ -183,15 +187,15 @@ def _one_to(last: Column) -> Column:
 
 def with_weekday_columns(models: DataFrame) -> DataFrame:
     """Add weekly models' states as plain columns, such as ``start_mon`` and ``season_mon``."""
-    columns = {"start_level": F.col("start.level"), "start_trend": F.col("start.trend")}
-    for prefix, season, first_day in (
-        ("start", F.col("start.season"), F.col("first_date")),
-        ("season", F.col("season"), F.date_add("last_date", 1)),
-    ):
-        first_weekday = F.weekday(first_day)
-        for number, name in enumerate(WEEKDAYS):
-            columns[f"{prefix}_{name}"] = F.get(season, (WEEK + number - first_weekday) % WEEK)
-    return models.withColumns(columns)
+    seasons = (("start", "start.season", "first_date"), ("season", "season", "last_date + 1"))
+    by_weekday = (
+        f"{season}[pmod({number} - weekday({first_day}), {WEEK})] AS {prefix}_{name}"
+        for prefix, season, first_day in seasons
+        for number, name in enumerate(WEEKDAYS)
+    )
+    return models.selectExpr(
+        "*", "start.level AS start_level", "start.trend AS start_trend", *by_weekday
+    )
 
 
 def advance_models(
@@ -209,26 +213,23 @@ def advance_models(
         F.array_repeat(F.lit(0.0), gap),
         F.slice("values", F.greatest(-gap, F.lit(0)) + 1, F.size("values")),
     )
+    paired = join_null_safe(models.where(F.col("status") == FITTED), fresh, keys, "inner")
     single_days = F.transform("values", lambda value: F.array(value))
-    before = F.col("before")
-    predicted = point_forecast(before, F.lit(1))
+    n_new = F.col("n_blocks") + 1
+    predicted = point_forecast(F.col("state"), F.lit(1))
     return (
-        join_null_safe(models.where(F.col("status") == FITTED), fresh, keys, "inner")
-        .withColumn("values", unseen)
-        .withColumn("states", state_history(F.struct(*STATE), single_days, period))
-        .drop(*STATE)
-        .select("*", F.posexplode_outer("states").alias("offset", "before"))
-        .where(F.col("offset") < F.size("values"))
-        .withColumn("qty", F.get("values", "offset"))
+        with_state_history(paired.withColumn("values", unseen), single_days, period)
+        .where(n_new <= F.size("values"))
+        .withColumn("qty", F.get("values", "n_blocks"))
         .withColumns(
             {
-                "n_obs": F.col("n_obs") + F.col("offset") + 1,
-                "last_date": F.date_add("last_date", F.col("offset") + 1),
-                "state": next_state(before, F.col("qty"), period),
+                "n_obs": F.col("n_obs") + n_new,
+                "last_date": F.date_add("last_date", n_new),
+                "state": F.expr(_next_state("state", "qty", period)),
                 "predicted_qty": predicted,
                 "error": F.col("qty") - predicted,
             }
         )
-        .select("*", "state.*")
+        .selectExpr("*", "state.*")
         .select(*keys, *MODEL_COLUMNS, "qty", "predicted_qty", "error")
     )

@@ -47,7 +47,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     fields = F.when(text.contains('"'), quoted_fields).otherwise(F.split(text, ";"))
 
     def typed(index: int, name: str) -> Column:
-        value = _unquote(F.col("fields")[index])
+        value = _unquote(f"fields[{index}]")
         return (cast_decimal_comma(value) if name in AMOUNTS else value).alias(name)
 
     return (
@@ -57,9 +57,12 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+def _unquote(field: str) -> Column:
+    """A well-formed field's text, or null if it is empty."""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""CASE WHEN {field} IN ('', '""') THEN NULL
+                           WHEN startswith({field}, '"') THEN {inner}
+                           ELSE {field} END""")
 
 
 def is_rejected() -> Column:

@@ -10,13 +10,19 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from monthcast.session import temporary_setting
+
 Result = TypeVar("Result")
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Its lineage stays, so lost blocks are rebuilt."""
-    frame.persist()
+    # Without this, even a tiny frame is cached in as many pieces as there are shuffle partitions.
+    with temporary_setting(frame.sparkSession, _COALESCE_CACHES, "true"):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -113,13 +113,13 @@ def forecast_refresh(
     history_start: date,
     method: Weights | Search,
     horizon: int = 7,
-    buckets: int = 4,
+    buckets: int = 8,
 ) -> StreamJob:
     """Keep a fresh forecast per municipality and product, with late facts correcting history.
 
     A batch yields the new totals of the days that it changed. They are merged into the stored
-    history, and only the series among them are fitted again. ``horizon`` and ``buckets`` must
-    stay the same for the life of the folder.
+    history, and only the series among them are fitted again. State and forecasts are spread over
+    ``buckets`` partitions; that number and ``horizon`` must stay the same for the folder's life.
     """
     keys = list(MUNICIPAL_SERIES)
 
@@ -137,7 +137,8 @@ def forecast_refresh(
         upsert(fresh, table_path(folder), [*keys, "horizon"], hash_bucket(keys, buckets))
 
     totals = daily_totals(municipal_sales(facts, history_start), keys)
-    return StreamJob(totals, "update", store_batch, folder, forecasts(_like_batch(totals)).schema)
+    schema = forecasts(_like_batch(totals)).schema
+    return StreamJob(totals, "update", store_batch, folder, schema, state_partitions=buckets)
 
 
 def _like_batch(stream: DataFrame) -> DataFrame:

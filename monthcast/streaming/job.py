@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from monthcast.session import temporary_setting
 from monthcast.sources.folders import exists
 
 
@@ -31,6 +32,9 @@ class StreamJob:
 
     After a stop, Spark resumes from the checkpoint and may deliver the last batch again, so
     ``store_batch`` must be safe to repeat. No job sets a watermark: no row is ever too late.
+
+    The state holds only running totals, so it needs far fewer partitions than a session sized for
+    batch jobs would give it. The first run fixes ``state_partitions`` for the checkpoint's life.
     """
 
     stream: DataFrame
@@ -38,6 +42,7 @@ class StreamJob:
     store_batch: Callable[[DataFrame, int], None]
     folder: str
     table_schema: StructType
+    state_partitions: int = 4
 
     def start(self, interval: str) -> StreamingQuery:
         """Keep running, and look for new files every ``interval``, such as ``"1 minute"``."""
@@ -56,10 +61,12 @@ class StreamJob:
         return spark.read.schema(self.table_schema).parquet(path).select(*self.table_schema.names)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        return (
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        spark = self.stream.sparkSession
+        with temporary_setting(spark, "spark.sql.shuffle.partitions", str(self.state_partitions)):
+            return writer.start()

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from monthcast.session import build_session
+from monthcast.session import build_session, temporary_setting
 from tests.awkward_tables import write_awkward_tables
 from tests.small_company import write_inputs
 
@@ -48,15 +49,8 @@ def awkward_dir(sample_root: Path, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture
 def session_setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change settings of the session for the length of one test."""
-    originals = {}
-
-    def change(name: str, value: str) -> None:
-        originals.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in originals.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporary_setting(spark, name, value))
 
 
 @pytest.fixture(scope="session")

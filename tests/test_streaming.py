@@ -45,11 +45,6 @@ class Feed:
         return job.catch_up()
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(session_setting):
-    session_setting("spark.sql.shuffle.partitions", "2")
-
-
 @pytest.fixture
 def feed(spark, tmp_path):
     return Feed(spark, tmp_path, schemas.SALES_FACT)
