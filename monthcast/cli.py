@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -23,11 +23,6 @@ from monthcast.sources.inputs import Inputs
 from monthcast.sources.tables import replace_table
 from monthcast.sources.text_lines import read_numbered_lines
 
-Command = Callable[[SparkSession, Namespace], None]
-
-_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-_MONTH = {"type": checked_month, "metavar": "YYYYMM"}
-
 
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Run the daily job, from raw facts to the published outlook report."""
@@ -45,14 +40,14 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 
 def project(spark: SparkSession, args: Namespace) -> None:
     """Project the month with every segment aligned on the day before the run date."""
-    inputs = Inputs(spark, args.input)
-    project_as_of(inputs, args.output, args.run_date, args.history_start, Search(args.method))
+    inputs, path = Inputs(spark, args.input), f"{args.output}/projections"
+    project_as_of(inputs, path, args.run_date, args.history_start, Search(args.method))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Redo the projection for past run dates, with only the facts known then."""
-    inputs, method = Inputs(spark, args.input), Search(args.method)
-    backfill_run_dates(inputs, args.output, *args.run_dates, args.history_start, method)
+    inputs, path = Inputs(spark, args.input), f"{args.output}/backfill"
+    backfill_run_dates(inputs, path, *args.run_dates, args.history_start, Search(args.method))
 
 
 def statement(spark: SparkSession, args: Namespace) -> None:
@@ -75,7 +70,25 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load raw facts into a typed table, and quarantine the unusable ones."""
-    loads.ingest_facts(Inputs(spark, args.input).sales_fact, args.output)
+    loads.ingest_facts(Inputs(spark, args.input).sales_fact, f"{args.output}/ingested")
+
+
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Add a batch of new facts to the stored daily totals per municipality."""
+    new_facts = Inputs(spark, args.input).sales_fact
+    loads.merge_municipal_days(new_facts, f"{args.output}/municipal_days", args.batch_id)
+
+
+def reload(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild some months of the stored daily totals per territory."""
+    facts = Inputs(spark, args.input).sales_fact
+    loads.reload_territory_days(facts, f"{args.output}/territory_days", args.open_months)
+
+
+def revise(spark: SparkSession, args: Namespace) -> None:
+    """Apply a batch of revisions to the table of current branch outlooks."""
+    revisions = Inputs(spark, args.input).branch_outlook
+    loads.upsert_branch_outlook(revisions, f"{args.output}/current_outlook")
 
 
 def stamp(spark: SparkSession, args: Namespace) -> None:
@@ -83,38 +96,63 @@ def stamp(spark: SparkSession, args: Namespace) -> None:
     loads.stamp_load(Inputs(spark, args.input).load_control, f"{args.output}/load_control")
 
 
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_MONTH = {"type": checked_month, "metavar": "YYYYMM"}
+
+# Options without a default are required.
+_OPTIONS = {
+    "--input": {"help": "folder to read"},
+    "--output": {"help": "folder to write under"},
+    "--run-date": {**_DAY, "default": date.today(), "help": "today unless given"},
+    "--run-dates": {**_DAY, "nargs": 2, "help": "first and last run date"},
+    "--history-start": {**_DAY, "help": "first day that the forecasts train on"},
+    "--cutoff": {**_DAY, "help": "first held-out day"},
+    "--month": {**_MONTH, "help": "booking month"},
+    "--months": {**_MONTH, "nargs": 2, "help": "first and last booking month"},
+    "--open-months": {**_MONTH, "nargs": "+", "help": "booking months to rebuild"},
+    "--deflator-months": {**_MONTH, "nargs": "+", "help": "booking months to pool"},
+    "--batch-id": {"help": "name under which the batch counts once"},
+    "--indicator": {"default": NET_SALES, "help": "%(default)s unless given"},
+    "--method": {
+        "choices": [method.value for method in Search],
+        "default": Search.GRID.value,
+        "help": "how to choose the smoothing weights; %(default)s unless given",
+    },
+    "--train-on-proforma": {
+        "action": "store_true",
+        "default": False,
+        "help": "train on the adjusted history instead of the facts",
+    },
+    "--last-stage": {
+        "choices": [stage.value for stage in Stage],
+        "default": Stage.LEGACY_SYNC.value,
+        "help": "stop after this stage",
+    },
+}
+
+_JOBS = {
+    daily: "--run-date --history-start --deflator-months --train-on-proforma --last-stage",
+    project: "--run-date --history-start --method",
+    backfill: "--run-dates --history-start --method",
+    statement: "--run-date",
+    study: "--months --cutoff --indicator",
+    dashboard: "--month",
+    ingest: "",
+    merge: "--batch-id",
+    reload: "--open-months",
+    revise: "",
+    stamp: "",
+}
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="monthcast", description="Month-end sales forecasting jobs.")
     commands = parser.add_subparsers(required=True, metavar="job")
-
-    def add(command: Command) -> ArgumentParser:
-        job = commands.add_parser(command.__name__, help=command.__doc__)
-        job.set_defaults(command=command)
-        job.add_argument("--input", required=True, help="folder to read")
-        job.add_argument("--output", required=True, help="folder to write")
-        return job
-
-    jobs = {
-        command: add(command)
-        for command in (daily, project, backfill, statement, study, dashboard, ingest, stamp)
-    }
-    for command in (daily, project, statement):
-        jobs[command].add_argument("--run-date", default=date.today(), **_DAY)
-    for command in (daily, project, backfill):
-        jobs[command].add_argument("--history-start", required=True, **_DAY)
-    for command in (project, backfill):
-        methods = [method.value for method in Search]
-        jobs[command].add_argument("--method", choices=methods, default=Search.GRID.value)
-
-    stages = [stage.value for stage in Stage]
-    jobs[daily].add_argument("--deflator-months", required=True, nargs="+", **_MONTH)
-    jobs[daily].add_argument("--train-on-proforma", action="store_true")
-    jobs[daily].add_argument("--last-stage", choices=stages, default=stages[-1])
-    jobs[backfill].add_argument("--run-dates", required=True, nargs=2, help="first, last", **_DAY)
-    jobs[study].add_argument("--months", required=True, nargs=2, help="first, last", **_MONTH)
-    jobs[study].add_argument("--cutoff", required=True, help="first held-out day", **_DAY)
-    jobs[study].add_argument("--indicator", default=NET_SALES)
-    jobs[dashboard].add_argument("--month", required=True, **_MONTH)
+    for job, flags in _JOBS.items():
+        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for flag in ("--input", "--output", *flags.split()):
+            command.add_argument(flag, required="default" not in _OPTIONS[flag], **_OPTIONS[flag])
     return parser
 
 
@@ -122,4 +160,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("monthcast").setLevel(logging.INFO)
-    args.command(build_session(), args)
+    args.job(build_session(), args)

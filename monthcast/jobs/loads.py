@@ -25,7 +25,8 @@ MUNICIPAL_DAY = ("sale_date", "indicator", "product", "municipality")
 def ingest_facts(facts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Replace the typed fact table and its quarantine, and return both.
 
-    Usable facts are stored by booking month, dated and cleaned. The others are stored unchanged,
+    Usable facts are dated, cleaned and stored by booking month, as a table that can stand in for
+    the raw input and lets jobs skip the months they don't need. The others are stored unchanged,
     with the first fault found as ``verdict``: ``bad_date``, ``bad_month`` or ``no_qty``. Facts
     arrive roughly in month order, so they are written without a shuffle.
     """
@@ -37,11 +38,11 @@ def ingest_facts(facts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     )
     judged = with_sale_date(facts).withColumn("verdict", verdict)
     usable = F.col("verdict") == ACCEPTED
-    accepted = clean_categories(judged.where(usable)).drop("date_text", "verdict")
+    accepted = clean_categories(judged.where(usable)).drop("verdict")
     rejected = judged.where(~usable).drop("sale_date")
     stored, quarantine = run_together(
         facts.sparkSession,
-        lambda: replace_table(accepted, f"{folder}/facts", partition_by=["year_month"]),
+        lambda: replace_table(accepted, f"{folder}/sales_fact.parquet", ["year_month"]),
         lambda: replace_table(rejected, f"{folder}/quarantine"),
     )
     return stored, quarantine
@@ -51,7 +52,7 @@ def ingest_summary(stored: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Account for the two outputs of ``ingest_facts`` by booking month and verdict."""
     return (
         stored.withColumn("verdict", F.lit(ACCEPTED))
-        .unionByName(with_sale_date(quarantine).drop("date_text"))
+        .unionByName(with_sale_date(quarantine))
         .groupBy("year_month", "verdict")
         .agg(
             F.count("*").alias("n_rows"),

@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Lets a task write to several month or day folders without sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # The JVM upper-cases accented letters just as well, and building the ICU case tables
     # stalls every new executor for several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",

@@ -13,11 +13,18 @@ JOBS = {
         "tables/skipped_segments",
         3,
     ),
-    "project": (f"--run-date 2023-10-01 {SINCE}", "run_date=2023-10-01", 51),
-    "backfill": (f"--run-dates 2023-09-02 2023-09-04 {SINCE} --method least_squares", "", 3),
+    "project": (f"--run-date 2023-10-01 {SINCE}", "projections/run_date=2023-10-01", 51),
+    "backfill": (
+        f"--run-dates 2023-09-02 2023-09-04 {SINCE} --method least_squares",
+        "backfill",
+        3,
+    ),
     "study": ("--months 202308 202309 --cutoff 2023-09-01", "layers", 31 + 30 + 31 + 7),
     "dashboard": ("--month 202308", "dashboard_feed", 62),
-    "ingest": ("", "quarantine", 1),
+    "ingest": ("", "ingested/quarantine", 1),
+    "merge": ("--batch-id first", "municipal_days", 2 * 76 + 1),
+    "reload": ("--open-months 202308 202311", "territory_days", 62),
+    "revise": ("", "current_outlook", 4),
     "stamp": ("", "load_control", 1),
 }
 

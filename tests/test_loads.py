@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from monthcast.jobs import exports, loads
 from monthcast.sources import schemas
 from monthcast.sources.database import Database, embedded_database
+from monthcast.sources.inputs import Inputs
 from monthcast.sources.merges import accumulate, upsert
 from tests.support import assert_rows, data_files, fact, facts_frame, frame
 
@@ -77,7 +78,8 @@ def test_ingest_cleans_usable_facts_and_quarantines_the_rest_unchanged(spark, tm
     stored, quarantine = loads.ingest_facts(facts, str(tmp_path))
     typed = stored.select("year_month", "sale_date", "product")
     assert_rows(typed, [("202308", JULY, "FIBRA")] * 2)
-    assert (tmp_path / "facts" / "year_month=202308").is_dir()
+    assert (tmp_path / "sales_fact.parquet" / "year_month=202308").is_dir()
+    assert_rows(Inputs(spark, str(tmp_path)).sales_fact, stored.select(*facts.columns))
     assert quarantine.columns == [*facts.columns, "verdict"]
     assert_rows(
         quarantine.select("product", "verdict"),
