@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import closing
 from datetime import date
 
 from py4j.java_gateway import JavaObject
@@ -35,6 +36,20 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} is not replaced, because it holds {name}")
 
 
+def set_flag(spark: SparkSession, path: str, value: bool) -> None:
+    """Keep a yes or no that outlives the run, as a file of one byte or of none."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as file:
+        if value:
+            file.write(1)
+
+
+def flag_is_set(spark: SparkSession, path: str) -> bool:
+    """What ``set_flag`` last kept at this path; false if it never did."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

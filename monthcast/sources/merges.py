@@ -2,22 +2,36 @@
 
 Only the partitions that a batch touches are read and rewritten, and applying a batch again
 changes nothing. A table takes one writer at a time.
+
+Spark replaces a partition by deleting its folder and then moving the new one in, and a merged
+table cannot be recomputed from its last batch. So the new partitions are first stored beside the
+table, and if a run dies while they are swapped in, the next merge finishes the swap from there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from monthcast.sources.actions import cached
-from monthcast.sources.folders import exists
-from monthcast.sources.tables import overwrite_partitions, partition_values, read_table
+from monthcast.sources.folders import exists, flag_is_set, set_flag
+from monthcast.sources.tables import (
+    overwrite_partitions,
+    partition_values,
+    read_table,
+    replace_table,
+)
 
 PARTITION = "part"
 _BATCH_IDS = "batch_ids"
 
+# Within a table's folder. Readers skip names that start with an underscore.
+_STAGED_ROWS = "_merge/rows"
+_SWAP_FLAG = "_merge/swapping"
+
 
 def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
     """A partition for tables with no date in their key."""
@@ -43,17 +57,19 @@ def upsert(
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*precedence))
 
     def winners(candidates: DataFrame) -> DataFrame:
-        ranked = candidates.withColumn("rank", rank)
-        return ranked.where(F.col("rank") == 1).select(*changes.columns)
+        ranked = candidates.withColumn("precedence", rank)
+        return ranked.where(F.col("precedence") == 1).select(*changes.columns)
 
     incoming = changes.withColumn("is_stored", F.lit(False))
     if not exists(spark, path):
         return _create(winners(incoming), path)
+    stored = _open(spark, path, changes.schema)
     with cached(changes):
         touched = partition_values(changes, PARTITION)
-        stored = read_table(spark, path, changes.schema).where(_within(touched))
-        candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(incoming)
-        return _store(winners(candidates), path)
+        if not touched:
+            return _visible(stored)
+        current = stored.where(_within(touched)).withColumn("is_stored", F.lit(True))
+        return _replace_partitions(winners(current.unionByName(incoming)), path)
 
 
 def accumulate(
@@ -77,13 +93,13 @@ def accumulate(
     )
     if not exists(spark, path):
         return _create(changes, path)
+    stored = _open(spark, path, changes.schema)
     with cached(changes):
-        stored = read_table(spark, path, changes.schema)
         touched = partition_values(changes, PARTITION)
         applied = stored.where(_within(touched) & F.array_contains(_BATCH_IDS, batch_id))
         pending = touched - partition_values(applied, PARTITION)
         if not pending:
-            return stored.drop(PARTITION, _BATCH_IDS)
+            return _visible(stored)
         merged = (
             stored.unionByName(changes)
             .where(_within(pending))
@@ -93,17 +109,36 @@ def accumulate(
                 F.flatten(F.collect_list(_BATCH_IDS)).alias(_BATCH_IDS),
             )
         )
-        return _store(merged, path)
+        return _replace_partitions(merged, path)
 
 
 def _within(partitions: set) -> Column:
     return F.col(PARTITION).isin(sorted(partitions))
 
 
+def _visible(stored: DataFrame) -> DataFrame:
+    return stored.drop(PARTITION, _BATCH_IDS)
+
+
 def _create(rows: DataFrame, path: str) -> DataFrame:
     """A first batch spans many partitions; unclustered, each task would write a file to each."""
-    return _store(rows.hint("rebalance", PARTITION), path)
+    return _visible(overwrite_partitions(rows.hint("rebalance", PARTITION), path, PARTITION))
+
+
+def _open(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored rows, after finishing the swap that an earlier run may have died in."""
+    if flag_is_set(spark, f"{path}/{_SWAP_FLAG}"):
+        return _swap_in(read_table(spark, f"{path}/{_STAGED_ROWS}", schema), path)
+    return read_table(spark, path, schema)
+
+
+def _replace_partitions(rows: DataFrame, path: str) -> DataFrame:
+    staged = replace_table(rows, f"{path}/{_STAGED_ROWS}")
+    set_flag(rows.sparkSession, f"{path}/{_SWAP_FLAG}", True)
+    return _visible(_swap_in(staged, path))
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    return overwrite_partitions(rows, path, PARTITION).drop(PARTITION, _BATCH_IDS)
+def _swap_in(staged: DataFrame, path: str) -> DataFrame:
+    stored = overwrite_partitions(staged, path, PARTITION)
+    set_flag(staged.sparkSession, f"{path}/{_SWAP_FLAG}", False)
+    return stored

@@ -11,6 +11,7 @@ from monthcast.sources import schemas
 from monthcast.sources.database import Database, embedded_database
 from monthcast.sources.inputs import Inputs
 from monthcast.sources.merges import accumulate, upsert
+from monthcast.sources.tables import replace_table
 from tests.support import assert_rows, data_files, fact, facts_frame, frame
 
 JULY, AUGUST = date(2023, 7, 5), date(2023, 8, 5)
@@ -44,6 +45,22 @@ def test_a_half_committed_batch_is_completed(spark, tmp_path):
     assert_rows(table, changes)
 
 
+def test_a_run_that_dies_while_swapping_partitions_loses_nothing(spark, tmp_path, monkeypatch):
+    def add(batch_id, qty):
+        changes = frame(spark, [("a", qty), ("b", qty)], "key string, qty double")
+        return accumulate(changes, f"{tmp_path}/t", ["key"], by_initial(), {"qty": F.sum}, batch_id)
+
+    def clear_one_partition_and_die(rows, path, partition_by):
+        replace_table(rows.drop(partition_by).limit(0), f"{path}/{partition_by}=a")
+        raise OSError("made-up failure")
+
+    add("first", 1.0)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr("monthcast.sources.merges.overwrite_partitions", clear_one_partition_and_die)
+        add("second", 10.0)
+    assert_rows(add("second", 10.0), [("a", 11.0), ("b", 11.0)])
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
 def test_the_newest_version_wins_in_any_order(spark, tmp_path, order):
     batches = [
