@@ -35,6 +35,7 @@ def daily(spark: SparkSession, args: Namespace) -> None:
         args.history_start,
         train_on_proforma=args.train_on_proforma,
         last_stage=Stage(args.last_stage),
+        resume=args.resume,
     )
 
 
@@ -98,6 +99,7 @@ def stamp(spark: SparkSession, args: Namespace) -> None:
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _MONTH = {"type": checked_month, "metavar": "YYYYMM"}
+_SWITCH = {"action": "store_true", "default": False}
 
 # Options without a default are required.
 _OPTIONS = {
@@ -118,11 +120,8 @@ _OPTIONS = {
         "default": Search.GRID.value,
         "help": "how to choose the smoothing weights; %(default)s unless given",
     },
-    "--train-on-proforma": {
-        "action": "store_true",
-        "default": False,
-        "help": "train on the adjusted history instead of the facts",
-    },
+    "--train-on-proforma": {**_SWITCH, "help": "train on the adjusted history, not on the facts"},
+    "--resume": {**_SWITCH, "help": "reuse the scan of the facts from a run that stopped"},
     "--last-stage": {
         "choices": [stage.value for stage in Stage],
         "default": Stage.LEGACY_SYNC.value,
@@ -131,7 +130,7 @@ _OPTIONS = {
 }
 
 _JOBS = {
-    daily: "--run-date --history-start --deflator-months --train-on-proforma --last-stage",
+    daily: "--run-date --history-start --deflator-months --train-on-proforma --last-stage --resume",
     project: "--run-date --history-start --method",
     backfill: "--run-dates --history-start --method",
     statement: "--run-date",

@@ -1,8 +1,7 @@
 """The daily job: from raw facts to a published outlook for the month's sales and net sales.
 
-No stage builds on what an earlier *run* left behind: each replaces its output, and forecasts are
-only appended to a projection that the same run has just refilled. A run that stops at any point
-is therefore repaired by starting it again.
+Each stage replaces its output, and forecasts are only appended to a projection that the same run
+has just refilled. A run that stops at any point is therefore repaired by starting it again.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from monthcast.plans.sales import SEGMENT_DAY, month_actuals, segment_sales, tra
 from monthcast.sources import schemas
 from monthcast.sources.actions import run_together
 from monthcast.sources.delimited import append_csv, export_csv
-from monthcast.sources.folders import dated, exists
+from monthcast.sources.folders import dated, is_complete
 from monthcast.sources.inputs import Inputs
 from monthcast.sources.reports import Report, Sheet, publish_report
 from monthcast.sources.tables import append_rows, read_table, reload_partitions, replace_table
@@ -37,9 +36,8 @@ logger = logging.getLogger(__name__)
 
 
 class Stage(Enum):
-    """The stages of the daily job, in order."""
+    """The stages that follow the scan of the facts, in order."""
 
-    ROLLUP = "rollup"
     BASE_TABLES = "base_tables"
     FORECASTS = "forecasts"
     NET_OUTLOOK = "net_outlook"
@@ -51,8 +49,8 @@ class Stage(Enum):
 class DailyRun:
     """The steps of one run date, and the folder that they write to.
 
-    Tables hold the latest run; CSV exports and reports are kept per run date. Where a step takes
-    ``sales``, that is the rollup of ``plans.sales.segment_sales``, stored or lazy.
+    Tables hold the latest run; rollups, exports and reports are kept per run date. Where a step
+    takes ``sales``, that is the rollup of ``plans.sales.segment_sales``, stored or lazy.
     """
 
     spark: SparkSession
@@ -69,9 +67,15 @@ class DailyRun:
         """One of the job's tables, as it is stored now."""
         return read_table(self.spark, self.path(name), schemas.DAILY_JOB_TABLES[name])
 
-    def store_rollup(self, sales: DataFrame) -> DataFrame:
-        """Store the rollup, so that the other steps share one scan of the facts."""
-        return replace_table(sales, self.path("segment_sales"))
+    def store_rollup(self, sales: DataFrame, reuse: bool = False) -> DataFrame:
+        """Store the run date's rollup, so that the other steps share one scan of the facts.
+
+        With ``reuse``, a complete rollup from an earlier attempt at this run date is kept.
+        """
+        path = dated(f"{self.folder}/rollups/segment_sales", self.run_date)
+        if reuse and is_complete(self.spark, path):
+            return read_table(self.spark, path, sales.schema)
+        return replace_table(sales, path)
 
     def refresh_deflators(self, sales: DataFrame, months: Sequence[str]) -> DataFrame:
         """Replace the deflator table and its export with the deflators of these months."""
@@ -147,7 +151,7 @@ class DailyRun:
         path, month = self.path("legacy_outlook"), month_of(self.run_date)
         folder = month_partition(F.col("year_month"))
         current = outlook.legacy_outlook(branch_outlook)
-        if not exists(self.spark, f"{path}/_SUCCESS"):
+        if not is_complete(self.spark, path):
             every_month = current.withColumn("month", folder).hint("rebalance", "month")
             replace_table(every_month, path, partition_by=["month"])
         published_at = datetime.combine(self.run_date, time.min)
@@ -165,20 +169,24 @@ def run_daily_outlook(
     history_start: date,
     train_on_proforma: bool = False,
     last_stage: Stage = Stage.LEGACY_SYNC,
+    resume: bool = False,
 ) -> DailyRun:
     """Run the daily job up to and including ``last_stage``. A failed stage raises its error.
 
     Forecasts train on the history rebuilt from the facts, or with ``train_on_proforma`` on the
-    supplied adjusted one. Every input is checked before anything is written.
+    supplied adjusted one. Every input is checked before anything is written. With ``resume``, a
+    restart continues from the facts as the stopped run saw them, and does not scan them again.
     """
     inputs = Inputs(spark, input_folder)
     rollup = segment_sales(inputs.sales_fact, inputs.channel_map, inputs.region_map)
     grid, branches = inputs.segment_grid, inputs.branch_outlook
     proforma = inputs.proforma_base if train_on_proforma else None
+
     run = DailyRun(spark, output_folder, run_date)
+    logger.info("daily outlook of %s: rollup", run_date)
+    sales = run.store_rollup(rollup, reuse=resume)
 
     def base_tables() -> None:
-        sales = run.table("segment_sales")
         run_together(
             spark,
             lambda: run.refresh_deflators(sales, deflator_months),
@@ -191,10 +199,9 @@ def run_daily_outlook(
         run.append_forecasts(history, grid, history_start)
 
     stages = {
-        Stage.ROLLUP: lambda: run.store_rollup(rollup),
         Stage.BASE_TABLES: base_tables,
         Stage.FORECASTS: forecasts,
-        Stage.NET_OUTLOOK: lambda: run.store_net_outlook(run.table("segment_sales")),
+        Stage.NET_OUTLOOK: lambda: run.store_net_outlook(sales),
         Stage.REPORT: lambda: run.publish_report(branches, run.daily_outlook()),
         Stage.LEGACY_SYNC: lambda: run.sync_legacy_outlook(branches, run.daily_outlook()),
     }

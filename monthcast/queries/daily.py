@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,18 +22,22 @@ from monthcast.sources.actions import run_together
 from monthcast.sources.folders import work_folder
 from monthcast.sources.inputs import Inputs
 
+_PERIODS = (RUN_DATE, DEFLATOR_MONTHS, SEGMENT_HISTORY_START)
+
 
 def daily_outlook_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job up to its report, and return where each segment ends the month."""
-    run = _run_job(spark, data_dir, work_folder(spark, "daily"), Stage.REPORT)
+    folder = work_folder(spark, "daily")
+    run = run_daily_outlook(spark, data_dir, folder, *_PERIODS, last_stage=Stage.REPORT)
     return outlook_by_segment(run.table("net_outlook"))
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the job after its forecasts, start it again, and return the tables' control totals."""
     folder = work_folder(spark, "daily")
-    _run_job(spark, data_dir, folder, Stage.FORECASTS)
-    run = _run_job(spark, data_dir, folder, Stage.REPORT)
+    start = partial(run_daily_outlook, spark, data_dir, folder, *_PERIODS)
+    start(last_stage=Stage.FORECASTS)
+    run = start(last_stage=Stage.REPORT, resume=True)
     names = ("deflator", "training_base", "projection", "net_outlook")
     totals = {name: _control_totals(run.table(name)) for name in names}
     return overlay("table_name", **totals)
@@ -99,18 +104,6 @@ def _new_run(spark: SparkSession) -> DailyRun:
     return DailyRun(spark, work_folder(spark, "daily"), RUN_DATE)
 
 
-def _run_job(spark: SparkSession, data_dir: str, folder: str, last_stage: Stage) -> DailyRun:
-    return run_daily_outlook(
-        spark,
-        data_dir,
-        folder,
-        RUN_DATE,
-        DEFLATOR_MONTHS,
-        SEGMENT_HISTORY_START,
-        last_stage=last_stage,
-    )
-
-
 def _append_forecasts(run: DailyRun, inputs: Inputs) -> DataFrame:
     return run.append_forecasts(inputs.proforma_base, inputs.segment_grid, SEGMENT_HISTORY_START)
 

@@ -1,6 +1,15 @@
 """The daily job's results in DuckDB SQL, as far as they don't depend on a least-squares fit."""
 
-from monthcast.queries.common_sql import ACQUISITION, GRID, INDICATOR_SUMS, OWNED, WEEK, statement
+from monthcast.queries.common_sql import (
+    ACQUISITION,
+    GRID,
+    HISTORY,
+    INDICATOR_SUMS,
+    OWNED,
+    WEEK,
+    gap_free,
+    statement,
+)
 from monthcast.queries.reports_sql import BRANCH_PIVOT, BRANCH_SUMMARY, DAILY_PIVOT
 
 
@@ -21,6 +30,8 @@ FROM (
 )"""
 
 
+_MONTH_ACTUALS = _segment_days("indicator IN ('VL', 'VLL') AND year_month = '202310'")
+
 DEFLATOR_REFRESH = statement(OWNED, select=deflators_of("202308"))
 
 MONTH_ACTUALS_RELOAD = statement(
@@ -29,12 +40,40 @@ MONTH_ACTUALS_RELOAD = statement(
 
 TRAINING_BASE_BUILD = statement(OWNED, select=_segment_days("indicator = 'VL'"))
 
+FITTED_SEGMENT_SERIES = statement(
+    HISTORY,
+    GRID,
+    "listed AS (FROM history JOIN grid USING (product, unit, mgmt_group) WHERE indicator = 'VL')",
+    gap_free("series", "listed", "product, unit, mgmt_group"),
+    select="SELECT product, unit, mgmt_group, sale_date, qty FROM series WHERE n >= 14",
+)
+
+NET_OUTLOOK_WITHOUT_FORECAST_QTY = statement(
+    OWNED,
+    f"deflators AS ({deflators_of('202308')})",
+    f"""
+ahead AS (
+    SELECT *, {WEEK} AS week
+    FROM (SELECT product, unit, mgmt_group,
+                 max(sale_date) + unnest(generate_series(1, 16))::INT AS sale_date
+          FROM ({FITTED_SEGMENT_SERIES}) GROUP BY product, unit, mgmt_group)
+)""",
+    select=f"""
+SELECT * EXCLUDE (qty), false AS is_forecast, qty AS actual_qty, NULL::DOUBLE AS pct,
+       NULL::BOOLEAN AS pct_missing
+FROM ({_MONTH_ACTUALS})
+UNION ALL SELECT sale_date, 'VL', product, unit, mgmt_group, true, NULL, NULL, NULL FROM ahead
+UNION ALL SELECT sale_date, 'VLL', product, unit, mgmt_group, true, NULL, coalesce(pct, 0),
+                 pct IS NULL
+          FROM ahead LEFT JOIN deflators USING (product, unit, mgmt_group, week)""",
+)
+
 DAILY_RUN_RESTART = statement(
     OWNED,
     GRID,
     f"deflators AS ({deflators_of('202308')})",
     f"""base AS ({_segment_days("indicator = 'VL'")})""",
-    f"""actuals AS ({_segment_days("indicator IN ('VL', 'VLL') AND year_month = '202310'")})""",
+    f"actuals AS ({_MONTH_ACTUALS})",
     """
 fitted AS (
     SELECT product, unit, mgmt_group FROM base JOIN grid USING (product, unit, mgmt_group)

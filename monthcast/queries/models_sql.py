@@ -5,9 +5,12 @@ from monthcast.queries.common_sql import (
     GRID_WEIGHTS,
     SERIES,
     forecasts,
+    gap_free,
     smoothed,
     statement,
 )
+from monthcast.queries.facts_sql import STUDY_EXTRACT
+from monthcast.queries.series_sql import components
 
 _KEYS = "municipality, product"
 _FIXED = smoothed("series", _KEYS, FIXED_WEIGHTS)
@@ -74,3 +77,15 @@ SELECT product, horizon, count(*) AS n_forecasts, avg(abs(qty - forecast_qty)) A
        sqrt(avg((qty - forecast_qty) ** 2)) AS rmse, avg(qty - forecast_qty) AS bias
 FROM forecasts f JOIN observations o ON o.id = f.id AND o.t = f.t + horizon GROUP BY ALL""",
 )
+
+STUDY_TRAIN_AND_TEST_LAYERS = statement(
+    f"net_sales AS (FROM ({STUDY_EXTRACT}) WHERE indicator = 'VLL')",
+    gap_free("series", "net_sales", "indicator"),
+    components(7, "indicator"),
+    components(30, "indicator"),
+    select="""
+SELECT if(sale_date < DATE '2023-08-01', 'train', 'test') AS layer, sale_date, w.qty AS actual_qty,
+       w.trend AS trend_7, w.seasonal AS seasonal_7, m.trend AS trend_30, m.seasonal AS seasonal_30,
+       NULL AS forecast_qty, NULL AS alpha, NULL AS beta, NULL AS gamma
+FROM components_7 w JOIN components_30 m USING (sale_date) ORDER BY sale_date""",
+)

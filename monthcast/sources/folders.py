@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write that last replaced this table ran to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier edition of a table, finished or not.
 

@@ -90,7 +90,6 @@ _SEGMENT = dict(product=_TEXT, unit=_TEXT, mgmt_group=_TEXT)
 _SEGMENT_DAY = dict(sale_date=_DATE, indicator=_TEXT, **_SEGMENT)
 PROJECTION = _schema(**_SEGMENT_DAY, is_forecast=_FLAG, actual_qty=_NUMBER, forecast_qty=_NUMBER)
 DAILY_JOB_TABLES = {
-    "segment_sales": _schema(year_month=_TEXT, **_SEGMENT_DAY, qty=_NUMBER),
     "deflator": _schema(**_SEGMENT, week=_TEXT, qty_vl=_NUMBER, qty_vll=_NUMBER, pct=_NUMBER),
     "training_base": _schema(**_SEGMENT_DAY, qty=_NUMBER),
     "projection": PROJECTION,

@@ -15,8 +15,8 @@ from monthcast.queries import daily
 from monthcast.sources import schemas
 from monthcast.sources.delimited import read_export
 from monthcast.sources.inputs import Inputs, MissingColumnsError
-from tests.small_company import HISTORY_START, NET_SHARE, RUN_DATE, true_sales
-from tests.support import assert_rows, data_files, frame, rows_of, write_parquet
+from tests.small_company import FACTS, HISTORY_START, NET_SHARE, RUN_DATE, true_sales
+from tests.support import assert_rows, data_files, fact, frame, rows_of, write_parquet
 
 MONTH_END = date(2023, 10, 31)
 SO_FAR, AHEAD = true_sales(date(2023, 10, 1), date(2023, 10, 15)), true_sales(RUN_DATE, MONTH_END)
@@ -125,6 +125,19 @@ def test_a_run_that_failed_half_way_is_repaired_by_a_restart(
     assert dated and dated.items() <= data_files(tmp_path).items()
 
 
+def test_a_rerun_absorbs_late_facts_unless_it_resumes(spark, company_dir, tmp_path):
+    def actuals(resume):
+        run = run_job(spark, inputs, tmp_path / "out", last_stage=Stage.BASE_TABLES, resume=resume)
+        return run.table("projection").agg(F.sum("actual_qty")).first()[0]
+
+    inputs = Path(shutil.copytree(company_dir, tmp_path / "inputs"))
+    first = actuals(resume=True)
+    late = fact(date(2023, 10, 2), qty=100.0)
+    write_parquet(inputs / "sales_fact.parquet", [*FACTS, late], schemas.SALES_FACT)
+    assert actuals(resume=True) == first
+    assert actuals(resume=False) == first + 100
+
+
 def test_a_missing_column_stops_the_job_before_it_writes(spark, company_dir, tmp_path):
     inputs = Path(shutil.copytree(company_dir, tmp_path / "inputs"))
     write_parquet(inputs / "branch_outlook.parquet", [], schemas.REGION_MAP)

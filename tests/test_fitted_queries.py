@@ -6,12 +6,14 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from monthcast.codes import SEGMENT
 from monthcast.operators.smoothing import WEEKDAYS
-from monthcast.queries import common_sql, daily, facts, facts_sql, models, projections, series
-from monthcast.queries.series_sql import RESAMPLE_DAILY, components
+from monthcast.queries import daily, daily_sql, facts, facts_sql, models, projections, series
+from monthcast.queries.models_sql import STUDY_TRAIN_AND_TEST_LAYERS
+from monthcast.queries.series_sql import RESAMPLE_DAILY
 from tests import plain_smoothing as plain
 from tests.awkward_tables import N_PERFECT_DAYS, PERFECT_TOWN
-from tests.support import assert_rows, line_plus_pattern, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, line_plus_pattern, rows_of, run_sql
 
 CUTOFF, LAST_CLOSED_DAY = date(2023, 8, 1), date(2023, 10, 15)
 
@@ -106,18 +108,8 @@ def test_month_landing_adds_the_forecast_to_the_closed_days(spark, awkward_dir,
 
 
 def test_segment_forecasts_start_after_each_segments_own_last_day(spark, awkward_dir):
-    keys = "product, unit, mgmt_group"
-    history = series_from(
-        common_sql.statement(
-            common_sql.HISTORY,
-            common_sql.GRID,
-            f"listed AS (FROM history JOIN grid USING ({keys}) WHERE indicator = 'VL')",
-            common_sql.gap_free("series", "listed", keys),
-            select=f"SELECT {keys}, sale_date, qty FROM series WHERE n >= 14",
-        ),
-        awkward_dir,
-    )
-    groups = grouped(daily.segment_forecast(spark, awkward_dir), *keys.split(", "))
+    history = series_from(daily_sql.FITTED_SEGMENT_SERIES, awkward_dir)
+    groups = grouped(daily.segment_forecast(spark, awkward_dir), *SEGMENT)
     assert set(groups) == set(history)
     for key, rows in groups.items():
         days = history[key]
@@ -131,6 +123,18 @@ def test_segment_forecasts_start_after_each_segments_own_last_day(spark, awkward
         )
 
 
+def test_the_net_outlook_deflates_the_segment_forecasts(spark, awkward_dir):
+    outlook = daily.net_outlook(spark, awkward_dir)
+    frame_sql = daily_sql.NET_OUTLOOK_WITHOUT_FORECAST_QTY
+    assert_matches_sql(outlook.drop("forecast_qty"), frame_sql, awkward_dir)
+
+    day = ["sale_date", *SEGMENT]
+    forecasts = rows_of(daily.segment_forecast(spark, awkward_dir).select(*day, "forecast_qty"))
+    sales = {row[:-1]: row[-1] for row in forecasts}
+    for *key, pct, qty in rows_of(outlook.where("is_forecast").select(*day, "pct", "forecast_qty")):
+        assert qty == close_to(sales[tuple(key)] * (1 + (pct or 0)))
+
+
 def assert_forecast_layers(layers, days):
     training = {day: qty for day, qty in days.items() if day < CUTOFF}
     for name, known, horizon in (("predicted", training, 31), ("forecast", days, 7)):
@@ -146,17 +150,7 @@ def assert_forecast_layers(layers, days):
 
 
 def test_model_study(spark, awkward_dir):
-    observed = common_sql.statement(
-        f"net AS (FROM ({facts_sql.STUDY_EXTRACT}) WHERE indicator = 'VLL')",
-        common_sql.gap_free("series", "net", "indicator"),
-        components(7, "indicator"),
-        components(30, "indicator"),
-        select="""
-            SELECT if(sale_date < DATE '2023-08-01', 'train', 'test'), sale_date, w.qty,
-                   w.trend, w.seasonal, m.trend, m.seasonal, NULL, NULL, NULL, NULL
-            FROM components_7 w JOIN components_30 m USING (sale_date) ORDER BY sale_date""",
-    )
-    _, expected = run_sql(observed, awkward_dir)
+    _, expected = run_sql(STUDY_TRAIN_AND_TEST_LAYERS, awkward_dir)
     layers = models.model_study(spark, awkward_dir).collect()
     assert_rows([row for row in layers if row.layer in ("train", "test")], expected)
     assert_forecast_layers(layers, {day: qty for _, day, qty, *_ in expected})
