@@ -2,12 +2,14 @@
 
 The package is layered, and each layer uses only those listed before it:
 
+- ``codes``, ``periods`` and ``schemas``: the vocabulary, the calendar and the tables' layouts.
 - ``functions``: column expressions for dates, text, labels and business rules.
-- ``sources``: reading and writing Parquet, CSV and JDBC.
 - ``operators``: DataFrame transformations that work on any key columns.
+- ``sources``: reading and writing Parquet, CSV and JDBC.
 - ``plans``: the business questions, as lazy DataFrames over the input tables.
 - ``jobs`` and ``streaming``: runs that store their results.
 - ``queries``: every plan and job as one call on a folder of input tables.
+- ``cli``: the jobs, streams and queries as commands for a scheduler.
 """
 
 __version__ = "0.1.0"

@@ -1,29 +1,38 @@
-"""Command line for the jobs: ``python -m monthcast <job> --input DIR --output DIR ...``."""
+"""Commands that read an input folder and store their results under an output folder."""
 
 from __future__ import annotations
 
-import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
-from datetime import date
+from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from monthcast.codes import NET_SALES
+from monthcast.cli.options import Commands
 from monthcast.jobs import loads
 from monthcast.jobs.daily import Stage, run_daily_outlook
+from monthcast.jobs.models import advance_municipal_models, refit_municipal_models
 from monthcast.jobs.projections import backfill_run_dates, project_as_of
 from monthcast.jobs.statement import run_statement_report
 from monthcast.jobs.study import run_model_study
 from monthcast.operators.smoothing import Search
-from monthcast.periods import checked_month
 from monthcast.plans.dashboard import dashboard_feed
-from monthcast.session import build_session
+from monthcast.queries.catalog import run_query
+from monthcast.queries.settings import Settings
+from monthcast.sources.folders import dated
 from monthcast.sources.inputs import Inputs
 from monthcast.sources.tables import replace_table
 from monthcast.sources.text_lines import read_numbered_lines
 
+commands = Commands("--input", "--output")
 
+
+@commands.add(
+    "--run-date",
+    "--history-start",
+    "--deflator-months",
+    "--train-on-proforma",
+    "--last-stage",
+    "--resume",
+)
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Run the daily job, from raw facts to the published outlook report."""
     run_daily_outlook(
@@ -39,124 +48,92 @@ def daily(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@commands.add("--run-date", "--history-start", "--method")
 def project(spark: SparkSession, args: Namespace) -> None:
     """Project the month with every segment aligned on the day before the run date."""
     inputs, path = Inputs(spark, args.input), f"{args.output}/projections"
     project_as_of(inputs, path, args.run_date, args.history_start, Search(args.method))
 
 
+@commands.add("--run-dates", "--history-start", "--method")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Redo the projection for past run dates, with only the facts known then."""
     inputs, path = Inputs(spark, args.input), f"{args.output}/backfill"
     backfill_run_dates(inputs, path, *args.run_dates, args.history_start, Search(args.method))
 
 
+@commands.add("--run-date", "--history-start", "--method", "--horizon")
+def fit(spark: SparkSession, args: Namespace) -> None:
+    """Fit and save a model per municipality and product, and store its forecast."""
+    facts, method = Inputs(spark, args.input).sales_fact, Search(args.method)
+    refit_municipal_models(
+        facts, args.output, args.history_start, args.run_date, method, args.horizon
+    )
+
+
+@commands.add("--run-date", "--since", "--horizon")
+def advance(spark: SparkSession, args: Namespace) -> None:
+    """Run the saved models over the days closed since, and store their new forecast."""
+    facts = Inputs(spark, args.input).sales_fact
+    advance_municipal_models(facts, args.output, args.since, args.run_date, args.horizon)
+
+
+@commands.add("--run-date")
 def statement(spark: SparkSession, args: Namespace) -> None:
     """Archive the statement's CSV files in --input, and publish their report."""
     lines = read_numbered_lines(spark, args.input, args.run_date)
     run_statement_report(lines, args.output, args.run_date)
 
 
+@commands.add("--months", "--cutoff", "--indicator")
 def study(spark: SparkSession, args: Namespace) -> None:
     """Profile, decompose, backtest and forecast one indicator's daily total."""
     facts = Inputs(spark, args.input).sales_fact
     run_model_study(facts, args.output, *args.months, args.indicator, args.cutoff)
 
 
+@commands.add("--month")
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Store one month's chart-ready daily quantities."""
     feed = dashboard_feed(Inputs(spark, args.input).sales_fact, args.month)
     replace_table(feed, f"{args.output}/dashboard_feed")
 
 
+@commands.add()
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load raw facts into a typed table, and quarantine the unusable ones."""
     loads.ingest_facts(Inputs(spark, args.input).sales_fact, f"{args.output}/ingested")
 
 
+@commands.add("--batch-id")
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Add a batch of new facts to the stored daily totals per municipality."""
     new_facts = Inputs(spark, args.input).sales_fact
     loads.merge_municipal_days(new_facts, f"{args.output}/municipal_days", args.batch_id)
 
 
+@commands.add("--open-months")
 def reload(spark: SparkSession, args: Namespace) -> None:
     """Rebuild some months of the stored daily totals per territory."""
     facts = Inputs(spark, args.input).sales_fact
     loads.reload_territory_days(facts, f"{args.output}/territory_days", args.open_months)
 
 
+@commands.add()
 def revise(spark: SparkSession, args: Namespace) -> None:
     """Apply a batch of revisions to the table of current branch outlooks."""
     revisions = Inputs(spark, args.input).branch_outlook
     loads.upsert_branch_outlook(revisions, f"{args.output}/current_outlook")
 
 
+@commands.add()
 def stamp(spark: SparkSession, args: Namespace) -> None:
     """Store the load control table with the current time on every row."""
     loads.stamp_load(Inputs(spark, args.input).load_control, f"{args.output}/load_control")
 
 
-_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-_MONTH = {"type": checked_month, "metavar": "YYYYMM"}
-_SWITCH = {"action": "store_true", "default": False}
-
-# Options without a default are required.
-_OPTIONS = {
-    "--input": {"help": "folder to read"},
-    "--output": {"help": "folder to write under"},
-    "--run-date": {**_DAY, "default": date.today(), "help": "today unless given"},
-    "--run-dates": {**_DAY, "nargs": 2, "help": "first and last run date"},
-    "--history-start": {**_DAY, "help": "first day that the forecasts train on"},
-    "--cutoff": {**_DAY, "help": "first held-out day"},
-    "--month": {**_MONTH, "help": "booking month"},
-    "--months": {**_MONTH, "nargs": 2, "help": "first and last booking month"},
-    "--open-months": {**_MONTH, "nargs": "+", "help": "booking months to rebuild"},
-    "--deflator-months": {**_MONTH, "nargs": "+", "help": "booking months to pool"},
-    "--batch-id": {"help": "name under which the batch counts once"},
-    "--indicator": {"default": NET_SALES, "help": "%(default)s unless given"},
-    "--method": {
-        "choices": [method.value for method in Search],
-        "default": Search.GRID.value,
-        "help": "how to choose the smoothing weights; %(default)s unless given",
-    },
-    "--train-on-proforma": {**_SWITCH, "help": "train on the adjusted history, not on the facts"},
-    "--resume": {**_SWITCH, "help": "reuse the scan of the facts from a run that stopped"},
-    "--last-stage": {
-        "choices": [stage.value for stage in Stage],
-        "default": Stage.LEGACY_SYNC.value,
-        "help": "stop after this stage",
-    },
-}
-
-_JOBS = {
-    daily: "--run-date --history-start --deflator-months --train-on-proforma --last-stage --resume",
-    project: "--run-date --history-start --method",
-    backfill: "--run-dates --history-start --method",
-    statement: "--run-date",
-    study: "--months --cutoff --indicator",
-    dashboard: "--month",
-    ingest: "",
-    merge: "--batch-id",
-    reload: "--open-months",
-    revise: "",
-    stamp: "",
-}
-
-
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="monthcast", description="Month-end sales forecasting jobs.")
-    commands = parser.add_subparsers(required=True, metavar="job")
-    for job, flags in _JOBS.items():
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for flag in ("--input", "--output", *flags.split()):
-            command.add_argument(flag, required="default" not in _OPTIONS[flag], **_OPTIONS[flag])
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("monthcast").setLevel(logging.INFO)
-    args.job(build_session(), args)
+@commands.add("--name", "--run-date")
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Store the result of a ready-made query, such as an audit or a backtest, for a run date."""
+    result = run_query(args.name, spark, args.input, Settings(args.run_date))
+    replace_table(result, dated(f"{args.output}/{args.name}", args.run_date))

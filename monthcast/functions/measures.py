@@ -16,6 +16,11 @@ def total(quantity: Column | str) -> Column:
     return or_zero(F.sum(quantity))
 
 
+def array_total(quantities: Column | str) -> Column:
+    """The sum of an array's elements, 0 for an empty one."""
+    return F.aggregate(quantities, F.lit(0.0), lambda so_far, quantity: so_far + quantity)
+
+
 def indicator_sum(indicator: str) -> Column:
     """Sum ``qty`` of one indicator, with every other row adding 0."""
     return F.sum(F.when(F.col("indicator") == indicator, F.col("qty")).otherwise(0.0))

@@ -15,6 +15,7 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthcast import schemas
 from monthcast.codes import NET_SALES
 from monthcast.functions.dates import month_partition
 from monthcast.operators import smoothing
@@ -24,7 +25,6 @@ from monthcast.periods import RunCalendar, month_of
 from monthcast.plans import outlook, projection
 from monthcast.plans.deflators import DEFLATOR_KEYS, weekly_deflators
 from monthcast.plans.sales import SEGMENT_DAY, month_actuals, segment_sales, training_base
-from monthcast.sources import schemas
 from monthcast.sources.actions import run_together
 from monthcast.sources.delimited import append_csv, export_csv
 from monthcast.sources.folders import dated, is_complete
@@ -45,6 +45,15 @@ class Stage(Enum):
     LEGACY_SYNC = "legacy_sync"
 
 
+def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the tables that the latest run left in the job's output folder."""
+    return read_table(spark, _table_path(folder, name), schemas.DAILY_JOB_TABLES[name])
+
+
+def _table_path(folder: str, name: str) -> str:
+    return f"{folder}/tables/{name}"
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """The steps of one run date, and the folder that they write to.
@@ -58,14 +67,13 @@ class DailyRun:
     run_date: date
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/tables/{table}"
+        return _table_path(self.folder, table)
 
     def export_path(self, table: str) -> str:
         return dated(f"{self.folder}/exports/{table}", self.run_date)
 
     def table(self, name: str) -> DataFrame:
-        """One of the job's tables, as it is stored now."""
-        return read_table(self.spark, self.path(name), schemas.DAILY_JOB_TABLES[name])
+        return stored_table(self.spark, self.folder, name)
 
     def store_rollup(self, sales: DataFrame, reuse: bool = False) -> DataFrame:
         """Store the run date's rollup, so that the other steps share one scan of the facts.
@@ -94,20 +102,23 @@ class DailyRun:
         """Replace the daily history that the forecasts train on."""
         return replace_table(training_base(sales), self.path("training_base"))
 
-    def append_forecasts(
+    def fit_segments(
         self,
         history: DataFrame,
         grid: DataFrame,
         history_start: date,
         method: Weights | Search = Search.LEAST_SQUARES,
     ) -> DataFrame:
+        """Replace the models of the grid's segments with a fit on this history."""
+        models = projection.segment_models(history, grid, history_start, method)
+        return replace_table(models, self.path("segment_models"))
+
+    def append_forecasts(self, models: DataFrame, grid: DataFrame) -> DataFrame:
         """Forecast as many days as the month has left, and add them to projection and export.
 
-        Each forecast starts after its segment's own last day. The models are stored, and segments
-        that can't be fitted are listed in ``skipped_segments`` without stopping the others.
+        Each forecast starts after its segment's own last day. Segments that could not be fitted
+        are listed in ``skipped_segments`` without stopping the others.
         """
-        fitted = projection.segment_models(history, grid, history_start, method)
-        models = replace_table(fitted, self.path("segment_models"))
         skipped = projection.skipped_segments(models, grid)
         forecasts = smoothing.forecast(models, RunCalendar(self.run_date).days_remaining)
         rows = projection.forecast_rows(forecasts)
@@ -186,21 +197,21 @@ def run_daily_outlook(
     logger.info("daily outlook of %s: rollup", run_date)
     sales = run.store_rollup(rollup, reuse=resume)
 
+    def train() -> None:
+        rebuilt = run.rebuild_training_base(sales)
+        run.fit_segments(rebuilt if proforma is None else proforma, grid, history_start)
+
     def base_tables() -> None:
         run_together(
             spark,
             lambda: run.refresh_deflators(sales, deflator_months),
             lambda: run.reload_actuals(sales),
-            lambda: run.rebuild_training_base(sales),
+            train,
         )
 
-    def forecasts() -> None:
-        history = run.table("training_base") if proforma is None else proforma
-        run.append_forecasts(history, grid, history_start)
-
     stages = {
         Stage.BASE_TABLES: base_tables,
-        Stage.FORECASTS: forecasts,
+        Stage.FORECASTS: lambda: run.append_forecasts(run.table("segment_models"), grid),
         Stage.NET_OUTLOOK: lambda: run.store_net_outlook(sales),
         Stage.REPORT: lambda: run.publish_report(branches, run.daily_outlook()),
         Stage.LEGACY_SYNC: lambda: run.sync_legacy_outlook(branches, run.daily_outlook()),

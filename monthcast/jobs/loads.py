@@ -13,22 +13,39 @@ from monthcast.functions.rules import booked_in, is_acquisition
 from monthcast.operators.cleaning import clean_categories, prepare_facts, with_sale_date
 from monthcast.periods import checked_month
 from monthcast.plans.outlook import REVISION_KEYS, revisions
+from monthcast.schemas import INPUTS
 from monthcast.sources.actions import run_together
+from monthcast.sources.database import Database, ReadSplit
+from monthcast.sources.inputs import Inputs, require_columns
 from monthcast.sources.merges import accumulate, upsert
-from monthcast.sources.tables import reload_partitions, replace_table
+from monthcast.sources.tables import reload_partitions, replace_table, unsorted_writes
 
 ACCEPTED = "accepted"
 TERRITORY_DAY = ("year_month", "sale_date", "indicator", "product", "territory")
 MUNICIPAL_DAY = ("sale_date", "indicator", "product", "municipality")
 
 
+def extract_input(
+    database: Database, query: str, inputs: Inputs, name: str, split: ReadSplit | None = None
+) -> DataFrame:
+    """Replace one table of an input folder with a source database's answer to a query.
+
+    The query must give the columns their declared names. Types are converted here, so quantities
+    may come as integers, decimals or text.
+    """
+    answer = database.read_query(inputs.spark, query, split)
+    require_columns(answer, INPUTS[name], f"the query for {name}")
+    typed = (F.col(field.name).cast(field.dataType).alias(field.name) for field in INPUTS[name])
+    return replace_table(answer.select(*typed), inputs.path(name))
+
+
 def ingest_facts(facts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Replace the typed fact table and its quarantine, and return both.
 
     Usable facts are dated, cleaned and stored by booking month, as a table that can stand in for
     the raw input and lets jobs skip the months they don't need. The others are stored unchanged,
     with the first fault found as ``verdict``: ``bad_date``, ``bad_month`` or ``no_qty``. Facts
-    arrive roughly in month order, so they are written without a shuffle.
+    arrive roughly in month order, so they are written without a shuffle or a sort.
     """
     verdict = (
         F.when(F.col("sale_date").isNull(), "bad_date")
@@ -40,11 +57,12 @@ def ingest_facts(facts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     usable = F.col("verdict") == ACCEPTED
     accepted = clean_categories(judged.where(usable)).drop("verdict")
     rejected = judged.where(~usable).drop("sale_date")
-    stored, quarantine = run_together(
-        facts.sparkSession,
-        lambda: replace_table(accepted, f"{folder}/sales_fact.parquet", ["year_month"]),
-        lambda: replace_table(rejected, f"{folder}/quarantine"),
-    )
+    with unsorted_writes(facts.sparkSession):
+        stored, quarantine = run_together(
+            facts.sparkSession,
+            lambda: replace_table(accepted, f"{folder}/sales_fact.parquet", ["year_month"]),
+            lambda: replace_table(rejected, f"{folder}/quarantine"),
+        )
     return stored, quarantine
 
 
@@ -76,10 +94,12 @@ def reload_territory_days(facts: DataFrame, path: str, months: Sequence[str]) ->
 
 
 def _territory_days(facts: DataFrame) -> DataFrame:
+    """Spellings are few at this grain, so they are summed first and cleaned once each."""
+    spellings = facts.groupBy("year_month", "date_text", "indicator", "product", "territory")
     return (
-        prepare_facts(facts)
+        prepare_facts(spellings.agg(F.count("*").alias("n_rows"), F.sum("qty").alias("qty")))
         .groupBy(*TERRITORY_DAY)
-        .agg(F.count("*").alias("n_rows"), F.sum("qty").alias("qty"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("qty").alias("qty"))
         .withColumn("month", month_partition(F.col("year_month")))
     )
 

@@ -4,68 +4,112 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from monthcast.functions.dates import month_key
+from monthcast.codes import MUNICIPAL_SERIES
 from monthcast.operators import smoothing
+from monthcast.operators.joins import newest_per_key
 from monthcast.operators.series import pack_series
-from monthcast.sources.actions import cached
-from monthcast.sources.merges import PARTITION, hash_bucket, upsert
-from monthcast.sources.schemas import MODEL
-from monthcast.sources.tables import read_table, replace_table
+from monthcast.operators.smoothing import Search, Weights
+from monthcast.periods import RunCalendar
+from monthcast.plans.sales import municipal_sales
+from monthcast.schemas import MODEL, MODEL_STEP
+from monthcast.sources.folders import exists
+from monthcast.sources.tables import append_rows, read_table, replace_table
 
-_LOGGED = ("qty", "predicted_qty", "error", "level", "trend")
+_ORIGIN = "origin"
+_FITTED, _ADVANCED = "fitted", "advanced"
 
 
 @dataclass(frozen=True)
 class ModelStore:
-    """A folder with the table ``models``, one row per series, and its log ``daily_errors``.
+    """A table of model states: each series as it was fitted, and after every day since.
 
-    ``keys`` name text columns. ``period`` and ``buckets`` must stay as they were at ``save``.
+    A series' model is its newest state, so advancing only appends and never rewrites. Saving a
+    new fit starts the table afresh. ``keys`` name text columns, and ``period`` must be the fit's.
     """
 
     spark: SparkSession
-    folder: str
+    path: str
     keys: Sequence[str]
     period: int = smoothing.WEEK
-    buckets: int = 4
 
     def save(self, models: DataFrame) -> DataFrame:
-        """Replace all models with the result of ``smoothing.fit_models``."""
-        rows = models.select(*self.keys, *MODEL.names, self._bucket().alias(PARTITION))
-        replace_table(rows, self._models_path(), partition_by=[PARTITION])
-        return self.load()
+        """Replace all states with the result of ``smoothing.fit_models``."""
+        rows = models.select(*self.keys, *MODEL.names, F.lit(_FITTED).alias(_ORIGIN))
+        return replace_table(rows, self.path, partition_by=[_ORIGIN]).drop(_ORIGIN)
 
     def load(self) -> DataFrame:
-        schema = StructType([*(StructField(key, StringType()) for key in self.keys), *MODEL])
-        return read_table(self.spark, self._models_path(), schema).select(*schema.names)
+        """The current model of every series."""
+        states = self._states().select(*self.keys, *MODEL.names)
+        if not exists(self.spark, f"{self.path}/{_ORIGIN}={_ADVANCED}"):
+            return states
+        return newest_per_key(states, self.keys, "last_date")
 
     def forecast(self, horizon: int) -> DataFrame:
         """Dated point forecasts for the days after each model's own last date."""
         days = smoothing.forecast(self.load(), horizon)
         return days.select(*self.keys, "sale_date", "horizon", "forecast_qty")
 
-    def advance(self, closed_days: DataFrame) -> DataFrame:
-        """Run the models over newly closed days, and return the whole log of daily errors.
+    def advance(self, closed_days: DataFrame, through: date | None = None) -> DataFrame:
+        """Run the models over newly closed days, and return all ``daily_errors``.
 
-        A model ignores the days it has seen, so a batch may be applied twice. The log is written
-        before the models: after a stop between the two, a rerun logs the same rows again.
+        Each model moves on to its series' last new day, or with ``through`` to that day, whether
+        the series sold or not. A model ignores the days it has seen. So a batch may be applied
+        twice, and one that was stored only in part is completed by applying it again.
         """
+        models = self.load()
+        if through is not None:
+            last_days = models.select(*self.keys, F.lit(through).alias("sale_date"))
+            closed_days = closed_days.where(F.col("sale_date") <= through)
+            closed_days = closed_days.unionByName(last_days, allowMissingColumns=True)
         series = pack_series(closed_days, self.keys)
-        with cached(smoothing.advance_models(self.load(), series, self.keys, self.period)) as steps:
-            day = F.col("last_date").alias("sale_date")
-            errors = steps.select(*self.keys, day, *_LOGGED)
-            log_keys = [*self.keys, "sale_date"]
-            log = upsert(errors, f"{self.folder}/daily_errors", log_keys, month_key("sale_date"))
-            models = steps.select(*self.keys, *MODEL.names)
-            upsert(models, self._models_path(), self.keys, self._bucket(), version="last_date")
-        return log
-
-    def _models_path(self) -> str:
-        return f"{self.folder}/models"
-
-    def _bucket(self) -> Column:
-        return hash_bucket(self.keys, self.buckets)
+        steps = smoothing.advance_models(models, series, self.keys, self.period)
+        rows = steps.withColumn(_ORIGIN, F.lit(_ADVANCED))
+        append_rows(rows, self.path, self._schema(), partition_by=[_ORIGIN])
+        return self.daily_errors()
+
+    def daily_errors(self) -> DataFrame:
+        """Each day since the fit: its one-step forecast and error, and level and trend after it."""
+        steps = self._states().where(F.col(_ORIGIN) == _ADVANCED)
+        day = F.col("last_date").alias("sale_date")
+        return steps.select(*self.keys, day, *MODEL_STEP.names, "level", "trend")
+
+    def _states(self) -> DataFrame:
+        return read_table(self.spark, self.path, self._schema())
+
+    def _schema(self) -> StructType:
+        *keys, origin = (StructField(name, StringType()) for name in (*self.keys, _ORIGIN))
+        return StructType([*keys, *MODEL, *MODEL_STEP, origin])
+
+
+def refit_municipal_models(
+    facts: DataFrame,
+    folder: str,
+    history_start: date,
+    run_date: date,
+    method: Weights | Search,
+    horizon: int,
+) -> DataFrame:
+    """Replace ``models`` with a fit on all closed days, and ``forecasts`` with their forecast."""
+    closed = F.lit(RunCalendar(run_date).last_closed_day)
+    series = pack_series(municipal_sales(facts, history_start), MUNICIPAL_SERIES, through=closed)
+    store = ModelStore(facts.sparkSession, f"{folder}/models", MUNICIPAL_SERIES)
+    store.save(smoothing.fit_models(series, method))
+    return replace_table(store.forecast(horizon), f"{folder}/forecasts")
+
+
+def advance_municipal_models(
+    facts: DataFrame, folder: str, since: date, run_date: date, horizon: int
+) -> DataFrame:
+    """Bring the saved ``models`` up to the last closed day, and replace ``forecasts``.
+
+    This is the cheap daily step between refits. New series and late facts wait for the next one.
+    """
+    store = ModelStore(facts.sparkSession, f"{folder}/models", MUNICIPAL_SERIES)
+    store.advance(municipal_sales(facts, since), through=RunCalendar(run_date).last_closed_day)
+    return replace_table(store.forecast(horizon), f"{folder}/forecasts")

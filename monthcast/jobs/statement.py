@@ -14,12 +14,13 @@ from monthcast.plans.statement import installation_pivot, migration_summary, rep
 from monthcast.sources.actions import run_together
 from monthcast.sources.folders import dated
 from monthcast.sources.reports import Sheet, publish_report
-from monthcast.sources.tables import overwrite_partitions, replace_table
+from monthcast.sources.tables import overwrite_partitions, replace_table, unsorted_writes
 
 
 def archive_copies(lines: DataFrame, path: str) -> DataFrame:
     """Keep each day's lines unchanged in a folder of their own; other days stay as they are."""
-    return overwrite_partitions(lines, path, "file_date")
+    with unsorted_writes(lines.sparkSession):
+        return overwrite_partitions(lines, path, "file_date")
 
 
 def store_records(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

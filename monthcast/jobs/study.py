@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from monthcast.operators.profiling import column_profile
+from monthcast.operators.series import pack_series
 from monthcast.plans.sales import study_extract
-from monthcast.plans.study import PERIODS, study_components, study_layers, total_series
+from monthcast.plans.study import PERIODS, study_components, study_layers, total_sales
 from monthcast.sources.actions import run_together
 from monthcast.sources.tables import replace_table
 
@@ -19,12 +20,13 @@ def run_model_study(
     """Store the tables ``profile``, ``components`` and ``layers``, and return the layers."""
     keys = ["indicator"]
     profile = column_profile(study_extract(facts, first_month, last_month))
-    series = total_series(facts, first_month, last_month, indicator)
+    totals = total_sales(facts, first_month, last_month, indicator)
 
     def store_layers() -> DataFrame:
-        components = replace_table(study_components(series, keys), f"{folder}/components")
+        components = replace_table(study_components(totals, keys), f"{folder}/components")
         charted = components.drop(*(f"residual_{period}" for period in PERIODS))
-        return replace_table(study_layers(charted, keys, cutoff).drop(*keys), f"{folder}/layers")
+        layers = study_layers(charted, pack_series(components, keys), keys, cutoff)
+        return replace_table(layers.drop(*keys), f"{folder}/layers")
 
     layers, _ = run_together(
         facts.sparkSession, store_layers, lambda: replace_table(profile, f"{folder}/profile")

@@ -106,11 +106,13 @@ def rolling_origin_errors(
         F.sequence(F.lit(0), F.size("later"), F.lit(WEEK)),
         lambda first: F.slice("later", first + 1, WEEK),
     )
-    days_since_first_origin = F.col("n_blocks") * WEEK
+    days_since_first_origin = F.col("n_weeks") * WEEK
     actuals = F.slice("later", days_since_first_origin + 1, max_horizon)
     horizon = F.col("offset") + 1
+    # With a plain posexplode, Spark would run the models again just to test for an empty history.
     return (
         smoothing.with_state_history(warmed_up, weeks)
+        .selectExpr("*", "posexplode_outer(history) AS (n_weeks, state)")
         .select("*", F.posexplode(actuals).alias("offset", "actual"))
         .select(
             *keys,

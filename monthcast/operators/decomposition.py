@@ -1,6 +1,7 @@
-"""Classical additive decomposition of long, gap-free series, and diagnostics built on it.
+"""Classical additive decomposition of daily series, and diagnostics built on it.
 
-The method is that of Hyndman and Athanasopoulos, *Forecasting: Principles and Practice*.
+The method is that of Hyndman and Athanasopoulos, *Forecasting: Principles and Practice*. It works
+on packed series, where a day's neighbours are array lookups, so the days are never sorted again.
 """
 
 from __future__ import annotations
@@ -10,6 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthcast.functions.columns import evaluated_once
+from monthcast.functions.measures import array_total
+from monthcast.operators.series import pack_series
+
 COMPONENTS = ("trend", "seasonal", "residual")
 
 # Below these sizes a variance or a standard deviation is rounding noise.
@@ -17,78 +22,91 @@ _FLAT_VARIANCE = 1e-9
 _FLAT_DEVIATION = 1e-6
 
 
-def decompose(series: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
-    """Add ``trend``, ``seasonal`` and ``residual``, which add up to ``qty``.
+def decompose(rows: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
+    """Turn dated rows into long, gap-free series whose ``COMPONENTS`` add up to ``qty``.
 
     The trend is a centred moving average over one period; it and the residual are null within
-    half a period of either end. A series shorter than two periods gets nulls throughout. All
-    windows share the partitioning by series, so series that come from ``resample_daily`` are
-    not shuffled again.
+    half a period of either end. A series shorter than two periods gets nulls throughout.
     """
-    if period < 2:
-        raise ValueError(f"a season needs a period of at least 2 days, got {period}")
-    half = period // 2
-    whole = Window.partitionBy(*keys)
-    in_order = whole.orderBy("sale_date")
-    position, length = F.col("position"), F.col("length")
-
-    window_sum = F.sum("qty").over(in_order.rowsBetween(-half, half))
-    if period % 2 == 0:
-        # An even period has no middle day: span one day more and halve the two outermost.
-        window_sum -= (F.lag("qty", half).over(in_order) + F.lead("qty", half).over(in_order)) / 2
-    has_trend = (length >= 2 * period) & position.between(half, length - half - 1)
-    phase_mean = F.avg(F.col("qty") - F.col("trend")).over(
-        Window.partitionBy(*keys, position % period)
-    )
-    # The first cycle holds each phase exactly once.
-    mean_of_phases = F.avg(F.when(position < period, F.col("phase_mean"))).over(whole)
-    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        series.withColumns(
-            {
-                "position": F.row_number().over(in_order) - 1,
-                "length": F.count("*").over(all_days),
-                "window_sum": window_sum,
-            }
-        )
-        .withColumn("trend", F.when(has_trend, F.col("window_sum") / period))
-        .withColumn("phase_mean", phase_mean)
-        .withColumn("seasonal", F.col("phase_mean") - mean_of_phases)
-        .withColumn("residual", F.col("qty") - F.col("trend") - F.col("seasonal"))
-        .select(*series.columns, *COMPONENTS)
-    )
+    names = {f"{name}_{period}": name for name in COMPONENTS}
+    return decompose_each(rows, keys, [period]).withColumnsRenamed(names)
 
 
-def decompose_each(series: DataFrame, keys: Sequence[str], periods: Sequence[int]) -> DataFrame:
+def decompose_each(rows: DataFrame, keys: Sequence[str], periods: Sequence[int]) -> DataFrame:
     """Decompose at several periods side by side, as ``trend_7``, ``trend_30`` and so on."""
+    if min(periods) < 2:
+        raise ValueError(f"a season needs a period of at least 2 days, got {min(periods)}")
+    series = pack_series(rows, keys).withColumn("total", evaluated_once(array_total("values")))
     for period in periods:
-        names = {name: f"{name}_{period}" for name in COMPONENTS}
-        series = decompose(series, keys, period).withColumnsRenamed(names)
-    return series
+        series = series.withColumn(f"means_{period}", F.expr(_phase_means(period)))
+        series = series.withColumn(f"centre_{period}", array_total(f"means_{period}") / period)
+    # With a plain posexplode, Spark would pack each series again just to test for an empty array.
+    days = series.selectExpr("*", "posexplode_outer(values) AS (day, qty)")
+    for period in periods:
+        days = _with_components(days, period)
+    components = (f"{name}_{period}" for period in periods for name in COMPONENTS)
+    sale_date = F.date_add("first_date", "day").alias("sale_date")
+    return days.select(*keys, sale_date, "qty", *components)
+
 
+def _with_components(days: DataFrame, period: int) -> DataFrame:
+    """Add one period's components to days that carry their series' ``values`` and phase means.
 
-def seasonal_strength(series: DataFrame, keys: Sequence[str], periods: Sequence[int]) -> DataFrame:
+    An even period has no middle day, so its average spans one day more and halves the outermost.
+    """
+    half = period // 2
+    first, *inner, last = (f"get(nearby, {position})" for position in range(2 * half + 1))
+    outermost = f"({first} + {last}) / {2 - period % 2}"
+    has_start = f"means_{period} IS NOT NULL AND day >= {half}"
+    nearby = f"if({has_start}, slice(values, day - {half - 1}, {2 * half + 1}), NULL)"
+    return days.withColumn("nearby", F.expr(nearby)).selectExpr(
+        "*",
+        f"({' + '.join([outermost, *inner])}) / {period} AS trend_{period}",
+        f"means_{period}[pmod(day - {half}, {period})] - centre_{period} AS seasonal_{period}",
+        f"qty - trend_{period} - seasonal_{period} AS residual_{period}",
+    )
+
+
+def _phase_means(period: int) -> str:
+    """SQL for the mean of ``qty - trend`` per phase, from the first day that has a trend on.
+
+    The moving averages of one phase cover windows that lie end to end. So they add up to the
+    series' ``total``, less its two loose ends, over ``period``; none has to be computed here.
+    """
+    half, overlap = period // 2, 1 - period % 2
+    n_windows = f"int((size(values) - {overlap} - begin) DIV {period})"
+    end = f"(begin + {n_windows} * {period})"
+    own_days = f"sequence(begin + {half}, {end} - 1, {period})"
+    quantities = f"aggregate({own_days}, 0D, (so_far, day) -> so_far + values[day])"
+    loose_ends = f"concat(slice(values, 1, begin), slice(values, {end} + 1, {period}))"
+    covered = f"aggregate({loose_ends}, total, (rest, qty) -> rest - qty)"
+    if overlap:
+        covered += f" + (values[{end}] - values[begin]) / 2"
+    mean = f"({quantities} - ({covered}) / {period}) / {n_windows}"
+    means = f"transform(sequence(0, {period - 1}), begin -> {mean})"
+    return f"if(size(values) < {2 * period}, NULL, {means})"
+
+
+def seasonal_strength(rows: DataFrame, keys: Sequence[str], periods: Sequence[int]) -> DataFrame:
     """The share of each series' detrended variance that a season of each period explains."""
     per_period = (
         F.struct(
             F.lit(period).alias("period_days"),
-            F.col(f"seasonal_{period}").alias("seasonal"),
-            F.col(f"residual_{period}").alias("residual"),
+            F.count(residual).cast("int").alias("n_days"),
+            F.var_pop(residual).alias("residual_variance"),
+            F.var_pop(F.col(f"seasonal_{period}") + residual).alias("detrended_variance"),
         )
         for period in periods
+        for residual in [F.col(f"residual_{period}")]
     )
     detrended = F.col("detrended_variance")
     explained = F.greatest(1 - F.try_divide("residual_variance", detrended), F.lit(0.0))
     return (
-        decompose_each(series, keys, periods)
-        .select(*keys, F.inline(F.array(*per_period)))
-        .where(F.col("residual").isNotNull())
-        .groupBy(*keys, "period_days")
-        .agg(
-            F.count("*").cast("int").alias("n_days"),
-            F.var_pop("residual").alias("residual_variance"),
-            F.var_pop(F.col("seasonal") + F.col("residual")).alias("detrended_variance"),
-        )
+        decompose_each(rows, keys, periods)
+        .groupBy(*keys)
+        .agg(F.array(*per_period).alias("periods"))
+        .select(*keys, F.inline_outer("periods"))
+        .where(F.col("n_days") > 0)
         .withColumn("strength", F.when(detrended >= _FLAT_VARIANCE, explained))
     )
 

@@ -1,12 +1,12 @@
 """Choosing smoothing weights and start states: the only work that runs in Python.
 
 A search tries hundreds of weights per series and adapts as it goes, which Spark expressions
-cannot do. Spark sums, packs and distributes the series, and later runs the chosen models; here
-NumPy only scores candidates, for a whole Arrow batch of series at a time.
+cannot do. Spark sums, packs and distributes the series, and later forecasts from their models;
+here NumPy scores candidates, for a whole Arrow batch of series at a time.
 
 The model is linear. Running a series from some start state gives the same errors as running its
-*deviations* from that state's line and season from a zero state. All arrays below hold such
-deviations, with days along the first axis.
+*deviations* from that state's line and season from a zero state, so the search works on those.
+Days run along the first axis, and a state is ``[level, trend, *season]``.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+
+from monthcast.schemas import FIT
 
 # Tasks carry this module's functions with them, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,17 +51,17 @@ _DIRECTIONS = np.concatenate([_AXES, -_AXES])
 _STEP_SIZES = np.array([0.08, 0.03, 0.01, 0.003, 0.001, 0.01])
 _TIE = 1e-9
 _LEAST_GAIN = 1e-7
-_CELLS_PER_BLOCK = 200_000
+_DAYS_PER_BLOCK = 200_000
 
 
 def estimate(values: Column, start: Column, refine: bool) -> Column:
-    """The array ``[alpha, beta, gamma, level, trend, *season]`` that fits a series best.
+    """The weights and states that fit a packed series best, as a ``FIT`` struct.
 
-    ``start`` is ``[level, trend, *season]``, or null to skip the series. Without ``refine`` it is
-    kept and the weights come from ``GRID``. With it, both are fitted by least squares.
+    ``start`` is a state, or null to skip the series. Without ``refine`` it is kept and the weights
+    come from ``GRID``. With it, both are fitted by least squares.
     """
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf(FIT)
     def estimate_smoothing(series: pa.Array, starts: pa.Array) -> pa.Array:
         return estimate_batch(series, starts, refine)
 
@@ -70,45 +73,75 @@ def estimate_batch(series: pa.Array, starts: pa.Array, refine: bool) -> pa.Array
     all_lengths = series.value_lengths().to_numpy(zero_copy_only=False)
     usable = np.flatnonzero(starts.is_valid().to_numpy(zero_copy_only=False))
     waiting = usable[np.argsort(-all_lengths[usable], kind="stable")]
-    results = [None] * len(series)
+    fits = [None] * len(series)
     while waiting.size:
         n_days = all_lengths[waiting[0]]
-        rows, waiting = np.split(waiting, [max(1, _CELLS_PER_BLOCK // n_days)])
+        rows, waiting = np.split(waiting, [max(1, _DAYS_PER_BLOCK // n_days)])
         lengths = all_lengths[rows]
+        observed = np.zeros((n_days, len(rows)))
+        observed.T[np.arange(n_days) < lengths[:, None]] = series.take(rows).flatten()
         start = np.array(starts.take(rows).to_pylist())
-        deviations = np.zeros((n_days, len(rows)))
-        for column, (row, (level, trend, *season)) in enumerate(zip(rows, start)):
-            n = lengths[column]
-            expected = level + trend * np.arange(1, n + 1) + np.resize(season, n)
-            deviations[:n, column] = series[row].values.to_numpy() - expected
         with np.errstate(over="ignore", invalid="ignore"):
-            weights = _best_on_grid(deviations, lengths, period=start.shape[1] - 2)
-            if refine:
-                weights, shift = _refine(deviations, lengths, weights, period=start.shape[1] - 2)
-                start = start + shift
-        for row, result in zip(rows, np.hstack([weights, start])):
-            results[row] = result
-    return pa.array(results, pa.list_(pa.float64()))
+            weights, start = _search(observed, lengths, start, refine)
+            for column, fit in _run_to_the_end(observed, lengths, weights, start):
+                fits[rows[column]] = fit
+    return pa.array(fits, to_arrow_type(FIT))
 
 
-def _errors(observed: np.ndarray, weights: np.ndarray, period: int) -> Iterator[np.ndarray]:
-    """Yield each day's one-step errors from a zero state; weights run along the last axis."""
+def _search(
+    observed: np.ndarray, lengths: np.ndarray, start: np.ndarray, refine: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best weights and start state for each series of a block."""
+    level, trend, season = start[:, 0], start[:, 1], start[:, 2:].T
+    days, period = np.arange(len(observed)), len(season)
+    deviations = observed - (level + np.outer(days + 1, trend) + season[days % period])
+    weights = _best_on_grid(deviations, lengths, period)
+    if not refine:
+        return weights, start
+    weights, shift = _refine(deviations, lengths, weights, period)
+    return weights, start + shift
+
+
+def _run_to_the_end(
+    observed: np.ndarray, lengths: np.ndarray, weights: np.ndarray, start: np.ndarray
+) -> Iterator[tuple[int, dict]]:
+    """Run the chosen models, and yield each series' position and fit once its last day is in."""
+    state, sse = start.T.copy(), np.zeros(len(lengths))
+    for n_days, error in enumerate(_errors(observed, weights, state), start=1):
+        sse += error * error
+        for column in np.flatnonzero(lengths == n_days):
+            fit = dict(zip(("alpha", "beta", "gamma"), weights[column]))
+            fit["start"] = _named_state(start[column], n_days=0, sse=0.0)
+            yield column, fit | _named_state(state[:, column], n_days, sse[column])
+
+
+def _named_state(state: np.ndarray, n_days: int, sse: float) -> dict:
+    """A state after ``n_days``, with its season turned so that the next day comes first."""
+    level, trend, *season = state.tolist()
+    turn = n_days % len(season)
+    return {"level": level, "trend": trend, "season": season[turn:] + season[:turn], "sse": sse}
+
+
+def _errors(observed: np.ndarray, weights: np.ndarray, state: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield each day's one-step errors, updating ``state``; weights run along the last axis."""
+    level, trend, *season = state
     alpha, beta, gamma = np.ascontiguousarray(weights.T)
     trend_gain = alpha * beta
-    level, trend, *season = np.zeros((period + 2, *np.broadcast(observed[0], alpha).shape))
     for day, value in enumerate(observed):
+        seasonal = season[day % len(season)]
         level += trend
-        error = value - level - season[day % period]
+        error = value - (level + seasonal)
         level += alpha * error
         trend += trend_gain * error
-        season[day % period] += gamma * error
+        seasonal += gamma * error
         yield error
 
 
 def _best_on_grid(deviations: np.ndarray, lengths: np.ndarray, period: int) -> np.ndarray:
-    """For each series, the first grid point that ties with the least squared error."""
+    """For series in order of falling length, the first grid point that ties with the best."""
     sse = np.zeros((len(lengths), len(GRID)))
-    for day, error in enumerate(_errors(deviations[:, :, None], GRID, period)):
+    state = np.zeros((period + 2, *sse.shape))
+    for day, error in enumerate(_errors(deviations[:, :, None], GRID, state)):
         n_running = np.count_nonzero(lengths > day)
         sse[:n_running] += np.square(error[:n_running])
     least = np.fmin.reduce(sse, axis=1, keepdims=True)
@@ -125,10 +158,10 @@ def _best_start(
     first one delayed, that of the level is their sum, and that of the trend its running sum.
     """
     n_days, n_series = deviations.shape
-    observed = np.zeros((n_days, 2, n_series))
+    observed, state = np.zeros((n_days, 2, n_series)), np.zeros((period + 2, 2, n_series))
     observed[:, 0] = deviations
     observed[::period, 1] = 1
-    errors, effect = np.array(list(_errors(observed, weights, period))).transpose(1, 2, 0).copy()
+    errors, effect = np.array(list(_errors(observed, weights, state))).transpose(1, 2, 0).copy()
 
     design = np.zeros((n_series, period + 2, n_days))
     for phase in range(period):
@@ -160,7 +193,7 @@ def _refine(
     """
     weights = weights.copy()
     sse, shift = _best_start(deviations, lengths, weights, period)
-    block = max(len(_DIRECTIONS), _CELLS_PER_BLOCK // len(deviations))
+    block = max(len(_DIRECTIONS), _DAYS_PER_BLOCK // len(deviations))
 
     def move_to_best(rows: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Give each series its best candidate if that is better; return those that stayed."""
@@ -171,7 +204,7 @@ def _refine(
             pairs = tuple(untried[first : first + block].T)
             owners = rows[pairs[0]]
             scores[pairs], shifts[pairs] = _best_start(
-                deviations[:, owners], lengths[owners], candidates[pairs], period
+                deviations[: lengths[owners[0]], owners], lengths[owners], candidates[pairs], period
             )
         gains = scores.min(axis=1) < sse[rows] * (1 - _LEAST_GAIN)
         best, moved = (gains, scores[gains].argmin(axis=1)), rows[gains]

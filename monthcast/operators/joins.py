@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 1024 * 1024
@@ -22,14 +22,22 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Equi-join in which null keys match each other. Each key appears once in the result."""
+    """Equi-join in which null keys match each other. Each key appears once in the result.
+
+    ``how`` is ``inner``, ``left``, ``right``, ``full``, ``left_semi`` or ``left_anti``.
+    """
     twins = {key: f"right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return (
-        left.join(right.withColumnsRenamed(twins), same_key, how)
-        .withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
-        .drop(*twins.values())
-    )
+    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
+    if how in ("right", "full"):
+        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
+    return joined.drop(*twins.values())
+
+
+def newest_per_key(rows: DataFrame, keys: Sequence[str], *versions: str) -> DataFrame:
+    """Each key's row with the greatest values in the ``versions`` columns, null being the least."""
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, versions)))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 def overlay(label: str, **layers: DataFrame) -> DataFrame:

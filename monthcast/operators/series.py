@@ -63,11 +63,13 @@ def _fill_gaps(
     )
 
 
-def pack_series(rows: DataFrame, keys: Sequence[str], through: Column | None = None) -> DataFrame:
+def pack_series(
+    rows: DataFrame, keys: Sequence[str], through: Column | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Packed, gap-free series from dated rows of any grain.
 
     Each series ends on its own last day, unless ``through`` names the day to cut or pad it to.
-    That day may depend on the keys.
+    That day may depend on the keys. ``keep`` names further columns that have one value per series.
     """
     if through is not None:
         rows = rows.where(F.col("sale_date") <= through)
@@ -75,18 +77,24 @@ def pack_series(rows: DataFrame, keys: Sequence[str], through: Column | None = N
     zeros_after = "datediff(coalesce(get(days, i + 1).sale_date, last_day + 1), day.sale_date) - 1"
     padded = f"transform(days, (day, i) -> concat(array(day.qty), array_repeat(0D, {zeros_after})))"
     return (
-        daily_totals(rows, keys)
+        daily_totals(rows, [*keys, *keep])
         .repartition(*keys)
-        .groupBy(*keys)
+        .groupBy(*keys, *keep)
         .agg(
             F.sort_array(F.collect_list(F.struct("sale_date", "qty"))).alias("days"),
             F.min("sale_date").alias("first_date"),
             last_day.alias("last_day"),
         )
-        .select(*keys, "first_date", F.flatten(F.expr(padded)).alias("values"))
+        .select(*keys, *keep, "first_date", F.flatten(F.expr(padded)).alias("values"))
     )
 
 
+def unpack_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Packed series in long form."""
+    days = series.select(*keys, "first_date", F.posexplode("values").alias("offset", "qty"))
+    return days.select(*keys, F.date_add("first_date", "offset").alias("sale_date"), "qty")
+
+
 def hold_out(series: DataFrame, cutoff: date) -> DataFrame:
     """Cut packed series at a date: ``values`` keeps the days before it, ``held_out`` the rest."""
     n_before = F.greatest(F.datediff(F.lit(cutoff), "first_date"), F.lit(0))
@@ -100,9 +108,8 @@ def hold_out(series: DataFrame, cutoff: date) -> DataFrame:
 
 def held_out_days(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The days that ``hold_out`` set aside, in long form."""
-    first_day = F.date_add("first_date", F.size("values")).alias("first_day")
-    days = series.select(*keys, first_day, F.posexplode("held_out").alias("offset", "qty"))
-    return days.select(*keys, F.date_add("first_day", "offset").alias("sale_date"), "qty")
+    rest = {"first_date": F.date_add("first_date", F.size("values")), "values": F.col("held_out")}
+    return unpack_series(series.withColumns(rest), keys)
 
 
 def split_at_date(series: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

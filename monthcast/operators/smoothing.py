@@ -7,22 +7,24 @@ The model is in the error-correction form of Hyndman, Koehler, Snyder and Grose
     trend  = trend + alpha * beta * error
     season = season[1:] + [season[0] + gamma * error]
 
-So ``season[0]`` always belongs to the next day. The recurrence is a fold over a packed series and
-runs in the JVM. A fitted model is a plain row that can be stored, scored and advanced later.
+So ``season[0]`` always belongs to the next day. With known weights, the recurrence is a fold over a
+packed series and runs in the JVM. A fitted model is a plain row that can be stored, scored and
+advanced later.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthcast.functions.measures import array_total
 from monthcast.operators.estimation import estimate
 from monthcast.operators.joins import join_null_safe
-from monthcast.sources.schemas import MODEL
+from monthcast.schemas import MODEL, MODEL_STEP
 
 WEEK = 7
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -68,82 +70,90 @@ def fit_models(series: DataFrame, method: Weights | Search, period: int = WEEK)
     """
     if period < 2:
         raise ValueError(f"a season needs a period of at least 2 days, got {period}")
-    long_enough = F.size("values") >= shortest_series(period)
-    start = F.when(long_enough, F.expr(_first_cycles_start(period)))
+    n_obs = F.size("values")
+    long_enough = n_obs >= shortest_series(period)
+    first_cycles = F.expr(_first_cycles_start(period)).cast(MODEL["start"].dataType)
+    started = series.withColumns(
+        {
+            "status": F.when(long_enough, FITTED).otherwise(TOO_SHORT),
+            "n_obs": n_obs,
+            "last_date": F.date_add("first_date", n_obs - 1),
+            "start": F.when(long_enough, first_cycles),
+        }
+    )
     if isinstance(method, Weights):
-        parameters = F.concat(F.lit(list(map(float, astuple(method)))), start)
+        given = {name: F.when(long_enough, float(value)) for name, value in asdict(method).items()}
+        final_state = F.when(long_enough, F.expr(_run_days("start", "values", period)))
+        fitted = started.withColumns(given).withColumn("fit", final_state)
     else:
-        parameters = estimate(F.col("values"), start, refine=Search(method) is Search.LEAST_SQUARES)
-
+        start = F.concat(F.array("start.level", "start.trend"), "start.season")
+        best = estimate(F.col("values"), start, refine=Search(method) is Search.LEAST_SQUARES)
+        fitted = started.withColumn("fit", best).drop("start")
     passed_on = [name for name in series.columns if name not in ("values", *MODEL_COLUMNS)]
-    return (
-        series.withColumns({"long_enough": long_enough, "parameters": parameters})
-        .selectExpr(
-            "*",
-            f"if(long_enough, '{FITTED}', '{TOO_SHORT}') AS status",
-            "size(values) AS n_obs",
-            "date_add(first_date, size(values) - 1) AS last_date",
-            *(f"parameters[{index}] AS {name}" for index, name in enumerate(WEIGHTS)),
-            f"""if(long_enough, struct(
-                parameters[3] AS level,
-                parameters[4] AS trend,
-                slice(parameters, 6, {period}) AS season,
-                if(long_enough, 0D, NULL) AS sse
-            ), NULL) AS start""",
-        )
-        .withColumn("state", F.when(long_enough, F.expr(_run_days("start", "values", period))))
-        .selectExpr("*", "state.*")
-        .select(*passed_on, *MODEL_COLUMNS)
-    )
+    return fitted.selectExpr("*", "fit.*").select(*passed_on, *MODEL_COLUMNS)
 
 
 def _first_cycles_start(period: int) -> str:
-    """SQL for ``[level, trend, *season]``: a line through the means of the first two cycles of
+    """SQL for the state before the first day: a line through the means of the first two cycles of
     ``values``, and the first cycle's deviations from it."""
     first, second = (
-        f"aggregate(slice(values, {day}, {period}), 0D, (total, qty) -> total + qty) / {period}"
-        for day in (1, period + 1)
+        f"({' + '.join(f'values[{offset + day}]' for day in range(period))}) / {period}"
+        for offset in (0, period)
     )
     trend = f"(({second} - {first}) / {period})"
-    level = f"({first} - {trend} * {period + 1} / 2)"
-    season = f"transform(slice(values, 1, {period}), (y, i) -> y - {level} - (i + 1) * {trend})"
-    return f"concat(array({level}, {trend}), {season})"
-
-
-def _next_state(state: str, observed: str, period: int) -> str:
-    """SQL for the state after one more day, under the row's ``alpha``, ``beta`` and ``gamma``."""
-    error = f"({observed} - ({state}.level + {state}.trend + {state}.season[0]))"
-    later_seasons = ", ".join(f"{state}.season[{index}]" for index in range(1, period))
-    return f"""struct(
-        {state}.level + {state}.trend + alpha * {error} AS level,
-        {state}.trend + alpha * beta * {error} AS trend,
-        array({later_seasons}, {state}.season[0] + gamma * {error}) AS season,
-        {state}.sse + pow({error}, 2) AS sse
-    )"""
+    line = f"struct({first} - {trend} * {period + 1} / 2 AS level, {trend} AS trend)"
+    return f"""transform(array({line}), line -> struct(
+        line.level AS level,
+        line.trend AS trend,
+        transform(
+            slice(values, 1, {period}), (y, i) -> y - line.level - (i + 1) * line.trend
+        ) AS season,
+        0D AS sse
+    ))[0]"""
 
 
 def _run_days(state: str, values: str, period: int) -> str:
-    """SQL for the state after an array of consecutive days."""
-    return f"aggregate({values}, {state}, (before, y) -> {_next_state('before', 'y', period)})"
+    """SQL for a state after an array of consecutive days, under the row's weights.
+
+    Inside the fold the season is spread over plain fields, which is twice as fast as building an
+    array for every day.
+    """
+    phases = range(period)
+    error = "(y - (now.level + now.trend + now.s0))"
+    return f"""aggregate(
+        {values},
+        struct(
+            {state}.level AS level,
+            {state}.trend AS trend,
+            {", ".join(f"{state}.season[{phase}] AS s{phase}" for phase in phases)},
+            {state}.sse AS sse
+        ),
+        (now, y) -> struct(
+            now.level + now.trend + alpha * {error} AS level,
+            now.trend + alpha * beta * {error} AS trend,
+            {", ".join(f"now.s{phase + 1} AS s{phase}" for phase in phases[:-1])},
+            now.s0 + gamma * {error} AS s{phases[-1]},
+            now.sse + pow({error}, 2) AS sse
+        ),
+        now -> struct(
+            now.level AS level,
+            now.trend AS trend,
+            array({", ".join(f"now.s{phase}" for phase in phases)}) AS season,
+            now.sse AS sse
+        )
+    )"""
 
 
 def with_state_history(models: DataFrame, blocks: Column, period: int = WEEK) -> DataFrame:
     """Run models on through ``blocks``, an array of arrays of consecutive days.
 
-    Each model gets a row for its present ``state`` and one for the state after each block, with
-    the number of blocks that lie behind it in ``n_blocks``.
+    Adds ``history``: the model's present state, followed by its state after each block.
     """
     latest = _run_days("element_at(states, -1)", "block", period)
     history = f"""aggregate(
         blocks, array(struct({", ".join(STATE)})), (states, block) -> array_append(states, {latest})
     )"""
-    # With a plain posexplode, Spark would run the fold again just to test for an empty array.
-    return (
-        models.withColumn("blocks", blocks)
-        .withColumn("history", F.expr(history))
-        .selectExpr("*", "posexplode_outer(history) AS (n_blocks, state)")
-        .drop("blocks", "history", *STATE)
-    )
+    return models.withColumn("blocks", blocks).withColumn("history", F.expr(history)).drop("blocks")
 
 
 def point_forecast(state: Column, horizon: Column) -> Column:
@@ -174,10 +184,8 @@ def forecast(models: DataFrame, horizon: int | Column) -> DataFrame:
 def forecast_total(horizon: Column) -> Column:
     """The sum of a model row's forecasts for the next ``horizon`` days; null without a fit."""
     state = F.struct(*STATE)
-    summed = F.aggregate(
-        _one_to(horizon), F.lit(0.0), lambda so_far, day: so_far + point_forecast(state, day)
-    )
-    return F.when(F.col("status") == FITTED, summed)
+    days = F.transform(_one_to(horizon), lambda day: point_forecast(state, day))
+    return F.when(F.col("status") == FITTED, array_total(days))
 
 
 def _one_to(last: Column) -> Column:
@@ -215,21 +223,20 @@ def advance_models(
     )
     paired = join_null_safe(models.where(F.col("status") == FITTED), fresh, keys, "inner")
     single_days = F.transform("values", lambda value: F.array(value))
-    n_new = F.col("n_blocks") + 1
-    predicted = point_forecast(F.col("state"), F.lit(1))
+    n_new = F.col("offset") + 1
+    before, after = F.get("history", "offset"), F.get("history", n_new)
+    predicted = point_forecast(before, F.lit(1))
     return (
         with_state_history(paired.withColumn("values", unseen), single_days, period)
-        .where(n_new <= F.size("values"))
-        .withColumn("qty", F.get("values", "n_blocks"))
+        .selectExpr("*", "posexplode(values) AS (offset, qty)")
         .withColumns(
             {
                 "n_obs": F.col("n_obs") + n_new,
                 "last_date": F.date_add("last_date", n_new),
-                "state": F.expr(_next_state("state", "qty", period)),
+                **{name: after[name] for name in STATE},
                 "predicted_qty": predicted,
                 "error": F.col("qty") - predicted,
             }
         )
-        .selectExpr("*", "state.*")
-        .select(*keys, *MODEL_COLUMNS, "qty", "predicted_qty", "error")
+        .select(*keys, *MODEL_COLUMNS, *MODEL_STEP.names)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from monthcast.functions.columns import evaluated_once
 from monthcast.functions.text import DECIMAL_COMMA_NUMBER, cast_decimal_comma
-from monthcast.sources.schemas import STATEMENT_LINES, STATEMENT_RECORD
+from monthcast.schemas import STATEMENT_LINES, STATEMENT_RECORD
 
 ACCEPTED = "accepted"
 SKIPPED = "skipped"

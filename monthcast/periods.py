@@ -37,7 +37,7 @@ class RunCalendar:
     @property
     def previous_month(self) -> str:
         """Key of the month before the run date's."""
-        return month_of(self.run_date.replace(day=1) - timedelta(days=1))
+        return month_of(months_before(self.run_date, 1))
 
 
 def month_of(day: date) -> str:
@@ -45,6 +45,12 @@ def month_of(day: date) -> str:
     return f"{day.year:04d}{day.month:02d}"
 
 
+def months_before(day: date, n_months: int) -> date:
+    """The first day of the month that lies ``n_months`` before this day's."""
+    year, month = divmod(day.year * 12 + day.month - 1 - n_months, 12)
+    return date(year, month + 1, 1)
+
+
 def checked_month(month: str) -> str:
     """Return a ``yyyyMM`` key as it is, and refuse any other text."""
     if not re.fullmatch(r"[0-9]{4}(0[1-9]|1[0-2])", month):

@@ -22,6 +22,9 @@ from monthcast.operators.cleaning import prepare_facts, with_sale_date
 from monthcast.operators.joins import overlay
 from monthcast.plans.sales import history_since
 
+# A quantile's rank is off by at most one part in this many.
+_QUANTILE_ACCURACY = 2000
+
 
 def days_late() -> Column:
     """Calendar days from a dated fact's business day to its arrival."""
@@ -79,11 +82,16 @@ def late_arrival_profile(facts: DataFrame, first_day: date, last_day: date) -> D
     """How many days the facts of a period took to arrive, and the share in by each lag."""
     indicator = Window.partitionBy("indicator")
     arrived = F.sum("n_rows").over(indicator.orderBy("lag_days"))
+    spellings = (
+        facts.where(filled("indicator"))
+        .groupBy("indicator", "date_text", F.to_date("loaded_at").alias("loaded_at"))
+        .agg(F.count("*").alias("n_rows"), F.sum("qty").alias("qty"))
+    )
     return (
-        prepare_facts(facts.where(filled("indicator")))
+        prepare_facts(spellings)
         .where(F.col("sale_date").between(first_day, last_day))
         .groupBy("indicator", days_late().alias("lag_days"))
-        .agg(F.count("*").alias("n_rows"), total("qty").alias("qty"))
+        .agg(F.sum("n_rows").alias("n_rows"), total("qty").alias("qty"))
         .withColumn("arrived_share", arrived / F.sum("n_rows").over(indicator))
     )
 
@@ -120,7 +128,8 @@ def proforma_gap(proforma: DataFrame, sales: DataFrame, start: date) -> DataFram
 
 def day_size_quantiles(series: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimate the quantiles of a day's quantity over long series, per product and weekday."""
-    estimates = F.percentile_approx("qty", [percent / 100 for percent in percentiles])
+    shares = [percent / 100 for percent in percentiles]
+    estimates = F.percentile_approx("qty", shares, _QUANTILE_ACCURACY)
     return series.groupBy("product", weekday_number("sale_date").alias("weekday")).agg(
         F.count("*").alias("n_days"),
         F.max("qty").alias("max_qty"),

@@ -18,7 +18,7 @@ from monthcast.functions.rules import (
     outside_base_migration,
 )
 from monthcast.operators.cleaning import clean_categories
-from monthcast.operators.joins import join_null_safe
+from monthcast.operators.joins import join_null_safe, newest_per_key
 from monthcast.operators.pivots import pivot_with_totals
 from monthcast.periods import days_of
 
@@ -80,8 +80,7 @@ def revisions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def newest_revisions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's newest revision. One without an update time is the oldest."""
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("updated_at")))
-    return revisions(rows, keys).withColumn("age", age).where(F.col("age") == 1).drop("age")
+    return newest_per_key(revisions(rows, keys), keys, "updated_at")
 
 
 def month_totals(daily_outlook: DataFrame, month: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthcast.codes import MUNICIPAL_SERIES, NET_SALES, SALES, SEGMENT
 from monthcast.functions.dates import days_to_month_end, week_of_month
-from monthcast.functions.measures import or_zero, total
+from monthcast.functions.measures import array_total, or_zero, total
 from monthcast.functions.rules import booked_in, filled, has_indicator
 from monthcast.operators import smoothing
 from monthcast.operators.cleaning import clean_categories, sum_by_sale_date
@@ -167,25 +167,19 @@ def replay_run_dates(
     arrivals = arrivals.where(F.col("sale_date") >= history_start)
 
     closed_day = F.date_sub("run_date", 1)
-    in_month = F.trunc("sale_date", "month") == F.trunc(closed_day, "month")
+    month_start = F.trunc(closed_day, "month")
+    in_month = F.trunc("sale_date", "month") == month_start
     is_known = (F.col("sale_date") <= closed_day) & (F.col("loaded_by") <= F.col("run_date"))
     keys = ["run_date", *SEGMENT]
-    replayed = Window.partitionBy(*keys)
-    month_qty = F.when(in_month, F.col("qty"))
     days = (
         arrivals.withColumn("run_date", F.explode(F.sequence(F.lit(first_run), F.lit(last_run))))
-        .where(is_known | in_month)
-        .groupBy(*keys, "sale_date", is_known.alias("is_known"))
-        .agg(F.sum("qty").alias("qty"))
-        .withColumns(
-            {
-                "known_qty": or_zero(F.sum(F.when(F.col("is_known"), month_qty)).over(replayed)),
-                "final_qty": or_zero(F.sum(month_qty).over(replayed)),
-            }
-        )
-        .where("is_known")
+        .groupBy(*keys, F.when(is_known, F.col("sale_date")).alias("sale_date"))
+        .agg(F.sum("qty").alias("qty"), total(F.when(in_month, F.col("qty"))).alias("final_qty"))
+        .withColumn("final_qty", F.sum("final_qty").over(Window.partitionBy(*keys)))
     )
-    series = pack_series(days, [*keys, "known_qty", "final_qty"], through=closed_day)
+    # What a run did not know yet has lost its date, so it counts in no series.
+    series = pack_series(days, keys, through=closed_day, keep=["final_qty"])
+    series = series.withColumn("known_qty", _total_since(month_start))
     return (
         smoothing.fit_models(series, method)
         .where(F.col("status") == FITTED)
@@ -195,15 +189,19 @@ def replay_run_dates(
     )
 
 
+def _total_since(first_day: Column) -> Column:
+    """The sum of a packed series from a day on."""
+    n_earlier = F.greatest(F.datediff(first_day, "first_date"), F.lit(0))
+    return array_total(F.slice("values", n_earlier + 1, F.size("values")))
+
+
 def municipal_landing(
     sales: DataFrame, run_date: date, method: Weights | Search = Search.LEAST_SQUARES
 ) -> DataFrame:
     """Where each series of ``municipal_sales`` ends the month: sales so far plus its forecast."""
     calendar = RunCalendar(run_date)
     series = pack_series(sales, MUNICIPAL_SERIES, through=F.lit(calendar.last_closed_day))
-    n_earlier = F.greatest(F.datediff(F.lit(calendar.month_start), "first_date"), F.lit(0))
-    this_month = F.slice("values", n_earlier + 1, F.size("values"))
-    so_far = F.aggregate(this_month, F.lit(0.0), lambda summed, value: summed + value)
+    so_far = _total_since(F.lit(calendar.month_start))
     return (
         smoothing.fit_models(series.withColumn("actual_qty", so_far), method)
         .withColumn("forecast_qty", smoothing.forecast_total(F.lit(calendar.days_remaining)))

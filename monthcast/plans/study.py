@@ -13,43 +13,45 @@ from monthcast.operators.cleaning import sum_by_sale_date
 from monthcast.operators.decomposition import decompose_each
 from monthcast.operators.joins import overlay
 from monthcast.operators.segments import slice_history
-from monthcast.operators.series import hold_out, pack_series, resample_daily, split_at_date
+from monthcast.operators.series import hold_out, split_at_date
 from monthcast.operators.smoothing import WEIGHTS, Search
 from monthcast.plans.sales import study_facts
 
 PERIODS = (7, 30)
 
 
-def total_series(facts: DataFrame, first_month: str, last_month: str, indicator: str) -> DataFrame:
-    """One indicator's acquisitions in a range of booking months, as one long daily series."""
+def total_sales(facts: DataFrame, first_month: str, last_month: str, indicator: str) -> DataFrame:
+    """One indicator's acquisitions in a range of booking months, summed per day."""
     chosen = slice_history(study_facts(facts, first_month, last_month), indicator=indicator)
-    return resample_daily(sum_by_sale_date(chosen, ["indicator"]), ["indicator"])
+    return sum_by_sale_date(chosen, ["indicator"])
 
 
-def study_components(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Long series with their weekly and their thirty-day decomposition."""
-    return decompose_each(series, keys, PERIODS)
+def study_components(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The long series of dated rows, with their weekly and their thirty-day decomposition."""
+    return decompose_each(rows, keys, PERIODS)
 
 
 def study_layers(
+    days: DataFrame,
     series: DataFrame,
     keys: Sequence[str],
     cutoff: date,
     test_days: int = 31,
     forecast_days: int = 7,
 ) -> DataFrame:
-    """The lines of the study's charts, for each long series, labelled in the column ``layer``.
+    """The lines of the study's charts, labelled in the column ``layer``.
 
-    ``train`` and ``test`` are the series' own rows either side of the cutoff. ``predicted``
-    continues a fit on the training days, and ``forecast`` one on all days.
+    ``days`` and ``series`` hold the same series, long and packed. ``train`` and ``test`` are the
+    rows of ``days`` either side of the cutoff. ``predicted`` continues a fit on the training days,
+    and ``forecast`` one on all days.
     """
-    train, test = split_at_date(series, cutoff)
+    train, test = split_at_date(days, cutoff)
     is_test = F.col("layer") == "predicted"
-    days = F.when(is_test, F.col("values")).otherwise(F.concat("values", "held_out"))
+    known = F.when(is_test, F.col("values")).otherwise(F.concat("values", "held_out"))
     fitted_on = (
-        hold_out(pack_series(series, keys), cutoff)
+        hold_out(series, cutoff)
         .withColumn("layer", F.explode(F.lit(["predicted", "forecast"])))
-        .select(*keys, "layer", "first_date", days.alias("values"))
+        .select(*keys, "layer", "first_date", known.alias("values"))
     )
     horizon = F.when(is_test, test_days).otherwise(forecast_days)
     forecasts = smoothing.forecast(smoothing.fit_models(fitted_on, Search.LEAST_SQUARES), horizon)

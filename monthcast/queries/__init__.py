@@ -1,8 +1,8 @@
 """Every plan and job as one call: ``query(spark, data_dir)`` returns a DataFrame.
 
-``data_dir`` holds the input tables, and ``settings`` has the dates and periods that the queries
-use. Those that store something write to a new folder under ``spark.checkpoint.dir``. To choose
-dates or locations yourself, call the plan or job that the query names.
+``data_dir`` holds the input tables. A query that depends on the date also takes ``Settings``, from
+which it derives its periods. Those that store something write to a new folder under
+``spark.checkpoint.dir``; to choose the location yourself, call the job that the query names.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB SQL, as an independent
 definition that the tests compare the queries with.

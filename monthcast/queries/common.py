@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from monthcast.codes import MUNICIPAL_SERIES
 from monthcast.operators.series import pack_series, resample_daily
 from monthcast.plans import sales
-from monthcast.queries.settings import MUNICIPAL_HISTORY_START
+from monthcast.queries.settings import Settings
 from monthcast.sources.inputs import Inputs
 
 
@@ -15,15 +15,16 @@ def segment_sales(inputs: Inputs) -> DataFrame:
     return sales.segment_sales(inputs.sales_fact, inputs.channel_map, inputs.region_map)
 
 
-def municipal_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.municipal_sales(Inputs(spark, data_dir).sales_fact, MUNICIPAL_HISTORY_START)
+def municipal_sales(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    facts = Inputs(spark, data_dir).sales_fact
+    return sales.municipal_sales(facts, settings.municipal_history_start)
 
 
-def long_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_series(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Daily sales per municipality and product, a row per day."""
-    return resample_daily(municipal_sales(spark, data_dir), MUNICIPAL_SERIES)
+    return resample_daily(municipal_sales(spark, data_dir, settings), MUNICIPAL_SERIES)
 
 
-def packed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_series(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Daily sales per municipality and product, a row per series."""
-    return pack_series(municipal_sales(spark, data_dir), MUNICIPAL_SERIES)
+    return pack_series(municipal_sales(spark, data_dir, settings), MUNICIPAL_SERIES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -17,25 +18,25 @@ from monthcast.operators.smoothing import WEIGHTS
 from monthcast.plans.projection import outlook_by_segment
 from monthcast.plans.sales import SEGMENT_DAY
 from monthcast.queries.common import segment_sales
-from monthcast.queries.settings import DEFLATOR_MONTHS, RUN_DATE, SEGMENT_HISTORY_START
+from monthcast.queries.settings import DEFAULTS, Settings
 from monthcast.sources.actions import run_together
 from monthcast.sources.folders import work_folder
 from monthcast.sources.inputs import Inputs
 
-_PERIODS = (RUN_DATE, DEFLATOR_MONTHS, SEGMENT_HISTORY_START)
 
-
-def daily_outlook_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_outlook_run(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Run the job up to its report, and return where each segment ends the month."""
-    folder = work_folder(spark, "daily")
-    run = run_daily_outlook(spark, data_dir, folder, *_PERIODS, last_stage=Stage.REPORT)
+    run = _daily_job(spark, data_dir, settings)(last_stage=Stage.REPORT)
     return outlook_by_segment(run.table("net_outlook"))
 
 
-def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run_restart(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Stop the job after its forecasts, start it again, and return the tables' control totals."""
-    folder = work_folder(spark, "daily")
-    start = partial(run_daily_outlook, spark, data_dir, folder, *_PERIODS)
+    start = _daily_job(spark, data_dir, settings)
     start(last_stage=Stage.FORECASTS)
     run = start(last_stage=Stage.REPORT, resume=True)
     names = ("deflator", "training_base", "projection", "net_outlook")
@@ -43,75 +44,98 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlay("table_name", **totals)
 
 
-def deflator_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the deflator table on from July's ratios to August's, and return it."""
-    run, sales = _new_run(spark), segment_sales(Inputs(spark, data_dir))
-    run.refresh_deflators(sales, ["202307"])
-    return run.refresh_deflators(sales, DEFLATOR_MONTHS)
+def deflator_refresh(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Move the deflator table on by a month, to the ratios of the settled one, and return it."""
+    run, sales = _new_run(spark, settings), segment_sales(Inputs(spark, data_dir))
+    run.refresh_deflators(sales, [settings.month(settings.settling_months + 1)])
+    return run.refresh_deflators(sales, [settings.settled_month])
 
 
-def month_actuals_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_actuals_reload(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Move the projection table on from last month's actuals to this month's, and return them."""
-    run, sales = _new_run(spark), segment_sales(Inputs(spark, data_dir))
-    replace(run, run_date=RUN_DATE.replace(day=1) - timedelta(days=1)).reload_actuals(sales)
+    run, sales = _new_run(spark, settings), segment_sales(Inputs(spark, data_dir))
+    end_of_last_month = settings.run_date.replace(day=1) - timedelta(days=1)
+    replace(run, run_date=end_of_last_month).reload_actuals(sales)
     return run.reload_actuals(sales).select(*SEGMENT_DAY, F.col("actual_qty").alias("qty"))
 
 
-def training_base_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_base_build(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Rebuild the stored daily sales history per segment from all facts."""
-    return _new_run(spark).rebuild_training_base(segment_sales(Inputs(spark, data_dir)))
+    return _new_run(spark, settings).rebuild_training_base(segment_sales(Inputs(spark, data_dir)))
 
 
-def segment_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Forecast each grid segment from the adjusted history, with the fit behind each row."""
-    forecasts = _append_forecasts(_new_run(spark), Inputs(spark, data_dir))
-    return forecasts.select(
+    run, inputs = _new_run(spark, settings), Inputs(spark, data_dir)
+    return run.append_forecasts(_fit(run, inputs, settings), inputs.segment_grid).select(
         "sale_date", *SEGMENT, "indicator", "n_obs", "forecast_qty", *WEIGHTS, "sse"
     )
 
 
-def month_end_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_projection(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored projection: the month's actuals, then forecasts from the adjusted history."""
-    run, inputs = _new_run(spark), Inputs(spark, data_dir)
-    return _project(run, inputs, segment_sales(inputs))
+    run, inputs = _new_run(spark, settings), Inputs(spark, data_dir)
+    models, _ = run_together(
+        spark,
+        lambda: _fit(run, inputs, settings),
+        lambda: run.reload_actuals(segment_sales(inputs)),
+    )
+    run.append_forecasts(models, inputs.segment_grid)
+    return run.table("projection")
 
 
-def net_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_outlook(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stored projection extended to net sales, with forecasts reduced by the deflators."""
-    run, inputs = _new_run(spark), Inputs(spark, data_dir)
+    run, inputs = _new_run(spark, settings), Inputs(spark, data_dir)
     sales = segment_sales(inputs)
-    run_together(
+    models, *_ = run_together(
         spark,
-        lambda: run.refresh_deflators(sales, DEFLATOR_MONTHS),
-        lambda: _project(run, inputs, sales),
+        lambda: _fit(run, inputs, settings),
+        lambda: run.reload_actuals(sales),
+        lambda: run.refresh_deflators(sales, [settings.settled_month]),
     )
+    run.append_forecasts(models, inputs.segment_grid)
     return run.store_net_outlook(sales)
 
 
-def outlook_report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlook_report_publish(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish the supplied outlooks as the day's report, and return its manifest."""
-    inputs = Inputs(spark, data_dir)
-    return _new_run(spark).publish_report(inputs.branch_outlook, inputs.daily_outlook).manifest
+    run, inputs = _new_run(spark, settings), Inputs(spark, data_dir)
+    return run.publish_report(inputs.branch_outlook, inputs.daily_outlook).manifest
 
 
-def legacy_outlook_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_outlook_sync(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The legacy table of branch figures, its open month restated to match the daily outlook."""
-    inputs = Inputs(spark, data_dir)
-    return _new_run(spark).sync_legacy_outlook(inputs.branch_outlook, inputs.daily_outlook)
+    run, inputs = _new_run(spark, settings), Inputs(spark, data_dir)
+    return run.sync_legacy_outlook(inputs.branch_outlook, inputs.daily_outlook)
 
 
-def _new_run(spark: SparkSession) -> DailyRun:
-    return DailyRun(spark, work_folder(spark, "daily"), RUN_DATE)
+def _daily_job(spark: SparkSession, data_dir: str, settings: Settings) -> Callable[..., DailyRun]:
+    periods = (settings.run_date, [settings.settled_month], settings.segment_history_start)
+    return partial(run_daily_outlook, spark, data_dir, work_folder(spark, "daily"), *periods)
 
 
-def _append_forecasts(run: DailyRun, inputs: Inputs) -> DataFrame:
-    return run.append_forecasts(inputs.proforma_base, inputs.segment_grid, SEGMENT_HISTORY_START)
+def _new_run(spark: SparkSession, settings: Settings) -> DailyRun:
+    return DailyRun(spark, work_folder(spark, "daily"), settings.run_date)
 
 
-def _project(run: DailyRun, inputs: Inputs, sales: DataFrame) -> DataFrame:
-    run.reload_actuals(sales)
-    _append_forecasts(run, inputs)
-    return run.table("projection")
+def _fit(run: DailyRun, inputs: Inputs, settings: Settings) -> DataFrame:
+    start = settings.segment_history_start
+    return run.fit_segments(inputs.proforma_base, inputs.segment_grid, start)
 
 
 def _control_totals(table: DataFrame) -> DataFrame:

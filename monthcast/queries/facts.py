@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,10 @@ from monthcast.functions.rules import is_acquisition
 from monthcast.operators import profiling
 from monthcast.operators.cleaning import clean_categories, with_sale_date
 from monthcast.operators.segments import assign_management_group
+from monthcast.periods import days_of
 from monthcast.plans import audits, sales
 from monthcast.queries.common import municipal_sales, segment_sales
-from monthcast.queries.settings import SEGMENT_HISTORY_START, STUDY_MONTHS
+from monthcast.queries.settings import DEFAULTS, Settings
 from monthcast.sources.inputs import Inputs
 
 
@@ -38,14 +37,14 @@ def fact_management_group(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def study_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight months of acquisitions by day, product, place and channel, for model studies."""
-    return sales.study_extract(Inputs(spark, data_dir).sales_fact, *STUDY_MONTHS)
+def study_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The settled months' acquisitions by day, product, place and channel, for model studies."""
+    return sales.study_extract(Inputs(spark, data_dir).sales_fact, *settings.study_months)
 
 
-def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The type and the null count of each column of the study extract."""
-    return profiling.column_profile(study_extract(spark, data_dir))
+    return profiling.column_profile(study_extract(spark, data_dir, settings))
 
 
 def indicator_sums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +53,18 @@ def indicator_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.indicator_sums(acquisitions, ["year_month", *MUNICIPAL_SERIES])
 
 
-def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_history(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The adjusted history as daily totals per indicator and segment."""
-    return sales.training_history(Inputs(spark, data_dir).proforma_base, SEGMENT_HISTORY_START)
+    proforma = Inputs(spark, data_dir).proforma_base
+    return sales.training_history(proforma, settings.segment_history_start)
 
 
-def proforma_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def proforma_gap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The adjusted history beside the one rebuilt from the facts, by day and segment."""
-    inputs = Inputs(spark, data_dir)
-    return audits.proforma_gap(inputs.proforma_base, segment_sales(inputs), SEGMENT_HISTORY_START)
+    inputs, start = Inputs(spark, data_dir), settings.segment_history_start
+    return audits.proforma_gap(inputs.proforma_base, segment_sales(inputs), start)
 
 
 def lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +78,12 @@ def date_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.date_text_audit(Inputs(spark, data_dir).sales_fact)
 
 
-def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many days facts take to arrive, over months old enough to be complete."""
-    facts = Inputs(spark, data_dir).sales_fact
-    return audits.late_arrival_profile(facts, date(2023, 1, 1), date(2023, 8, 31))
+    facts, last_day = Inputs(spark, data_dir).sales_fact, days_of(settings.settled_month)[-1]
+    return audits.late_arrival_profile(facts, settings.municipal_history_start, last_day)
 
 
 def run_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +96,9 @@ def approx_fact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approximate_profile(Inputs(spark, data_dir).sales_fact, ["year_month"])
 
 
-def approx_selling_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_selling_municipalities(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """In about how many municipalities each product sold, per day and over 28 days."""
-    sold = municipal_sales(spark, data_dir).where(F.col("qty") > 0)
+    sold = municipal_sales(spark, data_dir, settings).where(F.col("qty") > 0)
     return profiling.rolling_reach(sold, ["product"], "municipality", n_days=28)

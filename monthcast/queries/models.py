@@ -11,7 +11,7 @@ from monthcast.codes import MUNICIPAL_SERIES, NET_SALES
 from monthcast.jobs.models import ModelStore
 from monthcast.jobs.study import run_model_study
 from monthcast.operators import backtests
-from monthcast.operators.series import held_out_days, hold_out, split_at_date
+from monthcast.operators.series import held_out_days, hold_out, split_at_date, unpack_series
 from monthcast.operators.smoothing import (
     WEEKDAYS,
     WEIGHTS,
@@ -20,14 +20,8 @@ from monthcast.operators.smoothing import (
     with_weekday_columns,
 )
 from monthcast.plans.study import study_layers
-from monthcast.queries.common import long_series, packed_series
-from monthcast.queries.settings import (
-    FIXED_WEIGHTS,
-    HOLDOUT_DAYS,
-    HOLDOUT_START,
-    RUN_DATE,
-    STUDY_MONTHS,
-)
+from monthcast.queries.common import packed_series
+from monthcast.queries.settings import DEFAULTS, Settings
 from monthcast.sources.actions import cached
 from monthcast.sources.folders import work_folder
 from monthcast.sources.inputs import Inputs
@@ -38,89 +32,106 @@ _START_STATE = ("start_level", "start_trend", *(f"start_{day}" for day in WEEKDA
 _FINAL_STATE = ("sse", "level", "trend", *(f"season_{day}" for day in WEEKDAYS))
 
 
-def smoothing_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothing_fixed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each series' final state under the same given weights."""
-    models = fit_models(packed_series(spark, data_dir), FIXED_WEIGHTS)
+    models = fit_models(packed_series(spark, data_dir, settings), settings.weights)
     return with_weekday_columns(models).select(*_SERIES, *_FINAL_STATE)
 
 
-def smoothing_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothing_grid_search(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each series' best weights on the grid, and its final state under them."""
-    models = fit_models(packed_series(spark, data_dir), Search.GRID)
+    models = fit_models(packed_series(spark, data_dir, settings), Search.GRID)
     return with_weekday_columns(models).select(*_SERIES, *WEIGHTS, *_FINAL_STATE)
 
 
-def smoothing_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothing_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each series' least-squares weights and start state, and return the models."""
-    fitted = fit_models(packed_series(spark, data_dir), Search.LEAST_SQUARES)
+    fitted = fit_models(packed_series(spark, data_dir, settings), Search.LEAST_SQUARES)
     models = with_weekday_columns(_new_store(spark).save(fitted))
     return models.select(*_SERIES, *WEIGHTS, *_START_STATE, *_FINAL_STATE)
 
 
-def saved_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Save the grid's models, then forecast a week from the saved table alone."""
     store = _new_store(spark)
-    store.save(fit_models(packed_series(spark, data_dir), Search.GRID))
+    store.save(fit_models(packed_series(spark, data_dir, settings), Search.GRID))
     return store.forecast(horizon=7)
 
 
-def smoothing_state_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothing_state_update(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Save models as of last month's end, advance them by a week and then by the later days, and
     return each day's one-step error."""
-    store, month_start = _new_store(spark), RUN_DATE.replace(day=1)
-    with cached(hold_out(packed_series(spark, data_dir), month_start)) as series:
-        store.save(fit_models(series, FIXED_WEIGHTS))
+    store, month_start = _new_store(spark), settings.run_date.replace(day=1)
+    with cached(hold_out(packed_series(spark, data_dir, settings), month_start)) as series:
+        store.save(fit_models(series, settings.weights))
         this_month = held_out_days(series, MUNICIPAL_SERIES)
         first_week, later = split_at_date(this_month, month_start + timedelta(weeks=1))
         store.advance(first_week)
         return store.advance(later)
 
 
-def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Least-squares forecasts of a held-out month, beside its actuals."""
-    return _holdout_forecasts(spark, data_dir, Search.LEAST_SQUARES).drop("naive_qty")
+    series = packed_series(spark, data_dir, settings)
+    return _holdout_forecasts(series, settings, Search.LEAST_SQUARES).drop("naive_qty")
 
 
-def backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each series' errors on the held-out month, beside those of repeating the last week."""
-    forecasts = _holdout_forecasts(spark, data_dir, Search.GRID)
+    forecasts = _holdout_forecasts(packed_series(spark, data_dir, settings), settings, Search.GRID)
     return backtests.holdout_errors(forecasts, MUNICIPAL_SERIES)
 
 
-def smoothing_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothing_method_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether searching for weights pays: held-out errors per product and way of fitting."""
-    series = replace_table(packed_series(spark, data_dir), work_folder(spark, "series"))
-    methods = {"fixed": FIXED_WEIGHTS, **{search.value: search for search in Search}}
-    return backtests.compare_methods(series, ["product"], HOLDOUT_START, HOLDOUT_DAYS, methods)
+    series = replace_table(packed_series(spark, data_dir, settings), work_folder(spark, "series"))
+    methods = {"fixed": settings.weights, **{search.value: search for search in Search}}
+    return backtests.compare_methods(
+        series, ["product"], settings.holdout_start, settings.holdout_days, methods
+    )
 
 
-def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_origin_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How the error grows with the horizon, over forecasts made at the end of every week."""
-    series = packed_series(spark, data_dir)
-    errors = backtests.rolling_origin_errors(series, ["product"], FIXED_WEIGHTS, max_horizon=30)
+    series = packed_series(spark, data_dir, settings)
+    errors = backtests.rolling_origin_errors(series, ["product"], settings.weights, max_horizon=30)
     return errors.groupBy("product", "horizon").agg(
         F.count("*").alias("n_forecasts"), *backtests.error_measures(F.col("error"))
     )
 
 
-def model_study(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_study(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the model study on total daily net sales, and return the layers of its charts."""
     facts, folder = Inputs(spark, data_dir).sales_fact, work_folder(spark, "study")
-    return run_model_study(facts, folder, *STUDY_MONTHS, NET_SALES, HOLDOUT_START)
+    return run_model_study(facts, folder, *settings.study_months, NET_SALES, settings.holdout_start)
 
 
-def forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_overlay(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The study's chart layers for every municipal series: train, test, predicted and forecast."""
-    series = replace_table(long_series(spark, data_dir), work_folder(spark, "series"))
-    return study_layers(series, MUNICIPAL_SERIES, HOLDOUT_START)
+    series = replace_table(packed_series(spark, data_dir, settings), work_folder(spark, "series"))
+    days = unpack_series(series, MUNICIPAL_SERIES)
+    return study_layers(days, series, MUNICIPAL_SERIES, settings.holdout_start)
 
 
 def _new_store(spark: SparkSession) -> ModelStore:
     return ModelStore(spark, work_folder(spark, "models"), MUNICIPAL_SERIES)
 
 
-def _holdout_forecasts(spark: SparkSession, data_dir: str, method: Search) -> DataFrame:
-    series = packed_series(spark, data_dir)
+def _holdout_forecasts(series: DataFrame, settings: Settings, method: Search) -> DataFrame:
     return backtests.holdout_forecasts(
-        series, MUNICIPAL_SERIES, HOLDOUT_START, HOLDOUT_DAYS, method
+        series, MUNICIPAL_SERIES, settings.holdout_start, settings.holdout_days, method
     )

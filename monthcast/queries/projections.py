@@ -9,65 +9,78 @@ from monthcast.periods import days_of
 from monthcast.plans import deflators, projection
 from monthcast.plans.sales import owned_acquisitions
 from monthcast.queries.common import municipal_sales, segment_sales
-from monthcast.queries.settings import (
-    CLOSED_MONTHS,
-    DEFLATOR_MONTHS,
-    FIXED_WEIGHTS,
-    PREVIOUS_MONTH,
-    RUN_DATE,
-    SEGMENT_HISTORY_START,
-)
+from monthcast.queries.settings import DEFAULTS, Settings
 from monthcast.sources.folders import work_folder
 from monthcast.sources.inputs import Inputs
 
 
-def segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which segments can be forecast, which lack history and which sell outside the grid."""
     inputs = Inputs(spark, data_dir)
     return projection.segment_coverage(
-        inputs.proforma_base, inputs.segment_grid, SEGMENT_HISTORY_START
+        inputs.proforma_base, inputs.segment_grid, settings.segment_history_start
     )
 
 
-def month_end_projection_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_projection_as_of(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The month's sales per day and segment: actuals up to yesterday, forecasts to month end."""
-    path = work_folder(spark, "projections")
-    return project_as_of(Inputs(spark, data_dir), path, RUN_DATE, SEGMENT_HISTORY_START)
+    inputs, path = Inputs(spark, data_dir), work_folder(spark, "projections")
+    return project_as_of(inputs, path, settings.run_date, settings.segment_history_start)
 
 
-def run_date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_date_backfill(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What each day's run of last month would have projected, and how far off that was."""
     inputs, path = Inputs(spark, data_dir), work_folder(spark, "backfill")
     # A run on the first of a month still reports the month before.
-    _, first_run, *_, last_run = days_of(PREVIOUS_MONTH)
+    _, first_run, *_, last_run = days_of(settings.previous_month)
     return backfill_run_dates(
-        inputs, path, first_run, last_run, SEGMENT_HISTORY_START, FIXED_WEIGHTS
+        inputs, path, first_run, last_run, settings.segment_history_start, settings.weights
     )
 
 
-def municipality_month_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipality_month_landing(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Where each municipality and product ends the month: sales so far plus a forecast."""
-    return projection.municipal_landing(municipal_sales(spark, data_dir), RUN_DATE)
+    sales = municipal_sales(spark, data_dir, settings)
+    return projection.municipal_landing(sales, settings.run_date)
 
 
-def forecast_hierarchy_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_hierarchy_gap(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each product's direct forecast beside the sum of its municipalities' forecasts."""
-    return projection.hierarchy_gap(municipal_sales(spark, data_dir), RUN_DATE)
+    return projection.hierarchy_gap(municipal_sales(spark, data_dir, settings), settings.run_date)
 
 
-def forecast_split_to_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_split_to_branches(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each segment's remaining outlook, shared out by its territories' sales of last month."""
     inputs = Inputs(spark, data_dir)
     owned = owned_acquisitions(inputs.sales_fact, inputs.channel_map, inputs.region_map)
-    return projection.split_to_branches(inputs.daily_outlook, owned, RUN_DATE, PREVIOUS_MONTH)
+    return projection.split_to_branches(
+        inputs.daily_outlook, owned, settings.run_date, settings.previous_month
+    )
 
 
-def deflator_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def deflator_history(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each closed month's deflators, beside those pooled over three months."""
-    return deflators.deflator_history(segment_sales(Inputs(spark, data_dir)), CLOSED_MONTHS)
+    sales = segment_sales(Inputs(spark, data_dir))
+    return deflators.deflator_history(sales, settings.closed_months)
 
 
-def deflator_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def deflator_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How well the deflators in use would have predicted last month's net sales."""
     sales = segment_sales(Inputs(spark, data_dir))
-    return deflators.deflator_backtest(sales, DEFLATOR_MONTHS, PREVIOUS_MONTH)
+    return deflators.deflator_backtest(sales, [settings.settled_month], settings.previous_month)

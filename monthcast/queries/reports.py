@@ -11,31 +11,33 @@ from monthcast.functions.rules import booked_in, has_indicator
 from monthcast.operators import pivots
 from monthcast.operators.cleaning import clean_categories
 from monthcast.plans import dashboard, outlook
-from monthcast.queries.settings import CLOSED_MONTHS, OPEN_MONTH
+from monthcast.queries.settings import DEFAULTS, Settings
 from monthcast.sources.folders import work_folder
 from monthcast.sources.inputs import Inputs
 from monthcast.sources.tables import replace_table
 
 
-def branch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The month's outlook per branch and update time, without base migrations and gross."""
-    return outlook.branch_summary(Inputs(spark, data_dir).branch_outlook, OPEN_MONTH)
+    return outlook.branch_summary(Inputs(spark, data_dir).branch_outlook, settings.open_month)
 
 
-def branch_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The month's outlook with a row per branch and a column per indicator and product."""
-    return outlook.branch_pivot(branch_summary(spark, data_dir))
+    return outlook.branch_pivot(branch_summary(spark, data_dir, settings))
 
 
-def daily_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily outlook with a row per indicator, product and group, and a column per day."""
-    return outlook.daily_pivot(Inputs(spark, data_dir).daily_outlook, OPEN_MONTH)
+    return outlook.daily_pivot(Inputs(spark, data_dir).daily_outlook, settings.open_month)
 
 
-def pivot_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_with_totals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store the month's sales by municipality with a column per channel, and return the cells."""
     facts = clean_categories(Inputs(spark, data_dir).sales_fact)
-    sales = facts.where(booked_in(OPEN_MONTH) & has_indicator(SALES))
+    sales = facts.where(booked_in(settings.open_month) & has_indicator(SALES))
     wide = pivots.pivot_with_totals(
         sales, ["municipality"], ["channel"], "qty", outlook.TOTAL_LABEL
     )
@@ -43,26 +45,32 @@ def pivot_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace(wide, table=stored).cells("qty")
 
 
-def outlook_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlook_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether the month's branch outlook and daily outlook agree, per business line."""
     inputs = Inputs(spark, data_dir)
-    return outlook.reconcile(inputs.branch_outlook, inputs.daily_outlook, OPEN_MONTH)
+    return outlook.reconcile(inputs.branch_outlook, inputs.daily_outlook, settings.open_month)
 
 
-def branch_outlook_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_outlook_accuracy(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every revision of the closed months' outlooks against what the branch really sold."""
     inputs = Inputs(spark, data_dir)
-    return outlook.branch_accuracy(inputs.branch_outlook, inputs.sales_fact, CLOSED_MONTHS)
+    return outlook.branch_accuracy(inputs.branch_outlook, inputs.sales_fact, settings.closed_months)
 
 
-def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_extract(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The month's facts summed by ten descriptive attributes."""
-    return dashboard.dashboard_extract(Inputs(spark, data_dir).sales_fact, OPEN_MONTH)
+    return dashboard.dashboard_extract(Inputs(spark, data_dir).sales_fact, settings.open_month)
 
 
-def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The month's daily quantity per indicator and product, with day totals and labels."""
-    return dashboard.dashboard_feed(Inputs(spark, data_dir).sales_fact, OPEN_MONTH)
+    return dashboard.dashboard_feed(Inputs(spark, data_dir).sales_fact, settings.open_month)
 
 
 def quantity_labels(spark: SparkSession, data_dir: str) -> DataFrame:

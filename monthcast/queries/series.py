@@ -10,75 +10,94 @@ from monthcast.operators.segments import all_slices, slice_history
 from monthcast.plans.audits import day_size_quantiles
 from monthcast.plans.sales import history_since, municipal_acquisitions
 from monthcast.plans.study import PERIODS
-from monthcast.queries.common import long_series, packed_series
-from monthcast.queries.settings import (
-    HOLDOUT_START,
-    MUNICIPAL_HISTORY_START,
-    SEGMENT_HISTORY_START,
-)
+from monthcast.queries.common import long_series, municipal_sales, packed_series
+from monthcast.queries.settings import DEFAULTS, Settings
 from monthcast.sources.actions import cached, run_together
 from monthcast.sources.folders import work_folder
 from monthcast.sources.inputs import Inputs
 from monthcast.sources.tables import replace_table
 
 
-def resample_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One gap-free daily sales series per municipality and product."""
-    return long_series(spark, data_dir)
+    return long_series(spark, data_dir, settings)
 
 
-def resample_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_monthly(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One gap-free monthly series per municipality, product and indicator."""
-    rows = municipal_acquisitions(Inputs(spark, data_dir).sales_fact, MUNICIPAL_HISTORY_START)
+    facts = Inputs(spark, data_dir).sales_fact
+    rows = municipal_acquisitions(facts, settings.municipal_history_start)
     return series.resample_monthly(rows, [*MUNICIPAL_SERIES, "indicator"])
 
 
-def segment_slice_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_slice_series(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The adjusted daily sales of every slice, with product, unit and group chosen or open."""
-    history = history_since(Inputs(spark, data_dir).proforma_base, SEGMENT_HISTORY_START)
+    history = history_since(Inputs(spark, data_dir).proforma_base, settings.segment_history_start)
     slices = all_slices(slice_history(history, indicator=SALES), SEGMENT)
     return series.resample_daily(slices, SEGMENT)
 
 
-def series_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_head_tail(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The first and last five days of every municipal series."""
-    return series.head_and_tail(packed_series(spark, data_dir), MUNICIPAL_SERIES)
+    return series.head_and_tail(packed_series(spark, data_dir, settings), MUNICIPAL_SERIES)
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store the municipal series' training and test days as two tables, and describe the split."""
     folder = work_folder(spark, "split")
-    with cached(long_series(spark, data_dir)) as days:
-        train, test = series.split_at_date(days, HOLDOUT_START)
+    with cached(long_series(spark, data_dir, settings)) as days:
+        train, test = series.split_at_date(days, settings.holdout_start)
         stored_train, stored_test = run_together(
             spark,
             lambda: replace_table(train, f"{folder}/train"),
             lambda: replace_table(test, f"{folder}/test"),
         )
     stored = stored_train.unionByName(stored_test)
-    return series.describe_split(stored, MUNICIPAL_SERIES, HOLDOUT_START)
+    return series.describe_split(stored, MUNICIPAL_SERIES, settings.holdout_start)
 
 
-def decompose_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def decompose_weekly(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every municipal series as trend, weekly season and residual."""
-    return decomposition.decompose(long_series(spark, data_dir), MUNICIPAL_SERIES, period=7)
+    sales = municipal_sales(spark, data_dir, settings)
+    return decomposition.decompose(sales, MUNICIPAL_SERIES, period=7)
 
 
-def decompose_thirty_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def decompose_thirty_day(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every municipal series as trend, thirty-day season and residual."""
-    return decomposition.decompose(long_series(spark, data_dir), MUNICIPAL_SERIES, period=30)
+    sales = municipal_sales(spark, data_dir, settings)
+    return decomposition.decompose(sales, MUNICIPAL_SERIES, period=30)
 
 
-def seasonal_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_strength(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much of each municipal series a weekly and a thirty-day season explain."""
-    return decomposition.seasonal_strength(long_series(spark, data_dir), MUNICIPAL_SERIES, PERIODS)
+    sales = municipal_sales(spark, data_dir, settings)
+    return decomposition.seasonal_strength(sales, MUNICIPAL_SERIES, PERIODS)
 
 
-def residual_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_outliers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The days, such as holidays and campaigns, that trend and weekly season don't explain."""
-    return decomposition.residual_outliers(decompose_weekly(spark, data_dir), MUNICIPAL_SERIES)
+    components = decompose_weekly(spark, data_dir, settings)
+    return decomposition.residual_outliers(components, MUNICIPAL_SERIES)
 
 
-def approx_daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The typical and the extreme size of a municipality's day, per product and weekday."""
-    return day_size_quantiles(long_series(spark, data_dir))
+    return day_size_quantiles(long_series(spark, data_dir, settings))

@@ -1,22 +1,70 @@
-"""The dates and periods that the ready-made queries run with."""
+"""The periods that the ready-made queries work on. All of them follow from the run date."""
 
-from datetime import date, datetime
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date, time
 
 from monthcast.operators.smoothing import Weights
-from monthcast.periods import RunCalendar, month_of, months_between
-
-RUN_DATE = date(2023, 10, 16)
-LOAD_FINISHED_AT = datetime(2023, 10, 16, 7, 30, 5, 900_000)
-OPEN_MONTH = month_of(RUN_DATE)
-PREVIOUS_MONTH = RunCalendar(RUN_DATE).previous_month
-CLOSED_MONTHS = months_between("202301", PREVIOUS_MONTH)
-
-# Net sales settle slowly, so deflators come from a month that closed a while ago.
-DEFLATOR_MONTHS = ("202308",)
-SEGMENT_HISTORY_START = date(2023, 6, 1)
-MUNICIPAL_HISTORY_START = date(2023, 1, 1)
-
-STUDY_MONTHS = ("202301", "202308")
-HOLDOUT_START = date(2023, 8, 1)
-HOLDOUT_DAYS = 31
-FIXED_WEIGHTS = Weights(alpha=0.3, beta=0.05, gamma=0.1)
+from monthcast.periods import days_of, month_of, months_before, months_between
+
+
+@dataclass(frozen=True)
+class Settings:
+    """A run date, and how many months before its month each period begins.
+
+    Late facts and cancellations keep changing a month for ``settling_months``. So deflators,
+    studies and held-out tests end with the *settled* month, and not with the previous one.
+    """
+
+    run_date: date
+    settling_months: int = 2
+    segment_history_months: int = 4
+    municipal_history_months: int = 9
+    weights: Weights = Weights(alpha=0.3, beta=0.05, gamma=0.1)
+    load_finished_at: time = time(7, 30, 5, 900_000)
+
+    def month(self, months_ago: int) -> str:
+        """The ``yyyyMM`` key of a month, counted back from the run date's."""
+        return month_of(months_before(self.run_date, months_ago))
+
+    @property
+    def open_month(self) -> str:
+        return self.month(0)
+
+    @property
+    def previous_month(self) -> str:
+        return self.month(1)
+
+    @property
+    def settled_month(self) -> str:
+        return self.month(self.settling_months)
+
+    @property
+    def closed_months(self) -> list[str]:
+        return months_between(self.month(self.municipal_history_months), self.previous_month)
+
+    @property
+    def study_months(self) -> tuple[str, str]:
+        """The first and last booking month of the model study."""
+        return self.month(self.municipal_history_months), self.settled_month
+
+    @property
+    def segment_history_start(self) -> date:
+        return months_before(self.run_date, self.segment_history_months)
+
+    @property
+    def municipal_history_start(self) -> date:
+        return months_before(self.run_date, self.municipal_history_months)
+
+    @property
+    def holdout_start(self) -> date:
+        return months_before(self.run_date, self.settling_months)
+
+    @property
+    def holdout_days(self) -> int:
+        return len(days_of(self.settled_month))
+
+
+# What a query runs with unless it is given other settings. The SQL beside it states that result.
+DEFAULTS = Settings(run_date=date(2023, 10, 16))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from monthcast.jobs.statement import archive_copies, run_statement_report, store_records
 from monthcast.operators.statement_lines import ACCEPTED
 from monthcast.plans import statement
-from monthcast.queries.settings import RUN_DATE
+from monthcast.queries.settings import DEFAULTS, Settings
+from monthcast.schemas import STATEMENT_RECORD
 from monthcast.sources.folders import work_folder
 from monthcast.sources.inputs import Inputs
-from monthcast.sources.schemas import STATEMENT_RECORD
 
 
 def statement_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,19 +25,23 @@ def statement_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def statement_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_snapshots(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The size of each archived copy, after the earlier days, the run date and a rerun of it."""
     lines, path = Inputs(spark, data_dir).statement_lines, work_folder(spark, "statement_archive")
-    earlier = F.col("file_date") < RUN_DATE
+    earlier = F.col("file_date") < settings.run_date
     archive_copies(lines.where(earlier), path)
     archive_copies(lines.where(~earlier), path)
     return statement.copy_sizes(archive_copies(lines.where(~earlier), path))
 
 
-def gross_statement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gross_statement_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Run the statement job on the run date's copy, and return the cells of its report."""
     lines = Inputs(spark, data_dir).statement_lines
-    return run_statement_report(lines, work_folder(spark, "statement"), RUN_DATE)
+    return run_statement_report(lines, work_folder(spark, "statement"), settings.run_date)
 
 
 def statement_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,34 @@ STATEMENT_RECORD = _schema(
 )
 GROSS_STATEMENT = StructType([StructField("year_month", _TEXT), *STATEMENT_RECORD])
 LOAD_CONTROL = _schema(target_name=_TEXT, loaded_at=_TEXT)
+INPUTS = {
+    "sales_fact": SALES_FACT,
+    "channel_map": CHANNEL_MAP,
+    "region_map": REGION_MAP,
+    "segment_grid": SEGMENT_GRID,
+    "proforma_base": PROFORMA_BASE,
+    "branch_outlook": BRANCH_OUTLOOK,
+    "daily_outlook": DAILY_OUTLOOK,
+    "statement_lines": STATEMENT_LINES,
+    "gross_statement": GROSS_STATEMENT,
+    "load_control": LOAD_CONTROL,
+}
+
+# A smoothing fit: the state before the first day and after the last one, and the weights that lead
+# from one to the other. A model adds the days that it covers; its key columns are the caller's.
+_SMOOTHING_STATE = dict(level=_NUMBER, trend=_NUMBER, season=ArrayType(_NUMBER), sse=_NUMBER)
+FIT = _schema(
+    alpha=_NUMBER,
+    beta=_NUMBER,
+    gamma=_NUMBER,
+    start=_schema(**_SMOOTHING_STATE),
+    **_SMOOTHING_STATE,
+)
+MODEL = StructType(
+    [*_schema(status=_TEXT, n_obs=IntegerType(), first_date=_DATE, last_date=_DATE), *FIT]
+)
+# What a model met on a day that it was advanced over.
+MODEL_STEP = _schema(qty=_NUMBER, predicted_qty=_NUMBER, error=_NUMBER)
 
 _SEGMENT = dict(product=_TEXT, unit=_TEXT, mgmt_group=_TEXT)
 _SEGMENT_DAY = dict(sale_date=_DATE, indicator=_TEXT, **_SEGMENT)
@@ -92,6 +120,7 @@ PROJECTION = _schema(**_SEGMENT_DAY, is_forecast=_FLAG, actual_qty=_NUMBER, fore
 DAILY_JOB_TABLES = {
     "deflator": _schema(**_SEGMENT, week=_TEXT, qty_vl=_NUMBER, qty_vll=_NUMBER, pct=_NUMBER),
     "training_base": _schema(**_SEGMENT_DAY, qty=_NUMBER),
+    "segment_models": StructType([*_schema(**_SEGMENT), *MODEL, *_schema(indicator=_TEXT)]),
     "projection": PROJECTION,
     "net_outlook": _schema(
         **_SEGMENT_DAY,
@@ -103,18 +132,3 @@ DAILY_JOB_TABLES = {
     ),
     "skipped_segments": _schema(**_SEGMENT, status=_TEXT, n_obs=IntegerType()),
 }
-
-# A fitted smoothing model, without its key columns: the state before the first day and after the
-# last one, and the weights that lead from one to the other.
-_SMOOTHING_STATE = dict(level=_NUMBER, trend=_NUMBER, season=ArrayType(_NUMBER), sse=_NUMBER)
-MODEL = _schema(
-    status=_TEXT,
-    n_obs=IntegerType(),
-    first_date=_DATE,
-    last_date=_DATE,
-    alpha=_NUMBER,
-    beta=_NUMBER,
-    gamma=_NUMBER,
-    start=_schema(**_SMOOTHING_STATE),
-    **_SMOOTHING_STATE,
-)

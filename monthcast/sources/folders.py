@@ -18,10 +18,18 @@ _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_|spark-staging-)|\w+=")
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system that Spark can reach."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
+def list_names(spark: SparkSession, path: str) -> set[str]:
+    """The names of the files and folders directly at a path; none if it does not exist."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return set()
+    return {entry.getPath().getName() for entry in file_system.listStatus(location)}
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write that last replaced this table ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -32,18 +40,14 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
 
     Overwriting clears a folder whatever is in it, so a mistyped output would destroy other data.
     """
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return
-    for entry in file_system.listStatus(location):
-        name = entry.getPath().getName()
+    for name in list_names(spark, path):
         if not _WRITTEN_BY_SPARK.match(name):
             raise FileExistsError(f"{path} is not replaced, because it holds {name}")
 
 
 def set_flag(spark: SparkSession, path: str, value: bool) -> None:
     """Keep a yes or no that outlives the run, as a file of one byte or of none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as file:
         if value:
             file.write(1)
@@ -51,12 +55,13 @@ def set_flag(spark: SparkSession, path: str, value: bool) -> None:
 
 def flag_is_set(spark: SparkSession, path: str) -> bool:
     """What ``set_flag`` last kept at this path; false if it never did."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path and its Hadoop file system, for which PySpark has no interface of its own."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from monthcast.sources import schemas
+from monthcast import schemas
 
 
 class MissingColumnsError(ValueError):
@@ -23,11 +23,16 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     table = spark.read.parquet(path)
     if table.schema == schema:
         return table
+    require_columns(table, schema, path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def require_columns(table: DataFrame, schema: StructType, origin: str) -> None:
+    """Stop unless the table has all of the schema's columns, in any letter case."""
     found = {name.lower() for name in table.columns}
     missing = [name for name in schema.names if name.lower() not in found]
     if missing:
-        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+        raise MissingColumnsError(f"{origin} lacks the columns {', '.join(missing)}")
 
 
 @dataclass(frozen=True)
@@ -43,52 +48,55 @@ class Inputs:
     @cached_property
     def sales_fact(self) -> DataFrame:
         """Quantities by day, place, channel and offer, in order of arrival."""
-        return self._read("sales_fact", schemas.SALES_FACT)
+        return self._read("sales_fact")
 
     @cached_property
     def channel_map(self) -> DataFrame:
         """The management and the final channel of each sales channel."""
-        return self._read("channel_map", schemas.CHANNEL_MAP)
+        return self._read("channel_map")
 
     @cached_property
     def region_map(self) -> DataFrame:
         """The region of each territory."""
-        return self._read("region_map", schemas.REGION_MAP)
+        return self._read("region_map")
 
     @cached_property
     def segment_grid(self) -> DataFrame:
         """The segments to forecast."""
-        return self._read("segment_grid", schemas.SEGMENT_GRID)
+        return self._read("segment_grid")
 
     @cached_property
     def proforma_base(self) -> DataFrame:
         """Adjusted sales history, supplied for training."""
-        return self._read("proforma_base", schemas.PROFORMA_BASE)
+        return self._read("proforma_base")
 
     @cached_property
     def branch_outlook(self) -> DataFrame:
         """Each branch's month-end expectation, in revisions."""
-        return self._read("branch_outlook", schemas.BRANCH_OUTLOOK)
+        return self._read("branch_outlook")
 
     @cached_property
     def daily_outlook(self) -> DataFrame:
         """A published day-by-day outlook of the open month."""
-        return self._read("daily_outlook", schemas.DAILY_OUTLOOK)
+        return self._read("daily_outlook")
 
     @cached_property
     def statement_lines(self) -> DataFrame:
         """The raw lines of each day's copy of the open month's statement."""
-        return self._read("statement_lines", schemas.STATEMENT_LINES)
+        return self._read("statement_lines")
 
     @cached_property
     def gross_statement(self) -> DataFrame:
         """The typed statements of closed months."""
-        return self._read("gross_statement", schemas.GROSS_STATEMENT)
+        return self._read("gross_statement")
 
     @cached_property
     def load_control(self) -> DataFrame:
         """The time at which each output was last loaded."""
-        return self._read("load_control", schemas.LOAD_CONTROL)
+        return self._read("load_control")
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return read_declared(self.spark, f"{self.folder}/{name}.parquet", schema)
+    def _read(self, name: str) -> DataFrame:
+        return read_declared(self.spark, self.path(name), schemas.INPUTS[name])

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from monthcast.operators.joins import join_null_safe, newest_per_key
 from monthcast.sources.actions import cached
 from monthcast.sources.folders import exists, flag_is_set, set_flag
 from monthcast.sources.tables import (
@@ -53,23 +54,20 @@ def upsert(
     """
     spark = changes.sparkSession
     changes = changes.withColumn(PARTITION, partition)
-    precedence = [F.desc(version), F.desc("is_stored")] if version else [F.asc("is_stored")]
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*precedence))
 
-    def winners(candidates: DataFrame) -> DataFrame:
-        ranked = candidates.withColumn("precedence", rank)
-        return ranked.where(F.col("precedence") == 1).select(*changes.columns)
+    def winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        first, second = (incoming, stored) if version else (stored, incoming)
+        candidates = first.withColumn("wins_tie", F.lit(False)).unionByName(
+            second.withColumn("wins_tie", F.lit(True))
+        )
+        return newest_per_key(candidates, keys, *versions, "wins_tie").drop("wins_tie")
 
-    incoming = changes.withColumn("is_stored", F.lit(False))
+    versions = [version] if version else []
     if not exists(spark, path):
-        return _create(winners(incoming), path)
+        return _create(winners(changes.limit(0), changes), path)
     stored = _open(spark, path, changes.schema)
     with cached(changes):
-        touched = partition_values(changes, PARTITION)
-        if not touched:
-            return _visible(stored)
-        current = stored.where(_within(touched)).withColumn("is_stored", F.lit(True))
-        return _replace_partitions(winners(current.unionByName(incoming)), path)
+        return _merge(stored, changes, path, keys, partition_values(changes, PARTITION), winners)
 
 
 def accumulate(
@@ -91,6 +89,12 @@ def accumulate(
     changes = changes.select(
         *keys, *measures, F.array(F.lit(batch_id)).alias(_BATCH_IDS), partition.alias(PARTITION)
     )
+
+    def totals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        combined = (combine(name).alias(name) for name, combine in measures.items())
+        batch_ids = F.flatten(F.collect_list(_BATCH_IDS)).alias(_BATCH_IDS)
+        return stored.unionByName(incoming).groupBy(*keys, PARTITION).agg(*combined, batch_ids)
+
     if not exists(spark, path):
         return _create(changes, path)
     stored = _open(spark, path, changes.schema)
@@ -98,18 +102,32 @@ def accumulate(
         touched = partition_values(changes, PARTITION)
         applied = stored.where(_within(touched) & F.array_contains(_BATCH_IDS, batch_id))
         pending = touched - partition_values(applied, PARTITION)
-        if not pending:
-            return _visible(stored)
-        merged = (
-            stored.unionByName(changes)
-            .where(_within(pending))
-            .groupBy(*keys, PARTITION)
-            .agg(
-                *(combine(name).alias(name) for name, combine in measures.items()),
-                F.flatten(F.collect_list(_BATCH_IDS)).alias(_BATCH_IDS),
-            )
-        )
-        return _replace_partitions(merged, path)
+        return _merge(stored, changes, path, keys, pending, totals)
+
+
+def _merge(
+    stored: DataFrame,
+    changes: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partitions: set,
+    resolve: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Rewrite some partitions. ``resolve`` gets the stored rows that the batch names, and its own.
+
+    The batch is cached, so Spark knows its size. If that allows a broadcast, all other stored rows
+    go from their old files to their new ones without a shuffle.
+    """
+    if not partitions:
+        return _visible(stored)
+    current, incoming = stored.where(_within(partitions)), changes.where(_within(partitions))
+    named, others = (
+        join_null_safe(current, changes.select(*keys), keys, how)
+        for how in ("left_semi", "left_anti")
+    )
+    staged = replace_table(others.unionByName(resolve(named, incoming)), f"{path}/{_STAGED_ROWS}")
+    set_flag(stored.sparkSession, f"{path}/{_SWAP_FLAG}", True)
+    return _visible(_swap_in(staged, path))
 
 
 def _within(partitions: set) -> Column:
@@ -132,12 +150,6 @@ def _open(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return read_table(spark, path, schema)
 
 
-def _replace_partitions(rows: DataFrame, path: str) -> DataFrame:
-    staged = replace_table(rows, f"{path}/{_STAGED_ROWS}")
-    set_flag(rows.sparkSession, f"{path}/{_SWAP_FLAG}", True)
-    return _visible(_swap_in(staged, path))
-
-
 def _swap_in(staged: DataFrame, path: str) -> DataFrame:
     stored = overwrite_partitions(staged, path, PARTITION)
     set_flag(staged.sparkSession, f"{path}/{_SWAP_FLAG}", False)

@@ -7,14 +7,15 @@ so nothing upstream is computed twice, even after the loss of an executor.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from monthcast.sources.actions import cached
-from monthcast.sources.folders import check_replaceable, exists
+from monthcast.session import temporary_setting
+from monthcast.sources.folders import check_replaceable, list_names
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -29,9 +30,12 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def append_rows(rows: DataFrame, path: str, schema: StructType) -> DataFrame:
+def append_rows(
+    rows: DataFrame, path: str, schema: StructType, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Add rows to a table, matching columns by name."""
-    rows.select(*schema.names).to(schema).write.mode("append").parquet(path)
+    writer = rows.select(*schema.names).to(schema).write.mode("append")
+    writer.partitionBy(list(partition_by)).parquet(path)
     return read_table(rows.sparkSession, path, schema)
 
 
@@ -47,16 +51,25 @@ def reload_partitions(
 ) -> DataFrame:
     """Replace exactly the named partitions, emptying those for which no row is left."""
     spark = rows.sparkSession
-    with cached(rows.where(F.col(partition_by).isin(list(partitions)))) as reloaded:
-        emptied = set(partitions) - partition_values(reloaded, partition_by)
-        overwrite_partitions(reloaded.hint("rebalance", partition_by), path, partition_by)
-    for value in emptied:
-        folder = f"{path}/{partition_by}={value}"
-        if exists(spark, folder):
+    folders = [f"{path}/{partition_by}={value}" for value in partitions]
+    files_before = {folder: list_names(spark, folder) for folder in folders}
+    reloaded = rows.where(F.col(partition_by).isin(list(map(str, partitions))))
+    overwrite_partitions(reloaded.hint("rebalance", partition_by), path, partition_by)
+    # Every write names its files anew, so a folder with the same files as before got no rows.
+    for folder, files in files_before.items():
+        if files and files == list_names(spark, folder):
             replace_table(rows.drop(partition_by).limit(0), folder)
     return read_table(spark, path, rows.schema)
 
 
+def unsorted_writes(spark: SparkSession, open_files: int = 20) -> AbstractContextManager[None]:
+    """Within this block, a task keeps a file open per partition instead of sorting its rows.
+
+    That suits raw rows, which arrive nearly in order. Beyond ``open_files``, Spark sorts after all.
+    """
+    return temporary_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(open_files))
+
+
 def partition_values(rows: DataFrame, partition_by: str) -> set:
     """The partitions that rows fall into: one value per folder, however many rows there are."""
     return {value for (value,) in rows.select(partition_by).distinct().collect()}

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from monthcast.schemas import STATEMENT_LINES
 from monthcast.sources.folders import work_folder
-from monthcast.sources.schemas import STATEMENT_LINES
 from monthcast.sources.tables import replace_table
 
 

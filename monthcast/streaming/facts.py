@@ -1,7 +1,8 @@
 """Tables that follow the sales facts as they arrive.
 
-Each job sums a batch within its tasks before the shuffle and keeps only running totals as state,
-so neither hot keys nor the volume of facts reach the state store.
+Each job sums a batch within its tasks before the shuffle, so neither hot keys nor the volume of
+facts reach its state. Only totals with few keys are kept in the state store; the history of the
+municipal series grows with their number, and is kept in files.
 """
 
 from __future__ import annotations
@@ -13,23 +14,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.codes import MUNICIPAL_SERIES
-from monthcast.functions.dates import hour_start, month_key
+from monthcast.functions.dates import hour_start
 from monthcast.functions.measures import or_zero, total
 from monthcast.functions.rules import booked_in, filled
 from monthcast.operators import smoothing
 from monthcast.operators.cleaning import clean_categories, prepare_facts, with_sale_date
 from monthcast.operators.joins import broadcast_if_small
-from monthcast.operators.series import daily_totals, pack_series
+from monthcast.operators.series import pack_series
 from monthcast.operators.smoothing import Search, Weights
 from monthcast.plans import dashboard
 from monthcast.plans.audits import days_late
 from monthcast.plans.outlook import BRANCH_PRODUCT, branch_rows, newest_revisions
 from monthcast.plans.sales import SEGMENT_DAY, municipal_sales, owned_acquisitions
 from monthcast.sources.merges import hash_bucket, upsert
-from monthcast.sources.tables import read_table, replace_table
+from monthcast.sources.tables import replace_table
+from monthcast.streaming.history import record_batch
 from monthcast.streaming.job import StreamJob, table_path
 
 LATE_AFTER_DAYS = 2
+_SUMMARY_PARTITIONS = 4
 
 
 def month_actuals(
@@ -104,7 +107,8 @@ def _summary_job(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         replace_table(finish(batch), table_path(folder))
 
-    return StreamJob(totals, "complete", store_batch, folder, finish(_like_batch(totals)).schema)
+    schema = finish(_like_batch(totals)).schema
+    return StreamJob(totals, "complete", store_batch, folder, schema, _SUMMARY_PARTITIONS)
 
 
 def forecast_refresh(
@@ -117,9 +121,9 @@ def forecast_refresh(
 ) -> StreamJob:
     """Keep a fresh forecast per municipality and product, with late facts correcting history.
 
-    A batch yields the new totals of the days that it changed. They are merged into the stored
-    history, and only the series among them are fitted again. State and forecasts are spread over
-    ``buckets`` partitions; that number and ``horizon`` must stay the same for the folder's life.
+    A batch's daily totals are added to the stored history, and only the series among them are
+    fitted again. Forecasts are spread over ``buckets`` partitions; that number and ``horizon``
+    must stay the same for the folder's life.
     """
     keys = list(MUNICIPAL_SERIES)
 
@@ -128,17 +132,12 @@ def forecast_refresh(
         return days.select(*keys, "horizon", "sale_date", "n_obs", "forecast_qty")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream's own session runs without adaptive execution, so the changes are
-        # stored and the work continues in the caller's session.
-        replace_table(batch, f"{folder}/changes")
-        changed = read_table(facts.sparkSession, f"{folder}/changes", batch.schema)
-        history = upsert(changed, f"{folder}/history", [*keys, "sale_date"], month_key("sale_date"))
+        changed, history = record_batch(batch, keys, f"{folder}/history", batch_id)
         fresh = forecasts(history.join(changed.select(keys).distinct(), keys, "left_semi"))
         upsert(fresh, table_path(folder), [*keys, "horizon"], hash_bucket(keys, buckets))
 
-    totals = daily_totals(municipal_sales(facts, history_start), keys)
-    schema = forecasts(_like_batch(totals)).schema
-    return StreamJob(totals, "update", store_batch, folder, schema, state_partitions=buckets)
+    sales = municipal_sales(facts, history_start).select(*keys, "sale_date", "qty")
+    return StreamJob(sales, "append", store_batch, folder, forecasts(_like_batch(sales)).schema)
 
 
 def _like_batch(stream: DataFrame) -> DataFrame:

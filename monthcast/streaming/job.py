@@ -33,8 +33,8 @@ class StreamJob:
     After a stop, Spark resumes from the checkpoint and may deliver the last batch again, so
     ``store_batch`` must be safe to repeat. No job sets a watermark: no row is ever too late.
 
-    The state holds only running totals, so it needs far fewer partitions than a session sized for
-    batch jobs would give it. The first run fixes ``state_partitions`` for the checkpoint's life.
+    A stream that keeps a few running totals as its state needs far fewer partitions than a session
+    sized for batch jobs would give it. The first run fixes ``state_partitions`` for good.
     """
 
     stream: DataFrame
@@ -42,7 +42,7 @@ class StreamJob:
     store_batch: Callable[[DataFrame, int], None]
     folder: str
     table_schema: StructType
-    state_partitions: int = 4
+    state_partitions: int | None = None
 
     def start(self, interval: str) -> StreamingQuery:
         """Keep running, and look for new files every ``interval``, such as ``"1 minute"``."""
@@ -67,6 +67,8 @@ class StreamJob:
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
+        if self.state_partitions is None:
+            return writer.start()
         spark = self.stream.sparkSession
         with temporary_setting(spark, "spark.sql.shuffle.partitions", str(self.state_partitions)):
             return writer.start()

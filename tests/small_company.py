@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime
 from pathlib import Path
 
+from monthcast import schemas
 from monthcast.periods import days_between
-from monthcast.sources import schemas
 from tests.support import fact, line_plus_pattern, write_parquet
 
 RUN_DATE, HISTORY_START = date(2023, 10, 16), date(2023, 8, 1)

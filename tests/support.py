@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from monthcast.sources import schemas
+from monthcast import schemas
 
 SPARK_TYPES = {
     "VARCHAR": "string",

@@ -1,9 +1,17 @@
 """Each job, started the way a scheduler would start it."""
 
+import json
+from datetime import date, timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
+from monthcast import schemas
 from monthcast.cli import main
-from tests.support import assert_rows
+from monthcast.sources.database import embedded_database
+from monthcast.sources.inputs import Inputs, MissingColumnsError
+from tests.small_company import FACTS, RUN_DATE, TRUE_SALES
+from tests.support import assert_rows, fact, facts_frame, write_parquet
 
 SINCE = "--history-start 2023-08-01"
 JOBS = {
@@ -27,6 +35,13 @@ JOBS = {
     "revise": ("", "current_outlook", 4),
     "stamp": ("", "load_control", 1),
 }
+STREAMS = {
+    "follow-actuals": ("--input {inputs} --month 202308", 2 * 31),
+    "follow-dashboard": ("", 2 * 76),
+    "follow-attainment": ("--input {inputs} --month 202310", 2),
+    "follow-loads": ("--input {inputs}", 76),
+    "follow-forecasts": (f"{SINCE} --horizon 3", 3),
+}
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -48,3 +63,65 @@ def test_a_malformed_month_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["dashboard", "--input", "in", "--output", "out", "--month", "2023-10"])
     assert "--month" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(("name", "n_rows"), [("dashboard_feed", 2 * 30), ("run_calendar", 76)])
+def test_a_ready_made_query_runs_for_any_date(spark, company_dir, tmp_path, name, n_rows):
+    folders = ["--input", company_dir, "--output", str(tmp_path)]
+    main(["query", *folders, "--name", name, "--run-date", "2023-09-20"])
+    assert spark.read.parquet(f"{tmp_path}/{name}_20230920").count() == n_rows
+
+
+def test_saved_models_advance_to_yesterday_whether_they_sold_or_not(spark, tmp_path):
+    steady = [fact(day, qty=qty) for day, qty in TRUE_SALES.items()]
+    quiet = fact(date(2023, 8, 1), municipality="QUIET", qty=0.0)
+    write_parquet(tmp_path / "sales_fact.parquet", [*steady, quiet], schemas.SALES_FACT)
+    options = ["--input", str(tmp_path), "--output", str(tmp_path), "--horizon", "2"]
+    main(["fit", *options, "--run-date", "2023-10-01", *SINCE.split()])
+    main(["advance", *options, "--run-date", "2023-10-16", "--since", "2023-09-25"])
+
+    days = [RUN_DATE, RUN_DATE + timedelta(days=1)]
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/forecasts").drop("product", "horizon"),
+        [*(("ALTO", day, TRUE_SALES[day]) for day in days), *(("QUIET", day, 0.0) for day in days)],
+    )
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_catches_up_and_stops(spark, company_dir, tmp_path, job):
+    options, n_rows = STREAMS[job]
+    write_parquet(tmp_path / "landing" / "0.parquet", FACTS, schemas.SALES_FACT)
+    folders = ["--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/live"]
+    main([job, *folders, *(word.format(inputs=company_dir) for word in options.split())])
+    assert spark.read.parquet(f"{tmp_path}/live/table").count() == n_rows
+
+
+def test_statement_lines_are_followed(spark, tmp_path):
+    lines = [(1, 7, RUN_DATE, 2, "A;B;C;1;2,5")]
+    write_parquet(tmp_path / "landing" / "0.parquet", lines, schemas.STATEMENT_LINES)
+    main(["follow-statements", "--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/live"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/live/table").select("projected"), [(2.5,)])
+
+
+def test_an_input_is_extracted_from_a_database_with_its_declared_types(spark, tmp_path):
+    database, facts = embedded_database(spark), facts_frame(spark, FACTS)
+    stored = facts.withColumn("qty", F.col("qty").cast("decimal(9, 2)"))
+    database.replace_rows(stored.toDF(*map(str.upper, facts.columns)), "facts")
+    extract = ["extract", "--url", database.url, "--output", str(tmp_path), "--into", "sales_fact"]
+
+    main([*extract, "--sql", "SELECT * FROM facts", "--split", "QTY", "0", "100"])
+    with pytest.raises(MissingColumnsError, match="date_text"):
+        main([*extract, "--sql", "SELECT qty FROM facts"])
+    assert_rows(Inputs(spark, str(tmp_path)).sales_fact, facts)
+
+
+def test_the_projection_is_published_to_a_database(spark, tmp_path):
+    database, options = embedded_database(spark), tmp_path / "options.json"
+    options.write_text(json.dumps({"batchsize": "1"}))
+    key = (RUN_DATE, "VL", "FIBRA", "VAREJO", None)
+    days = [(*key, False, 2.0, None), (*key, True, None, 3.5)]
+    write_parquet(tmp_path / "tables" / "projection" / "0.parquet", days, schemas.PROJECTION)
+
+    connection = ["--url", database.url, "--jdbc-options", str(options)]
+    main(["publish", *connection, "--input", str(tmp_path), "--table", "outlook"])
+    assert_rows(database.read_table(spark, "outlook"), [(*key, False, 2.0), (*key, True, 3.5)])

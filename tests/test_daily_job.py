@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from monthcast import schemas
 from monthcast.jobs.daily import DailyRun, Stage, run_daily_outlook
 from monthcast.periods import days_between
 from monthcast.plans import outlook
 from monthcast.plans.projection import outlook_by_segment
 from monthcast.queries import daily
-from monthcast.sources import schemas
 from monthcast.sources.delimited import read_export
 from monthcast.sources.inputs import Inputs, MissingColumnsError
 from tests.small_company import FACTS, HISTORY_START, NET_SHARE, RUN_DATE, true_sales

@@ -25,13 +25,22 @@ SHAPES = {
 }
 
 
-def estimated(series, refine):
+def fits(series, refine):
     values = [list(map(float, values)) for values in series]
     starts = [plain.first_cycles_start(days) if len(days) >= 14 else None for days in values]
     kind = pa.list_(pa.float64())
     return estimate_batch(pa.array(values, kind), pa.array(starts, kind), refine).to_pylist()
 
 
+def estimated(series, refine):
+    """Each series' ``[alpha, beta, gamma, level, trend, *season]``, with the start as its state."""
+
+    def flat(alpha, beta, gamma, start, **_):
+        return [alpha, beta, gamma, start["level"], start["trend"], *start["season"]]
+
+    return [fit and flat(**fit) for fit in fits(series, refine)]
+
+
 def test_the_grid_has_every_allowed_candidate_in_tie_break_order():
     assert list(map(tuple, GRID)) == sorted(plain.CANDIDATES)
     assert len(GRID) == 105
@@ -43,6 +52,16 @@ def test_grid_search_finds_the_best_candidate_and_keeps_the_start():
         assert result[3:] == pytest.approx(plain.first_cycles_start(values))
 
 
+@pytest.mark.parametrize("refine", [False, True])
+def test_the_final_state_is_exactly_that_of_a_replay(refine):
+    for values, fit in zip(SHAPES.values(), fits(SHAPES.values(), refine)):
+        weights, start = (fit["alpha"], fit["beta"], fit["gamma"]), fit["start"]
+        replay = plain.run(values, weights, [start["level"], start["trend"], *start["season"]])
+        assert (fit["level"], fit["trend"]) == (replay.level, replay.trend)
+        assert fit["season"] == np.roll(replay.season, -len(values)).tolist()
+        assert fit["sse"] == pytest.approx(replay.sse, rel=1e-12)
+
+
 def test_ties_go_to_the_smallest_weights():
     (result,) = estimated([line_plus_pattern(28)], refine=False)
     assert result[:3] == [0.1, 0.0, 0.0]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from monthcast import periods
 from monthcast.functions import dates, labels, measures, rules, text
 from monthcast.functions.columns import exact_column
+from monthcast.queries.settings import Settings
 from tests.support import assert_rows, frame, rows_of
 
 few_examples = settings(max_examples=5, deadline=None, database=None)
@@ -116,6 +117,15 @@ def test_month_ranges():
         periods.days_of("2023-10")
 
 
+def test_the_periods_of_a_run_reach_back_across_a_year_end():
+    settings = Settings(date(2024, 4, 30))
+    assert (settings.open_month, settings.previous_month) == ("202404", "202403")
+    assert settings.study_months == ("202307", "202402")
+    assert settings.closed_months == periods.months_between("202307", "202403")
+    assert (settings.holdout_start, settings.holdout_days) == (date(2024, 2, 1), 29)
+    assert settings.segment_history_start == date(2023, 12, 1)
+
+
 def test_thousands_labels(spark):
     cases = {1234567.5: "1.234.568", 2.5: "2", 3.5: "4", 0.0: "0", -0.4: "-0", -1000.0: "-1.000"}
     assert_maps(spark, labels.thousands_label, cases | {None: None}, "double")

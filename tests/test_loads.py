@@ -6,8 +6,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from monthcast import schemas
 from monthcast.jobs import exports, loads
-from monthcast.sources import schemas
 from monthcast.sources.database import Database, embedded_database
 from monthcast.sources.inputs import Inputs
 from monthcast.sources.merges import accumulate, upsert

@@ -4,10 +4,10 @@ from datetime import date
 
 import pytest
 
+from monthcast import schemas
 from monthcast.operators import segments
 from monthcast.operators.joins import join_null_safe
 from monthcast.plans import deflators, sales
-from monthcast.sources import schemas
 from tests.support import assert_rows, fact, facts_frame, frame
 
 CHANNELS = [

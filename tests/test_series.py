@@ -118,6 +118,22 @@ def test_an_even_period_halves_the_outermost_days(spark, period):
     np.testing.assert_allclose(found, np.c_[trend, seasonal], atol=1e-9)
 
 
+@pytest.mark.parametrize("period", [3, 4, 7, 30])
+def test_every_length_decomposes_like_a_plain_moving_average(spark, period):
+    values, half = np.random.default_rng(9).normal(30, 9, 3 * period + 1), period // 2
+    weights = np.ones(period) if period % 2 else np.r_[0.5, np.ones(period - 1), 0.5]
+    lengths = {str(length): values[:length] for length in range(2 * period, 3 * period + 2)}
+    expected = []
+    for key, own in lengths.items():
+        trend = np.pad(np.convolve(own, weights / period, "valid"), half, constant_values=np.nan)
+        means = np.array([np.nanmean((own - trend)[phase::period]) for phase in range(period)])
+        residual = own - trend - np.resize(means - means.mean(), len(own))
+        expected += [(key, day(n + 1), float(residual[n])) for n in range(half, len(own) - half)]
+
+    result = decomposition.decompose(series_frame(spark, day(1), **lengths), ["key"], period)
+    assert_rows(result.select("key", "sale_date", "residual").dropna(), expected)
+
+
 def test_strength_is_one_for_a_pure_season_and_null_for_a_line(spark):
     days = series_frame(spark, day(1), weekly=line_plus_pattern(30), line=range(30))
     strength = decomposition.seasonal_strength(days, ["key"], [7, 30])

@@ -104,6 +104,21 @@ def test_saved_models_advance_like_one_pass_however_the_days_come(spark, tmp_pat
     assert_rows(store.forecast(3), [("a", day(45 + h), h, expected.forecast(h)) for h in (1, 2, 3)])
 
 
+def test_a_half_stored_batch_is_completed_and_a_new_fit_starts_afresh(spark, tmp_path):
+    days = series_frame(spark, FIRST_DAY, a=NOISY[:23], b=NOISY[:23])
+    fitted = smoothing.fit_models(packed(spark, a=NOISY[:20], b=NOISY[:20]), WEIGHTS)
+    store = ModelStore(spark, str(tmp_path), ["key"])
+    store.save(fitted)
+    store.advance(days.where("key = 'a'"))
+
+    errors = plain.run(NOISY, astuple(WEIGHTS)).errors
+    expected = [(key, day(n), errors[n - 1]) for key in "ab" for n in (21, 22, 23)]
+    assert_rows(store.advance(days).select("key", "sale_date", "error"), expected)
+    store.save(fitted)
+    assert store.daily_errors().isEmpty()
+    assert_rows(store.load().select("last_date"), [(day(20),)] * 2)
+
+
 def test_held_out_days_never_change_a_forecast(spark):
     series = packed(
         spark, a=NOISY, b=[*NOISY[:30], 900.0, -900.0], ends_before=NOISY[:30], single=[1.0]

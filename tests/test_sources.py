@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from monthcast.sources import delimited, schemas, tables
+from monthcast import schemas
+from monthcast.sources import delimited, tables
 from monthcast.sources.actions import run_together
 from monthcast.sources.database import ReadSplit, embedded_database
 from monthcast.sources.folders import work_folder

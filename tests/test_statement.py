@@ -7,9 +7,9 @@ from datetime import date
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from monthcast import schemas
 from monthcast.jobs.statement import run_statement_report
 from monthcast.operators.statement_lines import judge_lines
-from monthcast.sources import schemas
 from tests.support import assert_rows, frame
 
 DAY = date(2023, 10, 16)

@@ -7,9 +7,10 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from monthcast import schemas
 from monthcast.operators.smoothing import Weights
-from monthcast.sources import schemas
 from monthcast.streaming import facts, statements
+from monthcast.streaming.history import record_batch
 from monthcast.streaming.job import read_arriving
 from tests import plain_smoothing as plain
 from tests.small_company import BRANCH_OUTLOOK, CHANNELS, REGIONS
@@ -126,6 +127,15 @@ def test_late_facts_refit_their_series_and_leave_no_outdated_forecast(feed):
     assert_rows(feed.run_with_failure(job, first, second), expected)
 
 
+def test_a_history_counts_repeated_batches_once_in_a_bounded_number_of_folders(spark, tmp_path):
+    for batch_id in range(6):
+        rows = frame(spark, [("a", DAY, 10.0**batch_id)], "key string, sale_date date, qty double")
+        for _ in range(2):
+            _, history = record_batch(rows, ["key"], str(tmp_path), batch_id, compact_every=2)
+        assert sum(row.qty for row in history.collect()) == float("1" * (batch_id + 1))
+    assert len(list(tmp_path.iterdir())) == 4
+
+
 def test_each_statement_line_is_taken_in_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, schemas.STATEMENT_LINES)
     texts = ["header", "A;B;C;1;2,5", "broken", "", "A;B;C;1;2,5", "A;B;C;x;1"]
