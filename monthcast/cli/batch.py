@@ -32,6 +32,7 @@ commands = Commands("--input", "--output")
     "--train-on-proforma",
     "--last-stage",
     "--resume",
+    "--rescan-from",
 )
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Run the daily job, from raw facts to the published outlook report."""
@@ -45,6 +46,7 @@ def daily(spark: SparkSession, args: Namespace) -> None:
         train_on_proforma=args.train_on_proforma,
         last_stage=Stage(args.last_stage),
         resume=args.resume,
+        rescan_from=args.rescan_from,
     )
 
 
@@ -71,11 +73,11 @@ def fit(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@commands.add("--run-date", "--since", "--horizon")
+@commands.add("--run-date", "--horizon")
 def advance(spark: SparkSession, args: Namespace) -> None:
     """Run the saved models over the days closed since, and store their new forecast."""
     facts = Inputs(spark, args.input).sales_fact
-    advance_municipal_models(facts, args.output, args.since, args.run_date, args.horizon)
+    advance_municipal_models(facts, args.output, args.run_date, args.horizon)
 
 
 @commands.add("--run-date")

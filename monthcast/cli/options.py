@@ -38,7 +38,6 @@ OPTIONS = {
     "--run-date": {**_DAY, "default": date.today(), "help": "today unless given"},
     "--run-dates": {**_DAY, "nargs": 2, "help": "first and last run date"},
     "--history-start": {**_DAY, "help": "first day that the forecasts train on"},
-    "--since": {**_DAY, "help": "first day to read; no later than the first that a model lacks"},
     "--cutoff": {**_DAY, "help": "first held-out day"},
     "--month": {**_MONTH, "help": "booking month"},
     "--months": {**_MONTH, "nargs": 2, "help": "first and last booking month"},
@@ -56,6 +55,7 @@ OPTIONS = {
     # Reruns
     "--batch-id": {"help": "name under which the batch counts once"},
     "--resume": {**_SWITCH, "help": "reuse the scan of the facts from a run that stopped"},
+    "--rescan-from": {**_MONTH, "default": None, "help": "take earlier months from the last run"},
     "--last-stage": {
         "choices": [stage.value for stage in Stage],
         "default": Stage.LEGACY_SYNC.value,

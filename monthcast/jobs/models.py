@@ -104,12 +104,15 @@ def refit_municipal_models(
 
 
 def advance_municipal_models(
-    facts: DataFrame, folder: str, since: date, run_date: date, horizon: int
+    facts: DataFrame, folder: str, run_date: date, horizon: int
 ) -> DataFrame:
     """Bring the saved ``models`` up to the last closed day, and replace ``forecasts``.
 
-    This is the cheap daily step between refits. New series and late facts wait for the next one.
+    This is the daily step between refits, and ``facts`` need hold only the days that the models
+    lack. New series, and late facts for days that a model has seen, wait for the next refit.
     """
     store = ModelStore(facts.sparkSession, f"{folder}/models", MUNICIPAL_SERIES)
-    store.advance(municipal_sales(facts, since), through=RunCalendar(run_date).last_closed_day)
+    closed = RunCalendar(run_date).last_closed_day
+    (oldest_state,) = store.load().agg(F.min("last_date")).first()
+    store.advance(municipal_sales(facts, oldest_state or closed), through=closed)
     return replace_table(store.forecast(horizon), f"{folder}/forecasts")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthcast.functions.columns import evaluated_once
@@ -89,22 +89,22 @@ def _phase_means(period: int) -> str:
 
 def seasonal_strength(rows: DataFrame, keys: Sequence[str], periods: Sequence[int]) -> DataFrame:
     """The share of each series' detrended variance that a season of each period explains."""
-    per_period = (
-        F.struct(
+
+    def variances(period: int) -> Column:
+        residual = F.col(f"residual_{period}")
+        return F.struct(
             F.lit(period).alias("period_days"),
             F.count(residual).cast("int").alias("n_days"),
             F.var_pop(residual).alias("residual_variance"),
             F.var_pop(F.col(f"seasonal_{period}") + residual).alias("detrended_variance"),
         )
-        for period in periods
-        for residual in [F.col(f"residual_{period}")]
-    )
+
     detrended = F.col("detrended_variance")
     explained = F.greatest(1 - F.try_divide("residual_variance", detrended), F.lit(0.0))
     return (
         decompose_each(rows, keys, periods)
         .groupBy(*keys)
-        .agg(F.array(*per_period).alias("periods"))
+        .agg(F.array(*map(variances, periods)).alias("periods"))
         .select(*keys, F.inline_outer("periods"))
         .where(F.col("n_days") > 0)
         .withColumn("strength", F.when(detrended >= _FLAT_VARIANCE, explained))

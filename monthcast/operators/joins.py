@@ -1,11 +1,11 @@
-"""Lookups, and lining up tables whose keys may be null."""
+"""Lookups, and lining up, stacking and picking from tables whose keys may be null."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 1024 * 1024
@@ -34,8 +34,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*twins.values())
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], *versions: str) -> DataFrame:
-    """Each key's row with the greatest values in the ``versions`` columns, null being the least."""
+def newest_per_key(rows: DataFrame, keys: Sequence[str], *versions: Column | str) -> DataFrame:
+    """Each key's row with the greatest ``versions``, null being the least.
+
+    Every task picks its own newest rows before the shuffle, so a key may have any number of them.
+    """
     age = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, versions)))
     return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthcast.functions.measures import total
+from monthcast.functions.measures import array_total, total
 from monthcast.functions.rules import filled
 
 
@@ -95,6 +95,12 @@ def unpack_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return days.select(*keys, F.date_add("first_date", "offset").alias("sale_date"), "qty")
 
 
+def total_since(first_day: Column) -> Column:
+    """The sum of a packed series from a day on."""
+    n_earlier = F.greatest(F.datediff(first_day, "first_date"), F.lit(0))
+    return array_total(F.slice("values", n_earlier + 1, F.size("values")))
+
+
 def hold_out(series: DataFrame, cutoff: date) -> DataFrame:
     """Cut packed series at a date: ``values`` keeps the days before it, ``held_out`` the rest."""
     n_before = F.greatest(F.datediff(F.lit(cutoff), "first_date"), F.lit(0))

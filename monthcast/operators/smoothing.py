@@ -188,6 +188,23 @@ def forecast_total(horizon: Column) -> Column:
     return F.when(F.col("status") == FITTED, array_total(days))
 
 
+def forecast_total_deviation(horizon: Column) -> Column:
+    """The standard deviation of the error in ``forecast_total``, for independent daily errors.
+
+    A day's error counts once by itself, and again on each later day through its corrections to
+    the level, the trend and, whole periods later, the season.
+    """
+
+    def squared_effect(days_left: Column) -> Column:
+        later = days_left - 1
+        through_line = F.col("alpha") * later * (1 + F.col("beta") * days_left / 2)
+        through_season = F.col("gamma") * F.floor(later / F.size("season"))
+        return F.pow(1 + through_line + through_season, 2)
+
+    effects = array_total(F.transform(_one_to(horizon), squared_effect))
+    return F.sqrt(F.col("sse") / F.col("n_obs") * effects)
+
+
 def _one_to(last: Column) -> Column:
     """``[1, ..., last]``, empty for 0, where ``sequence`` alone would count down."""
     return F.array_remove(F.sequence(F.lit(0), last), 0)

@@ -5,20 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.codes import SALES, SEGMENT
-from monthcast.functions.dates import (
-    calendar_columns,
-    month_key,
-    week_of_month,
-    weekday_number,
-)
+from monthcast.functions.dates import month_key, week_of_month, weekday_number
 from monthcast.functions.measures import or_zero, total
 from monthcast.functions.rules import filled, has_indicator
 from monthcast.functions.text import clean_category
-from monthcast.operators.cleaning import prepare_facts, with_sale_date
+from monthcast.operators.cleaning import with_sale_date
 from monthcast.operators.joins import overlay
 from monthcast.plans.sales import history_since
 
@@ -26,11 +21,6 @@ from monthcast.plans.sales import history_since
 _QUANTILE_ACCURACY = 2000
 
 
-def days_late() -> Column:
-    """Calendar days from a dated fact's business day to its arrival."""
-    return F.datediff(F.to_date("loaded_at"), "sale_date")
-
-
 def lookup_audit(facts: DataFrame, channel_map: DataFrame, region_map: DataFrame) -> DataFrame:
     """Judge every channel and territory as unmapped, repeated, unused or ok.
 
@@ -78,31 +68,6 @@ def date_text_audit(facts: DataFrame) -> DataFrame:
     )
 
 
-def late_arrival_profile(facts: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """How many days the facts of a period took to arrive, and the share in by each lag."""
-    indicator = Window.partitionBy("indicator")
-    arrived = F.sum("n_rows").over(indicator.orderBy("lag_days"))
-    spellings = (
-        facts.where(filled("indicator"))
-        .groupBy("indicator", "date_text", F.to_date("loaded_at").alias("loaded_at"))
-        .agg(F.count("*").alias("n_rows"), F.sum("qty").alias("qty"))
-    )
-    return (
-        prepare_facts(spellings)
-        .where(F.col("sale_date").between(first_day, last_day))
-        .groupBy("indicator", days_late().alias("lag_days"))
-        .agg(F.sum("n_rows").alias("n_rows"), total("qty").alias("qty"))
-        .withColumn("arrived_share", arrived / F.sum("n_rows").over(indicator))
-    )
-
-
-def load_calendar(facts: DataFrame) -> DataFrame:
-    """The run calendar of every day on which facts were loaded, with their number."""
-    load_days = facts.groupBy(F.to_date("loaded_at").alias("run_date"))
-    counted = load_days.agg(F.count("*").alias("n_facts"))
-    return counted.withColumns(calendar_columns(F.col("run_date")))
-
-
 def proforma_gap(proforma: DataFrame, sales: DataFrame, start: date) -> DataFrame:
     """Compare the supplied adjusted history with ``segment_sales``, by day and segment."""
     columns = ["sale_date", "indicator", *SEGMENT, "qty"]

@@ -83,6 +83,13 @@ def newest_revisions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return newest_per_key(revisions(rows, keys), keys, "updated_at")
 
 
+def published_outlook(branch_outlook: DataFrame, month: str) -> DataFrame:
+    """What each branch last said it would sell in a month, per indicator and product."""
+    published = branch_rows(branch_outlook, month).where(filled("updated_at"))
+    newest = newest_revisions(published, BRANCH_PRODUCT)
+    return newest.select(*BRANCH_PRODUCT, or_zero("qty").alias("outlook_qty"))
+
+
 def month_totals(daily_outlook: DataFrame, month: str) -> DataFrame:
     """A daily outlook's sales and net sales within one month, per business line."""
     days = days_of(month)

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthcast.codes import MUNICIPAL_SERIES, NET_SALES, SALES, SEGMENT
+from monthcast.codes import NET_SALES, SALES, SEGMENT
 from monthcast.functions.dates import days_to_month_end, week_of_month
-from monthcast.functions.measures import array_total, or_zero, total
-from monthcast.functions.rules import booked_in, filled, has_indicator
+from monthcast.functions.measures import total
+from monthcast.functions.rules import has_indicator
 from monthcast.operators import smoothing
-from monthcast.operators.cleaning import clean_categories, sum_by_sale_date
+from monthcast.operators.cleaning import sum_by_sale_date
 from monthcast.operators.joins import join_null_safe
-from monthcast.operators.segments import complete_grid, listed_segments, restrict_to_grid
-from monthcast.operators.series import daily_totals, pack_series
+from monthcast.operators.segments import (
+    all_slices,
+    complete_grid,
+    listed_segments,
+    restrict_to_grid,
+)
+from monthcast.operators.series import daily_totals, pack_series, total_since
 from monthcast.operators.smoothing import FITTED, TOO_SHORT, Search, Weights
 from monthcast.periods import RunCalendar, month_of
 from monthcast.plans.deflators import with_deflator
@@ -41,6 +46,21 @@ def segment_models(
     return smoothing.fit_models(series, method).withColumn("indicator", F.lit(SALES))
 
 
+def slice_forecasts(
+    history: DataFrame, run_date: date, start: date, method: Weights | Search = Search.GRID
+) -> DataFrame:
+    """Forecast the sales of every slice to month end, with each key chosen or open and null.
+
+    A wide slice, such as all of one product, is less noisy than its segments. Its own forecast
+    is therefore a check on the sum of theirs, and also covers what sells outside the grid.
+    """
+    calendar = RunCalendar(run_date)
+    slices = all_slices(history_since(history, start).where(has_indicator(SALES)), SEGMENT)
+    series = pack_series(slices, SEGMENT, through=F.lit(calendar.last_closed_day))
+    days = smoothing.forecast(smoothing.fit_models(series, method), calendar.days_remaining)
+    return days.select(*SEGMENT, "sale_date", "forecast_qty")
+
+
 def skipped_segments(models: DataFrame, grid: DataFrame) -> DataFrame:
     """The grid segments that get no forecast, with the reason as ``status``."""
     return (
@@ -179,7 +199,7 @@ def replay_run_dates(
     )
     # What a run did not know yet has lost its date, so it counts in no series.
     series = pack_series(days, keys, through=closed_day, keep=["final_qty"])
-    series = series.withColumn("known_qty", _total_since(month_start))
+    series = series.withColumn("known_qty", total_since(month_start))
     return (
         smoothing.fit_models(series, method)
         .where(F.col("status") == FITTED)
@@ -187,86 +207,3 @@ def replay_run_dates(
         .withColumn("error", F.col("final_qty") - F.col("known_qty") - F.col("forecast_qty"))
         .select(*keys, "known_qty", "forecast_qty", "final_qty", "error")
     )
-
-
-def _total_since(first_day: Column) -> Column:
-    """The sum of a packed series from a day on."""
-    n_earlier = F.greatest(F.datediff(first_day, "first_date"), F.lit(0))
-    return array_total(F.slice("values", n_earlier + 1, F.size("values")))
-
-
-def municipal_landing(
-    sales: DataFrame, run_date: date, method: Weights | Search = Search.LEAST_SQUARES
-) -> DataFrame:
-    """Where each series of ``municipal_sales`` ends the month: sales so far plus its forecast."""
-    calendar = RunCalendar(run_date)
-    series = pack_series(sales, MUNICIPAL_SERIES, through=F.lit(calendar.last_closed_day))
-    so_far = _total_since(F.lit(calendar.month_start))
-    return (
-        smoothing.fit_models(series.withColumn("actual_qty", so_far), method)
-        .withColumn("forecast_qty", smoothing.forecast_total(F.lit(calendar.days_remaining)))
-        .select(
-            *MUNICIPAL_SERIES,
-            "status",
-            "n_obs",
-            "actual_qty",
-            "forecast_qty",
-            (F.col("actual_qty") + or_zero("forecast_qty")).alias("landing_qty"),
-            *smoothing.WEIGHTS,
-            "sse",
-        )
-    )
-
-
-def hierarchy_gap(
-    sales: DataFrame, run_date: date, method: Weights | Search = Search.GRID
-) -> DataFrame:
-    """Each product's own forecast to month end, beside the sum of its municipalities' forecasts.
-
-    A product's total is one more series, without a municipality, so one fit serves both levels.
-    """
-    calendar = RunCalendar(run_date)
-    both_levels = sales.withColumn("municipality", F.explode(F.array("municipality", F.lit(None))))
-    series = pack_series(both_levels, MUNICIPAL_SERIES, through=F.lit(calendar.last_closed_day))
-    is_direct = F.col("municipality").isNull()
-    return (
-        smoothing.forecast(smoothing.fit_models(series, method), calendar.days_remaining)
-        .groupBy("product", "sale_date")
-        .agg(
-            F.count("municipality").alias("n_series"),
-            F.sum(F.when(is_direct, F.col("forecast_qty"))).alias("direct_qty"),
-            total(F.when(~is_direct, F.col("forecast_qty"))).alias("bottom_up_qty"),
-        )
-        .withColumn("gap", F.col("bottom_up_qty") - F.col("direct_qty"))
-    )
-
-
-def split_to_branches(
-    daily_outlook: DataFrame, owned: DataFrame, run_date: date, weight_month: str
-) -> DataFrame:
-    """Share each segment's remaining sales outlook out by its territories' sales in one month.
-
-    Only territories that sold take part. A segment without any keeps its remainder whole, under
-    a null territory, so nothing is lost.
-    """
-    days_left = F.col("sale_date").between(run_date, RunCalendar(run_date).month_end)
-    remainders = (
-        clean_categories(daily_outlook)
-        .where(has_indicator(SALES) & days_left & filled(*SEGMENT))
-        .groupBy(*SEGMENT)
-        .agg(total("final_qty").alias("remainder"))
-    )
-    shares = (
-        owned.where(booked_in(weight_month) & has_indicator(SALES) & filled("territory"))
-        .groupBy(*SEGMENT, "territory")
-        .agg(total("qty").alias("weight"))
-        .where(F.col("weight") > 0)
-        .withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy(*SEGMENT)))
-    )
-    share = F.coalesce("share", F.lit(1.0))
-    return remainders.join(shares, list(SEGMENT), "left").select(
-        *SEGMENT,
-        "territory",
-        share.alias("share"),
-        (share * F.col("remainder")).alias("allocated_qty"),
-    )

@@ -10,8 +10,7 @@ from monthcast.functions.rules import is_acquisition
 from monthcast.operators import profiling
 from monthcast.operators.cleaning import clean_categories, with_sale_date
 from monthcast.operators.segments import assign_management_group
-from monthcast.periods import days_of
-from monthcast.plans import audits, sales
+from monthcast.plans import arrivals, audits, sales
 from monthcast.queries.common import municipal_sales, segment_sales
 from monthcast.queries.settings import DEFAULTS, Settings
 from monthcast.sources.inputs import Inputs
@@ -82,13 +81,20 @@ def late_arrival_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many days facts take to arrive, over months old enough to be complete."""
-    facts, last_day = Inputs(spark, data_dir).sales_fact, days_of(settings.settled_month)[-1]
-    return audits.late_arrival_profile(facts, settings.municipal_history_start, last_day)
+    return arrivals.late_arrival_profile(Inputs(spark, data_dir).sales_fact, *settings.settled_days)
+
+
+def late_fact_nowcast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What each closed day of the month is likely to add up to once its late facts are in."""
+    facts = Inputs(spark, data_dir).sales_fact
+    return arrivals.nowcast(facts, settings.run_date, *settings.settled_days)
 
 
 def run_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and date keys that a run on each load day works with."""
-    return audits.load_calendar(Inputs(spark, data_dir).sales_fact)
+    return arrivals.load_calendar(Inputs(spark, data_dir).sales_fact)
 
 
 def approx_fact_profile(spark: SparkSession, data_dir: str) -> DataFrame:

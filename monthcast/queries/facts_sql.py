@@ -125,6 +125,31 @@ SELECT *, sum(n_rows) OVER (PARTITION BY indicator ORDER BY lag_days)
 FROM lags""",
 )
 
+LATE_FACT_NOWCAST = statement(
+    FACTS,
+    """
+known AS (
+    SELECT indicator, product, sale_date, loaded_at::DATE - sale_date AS lag, qty FROM facts
+    WHERE indicator IS NOT NULL AND product IS NOT NULL AND loaded_at < DATE '2023-10-17'
+),
+complete AS (FROM known WHERE sale_date BETWEEN DATE '2023-01-01' AND DATE '2023-08-31'),
+open_days AS (
+    SELECT indicator, product, sale_date, coalesce(sum(qty), 0) AS known_qty FROM known
+    WHERE sale_date BETWEEN DATE '2023-10-01' AND DATE '2023-10-15' GROUP BY ALL
+),
+shares AS (
+    SELECT *, (
+        SELECT coalesce(sum(if(lag <= DATE '2023-10-16' - o.sale_date, qty, 0)), 0)
+               / nullif(sum(qty), 0)
+        FROM complete c WHERE c.indicator = o.indicator AND c.product = o.product
+    ) AS arrived_share
+    FROM open_days o
+)""",
+    select="""
+SELECT *, if(arrived_share > 0, known_qty / arrived_share, known_qty) AS expected_qty
+FROM shares""",
+)
+
 RUN_CALENDAR = """
 SELECT *, run_date - 1 AS reference_date, last_day(reference_date) AS month_end,
        (month_end - reference_date)::INT AS days_remaining,

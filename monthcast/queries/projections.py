@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthcast.codes import MUNICIPAL_SERIES
 from monthcast.jobs.projections import backfill_run_dates, project_as_of
 from monthcast.periods import days_of
-from monthcast.plans import deflators, projection
+from monthcast.plans import deflators, landing, projection
 from monthcast.plans.sales import owned_acquisitions
 from monthcast.queries.common import municipal_sales, segment_sales
 from monthcast.queries.settings import DEFAULTS, Settings
@@ -24,6 +25,14 @@ def segment_coverage(
     )
 
 
+def segment_slice_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The rest of the month for every slice of the adjusted history, each fitted by itself."""
+    history = Inputs(spark, data_dir).proforma_base
+    return projection.slice_forecasts(history, settings.run_date, settings.segment_history_start)
+
+
 def month_end_projection_as_of(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -49,14 +58,32 @@ def municipality_month_landing(
 ) -> DataFrame:
     """Where each municipality and product ends the month: sales so far plus a forecast."""
     sales = municipal_sales(spark, data_dir, settings)
-    return projection.municipal_landing(sales, settings.run_date)
+    return landing.municipal_landing(sales, settings.run_date)
+
+
+def municipality_landing_range(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The range in which each municipality and product should end the month nine times in ten."""
+    sales = municipal_sales(spark, data_dir, settings)
+    return landing.landing_range(sales, MUNICIPAL_SERIES, settings.run_date)
+
+
+def branch_outlook_risk(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Which branches have published an outlook that their own daily sales don't support."""
+    inputs = Inputs(spark, data_dir)
+    return landing.branch_risk(
+        inputs.branch_outlook, inputs.sales_fact, settings.run_date, settings.segment_history_start
+    )
 
 
 def forecast_hierarchy_gap(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each product's direct forecast beside the sum of its municipalities' forecasts."""
-    return projection.hierarchy_gap(municipal_sales(spark, data_dir, settings), settings.run_date)
+    return landing.hierarchy_gap(municipal_sales(spark, data_dir, settings), settings.run_date)
 
 
 def forecast_split_to_branches(
@@ -65,7 +92,7 @@ def forecast_split_to_branches(
     """Each segment's remaining outlook, shared out by its territories' sales of last month."""
     inputs = Inputs(spark, data_dir)
     owned = owned_acquisitions(inputs.sales_fact, inputs.channel_map, inputs.region_map)
-    return projection.split_to_branches(
+    return landing.split_to_branches(
         inputs.daily_outlook, owned, settings.run_date, settings.previous_month
     )
 

@@ -2,6 +2,8 @@
 
 from monthcast.queries.common_sql import (
     ACQUISITION,
+    BRANCHES,
+    FACTS,
     FIXED_WEIGHTS,
     GRID,
     GRID_WEIGHTS,
@@ -16,6 +18,7 @@ from monthcast.queries.common_sql import (
     statement,
 )
 from monthcast.queries.daily_sql import deflators_of
+from monthcast.queries.series_sql import SLICES
 
 _SEGMENT = "product, unit, mgmt_group"
 
@@ -90,6 +93,70 @@ SELECT *, final_qty - known_qty - forecast_qty AS error
 FROM so_far JOIN ahead USING (run_date, {_SEGMENT}) JOIN outcomes USING ({_SEGMENT})""",
 )
 
+SEGMENT_SLICE_FORECAST = statement(
+    SLICES,
+    gap_free("series", "slices", _SEGMENT, through="DATE '2023-10-15'"),
+    smoothed("series", _SEGMENT, GRID_WEIGHTS),
+    forecasts("16"),
+    select=f"SELECT {_SEGMENT}, sale_date, forecast_qty FROM forecasts",
+)
+
+
+def _landing_ranges(source: str, keys: str) -> str:
+    """The table ``ranges``, at 90%. ``effect`` is what an error adds up to in ``horizon`` days."""
+    return f"""{gap_free("series", source, keys, through="DATE '2023-10-15'")},
+{smoothed("series", keys, GRID_WEIGHTS)},
+{forecasts("16")},
+effects AS (
+    SELECT *, sum(if(horizon = 1, 1, alpha * (1 + (horizon - 1) * beta)
+                                     + if(horizon % 7 = 1, gamma, 0)))
+              OVER (PARTITION BY id ORDER BY horizon) AS effect
+    FROM forecasts
+),
+margins AS (
+    SELECT {keys}, max(list_sum(y[greatest(n_obs - 14, 1):])) AS actual_qty,
+           sum(forecast_qty) AS ahead,
+           1.6448536269514722 * sqrt(sum(effect * effect * sse / n_obs)) AS margin
+    FROM effects GROUP BY {keys}
+),
+ranges AS (
+    SELECT {keys}, actual_qty, ahead AS forecast_qty, actual_qty + ahead AS landing_qty,
+           landing_qty - margin AS low_qty, landing_qty + margin AS high_qty
+    FROM margins
+)"""
+
+
+MUNICIPALITY_LANDING_RANGE = statement(
+    MUNICIPAL_SALES,
+    _landing_ranges("municipal_sales", "municipality, product"),
+    select="FROM ranges",
+)
+
+_COUNTED = """indicator IN ('VL', 'VLL') AND detail <> 'MIG BASE'
+      AND product IS NOT NULL AND territory IS NOT NULL"""
+
+BRANCH_OUTLOOK_RISK = statement(
+    FACTS,
+    BRANCHES,
+    f"""
+sold AS (FROM facts WHERE sale_date >= DATE '2023-06-01' AND {_COUNTED}),
+latest AS (
+    FROM branches WHERE year_month = '202310' AND {_COUNTED}
+    QUALIFY updated_at = max(updated_at) OVER (PARTITION BY indicator, product, territory)
+),
+published AS (
+    SELECT indicator, product, territory, coalesce(sum(qty), 0) AS outlook_qty
+    FROM latest GROUP BY ALL
+)""",
+    _landing_ranges("sold", "indicator, product, territory"),
+    select="""
+SELECT *, CASE WHEN outlook_qty BETWEEN round(low_qty, 6) AND round(high_qty, 6) THEN 'plausible'
+               WHEN outlook_qty > landing_qty THEN 'too_high'
+               WHEN outlook_qty < landing_qty THEN 'too_low'
+               ELSE 'no_forecast' END AS verdict
+FROM published LEFT JOIN ranges USING (indicator, product, territory)""",
+)
+
 FORECAST_HIERARCHY_GAP = statement(
     MUNICIPAL_SALES,
     """

@@ -53,16 +53,17 @@ SELECT calendar.*, coalesce(qty, 0) AS qty, coalesce(n_days_seen, 0)::INT AS n_d
 FROM calendar LEFT JOIN months USING (municipality, product, indicator, month_start)""",
 )
 
-SEGMENT_SLICE_SERIES = statement(
-    HISTORY,
-    """
+SLICES = f"""{HISTORY},
 slices AS (
     SELECT product, unit, mgmt_group, sale_date, sum(qty) AS qty FROM history WHERE indicator = 'VL'
     GROUP BY sale_date, CUBE (product, unit, mgmt_group)
     HAVING (product IS NOT NULL OR grouping(product) = 1)
        AND (unit IS NOT NULL OR grouping(unit) = 1)
        AND (mgmt_group IS NOT NULL OR grouping(mgmt_group) = 1)
-)""",
+)"""
+
+SEGMENT_SLICE_SERIES = statement(
+    SLICES,
     gap_free("series", "slices", "product, unit, mgmt_group"),
     select="SELECT * EXCLUDE (t, n) FROM series",
 )

@@ -49,6 +49,11 @@ class Settings:
         """The first and last booking month of the model study."""
         return self.month(self.municipal_history_months), self.settled_month
 
+    @property
+    def settled_days(self) -> tuple[date, date]:
+        """The first and last day of the study months."""
+        return self.municipal_history_start, days_of(self.settled_month)[-1]
+
     @property
     def segment_history_start(self) -> date:
         return months_before(self.run_date, self.segment_history_months)

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from contextlib import closing
-from datetime import date
+from datetime import date, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -70,6 +70,16 @@ def dated(path: str, run_date: date) -> str:
     return f"{path}_{run_date:%Y%m%d}"
 
 
+def latest_edition(spark: SparkSession, path: str, before: date) -> date | None:
+    """The last run date before this one for which a ``dated`` table is complete, if any."""
+    parent, _, name = path.rpartition("/")
+    edition = re.compile(rf"{re.escape(name)}_([0-9]{{8}})")
+    matches = filter(None, map(edition.fullmatch, list_names(spark, parent)))
+    days = sorted((datetime.strptime(match[1], "%Y%m%d").date() for match in matches), reverse=True)
+    complete = (day for day in days if day < before and is_complete(spark, dated(path, day)))
+    return next(complete, None)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder for the outputs of one run, under ``spark.checkpoint.dir``.
 

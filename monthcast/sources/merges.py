@@ -54,15 +54,13 @@ def upsert(
     """
     spark = changes.sparkSession
     changes = changes.withColumn(PARTITION, partition)
+    precedence = [version, "is_stored"] if version else [~F.col("is_stored")]
 
     def winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        first, second = (incoming, stored) if version else (stored, incoming)
-        candidates = first.withColumn("wins_tie", F.lit(False)).unionByName(
-            second.withColumn("wins_tie", F.lit(True))
-        )
-        return newest_per_key(candidates, keys, *versions, "wins_tie").drop("wins_tie")
+        old = stored.withColumn("is_stored", F.lit(True))
+        new = incoming.withColumn("is_stored", F.lit(False))
+        return newest_per_key(old.unionByName(new), keys, *precedence).drop("is_stored")
 
-    versions = [version] if version else []
     if not exists(spark, path):
         return _create(winners(changes.limit(0), changes), path)
     stored = _open(spark, path, changes.schema)

@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from monthcast.codes import MUNICIPAL_SERIES
 from monthcast.functions.dates import hour_start
-from monthcast.functions.measures import or_zero, total
-from monthcast.functions.rules import booked_in, filled
+from monthcast.functions.measures import total
+from monthcast.functions.rules import booked_in
 from monthcast.operators import smoothing
 from monthcast.operators.cleaning import clean_categories, prepare_facts, with_sale_date
 from monthcast.operators.joins import broadcast_if_small
 from monthcast.operators.series import pack_series
 from monthcast.operators.smoothing import Search, Weights
 from monthcast.plans import dashboard
-from monthcast.plans.audits import days_late
-from monthcast.plans.outlook import BRANCH_PRODUCT, branch_rows, newest_revisions
+from monthcast.plans.arrivals import days_late
+from monthcast.plans.outlook import BRANCH_PRODUCT, branch_rows, published_outlook
 from monthcast.plans.sales import SEGMENT_DAY, municipal_sales, owned_acquisitions
 from monthcast.sources.merges import hash_bucket, upsert
 from monthcast.sources.tables import replace_table
@@ -67,11 +67,7 @@ def branch_attainment(
 
     The outlook is summed and stored once, when the job is built, and not again for each batch.
     """
-    published = branch_rows(branch_outlook, month).where(filled("updated_at"))
-    newest = newest_revisions(published, BRANCH_PRODUCT)
-    targets = replace_table(
-        newest.select(*BRANCH_PRODUCT, or_zero("qty").alias("outlook_qty")), f"{folder}/targets"
-    )
+    targets = replace_table(published_outlook(branch_outlook, month), f"{folder}/targets")
 
     def with_attainment(batch: DataFrame) -> DataFrame:
         compared = batch.join(broadcast_if_small(targets), list(BRANCH_PRODUCT), "left")

@@ -78,7 +78,7 @@ def test_saved_models_advance_to_yesterday_whether_they_sold_or_not(spark, tmp_p
     write_parquet(tmp_path / "sales_fact.parquet", [*steady, quiet], schemas.SALES_FACT)
     options = ["--input", str(tmp_path), "--output", str(tmp_path), "--horizon", "2"]
     main(["fit", *options, "--run-date", "2023-10-01", *SINCE.split()])
-    main(["advance", *options, "--run-date", "2023-10-16", "--since", "2023-09-25"])
+    main(["advance", *options, "--run-date", "2023-10-16"])
 
     days = [RUN_DATE, RUN_DATE + timedelta(days=1)]
     assert_rows(

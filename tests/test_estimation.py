@@ -1,10 +1,14 @@
 """The search for weights and start states, against one-series-at-a-time arithmetic."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from monthcast.operators.estimation import GRID, estimate_batch
 from tests import plain_smoothing as plain
@@ -114,3 +118,16 @@ def test_a_series_that_overflows_does_not_stop_the_others():
 
 def test_an_empty_batch():
     assert estimated([], refine=True) == []
+
+
+def test_the_search_runs_where_the_package_is_not_installed():
+    script = """
+import pickle, sys
+sys.modules["monthcast"] = None
+search, arguments = pickle.load(sys.stdin.buffer)
+assert search(*arguments)[0]["sse"].as_py() < 1e-12
+"""
+    values = line_plus_pattern(21)
+    arguments = (pa.array([values]), pa.array([plain.first_cycles_start(values)]), True)
+    task = cloudpickle.dumps((estimate_batch, arguments))
+    subprocess.run([sys.executable, "-c", script], input=task, check=True, timeout=120)

@@ -16,6 +16,7 @@ SHUFFLE_BUDGETS = {
     facts.approx_fact_profile: 1,
     facts.approx_selling_municipalities: 2,
     facts.lookup_audit: 2,
+    facts.late_fact_nowcast: 3,
     reports.dashboard_feed: 3,
     series.resample_daily: 2,
     series.resample_monthly: 2,
@@ -25,6 +26,7 @@ SHUFFLE_BUDGETS = {
     models.holdout_backtest: 2,
     models.rolling_origin_backtest: 3,
     projections.municipality_month_landing: 2,
+    projections.municipality_landing_range: 2,
     projections.forecast_hierarchy_gap: 3,
     projections.deflator_history: 2,
 }

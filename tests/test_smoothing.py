@@ -77,6 +77,21 @@ def test_a_horizon_of_zero_forecasts_nothing(spark):
         smoothing.forecast(models, -1)
 
 
+def test_the_deviation_of_a_total_follows_each_error_through_the_later_days(spark):
+    def total_after(surprise, n_days):
+        values = list(NOISY)
+        for offset in range(n_days):
+            values.append(plain.run(values, astuple(WEIGHTS)).forecast(1) + surprise * (not offset))
+        return sum(values)
+
+    effects = [total_after(1, n_days) - total_after(0, n_days) for n_days in range(1, 17)]
+    daily_variance = plain.run(NOISY, astuple(WEIGHTS)).sse / len(NOISY)
+    expected = np.sqrt(daily_variance * np.square(effects).sum())
+    models = smoothing.fit_models(packed(spark, a=NOISY, short=NOISY[:3]), WEIGHTS)
+    deviations = models.select("key", smoothing.forecast_total_deviation(F.lit(16)))
+    assert_rows(deviations, [("a", float(expected)), ("short", None)])
+
+
 def test_weights_outside_the_unit_interval_are_refused():
     with pytest.raises(ValueError, match="between 0 and 1"):
         Weights(1.2, 0, 0)
