@@ -17,7 +17,7 @@ def exact_column(name: str) -> Column:
 
 
 def evaluated_once(value: Column) -> Column:
-    """Keep a costly expression from being copied into the filters that later use its result.
+    """Keep a costly expression from being copied into the filters and lambdas that use it.
 
     Spark pushes a filter below the projection that defines its column, and then computes the
     column in both places. It cannot push one below a generator. Use with ``withColumn``.

@@ -17,6 +17,11 @@ def parse_day_first(text: Column | str) -> Column:
     return F.nullif(year_first, F.lit("--")).try_cast("date")
 
 
+def date_sized(text: Column) -> Column:
+    """The text, or null if it is too long for ``parse_day_first`` to read."""
+    return F.when(F.octet_length(text) <= len("dd/MM/yyyy"), text)
+
+
 def week_of_month(day: Column | str) -> Column:
     """``S1`` for days 1-7 up to ``S4`` for days 22-28; ``S5`` for later and unknown days."""
     week = F.ceil(F.dayofmonth(day) / 7)

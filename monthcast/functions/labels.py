@@ -33,9 +33,9 @@ def compact_label(quantity: Column) -> Column:
     )
     power = F.floor(exponent / 3).cast("int")
     prefix = F.get(F.lit(list(SI_PREFIXES)), power + SI_PREFIXES.index(""))
-    label = F.concat(_sign(quantity), F.coalesce(F.concat(digits, prefix), scientific))
-    return F.when(quantity.isNotNull(), label)
+    return F.concat(_sign(quantity), F.coalesce(F.concat(digits, prefix), scientific))
 
 
 def _sign(quantity: Column) -> Column:
-    return F.when(quantity < 0, "-").otherwise("")
+    """Null for a missing quantity, which makes its whole label null."""
+    return F.when(quantity < 0, "-").when(quantity >= 0, "")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.functions.columns import evaluated_once
-from monthcast.functions.dates import parse_day_first
+from monthcast.functions.dates import date_sized, parse_day_first
 from monthcast.functions.text import clean_category
 
 # The columns whose source ignores case and trailing spaces.
@@ -53,9 +53,10 @@ def sum_by_sale_date(
     """Sum undated facts per ``sale_date`` and all keys; nulls and unreadable dates form groups.
 
     Parsing is the dearest step per fact, so it follows a first summation and runs once per
-    spelling and key. Those sums are then shuffled by ``keys`` alone, so that later work on whole
-    series of these keys needs no further shuffle.
+    spelling and key. Timestamps and remarks in place of a date count as one spelling. Those sums
+    are then shuffled by ``keys`` alone, so later work on whole series needs no further shuffle.
     """
-    spelled = facts.groupBy("date_text", *also_by, *keys).agg(F.sum("qty").alias("qty"))
+    spelling = date_sized(F.col("date_text")).alias("date_text")
+    spelled = facts.groupBy(spelling, *also_by, *keys).agg(F.sum("qty").alias("qty"))
     dated = with_sale_date(spelled).repartition(*keys)
     return dated.groupBy("sale_date", *also_by, *keys).agg(F.sum("qty").alias("qty"))

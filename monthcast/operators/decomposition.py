@@ -40,8 +40,7 @@ def decompose_each(rows: DataFrame, keys: Sequence[str], periods: Sequence[int])
     for period in periods:
         series = series.withColumn(f"means_{period}", F.expr(_phase_means(period)))
         series = series.withColumn(f"centre_{period}", array_total(f"means_{period}") / period)
-    # With a plain posexplode, Spark would pack each series again just to test for an empty array.
-    days = series.selectExpr("*", "posexplode_outer(values) AS (day, qty)")
+    days = series.selectExpr("*", "posexplode(values) AS (day, qty)")
     for period in periods:
         days = _with_components(days, period)
     components = (f"{name}_{period}" for period in periods for name in COMPONENTS)

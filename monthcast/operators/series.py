@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthcast.functions.columns import evaluated_once
 from monthcast.functions.measures import array_total, total
 from monthcast.functions.rules import filled
 
@@ -85,7 +86,8 @@ def pack_series(
             F.min("sale_date").alias("first_date"),
             last_day.alias("last_day"),
         )
-        .select(*keys, *keep, "first_date", F.flatten(F.expr(padded)).alias("values"))
+        .withColumn("values", evaluated_once(F.flatten(F.expr(padded))))
+        .select(*keys, *keep, "first_date", "values")
     )
 
 

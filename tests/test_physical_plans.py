@@ -54,6 +54,7 @@ def test_facts_are_read_once_and_summed_before_any_shuffle(spark, company_dir, p
     assert all("partial_" in operator for operator in shuffled[-1:])
     assert "SinglePartition" not in plan
     assert plan.count("ArrowEvalPython") <= 1
+    assert plan.count("array_repeat") <= 1
 
 
 @each([projections.segment_coverage, statement.statement_daily_change])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monthcast import schemas
+from monthcast.session import temporary_setting
 from monthcast.sources import delimited, tables
 from monthcast.sources.actions import run_together
 from monthcast.sources.database import ReadSplit, embedded_database
@@ -55,6 +56,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
         work_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
 
 
+def test_a_temporary_setting_leaves_no_trace(spark):
+    before = spark.conf.getAll
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"):
+        with temporary_setting(spark, name, "3"):
+            assert spark.conf.get(name) == "3"
+    assert spark.conf.getAll == before
+
+
 def test_a_failed_action_is_raised_after_the_others_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):
