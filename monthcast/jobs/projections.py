@@ -7,10 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthcast.codes import SALES
+from monthcast.functions.rules import has_indicator
 from monthcast.operators.smoothing import Search, Weights
 from monthcast.periods import days_between
 from monthcast.plans.projection import aligned_projection, replay_run_dates
 from monthcast.plans.sales import owned_acquisitions, segment_sales
+from monthcast.sources.actions import cached
 from monthcast.sources.inputs import Inputs
 from monthcast.sources.tables import reload_partitions, replace_table
 
@@ -22,10 +25,14 @@ def project_as_of(
     history_start: date,
     method: Weights | Search = Search.GRID,
 ) -> DataFrame:
-    """Replace one run date's partition with its ``aligned_projection``, and return that."""
-    sales = segment_sales(inputs.sales_fact, inputs.channel_map, inputs.region_map)
-    days = aligned_projection(sales, inputs.segment_grid, run_date, history_start, method)
-    return replace_table(days, f"{path}/run_date={run_date}")
+    """Replace one run date's partition with its ``aligned_projection``, and return that.
+
+    Actuals and forecasts share a cached rollup, so the facts are scanned once.
+    """
+    rollup = segment_sales(inputs.sales_fact, inputs.channel_map, inputs.region_map)
+    with cached(rollup.where(has_indicator(SALES))) as sales:
+        days = aligned_projection(sales, inputs.segment_grid, run_date, history_start, method)
+        return replace_table(days, f"{path}/run_date={run_date}")
 
 
 def backfill_run_dates(

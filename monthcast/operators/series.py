@@ -32,12 +32,15 @@ def resample_daily(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def resample_monthly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gap-free sums per calendar month, with ``n_days_seen``, the number of days that had rows."""
+    """Gap-free sums per calendar month, with ``n_days_seen``, the number of days that had rows.
+
+    A month's days are marked as bits of one number, so only monthly sums are ever shuffled.
+    """
+    days_seen = F.bit_or(F.expr("shiftleft(1L, dayofmonth(sale_date))"))
     months = (
-        daily_totals(rows, keys)
-        .repartition(*keys)
+        rows.where(filled("sale_date"))
         .groupBy(*keys, F.trunc("sale_date", "month").alias("month_start"))
-        .agg(F.sum("qty").alias("qty"), F.count("*").cast("int").alias("n_days_seen"))
+        .agg(total("qty").alias("qty"), F.bit_count(days_seen).alias("n_days_seen"))
     )
     return _fill_gaps(months, keys, "month_start", F.months_between, F.add_months)
 

@@ -68,7 +68,8 @@ def daily_change(lines: DataFrame) -> DataFrame:
     pair = ["state", "market"]
     sums = [total(name).alias(name) for name in AMOUNTS]
     copies = lines.select("file_date").distinct().agg(F.collect_set("file_date")).scalar()
-    records = accepted_records(judge_lines(lines))
+    worth_parsing = lines.where(F.col("line_text").contains(INSTALLATION))
+    records = accepted_records(judge_lines(worth_parsing))
     by_copy = F.map_from_entries(F.collect_list(F.struct("file_date", F.struct(*AMOUNTS))))
     amounts = F.try_element_at("by_copy", "file_date")
     in_order = Window.partitionBy(*pair).orderBy("file_date")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from monthcast.codes import SEGMENT
 from monthcast.functions.measures import total
+from monthcast.functions.rules import booked_in
 from monthcast.jobs.daily import DailyRun, Stage, run_daily_outlook
 from monthcast.operators.joins import overlay
 from monthcast.operators.smoothing import WEIGHTS
@@ -97,7 +98,8 @@ def month_end_projection(
 def net_outlook(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The stored projection extended to net sales, with forecasts reduced by the deflators."""
     run, inputs = _new_run(spark, settings), Inputs(spark, data_dir)
-    sales = segment_sales(inputs)
+    needed = booked_in(settings.open_month, settings.settled_month)
+    sales = run.store_rollup(segment_sales(inputs).where(needed))
     models, *_ = run_together(
         spark,
         lambda: _fit(run, inputs, settings),

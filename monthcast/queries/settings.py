@@ -24,6 +24,10 @@ class Settings:
     weights: Weights = Weights(alpha=0.3, beta=0.05, gamma=0.1)
     load_finished_at: time = time(7, 30, 5, 900_000)
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.settling_months <= self.municipal_history_months:
+            raise ValueError("the settled month must be a closed month within the history")
+
     def month(self, months_ago: int) -> str:
         """The ``yyyyMM`` key of a month, counted back from the run date's."""
         return month_of(months_before(self.run_date, months_ago))

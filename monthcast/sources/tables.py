@@ -6,6 +6,7 @@ so nothing upstream is computed twice, even after the loss of an executor.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from datetime import date
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from monthcast.session import temporary_setting
 from monthcast.sources.folders import check_replaceable, list_names
 
+logger = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored table. The schema types its partition columns and lets it be empty."""
@@ -26,6 +29,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the table's whole content."""
     check_replaceable(rows.sparkSession, path)
+    logger.info("replacing %s", path)
     rows.write.mode("overwrite").partitionBy(list(partition_by)).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
@@ -34,6 +38,7 @@ def append_rows(
     rows: DataFrame, path: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add rows to a table, matching columns by name."""
+    logger.info("appending to %s", path)
     writer = rows.select(*schema.names).to(schema).write.mode("append")
     writer.partitionBy(list(partition_by)).parquet(path)
     return read_table(rows.sparkSession, path, schema)
@@ -41,6 +46,7 @@ def append_rows(
 
 def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the partitions that ``rows`` fall into, and leave the others' files alone."""
+    logger.info("replacing partitions of %s", path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)

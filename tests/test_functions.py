@@ -124,6 +124,8 @@ def test_the_periods_of_a_run_reach_back_across_a_year_end():
     assert settings.closed_months == periods.months_between("202307", "202403")
     assert (settings.holdout_start, settings.holdout_days) == (date(2024, 2, 1), 29)
     assert settings.segment_history_start == date(2023, 12, 1)
+    with pytest.raises(ValueError, match="closed month"):
+        Settings(date(2024, 4, 30), settling_months=0)
 
 
 def test_thousands_labels(spark):
