@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm.frames import whole_text
+from monthcast.llm.chats import format_chats
+from monthcast.llm.decontamination import with_leaks
+from monthcast.llm.frames import lookup, stored, whole_text
 from monthcast.llm.jaccard import Similarity, similarity_classes
+from monthcast.llm.language_model import score_documents
+from monthcast.llm.ngram_counts import train_ngram_model
 from monthcast.llm.pieces import Vocabulary, encode_texts, load_vocabulary
 from monthcast.llm.quality import judge_quality
 from monthcast.llm.repeats import remove_repeats
+from monthcast.llm.sharding import assign_shards, text_size
+from monthcast.llm.surrogates import replace_entities
+from monthcast.llm.toxicity import train_toxicity, with_toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
+SURROGATE_KEY_SETTING = "spark.monthcast.surrogates.secret"
+# Public, and so fit only for sample tables.
+SAMPLE_SURROGATE_KEY = "sample tables"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +37,14 @@ def piece_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one it warns and takes the sample key."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if key is None:
+        warnings.warn(f"{SURROGATE_KEY_SETTING} is not set; surrogates use a public key", stacklevel=2)
+    return SAMPLE_SURROGATE_KEY if key is None else key
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that also occur elsewhere."""
     size = F.octet_length(whole_text()).cast("long")
@@ -64,3 +83,75 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class under links of 90% Jaccard similarity on three-word shingles."""
     docs = read_table(spark, sf_dir, "documents")
     return similarity_classes(docs, Similarity(width=3, threshold=0.9))
+
+
+def maximal_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The logged conversations that no other continues, rendered as ChatML."""
+    return format_chats(read_table(spark, sf_dir, "conversations"))
+
+
+def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place among 16 shards of near-equal bytes, by length, language and source."""
+    dimensions = ["n_chars", "lang", "source"]
+    checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
+    docs = read_table(spark, sf_dir, "documents")
+    sized = stored(docs.select("doc_id", text_size().alias("size"), checksum, *dimensions), "sizes")
+    return assign_shards(sized, dimensions, n_shards=16, size=F.col("size")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document with surrogates for its personal data, and how many mentions that were."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return replace_entities(docs, surrogate_key(spark), count_as="n_replaced")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and the one it follows most closely."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    closest = F.get("leaks", 0)
+    return with_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        F.zeroifnull(closest["similarity"]).alias("similarity"),
+        *(closest[field].alias(field) for field in ("item_id", "start_word", "stop_word")),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels of four fifths of the ids."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = _in_fold(0, of=5)
+    labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = train_toxicity(docs.join(lookup(stored(labels.distinct(), "labels")), "doc_id"))
+    scored = with_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a bigram model of six sevenths of the ids."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = _in_fold(2, of=7)
+    model = train_ngram_model(docs.where(~held_out), order=2)
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def _in_fold(remainder: int, of: int) -> Column:
+    """Whether the checksum of the id leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(remainder)
