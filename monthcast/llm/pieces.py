@@ -94,8 +94,11 @@ def encode_texts(
             result = chunk.append_column("token_ids", ids).drop_columns("text")
             yield result.append_column("decoded", decoder.decode(ids)) if round_trip else result
 
-    schema = T.StructType(docs.drop("text").schema.fields + outputs)
-    return docs.withColumn("text", F.make_valid_utf8(whole_text())).mapInArrow(encode, schema)
+    # mapInArrow cannot take columns with dots in their names.
+    neutral = (name if name == "text" else f"input_{n}" for n, name in enumerate(docs.columns))
+    texts = docs.toDF(*neutral).withColumn("text", F.make_valid_utf8(whole_text()))
+    encoded = texts.mapInArrow(encode, T.StructType(texts.drop("text").schema.fields + outputs))
+    return encoded.toDF(*docs.drop("text").columns, *(field.name for field in outputs))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -159,13 +162,18 @@ class _Decoder:
             opening[number] = opening[number].removeprefix(b" ")
         self._surfaces = pa.array(vocabulary.surfaces + opening, pa.large_binary())
         self._is_visible = np.array([bool(surface) for surface in vocabulary.surfaces])
+        self._continues = np.isin(np.arange(len(opening)), vocabulary.byte_ids[0x80:0xC0])
+        self._stray_id = vocabulary.byte_ids[0xFF]
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = np.array(lists.flatten(), np.int64)
         if (ids < 0).any():
             raise IndexError(f"token id {ids.min()} is outside the vocabulary")
         bounds = bounds_of(np.asarray(lists.value_lengths()))
-        visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
+        is_visible = self._is_visible[ids]
+        # A character's bytes do not continue across a control id.
+        ids[1:][~is_visible[:-1] & self._continues[ids[1:]]] = self._stray_id
+        visible = np.append(np.flatnonzero(is_visible), len(ids))
         firsts = visible[visible.searchsorted(bounds[:-1])]
         ids[firsts[firsts < bounds[1:]]] += len(self._is_visible)
         data, piece_bounds = flat_bytes(self._surfaces.take(ids))

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.llm.frames import WORD, let, spare_name, stored, whole_text
+from monthcast.llm.frames import WORD, let, spare_name, stored, text_key, whole_text, with_finding
 from monthcast.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
 
 MIN_WORDS = 20
@@ -123,9 +123,12 @@ def judge_quality(
 
 def keep_good_documents(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with exactly their input columns."""
-    neutral = [name if name == "text" else f"input_{n}" for n, name in enumerate(docs.columns)]
-    judged = judge_quality(docs.toDF(*neutral), min_probability=min_probability)
-    return judged.where("kept").select(*neutral).toDF(*docs.columns)
+    texts = docs.select(text_key().alias("text_key"), "text")
+    judged = judge_quality(texts, min_probability=min_probability, keep_text=False)
+    rejected = judged.where(~F.col("kept")).select("text_key", F.col("kept").alias("finding"))
+    name = spare_name(docs, "kept")
+    marked = with_finding(docs, stored(rejected.distinct(), "rejected-texts"), name)
+    return marked.where(F.col(name).isNull()).drop(name)
 
 
 def _repeat_words(words: Column) -> Column:
