@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         links = stored(links.distinct(), "component-links")
         if links.isEmpty():
-            return stored(labels, "components") if step else labels
+            return stored(labels.select("node", "component"), "components") if step else labels
 
 
 def _drawn(node: str, step: int) -> Column:
