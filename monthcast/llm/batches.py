@@ -103,18 +103,29 @@ class Words(NamedTuple):
     lengths: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self, stem_bytes: int | None = None) -> np.ndarray:
-        """A hash of each word, or of its first ``stem_bytes``, taken eight bytes at a time."""
-        lengths = self.lengths if stem_bytes is None else np.minimum(self.lengths, stem_bytes)
-        blocks = bounds_of((lengths + 7) >> 3)
+    def hashes(self) -> np.ndarray:
+        """A hash of each word: the sum of those of its blocks of eight bytes."""
+        blocks = bounds_of((self.lengths + 7) >> 3)
         word = rows_of(blocks)
         done = (np.arange(len(word)) - blocks[word]) << 3
-        left = (lengths[word] - done).view(np.uint64)
-        octets = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        beyond = np.uint64(64) - np.minimum(left << np.uint64(3), np.uint64(64))
-        parts = mix((octets[self.starts[word] + done] << beyond) + left * GOLDEN)
+        parts = _block_hashes(self._octets()[self.starts[word] + done], self.lengths[word] - done)
         return np.diff(np.cumsum(parts)[blocks[1:] - 1], prepend=np.uint64(0))
 
+    def stem_hashes(self, sizes: Iterable[int]) -> list[np.ndarray]:
+        """For each size of up to eight bytes, the hashes of the words cut to that size."""
+        heads = self._octets()[self.starts]
+        return [~_block_hashes(heads, np.minimum(self.lengths, size)) for size in sizes]
+
+    def _octets(self) -> np.ndarray:
+        """The eight bytes from each position on, as one number."""
+        return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+
+
+def _block_hashes(octets: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+    left = bytes_left.view(np.uint64)
+    beyond = np.uint64(64) - np.minimum(left << np.uint64(3), np.uint64(64))
+    return mix((octets << beyond) + left * GOLDEN)
+
 
 def split_words(texts: pa.Array, separators: bytes = BLANKS) -> Words:
     """Split texts at the separator bytes and lower-case A to Z. A null text has no words."""

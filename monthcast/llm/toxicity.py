@@ -4,8 +4,8 @@ Labelled data often mention some groups mainly in abuse, and a plain classifier
 mentions too. Counterfactual logit pairing (Garg et al. 2019) swaps the identity terms of labelled
 sentences, and adds the squared change in the logit to the loss.
 
-The model is a logistic regression on which words and word stems a text holds. Spark picks the
-telling ones from all labelled rows, and the weights are fitted on a bounded sample of them.
+The model is a logistic regression on which words and word stems a text holds, and how densely. Spark
+picks the telling ones from all labelled rows, and the weights are fitted on a bounded sample.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ from monthcast.llm.batches import (
 from monthcast.llm.frames import stored, whole_text
 from monthcast.llm.identities import IDENTITY_TERMS, swapped_sentences, term_pattern
 
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 5, 6, 7)
+# A feature has an indicator for each of these shares of the text's words that it reaches.
+_DENSITIES = np.array([0, 1 / 400, 1 / 100])
 _STEPS, _STEP_SIZE = 300, 0.3
 
 
@@ -108,19 +110,25 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes for each word, its own and its stem's, and each text's bounds among them."""
+    """The hashes of each word and of its stems, and each text's bounds among them."""
     words = plain_words(texts)
-    return np.column_stack([words.hashes(), ~words.hashes(_STEM_BYTES)]).ravel(), 2 * words.bounds
+    hashes = [words.hashes(), *words.stem_hashes(_STEM_BYTES)]
+    return np.column_stack(hashes).ravel(), len(hashes) * words.bounds
 
 
 def _present(texts: pa.Array, index: HashIndex) -> pa.ListArray:
-    """For each text, the numbers of the indexed features that it holds."""
+    """For each text, the numbers of the indicators that are set."""
     lists = [pa.array([], pa.list_(pa.int32()))]
     for chunk in chunks([pa.record_batch({"text": texts})]):
         hashes, bounds = _features(chunk["text"])
         found, numbers = index.find(hashes)
-        pairs = distinct(bounds.searchsorted(found, "right") - 1 << 32 | numbers)
-        lists.append(as_lists(pairs.astype(np.int32), (pairs >> 32).searchsorted(range(len(bounds)))))
+        rows = bounds.searchsorted(found, "right") - 1
+        pairs, counts = np.unique(rows << 32 | numbers, return_counts=True)
+        rows, numbers = np.divmod(pairs, 1 << 32)
+        n_words = np.diff(bounds) // (1 + len(_STEM_BYTES))
+        reached, levels = np.nonzero((counts / n_words[rows])[:, None] >= _DENSITIES)
+        indicators = (numbers[reached] * len(_DENSITIES) + levels).astype(np.int32)
+        lists.append(as_lists(indicators, rows[reached].searchsorted(range(len(bounds)))))
     return pa.concat_arrays(lists)
 
 
@@ -163,7 +171,10 @@ def _telling_features(rows: DataFrame, training: Training) -> tuple[np.ndarray,
 
 
 def _swaps(rows: DataFrame, features: np.ndarray, training: Training) -> pa.Table:
-    """The features that swapping identity terms takes from a sentence and gives it, counted."""
+    """The indicators that swapping identity terms takes from a sentence and gives it, counted.
+
+    Each density is paired by itself, since the sentence may stand in a text of any length.
+    """
     families = training.identity_terms
 
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,13 +185,14 @@ def _swaps(rows: DataFrame, features: np.ndarray, training: Training) -> pa.Tabl
                 sides = [_present(pa.array(side), index) for side in zip(*twins)]
                 yield pa.record_batch(sides, ["before", "after"])
 
+    def only_in(side: str, other: str) -> Column:
+        return F.filter(F.array_except(side, other), lambda x: x % len(_DENSITIES) == F.col("level"))
+
     return (
         rows.where(F.col("text").rlike(term_pattern(families)))
         .mapInArrow(pair, "before array<int>, after array<int>")
-        .groupBy(
-            F.array_except("before", "after").alias("lost"),
-            F.array_except("after", "before").alias("gained"),
-        )
+        .withColumn("level", F.explode(F.lit(list(range(len(_DENSITIES))))))
+        .groupBy(only_in("before", "after").alias("lost"), only_in("after", "before").alias("gained"))
         .count()
         .orderBy(F.desc("count"), "lost", "gained")
         .limit(training.max_fit_rows)
@@ -215,10 +227,10 @@ def _fit(
         _Indicators(lists.combine_chunks())
         for lists in (examples["held"], swaps["lost"], swaps["gained"])
     )
-    labels, n_features = np.asarray(examples["toxic"]), len(ratios)
+    labels, n_features = np.asarray(examples["toxic"]), len(ratios) * len(_DENSITIES)
     swap_counts = np.asarray(swaps["count"])
     swap_weights = training.pairing * len(labels) * swap_counts / max(1, swap_counts.sum())
-    shrinkage = training.shrinkage / np.maximum(ratios**2, 1e-6)
+    shrinkage = training.shrinkage / np.maximum(ratios**2, 1e-6).repeat(len(_DENSITIES))
 
     def gradient(weights: np.ndarray, intercept: float) -> np.ndarray:
         errors = _sigmoid(held.times(weights) + intercept) - labels
