@@ -1,9 +1,10 @@
 """Groups of texts in which any two with similar shingle sets are sure to meet.
 
 With all sets sorted in one order, two that reach a Jaccard similarity of t share a shingle within
-the first 1 - t of each (Chaudhuri, Ganti and Kaushik 2006). Any order is exact. This one puts the
-corpus's common shingles last and otherwise long ones first, so that prefixes are seldom shared by
-chance or through boilerplate.
+the first 1 - t of each (Chaudhuri, Ganti and Kaushik 2006), and one more for each that both
+prefixes are lengthened by (Wang, Li and Feng 2012). Any order is exact. This one puts the corpus's
+common shingles last and otherwise long ones first, so that prefixes are seldom shared by chance or
+through boilerplate.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ _COMMONNESS_SHIFT, _SHORTNESS_SHIFT, _HASH_SHIFT = np.uint64(60), np.uint64(54),
 _COMMONNESS_CELLS = 1 << 23
 _MAX_COMMON_SHINGLES = _COMMONNESS_CELLS // 16
 _COMMON_WITHIN_SHINGLES = 1 << 21
+# Of so many shingles that two sets must have in common, one more must show in their prefixes.
+_OVERLAP_PER_WITNESS = 64
 
 
 def shingle_sets(
@@ -56,7 +59,10 @@ def shingle_sets(
 
 
 def set_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """A stored table of each row's ``doc_id``, ``text_key``, ``n_shingles`` and ``prefix``."""
+    """A stored table of each row's ``doc_id``, ``text_key``, ``n_shingles`` and ``prefix``.
+
+    A set shares at least ``witnesses`` entries of its prefix with that of any similar set.
+    """
     commonness = docs.sparkSession.sparkContext.broadcast(_commonness(docs, width))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,26 +70,40 @@ def set_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             sets = shingle_sets(chunk["text"], width, commonness.value)
             prefixes = [_prefix(keys, threshold) for keys in sets]
             lists = as_lists(signed(np.concatenate(prefixes)), bounds_of(list(map(len, prefixes))))
-            sized = chunk.append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
-            yield sized.append_column("prefix", lists).drop_columns("text")
+            witnesses = [1 + ceil(threshold * len(keys)) // _OVERLAP_PER_WITNESS for keys in sets]
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"],
+                    "text_key": chunk["text_key"],
+                    "n_shingles": pa.array(map(len, sets), pa.int64()),
+                    "witnesses": pa.array(witnesses, pa.int32()),
+                    "prefix": lists,
+                }
+            )
 
     texts = docs.select("doc_id", text_key().alias("text_key"), "text")
-    schema = f"{texts.drop('text').schema.toDDL()}, n_shingles long, prefix array<long>"
+    carried = texts.drop("text").schema.toDDL()
+    schema = f"{carried}, n_shingles long, witnesses int, prefix array<long>"
     return stored(texts.mapInArrow(describe, schema), "set-prefixes")
 
 
 def candidate_groups(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """A stored table of the distinct texts that share a prefix shingle, with their ``groups``.
+    """A stored table of the distinct texts that share enough of their prefix, with ``groups``.
 
     All texts with one such shingle join the group named after the least of their tags, so a text
     is in few groups however many shingles it shares. ``weight`` counts those that led it there.
     """
     tag = F.xxhash64("text_key").alias("tag")
     postings = prefixes.select(tag, F.explode("prefix").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.min("tag").alias("group"), F.max("tag").alias("last"))
-    shared = stored(holders.where(F.col("group") != F.col("last")).drop("last"), "shared-shingles")
+    hits = stored(_with_group(postings).select("tag", "shingle").distinct(), "prefix-hits")
+    witnessed = (
+        hits.groupBy("tag")
+        .count()
+        .join(prefixes.groupBy(tag).agg(F.min("witnesses").alias("witnesses")), "tag")
+        .where(F.col("count") >= F.col("witnesses"))
+    )
     memberships = (
-        postings.join(lookup(shared), "shingle")
+        _with_group(hits.join(lookup(stored(witnessed.select("tag"), "witnessed")), "tag"))
         .groupBy("tag", "group")
         .agg(F.count("*").alias("weight"))
         .groupBy("tag")
@@ -99,11 +119,19 @@ def candidate_groups(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
     return stored(members, "candidate-texts")
 
 
+def _with_group(postings: DataFrame) -> DataFrame:
+    """The postings of shingles that several texts have, with the least of their tags."""
+    tags = postings.groupBy("shingle").agg(F.min("tag").alias("group"), F.max("tag").alias("last"))
+    shared = stored(tags.where(F.col("group") != F.col("last")).drop("last"), "shared-shingles")
+    return postings.join(lookup(shared), "shingle")
+
+
 def _prefix(keys: np.ndarray, threshold: Fraction) -> np.ndarray:
     """The prefix, once for each class of size that the set or a smaller partner can be in."""
     least = ceil(threshold * len(keys))
     classes = np.arange(least.bit_length() // 2, len(keys).bit_length() // 2 + 1, dtype=np.uint64)
-    return (keys[: len(keys) - least + 1] + classes[:, None]).ravel()
+    length = len(keys) - least + 1 + len(keys) // _OVERLAP_PER_WITNESS
+    return (keys[:length] + classes[:, None]).ravel()
 
 
 def _cells(keys: np.ndarray) -> np.ndarray:
