@@ -66,10 +66,16 @@ _PATTERNED = (
         r"\.\p{L}{2,24}",
         LETTERS,
     ),
-    Kind("card", "", r"[2-6]\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{4,5})", "", DIGITS),
+    Kind("card", "", r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5}", "", DIGITS),
     Kind("ip_address", r"(?<!\d\.)", rf"(?:{_OCTET}\.){{3}}{_OCTET}", r"(?!\.\d)", EXACT),
     Kind("national_id", "", r"\d{3}-\d{2}-\d{4}|\d{3}\.\d{3}\.\d{3}-\d{2}", "", DIGITS),
-    Kind("phone", r"(?:\+\d{1,3}[ .-]?)?", r"(?:\(\d{2,3}\) ?|\d{3}[.-])\d{3,5}[ .-]\d{4}", "", DIGITS),
+    Kind(
+        "phone",
+        r"(?:\+\d{1,3}[ .-]?)?",
+        r"(?:\(\d{2,3}\) ?|\d{3}[.-])\d{3,5}[ .-]\d{4}",
+        "",
+        DIGITS,
+    ),
     Kind("phone", r"\+(?:\d{1,3}[ .-]|\d)", r"\d(?:[ .-]?\d){6,13}", "", DIGITS),
     Kind("secret", r"AKIA|ASIA|gh[pousr]_|sk-", r"[A-Za-z0-9]{16,255}", "", EXACT),
     Kind(
