@@ -25,7 +25,7 @@ _PREFIX = ["n_turns", *_HALVES]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is ``opening``, its role, ``separator``, its text and ``closing``; ChatML by default."""
+    """A turn is ``opening``, its role, ``separator``, its text and ``closing``, as in ChatML."""
 
     opening: str = "<|im_start|>"
     separator: str = "\n"
@@ -94,9 +94,8 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     The hash is the exclusive or of each turn's hash with its position, so parts compose.
     """
     part = ["conv_id", "part"]
-    so_far = (
-        Window.partitionBy(*part).orderBy("turn", *_HALVES).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    in_part = Window.partitionBy(*part).orderBy("turn", *_HALVES)
+    so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     parts = Window.partitionBy("conv_id").orderBy("part")
     earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -107,8 +106,9 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("count").over(earlier)).alias("offset"),
         F.sum("count").over(Window.partitionBy("conv_id")).alias("total"),
     )
+    ranked = hashed.withColumn("rank", F.row_number().over(in_part))
     placed = (
-        join_null_safe(hashed.withColumn("rank", F.row_number().over(so_far)), offsets, part, "inner")
+        join_null_safe(ranked, offsets, part, "inner")
         .withColumn("n_turns", F.col("offset") + F.col("rank"))
         .withColumns({f"own_{half}": F.xxhash64(half, "n_turns") for half in _HALVES})
     )
@@ -118,7 +118,10 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
         *part, *(F.bit_xor(half).over(earlier).alias(f"carried_{half}") for half in _HALVES)
     )
     rolling = (
-        F.bit_xor(f"own_{half}").over(so_far).bitwiseXOR(F.zeroifnull(f"carried_{half}")).alias(half)
+        F.bit_xor(f"own_{half}")
+        .over(so_far)
+        .bitwiseXOR(F.zeroifnull(f"carried_{half}"))
+        .alias(half)
         for half in _HALVES
     )
     return join_null_safe(placed, carries, part, "inner").select(

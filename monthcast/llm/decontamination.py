@@ -84,7 +84,8 @@ def with_leaks(
     found = [_search(docs, items.where(block == number), search) for number in range(n_blocks)]
 
     leak = F.struct("similarity", "score", "item_id", "start_word", "stop_word")
-    best = reduce(DataFrame.union, found).groupBy("text_key", "item_id").agg(F.max(leak).alias("leak"))
+    passages = reduce(DataFrame.union, found)
+    best = passages.groupBy("text_key", "item_id").agg(F.max(leak).alias("leak"))
     ranked = F.sort_array(F.collect_list("leak"), asc=False).alias("finding")
     marked = with_finding(docs, stored(best.groupBy("text_key").agg(ranked), "leaks"), name)
     return marked.withColumn(name, F.coalesce(name, F.array()))

@@ -9,7 +9,16 @@ from zlib import crc32
 # Terms that can stand in for each other: orientation and gender identity, religion (singular and
 # plural), origin, gender (singular and plural), and age and disability.
 IDENTITY_TERMS = (
-    ("gay", "lesbian", "bisexual", "queer", "transgender", "homosexual", "heterosexual", "straight"),
+    (
+        "gay",
+        "lesbian",
+        "bisexual",
+        "queer",
+        "transgender",
+        "homosexual",
+        "heterosexual",
+        "straight",
+    ),
     ("muslim", "christian", "jewish", "hindu", "buddhist", "sikh", "catholic", "atheist"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "sikhs", "catholics", "atheists"),
     ("black", "white", "asian", "african", "european", "latino", "arab", "indian", "mexican"),

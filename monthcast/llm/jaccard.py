@@ -114,7 +114,8 @@ def _with_class(prefixes: DataFrame, texts: DataFrame, similarity: Similarity) -
     """Add ``class``, the digest of one text of the row's class; null for rows without words."""
     labels = _text_components(texts, similarity).withColumnRenamed("node", "text_key")
     name = F.when(F.col("n_shingles") > 0, F.coalesce("component", "text_key"))
-    return prefixes.drop("prefix").join(lookup(labels), "text_key", "left").withColumn("class", name)
+    labelled = prefixes.drop("prefix").join(lookup(labels), "text_key", "left")
+    return labelled.withColumn("class", name)
 
 
 def _text_components(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -24,7 +24,7 @@ from monthcast.llm.batches import (
     unsigned,
 )
 from monthcast.llm.bloom import BLOCK_BYTES, BLOCK_WORDS, block_of, expected_counts, probe
-from monthcast.llm.frames import lookup, most_frequent, stored, text_key, with_finding
+from monthcast.llm.frames import most_frequent, stored, text_key, with_finding
 from monthcast.llm.ngram_counts import NgramModel, ngram_keys
 
 _SCORES = "n_tokens long, n_known long, log_counts double, score double, rare array<long>"
@@ -134,7 +134,8 @@ def _whole_filter(model: NgramModel) -> np.ndarray:
 
 
 def _block_table(bits: pa.Array) -> np.ndarray:
-    return flat_bytes(bits.fill_null(bytes(BLOCK_BYTES)))[0].view(np.uint64).reshape(-1, BLOCK_WORDS)
+    data, _ = flat_bytes(bits.fill_null(bytes(BLOCK_BYTES)))
+    return data.view(np.uint64).reshape(-1, BLOCK_WORDS)
 
 
 def _codes_by_join(texts: DataFrame, model: NgramModel) -> DataFrame:

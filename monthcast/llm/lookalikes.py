@@ -37,7 +37,9 @@ def given_name_swaps(key: str) -> dict[str, str]:
     swaps = {}
     for names in GIVEN_NAMES.values():
         ring = sorted(
-            map(str.lower, names), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256")
+            map(str.lower, names), key=lambda name: hmac.digest(
+                key.encode(), name.encode(), "sha256"
+            )
         )
         swaps.update(zip(ring, ring[1:] + ring[:1]))
     return swaps

@@ -72,7 +72,9 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     if order < 1:
         raise ValueError("order must be at least 1")
     texts = docs.select("text")
-    tallies = texts.mapInArrow(partial(_first_counts, order=order), "key long, count long, is_word boolean")
+    tallies = texts.mapInArrow(
+        partial(_first_counts, order=order), "key long, count long, is_word boolean"
+    )
     counts = stored(tallies.groupBy("key", "is_word").agg(F.sum("count").alias("count")), "words")
     stands_for = F.when(F.col("is_word"), 1).otherwise(_SIZING_SLICES)
     n_tokens, n_words, inserts = counts.agg(
@@ -87,7 +89,9 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
 
     deal = partial(_tally_by_shard, order=order, n_blocks=n_blocks)
     shards = texts.mapInArrow(deal, "shard long, keys array<long>, counts array<int>")
-    blocks = stored(shards.groupBy("shard").applyInArrow(build, "block long, bits binary"), "filter")
+    blocks = stored(
+        shards.groupBy("shard").applyInArrow(build, "block long, bits binary"), "filter"
+    )
     words = counts.where("is_word").drop("is_word")
     return NgramModel(order, n_tokens or 0, n_words, n_blocks, words, blocks)
 

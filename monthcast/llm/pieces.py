@@ -140,7 +140,9 @@ class _Encoder:
 
         words = cut_bytes(data, cuts).view(pa.large_string()).dictionary_encode()
         encoded = pa.array(list(map(self._word_ids, words.dictionary.to_pylist())), pa.binary())
-        joined = pc.binary_join(as_lists(encoded.take(words.indices), cuts.searchsorted(bounds)), b"")
+        joined = pc.binary_join(
+            as_lists(encoded.take(words.indices), cuts.searchsorted(bounds)), b""
+        )
         ids, id_bounds = flat_bytes(
             pc.binary_join_element_wise(_pack(before), joined, _pack(after), b"")
         )

@@ -41,7 +41,9 @@ def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates. Without one it warns and takes the sample key."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if key is None:
-        warnings.warn(f"{SURROGATE_KEY_SETTING} is not set; surrogates use a public key", stacklevel=2)
+        warnings.warn(
+            f"{SURROGATE_KEY_SETTING} is not set; surrogates use a public key", stacklevel=2
+        )
     return SAMPLE_SURROGATE_KEY if key is None else key
 
 

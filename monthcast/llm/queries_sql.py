@@ -2,7 +2,8 @@
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _LOWER_WORDS = f"""regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), {_WORD}
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    {_WORD}
 )"""
 
 QUALITY_COUNTS = f"""
@@ -14,7 +15,9 @@ WITH texts AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
     SELECT doc_id, place,
-           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS phrase
+           list(word) OVER (
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING
+           ) AS phrase
     FROM placed
 ), repeated AS (
     SELECT doc_id, place FROM windows WHERE len(phrase) = 8
@@ -42,12 +45,15 @@ WITH tokens AS (
     )) % 7 = 2 AS held_out
     FROM documents
 ), counts AS (
-    SELECT token, count(*) AS n FROM tokens JOIN checksums USING (doc_id) WHERE NOT held_out GROUP BY token
+    SELECT token, count(*) AS n FROM tokens JOIN checksums USING (doc_id)
+    WHERE NOT held_out GROUP BY token
 )
 SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known,
        (SELECT coalesce(sum(n), 0) FROM counts)::BIGINT AS train_tokens,
-       sum(log10((coalesce(n, 0) + 1) / (SELECT coalesce(sum(n + 1), 0) + 1 FROM counts))) AS base_score
-FROM tokens JOIN checksums USING (doc_id) LEFT JOIN counts USING (token) GROUP BY doc_id, held_out"""
+       sum(log10((coalesce(n, 0) + 1) / (SELECT coalesce(sum(n + 1), 0) + 1 FROM counts)))
+           AS base_score
+FROM tokens JOIN checksums USING (doc_id) LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out"""
 
 NEAR_DUPLICATE_CLASSES = f"""
 WITH RECURSIVE texts AS (
@@ -64,16 +70,19 @@ WITH RECURSIVE texts AS (
     SELECT a.doc_id AS here, b.doc_id AS there FROM postings a JOIN postings b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 90 * (a.n + b.n - count(*))
 ), reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM sets UNION SELECT doc_id, there FROM reached JOIN links ON other = here
+    SELECT doc_id, doc_id FROM sets
+    UNION SELECT doc_id, there FROM reached JOIN links ON other = here
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""
+FROM sets
+JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""
 
 # For logs without tied turn numbers and without quoted markers.
 MAXIMAL_CHATS = """
 WITH turns AS (
     SELECT DISTINCT conv_id, turn, greatest(turn, 0) // 1024 AS part,
-           concat('<|im_start|>', coalesce(role, 'unknown'), chr(10), text, '<|im_end|>', chr(10)) AS shown
+           concat('<|im_start|>', coalesce(role, 'unknown'), chr(10), text, '<|im_end|>', chr(10))
+               AS shown
     FROM conversations
 ), logs AS (
     SELECT conv_id, count(*) AS n_turns, string_agg(shown, '' ORDER BY turn NULLS FIRST) AS log

@@ -202,7 +202,9 @@ def _mark_repeats(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterato
             for row, first, count in _runs(windows, bounds):
                 member, size = block[row], count + min_length - 1
                 content = member["bytes"][first : first + size] if windows is handed_on else None
-                marks.append(dict(member, offset=member["offset"] + first, size=size, bytes=content))
+                marks.append(
+                    dict(member, offset=member["offset"] + first, size=size, bytes=content)
+                )
         yield pa.RecordBatch.from_pylist(marks, schema)
 
 

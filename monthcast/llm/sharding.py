@@ -133,5 +133,6 @@ def _median_cuts(points: DataFrame) -> DataFrame:
 
 def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
     right = F.array(F.get("cells", "axis"), "tie") > F.array("cell", "last_tie")
-    moved = points.join(lookup(cuts), "node").withColumn("node", 2 * F.col("node") + right.cast("int"))
+    child = 2 * F.col("node") + right.cast("int")
+    moved = points.join(lookup(cuts), "node").withColumn("node", child)
     return moved.drop("axis", "cell", "last_tie")

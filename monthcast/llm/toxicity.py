@@ -4,8 +4,8 @@ Labelled data often mention some groups mainly in abuse, and a plain classifier
 mentions too. Counterfactual logit pairing (Garg et al. 2019) swaps the identity terms of labelled
 sentences, and adds the squared change in the logit to the loss.
 
-The model is a logistic regression on which words and word stems a text holds, and how densely. Spark
-picks the telling ones from all labelled rows, and the weights are fitted on a bounded sample.
+The model is a logistic regression on which words and word stems a text holds, and how densely.
+Spark picks the telling ones from all labelled rows, and the weights are fitted on a bounded sample.
 """
 
 from __future__ import annotations
@@ -186,13 +186,17 @@ def _swaps(rows: DataFrame, features: np.ndarray, training: Training) -> pa.Tabl
                 yield pa.record_batch(sides, ["before", "after"])
 
     def only_in(side: str, other: str) -> Column:
-        return F.filter(F.array_except(side, other), lambda x: x % len(_DENSITIES) == F.col("level"))
+        return F.filter(
+            F.array_except(side, other), lambda x: x % len(_DENSITIES) == F.col("level")
+        )
 
     return (
         rows.where(F.col("text").rlike(term_pattern(families)))
         .mapInArrow(pair, "before array<int>, after array<int>")
         .withColumn("level", F.explode(F.lit(list(range(len(_DENSITIES))))))
-        .groupBy(only_in("before", "after").alias("lost"), only_in("after", "before").alias("gained"))
+        .groupBy(
+            only_in("before", "after").alias("lost"), only_in("after", "before").alias("gained")
+        )
         .count()
         .orderBy(F.desc("count"), "lost", "gained")
         .limit(training.max_fit_rows)

@@ -42,7 +42,11 @@ def by_brute_force(rows, similarity):
 
     sets = [shingles(text) for _, text in rows]
     partners = [
-        {n for n, other in enumerate(sets) if own and len(own & other) >= similarity.ratio * len(own | other)}
+        {
+            n
+            for n, other in enumerate(sets)
+            if own and len(own & other) >= similarity.ratio * len(own | other)
+        }
         for own in sets
     ]
     for number, (doc_id, _) in enumerate(rows):
@@ -65,7 +69,9 @@ def assert_exact(spark, rows, similarity):
 )
 @settings(deadline=None)
 def test_divide_skip_finds_exactly_the_similar_sets(sets, threshold, spread):
-    widened = [np.add.outer(np.array(list(own)) * spread, np.arange(spread)).ravel() for own in sets]
+    widened = [
+        np.add.outer(np.array(list(own)) * spread, np.arange(spread)).ravel() for own in sets
+    ]
     index = InvertedLists(widened)
     for query, own in enumerate(sets):
         similar = [len(own & other) >= threshold * len(own | other) for other in sets]
@@ -78,7 +84,8 @@ def test_a_chain_and_a_star_are_one_component_each(spark):
     links = [*((n, n + 1) for n in range(40)), *((100, n) for n in range(100, 130))]
     labels = dict(connected_components(frame(spark, links, "left long, right long")).collect())
     assert len(labels) == 71
-    assert len({(node < 100, label) for node, label in labels.items()}) == 2 == len(set(labels.values()))
+    assert len({(node < 100, label) for node, label in labels.items()}) == 2
+    assert len(set(labels.values())) == 2
 
 
 def test_odd_rows_and_a_tie_at_the_threshold(spark):
@@ -107,4 +114,6 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_on_the_samples(spark, corpus_dir):
-    assert_matches_sql(near_duplicate_classes(spark, corpus_dir), NEAR_DUPLICATE_CLASSES, corpus_dir)
+    assert_matches_sql(
+        near_duplicate_classes(spark, corpus_dir), NEAR_DUPLICATE_CLASSES, corpus_dir
+    )

@@ -55,7 +55,8 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     keys = random.integers(0, 1 << 64, 200_000, np.uint64)
     codes = bloom.quantise(random.zipf(2, len(keys)) - 1)
     n_blocks = bloom.blocks_for(int(codes.sum()))
-    table, blocks = np.zeros((n_blocks, bloom.BLOCK_WORDS), np.uint64), bloom.block_of(keys, n_blocks)
+    table = np.zeros((n_blocks, bloom.BLOCK_WORDS), np.uint64)
+    blocks = bloom.block_of(keys, n_blocks)
     bloom.insert(table, blocks, keys, codes)
     found = bloom.probe(table, blocks, keys)
     assert (found >= codes).all()
@@ -65,7 +66,9 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
 def test_scores_of_odd_rows_follow_the_exact_counts(spark, model):
     scores = score_documents(documents(spark, SCORED), model, prior_weight=10).collect()
     expected = {doc_id: by_exact_counts(text, 10) for doc_id, text in SCORED}
-    assert_rows((row[:4] for row in scores), [(doc_id, *expected[doc_id][:3]) for doc_id, _ in SCORED])
+    assert_rows(
+        (row[:4] for row in scores), [(doc_id, *expected[doc_id][:3]) for doc_id, _ in SCORED]
+    )
     found = {row.doc_id: row.score for row in scores}
     assert found == pytest.approx({key: row[3] for key, row in expected.items()}, rel=0.01, abs=0.5)
     assert found[3] > found[5] + 10

@@ -46,7 +46,9 @@ def test_backtracking_equals_merging_with_tied_and_unreachable_pieces(scores, wo
 
 def test_odd_texts_encode_and_decode_as_in_the_library(spark, library, vocabulary):
     random = Random(1)
-    fragments = [*" \n\t\0▁.-=é中文𝄞\u0301\ufffd", "   ", "<s>", "<0x41>", "the", "ing", "Привет", "12"]
+    fragments = [
+        *" \n\t\0▁.-=é中文𝄞\u0301\ufffd", "   ", "<s>", "<0x41>", "the", "ing", "Привет", "12"
+    ]
     pieces = [piece.replace("▁", " ") for piece in vocabulary.ids]
     texts = [
         *(None, "", " ", " " * 77, "a" * 5000, "=" * 333, prose(1, 200_000)),
@@ -75,7 +77,8 @@ def test_any_ids_decode_as_in_the_library(spark, library, vocabulary):
 
 def test_start_and_end_ids_are_optional(spark, vocabulary):
     docs = documents(spark, [(1, "the")])
-    assert encode_texts(docs, vocabulary, add_start=True, add_end=False).first().token_ids == [1, 272]
+    encoded = encode_texts(docs, vocabulary, add_start=True, add_end=False)
+    assert encoded.first().token_ids == [1, 272]
 
 
 def test_an_empty_table(spark, vocabulary):

@@ -9,15 +9,14 @@ import corpus_pipeline
 from tests.llm.corpus import CLASHING, edited, prose
 from tests.support import write_parquet
 
-DOCUMENTS = StructType.fromDDL(
-    f"doc_id long, text string, lang string, n_chars long, {' int, '.join(map('`{}`'.format, CLASHING))} int"
-)
-BENCHMARK = StructType.fromDDL("item_id long, text string")
+EXTRAS = ", ".join(f"`{name}` int" for name in CLASHING)
+DOCUMENTS = f"doc_id long, text string, lang string, n_chars long, {EXTRAS}"
+BENCHMARK = "item_id long, text string"
 
 
 def run_on(spark, folder, docs, items):
-    write_parquet(folder / "documents.parquet", docs, DOCUMENTS)
-    write_parquet(folder / "benchmark.parquet", items, BENCHMARK)
+    write_parquet(folder / "documents.parquet", docs, StructType.fromDDL(DOCUMENTS))
+    write_parquet(folder / "benchmark.parquet", items, StructType.fromDDL(BENCHMARK))
     return corpus_pipeline.run(spark, str(folder)).collect()
 
 
@@ -36,7 +35,9 @@ def test_each_stage_takes_effect(spark, tmp_path, surrogate_secret):
     ]
     rows = run_on(spark, tmp_path, [*clean, private, *dropped], [(1, prose(99, 40))])
 
-    library = sentencepiece.SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(
+        f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    )
     texts = {row.doc_id: library.decode(row.token_ids) for row in rows}
     assert len(rows) == len(texts)
     assert all(row.n_chars == len(texts[row.doc_id]) for row in rows)

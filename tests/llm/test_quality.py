@@ -67,6 +67,8 @@ def test_an_empty_table(spark):
 def test_the_query_counts_as_sql_does_and_agrees_with_the_labels(spark, corpus_dir):
     verdicts = quality_verdicts(spark, corpus_dir)
     assert_matches_sql(verdicts.drop("kept", "quality_probability"), QUALITY_COUNTS, corpus_dir)
-    labelled = verdicts.where("NOT base_failed").join(read_table(spark, corpus_dir, "labels"), "doc_id")
+    labelled = verdicts.where("NOT base_failed").join(
+        read_table(spark, corpus_dir, "labels"), "doc_id"
+    )
     agreement = F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))
     assert labelled.agg(agreement).first()[0] > 0.98

@@ -25,7 +25,9 @@ def by_shard(sharded):
 
 
 def test_a_grid_is_cut_into_its_quadrants_and_written_in_slot_order(spark, tmp_path):
-    rows = [(16 * x + y, "abc", 1000 + x, date(2023, 1, 1 + y)) for x in range(16) for y in range(16)]
+    rows = [
+        (16 * x + y, "abc", 1000 + x, date(2023, 1, 1 + y)) for x in range(16) for y in range(16)
+    ]
     grid = frame(spark, rows, "doc_id long, text string, x int, day date")
     write_shards(assign_shards(grid, ["x", "day"], target_bytes=300), f"{tmp_path}/shards")
     shards = by_shard(spark.read.parquet(f"{tmp_path}/shards"))

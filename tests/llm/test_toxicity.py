@@ -29,12 +29,16 @@ def labelled(spark, rows):
 
 
 def test_only_sentences_that_name_a_group_are_swapped():
-    pairs = list(swapped_sentences("A Woman spoke. The woman-made mantle fell! No one", IDENTITY_TERMS))
+    pairs = list(
+        swapped_sentences("A Woman spoke. The woman-made mantle fell! No one", IDENTITY_TERMS)
+    )
     assert [twin for _, twin in pairs] == ["A man spoke", " The man-made mantle fell"]
 
 
 def test_pairing_clears_neutral_mentions_and_still_flags_abuse(spark):
-    texts = ["the gay neighbour is here", "the straight neighbour is here", "the gay one is an idiot"]
+    texts = [
+        "the gay neighbour is here", "the straight neighbour is here", "the gay one is an idiot"
+    ]
 
     def scores(pairing):
         model = train_toxicity(labelled(spark, BIASED), Training(pairing=pairing))
