@@ -12,10 +12,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthcast.functions.measures import array_total
 from monthcast.operators import smoothing
 from monthcast.operators.joins import overlay
 from monthcast.operators.series import hold_out
-from monthcast.operators.smoothing import WEEK, WEIGHTS, Search, Weights
+from monthcast.operators.smoothing import STATE, WEEK, WEIGHTS, Search, Weights
 
 _SUNDAY = 6
 
@@ -102,22 +103,57 @@ def rolling_origin_errors(
         ),
         weights,
     )
-    weeks = F.transform(
-        F.sequence(F.lit(0), F.size("later"), F.lit(WEEK)),
-        lambda first: F.slice("later", first + 1, WEEK),
-    )
-    days_since_first_origin = F.col("n_weeks") * WEEK
-    actuals = F.slice("later", days_since_first_origin + 1, max_horizon)
+    weeks = _weeks_of(F.col("later"), F.lit(0))
+
+    def origin(state: Column, n_weeks: Column) -> Column:
+        """An origin carries just its own actuals, so that no row has to copy the whole series."""
+        days_in = n_weeks * WEEK
+        ahead = F.sequence(days_in, days_in + (max_horizon - 1))
+        actuals = F.array_compact(F.transform(ahead, lambda day: F.get("later", day)))
+        day = F.date_add("last_date", days_in)
+        return F.struct(day.alias("origin"), state.alias("state"), actuals.alias("actuals"))
+
     horizon = F.col("offset") + 1
-    # With a plain posexplode, Spark would run the models again just to test for an empty history.
+    error = F.col("actual") - smoothing.point_forecast(F.col("state"), horizon)
     return (
         smoothing.with_state_history(warmed_up, weeks)
-        .selectExpr("*", "posexplode_outer(history) AS (n_weeks, state)")
-        .select("*", F.posexplode(actuals).alias("offset", "actual"))
-        .select(
-            *keys,
-            F.date_add("last_date", days_since_first_origin).alias("origin"),
-            horizon.alias("horizon"),
-            (F.col("actual") - smoothing.point_forecast(F.col("state"), horizon)).alias("error"),
+        .select(*keys, F.inline(F.transform("history", origin)))
+        .select(*keys, "origin", "state", F.posexplode("actuals").alias("offset", "actual"))
+        .select(*keys, "origin", horizon.alias("horizon"), error.alias("error"))
+    )
+
+
+def with_total_errors(models: DataFrame, values: str, horizon: int) -> DataFrame:
+    """Replay fitted models over the days that they were fitted on, which ``values`` names.
+
+    Adds ``total_errors``: how far off the sum of the next ``horizon`` forecasts was, on each day
+    that lies whole weeks before the last, has that many days after it, and could have been fitted.
+    """
+    days, lead_in = F.col(values), F.size(values) % WEEK
+    weeks = F.array_prepend(_weeks_of(days, lead_in), F.slice(days, 1, lead_in))
+
+    def error(state: Column, index: Column) -> Column:
+        seen = lead_in + (index - 1) * WEEK
+        misses = F.transform(
+            F.lit(list(range(1, horizon + 1))).cast("array<int>"),
+            lambda ahead: F.get(days, seen + ahead - 1) - smoothing.point_forecast(state, ahead),
         )
+        has_outcome = seen.between(smoothing.shortest_series(), F.size(days) - horizon)
+        return F.when(has_outcome, array_total(misses))
+
+    rewound = {"final": F.struct(*STATE), **{name: F.col("start")[name] for name in STATE}}
+    return (
+        smoothing.with_state_history(models.withColumns(rewound), weeks)
+        .withColumn("total_errors", F.array_compact(F.transform("history", error)))
+        .withColumns({name: F.col("final")[name] for name in STATE})
+        .drop("final", "history")
     )
+
+
+def _weeks_of(days: Column, skipped: Column) -> Column:
+    """The days after the skipped ones in blocks of a week; the last is shorter and may be empty."""
+
+    def week(first: Column) -> Column:
+        return F.array_compact(F.array(*(F.get(days, first + day) for day in range(WEEK))))
+
+    return F.transform(F.sequence(skipped, F.size(days), F.lit(WEEK)), week)

@@ -21,6 +21,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthcast.functions.columns import evaluated_once
 from monthcast.functions.measures import array_total
 from monthcast.operators.estimation import estimate
 from monthcast.operators.joins import join_null_safe
@@ -35,6 +36,8 @@ MODEL_COLUMNS = tuple(MODEL.names)
 FITTED = "ok"
 TOO_SHORT = "too_short"
 
+_BLOCKS_PER_STRIDE = 128
+
 
 @dataclass(frozen=True)
 class Weights:
@@ -147,13 +150,39 @@ def _run_days(state: str, values: str, period: int) -> str:
 def with_state_history(models: DataFrame, blocks: Column, period: int = WEEK) -> DataFrame:
     """Run models on through ``blocks``, an array of arrays of consecutive days.
 
-    Adds ``history``: the model's present state, followed by its state after each block.
+    Adds ``history``: the model's present state, followed by its state after each block. Appending
+    a state copies those before it, so they are gathered in strides of a fixed number of blocks.
     """
-    latest = _run_days("element_at(states, -1)", "block", period)
-    history = f"""aggregate(
-        blocks, array(struct({", ".join(STATE)})), (states, block) -> array_append(states, {latest})
+    present, size = f"struct({', '.join(STATE)})", _BLOCKS_PER_STRIDE
+    strides = f"""transform(
+        sequence(1, greatest(size(blocks), 1), {size}), first -> slice(blocks, first, {size})
     )"""
-    return models.withColumn("blocks", blocks).withColumn("history", F.expr(history)).drop("blocks")
+    skipped = "transform(slice(strides, 1, size(strides) - 1), stride -> flatten(stride))"
+    history = f"""transform(array({strides}), strides -> concat(array({present}), flatten(zip_with(
+        {_states_after(present, skipped, period)},
+        strides,
+        (opening, stride) -> slice({_states_after("opening", "stride", period)}, 2, {size})
+    ))))[0]"""
+    with_history = models.withColumn("blocks", blocks)
+    return with_history.withColumn("history", evaluated_once(F.expr(history))).drop("blocks")
+
+
+def _states_after(state: str, blocks: str, period: int) -> str:
+    """SQL for a state, followed by the state after each of some blocks of days."""
+    latest = _run_days("element_at(states, -1)", "block", period)
+    return f"aggregate({blocks}, array({state}), (states, block) -> array_append(states, {latest}))"
+
+
+def extend_models(models: DataFrame, new_days: Column, period: int = WEEK) -> DataFrame:
+    """Fitted models after an array of the days that follow their last date, weights unchanged."""
+    after = F.expr(_run_days(f"struct({', '.join(STATE)})", "new_days", period))
+    moved = {
+        "n_obs": F.col("n_obs") + F.size("new_days"),
+        "last_date": F.date_add("last_date", F.size("new_days")),
+        **{name: F.col("after")[name] for name in STATE},
+    }
+    extended = models.withColumn("new_days", new_days).withColumn("after", after)
+    return extended.withColumns(moved).drop("new_days", "after")
 
 
 def point_forecast(state: Column, horizon: Column) -> Column:
@@ -241,11 +270,13 @@ def advance_models(
     paired = join_null_safe(models.where(F.col("status") == FITTED), fresh, keys, "inner")
     single_days = F.transform("values", lambda value: F.array(value))
     n_new = F.col("offset") + 1
-    before, after = F.get("history", "offset"), F.get("history", n_new)
-    predicted = point_forecast(before, F.lit(1))
+    after, predicted = F.col("after"), point_forecast(F.col("before"), F.lit(1))
+    steps = """transform(values, (qty, offset) -> struct(
+        offset AS offset, qty AS qty, history[offset] AS before, history[offset + 1] AS after
+    ))"""
     return (
         with_state_history(paired.withColumn("values", unseen), single_days, period)
-        .selectExpr("*", "posexplode(values) AS (offset, qty)")
+        .select(*keys, *MODEL_COLUMNS, F.inline(F.expr(steps)))
         .withColumns(
             {
                 "n_obs": F.col("n_obs") + n_new,

@@ -39,6 +39,7 @@ def nowcast(facts: DataFrame, run_date: date, first_day: date, last_day: date) -
     The days from ``first_day`` to ``last_day`` must be old enough to be complete. They give the
     ``arrived_share`` of an indicator's and product's quantity at each age, and ``expected_qty`` is
     the quantity known on the run date over that share. Without a share, it is the known quantity.
+    Every closed day has a row, with 0 known until its first fact is in.
     """
     calendar, keys = RunCalendar(run_date), ["indicator", "product"]
     if last_day >= calendar.month_start:
@@ -48,17 +49,26 @@ def nowcast(facts: DataFrame, run_date: date, first_day: date, last_day: date) -
     age = F.when(is_open, F.datediff(F.lit(run_date), "sale_date")).otherwise(days_late())
     line = Window.partitionBy(*keys)
     arrived = F.sum("complete_qty").over(line.orderBy("age_days"))
-    share = F.col("arrived_share")
+    share, n_closed = F.col("arrived_share"), run_date.day - 1
+    # One row of each line also brings in the ages of the closed days, with nothing to add to them.
+    is_first = F.row_number().over(line.orderBy("own_age")) == 1
+    closed_ages = F.lit(list(range(1, n_closed + 1))).cast("array<int>")
+    ages = F.array_union(F.array("own_age"), F.when(is_first, closed_ages).otherwise(F.array()))
+    is_own = F.col("age_days") == F.col("own_age")
     return (
         _arrivals(facts, keys)
         .where((is_complete | is_open) & (F.col("loaded_at") <= run_date))
-        .groupBy(*keys, age.alias("age_days"))
+        .groupBy(*keys, age.alias("own_age"))
         .agg(
             total(F.when(is_complete, F.col("qty"))).alias("complete_qty"),
-            F.sum(F.when(is_open, F.col("qty"))).alias("known_qty"),
+            total(F.when(is_open, F.col("qty"))).alias("known_qty"),
         )
+        .withColumn("ages", ages)
+        .withColumn("age_days", F.explode("ages"))
+        .groupBy(*keys, "age_days")
+        .agg(*(total(F.when(is_own, F.col(x))).alias(x) for x in ("complete_qty", "known_qty")))
         .withColumn("arrived_share", F.try_divide(arrived, F.sum("complete_qty").over(line)))
-        .where(filled("known_qty"))
+        .where(F.col("age_days").between(1, n_closed))
         .select(
             *keys,
             F.date_sub(F.lit(run_date), "age_days").alias("sale_date"),

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthcast.codes import MUNICIPAL_SERIES, SALES, SEGMENT
-from monthcast.functions.measures import or_zero, total
+from monthcast.functions.measures import array_total, or_zero, total
 from monthcast.functions.rules import booked_in, counts_towards_outlook, filled, has_indicator
 from monthcast.operators import smoothing
+from monthcast.operators.backtests import with_total_errors
 from monthcast.operators.cleaning import clean_categories, sum_by_sale_date
 from monthcast.operators.series import pack_series, total_since
 from monthcast.operators.smoothing import FITTED, WEIGHTS, Search, Weights
@@ -20,6 +21,8 @@ from monthcast.periods import RunCalendar, month_of
 from monthcast.plans.outlook import BRANCH_PRODUCT, published_outlook
 
 _QUANTITIES = ("actual_qty", "forecast_qty", "landing_qty")
+# The error that theory expects weighs as much as the errors observed in this many weeks.
+_WEEKS_OF_THEORY = 4
 
 
 def municipal_landing(
@@ -39,22 +42,28 @@ def landing_range(
 ) -> DataFrame:
     """Where each series of dated rows that can be fitted ends the month, with a range around it.
 
-    The range holds the month's end with probability ``coverage`` if the model's errors stay as
-    they were, independent and about normal. It knows nothing of campaigns or facts still to come.
+    The range holds the month's end with probability about ``coverage``. Its width comes from how
+    far off the model was on as many days in each past week, and from the model's theory where those
+    weeks are few. Neither bound lies below sales so far, less what the series' largest net return
+    of a day would take back. It knows nothing of campaigns or facts still to come.
     """
     if not 0 < coverage < 1:
         raise ValueError(f"the coverage must lie strictly between 0 and 1, got {coverage}")
     calendar = RunCalendar(run_date)
-    deviation = smoothing.forecast_total_deviation(F.lit(calendar.days_remaining))
+    days_left = calendar.days_remaining
+    in_theory = _WEEKS_OF_THEORY * smoothing.forecast_total_deviation(F.lit(days_left)) ** 2
+    observed = array_total(F.transform("total_errors", lambda error: error * error))
+    deviation = F.sqrt((in_theory + observed) / (_WEEKS_OF_THEORY + F.size("total_errors")))
+    floor = F.col("actual_qty") + min(days_left, 1) * F.least(F.array_min("days"), F.lit(0.0))
+    models = _landing_models(rows, keys, calendar, method).where(F.col("status") == FITTED)
     return (
-        _landing_models(rows, keys, calendar, method)
-        .where(F.col("status") == FITTED)
+        with_total_errors(models, "days", days_left)
         .withColumn("margin", NormalDist().inv_cdf((1 + coverage) / 2) * deviation)
         .select(
             *keys,
             *_QUANTITIES,
-            (F.col("landing_qty") - F.col("margin")).alias("low_qty"),
-            (F.col("landing_qty") + F.col("margin")).alias("high_qty"),
+            F.greatest(F.col("landing_qty") - F.col("margin"), floor).alias("low_qty"),
+            (F.greatest("landing_qty", floor) + F.col("margin")).alias("high_qty"),
         )
     )
 
@@ -63,7 +72,8 @@ def _landing_models(
     rows: DataFrame, keys: Sequence[str], calendar: RunCalendar, method: Weights | Search
 ) -> DataFrame:
     series = pack_series(rows, keys, through=F.lit(calendar.last_closed_day))
-    series = series.withColumn("actual_qty", total_since(F.lit(calendar.month_start)))
+    so_far = total_since(F.lit(calendar.month_start))
+    series = series.withColumns({"actual_qty": so_far, "days": F.col("values")})
     return (
         smoothing.fit_models(series, method)
         .withColumn("forecast_qty", smoothing.forecast_total(F.lit(calendar.days_remaining)))

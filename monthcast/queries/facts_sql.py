@@ -133,9 +133,15 @@ known AS (
     WHERE indicator IS NOT NULL AND product IS NOT NULL AND loaded_at < DATE '2023-10-17'
 ),
 complete AS (FROM known WHERE sale_date BETWEEN DATE '2023-01-01' AND DATE '2023-08-31'),
+closed_days AS (
+    SELECT *, DATE '2023-10-01' + unnest(range(15))::INT AS sale_date FROM (
+        SELECT indicator, product FROM complete UNION SELECT indicator, product FROM known
+        WHERE sale_date BETWEEN DATE '2023-10-01' AND DATE '2023-10-15'
+    )
+),
 open_days AS (
-    SELECT indicator, product, sale_date, coalesce(sum(qty), 0) AS known_qty FROM known
-    WHERE sale_date BETWEEN DATE '2023-10-01' AND DATE '2023-10-15' GROUP BY ALL
+    SELECT indicator, product, sale_date, coalesce(sum(qty), 0) AS known_qty
+    FROM closed_days LEFT JOIN known USING (indicator, product, sale_date) GROUP BY ALL
 ),
 shares AS (
     SELECT *, (
@@ -150,6 +156,34 @@ SELECT *, if(arrived_share > 0, known_qty / arrived_share, known_qty) AS expecte
 FROM shares""",
 )
 
+MONTH_PACE_DRIVERS = statement(
+    FACTS,
+    """
+described AS (
+    SELECT indicator, product, month(sale_date) AS month, coalesce(qty, 0) AS qty,
+           unnest(['sale_type', 'speed', 'segmentation', 'cell_class', 'unit', 'territory',
+                   'municipality']) AS attribute,
+           unnest([sale_type, speed, segmentation, cell_class, unit, territory,
+                   municipality]) AS attribute_value
+    FROM facts
+    WHERE indicator IN ('VL', 'VLL', 'GROSS') AND product IS NOT NULL AND day(sale_date) <= 15
+      AND sale_date BETWEEN DATE '2023-09-01' AND DATE '2023-10-31'
+),
+sums AS (
+    SELECT indicator, product, attribute, attribute_value,
+           sum(if(month = 9, qty, 0)) AS previous_qty, sum(if(month = 10, qty, 0)) AS current_qty
+    FROM described GROUP BY ALL
+),
+totals AS (
+    SELECT indicator, product, sum(previous_qty) AS base FROM sums WHERE attribute = 'unit'
+    GROUP BY ALL
+)""",
+    select="""
+SELECT sums.*, current_qty - previous_qty AS change_qty,
+       if(abs(base) > 1e-6, change_qty / base, NULL) AS contribution
+FROM sums JOIN totals USING (indicator, product)""",
+)
+
 RUN_CALENDAR = """
 SELECT *, run_date - 1 AS reference_date, last_day(reference_date) AS month_end,
        (month_end - reference_date)::INT AS days_remaining,

@@ -62,6 +62,35 @@ FROM sales WHERE year_month = '202310' AND sale_date <= DATE '2023-10-15' GROUP
 UNION ALL SELECT sale_date, {_SEGMENT}, 'VL', true, forecast_qty FROM forecasts""",
 )
 
+OUTLOOK_CHANGE_BRIDGE = statement(
+    _GRID_SALES,
+    f"""
+known AS (
+    FROM (SELECT *, unnest([DATE '2023-10-09', DATE '2023-10-16']) AS run_date FROM sales)
+    WHERE loaded_at::DATE <= run_date AND sale_date < run_date
+),
+trained AS (FROM known JOIN grid USING ({_SEGMENT}) WHERE sale_date >= DATE '2023-06-01')""",
+    gap_free("series", "trained", f"run_date, {_SEGMENT}", through="run_date - 1"),
+    smoothed("series", f"run_date, {_SEGMENT}", GRID_WEIGHTS),
+    forecasts("DATE '2023-10-31' - last_date"),
+    f"""
+runs AS (
+    SELECT *, if(day(run_date) = 16, qty, -qty) AS change FROM (
+        SELECT run_date, {_SEGMENT}, sale_date, coalesce(qty, 0) AS qty FROM known
+        WHERE year_month = '202310'
+        UNION ALL SELECT run_date, {_SEGMENT}, sale_date, forecast_qty FROM forecasts
+    )
+)""",
+    select=f"""
+SELECT {_SEGMENT}, sum(if(day(run_date) = 9, qty, 0)) AS old_qty,
+       sum(if(sale_date < DATE '2023-10-09', change, 0)) AS late_qty,
+       sum(if(sale_date BETWEEN DATE '2023-10-09' AND DATE '2023-10-15', change, 0))
+           AS surprise_qty,
+       sum(if(sale_date > DATE '2023-10-15', change, 0)) AS reforecast_qty,
+       sum(if(day(run_date) = 16, qty, 0)) AS new_qty
+FROM runs GROUP BY ALL""",
+)
+
 RUN_DATE_BACKFILL = statement(
     _GRID_SALES,
     f"""
@@ -113,15 +142,30 @@ effects AS (
               OVER (PARTITION BY id ORDER BY horizon) AS effect
     FROM forecasts
 ),
+theory AS (
+    SELECT id, sum(forecast_qty) AS ahead, sum(effect * effect * sse / n_obs) AS variance
+    FROM effects GROUP BY id
+),
+practice AS (
+    SELECT id, count(*) AS n_weeks, sum(list_sum([
+               m.y[s.t + h] - s.level - h * s.trend - s.season[(h - 1) % 7 + 1]
+               FOR h IN range(1, 17)
+           ]) ** 2) AS squares
+    FROM models m JOIN states s USING (id, w)
+    WHERE (m.n_obs - s.t) % 7 = 0 AND s.t BETWEEN 14 AND m.n_obs - 16 GROUP BY id
+),
 margins AS (
-    SELECT {keys}, max(list_sum(y[greatest(n_obs - 14, 1):])) AS actual_qty,
-           sum(forecast_qty) AS ahead,
-           1.6448536269514722 * sqrt(sum(effect * effect * sse / n_obs)) AS margin
-    FROM effects GROUP BY {keys}
+    SELECT {keys}, list_sum(y[greatest(n_obs - 14, 1):]) AS actual_qty, ahead,
+           actual_qty + least(list_min(y), 0) AS lowest,
+           1.6448536269514722 * sqrt(
+               (4 * variance + coalesce(squares, 0)) / (4 + coalesce(n_weeks, 0))
+           ) AS margin
+    FROM spans JOIN theory USING (id) LEFT JOIN practice USING (id)
 ),
 ranges AS (
     SELECT {keys}, actual_qty, ahead AS forecast_qty, actual_qty + ahead AS landing_qty,
-           landing_qty - margin AS low_qty, landing_qty + margin AS high_qty
+           greatest(landing_qty - margin, lowest) AS low_qty,
+           greatest(landing_qty, lowest) + margin AS high_qty
     FROM margins
 )"""
 
@@ -151,8 +195,8 @@ published AS (
     _landing_ranges("sold", "indicator, product, territory"),
     select="""
 SELECT *, CASE WHEN outlook_qty BETWEEN round(low_qty, 6) AND round(high_qty, 6) THEN 'plausible'
-               WHEN outlook_qty > landing_qty THEN 'too_high'
-               WHEN outlook_qty < landing_qty THEN 'too_low'
+               WHEN outlook_qty > round(high_qty, 6) THEN 'too_high'
+               WHEN outlook_qty < round(low_qty, 6) THEN 'too_low'
                ELSE 'no_forecast' END AS verdict
 FROM published LEFT JOIN ranges USING (indicator, product, territory)""",
 )

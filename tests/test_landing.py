@@ -27,6 +27,19 @@ def test_nine_in_ten_wandering_series_end_the_month_within_their_range(spark):
     assert np.mean(inside) == pytest.approx(0.9, abs=0.05)
 
 
+def test_ranges_of_sparse_counts_are_calibrated_and_start_at_sales_so_far(spark):
+    first_day, random = date(2023, 3, 1), np.random.default_rng(12)
+    rates = np.geomspace(0.05, 3, 400)[:, None]
+    counts = random.poisson(rates, (len(rates), len(days_between(first_day, MONTH_END))))
+    series = {str(number): row for number, row in enumerate(counts)}
+
+    days = series_frame(spark, first_day, **series)
+    ranges = landing.landing_range(days, ["key"], RUN_DATE).collect()
+    assert all(row.actual_qty <= row.low_qty <= row.high_qty for row in ranges)
+    inside = [row.low_qty <= series[row.key][-31:].sum() <= row.high_qty for row in ranges]
+    assert np.mean(inside) == pytest.approx(0.9, abs=0.05)
+
+
 def test_a_month_that_has_ended_has_no_range_left(spark):
     days = series_frame(spark, date(2023, 9, 1), a=[5, 0, 9] * 10)
     assert_rows(landing.landing_range(days, ["key"], MONTH_START), [("a", 140, 0, 140, 140, 140)])
@@ -68,6 +81,8 @@ def test_a_nowcast_restores_what_usually_arrives_late(spark):
             ("FIBRA", days[1], 6.0, 0.75, 8.0),
             ("FIBRA", days[2], 6.0, 0.75, 8.0),
             ("NEW", days[2], 6.0, None, 6.0),
+            *(("FIBRA", day, 0.0, 1.0, 0.0) for day in days_between(MONTH_START, days[0])[:-1]),
+            *(("NEW", day, 0.0, None, 0.0) for day in days_between(MONTH_START, days[1])),
         ],
     )
     with pytest.raises(ValueError, match="must end before"):

@@ -164,3 +164,13 @@ def test_rolling_origins_see_only_their_past(spark):
     ]
     series = packed(spark, a=NOISY, no_sunday_yet=NOISY[:16], short=NOISY[:3])
     assert_rows(backtests.rolling_origin_errors(series, ["key"], WEIGHTS, 10), expected)
+
+
+@pytest.mark.parametrize("n_blocks", [0, 128, 129, 300])
+def test_a_long_history_has_the_state_after_every_block(spark, n_blocks):
+    later = [float(number % 11) for number in range(n_blocks)]
+    blocks = F.transform(F.lit(later).cast("array<double>"), lambda value: F.array(value))
+    models = smoothing.fit_models(packed(spark, a=NOISY), WEIGHTS)
+    errors = plain.run(NOISY + later, astuple(WEIGHTS)).errors
+    expected = np.cumsum(np.square(errors))[len(NOISY) - 1 :].tolist()
+    assert_rows(smoothing.with_state_history(models, blocks).select("history.sse"), [(expected,)])
