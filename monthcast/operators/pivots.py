@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.functions.columns import quoted
-from monthcast.functions.measures import total
+from monthcast.functions.measures import or_zero, total
 from monthcast.functions.rules import filled
 
 IS_TOTAL = "is_total"
 TOTAL_COLUMN = "total"
-MAX_COLUMNS = 10_000
 
 # Joins the parts of a heading. It is the ASCII unit separator, which names do not contain.
 _SEPARATOR = "\x1f"
+# The empty cells of a long table are made in so many strips of columns, which tasks share.
+_STRIPS = 64
 
 
 @dataclass(frozen=True)
@@ -112,6 +113,29 @@ def pivot_with_totals(
     return Pivot(table, [*within, *row_keys], column_keys, {**headings, **extras})
 
 
+def pivot_cells(
+    rows: DataFrame, row_keys: Sequence[str], column_keys: Sequence[str], measure: str, label: str
+) -> DataFrame:
+    """What ``Pivot.cells`` gives, without a wide table and so for any number of columns.
+
+    ``rows`` is read three times, so it should be summed and stored first.
+    """
+    down, across = ["is_total_row", *row_keys], ["is_total_column", *column_keys]
+    by_row = with_total_row(rows, row_keys, [measure], label, within=column_keys)
+    by_row = by_row.withColumnRenamed(IS_TOTAL, down[0])
+    sums = with_total_row(by_row, column_keys, [measure], label, within=down)
+    sums = sums.withColumnRenamed(IS_TOTAL, across[0])
+    every_strip = F.explode(F.sequence(F.lit(0), F.lit(_STRIPS - 1))).alias("strip")
+    own_strip = F.pmod(F.hash(*across), F.lit(_STRIPS)).alias("strip")
+    return (
+        sums.where(across[0])
+        .select(*down, every_strip)
+        .join(sums.where(down[0]).select(*across, own_strip), "strip")
+        .join(sums, [*down, *across], "left")
+        .select(*down, *across, or_zero(measure).alias(measure))
+    )
+
+
 def grand_total(measure: str = TOTAL_COLUMN) -> Column:
     """A table's measure in its total rows, and null in the others."""
     return F.when(F.col(IS_TOTAL), F.col(measure))
@@ -133,13 +157,8 @@ def _find_headings(
         .distinct()
         .orderBy(*column_keys)
         .select(*(F.col(key).cast("string") for key in column_keys))
-        .take(MAX_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(
-            f"{', '.join(column_keys)} would give over {MAX_COLUMNS} columns; "
-            "use with_total_row to keep such keys in the rows"
-        )
     taken = {"", *(name.lower() for name in reserved)}
     headings = {}
     for values in found:

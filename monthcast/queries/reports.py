@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from monthcast.codes import SALES
+from monthcast.functions.measures import total
 from monthcast.functions.rules import booked_in, has_indicator
 from monthcast.operators import pivots
 from monthcast.operators.cleaning import clean_categories
@@ -38,11 +37,12 @@ def pivot_with_totals(
     """Store the month's sales by municipality with a column per channel, and return the cells."""
     facts = clean_categories(Inputs(spark, data_dir).sales_fact)
     sales = facts.where(booked_in(settings.open_month) & has_indicator(SALES))
-    wide = pivots.pivot_with_totals(
-        sales, ["municipality"], ["channel"], "qty", outlook.TOTAL_LABEL
-    )
-    stored = replace_table(wide.table, work_folder(spark, "sales_by_channel"))
-    return replace(wide, table=stored).cells("qty")
+    folder = work_folder(spark, "sales_by_channel")
+    sums = sales.groupBy("municipality", "channel").agg(total("qty").alias("qty"))
+    sums = replace_table(sums, f"{folder}/sums")
+    layout = (["municipality"], ["channel"], "qty", outlook.TOTAL_LABEL)
+    replace_table(pivots.pivot_with_totals(sums, *layout).table, f"{folder}/wide")
+    return pivots.pivot_cells(sums, *layout)
 
 
 def outlook_reconciliation(

@@ -1,7 +1,5 @@
 """Pivot tables and their totals."""
 
-import pytest
-
 from monthcast.operators import pivots
 from tests.support import assert_rows, frame
 
@@ -72,7 +70,13 @@ def test_no_rows_give_no_totals(spark):
     assert cells.isEmpty()
 
 
-def test_too_many_columns_are_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(pivots, "MAX_COLUMNS", 1)
-    with pytest.raises(ValueError, match="over 1 columns"):
-        pivot(spark, ROWS, ["product"])
+def test_long_cells_equal_those_of_the_wide_table(spark):
+    columns = ["indicator", "product"]
+    cells = pivots.pivot_cells(frame(spark, ROWS, SCHEMA), ["branch"], columns, "qty", "TOTAL")
+    assert_rows(cells, pivot(spark, ROWS, columns).cells("qty"))
+
+
+def test_long_cells_take_any_number_of_columns(spark):
+    rows = spark.range(20_000).selectExpr("id % 2 AS branch", "id AS product", "1D AS qty")
+    cells = pivots.pivot_cells(rows, ["branch"], ["product"], "qty", "TOTAL")
+    assert_rows(cells.selectExpr("count(*)", "sum(qty)"), [(3 * 20_001, 4 * 20_000.0)])
