@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from monthcast.operators.profiling import column_profile
+from monthcast.operators.segments import slice_history
 from monthcast.operators.series import pack_series
 from monthcast.plans.sales import study_extract
-from monthcast.plans.study import PERIODS, study_components, study_layers, total_sales
+from monthcast.plans.study import PERIODS, study_components, study_layers
 from monthcast.sources.actions import run_together
 from monthcast.sources.tables import replace_table
 
@@ -17,10 +18,10 @@ from monthcast.sources.tables import replace_table
 def run_model_study(
     facts: DataFrame, folder: str, first_month: str, last_month: str, indicator: str, cutoff: date
 ) -> DataFrame:
-    """Store the tables ``profile``, ``components`` and ``layers``, and return the layers."""
+    """Store ``extract``, ``profile``, ``components`` and ``layers``, and return the layers."""
     keys = ["indicator"]
-    profile = column_profile(study_extract(facts, first_month, last_month))
-    totals = total_sales(facts, first_month, last_month, indicator)
+    extract = replace_table(study_extract(facts, first_month, last_month), f"{folder}/extract")
+    profile, totals = column_profile(extract), slice_history(extract, indicator=indicator)
 
     def store_layers() -> DataFrame:
         components = replace_table(study_components(totals, keys), f"{folder}/components")

@@ -9,23 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.operators import smoothing
-from monthcast.operators.cleaning import sum_by_sale_date
 from monthcast.operators.decomposition import decompose_each
 from monthcast.operators.joins import overlay
-from monthcast.operators.segments import slice_history
 from monthcast.operators.series import hold_out, split_at_date
 from monthcast.operators.smoothing import WEIGHTS, Search
-from monthcast.plans.sales import study_facts
 
 PERIODS = (7, 30)
 
 
-def total_sales(facts: DataFrame, first_month: str, last_month: str, indicator: str) -> DataFrame:
-    """One indicator's acquisitions in a range of booking months, summed per day."""
-    chosen = slice_history(study_facts(facts, first_month, last_month), indicator=indicator)
-    return sum_by_sale_date(chosen, ["indicator"])
-
-
 def study_components(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The long series of dated rows, with their weekly and their thirty-day decomposition."""
     return decompose_each(rows, keys, PERIODS)
