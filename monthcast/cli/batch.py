@@ -9,9 +9,9 @@ from pyspark.sql import SparkSession
 from monthcast.cli.options import Commands
 from monthcast.jobs import loads
 from monthcast.jobs.daily import Stage, run_daily_outlook
-from monthcast.jobs.models import advance_municipal_models, refit_municipal_models
-from monthcast.jobs.projections import backfill_run_dates, project_as_of
-from monthcast.jobs.statement import run_statement_report
+from monthcast.jobs.models import refresh_municipal_forecasts
+from monthcast.jobs.projections import backfill_run_dates, bridge_run_dates, project_as_of
+from monthcast.jobs.statement import load_archived_statements, run_statement_report
 from monthcast.jobs.study import run_model_study
 from monthcast.operators.smoothing import Search
 from monthcast.plans.dashboard import dashboard_feed
@@ -32,7 +32,6 @@ commands = Commands("--input", "--output")
     "--train-on-proforma",
     "--last-stage",
     "--resume",
-    "--rescan-from",
 )
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Run the daily job, from raw facts to the published outlook report."""
@@ -46,7 +45,6 @@ def daily(spark: SparkSession, args: Namespace) -> None:
         train_on_proforma=args.train_on_proforma,
         last_stage=Stage(args.last_stage),
         resume=args.resume,
-        rescan_from=args.rescan_from,
     )
 
 
@@ -64,20 +62,37 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_run_dates(inputs, path, *args.run_dates, args.history_start, Search(args.method))
 
 
+@commands.add("--run-dates", "--history-start", "--method")
+def bridge(spark: SparkSession, args: Namespace) -> None:
+    """Explain how each segment's outlook moved between two run dates of one month."""
+    inputs, path = Inputs(spark, args.input), f"{args.output}/bridge"
+    bridge_run_dates(inputs, path, *args.run_dates, args.history_start, Search(args.method))
+
+
 @commands.add("--run-date", "--history-start", "--method", "--horizon")
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit and save a model per municipality and product, and store its forecast."""
+    _refresh_forecasts(spark, args, refit_all=True)
+
+
+@commands.add("--run-date", "--history-start", "--method", "--horizon")
+def advance(spark: SparkSession, args: Namespace) -> None:
+    """Run the saved models over the days closed since, refitting only those that need it."""
+    _refresh_forecasts(spark, args, refit_all=False)
+
+
+def _refresh_forecasts(spark: SparkSession, args: Namespace, refit_all: bool) -> None:
     facts, method = Inputs(spark, args.input).sales_fact, Search(args.method)
-    refit_municipal_models(
-        facts, args.output, args.history_start, args.run_date, method, args.horizon
+    refresh_municipal_forecasts(
+        facts, args.output, args.history_start, args.run_date, method, args.horizon, refit_all
     )
 
 
-@commands.add("--run-date", "--horizon")
-def advance(spark: SparkSession, args: Namespace) -> None:
-    """Run the saved models over the days closed since, and store their new forecast."""
-    facts = Inputs(spark, args.input).sales_fact
-    advance_municipal_models(facts, args.output, args.run_date, args.horizon)
+@commands.add("--deliveries")
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Load deliveries of closed statements, CSV files of any layout, into one typed table."""
+    folders = {n: f"{args.input}/{name}" for n, name in enumerate(args.deliveries, start=1)}
+    load_archived_statements(spark, folders, Inputs(spark, args.output).path("gross_statement"))
 
 
 @commands.add("--run-date")
@@ -110,8 +125,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 @commands.add("--batch-id")
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Add a batch of new facts to the stored daily totals per municipality."""
-    new_facts = Inputs(spark, args.input).sales_fact
-    loads.merge_municipal_days(new_facts, f"{args.output}/municipal_days", args.batch_id)
+    changes = loads.municipal_days(Inputs(spark, args.input).sales_fact)
+    loads.merge_municipal_days(changes, f"{args.output}/municipal_days", args.batch_id)
 
 
 @commands.add("--open-months")

@@ -34,6 +34,7 @@ OPTIONS = {
     "--input": {"help": "folder to read"},
     "--output": {"help": "folder to write under"},
     "--name": {"choices": list(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
+    "--deliveries": {"nargs": "+", "metavar": "NAME", "help": "files or folders under --input"},
     # Periods
     "--run-date": {**_DAY, "default": date.today(), "help": "today unless given"},
     "--run-dates": {**_DAY, "nargs": 2, "help": "first and last run date"},
@@ -55,7 +56,6 @@ OPTIONS = {
     # Reruns
     "--batch-id": {"help": "name under which the batch counts once"},
     "--resume": {**_SWITCH, "help": "reuse the scan of the facts from a run that stopped"},
-    "--rescan-from": {**_MONTH, "default": None, "help": "take earlier months from the last run"},
     "--last-stage": {
         "choices": [stage.value for stage in Stage],
         "default": Stage.LEGACY_SYNC.value,

@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 from monthcast.cli.options import Commands
 from monthcast.jobs.daily import stored_table
-from monthcast.jobs.exports import publish_projection
+from monthcast.jobs.exports import publish_deflators, publish_projection
 from monthcast.jobs.loads import extract_input
+from monthcast.queries.common import segment_sales
 from monthcast.sources.database import Database, ReadSplit
 from monthcast.sources.inputs import Inputs
 
@@ -28,3 +29,11 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     """Refill a database table with the projection that the daily job left in --input."""
     projection = stored_table(spark, args.input, "projection")
     publish_projection(projection, Database(args.url, args.jdbc_options), args.table)
+
+
+@commands.add("--input", "--deflator-months", "--table")
+def deflators(spark: SparkSession, args: Namespace) -> None:
+    """Refill a database table with the deflators of some months, computed from the facts."""
+    sales = segment_sales(Inputs(spark, args.input))
+    database = Database(args.url, args.jdbc_options)
+    publish_deflators(sales, args.deflator_months, database, args.table)

@@ -22,6 +22,10 @@ def cast_decimal_comma(text: Column) -> Column:
     return F.replace(text, F.lit(","), F.lit(".")).cast("double")
 
 
-def parse_decimal_comma(text: Column) -> Column:
-    """Read ``1,5`` as 1.5. Anything else is null, since a dot could mean either separator."""
-    return F.when(text.rlike(rf"\A{DECIMAL_COMMA_NUMBER}\z"), cast_decimal_comma(text))
+def parse_decimal_comma(text: Column, exponent: bool = False) -> Column:
+    """Read ``1,5`` as 1.5, and with ``exponent`` also ``1,5E-7``.
+
+    Anything else is null, since a dot could mean either separator.
+    """
+    number = DECIMAL_COMMA_NUMBER + "(?:[eE][-+]?[0-9]+)?" * exponent
+    return F.when(text.rlike(rf"\A{number}\z"), cast_decimal_comma(text))

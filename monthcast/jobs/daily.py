@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 
 from monthcast import schemas
 from monthcast.codes import NET_SALES
-from monthcast.functions.dates import month_partition
+from monthcast.functions.dates import month_key, month_partition
 from monthcast.operators import smoothing
 from monthcast.operators.pivots import grand_total
 from monthcast.operators.smoothing import Search, Weights
-from monthcast.periods import RunCalendar, checked_month, month_of
+from monthcast.periods import RunCalendar, month_of
 from monthcast.plans import outlook, projection
 from monthcast.plans.deflators import DEFLATOR_KEYS, weekly_deflators
 from monthcast.plans.sales import SEGMENT_DAY, month_actuals, segment_sales, training_base
-from monthcast.sources.actions import run_together
+from monthcast.sources.actions import cached, run_together
 from monthcast.sources.delimited import append_csv, export_csv
-from monthcast.sources.folders import dated, is_complete, latest_edition
+from monthcast.sources.folders import dated, is_complete
 from monthcast.sources.inputs import Inputs
 from monthcast.sources.reports import Report, Sheet, publish_report
 from monthcast.sources.tables import append_rows, read_table, reload_partitions, replace_table
@@ -75,24 +75,14 @@ class DailyRun:
     def table(self, name: str) -> DataFrame:
         return stored_table(self.spark, self.folder, name)
 
-    def store_rollup(
-        self, sales: DataFrame, reuse: bool = False, rescan_from: str | None = None
-    ) -> DataFrame:
+    def store_rollup(self, sales: DataFrame, reuse: bool = False) -> DataFrame:
         """Store the run date's rollup, so that the other steps share one scan of the facts.
 
-        With ``reuse``, a complete rollup from an earlier attempt at this run date is kept. With
-        ``rescan_from``, earlier booking months are carried over from the last run's rollup, as far
-        as they had ended by then, and their facts are not read.
+        With ``reuse``, a complete rollup from an earlier attempt at this run date is kept.
         """
-        editions = f"{self.folder}/rollups/segment_sales"
-        path = dated(editions, self.run_date)
+        path = dated(f"{self.folder}/rollups/segment_sales", self.run_date)
         if reuse and is_complete(self.spark, path):
             return read_table(self.spark, path, sales.schema)
-        if rescan_from and (last_run := latest_edition(self.spark, editions, self.run_date)):
-            is_rescanned = F.col("year_month") >= min(rescan_from, month_of(last_run))
-            earlier = read_table(self.spark, dated(editions, last_run), sales.schema)
-            carried_over = earlier.where(~is_rescanned.eqNullSafe(True))
-            sales = sales.where(is_rescanned).unionByName(carried_over)
         return replace_table(sales, path)
 
     def refresh_deflators(self, sales: DataFrame, months: Sequence[str]) -> DataFrame:
@@ -154,27 +144,33 @@ class DailyRun:
     def publish_report(self, branch_outlook: DataFrame, daily_outlook: DataFrame) -> Report:
         """Publish the branch and the daily outlook, each as details and as a pivot."""
         month = month_of(self.run_date)
-        branches = outlook.branch_summary(branch_outlook, month)
-        sheets = {
-            "branch_data": Sheet(branches, F.col("qty")),
-            "branch_pivot": Sheet(outlook.branch_pivot(branches), grand_total()),
-            "daily_data": Sheet(daily_outlook, F.col("final_qty")),
-            "daily_pivot": Sheet(outlook.daily_pivot(daily_outlook, month), grand_total()),
-        }
-        return publish_report(sheets, f"{self.folder}/reports/outlook", self.run_date)
+        with cached(outlook.branch_summary(branch_outlook, month)) as branches:
+            sheets = {
+                "branch_data": Sheet(branches, F.col("qty")),
+                "branch_pivot": Sheet(outlook.branch_pivot(branches), grand_total()),
+                "daily_data": Sheet(daily_outlook, F.col("final_qty")),
+                "daily_pivot": Sheet(outlook.daily_pivot(daily_outlook, month), grand_total()),
+            }
+            return publish_report(sheets, f"{self.folder}/reports/outlook", self.run_date)
 
     def sync_legacy_outlook(self, branch_outlook: DataFrame, daily_outlook: DataFrame) -> DataFrame:
         """Restate the open month of the legacy table to agree with the published outlook.
 
         The first sync fills the table with every month's newest branch figures. Later ones
         rewrite only their own month, so closed months keep what was last published for them.
+
+        A month for which nothing was published stays as it is. That includes the first of every
+        month, whose run forecasts no day and so has only stray actuals.
         """
         path, month = self.path("legacy_outlook"), month_of(self.run_date)
         folder = month_partition(F.col("year_month"))
         current = outlook.legacy_outlook(branch_outlook)
+        every_month = current.withColumn("month", folder).hint("rebalance", "month")
         if not is_complete(self.spark, path):
-            every_month = current.withColumn("month", folder).hint("rebalance", "month")
             replace_table(every_month, path, partition_by=["month"])
+        in_month = month_key("sale_date") == month
+        if self.run_date.day == 1 or daily_outlook.where(in_month).isEmpty():
+            return read_table(self.spark, path, every_month.schema).drop("month")
         published_at = datetime.combine(self.run_date, time.min)
         restated = outlook.align_legacy_month(current, daily_outlook, month, published_at)
         stored = reload_partitions(restated.withColumn("month", folder), path, "month", [month])
@@ -191,16 +187,12 @@ def run_daily_outlook(
     train_on_proforma: bool = False,
     last_stage: Stage = Stage.LEGACY_SYNC,
     resume: bool = False,
-    rescan_from: str | None = None,
 ) -> DailyRun:
     """Run the daily job up to and including ``last_stage``. A failed stage raises its error.
 
     Forecasts train on the history rebuilt from the facts, or with ``train_on_proforma`` on the
     supplied adjusted one. Every input is checked before anything is written. With ``resume``, a
     restart continues from the facts as the stopped run saw them, and does not scan them again.
-
-    ``rescan_from`` names the first booking month that may still change. Earlier months stay as the
-    last run saw them, so a day's work depends on the open months and not on the whole history.
     """
     inputs = Inputs(spark, input_folder)
     rollup = segment_sales(inputs.sales_fact, inputs.channel_map, inputs.region_map)
@@ -209,7 +201,7 @@ def run_daily_outlook(
 
     run = DailyRun(spark, output_folder, run_date)
     logger.info("daily outlook of %s: rollup", run_date)
-    sales = run.store_rollup(rollup, resume, rescan_from and checked_month(rescan_from))
+    sales = run.store_rollup(rollup, resume)
 
     def train() -> None:
         rebuilt = run.rebuild_training_base(sales)

@@ -5,22 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.functions.dates import format_timestamp, is_month_key, month_key, month_partition
 from monthcast.functions.rules import booked_in, is_acquisition
-from monthcast.operators.cleaning import clean_categories, prepare_facts, with_sale_date
+from monthcast.functions.text import clean_category
+from monthcast.operators.cleaning import (
+    CATEGORY_COLUMNS,
+    clean_categories,
+    prepare_facts,
+    with_sale_date,
+)
 from monthcast.periods import checked_month
 from monthcast.plans.outlook import REVISION_KEYS, revisions
-from monthcast.schemas import INPUTS
-from monthcast.sources.actions import run_together
+from monthcast.schemas import ACCEPTED, INGESTED_FACT, INPUTS, SALES_FACT
 from monthcast.sources.database import Database, ReadSplit
 from monthcast.sources.inputs import Inputs, require_columns
 from monthcast.sources.merges import accumulate, upsert
 from monthcast.sources.tables import reload_partitions, replace_table, unsorted_writes
 
-ACCEPTED = "accepted"
 TERRITORY_DAY = ("year_month", "sale_date", "indicator", "product", "territory")
 MUNICIPAL_DAY = ("sale_date", "indicator", "product", "municipality")
 
@@ -40,11 +44,11 @@ def extract_input(
 
 
 def ingest_facts(facts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Replace the typed fact table and its quarantine, and return both.
+    """Replace the typed fact table and its quarantine in one pass, and return both.
 
-    Usable facts are dated, cleaned and stored by booking month, as a table that can stand in for
-    the raw input and lets jobs skip the months they don't need. The others are stored unchanged,
-    with the first fault found as ``verdict``: ``bad_date``, ``bad_month`` or ``no_qty``. Facts
+    Usable facts are dated, cleaned and stored by booking month. ``Inputs`` reads them in place of
+    raw ones, and filters on names and dates then reach the files. The others are stored unchanged,
+    under the first fault found as ``verdict``: ``bad_date``, ``bad_month`` or ``no_qty``. Facts
     arrive roughly in month order, so they are written without a shuffle or a sort.
     """
     verdict = (
@@ -53,17 +57,20 @@ def ingest_facts(facts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         .when(F.col("qty").isNull(), "no_qty")
         .otherwise(ACCEPTED)
     )
-    judged = with_sale_date(facts).withColumn("verdict", verdict)
     usable = F.col("verdict") == ACCEPTED
-    accepted = clean_categories(judged.where(usable)).drop("verdict")
-    rejected = judged.where(~usable).drop("sale_date")
+    changes = {
+        name: F.when(usable, clean_category(name)).otherwise(F.col(name))
+        for name in SALES_FACT.names
+        if name in CATEGORY_COLUMNS
+    }
+    changes["year_month"] = F.when(usable, F.col("year_month"))
+    changes["rejected_month"] = F.when(~usable, F.col("year_month"))
+    judged = with_sale_date(facts).withColumn("verdict", verdict).withColumns(changes)
+    inputs = Inputs(facts.sparkSession, folder)
     with unsorted_writes(facts.sparkSession):
-        stored, quarantine = run_together(
-            facts.sparkSession,
-            lambda: replace_table(accepted, f"{folder}/sales_fact.parquet", ["year_month"]),
-            lambda: replace_table(rejected, f"{folder}/quarantine"),
-        )
-    return stored, quarantine
+        rows = judged.select(*INGESTED_FACT.names)
+        replace_table(rows, inputs.path("sales_fact"), partition_by=["verdict", "year_month"])
+    return inputs.accepted_facts(), inputs.quarantined_facts()
 
 
 def ingest_summary(stored: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -104,21 +111,25 @@ def _territory_days(facts: DataFrame) -> DataFrame:
     )
 
 
-def merge_municipal_days(new_facts: DataFrame, path: str, batch_id: str) -> DataFrame:
-    """Add a batch of newly loaded facts to the stored daily acquisitions per municipality.
-
-    A batch counts once under its id, however often it is delivered.
-    """
-    changes = (
-        prepare_facts(new_facts)
+def municipal_days(facts: DataFrame, also_by: Sequence[Column] = ()) -> DataFrame:
+    """Daily acquisitions per municipality, in the layout that ``merge_municipal_days`` takes."""
+    return (
+        prepare_facts(facts)
         .where(is_acquisition())
-        .groupBy(*MUNICIPAL_DAY)
+        .groupBy(*MUNICIPAL_DAY, *also_by)
         .agg(
             F.count("*").alias("n_rows"),
             F.sum("qty").alias("qty"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
+
+
+def merge_municipal_days(changes: DataFrame, path: str, batch_id: str) -> DataFrame:
+    """Add the ``municipal_days`` of a batch of newly loaded facts to the stored ones.
+
+    A batch counts once under its id, however often it is delivered.
+    """
     measures = {"n_rows": F.sum, "qty": F.sum, "last_loaded_at": F.max}
     sale_month = month_partition(month_key("sale_date"))
     return accumulate(changes, path, MUNICIPAL_DAY, sale_month, measures, batch_id)

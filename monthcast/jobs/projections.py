@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.codes import SALES
-from monthcast.functions.rules import has_indicator
+from monthcast.codes import SALES, SEGMENT
+from monthcast.functions.rules import booked_in, has_indicator
+from monthcast.operators.cleaning import sum_by_sale_date
 from monthcast.operators.smoothing import Search, Weights
-from monthcast.periods import days_between
+from monthcast.periods import RunCalendar, days_between, month_of
+from monthcast.plans.drivers import outlook_bridge
 from monthcast.plans.projection import aligned_projection, replay_run_dates
-from monthcast.plans.sales import owned_acquisitions, segment_sales
+from monthcast.plans.sales import SEGMENT_DAY, owned_acquisitions, segment_sales
 from monthcast.sources.actions import cached
 from monthcast.sources.inputs import Inputs
 from monthcast.sources.tables import reload_partitions, replace_table
@@ -30,11 +32,51 @@ def project_as_of(
     Actuals and forecasts share a cached rollup, so the facts are scanned once.
     """
     rollup = segment_sales(inputs.sales_fact, inputs.channel_map, inputs.region_map)
-    with cached(rollup.where(has_indicator(SALES))) as sales:
+    with cached(rollup.where(_projected_from(run_date, history_start))) as sales:
         days = aligned_projection(sales, inputs.segment_grid, run_date, history_start, method)
         return replace_table(days, f"{path}/run_date={run_date}")
 
 
+def bridge_run_dates(
+    inputs: Inputs,
+    path: str,
+    old_run: date,
+    new_run: date,
+    history_start: date,
+    method: Weights | Search = Search.GRID,
+) -> DataFrame:
+    """Replace the ``outlook_bridge`` between two runs, each with the facts loaded by its date.
+
+    The facts are scanned once, and summed by the first of the two runs that knew them.
+    """
+    if old_run > new_run or _reported_month(old_run) != _reported_month(new_run):
+        raise ValueError(f"{old_run} and {new_run} must be in order and report the same month")
+    load_day = F.to_date("loaded_at")
+    owned = owned_acquisitions(inputs.sales_fact, inputs.channel_map, inputs.region_map)
+    known_from = F.when(load_day <= old_run, old_run).otherwise(new_run)
+    owned = owned.where(load_day <= new_run).withColumn("known_from", known_from)
+    rollup = sum_by_sale_date(owned, SEGMENT, also_by=["year_month", "indicator", "known_from"])
+
+    def projection(run_date: date) -> DataFrame:
+        known = arrivals.where(F.col("known_from") <= run_date)
+        sales = known.groupBy("year_month", *SEGMENT_DAY).agg(F.sum("qty").alias("qty"))
+        return aligned_projection(sales, inputs.segment_grid, run_date, history_start, method)
+
+    with cached(rollup.where(_projected_from(new_run, history_start))) as arrivals:
+        bridge = outlook_bridge(projection(old_run), projection(new_run), old_run, new_run)
+        return replace_table(bridge, path)
+
+
+def _reported_month(run_date: date) -> str:
+    return month_of(RunCalendar(run_date).last_closed_day)
+
+
+def _projected_from(run_date: date, history_start: date) -> Column:
+    """The rows of a rollup that a projection uses: the month's sales and the training window's."""
+    is_training = F.col("sale_date") >= history_start
+    return has_indicator(SALES) & (booked_in(_reported_month(run_date)) | is_training)
+
+
 def backfill_run_dates(
     inputs: Inputs,
     path: str,

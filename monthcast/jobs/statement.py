@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.operators.pivots import grand_total
 from monthcast.operators.statement_lines import accepted_records, judge_lines, rejected_lines
 from monthcast.plans.statement import installation_pivot, migration_summary, report_cells
+from monthcast.schemas import GROSS_STATEMENT
 from monthcast.sources.actions import run_together
+from monthcast.sources.delimited import read_localized_csv
 from monthcast.sources.folders import dated
 from monthcast.sources.reports import Sheet, publish_report
 from monthcast.sources.tables import overwrite_partitions, replace_table, unsorted_writes
@@ -23,6 +27,22 @@ def archive_copies(lines: DataFrame, path: str) -> DataFrame:
         return overwrite_partitions(lines, path, "file_date")
 
 
+def load_archived_statements(
+    spark: SparkSession, deliveries: Mapping[int, str], path: str
+) -> DataFrame:
+    """Replace the typed table of closed statements with numbered deliveries of CSV files.
+
+    The files may differ in layout. Every header is checked before anything is written.
+    """
+
+    def read(number: int) -> DataFrame:
+        records = read_localized_csv(spark, deliveries[number], GROSS_STATEMENT)
+        return records.select(F.lit(number).alias("delivery"), "*")
+
+    delivered = run_together(spark, *(partial(read, number) for number in deliveries))
+    return replace_table(reduce(DataFrame.union, delivered), path)
+
+
 def store_records(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Replace the tables of typed records and of rejected lines, and return both."""
     judged = judge_lines(lines)

@@ -29,16 +29,32 @@ CATEGORY_COLUMNS = (
     "final_channel",
     "regional_code",
 )
+# Column metadata that says a name is cleaned already, or a date parsed.
+_PREPARED = "monthcast.prepared"
+
+
+def as_prepared(facts: DataFrame) -> DataFrame:
+    """Mark facts that were stored after ``prepare_facts``, so that nothing here is redone.
+
+    Filters on their names and dates then compare plain columns, which Parquet can do itself.
+    """
+    return facts.select(*(F.col(x).alias(x, metadata={_PREPARED: True}) for x in facts.columns))
+
+
+def _prepared_columns(rows: DataFrame) -> set[str]:
+    return {field.name for field in rows.schema if _PREPARED in field.metadata}
 
 
 def clean_categories(rows: DataFrame) -> DataFrame:
     """Clean whichever category columns the frame has. Those that go unused cost nothing."""
-    present = [name for name in rows.columns if name in CATEGORY_COLUMNS]
-    return rows.withColumns({name: clean_category(name) for name in present})
+    raw = set(CATEGORY_COLUMNS) - _prepared_columns(rows)
+    return rows.withColumns({name: clean_category(name) for name in rows.columns if name in raw})
 
 
 def with_sale_date(facts: DataFrame) -> DataFrame:
     """Add ``sale_date``, read from ``date_text`` and null where that is unreadable."""
+    if "sale_date" in _prepared_columns(facts):
+        return facts
     return facts.withColumn("sale_date", evaluated_once(parse_day_first("date_text")))
 
 
@@ -57,6 +73,7 @@ def sum_by_sale_date(
     are then shuffled by ``keys`` alone, so later work on whole series needs no further shuffle.
     """
     spelling = date_sized(F.col("date_text")).alias("date_text")
-    spelled = facts.groupBy(spelling, *also_by, *keys).agg(F.sum("qty").alias("qty"))
+    day = "sale_date" if "sale_date" in _prepared_columns(facts) else spelling
+    spelled = facts.groupBy(day, *also_by, *keys).agg(F.sum("qty").alias("qty"))
     dated = with_sale_date(spelled).repartition(*keys)
     return dated.groupBy("sale_date", *also_by, *keys).agg(F.sum("qty").alias("qty"))

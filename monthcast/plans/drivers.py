@@ -1,0 +1,84 @@
+"""Why the month looks as it does: against last month's pace, and against an earlier outlook."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from monthcast.codes import GROSS, NET_SALES, SALES, SEGMENT
+from monthcast.functions.measures import total
+from monthcast.functions.rules import filled, has_indicator
+from monthcast.operators.cleaning import prepare_facts
+from monthcast.operators.joins import overlay
+from monthcast.periods import RunCalendar, days_of, month_of, months_before
+
+ATTRIBUTES = (
+    "sale_type",
+    "speed",
+    "segmentation",
+    "cell_class",
+    "unit",
+    "territory",
+    "municipality",
+)
+# A total this close to zero is what corrections leave behind in floating point.
+_NEGLIGIBLE = 1e-6
+
+
+def pace_drivers(
+    facts: DataFrame, run_date: date, attributes: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
+    """The month's closed days against the same days of the month before, per attribute value.
+
+    ``contribution`` is a value's change as a share of last month's total for its indicator and
+    product, so those of any one attribute add up to the growth of that total.
+    """
+    closed = RunCalendar(run_date).last_closed_day
+    days_before = days_of(month_of(months_before(closed, 1)))[: closed.day]
+    is_previous = F.col("sale_date").between(days_before[0], days_before[-1])
+    is_current = F.col("sale_date").between(closed.replace(day=1), closed)
+    line = ["indicator", "product"]
+    base = F.sum("previous_qty").over(Window.partitionBy(*line, "attribute"))
+    return (
+        prepare_facts(facts.where(filled("product")))
+        .where(has_indicator(SALES, NET_SALES, GROSS) & (is_previous | is_current))
+        .unpivot([*line, "sale_date", "qty"], list(attributes), "attribute", "attribute_value")
+        .groupBy(*line, "attribute", "attribute_value")
+        .agg(
+            _qty_where(is_previous).alias("previous_qty"),
+            _qty_where(is_current).alias("current_qty"),
+        )
+        .withColumn("change_qty", F.col("current_qty") - F.col("previous_qty"))
+        .withColumn("contribution", F.when(F.abs(base) > _NEGLIGIBLE, F.col("change_qty") / base))
+    )
+
+
+def outlook_bridge(old: DataFrame, new: DataFrame, old_run: date, new_run: date) -> DataFrame:
+    """Split each segment's move between two results of ``aligned_projection`` into three parts.
+
+    ``late_qty`` arose on days closed for both runs, ``surprise_qty`` on days that only the old run
+    had to forecast, and ``reforecast_qty`` on days that both forecast.
+    """
+    is_new, day = F.col("run") == "new", F.col("sale_date")
+
+    def change(days: Column) -> Column:
+        return _qty_where(days & is_new) - _qty_where(days & ~is_new)
+
+    return (
+        overlay("run", old=old, new=new)
+        .groupBy(*SEGMENT)
+        .agg(
+            _qty_where(~is_new).alias("old_qty"),
+            change(day < old_run).alias("late_qty"),
+            change((day >= old_run) & (day < new_run)).alias("surprise_qty"),
+            change(day >= new_run).alias("reforecast_qty"),
+            _qty_where(is_new).alias("new_qty"),
+        )
+    )
+
+
+def _qty_where(condition: Column) -> Column:
+    return total(F.when(condition, F.col("qty")))

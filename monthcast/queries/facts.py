@@ -10,9 +10,10 @@ from monthcast.functions.rules import is_acquisition
 from monthcast.operators import profiling
 from monthcast.operators.cleaning import clean_categories, with_sale_date
 from monthcast.operators.segments import assign_management_group
-from monthcast.plans import arrivals, audits, sales
+from monthcast.plans import arrivals, audits, drivers, sales
 from monthcast.queries.common import municipal_sales, segment_sales
 from monthcast.queries.settings import DEFAULTS, Settings
+from monthcast.schemas import SALES_FACT
 from monthcast.sources.inputs import Inputs
 
 
@@ -92,6 +93,13 @@ def late_fact_nowcast(
     return arrivals.nowcast(facts, settings.run_date, *settings.settled_days)
 
 
+def month_pace_drivers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Which offers, classes and places put the month ahead of or behind last month's same days."""
+    return drivers.pace_drivers(Inputs(spark, data_dir).sales_fact, settings.run_date)
+
+
 def run_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates and date keys that a run on each load day works with."""
     return arrivals.load_calendar(Inputs(spark, data_dir).sales_fact)
@@ -99,7 +107,8 @@ def run_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_fact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts and estimated distinct values of each raw column, per booking month."""
-    return profiling.approximate_profile(Inputs(spark, data_dir).sales_fact, ["year_month"])
+    facts = Inputs(spark, data_dir).sales_fact.select(*SALES_FACT.names)
+    return profiling.approximate_profile(facts, ["year_month"])
 
 
 def approx_selling_municipalities(

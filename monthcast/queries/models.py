@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.codes import MUNICIPAL_SERIES, NET_SALES
-from monthcast.jobs.models import ModelStore
+from monthcast.jobs.models import ModelStore, refresh_models
 from monthcast.jobs.study import run_model_study
 from monthcast.operators import backtests
 from monthcast.operators.series import held_out_days, hold_out, split_at_date, unpack_series
@@ -20,7 +20,7 @@ from monthcast.operators.smoothing import (
     with_weekday_columns,
 )
 from monthcast.plans.study import study_layers
-from monthcast.queries.common import packed_series
+from monthcast.queries.common import municipal_sales, packed_series
 from monthcast.queries.settings import DEFAULTS, Settings
 from monthcast.sources.actions import cached
 from monthcast.sources.folders import work_folder
@@ -76,6 +76,19 @@ def smoothing_state_update(
         return store.advance(later)
 
 
+def model_store_refresh(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Models stored three nights ago, refreshed with the loads since, and what became of each."""
+    sales, path = municipal_sales(spark, data_dir, settings), work_folder(spark, "models")
+    earlier = sales.where(F.col("loaded_at").cast("date") < settings.run_date - timedelta(days=2))
+    refresh_models(earlier, MUNICIPAL_SERIES, path, Search.GRID, refit_all=True)
+    models = with_weekday_columns(refresh_models(sales, MUNICIPAL_SERIES, path, Search.GRID))
+    return models.select(
+        *MUNICIPAL_SERIES, "action", "status", "n_obs", "last_date", *WEIGHTS, *_FINAL_STATE
+    )
+
+
 def holdout_backtest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from monthcast.queries.common_sql import (
     FIXED_WEIGHTS,
     GRID_WEIGHTS,
+    MUNICIPAL_SALES,
     SERIES,
     forecasts,
     gap_free,
@@ -51,6 +52,38 @@ FROM states JOIN observations USING (id, t) JOIN spans USING (id)
 WHERE first_date + 14 <= DATE '2023-10-01' AND sale_date >= DATE '2023-10-01'""",
 )
 
+MODEL_STORE_REFRESH = statement(
+    MUNICIPAL_SALES,
+    """
+loads AS (
+    SELECT *, true AS is_stored FROM municipal_sales WHERE loaded_at < DATE '2023-10-14'
+    UNION ALL SELECT *, false FROM municipal_sales
+)""",
+    gap_free("series", "loads", f"is_stored, {_KEYS}"),
+    smoothed("series", f"is_stored, {_KEYS}", GRID_WEIGHTS),
+    f"""
+news AS (
+    SELECT {_KEYS}, min(sale_date) AS earliest FROM municipal_sales
+    WHERE loaded_at >= DATE '2023-10-14' GROUP BY ALL
+),
+saved AS (
+    SELECT s.municipality, s.product, s.n_obs AS n_saved, s.last_date AS saved_through, w AS saved_w
+    FROM spans s LEFT JOIN models USING (id) WHERE s.is_stored
+),
+actions AS (
+    SELECT s.*, CASE WHEN n_saved IS NULL THEN 'added' WHEN earliest IS NULL THEN 'kept'
+                     WHEN n_saved < 14 OR earliest <= saved_through THEN 'refitted'
+                     ELSE 'advanced' END AS done,
+           if(done = 'advanced', saved_w, best_w) AS w
+    FROM spans s LEFT JOIN saved USING ({_KEYS}) LEFT JOIN news USING ({_KEYS})
+    LEFT JOIN (SELECT id, w AS best_w FROM models) USING (id) WHERE NOT is_stored
+)""",
+    select=f"""
+SELECT s.municipality, s.product, done AS action, if(s.n_obs >= 14, 'ok', 'too_short') AS status,
+       s.n_obs, s.last_date, s.w.alpha, s.w.beta, s.w.gamma, sse, level, trend, {_SEASONS}
+FROM actions s LEFT JOIN finals USING (id, w)""",
+)
+
 BACKTEST_ERRORS = statement(
     SERIES,
     "training AS (SELECT * REPLACE (t AS n) FROM series WHERE sale_date < DATE '2023-08-01')",

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from monthcast.codes import MUNICIPAL_SERIES
-from monthcast.jobs.projections import backfill_run_dates, project_as_of
-from monthcast.periods import days_of
+from monthcast.jobs.projections import backfill_run_dates, bridge_run_dates, project_as_of
+from monthcast.periods import RunCalendar, days_of
 from monthcast.plans import deflators, landing, projection
 from monthcast.plans.sales import owned_acquisitions
 from monthcast.queries.common import municipal_sales, segment_sales
@@ -41,6 +43,18 @@ def month_end_projection_as_of(
     return project_as_of(inputs, path, settings.run_date, settings.segment_history_start)
 
 
+def outlook_change_bridge(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Why each segment's outlook moved in the last week, or since the month's first outlook."""
+    inputs, path = Inputs(spark, data_dir), work_folder(spark, "bridge")
+    first_outlook = RunCalendar(settings.run_date).last_closed_day.replace(day=2)
+    old_run = max(settings.run_date - timedelta(weeks=1), first_outlook)
+    return bridge_run_dates(
+        inputs, path, old_run, settings.run_date, settings.segment_history_start
+    )
+
+
 def run_date_backfill(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -98,6 +98,13 @@ INPUTS = {
     "load_control": LOAD_CONTROL,
 }
 
+# Ingested facts, partitioned by verdict and month. A folder name cannot hold every text, so the
+# month key of a rejected fact is kept in a column of its own.
+INGESTED_FACT = StructType(
+    [*SALES_FACT, *_schema(sale_date=_DATE, rejected_month=_TEXT, verdict=_TEXT)]
+)
+ACCEPTED = "accepted"
+
 # A smoothing fit: the state before the first day and after the last one, and the weights that lead
 # from one to the other. A model adds the days that it covers; its key columns are the caller's.
 _SMOOTHING_STATE = dict(level=_NUMBER, trend=_NUMBER, season=ArrayType(_NUMBER), sse=_NUMBER)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from contextlib import closing
-from datetime import date, datetime
+from datetime import date
+from functools import cache
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,6 +31,17 @@ def list_names(spark: SparkSession, path: str) -> set[str]:
     return {entry.getPath().getName() for entry in file_system.listStatus(location)}
 
 
+def without_wildcards(path: str) -> str:
+    """A pattern that matches just this path, whatever characters it holds."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The files and folders under a path that match a pattern with wildcards."""
+    file_system, location = locate(spark, f"{without_wildcards(path)}/{pattern}")
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write that last replaced this table ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -45,20 +57,6 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} is not replaced, because it holds {name}")
 
 
-def set_flag(spark: SparkSession, path: str, value: bool) -> None:
-    """Keep a yes or no that outlives the run, as a file of one byte or of none."""
-    file_system, location = locate(spark, path)
-    with closing(file_system.create(location, True)) as file:
-        if value:
-            file.write(1)
-
-
-def flag_is_set(spark: SparkSession, path: str) -> bool:
-    """What ``set_flag`` last kept at this path; false if it never did."""
-    file_system, location = locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
-
-
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """A path and its Hadoop file system, for which PySpark has no interface of its own."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -70,16 +68,6 @@ def dated(path: str, run_date: date) -> str:
     return f"{path}_{run_date:%Y%m%d}"
 
 
-def latest_edition(spark: SparkSession, path: str, before: date) -> date | None:
-    """The last run date before this one for which a ``dated`` table is complete, if any."""
-    parent, _, name = path.rpartition("/")
-    edition = re.compile(rf"{re.escape(name)}_([0-9]{{8}})")
-    matches = filter(None, map(edition.fullmatch, list_names(spark, parent)))
-    days = sorted((datetime.strptime(match[1], "%Y%m%d").date() for match in matches), reverse=True)
-    complete = (day for day in days if day < before and is_complete(spark, dated(path, day)))
-    return next(complete, None)
-
-
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder for the outputs of one run, under ``spark.checkpoint.dir``.
 
@@ -91,6 +79,10 @@ def work_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if not _SINGLE_MACHINE_MASTER.fullmatch(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="monthcast-"))
-        shared = context.getCheckpointDir()
+        shared = _local_scratch()
     return f"{shared.rstrip('/')}/monthcast/{label}-{uuid.uuid4().hex}"
+
+
+@cache
+def _local_scratch() -> str:
+    return Path(tempfile.mkdtemp(prefix="monthcast-")).as_uri()

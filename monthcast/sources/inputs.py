@@ -6,9 +6,13 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monthcast import schemas
+from monthcast.operators.cleaning import as_prepared
+from monthcast.sources.folders import matching
+from monthcast.sources.tables import read_table
 
 
 class MissingColumnsError(ValueError):
@@ -47,9 +51,22 @@ class Inputs:
 
     @cached_property
     def sales_fact(self) -> DataFrame:
-        """Quantities by day, place, channel and offer, in order of arrival."""
+        """Quantities by day, place, channel and offer: raw, or the accepted ones if ingested."""
+        if matching(self.spark, self.path("sales_fact"), "verdict=*"):
+            return self.accepted_facts()
         return self._read("sales_fact")
 
+    def accepted_facts(self) -> DataFrame:
+        """The usable facts that ``jobs.loads.ingest_facts`` stored here, cleaned and dated."""
+        accepted = self._ingested().where(F.col("verdict") == schemas.ACCEPTED)
+        return as_prepared(accepted.select(*schemas.SALES_FACT.names, "sale_date"))
+
+    def quarantined_facts(self) -> DataFrame:
+        """The other facts as they came, each with its ``verdict``."""
+        rejected = self._ingested().where(F.col("verdict") != schemas.ACCEPTED)
+        restored = rejected.withColumn("year_month", F.col("rejected_month"))
+        return restored.select(*schemas.SALES_FACT.names, "verdict")
+
     @cached_property
     def channel_map(self) -> DataFrame:
         """The management and the final channel of each sales channel."""
@@ -100,3 +117,6 @@ class Inputs:
 
     def _read(self, name: str) -> DataFrame:
         return read_declared(self.spark, self.path(name), schemas.INPUTS[name])
+
+    def _ingested(self) -> DataFrame:
+        return read_table(self.spark, self.path("sales_fact"), schemas.INGESTED_FACT)

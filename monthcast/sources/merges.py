@@ -1,42 +1,53 @@
 """Batches of changes merged into a partitioned Parquet table with one row per key.
 
-Only the partitions that a batch touches are read and rewritten, and applying a batch again
-changes nothing. A table takes one writer at a time.
+Only the partitions that a batch touches are read and written, each once, and applying a batch
+again changes nothing. A table takes one writer at a time, and is read with ``read_merged``.
 
-Spark replaces a partition by deleting its folder and then moving the new one in, and a merged
-table cannot be recomputed from its last batch. So the new partitions are first stored beside the
-table, and if a run dies while they are swapped in, the next merge finishes the swap from there.
+A merged table cannot be recomputed from its last batch, so a partition is never replaced in place.
+It has a folder on each of two sides. A merge reads the current one, writes the other and seals it,
+and until then readers and restarts see the partition as it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monthcast.operators.joins import join_null_safe, newest_per_key
-from monthcast.sources.actions import cached
-from monthcast.sources.folders import exists, flag_is_set, set_flag
-from monthcast.sources.tables import (
-    overwrite_partitions,
-    partition_values,
-    read_table,
-    replace_table,
-)
+from monthcast.sources.actions import cached, run_together
+from monthcast.sources.editions import seal, seal_note, sealed_folders
+from monthcast.sources.tables import empty_table, overwrite_partitions, partition_values
 
 PARTITION = "part"
-_BATCH_IDS = "batch_ids"
+_SIDES = ("even", "odd")
 
-# Within a table's folder. Readers skip names that start with an underscore.
-_STAGED_ROWS = "_merge/rows"
-_SWAP_FLAG = "_merge/swapping"
+Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """A partition for tables with no date in their key."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+class _Edition(NamedTuple):
+    """One version of a partition."""
+
+    partition: str
+    version: int
+
+    @property
+    def side(self) -> str:
+        return _SIDES[self.version % 2]
+
+    def folder(self, path: str) -> str:
+        return f"{path}/{self.side}/{PARTITION}={self.partition}"
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table that ``upsert`` or ``accumulate`` keeps, if either has stored a row."""
+    folders = [edition.folder(path) for edition in _current_editions(spark, path).values()]
+    return spark.read.parquet(*folders) if folders else None
 
 
 def upsert(
@@ -50,10 +61,8 @@ def upsert(
 
     With ``version``, a row is replaced only by one with a greater value in that column, null
     being the least. Null keys match each other. ``partition`` must follow from the keys and
-    take few values, none of them null, such as a month or a hash bucket.
+    take few values, each of them letters and digits, such as a month.
     """
-    spark = changes.sparkSession
-    changes = changes.withColumn(PARTITION, partition)
     precedence = [version, "is_stored"] if version else [~F.col("is_stored")]
 
     def winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -61,11 +70,7 @@ def upsert(
         new = incoming.withColumn("is_stored", F.lit(False))
         return newest_per_key(old.unionByName(new), keys, *precedence).drop("is_stored")
 
-    if not exists(spark, path):
-        return _create(winners(changes.limit(0), changes), path)
-    stored = _open(spark, path, changes.schema)
-    with cached(changes):
-        return _merge(stored, changes, path, keys, partition_values(changes, PARTITION), winners)
+    return _merge(changes, path, keys, partition, winners)
 
 
 def accumulate(
@@ -78,77 +83,81 @@ def accumulate(
 ) -> DataFrame:
     """Fold one batch's totals per key into the stored totals; return the table afterwards.
 
-    ``measures`` gives the aggregate that combines each column, such as ``F.sum``. Every row
-    lists the batches that went into it, so the record of a batch is committed with its effect.
+    ``measures`` gives the aggregate that combines each column, such as ``F.sum``. A partition's
+    seal lists the batches that went into it, so the record of a batch is committed with its effect.
     A partition that already lists ``batch_id`` is skipped, which makes it safe to deliver a
     batch again, even after a run that committed only some partitions.
     """
-    spark = changes.sparkSession
-    changes = changes.select(
-        *keys, *measures, F.array(F.lit(batch_id)).alias(_BATCH_IDS), partition.alias(PARTITION)
-    )
 
     def totals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         combined = (combine(name).alias(name) for name, combine in measures.items())
-        batch_ids = F.flatten(F.collect_list(_BATCH_IDS)).alias(_BATCH_IDS)
-        return stored.unionByName(incoming).groupBy(*keys, PARTITION).agg(*combined, batch_ids)
+        return stored.unionByName(incoming).groupBy(*keys, PARTITION).agg(*combined)
 
-    if not exists(spark, path):
-        return _create(changes, path)
-    stored = _open(spark, path, changes.schema)
-    with cached(changes):
-        touched = partition_values(changes, PARTITION)
-        applied = stored.where(_within(touched) & F.array_contains(_BATCH_IDS, batch_id))
-        pending = touched - partition_values(applied, PARTITION)
-        return _merge(stored, changes, path, keys, pending, totals)
+    return _merge(changes.select(*keys, *measures), path, keys, partition, totals, [batch_id])
 
 
 def _merge(
-    stored: DataFrame,
     changes: DataFrame,
     path: str,
     keys: Sequence[str],
-    partitions: set,
-    resolve: Callable[[DataFrame, DataFrame], DataFrame],
+    partition: Column,
+    resolve: Resolve,
+    batch_ids: Collection[str] = (),
 ) -> DataFrame:
-    """Rewrite some partitions. ``resolve`` gets the stored rows that the batch names, and its own.
+    """``resolve`` gets the stored rows that the batch names, and its own.
 
     The batch is cached, so Spark knows its size. If that allows a broadcast, all other stored rows
     go from their old files to their new ones without a shuffle.
     """
-    if not partitions:
-        return _visible(stored)
-    current, incoming = stored.where(_within(partitions)), changes.where(_within(partitions))
-    named, others = (
-        join_null_safe(current, changes.select(*keys), keys, how)
-        for how in ("left_semi", "left_anti")
-    )
-    staged = replace_table(others.unionByName(resolve(named, incoming)), f"{path}/{_STAGED_ROWS}")
-    set_flag(stored.sparkSession, f"{path}/{_SWAP_FLAG}", True)
-    return _visible(_swap_in(staged, path))
-
-
-def _within(partitions: set) -> Column:
-    return F.col(PARTITION).isin(sorted(partitions))
-
-
-def _visible(stored: DataFrame) -> DataFrame:
-    return stored.drop(PARTITION, _BATCH_IDS)
-
-
-def _create(rows: DataFrame, path: str) -> DataFrame:
-    """A first batch spans many partitions; unclustered, each task would write a file to each."""
-    return _visible(overwrite_partitions(rows.hint("rebalance", PARTITION), path, PARTITION))
-
-
-def _open(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The stored rows, after finishing the swap that an earlier run may have died in."""
-    if flag_is_set(spark, f"{path}/{_SWAP_FLAG}"):
-        return _swap_in(read_table(spark, f"{path}/{_STAGED_ROWS}", schema), path)
-    return read_table(spark, path, schema)
-
-
-def _swap_in(staged: DataFrame, path: str) -> DataFrame:
-    stored = overwrite_partitions(staged, path, PARTITION)
-    set_flag(staged.sparkSession, f"{path}/{_SWAP_FLAG}", False)
-    return stored
+    spark = changes.sparkSession
+    current = _current_editions(spark, path)
+
+    def applied(name: str) -> list[str]:
+        if name not in current:
+            return []
+        return json.loads(seal_note(spark, current[name].folder(path), current[name].version))
+
+    def rewrite(editions: list[_Edition]) -> None:
+        names = [edition.partition for edition in editions]
+        stored = _read(spark, path, filter(None, map(current.get, names)), batch.schema)
+        named, others = (
+            join_null_safe(stored, batch.select(*keys), keys, how)
+            for how in ("left_semi", "left_anti")
+        )
+        incoming = batch.where(F.col(PARTITION).isin(names))
+        # Unclustered, each task would write a file to each partition.
+        resolved = resolve(named, incoming).hint("rebalance", PARTITION)
+        overwrite_partitions(others.unionByName(resolved), f"{path}/{editions[0].side}", PARTITION)
+        for edition in editions:
+            note = json.dumps([*records[edition.partition], *batch_ids])
+            seal(spark, edition.folder(path), edition.version, note)
+
+    with cached(changes.withColumn(PARTITION, partition.cast("string"))) as batch:
+        records = {name: applied(name) for name in partition_values(batch, PARTITION)}
+        by_side: dict[str, list[_Edition]] = {}
+        for name, recorded in records.items():
+            if set(recorded).isdisjoint(batch_ids):
+                following = _Edition(name, current[name].version + 1 if name in current else 0)
+                by_side.setdefault(following.side, []).append(following)
+        if by_side:
+            run_together(spark, *(partial(rewrite, editions) for editions in by_side.values()))
+    return _read(spark, path, _current_editions(spark, path).values(), batch.schema).drop(PARTITION)
+
+
+def _current_editions(spark: SparkSession, path: str) -> dict[str, _Edition]:
+    sealed = sealed_folders(spark, path, depth=2)
+    editions = (_Edition(folder.partition("=")[2], version) for version, folder in sealed)
+    return {edition.partition: edition for edition in editions}
+
+
+def _read(
+    spark: SparkSession, path: str, editions: Iterable[_Edition], schema: StructType
+) -> DataFrame:
+    folders: dict[str, list[str]] = {}
+    for edition in editions:
+        folders.setdefault(f"{path}/{edition.side}", []).append(edition.folder(path))
+    sides = [
+        spark.read.schema(schema).option("basePath", side).parquet(*own)
+        for side, own in folders.items()
+    ]
+    return reduce(DataFrame.unionByName, sides) if sides else empty_table(spark, schema)

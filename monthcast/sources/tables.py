@@ -26,6 +26,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Spark knows to have no rows, so that it can plan joins with it away."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).where(F.lit(False)).select(*nulls)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the table's whole content."""
     check_replaceable(rows.sparkSession, path)

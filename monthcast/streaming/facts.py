@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.codes import MUNICIPAL_SERIES
@@ -19,16 +19,16 @@ from monthcast.functions.measures import total
 from monthcast.functions.rules import booked_in
 from monthcast.operators import smoothing
 from monthcast.operators.cleaning import clean_categories, prepare_facts, with_sale_date
-from monthcast.operators.joins import broadcast_if_small
-from monthcast.operators.series import pack_series
+from monthcast.operators.joins import broadcast_if_small, newest_per_key
+from monthcast.operators.series import daily_totals, pack_series
 from monthcast.operators.smoothing import Search, Weights
 from monthcast.plans import dashboard
 from monthcast.plans.arrivals import days_late
 from monthcast.plans.outlook import BRANCH_PRODUCT, branch_rows, published_outlook
 from monthcast.plans.sales import SEGMENT_DAY, municipal_sales, owned_acquisitions
-from monthcast.sources.merges import hash_bucket, upsert
-from monthcast.sources.tables import replace_table
-from monthcast.streaming.history import record_batch
+from monthcast.sources.editions import current_edition, publish_edition
+from monthcast.sources.tables import empty_table, replace_table
+from monthcast.streaming.history import BatchHistory
 from monthcast.streaming.job import StreamJob, table_path
 
 LATE_AFTER_DAYS = 2
@@ -98,13 +98,15 @@ def load_monitor(facts: DataFrame, channel_map: DataFrame, folder: str) -> Strea
 def _summary_job(
     totals: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> StreamJob:
-    """Replace the table after each batch, for totals whose keys don't grow with the facts."""
+    """Publish an edition after each batch, for totals whose keys don't grow with the facts."""
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        replace_table(finish(batch), table_path(folder))
+        publish_edition(finish(batch), table_path(folder))
 
     schema = finish(_like_batch(totals)).schema
-    return StreamJob(totals, "complete", store_batch, folder, schema, _SUMMARY_PARTITIONS)
+    return StreamJob(
+        totals, "complete", store_batch, current_edition, folder, schema, _SUMMARY_PARTITIONS
+    )
 
 
 def forecast_refresh(
@@ -113,13 +115,13 @@ def forecast_refresh(
     history_start: date,
     method: Weights | Search,
     horizon: int = 7,
-    buckets: int = 8,
+    compact_every: int = 32,
 ) -> StreamJob:
     """Keep a fresh forecast per municipality and product, with late facts correcting history.
 
-    A batch's daily totals are added to the stored history, and only the series among them are
-    fitted again. Forecasts are spread over ``buckets`` partitions; that number and ``horizon``
-    must stay the same for the folder's life.
+    A batch appends its daily totals, reads back the history of only the series among them, and
+    appends their new forecasts. Compaction follows that and fits nothing. ``compact_every`` and
+    ``horizon`` must stay the same for the folder's life.
     """
     keys = list(MUNICIPAL_SERIES)
 
@@ -128,14 +130,29 @@ def forecast_refresh(
         return days.select(*keys, "horizon", "sale_date", "n_obs", "forecast_qty")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        changed, history = record_batch(batch, keys, f"{folder}/history", batch_id)
-        fresh = forecasts(history.join(changed.select(keys).distinct(), keys, "left_semi"))
-        upsert(fresh, table_path(folder), [*keys, "horizon"], hash_bucket(keys, buckets))
+        history = BatchHistory(batch.sparkSession, f"{folder}/history", keys, compact_every)
+        served = BatchHistory(batch.sparkSession, table_path(folder), keys, compact_every)
+        changed = history.record(daily_totals(batch, keys), batch_id)
+        fresh = forecasts(history.read(keys_of=changed))
+        served.record(fresh.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        history.compact_if_due(lambda rows: daily_totals(rows, keys))
+        served.compact_if_due(_newest_forecasts)
 
     sales = municipal_sales(facts, history_start).select(*keys, "sale_date", "qty")
-    return StreamJob(sales, "append", store_batch, folder, forecasts(_like_batch(sales)).schema)
+    schema = forecasts(_like_batch(sales)).schema
+    return StreamJob(sales, "append", store_batch, current_forecasts, folder, schema)
+
+
+def current_forecasts(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table of ``forecast_refresh``, with the ``batch_id`` that last fitted each series."""
+    versions = BatchHistory(spark, path, MUNICIPAL_SERIES).read()
+    return None if versions is None else _newest_forecasts(versions)
+
+
+def _newest_forecasts(versions: DataFrame) -> DataFrame:
+    return newest_per_key(versions, [*MUNICIPAL_SERIES, "horizon"], "batch_id")
 
 
 def _like_batch(stream: DataFrame) -> DataFrame:
     """An empty batch of the stream, from which to derive the schema of a result."""
-    return stream.sparkSession.createDataFrame([], stream.schema)
+    return empty_table(stream.sparkSession, stream.schema)

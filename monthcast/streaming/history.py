@@ -1,37 +1,78 @@
-"""The daily totals that a stream has seen so far, kept in files.
+"""What a stream's batches have produced so far, kept in files and clustered by key.
 
-A batch writes only its own totals, into a folder that no other recent batch uses, so a batch that
-is delivered again replaces them. Readers sum over the folders. To keep those few, every so many
-batches one takes in all that came before it, and the older folders are then free to be used again.
+A batch writes only its own rows. Every so many batches they are compacted into one edition, and
+their folders are then free to be used again. Rows are sorted by a hash bucket of their key, so
+Parquet's statistics let a reader of a few keys skip the files and pages of all the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from monthcast.operators.series import daily_totals
-from monthcast.sources.tables import replace_table
+from monthcast.operators.joins import join_null_safe
+from monthcast.sources.editions import publish_edition, seal, sealed_folders
+from monthcast.sources.tables import partition_values, read_table, replace_table
 
+_BUCKET = "bucket"
+_BUCKETS = 4096
 
-def record_batch(
-    rows: DataFrame, keys: Sequence[str], path: str, batch_id: int, compact_every: int = 32
-) -> tuple[DataFrame, DataFrame]:
-    """Store a batch of dated rows as totals; return what was written, and the whole history.
 
-    Batches are numbered from 0 without gaps, as Spark numbers them. In the history, a key and day
-    may have a row from each of several batches.
-    """
-    rows = rows.select(*keys, "sale_date", "qty")
+@dataclass(frozen=True)
+class BatchHistory:
+    """The rows of all batches, which must be numbered without gaps, as Spark numbers them."""
 
-    def folder(number: int) -> str:
-        return f"{path}/{number % (2 * compact_every)}"
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    compact_every: int = 32
 
-    def history_through(last: int) -> DataFrame:
-        since_compaction = range(last - last % compact_every, last + 1)
-        return rows.sparkSession.read.schema(rows.schema).parquet(*map(folder, since_compaction))
+    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows and return them. A batch that is stored already stays as it is."""
+        name = str(batch_id % (2 * self.compact_every))
+        folder, clustered = f"{self.path}/batches/{name}", self._clustered(rows)
+        if (batch_id, name) not in sealed_folders(self.spark, f"{self.path}/batches"):
+            replace_table(clustered, folder)
+            seal(self.spark, folder, batch_id)
+        return read_table(self.spark, folder, clustered.schema).drop(_BUCKET)
 
-    if batch_id > 0 and batch_id % compact_every == 0:
-        rows = rows.unionByName(history_through(batch_id - 1))
-    return replace_table(daily_totals(rows, keys), folder(batch_id)), history_through(batch_id)
+    def read(self, keys_of: DataFrame | None = None) -> DataFrame | None:
+        """The rows so far, or only those with a key of ``keys_of``; None before the first batch."""
+        folders = self._folders().values()
+        if not folders:
+            return None
+        rows = self.spark.read.parquet(*folders)
+        if keys_of is not None:
+            buckets = partition_values(keys_of.withColumn(_BUCKET, self._bucket()), _BUCKET)
+            pruned = rows.where(f"{_BUCKET} IN ({', '.join(map(str, sorted(buckets))) or 'NULL'})")
+            rows = join_null_safe(
+                pruned, keys_of.select(*self.keys).distinct(), self.keys, "left_semi"
+            )
+        return rows.drop(_BUCKET)
+
+    def compact_if_due(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Once enough batches have piled up, replace all rows by what ``combine`` makes of them."""
+        folders = self._folders()
+        if len(folders) > self.compact_every:
+            combined = self._clustered(combine(self.read()))
+            publish_edition(combined, f"{self.path}/compacted", version=max(folders))
+
+    def _folders(self) -> dict[int, str]:
+        """The newest compacted edition and the batches since, each under its last batch."""
+        compacted = sealed_folders(self.spark, f"{self.path}/compacted")[-1:]
+        folders = {number: f"{self.path}/compacted/{name}" for number, name in compacted}
+        last = max(folders, default=-1)
+        for number, name in sealed_folders(self.spark, f"{self.path}/batches"):
+            if number > last:
+                folders[number] = f"{self.path}/batches/{name}"
+        return folders
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(_BUCKETS)).cast("int")
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        return bucketed.sortWithinPartitions(_BUCKET, *self.keys)

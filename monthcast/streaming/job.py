@@ -5,20 +5,46 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from monthcast.session import temporary_setting
-from monthcast.sources.folders import exists
+from monthcast.sources.tables import empty_table
+
+# For each type, SQL for a value that no source sends. It stands in for a column that a file lacks.
+_ABSENT = {
+    "string": "'<no such column in this file>'",
+    "double": "-1.0123456789E308D",
+    "bigint": "-9223372036854775807L",
+    "date": "DATE '9876-05-04'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9876-05-04 03:02:01'",
+}
 
 
 def read_arriving(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder, each once, with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """Stream the Parquet files that land in a folder, each once, with a declared schema.
+
+    A file that lacks a column which the job reads stops the job, before the file counts as done.
+    Left to itself, Spark would read such a column as nulls.
+    """
+    marked = StructType()
+    for field in schema:
+        marked.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _absent(field)})
+    reader = spark.readStream.schema(marked).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder).select(*map(_required, schema))
+
+
+def _absent(field: StructField) -> str:
+    return _ABSENT[field.dataType.simpleString()]
+
+
+def _required(field: StructField) -> Column:
+    value, complaint = F.col(field.name), F.raise_error(f"a file lacks the column {field.name}")
+    return F.when(value == F.expr(_absent(field)), complaint).otherwise(value).alias(field.name)
 
 
 def table_path(folder: str) -> str:
@@ -32,6 +58,7 @@ class StreamJob:
 
     After a stop, Spark resumes from the checkpoint and may deliver the last batch again, so
     ``store_batch`` must be safe to repeat. No job sets a watermark: no row is ever too late.
+    Other sessions may call ``read_stored`` on ``table_path`` at any time, and see whole batches.
 
     A stream that keeps a few running totals as its state needs far fewer partitions than a session
     sized for batch jobs would give it. The first run fixes ``state_partitions`` for good.
@@ -40,6 +67,7 @@ class StreamJob:
     stream: DataFrame
     output_mode: str
     store_batch: Callable[[DataFrame, int], None]
+    read_stored: Callable[[SparkSession, str], DataFrame | None]
     folder: str
     table_schema: StructType
     state_partitions: int | None = None
@@ -55,10 +83,11 @@ class StreamJob:
 
     def table(self) -> DataFrame:
         """The stored result, which is empty until the first batch."""
-        spark, path = self.stream.sparkSession, table_path(self.folder)
-        if not exists(spark, path):
-            return spark.createDataFrame([], self.table_schema)
-        return spark.read.schema(self.table_schema).parquet(path).select(*self.table_schema.names)
+        spark = self.stream.sparkSession
+        stored = self.read_stored(spark, table_path(self.folder))
+        if stored is None:
+            return empty_table(spark, self.table_schema)
+        return stored.select(*self.table_schema.names)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = (

@@ -9,7 +9,7 @@ from monthcast.functions.dates import month_key
 from monthcast.operators.statement_lines import accepted_records, judge_lines, rejected_lines
 from monthcast.plans.statement import file_ledger
 from monthcast.sources.actions import cached, run_together
-from monthcast.sources.merges import accumulate
+from monthcast.sources.merges import accumulate, read_merged
 from monthcast.sources.tables import overwrite_partitions
 from monthcast.streaming.job import StreamJob, table_path
 
@@ -43,4 +43,4 @@ def statement_intake(lines: DataFrame, folder: str) -> StreamJob:
                 add_to_ledger,
             )
 
-    return StreamJob(judged, "append", store_batch, folder, ledger_schema)
+    return StreamJob(judged, "append", store_batch, read_merged, folder, ledger_schema)

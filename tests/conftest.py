@@ -7,10 +7,13 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from monthcast.jobs.loads import ingest_facts
 from monthcast.session import build_session, temporary_setting
+from monthcast.sources.inputs import Inputs
 from tests.awkward_tables import write_awkward_tables
 from tests.small_company import write_inputs
 
@@ -58,3 +61,18 @@ def session_setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]
 def company_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small inputs whose outlook is known exactly."""
     return write_inputs(tmp_path_factory.mktemp("company"))
+
+
+@pytest.fixture(scope="session")
+def ingested_dirs(
+    spark: SparkSession, awkward_dir: str, tmp_path_factory: pytest.TempPathFactory
+) -> tuple[str, str]:
+    """The awkward tables with ingested facts, and with the same facts as a raw table."""
+    ingested, raw = (tmp_path_factory.mktemp(name) for name in ("ingested", "accepted"))
+    for table in Path(awkward_dir).iterdir():
+        if table.stem != "sales_fact":
+            (ingested / table.name).symlink_to(table)
+            (raw / table.name).symlink_to(table)
+    accepted, _ = ingest_facts(Inputs(spark, awkward_dir).sales_fact, str(ingested))
+    pq.write_table(accepted.drop("sale_date").toArrow(), raw / "sales_fact.parquet")
+    return str(ingested), str(raw)

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from monthcast import schemas
 from monthcast.cli import main
 from monthcast.sources.database import embedded_database
+from monthcast.sources.editions import current_edition
 from monthcast.sources.inputs import Inputs, MissingColumnsError
+from monthcast.sources.merges import read_merged
+from monthcast.streaming.facts import current_forecasts
 from tests.small_company import FACTS, RUN_DATE, TRUE_SALES
 from tests.support import assert_rows, fact, facts_frame, write_parquet
 
@@ -29,7 +32,8 @@ JOBS = {
     ),
     "study": ("--months 202308 202309 --cutoff 2023-09-01", "layers", 31 + 30 + 31 + 7),
     "dashboard": ("--month 202308", "dashboard_feed", 62),
-    "ingest": ("", "ingested/quarantine", 1),
+    "bridge": (f"--run-dates 2023-10-09 2023-10-16 {SINCE}", "bridge", 3),
+    "ingest": ("", "ingested/sales_fact.parquet/verdict=bad_date", 1),
     "merge": ("--batch-id first", "municipal_days", 2 * 76 + 1),
     "reload": ("--open-months 202308 202311", "territory_days", 62),
     "revise": ("", "current_outlook", 4),
@@ -48,7 +52,19 @@ STREAMS = {
 def test_job_writes_its_output(spark, company_dir, tmp_path, job):
     options, table, n_rows = JOBS[job]
     main([job, "--input", company_dir, "--output", str(tmp_path), *options.split()])
-    assert spark.read.parquet(str(tmp_path / table)).count() == n_rows
+    path = str(tmp_path / table)
+    stored = read_merged(spark, path) if job in ("merge", "revise") else spark.read.parquet(path)
+    assert stored.count() == n_rows
+
+
+def test_archived_deliveries_become_an_input_table(spark, tmp_path):
+    (tmp_path / "old.csv").write_text(
+        "projected;produced;state;market;movement_type;year_month\n2,5;1;C;B;A;M\n"
+    )
+    main(
+        ["archive", "--input", str(tmp_path), "--output", str(tmp_path), "--deliveries", "old.csv"]
+    )
+    assert_rows(Inputs(spark, str(tmp_path)).gross_statement, [("M", "A", "B", "C", 1.0, 2.5)])
 
 
 def test_the_statement_job_starts_from_csv_files(spark, tmp_path):
@@ -78,7 +94,7 @@ def test_saved_models_advance_to_yesterday_whether_they_sold_or_not(spark, tmp_p
     write_parquet(tmp_path / "sales_fact.parquet", [*steady, quiet], schemas.SALES_FACT)
     options = ["--input", str(tmp_path), "--output", str(tmp_path), "--horizon", "2"]
     main(["fit", *options, "--run-date", "2023-10-01", *SINCE.split()])
-    main(["advance", *options, "--run-date", "2023-10-16"])
+    main(["advance", *options, "--run-date", "2023-10-16", *SINCE.split()])
 
     days = [RUN_DATE, RUN_DATE + timedelta(days=1)]
     assert_rows(
@@ -93,14 +109,15 @@ def test_a_stream_catches_up_and_stops(spark, company_dir, tmp_path, job):
     write_parquet(tmp_path / "landing" / "0.parquet", FACTS, schemas.SALES_FACT)
     folders = ["--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/live"]
     main([job, *folders, *(word.format(inputs=company_dir) for word in options.split())])
-    assert spark.read.parquet(f"{tmp_path}/live/table").count() == n_rows
+    read = current_forecasts if job == "follow-forecasts" else current_edition
+    assert read(spark, f"{tmp_path}/live/table").count() == n_rows
 
 
 def test_statement_lines_are_followed(spark, tmp_path):
     lines = [(1, 7, RUN_DATE, 2, "A;B;C;1;2,5")]
     write_parquet(tmp_path / "landing" / "0.parquet", lines, schemas.STATEMENT_LINES)
     main(["follow-statements", "--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/live"])
-    assert_rows(spark.read.parquet(f"{tmp_path}/live/table").select("projected"), [(2.5,)])
+    assert_rows(read_merged(spark, f"{tmp_path}/live/table").select("projected"), [(2.5,)])
 
 
 def test_an_input_is_extracted_from_a_database_with_its_declared_types(spark, tmp_path):
@@ -125,3 +142,11 @@ def test_the_projection_is_published_to_a_database(spark, tmp_path):
     connection = ["--url", database.url, "--jdbc-options", str(options)]
     main(["publish", *connection, "--input", str(tmp_path), "--table", "outlook"])
     assert_rows(database.read_table(spark, "outlook"), [(*key, False, 2.0), (*key, True, 3.5)])
+
+
+def test_the_deflators_are_published_to_a_database(spark, company_dir):
+    database = embedded_database(spark)
+    target = ["--url", database.url, "--table", "ratios"]
+    main(["deflators", *target, "--input", company_dir, "--deflator-months", "202308"])
+    weeks = [(f"S{week}", -0.25) for week in range(1, 6)]
+    assert_rows(database.read_table(spark, "ratios").select("week", "pct"), weeks)

@@ -138,28 +138,29 @@ def test_a_rerun_absorbs_late_facts_unless_it_resumes(spark, company_dir, tmp_pa
     assert actuals(resume=False) == first + 100
 
 
-def test_months_that_are_not_rescanned_come_from_the_last_run(spark, tmp_path):
-    def roll_up(run_date, qty, rescan_from):
-        rows = [(month, qty) for month in (None, "202308", "202309", "202310")]
-        sales = frame(spark, rows, "year_month string, qty double")
-        rollup = DailyRun(spark, str(tmp_path), run_date).store_rollup(sales, False, rescan_from)
-        return [row.qty for row in rollup.orderBy("year_month").collect()]
-
-    assert roll_up(date(2023, 9, 20), 1.0, "202309") == [1, 1, 1, 1]
-    assert roll_up(date(2023, 10, 14), 2.0, "202310") == [1, 1, 2, 2]
-    (tmp_path / "rollups" / "segment_sales_20231015").mkdir()
-    assert roll_up(RUN_DATE, 3.0, None) == [3, 3, 3, 3]
-    assert roll_up(RUN_DATE, 4.0, "202310") == [1, 1, 2, 4]
-
-
-def test_rescanning_only_the_open_month_gives_the_same_outlook(spark, company_dir, tmp_path):
-    run_job(spark, company_dir, tmp_path, date(2023, 10, 15), last_stage=Stage.BASE_TABLES)
-    inputs = Path(shutil.copytree(company_dir, tmp_path / "inputs"))
-    october = [row for row in FACTS if row["year_month"] == "202310"]
-    write_parquet(inputs / "sales_fact.parquet", october, schemas.SALES_FACT)
+def test_the_next_run_takes_in_late_facts_of_any_booking_month(spark, company_dir, tmp_path):
+    def trained_on(run_date):
+        run = run_job(spark, inputs, tmp_path / "out", run_date, last_stage=Stage.BASE_TABLES)
+        return run.table("training_base").agg(F.sum("qty")).first()[0]
 
-    run = run_job(spark, inputs, tmp_path, rescan_from="202310", last_stage=Stage.NET_OUTLOOK)
-    assert_known_outlook(outlook_by_segment(run.table("net_outlook")))
+    inputs = Path(shutil.copytree(company_dir, tmp_path / "inputs"))
+    before = trained_on(date(2023, 10, 15))
+    late = [fact(date(2023, 9, 2), year_month=month) for month in ("202309", None, "2023-10")]
+    write_parquet(inputs / "sales_fact.parquet", [*FACTS, *late], schemas.SALES_FACT)
+    assert trained_on(RUN_DATE) == before + 3
+
+
+def test_the_run_on_the_first_leaves_the_branch_figures_alone(spark, company_dir, tmp_path):
+    inputs, first = Path(shutil.copytree(company_dir, tmp_path / "inputs")), date(2023, 10, 1)
+    known = [*(row for row in FACTS if row["year_month"] < "202310"), fact(first, channel="SITE")]
+    write_parquet(inputs / "sales_fact.parquet", known, schemas.SALES_FACT)
+    legacy = spark.read.parquet(
+        run_job(spark, inputs, tmp_path / "out", first).path("legacy_outlook")
+    )
+    assert_rows(
+        legacy.where("year_month = '202310'").select("territory", "qty"),
+        [("NORTH", 30.0), ("SOUTH", 10.0), ("WEST", -5.0)],
+    )
 
 
 def test_a_missing_column_stops_the_job_before_it_writes(spark, company_dir, tmp_path):

@@ -165,7 +165,7 @@ def test_forecast_overlay_layers_every_series(spark, awkward_dir, municipal):
         assert_forecast_layers(layers, municipal[key])
 
 
-def test_method_comparison_pools_the_per_series_backtests(spark, awkward_dir):
+def test_method_comparison_pools_the_per_series_backtests(spark, awkward_dir, municipal):
     comparison = models.smoothing_method_comparison(spark, awkward_dir).toPandas()
     assert set(comparison.method) == {"fixed", "grid", "least_squares"}
     assert (comparison.groupby("product").n_test.nunique() == 1).all()
@@ -175,6 +175,20 @@ def test_method_comparison_pools_the_per_series_backtests(spark, awkward_dir):
         own = per_series[per_series["product"] == row.product]
         assert row.mae == close_to(np.average(own.mae, weights=own.n_test))
 
+    errors = defaultdict(list)
+    for row in models.holdout_backtest(spark, awkward_dir).dropna(subset="actual_qty").collect():
+        errors["least_squares", row.product].append(row.actual_qty - row.forecast_qty)
+    for (_, product), days in municipal.items():
+        training = [qty for day, qty in days.items() if day < CUTOFF]
+        if len(training) >= 14:
+            model = plain.run(training, (0.3, 0.05, 0.1))
+            held_out = list(days.values())[len(training) :]
+            errors["fixed", product] += [
+                y - model.forecast(h) for h, y in enumerate(held_out[:31], 1)
+            ]
+    for row in comparison[comparison.method != "grid"].itertuples():
+        assert row.mae == close_to(np.abs(errors[row.method, row.product]).mean())
+
 
 @pytest.mark.parametrize(
     ("query", "exact", "n_estimates"),

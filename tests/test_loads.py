@@ -3,12 +3,14 @@
 from contextlib import nullcontext
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from monthcast import schemas
 from monthcast.jobs import exports, loads
-from monthcast.sources.database import Database, embedded_database
+from monthcast.queries.catalog import QUERIES
+from monthcast.sources.database import Database, embedded_database, temporary_database
 from monthcast.sources.inputs import Inputs
 from monthcast.sources.merges import accumulate, upsert
 from monthcast.sources.tables import replace_table
@@ -27,7 +29,7 @@ def test_a_batch_counts_once_and_touches_only_its_partitions(spark, tmp_path):
         return accumulate(changes, f"{tmp_path}/t", ["key"], by_initial(), {"qty": F.sum}, batch_id)
 
     add("first", ("a1", 1.0), ("b1", None), (None, 2.0))
-    untouched = data_files(tmp_path / "t" / "part=b")
+    untouched = data_files(tmp_path / "t" / "even" / "part=b")
     second = [("a1", 10.0), ("a2", None), (None, 20.0)]
     add("second", *second)
     add("third", ("a1", 100.0))
@@ -35,7 +37,19 @@ def test_a_batch_counts_once_and_touches_only_its_partitions(spark, tmp_path):
 
     assert_rows(add("second", *second), [("a1", 111.0), ("a2", None), ("b1", None), (None, 22.0)])
     assert data_files(tmp_path) == files
-    assert data_files(tmp_path / "t" / "part=b") == untouched
+    assert untouched == {path: time for path, time in files.items() if "part=b" in str(path)} != {}
+
+
+def test_rows_do_not_grow_with_the_batches_and_each_is_written_once(spark, tmp_path):
+    changes = frame(spark, [("a", 1.0)], "key string, qty double")
+    for number in (0, 1, 2, 3, 0):
+        before = data_files(tmp_path)
+        table = accumulate(
+            changes, str(tmp_path), ["key"], by_initial(), {"qty": F.sum}, str(number)
+        )
+        assert len(data_files(tmp_path).keys() - before.keys()) <= 1
+    assert_rows(table, [("a", 4.0)])
+    assert [pq.read_schema(file).names for file in data_files(tmp_path)] == [["key", "qty"]] * 2
 
 
 def test_a_half_committed_batch_is_completed(spark, tmp_path):
@@ -95,15 +109,35 @@ def test_ingest_cleans_usable_facts_and_quarantines_the_rest_unchanged(spark, tm
     stored, quarantine = loads.ingest_facts(facts, str(tmp_path))
     typed = stored.select("year_month", "sale_date", "product")
     assert_rows(typed, [("202308", JULY, "FIBRA")] * 2)
-    assert (tmp_path / "sales_fact.parquet" / "year_month=202308").is_dir()
-    assert_rows(Inputs(spark, str(tmp_path)).sales_fact, stored.select(*facts.columns))
+    assert (tmp_path / "sales_fact.parquet" / "verdict=accepted" / "year_month=202308").is_dir()
+    assert_rows(Inputs(spark, str(tmp_path)).sales_fact, stored)
     assert quarantine.columns == [*facts.columns, "verdict"]
     assert_rows(
-        quarantine.select("product", "verdict"),
-        [("fibra ", "bad_date"), ("FIBRA", "bad_month"), ("FIBRA", "no_qty")],
+        quarantine.select("product", "year_month", "verdict"),
+        [
+            ("fibra ", None, "bad_date"),
+            ("FIBRA", "2023-08", "bad_month"),
+            ("FIBRA", "202308", "no_qty"),
+        ],
     )
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_fact_profile",
+        "dashboard_extract",
+        "fact_ingest",
+        "fact_management_group",
+        "late_arrival_profile",
+        "proforma_gap",
+        "resample_daily",
+    ],
+)
+def test_ingested_facts_give_the_results_of_raw_ones(spark, ingested_dirs, name):
+    assert_rows(*(QUERIES[name](spark, folder) for folder in ingested_dirs))
+
+
 def test_late_facts_reach_only_the_reloaded_months(spark, tmp_path):
     on_time = [fact(JULY), fact(AUGUST), fact(AUGUST, year_month=None)]
     loads.build_territory_days(facts_frame(spark, on_time), str(tmp_path))
@@ -139,3 +173,14 @@ def test_a_database_load_that_doubled_rows_is_never_accepted(spark, monkeypatch,
     with gives_up if n_retried_loads == 3 else nullcontext():
         table = exports.reload_projection_table(days, days, embedded_database(spark), "projection")
         assert_rows(table, [(*row, False, 1.5), (*row, True, 1.5)])
+
+
+def test_a_database_sums_its_history_and_is_gone_after_its_block(spark):
+    rows = [(JULY, kind, "FIBRA", None, group, 1.5) for kind in ("VL", "VLL") for group in "AB"]
+    with temporary_database(spark) as database:
+        database.replace_rows(frame(spark, rows, schemas.DAILY_JOB_TABLES["training_base"]), "days")
+        assert_rows(
+            exports.daily_line_sales(spark, database, "days"), [(JULY, "FIBRA", None, 3.0, 2)]
+        )
+    with pytest.raises(Exception, match="does not exist|syntax error"):
+        database.count_rows(spark, "days")

@@ -17,6 +17,7 @@ SHUFFLE_BUDGETS = {
     facts.approx_selling_municipalities: 2,
     facts.lookup_audit: 2,
     facts.late_fact_nowcast: 3,
+    facts.month_pace_drivers: 2,
     reports.dashboard_feed: 3,
     series.resample_daily: 2,
     series.resample_monthly: 2,
@@ -74,6 +75,14 @@ def test_a_month_filter_and_the_column_list_reach_the_scan(spark, company_dir, p
     assert "municipality" not in plan
 
 
+def test_filters_on_ingested_facts_reach_the_scan(spark, ingested_dirs, plan_of):
+    plan = plan_of(models.smoothing_grid_search(spark, ingested_dirs[0]), "formatted")
+    (pushed,) = re.findall("PushedFilters: .*", plan)
+    for condition in ("EqualTo(indicator,VL)", "In(detail", "GreaterThanOrEqual(sale_date"):
+        assert condition in pushed
+    assert not re.search("regexp_replace|upper", plan)
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, company_dir, plan_of, session_setting):
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     inputs = Inputs(spark, company_dir)

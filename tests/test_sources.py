@@ -21,6 +21,7 @@ from monthcast.sources.reports import Sheet, publish_report
 from monthcast.sources.text_lines import read_numbered_lines
 from tests.support import assert_rows, data_files, frame, rows_of, write_parquet
 
+HEADER = ";".join(schemas.STATEMENT_RECORD.names)
 DAY = date(2023, 10, 16)
 SCHEMA = "name string, sale_date date, qty double"
 ROWS = [
@@ -133,9 +134,29 @@ def test_a_sorted_export_reads_in_order_with_other_tools(spark, tmp_path):
     assert lines == [["", "", "3.0"], ["a", "2023-10-16", "2.0"], ["b", "2023-10-16", "1.5"]]
 
 
+def test_localized_files_are_bound_by_their_own_headers(spark, tmp_path):
+    files = {
+        "plain.csv": f'{HEADER}\n"two\nlines";M;S;0,0000001;1,23456789E-7\n',
+        "from [a] 100% sheet.csv": (
+            '\ufeffProjected;"a;b";STATE;market;produced;movement_type\r\n2;"x;y";S;M;1;T\r\n'
+        ),
+        "header only.csv": f"{HEADER}\n",
+        "empty.csv": "",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    records = delimited.read_localized_csv(spark, str(tmp_path), schemas.STATEMENT_RECORD)
+    expected = [("T", "M", "S", 1.0, 2.0), ("two\nlines", "M", "S", 1e-7, 1.23456789e-7)]
+    assert sorted(rows_of(records)) == expected
+
+    (tmp_path / "short.csv").write_text(HEADER.replace("state", "market"))
+    with pytest.raises(MissingColumnsError, match="short.csv .* market, state"):
+        delimited.read_localized_csv(spark, str(tmp_path), schemas.STATEMENT_RECORD)
+
+
 def test_localized_csv(spark, tmp_path):
     file = tmp_path / "statement.csv"
-    file.write_text('tipo;mercado;uf;a;b\n"X;""Y""";VAREJO ;;-1;"2,25"\nZ;;QA;;0\n')
+    file.write_text(f'{HEADER}\n"X;""Y""";VAREJO ;;-1;"2,25"\nZ;;QA;;0\n')
     assert_rows(
         delimited.read_localized_csv(spark, str(file), schemas.STATEMENT_RECORD),
         [('X;"Y"', "VAREJO ", None, -1.0, 2.25), ("Z", None, "QA", None, 0.0)],
@@ -144,7 +165,7 @@ def test_localized_csv(spark, tmp_path):
 
 def test_localized_csv_refuses_an_ambiguous_number(spark, tmp_path):
     file = tmp_path / "statement.csv"
-    file.write_text("tipo;mercado;uf;a;b\nX;VAREJO;QA;1.204;1\n")
+    file.write_text(f"{HEADER}\nX;VAREJO;QA;1.204;1\n")
     with pytest.raises(Exception, match="produced is not a number: 1.204"):
         delimited.read_localized_csv(spark, str(file), schemas.STATEMENT_RECORD).collect()
 

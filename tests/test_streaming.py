@@ -6,12 +6,14 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from monthcast import schemas
 from monthcast.operators.smoothing import Weights
+from monthcast.sources.editions import current_edition, publish_edition
 from monthcast.streaming import facts, statements
-from monthcast.streaming.history import record_batch
-from monthcast.streaming.job import read_arriving
+from monthcast.streaming.history import BatchHistory
+from monthcast.streaming.job import read_arriving, table_path
 from tests import plain_smoothing as plain
 from tests.small_company import BRANCH_OUTLOOK, CHANNELS, REGIONS
 from tests.support import assert_rows, fact, frame, write_parquet
@@ -127,13 +129,60 @@ def test_late_facts_refit_their_series_and_leave_no_outdated_forecast(feed):
     assert_rows(feed.run_with_failure(job, first, second), expected)
 
 
+def test_only_touched_series_are_refitted_across_compactions(spark, feed):
+    job = facts.forecast_refresh(
+        feed.stream, feed.output, date(2023, 1, 1), Weights(0.3, 0.05, 0.1), 1, compact_every=1
+    )
+    days = (DAY - timedelta(days=13), DAY)
+    feed.deliver([fact(day, municipality=town) for day in days for town in "ABC"])
+    job.catch_up()
+    feed.run_with_failure(job, [fact(DAY, municipality="B")], [fact(DAY, municipality="C")])
+    served = facts.current_forecasts(spark, table_path(feed.output))
+    assert_rows(served.select("municipality", "batch_id"), [("A", 0), ("B", 1), ("C", 2)])
+
+
 def test_a_history_counts_repeated_batches_once_in_a_bounded_number_of_folders(spark, tmp_path):
+    history = BatchHistory(spark, str(tmp_path), ["key"], compact_every=2)
     for batch_id in range(6):
-        rows = frame(spark, [("a", DAY, 10.0**batch_id)], "key string, sale_date date, qty double")
+        rows = frame(spark, [("a", 10.0**batch_id)], "key string, qty double")
         for _ in range(2):
-            _, history = record_batch(rows, ["key"], str(tmp_path), batch_id, compact_every=2)
-        assert sum(row.qty for row in history.collect()) == float("1" * (batch_id + 1))
-    assert len(list(tmp_path.iterdir())) == 4
+            history.record(rows, batch_id)
+            history.compact_if_due(lambda all_rows: all_rows)
+        assert sum(row.qty for row in history.read().collect()) == float("1" * (batch_id + 1))
+    assert len(list((tmp_path / "batches").iterdir())) == 4
+
+
+def test_a_history_lets_the_scan_skip_other_keys(spark, tmp_path, capsys):
+    history = BatchHistory(spark, str(tmp_path), ["id"])
+    history.record(spark.range(1000), 0)
+    few = history.read(keys_of=spark.range(2))
+    assert_rows(few, [(0,), (1,)])
+    few.explain("formatted")
+    assert "PushedFilters: [In(bucket" in capsys.readouterr().out
+
+
+def test_a_file_that_lacks_a_column_stops_the_job_until_it_is_mended(feed):
+    job = facts.dashboard_totals(feed.stream, feed.output)
+    without_qty = StructType([field for field in feed.schema if field.name != "qty"])
+    write_parquet(feed.landing / "0.parquet", [fact(DAY)], without_qty)
+    with pytest.raises(StreamingQueryException, match="lacks the column qty"):
+        job.catch_up()
+    feed.deliver([fact(DAY)])
+    assert_rows(job.catch_up().select("qty"), [(1.0,)])
+
+
+def test_readers_see_only_whole_editions(spark, tmp_path):
+    path = str(tmp_path)
+    assert current_edition(spark, path) is None
+    for size in range(1, 5):
+        opened = publish_edition(spark.range(size), path)
+    with pytest.raises(Exception, match="made-up failure"):
+        publish_edition(
+            spark.range(9).where("assert_true(id < 8, 'made-up failure') IS NULL"), path
+        )
+    assert current_edition(spark, path).count() == 4
+    publish_edition(spark.range(5), path)
+    assert (opened.count(), current_edition(spark, path).count()) == (4, 5)
 
 
 def test_each_statement_line_is_taken_in_once(spark, tmp_path):
