@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -45,13 +46,15 @@ _STEPS, _STEP_SIZE = 300, 0.3
 class Training:
     """``max_fit_rows`` bounds both the sampled rows and the distinct swaps that are fitted on.
 
-    A feature is used if its likelihood-ratio statistic over all labelled rows reaches
-    ``min_evidence`` and is among the best ``max_features``. ``pairing`` weighs the counterfactual
-    penalty, 0 turning it off, and ``shrinkage`` the penalty on large weights.
+    A feature is used if, over all labelled rows, it is ``min_lift`` times as common in one class as
+    in the other, and its likelihood-ratio statistic reaches ``min_evidence`` and is among the best
+    ``max_features``. ``pairing`` weighs the counterfactual penalty, 0 turning it off, and
+    ``shrinkage`` the penalty on large weights.
     """
 
     max_fit_rows: int = 50_000
     max_features: int = 8192
+    min_lift: float = 2.0
     min_evidence: float = 15.0
     pairing: float = 1.0
     shrinkage: float = 1.0
@@ -69,8 +72,8 @@ class ToxicityModel(NamedTuple):
 def train_toxicity(labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1), and from no other column.
 
-    Rows without a label are left out, null texts are empty, and repeated or contradicting rows
-    each count. Without any row, every text gets a score below one half.
+    Rows without a label are left out and null texts are empty. Copies of a text are fitted once
+    for each label that they have. Without any row, every text gets a score below one half.
     """
     rows = labelled.where(F.col("toxic").isNotNull()).select(
         F.make_valid_utf8(whole_text()).alias("text"), F.col("toxic").cast("boolean")
@@ -86,8 +89,9 @@ def train_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxi
     share = min(1.0, training.max_fit_rows / max(1, rows.count()))
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("lot")
     drawn = rows.where(lot <= share * (1 << 40)).select(lot, "toxic", present("text").alias("held"))
-    sample = stored(drawn, "fit-sample").orderBy("lot", "toxic").limit(training.max_fit_rows)
-    examples, swaps = sample.toArrow(), _swaps(rows, features, training)
+    sample = stored(drawn.distinct(), "fit-sample")
+    examples = sample.orderBy("lot", "toxic").limit(training.max_fit_rows).toArrow()
+    swaps = _swaps(rows, features, training)
     return ToxicityModel(features, *_fit(examples, swaps, ratios, training))
 
 
@@ -153,21 +157,23 @@ def _telling_features(rows: DataFrame, training: Training) -> tuple[np.ndarray,
 
     texts, toxic = F.col("texts"), F.col("toxic")
     apart = log_likelihood(toxic, texts) + log_likelihood(n_toxic - toxic, n_texts - texts)
+    toxic_rate = (toxic + 0.5) / (n_toxic + 1)
+    clean_rate = (texts - toxic + 0.5) / (n_texts - n_toxic + 1)
     best = (
         rows.mapInArrow(_tally, "key long, texts long, toxic long")
         .groupBy("key")
         .agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic"))
         .withColumn("evidence", 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_texts))))
         .where(F.col("evidence") >= training.min_evidence)
+        .withColumn("log_ratio", F.log(toxic_rate / clean_rate))
+        .where(F.abs("log_ratio") >= log(training.min_lift))
         .orderBy(F.desc("evidence"), "key")
         .limit(training.max_features)
         .toArrow()
     )
-    keys, in_toxic = unsigned(best["key"]), np.asarray(best["toxic"])
-    toxic_rate = (in_toxic + 0.5) / (n_toxic + 1)
-    clean_rate = (np.asarray(best["texts"]) - in_toxic + 0.5) / (n_texts - n_toxic + 1)
+    keys = unsigned(best["key"])
     ascending = np.argsort(keys)
-    return keys[ascending], np.log(toxic_rate / clean_rate)[ascending]
+    return keys[ascending], np.asarray(best["log_ratio"])[ascending]
 
 
 def _swaps(rows: DataFrame, features: np.ndarray, training: Training) -> pa.Table:
