@@ -6,6 +6,8 @@ the last return the columns of ``docs``. ``sf_dir`` is the folder of the input t
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from monthcast.llm.pieces import encode_texts
 from monthcast.llm.quality import keep_good_documents
 from monthcast.llm.queries import piece_vocabulary, read_table, surrogate_key
 from monthcast.llm.surrogates import replace_entities
+from monthcast.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--input", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
