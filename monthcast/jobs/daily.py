@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from monthcast import schemas
 from monthcast.codes import NET_SALES
-from monthcast.functions.dates import month_key, month_partition
+from monthcast.functions.dates import month_partition
 from monthcast.operators import smoothing
 from monthcast.operators.pivots import grand_total
 from monthcast.operators.smoothing import Search, Weights
@@ -158,9 +158,7 @@ class DailyRun:
 
         The first sync fills the table with every month's newest branch figures. Later ones
         rewrite only their own month, so closed months keep what was last published for them.
-
-        A month for which nothing was published stays as it is. That includes the first of every
-        month, whose run forecasts no day and so has only stray actuals.
+        A month for which this run published nothing, as on every first, stays as it is too.
         """
         path, month = self.path("legacy_outlook"), month_of(self.run_date)
         folder = month_partition(F.col("year_month"))
@@ -168,8 +166,7 @@ class DailyRun:
         every_month = current.withColumn("month", folder).hint("rebalance", "month")
         if not is_complete(self.spark, path):
             replace_table(every_month, path, partition_by=["month"])
-        in_month = month_key("sale_date") == month
-        if self.run_date.day == 1 or daily_outlook.where(in_month).isEmpty():
+        if not outlook.covers_open_month(daily_outlook, self.run_date):
             return read_table(self.spark, path, every_month.schema).drop("month")
         published_at = datetime.combine(self.run_date, time.min)
         restated = outlook.align_legacy_month(current, daily_outlook, month, published_at)

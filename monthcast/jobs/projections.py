@@ -12,7 +12,7 @@ from monthcast.functions.rules import booked_in, has_indicator
 from monthcast.operators.cleaning import sum_by_sale_date
 from monthcast.operators.smoothing import Search, Weights
 from monthcast.periods import RunCalendar, days_between, month_of
-from monthcast.plans.drivers import outlook_bridge
+from monthcast.plans.changes import outlook_bridge
 from monthcast.plans.projection import aligned_projection, replay_run_dates
 from monthcast.plans.sales import SEGMENT_DAY, owned_acquisitions, segment_sales
 from monthcast.sources.actions import cached

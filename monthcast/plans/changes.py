@@ -28,7 +28,7 @@ ATTRIBUTES = (
 _NEGLIGIBLE = 1e-6
 
 
-def pace_drivers(
+def pace_contributions(
     facts: DataFrame, run_date: date, attributes: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
     """The month's closed days against the same days of the month before, per attribute value.

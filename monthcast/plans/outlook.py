@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthcast.codes import GROSS, NET_SALES, SALES
+from monthcast.functions.dates import month_key
 from monthcast.functions.measures import or_zero, total
 from monthcast.functions.rules import (
     booked_in,
@@ -107,25 +108,38 @@ def legacy_outlook(branch_outlook: DataFrame) -> DataFrame:
     return newest_revisions(counted, REVISION_KEYS).select(*REVISION_KEYS, "qty", "updated_at")
 
 
+def covers_open_month(daily_outlook: DataFrame, run_date: date) -> bool:
+    """Whether a run published an outlook for the month of its date.
+
+    The run on the first never does. It forecasts no day, and has at most a few early actuals.
+    """
+    in_month = month_key("sale_date") == month_of(run_date)
+    return run_date.day > 1 and not daily_outlook.where(in_month).isEmpty()
+
+
 def align_legacy_month(
-    legacy: DataFrame, daily_outlook: DataFrame, month: str, published_at: datetime
+    legacy: DataFrame,
+    daily_outlook: DataFrame,
+    month: str,
+    published_at: datetime,
+    places: Sequence[str] = ("territory",),
 ) -> DataFrame:
     """One month of the legacy table, restated so that each line adds up to the daily outlook.
 
-    The daily outlook has no branches, so a line's total is spread in proportion to what its
-    branches expected, counting negative figures as 0. A line that is no longer published goes to
-    0. If no branch expected anything, the total goes to a row with a null territory.
+    The daily outlook has no ``places``, so a line's total is spread in proportion to what its
+    places expected, counting negative figures as 0. A line that is no longer published goes to
+    0. If no place expected anything, the total goes to a row whose places are null.
     """
     published = month_totals(daily_outlook, month)
     weights = (
         legacy.where(booked_in(month))
-        .select(*BUSINESS_LINE, "territory", F.greatest("qty", F.lit(0.0)).alias("weight"))
+        .select(*BUSINESS_LINE, *places, F.greatest("qty", F.lit(0.0)).alias("weight"))
         .unionByName(published, allowMissingColumns=True)
-        .groupBy(*BUSINESS_LINE, "territory")
+        .groupBy(*BUSINESS_LINE, *places)
         .agg(F.sum("weight").alias("weight"), F.sum("daily_qty").alias("daily_qty"))
     )
     line = Window.partitionBy(*BUSINESS_LINE)
-    unassigned = F.col("territory").isNull().cast("double")
+    unassigned = F.coalesce(*places).isNull().cast("double")
     share = F.coalesce(F.try_divide(or_zero("weight"), F.sum("weight").over(line)), unassigned)
     return (
         weights.withColumns({"share": share, "line_qty": or_zero(F.sum("daily_qty").over(line))})
@@ -133,7 +147,7 @@ def align_legacy_month(
         .select(
             F.lit(month).alias("year_month"),
             *BUSINESS_LINE,
-            "territory",
+            *places,
             (F.col("share") * F.col("line_qty")).alias("qty"),
             F.lit(published_at.isoformat()).cast("timestamp_ntz").alias("updated_at"),
         )

@@ -14,6 +14,7 @@ from monthcast.codes import SEGMENT
 from monthcast.functions.measures import total
 from monthcast.functions.rules import booked_in
 from monthcast.jobs.daily import DailyRun, Stage, run_daily_outlook
+from monthcast.jobs.legacy import restate_legacy_table
 from monthcast.operators.joins import overlay
 from monthcast.operators.smoothing import WEIGHTS
 from monthcast.plans.projection import outlook_by_segment
@@ -126,6 +127,16 @@ def legacy_outlook_sync(
     return run.sync_legacy_outlook(inputs.branch_outlook, inputs.daily_outlook)
 
 
+def legacy_table_restatement(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The older system's own figures per municipality, with the open month restated likewise."""
+    inputs, path = Inputs(spark, data_dir), work_folder(spark, "legacy")
+    return restate_legacy_table(
+        inputs.legacy_outlook, inputs.daily_outlook, path, settings.run_date
+    )
+
+
 def _daily_job(spark: SparkSession, data_dir: str, settings: Settings) -> Callable[..., DailyRun]:
     periods = (settings.run_date, [settings.settled_month], settings.segment_history_start)
     return partial(run_daily_outlook, spark, data_dir, work_folder(spark, "daily"), *periods)

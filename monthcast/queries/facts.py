@@ -10,7 +10,7 @@ from monthcast.functions.rules import is_acquisition
 from monthcast.operators import profiling
 from monthcast.operators.cleaning import clean_categories, with_sale_date
 from monthcast.operators.segments import assign_management_group
-from monthcast.plans import arrivals, audits, drivers, sales
+from monthcast.plans import arrivals, audits, changes, sales
 from monthcast.queries.common import municipal_sales, segment_sales
 from monthcast.queries.settings import DEFAULTS, Settings
 from monthcast.schemas import SALES_FACT
@@ -97,7 +97,7 @@ def month_pace_drivers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Which offers, classes and places put the month ahead of or behind last month's same days."""
-    return drivers.pace_drivers(Inputs(spark, data_dir).sales_fact, settings.run_date)
+    return changes.pace_contributions(Inputs(spark, data_dir).sales_fact, settings.run_date)
 
 
 def run_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

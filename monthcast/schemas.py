@@ -84,6 +84,15 @@ STATEMENT_RECORD = _schema(
     movement_type=_TEXT, market=_TEXT, state=_TEXT, produced=_NUMBER, projected=_NUMBER
 )
 GROSS_STATEMENT = StructType([StructField("year_month", _TEXT), *STATEMENT_RECORD])
+LEGACY_OUTLOOK = _schema(
+    year_month=_TEXT,
+    indicator=_TEXT,
+    product=_TEXT,
+    unit=_TEXT,
+    territory=_TEXT,
+    municipality=_TEXT,
+    qty=_NUMBER,
+)
 LOAD_CONTROL = _schema(target_name=_TEXT, loaded_at=_TEXT)
 INPUTS = {
     "sales_fact": SALES_FACT,
@@ -93,6 +102,7 @@ INPUTS = {
     "proforma_base": PROFORMA_BASE,
     "branch_outlook": BRANCH_OUTLOOK,
     "daily_outlook": DAILY_OUTLOOK,
+    "legacy_outlook": LEGACY_OUTLOOK,
     "statement_lines": STATEMENT_LINES,
     "gross_statement": GROSS_STATEMENT,
     "load_control": LOAD_CONTROL,

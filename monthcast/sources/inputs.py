@@ -97,6 +97,11 @@ class Inputs:
         """A published day-by-day outlook of the open month."""
         return self._read("daily_outlook")
 
+    @cached_property
+    def legacy_outlook(self) -> DataFrame:
+        """The older system's month-end figures per municipality, before the day's sync."""
+        return self._read("legacy_outlook")
+
     @cached_property
     def statement_lines(self) -> DataFrame:
         """The raw lines of each day's copy of the open month's statement."""

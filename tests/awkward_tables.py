@@ -95,6 +95,7 @@ ROWS = {
         {**_DAY, "indicator": "TOTAL", "product": "", "mgmt_group": "", "final_qty": 2.0},
         *({**_DAY, "mgmt_group": name, "municipality": name} for name in NAMES),
     ],
+    "legacy_outlook": [{}, {"year_month": "202310", "indicator": "vl "}],
     "statement_lines": [
         *_file(-1, date(2023, 10, 16), _LINES),
         *_file(-2, date(2023, 10, 8), [""]),

@@ -7,7 +7,7 @@ import pytest
 from monthcast import schemas
 from monthcast.jobs.projections import bridge_run_dates
 from monthcast.periods import days_between
-from monthcast.queries import facts, projections, reports
+from monthcast.queries import daily, facts, projections, reports
 from monthcast.queries.settings import Settings
 from monthcast.sources.inputs import Inputs
 from tests.small_company import CHANNELS, HISTORY_START, REGIONS, RUN_DATE
@@ -129,6 +129,23 @@ def test_forecast_split_to_branches(run):
     )
 
 
+def test_legacy_table_restatement(run):
+    untouched = [
+        ("202309", "vl", "FIBRA", "VAREJO", "NORTH", "A", 7.0),
+        ("202310", "Gross", "FIBRA", "VAREJO", "NORTH", "A", 7.0),
+        (None, None, None, None, None, None, None),
+    ]
+    line = ("202310", "VL", "FIBRA", "VAREJO", "NORTH")
+    legacy = [*untouched, (*line, "a ", 3.0), (*line, "B", 1.0), (*line, "C", -1.0)]
+    days = [day_row(OCTOBER, 20.0), day_row(OCTOBER, 5.0, indicator="VLL")]
+    restated = [(*line, "A", 15.0), (*line, "B", 5.0), (*line, "C", 0.0)]
+    unplaced = ("202310", "VLL", "FIBRA", "VAREJO", None, None, 5.0)
+    query = daily.legacy_table_restatement
+    found = run(query, legacy_outlook=legacy, daily_outlook=days)
+    assert_rows(found, [*untouched, *restated, unplaced])
+    assert_rows(run(query, legacy_outlook=legacy, daily_outlook=[]), legacy)
+
+
 def test_month_pace_drivers(run):
     sales = [
         fact(SEPTEMBER, qty=8.0, speed="fast"),
@@ -139,9 +156,9 @@ def test_month_pace_drivers(run):
         fact(RUN_DATE, qty=99.0),
         fact(OCTOBER, product="NEW"),
     ]
-    drivers = run(facts.month_pace_drivers, sales_fact=sales)
+    pace = run(facts.month_pace_drivers, sales_fact=sales)
     assert_rows(
-        drivers.where("attribute = 'speed'").drop("indicator", "attribute"),
+        pace.where("attribute = 'speed'").drop("indicator", "attribute"),
         [
             ("FIBRA", "FAST", 8.0, 12.0, 4.0, 0.4),
             ("FIBRA", None, 2.0, 0.0, -2.0, -0.2),
@@ -153,8 +170,8 @@ def test_month_pace_drivers(run):
 
 def test_a_long_month_is_paced_against_all_of_a_short_one(run):
     sales = [fact(date(2023, 2, 28)), fact(date(2023, 3, 1), qty=2.0), fact(date(2023, 3, 31))]
-    drivers = run(facts.month_pace_drivers, Settings(date(2023, 4, 1)), sales_fact=sales)
-    assert_rows(drivers.select("previous_qty", "current_qty").distinct(), [(1.0, 3.0)])
+    pace = run(facts.month_pace_drivers, Settings(date(2023, 4, 1)), sales_fact=sales)
+    assert_rows(pace.select("previous_qty", "current_qty").distinct(), [(1.0, 3.0)])
 
 
 def test_outlook_change_bridge(spark, run, tmp_path):
