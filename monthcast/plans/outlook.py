@@ -21,7 +21,7 @@ from monthcast.functions.rules import (
 from monthcast.operators.cleaning import clean_categories
 from monthcast.operators.joins import join_null_safe, newest_per_key
 from monthcast.operators.pivots import pivot_with_totals
-from monthcast.periods import days_of
+from monthcast.periods import days_of, month_of
 
 TOTAL_LABEL = "TOTAL"
 # The products that have columns of their own in the branch report.
