@@ -39,6 +39,9 @@ from monthcast.llm.identities import IDENTITY_TERMS, swapped_sentences, term_pat
 _STEM_BYTES = (4, 5, 6, 7)
 # A feature has an indicator for each of these shares of the text's words that it reaches.
 _DENSITIES = np.array([0, 1 / 400, 1 / 100])
+# The greatest prior variance of each one's weight. A decisive word thus counts by its presence,
+# however long the text, while density tells the weaker signs from chance.
+_VARIANCE_LIMITS = np.array([np.inf, 4, 4])
 _STEPS, _STEP_SIZE = 300, 0.3
 
 
@@ -240,7 +243,7 @@ def _fit(
     labels, n_features = np.asarray(examples["toxic"]), len(ratios) * len(_DENSITIES)
     swap_counts = np.asarray(swaps["count"])
     swap_weights = training.pairing * len(labels) * swap_counts / max(1, swap_counts.sum())
-    shrinkage = training.shrinkage / np.maximum(ratios**2, 1e-6).repeat(len(_DENSITIES))
+    shrinkage = training.shrinkage / np.minimum.outer(ratios**2 + 1e-6, _VARIANCE_LIMITS).ravel()
 
     def gradient(weights: np.ndarray, intercept: float) -> np.ndarray:
         errors = _sigmoid(held.times(weights) + intercept) - labels
