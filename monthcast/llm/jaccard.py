@@ -31,6 +31,8 @@ from monthcast.llm.shingle_groups import candidate_groups, set_prefixes, shingle
 
 _TILE = ("group", "query_block", "target_block")
 _ROWS_PER_BATCH = 10_000
+# Texts that nearly link cost a search the square of their number, however short they are.
+_TEXTS_PER_BLOCK = 200
 
 
 @dataclass(frozen=True)
@@ -172,7 +174,8 @@ def _link_counts(prefixes: DataFrame, texts: DataFrame, similarity: Similarity)
 
 
 def _blocks_needed(similarity: Similarity) -> Column:
-    return F.least(F.ceil(F.sum("size") / similarity.block_bytes), F.count("*"))
+    shares = F.greatest(F.sum("size") / similarity.block_bytes, F.count("*") / _TEXTS_PER_BLOCK)
+    return F.least(F.ceil(shares), F.count("*"))
 
 
 def _own_block(blocks: str) -> Column:

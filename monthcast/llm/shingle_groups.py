@@ -17,7 +17,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthcast.llm.batches import (
@@ -92,6 +92,8 @@ def candidate_groups(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     All texts with one such shingle join the group named after the least of their tags, so a text
     is in few groups however many shingles it shares. ``weight`` counts those that led it there.
+    A text skips its lightest groups, up to under half its witnesses, which still leaves any two
+    similar texts one in common.
     """
     tag = F.xxhash64("text_key").alias("tag")
     postings = prefixes.select(tag, F.explode("prefix").alias("shingle"))
@@ -102,10 +104,13 @@ def candidate_groups(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
         .join(prefixes.groupBy(tag).agg(F.min("witnesses").alias("witnesses")), "tag")
         .where(F.col("count") >= F.col("witnesses"))
     )
+    lightest_first = Window.partitionBy("tag").orderBy("weight", "group")
     memberships = (
-        _with_group(hits.join(lookup(stored(witnessed.select("tag"), "witnessed")), "tag"))
-        .groupBy("tag", "group")
+        _with_group(hits.join(lookup(stored(witnessed.drop("count"), "witnessed")), "tag"))
+        .groupBy("tag", "witnesses", "group")
         .agg(F.count("*").alias("weight"))
+        .withColumn("forgone", F.sum("weight").over(lightest_first))
+        .where(2 * F.col("forgone") >= F.col("witnesses"))
         .groupBy("tag")
         .agg(F.collect_list(F.struct("group", "weight")).alias("groups"))
     )
@@ -123,7 +128,7 @@ def _with_group(postings: DataFrame) -> DataFrame:
     """The postings of shingles that several texts have, with the least of their tags."""
     tags = postings.groupBy("shingle").agg(F.min("tag").alias("group"), F.max("tag").alias("last"))
     shared = stored(tags.where(F.col("group") != F.col("last")).drop("last"), "shared-shingles")
-    return postings.join(lookup(shared), "shingle")
+    return postings.join(shared, "shingle")
 
 
 def _prefix(keys: np.ndarray, threshold: Fraction) -> np.ndarray:
