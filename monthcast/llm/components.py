@@ -2,48 +2,73 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.llm.frames import lookup, stored
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for each value of ``left`` or ``right``, neither of them null.
+def connected_components(links: DataFrame, links_per_block: int = 10_000) -> DataFrame:
+    """``node`` and ``component`` for each end of a stored table of links, ``left`` and ``right``.
 
-    A component is named after one of its nodes. In each step every node takes the name of the
-    first among itself and its neighbours, in a new random order, so even a long chain needs only
-    a logarithmic number of steps. A node may have any number of links.
+    A component is named after one of its nodes. Each step draws a new random order, and every node
+    takes the name of the first that it reaches within a block of links. So even a long chain needs
+    only a logarithmic number of steps, and a node may have any number of links.
     """
-    labels = None
+    kind = links.schema["left"].dataType.simpleString()
+    contract = partial(_contract, links_per_block=links_per_block)
+    labels, n_links = None, links.count()
     for step in count():
-        ends = F.array("left", "right")
-        first = F.least(*(_drawn(end, step) for end in ("left", "right")))
+        lots = (F.xxhash64(end, F.lit(step)).alias(f"{end}_lot") for end in ("left", "right"))
         names = (
-            links.select(F.explode(ends).alias("old"), first.alias("first"))
+            links.coalesce(n_links // links_per_block + 1)
+            .select("left", "right", *lots)
+            .mapInArrow(contract, f"old {kind}, lot long, new {kind}")
             .groupBy("old")
-            .agg(F.min("first")["node"].alias("new"))
+            .agg(F.min_by("new", "lot").alias("new"))
         )
         names = stored(names, "component-names")
-        if labels is None:
-            labels = names.toDF("node", "component")
-        else:
-            labels = _renamed(labels, "component", names)
+        labels = _renamed(labels, "component", names) if step else names.toDF("node", "component")
         links = _renamed(_renamed(links, "left", names), "right", names)
         links = links.where(F.col("left") != F.col("right")).select(
             F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
         )
         links = stored(links.distinct(), "component-links")
-        if links.isEmpty():
+        if not (n_links := links.count()):
             return stored(labels.select("node", "component"), "components") if step else labels
 
 
-def _drawn(node: str, step: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(step)).alias("lot"), F.col(node).alias("node"))
-
-
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     joined = rows.join(lookup(names.withColumnRenamed("old", column)), column, "left")
     return joined.withColumn(column, F.coalesce("new", column)).drop("new")
+
+
+def _contract(batches: Iterable[pa.RecordBatch], links_per_block: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kind = batch["left"].type
+        for first in range(0, len(batch), links_per_block):
+            roots = _least_reachable(batch.slice(first, links_per_block).to_pylist())
+            rows = [{"old": old, "lot": lot, "new": new} for (_, old), (lot, new) in roots.items()]
+            schema = pa.schema({"old": kind, "lot": pa.int64(), "new": kind})
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _least_reachable(links: Iterable[dict]) -> dict[tuple, tuple]:
+    """Union-find over nodes as pairs of lot and name."""
+    parents: dict[tuple, tuple] = {}
+
+    def root(node: tuple) -> tuple:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    for link in links:
+        low, high = sorted(root((link[f"{end}_lot"], link[end])) for end in ("left", "right"))
+        parents[high] = low
+    return {node: root(node) for node in parents}

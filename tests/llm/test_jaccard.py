@@ -82,7 +82,8 @@ def test_divide_skip_finds_exactly_the_similar_sets(sets, threshold, spread):
 
 def test_a_chain_and_a_star_are_one_component_each(spark):
     links = [*((n, n + 1) for n in range(40)), *((100, n) for n in range(100, 130))]
-    labels = dict(connected_components(frame(spark, links, "left long, right long")).collect())
+    table = frame(spark, links, "left long, right long")
+    labels = dict(connected_components(table, links_per_block=4).collect())
     assert len(labels) == 71
     assert len({(node < 100, label) for node, label in labels.items()}) == 2
     assert len(set(labels.values())) == 2
