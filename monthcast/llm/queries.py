@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from monthcast.llm.chats import format_chats
 from monthcast.llm.decontamination import with_leaks
-from monthcast.llm.frames import lookup, stored, whole_text
+from monthcast.llm.frames import lookup, stored, text_key, whole_text
 from monthcast.llm.jaccard import Similarity, similarity_classes
 from monthcast.llm.language_model import score_documents
 from monthcast.llm.ngram_counts import train_ngram_model
@@ -97,8 +97,12 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     dimensions = ["n_chars", "lang", "source"]
     checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
     docs = read_table(spark, sf_dir, "documents")
-    sized = stored(docs.select("doc_id", text_size().alias("size"), checksum, *dimensions), "sizes")
-    return assign_shards(sized, dimensions, n_shards=16, size=F.col("size")).select(
+    measures = text_size().alias("size"), checksum, text_key().alias("text_key")
+    sized = stored(docs.select("doc_id", *measures, *dimensions), "sizes")
+    sharded = assign_shards(
+        sized, dimensions, n_shards=16, size=F.col("size"), group=F.col("text_key")
+    )
+    return sharded.select(
         "doc_id",
         "size",
         "text_crc32",

@@ -34,6 +34,7 @@ def assign_shards(
     target_bytes: int | None = None,
     n_shards: int | None = None,
     size: Column | None = None,
+    group: Column | None = None,
 ) -> DataFrame:
     """Add ``shard``, and ``slot``, which numbers each shard's rows from 0 in a shuffled order.
 
@@ -42,6 +43,9 @@ def assign_shards(
     of the median cell's 65,536 slices. ``size`` weighs the rows, ``text_size`` by default. Numbers
     and times are spread on a logarithmic scale, and other values by their hash.
 
+    Rows with the same ``group``, by default the same text, go to one shard as if they were one row.
+    Only a group that outweighs both the largest row and a quarter of a shard is divided.
+
     Null and NaN lie below all numbers, and null is a category of its own. Rows equal in id, size
     and dimensions stay together. A text is never divided, so with few rows or a huge one some
     shards are empty. Input columns named ``shard`` or ``slot`` are replaced.
@@ -55,15 +59,23 @@ def assign_shards(
         F.array(*(_coordinate(docs, name) for name in dimensions)).alias("place"),
         F.pmod(F.xxhash64("doc_id", size), F.lit(_CELLS)).alias("tie"),
         size.alias("size"),
+        F.xxhash64(whole_text() if group is None else group).alias("group"),
     ]
     points = stored(docs.select(*position), "shard-points")
-    total, cells = _measure(points, len(dimensions))
-    leaves = n_shards or max(1, ceil(total / target_bytes))
-
-    at_root = {"cells": cells, "node": F.lit(0), "lane": F.floor(F.col("tie") / _TIES_PER_LANE)}
-    points = points.withColumns(at_root)
-    rows = docs.select(F.struct("*").alias("row"), *position).withColumns(at_root)
-    for _ in range((leaves - 1).bit_length()):
+    total, largest, cells = _measure(points, len(dimensions))
+    depth = ((n_shards or max(1, ceil(total / target_bytes))) - 1).bit_length()
+    groups = _whole_groups(points, limit=max(largest, (total >> depth) // 4))
+
+    def at_root(placed: DataFrame) -> DataFrame:
+        lane = F.floor(F.col("tie") / _TIES_PER_LANE)
+        return (
+            placed.join(lookup(groups), "group", "left")
+            .withColumns({name: F.coalesce(f"shared.{name}", name) for name in ("tie", "place")})
+            .withColumns({"cells": cells, "node": F.lit(0), "lane": lane})
+        )
+
+    points, rows = at_root(points), at_root(docs.select(F.struct("*").alias("row"), *position))
+    for _ in range(depth):
         cuts = _median_cuts(points)
         points, rows = _descend(points, cuts), _descend(rows, cuts)
 
@@ -94,13 +106,23 @@ def _coordinate(docs: DataFrame, name: str) -> Column:
     return F.when(~F.isnan(scaled), finite)
 
 
-def _measure(points: DataFrame, n_dimensions: int) -> tuple[int, Column]:
-    """The total size, and the expression that stretches each dimension over the cells."""
+def _measure(points: DataFrame, n_dimensions: int) -> tuple[int, int, Column]:
+    """The total and the largest size, and what stretches each dimension over the cells."""
     axes = [F.col("place")[number] for number in range(n_dimensions)]
-    total, *ranges = points.agg(F.sum("size"), *(F.array(F.min(x), F.max(x)) for x in axes)).first()
+    extremes = (F.array(F.min(axis), F.max(axis)) for axis in axes)
+    total, largest, *ranges = points.agg(F.sum("size"), F.max("size"), *extremes).first()
     shares = (F.try_divide(x - low, F.lit(high) - low) for x, (low, high) in zip(axes, ranges))
     cells = (F.zeroifnull(1 + F.floor(share * (_CELLS - 2))) for share in shares)
-    return total or 0, F.array(*cells)
+    return total or 0, largest or 0, F.array(*cells)
+
+
+def _whole_groups(points: DataFrame, limit: int) -> DataFrame:
+    """The groups of several rows within the limit, each with the ``shared`` position of one."""
+    groups = points.groupBy("group").agg(
+        F.min(F.struct("tie", "place")).alias("shared"),
+        ((F.count("*") > 1) & (F.sum("size") <= limit)).alias("is_whole"),
+    )
+    return stored(groups.where("is_whole").drop("is_whole"), "shard-groups")
 
 
 def _median_cuts(points: DataFrame) -> DataFrame:

@@ -48,6 +48,14 @@ def test_one_value_with_most_rows_is_divided_and_odd_rows_are_placed(spark, no_b
     assert all(97 <= len(members) <= 105 for members in by_shard(sharded).values())
 
 
+def test_copies_stay_together_whatever_their_metadata(spark):
+    docs = documents(spark, [(n, f"text {n % 100:02}") for n in range(300)])
+    shards = by_shard(assign_shards(docs, ["doc_id"], n_shards=2))
+    assert [
+        (len(rows), len({row.text for row in rows})) for rows in shards.values()
+    ] == [(150, 50)] * 2
+
+
 def test_a_huge_text_takes_a_shard_of_its_own(spark):
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "x" * 2_000_000)])
     shards = by_shard(assign_shards(docs, ["doc_id"], n_shards=2))
