@@ -49,7 +49,7 @@ def nowcast(facts: DataFrame, run_date: date, first_day: date, last_day: date) -
     age = F.when(is_open, F.datediff(F.lit(run_date), "sale_date")).otherwise(days_late())
     line = Window.partitionBy(*keys)
     arrived = F.sum("complete_qty").over(line.orderBy("age_days"))
-    share, n_closed = F.col("arrived_share"), run_date.day - 1
+    share, n_closed = F.col("arrived_share"), calendar.last_closed_day.day
     # One row of each line also brings in the ages of the closed days, with nothing to add to them.
     is_first = F.row_number().over(line.orderBy("own_age")) == 1
     closed_ages = F.lit(list(range(1, n_closed + 1))).cast("array<int>")

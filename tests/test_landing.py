@@ -85,5 +85,8 @@ def test_a_nowcast_restores_what_usually_arrives_late(spark):
             *(("NEW", day, 0.0, None, 0.0) for day in days_between(MONTH_START, days[1])),
         ],
     )
+    september = days_between(date(2023, 9, 1), date(2023, 9, 30))
+    on_the_first = arrivals.nowcast(facts, MONTH_START, august, august)
+    assert_rows(on_the_first.select("sale_date"), zip(september))
     with pytest.raises(ValueError, match="must end before"):
         arrivals.nowcast(facts, RUN_DATE, august, MONTH_START)
