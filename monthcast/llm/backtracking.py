@@ -7,14 +7,27 @@ such sequence reaches any position, so a position that has failed once never nee
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Callable, Hashable, Mapping
 from math import inf
 from operator import add
 
 import ahocorasick
 
-_REMEMBERED_PAIRS = 1 << 18
+_MEMO_ENTRIES = 1 << 19
+
+
+class Memo(dict):
+    """A function's results by argument. It starts afresh when full, which costs a hit nothing."""
+
+    def __init__(self, function: Callable) -> None:
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, argument: Hashable) -> object:
+        if len(self) >= _MEMO_ENTRIES:
+            self.clear()
+        result = self[argument] = self._function(argument)
+        return result
 
 
 class BacktrackingEncoder:
@@ -27,7 +40,7 @@ class BacktrackingEncoder:
             if len(piece) > 1:
                 self._automaton.add_word(piece, (len(piece) - 1, piece))
         self._automaton.make_automaton()
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._compatible = Memo(self._stay_apart)
 
     def split(self, word: str) -> list[str]:
         """The word's pieces. A character outside the vocabulary stands for itself."""
@@ -40,7 +53,7 @@ class BacktrackingEncoder:
         pieces, position, piece = [""], 0, longest[0]
         while True:
             end = position + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and compatible(pieces[-1], piece):
+            if not failed[end >> 3] >> (end & 7) & 1 and compatible[pieces[-1], piece]:
                 pieces.append(piece)
                 if end == size:
                     return pieces[1:]
@@ -54,11 +67,11 @@ class BacktrackingEncoder:
             while piece not in self._scores and len(piece) > 1:
                 piece = piece[:-1]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both gives the two back. ``left`` may be empty."""
-        score = self._scores.get
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether merging the characters of both gives the two back. The first may be empty."""
+        (left, right), score = pair, self._scores.get
         parts = list(left + right)
-        gains = [score(pair, -inf) for pair in map(add, parts, parts[1:])]
+        gains = [score(merged, -inf) for merged in map(add, parts, parts[1:])]
         while gains and (best := max(gains)) > -inf:
             at = gains.index(best)
             parts[at] += parts.pop(at + 1)

@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.llm.backtracking import BacktrackingEncoder
+from monthcast.llm.backtracking import BacktrackingEncoder, Memo
 from monthcast.llm.batches import as_lists, bounds_of, chunks, cut_bytes, flat_bytes
 from monthcast.llm.frames import whole_text
 
 SPACE_MARK = "▁"
-_REMEMBERED_WORDS = 1 << 18
 # Comes out differently under models that normalise, trim spaces or are not of the merge type.
 _PROBE = "  Ｔhe ﬁnest  counterrevolutionaries\tof 2024 unhesitatingly reinterpreted 𝄞 "
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
@@ -121,9 +119,9 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._split = BacktrackingEncoder(vocabulary.scores).split
-        self._byte_ids = vocabulary.byte_ids
-        self._packed = {piece: _pack([number]) for piece, number in vocabulary.ids.items()}
-        self._word_ids = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
+        self._vocabulary = vocabulary
+        self._piece_ids = Memo(self._encode_piece).__getitem__
+        self._word_ids = Memo(self._encode_word).__getitem__
         # A cut is safe between two bytes that follow each other in no piece and no character.
         self._can_cut = np.ones((256, 256), bool)
         inside = np.frombuffer(b"\xff".join(piece.encode() for piece in vocabulary.ids), np.uint8)
@@ -139,7 +137,7 @@ class _Encoder:
         cuts = np.flatnonzero(is_cut)
 
         words = cut_bytes(data, cuts).view(pa.large_string()).dictionary_encode()
-        encoded = pa.array(list(map(self._word_ids, words.dictionary.to_pylist())), pa.binary())
+        encoded = pa.array(list(map(self._word_ids, np.asarray(words.dictionary))), pa.binary())
         joined = pc.binary_join(
             as_lists(encoded.take(words.indices), cuts.searchsorted(bounds)), b""
         )
@@ -149,11 +147,12 @@ class _Encoder:
         return as_lists(ids.view(np.int32), id_bounds // 4)
 
     def _encode_word(self, word: str) -> bytes:
-        known = self._packed.get
-        return b"".join([known(piece) or self._fall_back(piece) for piece in self._split(word)])
+        return b"".join(map(self._piece_ids, self._split(word)))
 
-    def _fall_back(self, character: str) -> bytes:
-        return _pack([self._byte_ids[byte] for byte in character.encode()])
+    def _encode_piece(self, piece: str) -> bytes:
+        if piece in self._vocabulary.ids:
+            return _pack([self._vocabulary.ids[piece]])
+        return _pack([self._vocabulary.byte_ids[byte] for byte in piece.encode()])
 
 
 class _Decoder:
