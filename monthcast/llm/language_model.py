@@ -27,6 +27,8 @@ from monthcast.llm.bloom import BLOCK_BYTES, BLOCK_WORDS, block_of, expected_cou
 from monthcast.llm.frames import most_frequent, stored, text_key, with_finding
 from monthcast.llm.ngram_counts import NgramModel, ngram_keys
 
+# The filter is fetched 16 MiB at a time, so that it is never in memory twice.
+_BLOCKS_PER_FETCH = 1 << 15
 _SCORES = "n_tokens long, n_known long, log_counts double, score double, rare array<long>"
 
 
@@ -128,8 +130,10 @@ def _common_words(model: NgramModel, limit: int) -> tuple[np.ndarray, np.ndarray
 
 def _whole_filter(model: NgramModel) -> np.ndarray:
     table = np.zeros((model.n_blocks, BLOCK_WORDS), np.uint64)
-    for batch in model.blocks.toArrow().to_batches():
-        table[np.asarray(batch["block"])] = _block_table(batch["bits"])
+    for first in range(0, model.n_blocks, _BLOCKS_PER_FETCH):
+        some = model.blocks.where(F.col("block").between(first, first + _BLOCKS_PER_FETCH - 1))
+        for batch in some.toArrow().to_batches():
+            table[np.asarray(batch["block"])] = _block_table(batch["bits"])
     return table
 
 
