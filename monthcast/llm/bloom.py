@@ -2,18 +2,22 @@
 
 A count is quantised to its number of binary digits, and its key is inserted once for each level up
 to that code. Probing level after level until one is absent gives the code back: never too low, and
-too high about once in a hundred. All bits of a key lie in one block, so blocks can be built apart
-and looked up by a join.
+too high about once in a hundred. All bits of a key lie in one block and follow from a short
+fingerprint. So shards of blocks can be built and probed apart, and a key travels to its shard in
+four bytes. Shared fingerprints add one error in 25,000 keys.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from monthcast.llm.batches import GOLDEN, mix
+from monthcast.llm.batches import GOLDEN, changes, mix
 
 BLOCK_WORDS = 64
 BLOCK_BYTES = 8 * BLOCK_WORDS
+_FINGERPRINT_BITS = 23
+_FINGERPRINT = np.uint64((1 << _FINGERPRINT_BITS) - 1)
+SHARD_BLOCKS = 1 << (32 - _FINGERPRINT_BITS)
 _BITS_PER_INSERT = 12
 _BITS_SET = 5
 _MAX_CODE = 63
@@ -40,6 +44,24 @@ def block_of(keys: np.ndarray, n_blocks: int) -> np.ndarray:
     return (keys // np.uint64((1 << 64) // n_blocks + 1)).view(np.int64)
 
 
+def addresses(keys: np.ndarray, n_blocks: int) -> np.ndarray:
+    """Each key's block and fingerprint in one number, which is all that the filter reads of it."""
+    return block_of(keys, n_blocks) << _FINGERPRINT_BITS | (keys & _FINGERPRINT).view(np.int64)
+
+
+def by_shard(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shards of these addresses, each address's place in its shard, and the shards' bounds."""
+    shards = ascending >> 32
+    opens = np.flatnonzero(changes(shards))
+    return shards[opens], ascending.astype(np.int32), np.append(opens, len(shards))
+
+
+def in_shard(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks within a shard, and the keys, to insert or probe for places from ``by_shard``."""
+    places = places.view(np.uint32).astype(np.int64)
+    return places >> _FINGERPRINT_BITS, places.view(np.uint64)
+
+
 def insert(table: np.ndarray, blocks: np.ndarray, keys: np.ndarray, codes: np.ndarray) -> None:
     """Record the keys' codes in the given rows of a table of blocks."""
     for level in range(1, int(codes.max(initial=0)) + 1):
@@ -62,7 +84,7 @@ def probe(table: np.ndarray, blocks: np.ndarray, keys: np.ndarray) -> np.ndarray
 
 def _marks(blocks: np.ndarray, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of the table, and the bits in it, that stand for each key at a level."""
-    drawn = mix(keys + np.uint64(level * int(GOLDEN) % (1 << 64)))
+    drawn = mix((keys & _FINGERPRINT) + np.uint64(level * int(GOLDEN) % (1 << 64)))
     choices = drawn.view(np.uint8).reshape(-1, 8) & 63
     masks = np.zeros(len(keys), np.uint64)
     for bit in range(_BITS_SET):

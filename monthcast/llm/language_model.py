@@ -1,34 +1,23 @@
 """Scoring documents with an n-gram model held in a log-frequency Bloom filter.
 
 A filter within the broadcast limit goes to every worker, and scoring shuffles no text. A larger
-one stays a table of blocks that the n-grams are joined to. The scores are the same either way.
+one stays in shards that bundles of texts send their n-grams to. The scores are the same either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from math import log10
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.llm.batches import (
-    HashIndex,
-    as_lists,
-    chunks,
-    flat_bytes,
-    rows_of,
-    signed,
-    unsigned,
-)
-from monthcast.llm.bloom import BLOCK_BYTES, BLOCK_WORDS, block_of, expected_counts, probe
-from monthcast.llm.frames import most_frequent, stored, text_key, with_finding
-from monthcast.llm.ngram_counts import NgramModel, ngram_keys
-
-# The filter is fetched 16 MiB at a time, so that it is never in memory twice.
-_BLOCKS_PER_FETCH = 1 << 15
+from monthcast.llm.batches import as_lists, signed, unsigned
+from monthcast.llm.bloom import BLOCK_BYTES, expected_counts
+from monthcast.llm.frames import most_frequent, stored
+from monthcast.llm.ngram_counts import NgramModel
+from monthcast.llm.probing import measure_by_broadcast, measure_by_exchange
+
 _SCORES = "n_tokens long, n_known long, log_counts double, score double, rare array<long>"
 
 
@@ -38,6 +27,7 @@ def score_documents(
     prior_weight: float = 2000.0,
     max_broadcast_bytes: int = 160 << 20,
     max_broadcast_words: int = 1 << 20,
+    bundle_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -45,48 +35,32 @@ def score_documents(
     and ``n_known`` counts its tokens seen in training. The commonest words are broadcast for this,
     and the others joined. ``score`` is its log10 probability under the filter's counts, where each
     order is smoothed with ``prior_weight`` imagined tokens from the order below (MacKay and Peto
-    1995).
+    1995). The three limits bound memory and change no result.
 
     Every row is scored whole and on its own, whatever its id. A null text is empty, with one end
     token. Under a model of no text both scores are 0. Other columns are ignored.
     """
-    context = docs.sparkSession.sparkContext
-    order, n_blocks, mass = model.order, model.n_blocks, model.n_tokens + model.n_words + 1
-    common = context.broadcast(_common_words(model, max_broadcast_words))
-    texts, bloom = docs.select("doc_id", "text"), None
-    if n_blocks * BLOCK_BYTES <= max_broadcast_bytes:
-        bloom = context.broadcast(_whole_filter(model))
+    mass = model.n_tokens + model.n_words + 1
+    common = docs.sparkSession.sparkContext.broadcast(_common_words(model, max_broadcast_words))
+
+    def score(tokens: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> dict:
+        counts = _counts_of(tokens, *common.value)
+        per_token = {
+            "n_known": (counts > 0).astype(np.int64),
+            "log_counts": np.log10(counts + 1),
+            "score": np.log10(_probabilities(codes, bounds, mass, prior_weight)),
+        }
+        rare = np.flatnonzero(counts == 0)
+        return {
+            "n_tokens": np.diff(bounds),
+            **{name: np.add.reduceat(values, bounds[:-1]) for name, values in per_token.items()},
+            "rare": as_lists(signed(tokens[rare]), rare.searchsorted(bounds)),
+        }
+
+    if model.n_blocks * BLOCK_BYTES <= max_broadcast_bytes:
+        scored = measure_by_broadcast(docs, model, score, _SCORES)
     else:
-        texts = with_finding(texts, _codes_by_join(texts, model), "codes")
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, common_counts = HashIndex(common.value[0]), common.value[1]
-        for chunk in chunks(batches):
-            keys, bounds = ngram_keys(chunk["text"], order)
-            words, word_of = np.unique(keys[0], return_inverse=True)
-            if bloom is None:
-                codes = np.asarray(chunk["codes"].flatten()).reshape(-1, order).T
-            else:
-                codes = [probe(bloom.value, block_of(k, n_blocks), k) for k in (words, *keys[1:])]
-                codes[0] = codes[0][word_of]
-            found, slots = index.find(words)
-            counts = np.bincount(found, common_counts[slots], len(words))[word_of]
-            per_token = {
-                "n_known": (counts > 0).astype(np.int64),
-                "log_counts": np.log10(counts + 1),
-                "score": np.log10(_probabilities(codes, bounds, mass, prior_weight)),
-            }
-            rare = np.flatnonzero(counts == 0)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_tokens": np.diff(bounds),
-                    **{name: np.add.reduceat(x, bounds[:-1]) for name, x in per_token.items()},
-                    "rare": as_lists(signed(keys[0][rare]), rare.searchsorted(bounds)),
-                }
-            )
-
-    scored = texts.mapInArrow(score, f"{texts.select('doc_id').schema.toDDL()}, {_SCORES}")
+        scored = measure_by_exchange(docs, model, score, _SCORES, bundle_bytes)
     scored = stored(scored.withColumn("serial", F.monotonically_increasing_id()), "scores")
     rest = (
         scored.select("serial", F.explode("rare").alias("key"))
@@ -105,7 +79,7 @@ def score_documents(
 
 
 def _probabilities(
-    codes: Iterable[np.ndarray], bounds: np.ndarray, mass: int, prior_weight: float
+    codes: np.ndarray, bounds: np.ndarray, mass: int, prior_weight: float
 ) -> np.ndarray:
     """Each token's probability after its history, from the codes of its n-grams of each order."""
     shorter, *longer = codes
@@ -128,51 +102,10 @@ def _common_words(model: NgramModel, limit: int) -> tuple[np.ndarray, np.ndarray
     return keys[ascending], np.asarray(common["count"])[ascending]
 
 
-def _whole_filter(model: NgramModel) -> np.ndarray:
-    table = np.zeros((model.n_blocks, BLOCK_WORDS), np.uint64)
-    for first in range(0, model.n_blocks, _BLOCKS_PER_FETCH):
-        some = model.blocks.where(F.col("block").between(first, first + _BLOCKS_PER_FETCH - 1))
-        for batch in some.toArrow().to_batches():
-            table[np.asarray(batch["block"])] = _block_table(batch["bits"])
-    return table
-
-
-def _block_table(bits: pa.Array) -> np.ndarray:
-    data, _ = flat_bytes(bits.fill_null(bytes(BLOCK_BYTES)))
-    return data.view(np.uint64).reshape(-1, BLOCK_WORDS)
-
-
-def _codes_by_join(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Each distinct text's codes, token by token. Adaptive execution splits the hot blocks."""
-    order, n_blocks = model.order, model.n_blocks
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            keys, bounds = ngram_keys(chunk["text"], order)
-            keys, rows = keys.T.ravel(), rows_of(order * bounds)
-            yield pa.record_batch(
-                {
-                    "text_key": chunk["text_key"].take(rows),
-                    "position": np.arange(len(keys)) - order * bounds[rows],
-                    "key": signed(keys),
-                    "block": block_of(keys, n_blocks),
-                }
-            )
-
-    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = _block_table(batch["bits"])
-            codes = probe(table, np.arange(len(batch)), unsigned(batch["key"]))
-            yield batch.select(["text_key", "position"]).append_column("code", pa.array(codes))
-
-    in_order = F.sort_array(F.collect_list(F.struct("position", "code")))
-    codes = (
-        texts.select(text_key().alias("text_key"), "text")
-        .dropDuplicates(["text_key"])
-        .mapInArrow(ask, "text_key binary, position long, key long, block long")
-        .join(model.blocks, "block", "left")
-        .mapInArrow(answer, "text_key binary, position long, code byte")
-        .groupBy("text_key")
-        .agg(in_order["code"].alias("finding"))
-    )
-    return stored(codes, "ngram-codes")
+def _counts_of(tokens: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each token's count if it is among the ascending keys, and otherwise 0."""
+    if not len(keys):
+        return np.zeros(len(tokens), np.int64)
+    words, word_of = np.unique(tokens, return_inverse=True)
+    slots = keys.searchsorted(words).clip(max=len(keys) - 1)
+    return np.where(keys[slots] == words, counts[slots], 0)[word_of]

@@ -15,22 +15,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.llm.batches import (
-    GOLDEN,
-    as_lists,
-    changes,
-    chunks,
-    cut_bytes,
-    mix,
-    signed,
-    split_words,
-    unsigned,
+from monthcast.llm.batches import GOLDEN, as_lists, chunks, cut_bytes, mix, signed, split_words
+from monthcast.llm.bloom import (
+    BLOCK_BYTES,
+    BLOCK_WORDS,
+    SHARD_BLOCKS,
+    addresses,
+    blocks_for,
+    by_shard,
+    in_shard,
+    insert,
+    quantise,
 )
-from monthcast.llm.bloom import BLOCK_BYTES, BLOCK_WORDS, block_of, blocks_for, insert, quantise
 from monthcast.llm.frames import stored
 
 _END_TOKEN = GOLDEN
-_BLOCKS_PER_SHARD = 512
 _TALLY_LIMIT = 1 << 21
 # The n-grams in one slice of the hash range, out of so many, tell how large the filter must be.
 _SIZING_SLICES = 256
@@ -84,13 +83,10 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     ).first()
     n_blocks = blocks_for((inserts or 0) + 16 * _SIZING_SLICES)
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _build_shard(batches, n_blocks)
-
     deal = partial(_tally_by_shard, order=order, n_blocks=n_blocks)
-    shards = texts.mapInArrow(deal, "shard long, keys array<long>, counts array<int>")
+    shards = texts.mapInArrow(deal, "shard long, places array<int>, counts array<int>")
     blocks = stored(
-        shards.groupBy("shard").applyInArrow(build, "block long, bits binary"), "filter"
+        shards.groupBy("shard").applyInArrow(_build_shard, "block long, bits binary"), "filter"
     )
     words = counts.where("is_word").drop("is_word")
     return NgramModel(order, n_tokens or 0, n_words, n_blocks, words, blocks)
@@ -125,29 +121,28 @@ def _tally_by_shard(
     """Partial counts as one row per run of blocks, which shuffles far cheaper than one per key."""
     for pooled in _pooled_keys(batches, order):
         for found in pooled:
-            keys, counts = np.unique(found, return_counts=True)
-            shards = block_of(keys, n_blocks) // _BLOCKS_PER_SHARD
-            bounds = np.append(np.flatnonzero(changes(shards)), len(keys))
+            distinct, counts = np.unique(addresses(found, n_blocks), return_counts=True)
+            shards, places, bounds = by_shard(distinct)
             yield pa.record_batch(
                 {
-                    "shard": shards[bounds[:-1]],
-                    "keys": as_lists(signed(keys), bounds),
+                    "shard": shards,
+                    "places": as_lists(places, bounds),
                     "counts": as_lists(counts.astype(np.int32), bounds),
                 }
             )
 
 
-def _build_shard(batches: Iterable[pa.RecordBatch], n_blocks: int) -> pa.RecordBatch:
+def _build_shard(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Sum one shard's partial counts as they stream in. The filter's size bounds its keys."""
-    keys, counts = np.empty(0, np.uint64), np.empty(0)
+    places, counts = np.empty(0, np.int32), np.empty(0)
     for batch in batches:
-        keys, slots = np.unique(
-            np.append(keys, unsigned(batch["keys"].flatten())), return_inverse=True
-        )
+        places, slots = np.unique(np.append(places, batch["places"].flatten()), return_inverse=True)
         counts = np.bincount(slots, np.append(counts, batch["counts"].flatten()))
-    blocks = block_of(keys, n_blocks)
-    opens = changes(blocks)
-    table = np.zeros((opens.sum(), BLOCK_WORDS), np.uint64)
-    insert(table, np.cumsum(opens) - 1, keys, quantise(counts))
-    bits = cut_bytes(table.reshape(-1), np.arange(len(table) + 1) * BLOCK_BYTES)
-    return pa.record_batch({"block": blocks[opens], "bits": bits.cast(pa.binary())})
+    table = np.zeros((SHARD_BLOCKS, BLOCK_WORDS), np.uint64)
+    insert(table, *in_shard(places), quantise(counts))
+    used = np.flatnonzero(table.any(axis=1))
+    bits = cut_bytes(table[used].reshape(-1), np.arange(len(used) + 1) * BLOCK_BYTES)
+    blocks = key[0].as_py() * SHARD_BLOCKS + used
+    yield pa.record_batch({"block": blocks, "bits": bits.cast(pa.binary())})

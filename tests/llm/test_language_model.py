@@ -80,10 +80,21 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model, no_b
     assert_rows(joined, score_documents(docs, model))
 
 
-def test_empty_tables(spark):
+def test_many_shards_bundles_and_a_crowd_of_copies_change_no_score(spark):
+    texts = [(number, prose(number, 20_000)) for number in range(12)]
+    large = train_ngram_model(documents(spark, texts), order=3)
+    assert large.n_blocks > 2 * bloom.SHARD_BLOCKS
+    docs = documents(spark, [*texts[:3], *SCORED, *[(None, FLUENT)] * 300])
+    exchanged = score_documents(docs, large, max_broadcast_bytes=0, bundle_bytes=20_000)
+    assert_rows(exchanged, score_documents(docs, large))
+
+
+@pytest.mark.parametrize("limits", [{}, {"max_broadcast_bytes": 0}])
+def test_empty_tables(spark, limits):
     untrained = train_ngram_model(documents(spark, []))
-    assert score_documents(documents(spark, []), untrained).collect() == []
-    assert_rows(score_documents(documents(spark, [(1, "a b")]), untrained), [(1, 3, 0, 0.0, 0.0)])
+    assert score_documents(documents(spark, []), untrained, **limits).collect() == []
+    scores = score_documents(documents(spark, [(1, "a b")]), untrained, **limits)
+    assert_rows(scores, [(1, 3, 0, 0.0, 0.0)])
 
 
 def test_the_query_on_the_samples(spark, corpus_dir):
