@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ from monthcast.sources.folders import work_folder
 WORD = r"[^\x20\x09-\x0D]+"
 # The lookups here are keyed by hashes, which Parquet cannot compress, so bytes also bound rows.
 LOOKUP_LIMIT_BYTES = 8 * 1024 * 1024
+# A sieve is a Bloom filter of at most this many 64-bit words, with three bits of one word per key.
+_SIEVE_WORDS = 1 << 20
+_SIEVE_BITS = 3
+# With so many keys to a word it passes a hundredth of the other rows, and with so many a half.
+_SPARSE_KEYS_PER_WORD, _FULL_KEYS_PER_WORD = 4, 32
 
 
 def whole_text() -> Column:
@@ -50,6 +56,40 @@ def spare_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def join_sparse(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], keep_unmatched: bool = False
+) -> DataFrame:
+    """Join wide rows to a stored table that most of them miss, moving as few as possible.
+
+    A small table is broadcast. Of a larger one only a sieve of bounded size is, and just the rows
+    that pass it are shuffled. A table with too many keys for a sieve is joined to all rows. The
+    result is always that of an inner join, or with ``keep_unmatched`` of a left join.
+    """
+    how = "left" if keep_unmatched else "inner"
+    if (small := lookup(table)) is not table:
+        return rows.join(small, list(keys), how)
+    n_keys = table.count()
+    hash_alike = rows.select(*keys).dtypes == table.select(*keys).dtypes
+    if n_keys > _FULL_KEYS_PER_WORD * _SIEVE_WORDS or not hash_alike:
+        return rows.join(table, list(keys), how)
+
+    n_words = min(_SIEVE_WORDS, n_keys // _SPARSE_KEYS_PER_WORD + 1)
+    word = F.pmod(F.xxhash64(*keys), F.lit(n_words))
+    one, draws = F.lit(1).cast("long"), (F.hash(F.lit(n), *keys) for n in range(_SIEVE_BITS))
+    mask = reduce(
+        lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, draw) for draw in draws)
+    )
+    number, bits = spare_name(rows, "sieve_word"), spare_name(rows, "sieve_bits")
+    sieve = stored(table.groupBy(word.alias(number)).agg(F.bit_or(mask).alias(bits)), "sieve")
+    sifted = rows.join(F.broadcast(sieve), word == F.col(number), "left")
+    passes = F.zeroifnull(bits).bitwiseAND(mask) == mask
+    joined = sifted.where(passes).drop(number, bits).join(table, list(keys), how)
+    if not keep_unmatched:
+        return joined
+    missed = sifted.where(~passes).drop(number, bits)
+    return joined.union(missed.join(table.limit(0), list(keys), how))
+
+
 def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add what was found in each text as the column ``name``; null where nothing was.
 
@@ -58,7 +98,8 @@ def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     docs = docs.drop(name)
     key = spare_name(docs, f"{name}_key")
     by_text = findings.select(F.col("text_key").alias(key), F.col("finding").alias(name))
-    return docs.join(lookup(by_text), text_key() == F.col(key), "left").drop(key)
+    keyed = docs.withColumn(key, text_key())
+    return join_sparse(keyed, by_text, [key], keep_unmatched=True).drop(key)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

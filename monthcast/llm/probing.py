@@ -25,7 +25,7 @@ from monthcast.llm.bloom import (
     in_shard,
     probe,
 )
-from monthcast.llm.frames import lookup, stored, text_key, whole_text
+from monthcast.llm.frames import join_sparse, stored, text_key, whole_text
 from monthcast.llm.ngram_counts import NgramModel, ngram_keys
 
 # From some texts' word keys, codes by order and bounds among the tokens, to columns of results.
@@ -92,10 +92,11 @@ def measure_by_exchange(
 def _without_crowds(docs: DataFrame, rows: DataFrame, limit: int) -> DataFrame:
     """The texts, with only one of any copies that weigh over the limit. No other is shuffled."""
     weights = rows.groupBy("text_key").agg((F.sum("size") - F.min("size")).alias("copied"))
-    crowded = lookup(stored(weights.where(F.col("copied") > limit).drop("copied"), "crowds"))
+    crowds = stored(weights.where(F.col("copied") > limit), "crowds")
     texts = docs.select(text_key().alias("text_key"), "text")
-    single = texts.join(crowded, "text_key", "left_semi").distinct()
-    return texts.join(crowded, "text_key", "left_anti").union(single)
+    marked = join_sparse(texts, crowds, ["text_key"], keep_unmatched=True)
+    single = marked.where(F.col("copied").isNotNull()).distinct()
+    return marked.where(F.col("copied").isNull()).union(single).drop("copied")
 
 
 def _replies(requests: DataFrame, model: NgramModel, n_bundles: int) -> DataFrame:

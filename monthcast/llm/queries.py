@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from monthcast.llm.chats import format_chats
 from monthcast.llm.decontamination import with_leaks
-from monthcast.llm.frames import lookup, stored, text_key, whole_text
+from monthcast.llm.frames import join_sparse, stored, text_key, whole_text
 from monthcast.llm.jaccard import Similarity, similarity_classes
 from monthcast.llm.language_model import score_documents
 from monthcast.llm.ngram_counts import train_ngram_model
@@ -137,7 +137,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = _in_fold(0, of=5)
     labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = train_toxicity(docs.join(lookup(stored(labels.distinct(), "labels")), "doc_id"))
+    model = train_toxicity(join_sparse(docs, stored(labels.distinct(), "labels"), ["doc_id"]))
     scored = with_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

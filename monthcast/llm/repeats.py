@@ -27,7 +27,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthcast.llm.batches import GOLDEN, changes, chunks, flat_bytes, signed
-from monthcast.llm.frames import let, lookup, stored, text_key, whole_text, with_finding
+from monthcast.llm.frames import (
+    join_sparse,
+    let,
+    lookup,
+    stored,
+    text_key,
+    whole_text,
+    with_finding,
+)
 from monthcast.llm.run_index import build_index, passage_bounds
 
 _WINDOWS_PER_PIECE = 1 << 15
@@ -101,7 +109,7 @@ def _shared_passages(passages: DataFrame, min_length: int, anchor_length: int) -
         .agg(F.min("first").alias("first"), F.max("stop").alias("stop"))
     )
     size = F.col("stop") - F.col("first") + (min_length - 1)
-    cut = passages.join(lookup(stored(stretches, "stretches")), origin).select(
+    cut = join_sparse(passages, stored(stretches, "stretches"), origin).select(
         "group",
         "text_key",
         (F.col("offset") + F.col("first")).alias("offset"),

@@ -31,7 +31,7 @@ from monthcast.llm.batches import (
     split_words,
     unsigned,
 )
-from monthcast.llm.frames import lookup, most_frequent, stored, text_key, whole_text
+from monthcast.llm.frames import join_sparse, lookup, most_frequent, stored, text_key, whole_text
 
 # A shingle's sort key, from the top: 4 bits of commonness, 6 of shortness and 54 of its hash.
 _COMMONNESS_SHIFT, _SHORTNESS_SHIFT, _HASH_SHIFT = np.uint64(60), np.uint64(54), np.uint64(10)
@@ -116,8 +116,7 @@ def candidate_groups(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
     )
     texts = docs.select(text_key().alias("text_key"), whole_text().alias("text"))
     members = (
-        texts.select("*", tag)
-        .join(lookup(stored(memberships, "memberships")), "tag")
+        join_sparse(texts.select("*", tag), stored(memberships, "memberships"), ["tag"])
         .dropDuplicates(["text_key"])
         .select("text_key", "text", F.octet_length("text").alias("size"), "groups")
     )
