@@ -2,16 +2,33 @@
 
 import os
 
+import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, edited, prose
-from tests.support import write_parquet
+from tests.llm.corpus import CLASHING, assert_extras_survive, documents, edited, prose
+from tests.support import assert_rows, write_parquet
 
 EXTRAS = ", ".join(f"`{name}` int" for name in CLASHING)
 DOCUMENTS = f"doc_id long, text string, lang string, n_chars long, {EXTRAS}"
 BENCHMARK = "item_id long, text string"
+ODD_ROWS = [
+    (1, None),
+    (2, ""),
+    *[(3, prose(3, 100))] * 2,
+    (4, prose(3, 100)),
+    (None, prose(5, 100)),
+    (6, f"{prose(6, 20_000)} {prose(99, 40)}"),
+]
+SURVIVORS = {
+    "quality_rules": [3, 3, 4, None, 6],
+    "near_duplicates": [1, 2, 3, None, 6],
+    "decontamination": [1, 2, 3, 3, 4, None],
+    "personal_data": [1, 2, 3, 3, 4, None, 6],
+    "piece_encoding": [1, 2, 3, 3, 4, None, 6],
+}
 
 
 def run_on(spark, folder, docs, items):
@@ -46,5 +63,19 @@ def test_each_stage_takes_effect(spark, tmp_path, surrogate_secret):
     assert rewritten.startswith(prose(40, 200)) and "@" in rewritten and "jo.doe" not in rewritten
 
 
+@pytest.mark.parametrize("name", SURVIVORS)
+def test_a_stage_alone_on_odd_rows(spark, tmp_path, surrogate_secret, no_broadcasts, name):
+    items = [(1, prose(99, 40)), (None, None)]
+    write_parquet(tmp_path / "benchmark.parquet", items, StructType.fromDDL(BENCHMARK))
+    docs = documents(spark, ODD_ROWS).withColumn("n_chars", F.lit(None).cast("long"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert_rows(result.select("doc_id"), zip(SURVIVORS[name]))
+    if name == "piece_encoding":
+        assert_extras_survive(result, replaced=["token_ids"])
+    else:
+        assert result.dtypes == docs.dtypes
+        assert_extras_survive(result)
+
+
 def test_empty_tables(spark, tmp_path, surrogate_secret):
     assert run_on(spark, tmp_path, [], []) == []
