@@ -2,6 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``docs``. ``sf_dir`` is the folder of the input tables.
+
+In every stage, texts are read whole however long they are, an empty table gives an empty one, and
+rows with a null id or null metadata are judged by their text like any other. Extra columns pass
+through, whatever their names, unless the last stage writes one of that name. Only ``deduplicate``
+tells repeated rows apart; the other stages treat them alike.
 """
 
 from __future__ import annotations
@@ -27,7 +32,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of copies, near copies and repeated rows."""
+    """Keep the least id of each group of copies, near copies and repeated rows.
+
+    Null ids come last, and the text's digest breaks ties. Null and empty texts all stay.
+    """
     return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8))
 
 
