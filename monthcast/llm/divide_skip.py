@@ -39,6 +39,12 @@ class InvertedLists:
         """The sets in order of how much of each is found in others."""
         return np.argsort(-self._shared / self._sizes, kind="stable")
 
+    def jaccard(self, first: int, second: int) -> float:
+        """The similarity of two of the sets."""
+        own, other = self._lists_of(first), self._lists_of(second)
+        shared = len(np.intersect1d(own, other, assume_unique=True))
+        return shared / (len(own) + len(other) - shared)
+
     def similar(self, query: int, threshold: Fraction, wanted: np.ndarray) -> Iterator[int]:
         """The ``wanted`` sets whose Jaccard similarity with set ``query`` reaches the threshold.
 
@@ -51,7 +57,7 @@ class InvertedLists:
         if not wanted.any():
             return
         overlap = int(needed[wanted].min())
-        lists = self._lists[self._bounds[query] : self._bounds[query + 1]]
+        lists = self._lists_of(query)
         lists = lists[np.argsort(-self._lengths[lists], kind="stable")][: self._shared[query]]
         n_long = min(overlap - 1, int(overlap / (_PROBE_COST * log2(self._lengths[lists[0]]) + 1)))
         long_lists = np.sort(lists[:n_long]) * len(self._sizes)
@@ -61,6 +67,9 @@ class InvertedLists:
             if found + np.count_nonzero(landed == probes) >= needed[member]:
                 yield member
 
+    def _lists_of(self, member: int) -> np.ndarray:
+        return self._lists[self._bounds[member] : self._bounds[member + 1]]
+
     def _merge_skip(
         self, lists: np.ndarray, occurrences: int, wanted: np.ndarray
     ) -> Iterator[tuple[int, int]]:

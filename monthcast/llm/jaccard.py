@@ -1,7 +1,7 @@
 """Exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Copies are joined once, as one text. Texts that may be similar are dealt into groups, and each
-bounded block of a group is searched with DivideSkip. No list of pairs is made: a block reports
+bounded block of a group is searched with DivideSkip. Classes need no list of pairs: a block reports
 one link per text, to the class it ends up in there.
 
 A group too large for a block is split, and its most central text joins every block. That connects
@@ -83,6 +83,33 @@ def similarity_classes(
     return result.select(*columns)
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different texts, and which rows have each text.
+
+    The links are ``left``, ``right`` and ``jaccard``, once each, with ``left`` the lesser. A text
+    is named by a struct of the least ``doc_id`` that has it and its digest, so it is told apart
+    where ids are null or shared. The second table has each row's ``doc_id`` and that name, as
+    ``representative``. Copies and repeated rows thus add rows to it, and no links. Null and empty
+    texts link with nothing, and other columns are ignored.
+    """
+    prefixes = set_prefixes(docs, similarity.width, similarity.ratio)
+    pairs = _all_against_all(candidate_groups(docs, prefixes), similarity).mapInArrow(
+        partial(_list_partners, similarity=similarity), "one binary, other binary, jaccard double"
+    )
+    name = F.struct(F.min("doc_id").alias("doc_id"), "text_key").alias("representative")
+    names = stored(prefixes.groupBy("text_key").agg(name), "representatives")
+    pairs, ends = stored(pairs, "pairs"), ("one", "other")
+    for end in ends:
+        named = pairs.join(lookup(names.withColumnRenamed("text_key", end)), end)
+        pairs = named.withColumn(end, F.col("representative")).drop("representative")
+    return (
+        pairs.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"), "jaccard"),
+        prefixes.join(lookup(names), "text_key").select("doc_id", "representative"),
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of ``similarity_classes``, with exactly the input columns.
 
@@ -157,22 +184,21 @@ def _link_counts(prefixes: DataFrame, texts: DataFrame, similarity: Similarity)
     """A stored table of ``text_key`` and ``n_links``, copies included."""
     copies = prefixes.where(F.col("n_shingles") > 0).groupBy("text_key").count()
     copies = stored(copies.where(F.col("count") > 1), "copies")
-    members = texts.join(lookup(copies), "text_key", "left").select(
-        "text_key",
-        "text",
-        "size",
-        F.coalesce("count", F.lit(1)).alias("copies"),
-        F.col("groups.group").alias("all_groups"),
-        F.explode("groups.group").alias("group"),
-    )
-    tiles = _tiles(members, members, similarity)
-    counts = _arranged(tiles, "text_key", "copies", "all_groups").mapInArrow(
+    texts = texts.join(lookup(copies), "text_key", "left").fillna({"count": 1})
+    counts = _all_against_all(texts, similarity, "count").mapInArrow(
         partial(_count_partners, similarity=similarity), "text_key binary, count long"
     )
     counts = counts.union(copies.withColumn("count", F.col("count") - 1))
     return stored(counts.groupBy("text_key").agg(F.sum("count").alias("n_links")), "link-counts")
 
 
+def _all_against_all(texts: DataFrame, similarity: Similarity, *carried: str) -> DataFrame:
+    """Tiles in which each text is searched for among all the texts of each of its groups."""
+    groups = F.col("groups.group")
+    members = texts.select("*", groups.alias("all_groups"), F.explode(groups).alias("group"))
+    return _arranged(_tiles(members, members, similarity), "text_key", "all_groups", *carried)
+
+
 def _blocks_needed(similarity: Similarity) -> Column:
     shares = F.greatest(F.sum("size") / similarity.block_bytes, F.count("*") / _TEXTS_PER_BLOCK)
     return F.least(F.ceil(shares), F.count("*"))
@@ -252,28 +278,45 @@ def _connect(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Itera
     return _batched(links())
 
 
+def _partners(
+    members: list[dict], index: InvertedLists, ratio: Fraction
+) -> Iterator[tuple[int, list[int]]]:
+    """Each query of a tile with the other texts it links to, in the least group they share."""
+    is_target = np.array([not member["is_query"] for member in members])
+    for number in np.flatnonzero(~is_target).tolist():
+        query = members[number]
+        lesser = {group for group in query["all_groups"] if group < query["group"]}
+        partners = [
+            at
+            for at in index.similar(number, ratio, is_target.copy())
+            if members[at]["text_key"] != query["text_key"]
+            and lesser.isdisjoint(members[at]["all_groups"])
+        ]
+        yield number, partners
+
+
 def _count_partners(
     batches: Iterable[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    """The rows each query links with in its tile. A pair counts in the least group it shares."""
+    return _batched(
+        {"text_key": members[query]["text_key"], "count": sum(members[at]["count"] for at in found)}
+        for members, index in _indexed_tiles(batches, similarity.width)
+        for query, found in _partners(members, index, similarity.ratio)
+    )
 
-    def counts() -> Iterator[dict]:
-        ratio = similarity.ratio
+
+def _list_partners(
+    batches: Iterable[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    def pairs() -> Iterator[dict]:
         for members, index in _indexed_tiles(batches, similarity.width):
-            is_target = np.array([not member["is_query"] for member in members])
-            for number in np.flatnonzero(~is_target).tolist():
-                query = members[number]
-                lesser = {group for group in query["all_groups"] if group < query["group"]}
-                partners = (members[at] for at in index.similar(number, ratio, is_target.copy()))
-                count = sum(
-                    partner["copies"]
-                    for partner in partners
-                    if partner["text_key"] != query["text_key"]
-                    and lesser.isdisjoint(partner["all_groups"])
-                )
-                yield {"text_key": query["text_key"], "count": count}
-
-    return _batched(counts())
+            for query, found in _partners(members, index, similarity.ratio):
+                for partner in found:
+                    one, other = members[query]["text_key"], members[partner]["text_key"]
+                    if one < other:
+                        yield {"one": one, "other": other, "jaccard": index.jaccard(query, partner)}
+
+    return _batched(pairs())
 
 
 def _batched(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:

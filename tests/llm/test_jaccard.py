@@ -1,6 +1,7 @@
 """The Jaccard join, its list merging and its components, against brute force."""
 
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 from hypothesis import given, settings
@@ -8,7 +9,12 @@ from hypothesis import strategies as st
 
 from monthcast.llm.components import connected_components
 from monthcast.llm.divide_skip import InvertedLists
-from monthcast.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
+from monthcast.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_classes,
+)
 from monthcast.llm.queries import near_duplicate_classes
 from monthcast.llm.queries_sql import NEAR_DUPLICATE_CLASSES
 from tests.llm.corpus import assert_extras_survive, documents, edited, lower_words, prose
@@ -34,13 +40,14 @@ ODD_ROWS = [
 ]
 
 
-def by_brute_force(rows, similarity):
-    def shingles(text):
-        words = lower_words(text)
-        starts = range(max(len(words) - similarity.width + 1, min(len(words), 1)))
-        return {tuple(words[at : at + similarity.width]) for at in starts}
+def shingles(text, width):
+    words = lower_words(text)
+    starts = range(max(len(words) - width + 1, min(len(words), 1)))
+    return {tuple(words[at : at + width]) for at in starts}
+
 
-    sets = [shingles(text) for _, text in rows]
+def by_brute_force(rows, similarity):
+    sets = [shingles(text, similarity.width) for _, text in rows]
     partners = [
         {
             n
@@ -102,6 +109,27 @@ def test_split_groups_lose_no_link(spark, no_broadcasts):
     assert_exact(spark, list(enumerate(texts)), Similarity(3, 0.8, block_bytes=3000))
 
 
+def test_each_link_between_different_texts_is_listed_once(spark):
+    near = [(20 + n, edited(prose(5, 120), range(n, 120, 30 + 4 * n), "x")) for n in range(20)]
+    rows, similarity = [*ODD_ROWS, *near, (50, near[-1][1])], Similarity(3, 0.8, block_bytes=3000)
+    links, membership = similar_pairs(documents(spark, rows), similarity)
+
+    def least_id(text):
+        ids = (n for n, own in rows if (own or "") == (text or "") and n is not None)
+        return min(ids, default=None)
+
+    sets = [(least_id(text), shingles(text, 3)) for text in {text for _, text in rows}]
+    expected = [
+        (*sorted([one, other]), len(a & b) / len(a | b))
+        for (one, a), (other, b) in combinations(sets, 2)
+        if a and len(a & b) >= similarity.ratio * len(a | b)
+    ]
+    assert 50 < len(expected) < 150, "about half of the near copies' pairs should link"
+    assert_rows(links.select("left.doc_id", "right.doc_id", "jaccard").collect(), expected)
+    named = membership.select("doc_id", "representative.doc_id").collect()
+    assert_rows(named, [(doc_id, least_id(text)) for doc_id, text in rows])
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, ODD_ROWS)
     kept = drop_near_duplicates(docs)
