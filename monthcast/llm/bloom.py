@@ -21,6 +21,17 @@ SHARD_BLOCKS = 1 << (32 - _FINGERPRINT_BITS)
 _BITS_PER_INSERT = 12
 _BITS_SET = 5
 _MAX_CODE = 63
+_PATTERN_BITS = 14
+
+
+def _draw_patterns() -> np.ndarray:
+    """Words with a few different bits set. Picking one costs less than drawing its bits."""
+    lots = mix(np.arange(64 << _PATTERN_BITS, dtype=np.uint64) + GOLDEN).reshape(-1, 64)
+    bits = lots.argpartition(_BITS_SET)[:, :_BITS_SET].astype(np.uint64)
+    return np.bitwise_or.reduce(np.uint64(1) << bits, axis=1)
+
+
+_PATTERNS = _draw_patterns()
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -74,19 +85,17 @@ def probe(table: np.ndarray, blocks: np.ndarray, keys: np.ndarray) -> np.ndarray
     """The keys' codes, from repeated membership tests in the given rows of a table of blocks."""
     codes, present = np.zeros(len(keys), np.int8), np.arange(len(keys))
     for level in range(1, _MAX_CODE + 1):
-        words, masks = _marks(blocks[present], keys[present], level)
-        present = present[table.reshape(-1)[words] & masks == masks]
-        if not len(present):
+        words, masks = _marks(blocks, keys, level)
+        found = np.flatnonzero(table.take(words) & masks == masks)
+        if not len(found):
             break
+        blocks, keys, present = blocks[found], keys[found], present[found]
         codes[present] = level
     return codes
 
 
 def _marks(blocks: np.ndarray, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """The word of the table, and the bits in it, that stand for each key at a level."""
-    drawn = mix((keys & _FINGERPRINT) + np.uint64(level * int(GOLDEN) % (1 << 64)))
-    choices = drawn.view(np.uint8).reshape(-1, 8) & 63
-    masks = np.zeros(len(keys), np.uint64)
-    for bit in range(_BITS_SET):
-        masks |= np.uint64(1) << choices[:, bit].astype(np.uint64)
-    return blocks * BLOCK_WORDS + choices[:, _BITS_SET], masks
+    drawn = mix((keys & _FINGERPRINT) + np.uint64(level * int(GOLDEN) % (1 << 64))).view(np.int64)
+    words = blocks * BLOCK_WORDS + (drawn >> _PATTERN_BITS & BLOCK_WORDS - 1)
+    return words, _PATTERNS[drawn & len(_PATTERNS) - 1]

@@ -16,7 +16,7 @@ from monthcast.llm.batches import as_lists, signed, unsigned
 from monthcast.llm.bloom import BLOCK_BYTES, expected_counts
 from monthcast.llm.frames import most_frequent, stored
 from monthcast.llm.ngram_counts import NgramModel
-from monthcast.llm.probing import measure_by_broadcast, measure_by_exchange
+from monthcast.llm.probing import Tokens, measure_by_broadcast, measure_by_exchange
 
 _SCORES = "n_tokens long, n_known long, log_counts double, score double, rare array<long>"
 
@@ -43,8 +43,9 @@ def score_documents(
     mass = model.n_tokens + model.n_words + 1
     common = docs.sparkSession.sparkContext.broadcast(_common_words(model, max_broadcast_words))
 
-    def score(tokens: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> dict:
-        counts = _counts_of(tokens, *common.value)
+    def score(tokens: Tokens) -> dict:
+        words, word_of, codes, bounds = tokens
+        counts = _counts_of(words, *common.value)[word_of]
         per_token = {
             "n_known": (counts > 0).astype(np.int64),
             "log_counts": np.log10(counts + 1),
@@ -54,7 +55,7 @@ def score_documents(
         return {
             "n_tokens": np.diff(bounds),
             **{name: np.add.reduceat(values, bounds[:-1]) for name, values in per_token.items()},
-            "rare": as_lists(signed(tokens[rare]), rare.searchsorted(bounds)),
+            "rare": as_lists(signed(words[word_of[rare]]), rare.searchsorted(bounds)),
         }
 
     if model.n_blocks * BLOCK_BYTES <= max_broadcast_bytes:
@@ -102,10 +103,9 @@ def _common_words(model: NgramModel, limit: int) -> tuple[np.ndarray, np.ndarray
     return keys[ascending], np.asarray(common["count"])[ascending]
 
 
-def _counts_of(tokens: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each token's count if it is among the ascending keys, and otherwise 0."""
+def _counts_of(words: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each word's count if it is among the ascending keys, and otherwise 0."""
     if not len(keys):
-        return np.zeros(len(tokens), np.int64)
-    words, word_of = np.unique(tokens, return_inverse=True)
+        return np.zeros(len(words), np.int64)
     slots = keys.searchsorted(words).clip(max=len(keys) - 1)
-    return np.where(keys[slots] == words, counts[slots], 0)[word_of]
+    return np.where(keys[slots] == words, counts[slots], 0)

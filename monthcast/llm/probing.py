@@ -9,9 +9,11 @@ nor ids have to travel, and a task that is run again asks exactly what it asked
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,25 @@ from monthcast.llm.bloom import (
 from monthcast.llm.frames import join_sparse, stored, text_key, whole_text
 from monthcast.llm.ngram_counts import NgramModel, ngram_keys
 
-# From some texts' word keys, codes by order and bounds among the tokens, to columns of results.
-Measure = Callable[[np.ndarray, np.ndarray, np.ndarray], dict]
-
 # The filter is fetched 16 MiB at a time, so that it is never in memory twice.
 _BLOCKS_PER_FETCH = 1 << 15
 # What a row weighs in a bundle besides its text.
 _ROW_BYTES = 32
 
 
+class Tokens(NamedTuple):
+    """Some texts' distinct words, each token's word and codes by order, and the texts' bounds."""
+
+    words: np.ndarray
+    word_of: np.ndarray
+    codes: np.ndarray
+    bounds: np.ndarray
+
+
+# Gives named columns with a value for each text.
+Measure = Callable[[Tokens], dict]
+
+
 def measure_by_broadcast(
     docs: DataFrame, model: NgramModel, measure: Measure, schema: str
 ) -> DataFrame:
@@ -50,7 +62,7 @@ def measure_by_broadcast(
             words, word_of = np.unique(keys[0], return_inverse=True)
             codes = [probe(bloom.value, block_of(k, n_blocks), k) for k in (words, *keys[1:])]
             codes[0] = codes[0][word_of]
-            measures = measure(keys[0], np.stack(codes), bounds)
+            measures = measure(Tokens(words, word_of, np.stack(codes), bounds))
             yield pa.record_batch({"doc_id": chunk["doc_id"], **measures})
 
     carried = docs.select("doc_id").schema.toDDL()
@@ -75,18 +87,19 @@ def measure_by_exchange(
         return pa.table({"bundle": sender, "shard": shards, "places": as_lists(places, bounds)})
 
     def apply(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        texts = texts.take(pc.index_in(texts["text_key"].unique(), texts["text_key"]))
         keys, bounds = ngram_keys(texts["text"].combine_chunks(), order)
         _, asked = np.unique(addresses(keys.ravel(), n_blocks), return_inverse=True)
         codes, _ = flat_bytes(replies.sort_by("shard")["codes"].combine_chunks())
-        measures = measure(keys[0], codes[asked].reshape(keys.shape), bounds)
+        words, word_of = np.unique(keys[0], return_inverse=True)
+        measures = measure(Tokens(words, word_of, codes[asked].reshape(keys.shape), bounds))
         return pa.table({"text_key": texts["text_key"], **measures})
 
     grouped = bundles.groupBy("bundle")
     requests = grouped.applyInArrow(ask, "bundle long, shard long, places array<int>")
     replies = _replies(requests, model, n_bundles).groupBy("bundle")
     measured = grouped.cogroup(replies).applyInArrow(apply, f"text_key binary, {schema}")
-    measured = stored(measured.dropDuplicates(["text_key"]), "text-measures")
-    return rows.join(measured, "text_key").drop("text_key", "size")
+    return rows.join(stored(measured, "text-measures"), "text_key").drop("text_key", "size")
 
 
 def _without_crowds(docs: DataFrame, rows: DataFrame, limit: int) -> DataFrame:
