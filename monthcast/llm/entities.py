@@ -34,10 +34,6 @@ GIVEN_NAMES = {
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
 # Endings that show the gender of Russian and Greek surnames.
 SURNAME_ENDINGS = "ов ова ев ева ин ина ский ская ος ου ης ας".split()
-# Words for a street that follow its name in English, and that precede it in Spanish and
-# Portuguese.
-STREETS_AFTER = "Street St Road Rd Avenue Ave Boulevard Blvd Lane".split()
-STREETS_BEFORE = "Calle Avenida Rua Travessa".split()
 
 
 class Kind(NamedTuple):
@@ -61,9 +57,6 @@ _PERSON = (
     rf"(?=\p{{Lu}}){_WORD_START}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?:{_ANY_GIVEN_NAME}) )"
     rf"{_NAME_WORD}(?: {_NAME_WORD})?"
 )
-_STREET_NAME = rf"{_NAME_WORD}(?: (?:d[aeo]s? )?{_NAME_WORD}){{0,2}}"
-_STREET_OPENING = rf"(?:{'|'.join(STREETS_BEFORE)}) (?:d[aeo]s? (?:la )?)?"
-_HEX = "[0-9a-fA-F]"
 
 _PATTERNED = (
     Kind(
@@ -73,19 +66,8 @@ _PATTERNED = (
         r"\.\p{L}{2,24}",
         LETTERS,
     ),
-    Kind("iban", "[A-Z]{2}", r"\d\d(?: ?[A-Z]{4})?(?: ?\d{4}){2,6}(?: ?\d{1,4})", "", DIGITS),
     Kind("card", "", r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5}", "", DIGITS),
     Kind("ip_address", r"(?<!\d\.)", rf"(?:{_OCTET}\.){{3}}{_OCTET}", r"(?!\.\d)", EXACT),
-    Kind(
-        "ipv6_address",
-        rf"(?:2{_HEX}{{3}}|(?i:fe80)):",
-        rf"(?=[\w:]{{0,35}}::|:|(?:\w{{1,4}}:){{6}})(?::?{_HEX}{{1,4}}:){{0,6}}:?{_HEX}{{1,4}}",
-        "",
-        LETTERS,
-    ),
-    Kind("mac_address", "", rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}", "", LETTERS),
-    Kind("street", "", rf"\d{{1,5}} {_STREET_NAME}", f" (?:{'|'.join(STREETS_AFTER)})", LETTERS),
-    Kind("street", _STREET_OPENING, rf"{_STREET_NAME},? \d{{1,5}}", "", LETTERS),
     Kind("national_id", "", r"\d{3}-\d{2}-\d{4}|\d{3}\.\d{3}\.\d{3}-\d{2}", "", DIGITS),
     Kind(
         "phone",

@@ -34,13 +34,13 @@ def given_name_swaps(key: str) -> dict[str, str]:
 
     So gender and script stay, no name stands for itself, and no two get the same stand-in.
     """
-
-    def lot(name: str) -> bytes:
-        return hmac.digest(key.encode(), name.encode(), "sha256")
-
     swaps = {}
     for names in GIVEN_NAMES.values():
-        ring = sorted(map(str.lower, names), key=lot)
+        ring = sorted(
+            map(str.lower, names), key=lambda name: hmac.digest(
+                key.encode(), name.encode(), "sha256"
+            )
+        )
         swaps.update(zip(ring, ring[1:] + ring[:1]))
     return swaps
 
@@ -56,13 +56,11 @@ def propose(kind: Column, value: Column, key: str, attempt: int) -> Column:
         address = F.concat(_address(value, seed, attempt), F.right(scrambled, F.lit(extra)))
         return (
             F.when(kind == "card", let(card, _with_check_digit))
-            .when(kind == "iban", _with_check_pair(scrambled, like=value))
             .when(kind == "ip_address", address)
             .otherwise(scrambled)
         )
 
-    is_hexadecimal = kind.isin("ipv6_address", "mac_address") | value.rlike("^[0-9a-fA-F]{12,}$")
-    return let(_scramble(pattern, seed, is_hexadecimal), by_kind)
+    return let(_scramble(pattern, seed), by_kind)
 
 
 def write_like(mention: Column, surrogate: Column) -> Column:
@@ -88,8 +86,9 @@ def _draw(seed: Column, index: Column) -> Column:
     return F.conv(F.left(digest, F.lit(7)), 16, 10).cast("int")
 
 
-def _scramble(value: Column, seed: Column, is_hexadecimal: Column) -> Column:
-    """Each character replaced by one of its class. A hexadecimal string stays one."""
+def _scramble(value: Column, seed: Column) -> Column:
+    """Each character replaced by one of its class. Long hexadecimal strings stay hexadecimal."""
+    is_hexadecimal = value.rlike("^[0-9a-fA-F]{12,}$")
 
     def replaced(character: Column, index: Column) -> Column:
         alphabet = F.coalesce(
@@ -127,19 +126,3 @@ def _with_check_digit(digits: Column) -> Column:
     terms = F.transform(F.split(F.reverse(digits), ""), term)
     total = F.aggregate(terms, F.lit(0), lambda so_far, value: so_far + value)
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
-
-
-def _with_check_pair(digits: Column, like: Column) -> Column:
-    """An IBAN's digits, the first two set so that they leave the original's remainder modulo 97.
-
-    The letters stay where they are, so the stand-in is valid whenever the original is.
-    """
-
-    def remainder(number: Column) -> Column:
-        account = F.split(F.substring(number, 3, F.length(number)), "").cast("array<int>")
-        folded = F.aggregate(account, F.lit(0), lambda so_far, digit: (10 * so_far + digit) % 97)
-        # The country's four digits and the two check digits are moved behind the account.
-        return folded * 1_000_000
-
-    check = F.left(like, F.lit(2)).cast("int") + remainder(like) - remainder(digits)
-    return F.overlay(digits, F.format_string("%02d", F.pmod(check - 2, F.lit(97)) + 2), 1)
