@@ -96,7 +96,10 @@ def chunks(
 
 
 class Words(NamedTuple):
-    """The words of several texts. Those of text ``i`` are ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The words of several texts. Those of text ``i`` are ``bounds[i]`` to ``bounds[i + 1]``.
+
+    ``data`` holds the texts end to end, each after one blank.
+    """
 
     data: bytes
     starts: np.ndarray
@@ -127,12 +130,12 @@ def _block_hashes(octets: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
     return mix((octets << beyond) + left * GOLDEN)
 
 
-def split_words(texts: pa.Array, separators: bytes = BLANKS) -> Words:
-    """Split texts at the separator bytes and lower-case A to Z. A null text has no words."""
+def split_words(texts: pa.Array, separators: bytes = BLANKS, keep_case: bool = False) -> Words:
+    """Split texts at the separator bytes, by default lower-casing A to Z. Null has no words."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     nothing, blank = pa.scalar(b"", texts.type), pa.scalar(b" ", texts.type)
     spaced, text_bounds = flat_bytes(pc.binary_join_element_wise(nothing, texts, blank))
-    data = spaced.tobytes().lower() + b" " * 8
+    data = (spaced.tobytes() if keep_case else spaced.tobytes().lower()) + b" " * 8
     in_word = np.frombuffer(data.translate(bytes(b not in separators for b in range(256))), bool)
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts = edges[::2].copy()

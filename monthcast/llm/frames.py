@@ -102,6 +102,14 @@ def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return join_sparse(keyed, by_text, [key], keep_unmatched=True).drop(key)
 
 
+def with_fields(
+    rows: DataFrame, value: Column, fields: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    """Add or replace the columns that ``fields`` makes of ``value``, which is evaluated once."""
+    name = spare_name(rows, "value")
+    return rows.withColumn(name, value).withColumns(fields(F.col(name))).drop(name)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Inside a lambda it would be redone for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -13,8 +13,11 @@ from monthcast.llm.decontamination import with_leaks
 from monthcast.llm.frames import join_sparse, stored, text_key, whole_text
 from monthcast.llm.jaccard import Similarity, similarity_classes
 from monthcast.llm.language_model import score_documents
+from monthcast.llm.line_blocks import extract_main_text
 from monthcast.llm.ngram_counts import train_ngram_model
+from monthcast.llm.periodic_runs import collapse_runs
 from monthcast.llm.pieces import Vocabulary, encode_texts, load_vocabulary
+from monthcast.llm.prefix_trie import build_trie, ending_digests
 from monthcast.llm.quality import judge_quality
 from monthcast.llm.repeats import remove_repeats
 from monthcast.llm.sharding import assign_shards, text_size
@@ -158,6 +161,48 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    texts = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def shared_prefix_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' trie, named by its least member and its depth."""
+    trie = build_trie(turns, conv_ids)
+    return trie.nodes.join(ending_digests(trie.ends), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's most repeated run, with digests of all its runs and of the words kept."""
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    )
+    spaced = F.trim(F.regexp_replace("collapsed", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        return F.when(run.length * best.period > best.length * run.period, run).otherwise(best)
+
+    searched = collapse_runs(docs.select("doc_id", "text"), min_repeats=4, min_words=6)
+    return searched.withColumn("top", F.aggregate("runs", F.get("runs", 0), more_repeated)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(spaced, 256).alias("collapsed_sha256"),
+    )
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     """Whether the checksum of the id leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(remainder)
