@@ -7,14 +7,19 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from monthcast.cli.options import Commands
-from monthcast.jobs import loads
+from monthcast.jobs import loads, projections
 from monthcast.jobs.daily import Stage, run_daily_outlook
-from monthcast.jobs.models import refresh_municipal_forecasts
-from monthcast.jobs.projections import backfill_run_dates, bridge_run_dates, project_as_of
-from monthcast.jobs.statement import load_archived_statements, run_statement_report
+from monthcast.jobs.intake import take_in_facts
+from monthcast.jobs.model_refresh import refresh_municipal_forecasts
+from monthcast.jobs.statement import (
+    load_archived_statements,
+    load_statement_file,
+    run_statement_report,
+)
 from monthcast.jobs.study import run_model_study
 from monthcast.operators.smoothing import Search
 from monthcast.plans.dashboard import dashboard_feed
+from monthcast.plans.sales import municipal_sales
 from monthcast.queries.catalog import run_query
 from monthcast.queries.settings import Settings
 from monthcast.sources.folders import dated
@@ -32,6 +37,7 @@ commands = Commands("--input", "--output")
     "--train-on-proforma",
     "--last-stage",
     "--resume",
+    "--incremental",
 )
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Run the daily job, from raw facts to the published outlook report."""
@@ -45,6 +51,7 @@ def daily(spark: SparkSession, args: Namespace) -> None:
         train_on_proforma=args.train_on_proforma,
         last_stage=Stage(args.last_stage),
         resume=args.resume,
+        incremental=args.incremental,
     )
 
 
@@ -52,47 +59,70 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 def project(spark: SparkSession, args: Namespace) -> None:
     """Project the month with every segment aligned on the day before the run date."""
     inputs, path = Inputs(spark, args.input), f"{args.output}/projections"
-    project_as_of(inputs, path, args.run_date, args.history_start, Search(args.method))
+    projections.project_as_of(inputs, path, args.run_date, args.history_start, Search(args.method))
 
 
 @commands.add("--run-dates", "--history-start", "--method")
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Redo the projection for past run dates, with only the facts known then."""
     inputs, path = Inputs(spark, args.input), f"{args.output}/backfill"
-    backfill_run_dates(inputs, path, *args.run_dates, args.history_start, Search(args.method))
+    method = Search(args.method)
+    projections.backfill_run_dates(inputs, path, *args.run_dates, args.history_start, method)
 
 
 @commands.add("--run-dates", "--history-start", "--method")
 def bridge(spark: SparkSession, args: Namespace) -> None:
     """Explain how each segment's outlook moved between two run dates of one month."""
     inputs, path = Inputs(spark, args.input), f"{args.output}/bridge"
-    bridge_run_dates(inputs, path, *args.run_dates, args.history_start, Search(args.method))
+    method = Search(args.method)
+    projections.bridge_run_dates(inputs, path, *args.run_dates, args.history_start, method)
 
 
-@commands.add("--run-date", "--history-start", "--method", "--horizon")
+@commands.add("--run-date", "--history-start", "--method", "--horizon", "--incremental")
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Fit and save a model per municipality and product, and store its forecast."""
-    _refresh_forecasts(spark, args, refit_all=True)
+    _refresh_forecasts(spark, args, afresh=True)
 
 
-@commands.add("--run-date", "--history-start", "--method", "--horizon")
+@commands.add("--run-date", "--history-start", "--method", "--horizon", "--incremental")
 def advance(spark: SparkSession, args: Namespace) -> None:
     """Run the saved models over the days closed since, refitting only those that need it."""
-    _refresh_forecasts(spark, args, refit_all=False)
+    _refresh_forecasts(spark, args, afresh=False)
 
 
-def _refresh_forecasts(spark: SparkSession, args: Namespace, refit_all: bool) -> None:
-    facts, method = Inputs(spark, args.input).sales_fact, Search(args.method)
+def _refresh_forecasts(spark: SparkSession, args: Namespace, afresh: bool) -> None:
     refresh_municipal_forecasts(
-        facts, args.output, args.history_start, args.run_date, method, args.horizon, refit_all
+        Inputs(spark, args.input),
+        args.output,
+        args.history_start,
+        args.run_date,
+        Search(args.method),
+        args.horizon,
+        afresh=afresh,
+        incremental=args.incremental,
     )
 
 
-@commands.add("--deliveries")
+@commands.add("--run-date", "--history-start", "--method")
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Forecast municipalities, products and the company so that every total adds up."""
+    sales = municipal_sales(Inputs(spark, args.input).sales_fact, args.history_start)
+    folder = dated(f"{args.output}/hierarchy", args.run_date)
+    projections.store_coherent_forecast(sales, folder, args.run_date, Search(args.method))
+
+
+@commands.add("--deliveries", "--piece-bytes")
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Load deliveries of closed statements, CSV files of any layout, into one typed table."""
     folders = {n: f"{args.input}/{name}" for n, name in enumerate(args.deliveries, start=1)}
-    load_archived_statements(spark, folders, Inputs(spark, args.output).path("gross_statement"))
+    path = Inputs(spark, args.output).path("gross_statement")
+    load_archived_statements(spark, folders, path, args.piece_bytes)
+
+
+@commands.add("--piece-bytes")
+def load_statement(spark: SparkSession, args: Namespace) -> None:
+    """Load the one large CSV file --input in parallel, with each record's place in the file."""
+    load_statement_file(spark, args.input, f"{args.output}/statement_records", args.piece_bytes)
 
 
 @commands.add("--run-date")
@@ -122,6 +152,19 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     loads.ingest_facts(Inputs(spark, args.input).sales_fact, f"{args.output}/ingested")
 
 
+@commands.add("--landing")
+def intake(spark: SparkSession, args: Namespace) -> None:
+    """Add the fact files that are new in --landing to the stored training base."""
+    inputs = Inputs(spark, args.input)
+    take_in_facts(args.landing, inputs.channel_map, inputs.region_map, f"{args.output}/intake")
+
+
+@commands.add()
+def repeats(spark: SparkSession, args: Namespace) -> None:
+    """Store the facts that came more than once, and what they add to each branch's month."""
+    loads.audit_repeated_facts(Inputs(spark, args.input).sales_fact, f"{args.output}/repeats")
+
+
 @commands.add("--batch-id")
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Add a batch of new facts to the stored daily totals per municipality."""

@@ -17,6 +17,7 @@ from monthcast.operators.smoothing import Search
 from monthcast.periods import checked_month
 from monthcast.queries.catalog import QUERIES
 from monthcast.schemas import INPUTS
+from monthcast.sources.csv_pieces import PIECE_BYTES
 
 Job = Callable[[SparkSession, Namespace], None]
 
@@ -35,6 +36,8 @@ OPTIONS = {
     "--output": {"help": "folder to write under"},
     "--name": {"choices": list(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
     "--deliveries": {"nargs": "+", "metavar": "NAME", "help": "files or folders under --input"},
+    "--incremental": {**_SWITCH, "help": "read only the fact files that no earlier run has read"},
+    "--piece-bytes": {"type": int, "default": PIECE_BYTES, "help": "most bytes of CSV per task"},
     # Periods
     "--run-date": {**_DAY, "default": date.today(), "help": "today unless given"},
     "--run-dates": {**_DAY, "nargs": 2, "help": "first and last run date"},

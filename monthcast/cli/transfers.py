@@ -7,7 +7,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from monthcast.cli.options import Commands
-from monthcast.jobs.daily import stored_table
+from monthcast.jobs.daily import released_outlook
 from monthcast.jobs.exports import publish_deflators, publish_projection
 from monthcast.jobs.loads import extract_input
 from monthcast.queries.common import segment_sales
@@ -26,8 +26,8 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add("--input", "--table")
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Refill a database table with the projection that the daily job left in --input."""
-    projection = stored_table(spark, args.input, "projection")
+    """Refill a database table with the projection that the daily job last released in --input."""
+    projection = released_outlook(spark, args.input).table("projection")
     publish_projection(projection, Database(args.url, args.jdbc_options), args.table)
 
 

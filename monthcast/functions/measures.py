@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What rounding may leave of quantities that cancel out.
+_NEGLIGIBLE = 1e-6
+
 
 def or_zero(quantity: Column | str) -> Column:
     """Count a missing quantity as 0."""
@@ -21,6 +24,11 @@ def array_total(quantities: Column | str) -> Column:
     return F.aggregate(quantities, F.lit(0.0), lambda so_far, quantity: so_far + quantity)
 
 
+def ratio_unless_zero(part: Column, whole: Column) -> Column:
+    """A share of a sum of signed quantities, null if that sum is 0 but for rounding."""
+    return F.when(F.abs(whole) > _NEGLIGIBLE, part / whole)
+
+
 def indicator_sum(indicator: str) -> Column:
     """Sum ``qty`` of one indicator, with every other row adding 0."""
     return F.sum(F.when(F.col("indicator") == indicator, F.col("qty")).otherwise(0.0))

@@ -1,4 +1,4 @@
-"""Category names and localized numbers."""
+"""Category names, localized numbers and the fields of semicolon-separated records."""
 
 from __future__ import annotations
 
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # An optional minus, digits, and optionally a comma with more digits.
 DECIMAL_COMMA_NUMBER = "-?[0-9]+(?:,[0-9]+)?"
 
+# A field is wholly quoted or holds no quote. The quantifiers are possessive, because backtracking
+# would overflow the stack on very long lines.
+CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
+
 
 def clean_category(text: Column | str) -> Column:
     """Upper-case and drop trailing spaces, which is how the source systems compare names.
@@ -29,3 +33,15 @@ def parse_decimal_comma(text: Column, exponent: bool = False) -> Column:
     """
     number = DECIMAL_COMMA_NUMBER + "(?:[eE][-+]?[0-9]+)?" * exponent
     return F.when(text.rlike(rf"\A{number}\z"), cast_decimal_comma(text))
+
+
+def csv_fields(record: Column) -> Column:
+    """A record's fields as written, up to the first one with a misplaced quote."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(rf"\G({CSV_FIELD});"))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ";"))
+
+
+def unquoted(field: Column) -> Column:
+    """A well-formed field's text, or null if it is empty."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -1,7 +1,8 @@
 """The daily job: from raw facts to a published outlook for the month's sales and net sales.
 
 Each stage replaces its output, and forecasts are only appended to a projection that the same run
-has just refilled. A run that stops at any point is therefore repaired by starting it again.
+has just refilled. A run that stops at any point is therefore repaired by starting it again. Others
+read the projection and the report from ``released_outlook``, which no run ever leaves half-written.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from monthcast import schemas
 from monthcast.codes import NET_SALES
-from monthcast.functions.dates import month_partition
+from monthcast.jobs.intake import SEGMENT_SALES, take_in_facts
+from monthcast.jobs.legacy import sync_legacy_outlook
 from monthcast.operators import smoothing
 from monthcast.operators.pivots import grand_total
 from monthcast.operators.smoothing import Search, Weights
@@ -25,12 +27,13 @@ from monthcast.periods import RunCalendar, month_of
 from monthcast.plans import outlook, projection
 from monthcast.plans.deflators import DEFLATOR_KEYS, weekly_deflators
 from monthcast.plans.sales import SEGMENT_DAY, month_actuals, segment_sales, training_base
-from monthcast.sources.actions import cached, run_together
+from monthcast.sources.actions import run_together
 from monthcast.sources.delimited import append_csv, export_csv
 from monthcast.sources.folders import dated, is_complete
 from monthcast.sources.inputs import Inputs
-from monthcast.sources.reports import Report, Sheet, publish_report
-from monthcast.sources.tables import append_rows, read_table, reload_partitions, replace_table
+from monthcast.sources.releases import Release
+from monthcast.sources.reports import Sheet, open_report, publish_report
+from monthcast.sources.tables import append_rows, read_table, replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -45,13 +48,15 @@ class Stage(Enum):
     LEGACY_SYNC = "legacy_sync"
 
 
-def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables that the latest run left in the job's output folder."""
-    return read_table(spark, _table_path(folder, name), schemas.DAILY_JOB_TABLES[name])
+def report_path(folder: str) -> str:
+    return f"{folder}/reports/outlook"
 
 
-def _table_path(folder: str, name: str) -> str:
-    return f"{folder}/tables/{name}"
+def released_outlook(spark: SparkSession, folder: str, run_date: date | None = None) -> Release:
+    """The projection and report of one finished run, by default for the latest run date."""
+    if (release := open_report(spark, report_path(folder), run_date)) is None:
+        raise FileNotFoundError(f"no such outlook has been released under {folder}")
+    return release
 
 
 @dataclass(frozen=True)
@@ -67,13 +72,13 @@ class DailyRun:
     run_date: date
 
     def path(self, table: str) -> str:
-        return _table_path(self.folder, table)
+        return f"{self.folder}/tables/{table}"
 
     def export_path(self, table: str) -> str:
         return dated(f"{self.folder}/exports/{table}", self.run_date)
 
     def table(self, name: str) -> DataFrame:
-        return stored_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.path(name), schemas.DAILY_JOB_TABLES[name])
 
     def store_rollup(self, sales: DataFrame, reuse: bool = False) -> DataFrame:
         """Store the run date's rollup, so that the other steps share one scan of the facts.
@@ -102,6 +107,11 @@ class DailyRun:
         """Replace the daily history that the forecasts train on."""
         return replace_table(training_base(sales), self.path("training_base"))
 
+    def summarise_branches(self, branch_outlook: DataFrame) -> DataFrame:
+        """Replace the summary of the month's branch outlooks that the report shows."""
+        summary = outlook.branch_summary(branch_outlook, month_of(self.run_date))
+        return replace_table(summary, self.path("branch_summary"))
+
     def fit_segments(
         self,
         history: DataFrame,
@@ -141,37 +151,27 @@ class DailyRun:
         final_qty = F.coalesce("actual_qty", "forecast_qty").alias("final_qty")
         return self.table("net_outlook").select(*SEGMENT_DAY, "is_forecast", final_qty)
 
-    def publish_report(self, branch_outlook: DataFrame, daily_outlook: DataFrame) -> Report:
-        """Publish the branch and the daily outlook, each as details and as a pivot."""
-        month = month_of(self.run_date)
-        with cached(outlook.branch_summary(branch_outlook, month)) as branches:
-            sheets = {
-                "branch_data": Sheet(branches, F.col("qty")),
-                "branch_pivot": Sheet(outlook.branch_pivot(branches), grand_total()),
-                "daily_data": Sheet(daily_outlook, F.col("final_qty")),
-                "daily_pivot": Sheet(outlook.daily_pivot(daily_outlook, month), grand_total()),
-            }
-            return publish_report(sheets, f"{self.folder}/reports/outlook", self.run_date)
-
-    def sync_legacy_outlook(self, branch_outlook: DataFrame, daily_outlook: DataFrame) -> DataFrame:
-        """Restate the open month of the legacy table to agree with the published outlook.
-
-        The first sync fills the table with every month's newest branch figures. Later ones
-        rewrite only their own month, so closed months keep what was last published for them.
-        A month for which this run published nothing, as on every first, stays as it is too.
-        """
-        path, month = self.path("legacy_outlook"), month_of(self.run_date)
-        folder = month_partition(F.col("year_month"))
-        current = outlook.legacy_outlook(branch_outlook)
-        every_month = current.withColumn("month", folder).hint("rebalance", "month")
-        if not is_complete(self.spark, path):
-            replace_table(every_month, path, partition_by=["month"])
-        if not outlook.covers_open_month(daily_outlook, self.run_date):
-            return read_table(self.spark, path, every_month.schema).drop("month")
-        published_at = datetime.combine(self.run_date, time.min)
-        restated = outlook.align_legacy_month(current, daily_outlook, month, published_at)
-        stored = reload_partitions(restated.withColumn("month", folder), path, "month", [month])
-        return stored.drop("month")
+    def publish_report(
+        self, branches: DataFrame, daily_outlook: DataFrame, projected: DataFrame | None = None
+    ) -> Release:
+        """Release the ``outlook_sheets`` of the run date together."""
+        sheets = outlook_sheets(branches, daily_outlook, month_of(self.run_date), projected)
+        return publish_report(sheets, report_path(self.folder), self.run_date)
+
+
+def outlook_sheets(
+    branches: DataFrame, daily_outlook: DataFrame, month: str, projected: DataFrame | None = None
+) -> dict[str, Sheet]:
+    """A branch summary and a daily outlook, their pivots, and the projection behind them."""
+    sheets = {
+        "branch_data": Sheet(branches, F.col("qty")),
+        "branch_pivot": Sheet(outlook.branch_pivot(branches), grand_total()),
+        "daily_data": Sheet(daily_outlook, F.col("final_qty")),
+        "daily_pivot": Sheet(outlook.daily_pivot(daily_outlook, month), grand_total()),
+    }
+    if projected is not None:
+        sheets["projection"] = Sheet(projected, F.coalesce("actual_qty", "forecast_qty"))
+    return sheets
 
 
 def run_daily_outlook(
@@ -184,21 +184,33 @@ def run_daily_outlook(
     train_on_proforma: bool = False,
     last_stage: Stage = Stage.LEGACY_SYNC,
     resume: bool = False,
+    incremental: bool = False,
 ) -> DailyRun:
     """Run the daily job up to and including ``last_stage``. A failed stage raises its error.
 
     Forecasts train on the history rebuilt from the facts, or with ``train_on_proforma`` on the
     supplied adjusted one. Every input is checked before anything is written. With ``resume``, a
     restart continues from the facts as the stopped run saw them, and does not scan them again.
+    With ``incremental``, the facts are a folder whose files stay, and only new ones are read.
     """
     inputs = Inputs(spark, input_folder)
-    rollup = segment_sales(inputs.sales_fact, inputs.channel_map, inputs.region_map)
-    grid, branches = inputs.segment_grid, inputs.branch_outlook
+    grid, branch_outlook = inputs.segment_grid, inputs.branch_outlook
+    lookups = inputs.channel_map, inputs.region_map
     proforma = inputs.proforma_base if train_on_proforma else None
+    legacy = inputs.legacy_outlook if last_stage is Stage.LEGACY_SYNC else None
 
     run = DailyRun(spark, output_folder, run_date)
     logger.info("daily outlook of %s: rollup", run_date)
-    sales = run.store_rollup(rollup, resume)
+    if incremental:
+        totals = take_in_facts(inputs.path("sales_fact"), *lookups, f"{output_folder}/intake")
+        rollup = totals.table(SEGMENT_SALES).select("year_month", *SEGMENT_DAY, "qty")
+    else:
+        rollup = segment_sales(inputs.sales_fact, *lookups)
+    sales, branches = run_together(
+        spark,
+        lambda: run.store_rollup(rollup, resume),
+        lambda: run.summarise_branches(branch_outlook),
+    )
 
     def train() -> None:
         rebuilt = run.rebuild_training_base(sales)
@@ -216,8 +228,12 @@ def run_daily_outlook(
         Stage.BASE_TABLES: base_tables,
         Stage.FORECASTS: lambda: run.append_forecasts(run.table("segment_models"), grid),
         Stage.NET_OUTLOOK: lambda: run.store_net_outlook(sales),
-        Stage.REPORT: lambda: run.publish_report(branches, run.daily_outlook()),
-        Stage.LEGACY_SYNC: lambda: run.sync_legacy_outlook(branches, run.daily_outlook()),
+        Stage.REPORT: lambda: run.publish_report(
+            branches, run.daily_outlook(), run.table("projection")
+        ),
+        Stage.LEGACY_SYNC: lambda: sync_legacy_outlook(
+            legacy, branch_outlook, run.daily_outlook(), run.path("legacy_outlook"), run_date
+        ),
     }
     for stage, execute in stages.items():
         logger.info("daily outlook of %s: %s", run_date, stage.value)

@@ -1,8 +1,8 @@
-"""Keeping the older system's table of month-end figures per municipality in line."""
+"""Keeping the older system's month-end figures in line, per branch and per municipality."""
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,23 @@ from monthcast.functions.rules import booked_in
 from monthcast.functions.text import clean_category
 from monthcast.operators.cleaning import clean_categories
 from monthcast.periods import month_of
-from monthcast.plans.outlook import align_legacy_month, covers_open_month
+from monthcast.plans import outlook
 from monthcast.sources.tables import replace_table, unsorted_writes
 
 
+def sync_legacy_outlook(
+    legacy: DataFrame, branches: DataFrame, daily_outlook: DataFrame, path: str, run_date: date
+) -> DataFrame:
+    """Store each branch's newest figures, with the open month adding up to the daily outlook.
+
+    If nothing was published for that month, as on every first, its figures stay as they are.
+    """
+    figures = outlook.legacy_figures(legacy, branches)
+    if outlook.covers_open_month(daily_outlook, run_date):
+        figures = outlook.share_out_month(figures, daily_outlook, month_of(run_date))
+    return replace_table(figures, path)
+
+
 def restate_legacy_table(
     legacy: DataFrame, daily_outlook: DataFrame, path: str, run_date: date
 ) -> DataFrame:
@@ -26,15 +39,11 @@ def restate_legacy_table(
     closed months. So does the open month if nothing was published for it.
     """
     month = month_of(run_date)
-    if covers_open_month(daily_outlook, run_date):
+    if outlook.covers_open_month(daily_outlook, run_date):
         covered = booked_in(month) & clean_category("indicator").isin(SALES, NET_SALES)
-        restated = align_legacy_month(
-            clean_categories(legacy.where(covered)),
-            daily_outlook,
-            month,
-            datetime.combine(run_date, time.min),
-            places=("territory", "municipality"),
-        )
+        places = ("territory", "municipality")
+        open_rows = clean_categories(legacy.where(covered))
+        restated = outlook.align_legacy_month(open_rows, daily_outlook, month, places)
         legacy = legacy.where(~covered.eqNullSafe(True)).union(restated.select(*legacy.columns))
     by_month = legacy.withColumn("month", month_partition(F.col("year_month")))
     with unsorted_writes(legacy.sparkSession):

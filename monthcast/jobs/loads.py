@@ -18,10 +18,12 @@ from monthcast.operators.cleaning import (
     with_sale_date,
 )
 from monthcast.periods import checked_month
+from monthcast.plans import audits
 from monthcast.plans.outlook import REVISION_KEYS, revisions
 from monthcast.schemas import ACCEPTED, INGESTED_FACT, INPUTS, SALES_FACT
 from monthcast.sources.database import Database, ReadSplit
-from monthcast.sources.inputs import Inputs, require_columns
+from monthcast.sources.declared import require_columns
+from monthcast.sources.inputs import Inputs
 from monthcast.sources.merges import accumulate, upsert
 from monthcast.sources.tables import reload_partitions, replace_table, unsorted_writes
 
@@ -46,9 +48,9 @@ def extract_input(
 def ingest_facts(facts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Replace the typed fact table and its quarantine in one pass, and return both.
 
-    Usable facts are dated, cleaned and stored by booking month. ``Inputs`` reads them in place of
-    raw ones, and filters on names and dates then reach the files. The others are stored unchanged,
-    under the first fault found as ``verdict``: ``bad_date``, ``bad_month`` or ``no_qty``. Facts
+    Usable facts are dated, cleaned and stored by booking month, so that filters on names and dates
+    reach their files. The others are stored unchanged, under the first fault found as ``verdict``:
+    ``bad_date``, ``bad_month`` or ``no_qty``. ``Inputs`` reads both in place of raw facts. Facts
     arrive roughly in month order, so they are written without a shuffle or a sort.
     """
     verdict = (
@@ -88,6 +90,12 @@ def ingest_summary(stored: DataFrame, quarantine: DataFrame) -> DataFrame:
     )
 
 
+def audit_repeated_facts(facts: DataFrame, folder: str) -> DataFrame:
+    """Store the ``repeated_facts`` and their ``inflation`` of each branch; return the latter."""
+    repeated = replace_table(audits.repeated_facts(facts), f"{folder}/repeated_facts")
+    return replace_table(audits.repeat_inflation(facts, repeated), f"{folder}/inflation")
+
+
 def build_territory_days(facts: DataFrame, path: str) -> DataFrame:
     """Replace the whole table of daily totals per territory, which is kept by booking month."""
     days = _territory_days(facts).hint("rebalance", "month")

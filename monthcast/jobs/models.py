@@ -1,33 +1,22 @@
-"""Saved smoothing models: advanced day by day without the facts, or refreshed from them."""
+"""Saved smoothing models that are scored and advanced day by day, without the facts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from monthcast.codes import MUNICIPAL_SERIES
-from monthcast.functions.rules import filled
 from monthcast.operators import smoothing
-from monthcast.operators.joins import join_null_safe, newest_per_key
+from monthcast.operators.joins import newest_per_key
 from monthcast.operators.series import pack_series
-from monthcast.operators.smoothing import Search, Weights
-from monthcast.periods import RunCalendar
-from monthcast.plans.sales import municipal_sales
 from monthcast.schemas import MODEL, MODEL_STEP
-from monthcast.sources.actions import cached
-from monthcast.sources.editions import current_edition, publish_edition
 from monthcast.sources.folders import exists
-from monthcast.sources.tables import append_rows, empty_table, read_table, replace_table
+from monthcast.sources.tables import append_rows, read_table, replace_table
 
-ADDED, KEPT, REFITTED, ADVANCED = "added", "kept", "refitted", "advanced"
-
-_REFRESH = (StructField("action", StringType()), StructField("n_facts", LongType()))
 _ORIGIN = "origin"
 _FITTED, _ADVANCED = "fitted", "advanced"
 
@@ -92,81 +81,3 @@ class ModelStore:
     def _schema(self) -> StructType:
         *keys, origin = (StructField(name, StringType()) for name in (*self.keys, _ORIGIN))
         return StructType([*keys, *MODEL, *MODEL_STEP, origin])
-
-
-def refresh_models(
-    rows: DataFrame,
-    keys: Sequence[str],
-    path: str,
-    method: Weights | Search,
-    through: date | None = None,
-    refit_all: bool = False,
-) -> DataFrame:
-    """Bring a published table of models in line with all dated ``rows`` so far, and return it.
-
-    A model records how many facts it has seen, which shows late ones whenever they were loaded. Its
-    ``action`` is ``added`` for a new series, ``kept`` if nothing is new, ``refitted`` after a late
-    fact or if it was too short, and otherwise ``advanced``: run over the new days with its weights.
-    ``through`` aligns all series on one last day. A refresh that keeps everything writes nothing.
-    """
-    spark, columns = rows.sparkSession, [*keys, "action", "n_facts", *MODEL.names]
-    stored = None if refit_all else current_edition(spark, path)
-    if stored is None:
-        stored = empty_table(spark, StructType([*rows.select(*keys).schema, *MODEL, *_REFRESH]))
-    days = (
-        rows.where(filled("sale_date") if through is None else F.col("sale_date") <= through)
-        .groupBy(*keys, "sale_date")
-        .agg(F.sum("qty").alias("qty"), F.count("*").alias("n_facts"))
-    )
-    series = Window.partitionBy(*keys)
-    in_model = F.when(F.col("sale_date") <= F.col("last_date"), F.col("n_facts")).otherwise(0)
-    counted = join_null_safe(days, stored.select(*keys, "last_date"), keys, "left").withColumns(
-        {"n_now": F.sum("n_facts").over(series), "n_in_model": F.sum(in_model).over(series)}
-    )
-    last_day = None if through is None else F.lit(through)
-    packed = pack_series(counted, keys, last_day, keep=["n_now", "n_in_model"])
-    paired = join_null_safe(stored, packed.withColumnRenamed("first_date", "since"), keys, "full")
-
-    history_stands = F.col("n_in_model") == F.col("n_facts")
-    n_new_days = F.size("values") - F.col("n_obs")
-    action = (
-        F.when(F.col("status").isNull(), ADDED)
-        .when(F.col("values").isNull() | (history_stands & (n_new_days == 0)), KEPT)
-        .when(history_stands & (n_new_days > 0) & (F.col("status") == smoothing.FITTED), ADVANCED)
-        .otherwise(REFITTED)
-    )
-    changes = {"action": action, "n_facts": F.coalesce("n_now", "n_facts")}
-    with cached(paired.withColumns(changes)) as judged:
-
-        def having(*actions: str) -> DataFrame:
-            return judged.where(F.col("action").isin(*actions))
-
-        if not refit_all and having(ADDED, REFITTED, ADVANCED).isEmpty():
-            return stored.withColumn("action", F.lit(KEPT)).select(*columns)
-        afresh = having(ADDED, REFITTED).select(
-            *keys, "action", "n_facts", F.col("since").alias("first_date"), "values"
-        )
-        new_days = F.slice("values", F.col("n_obs") + 1, n_new_days)
-        parts = (
-            having(KEPT),
-            smoothing.extend_models(having(ADVANCED), new_days),
-            smoothing.fit_models(afresh, method),
-        )
-        return publish_edition(reduce(DataFrame.union, (x.select(*columns) for x in parts)), path)
-
-
-def refresh_municipal_forecasts(
-    facts: DataFrame,
-    folder: str,
-    history_start: date,
-    run_date: date,
-    method: Weights | Search,
-    horizon: int,
-    refit_all: bool = False,
-) -> DataFrame:
-    """Bring ``models`` up to the last closed day, and replace ``forecasts`` with theirs."""
-    sales, closed = municipal_sales(facts, history_start), RunCalendar(run_date).last_closed_day
-    models = refresh_models(sales, MUNICIPAL_SERIES, f"{folder}/models", method, closed, refit_all)
-    days = smoothing.forecast(models, horizon)
-    forecasts = days.select(*MUNICIPAL_SERIES, "sale_date", "horizon", "forecast_qty")
-    return replace_table(forecasts, f"{folder}/forecasts")

@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.codes import SALES, SEGMENT
+from monthcast.codes import MUNICIPAL_SERIES, SALES, SEGMENT
 from monthcast.functions.rules import booked_in, has_indicator
 from monthcast.operators.cleaning import sum_by_sale_date
+from monthcast.operators.reconciliation import reconcile_forecasts
 from monthcast.operators.smoothing import Search, Weights
 from monthcast.periods import RunCalendar, days_between, month_of
 from monthcast.plans.changes import outlook_bridge
+from monthcast.plans.hierarchy import base_forecasts
 from monthcast.plans.projection import aligned_projection, replay_run_dates
 from monthcast.plans.sales import SEGMENT_DAY, owned_acquisitions, segment_sales
 from monthcast.sources.actions import cached
@@ -90,3 +92,11 @@ def backfill_run_dates(
     runs = replay_run_dates(owned, inputs.segment_grid, first_run, last_run, history_start, method)
     stored = reload_partitions(runs, path, "run_date", days_between(first_run, last_run))
     return stored.where(F.col("run_date").between(first_run, last_run)).select(*runs.columns)
+
+
+def store_coherent_forecast(
+    sales: DataFrame, folder: str, run_date: date, method: Weights | Search = Search.GRID
+) -> DataFrame:
+    """Store the rest of the month at every level: as ``base`` forecasts, and made to add up."""
+    base = replace_table(base_forecasts(sales, run_date, method), f"{folder}/base")
+    return replace_table(reconcile_forecasts(base, *MUNICIPAL_SERIES), f"{folder}/coherent")

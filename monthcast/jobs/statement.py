@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,11 @@ from pyspark.sql import functions as F
 from monthcast.operators.pivots import grand_total
 from monthcast.operators.statement_lines import accepted_records, judge_lines, rejected_lines
 from monthcast.plans.statement import installation_pivot, migration_summary, report_cells
-from monthcast.schemas import GROSS_STATEMENT
+from monthcast.schemas import DATED_STATEMENT, GROSS_STATEMENT
 from monthcast.sources.actions import run_together
-from monthcast.sources.delimited import read_localized_csv
+from monthcast.sources.csv_pieces import PIECE_BYTES
 from monthcast.sources.folders import dated
+from monthcast.sources.localized import read_traced_csv
 from monthcast.sources.reports import Sheet, publish_report
 from monthcast.sources.tables import overwrite_partitions, replace_table, unsorted_writes
 
@@ -28,19 +28,27 @@ def archive_copies(lines: DataFrame, path: str) -> DataFrame:
 
 
 def load_archived_statements(
-    spark: SparkSession, deliveries: Mapping[int, str], path: str
+    spark: SparkSession, deliveries: Mapping[int, str], path: str, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """Replace the typed table of closed statements with numbered deliveries of CSV files.
 
-    The files may differ in layout. Every header is checked before anything is written.
+    The files may differ in layout. Every record is checked before the table is touched.
     """
+    records = read_traced_csv(spark, list(deliveries.values()), GROSS_STATEMENT, piece_bytes)
+    delivery = F.get(F.lit(list(deliveries)), "source").alias("delivery")
+    return replace_table(records.select(delivery, "record.*"), path)
 
-    def read(number: int) -> DataFrame:
-        records = read_localized_csv(spark, deliveries[number], GROSS_STATEMENT)
-        return records.select(F.lit(number).alias("delivery"), "*")
 
-    delivered = run_together(spark, *(partial(read, number) for number in deliveries))
-    return replace_table(reduce(DataFrame.union, delivered), path)
+def load_statement_file(
+    spark: SparkSession, file: str, path: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Replace a typed table with the dated records of one CSV file, read by many tasks.
+
+    ``record_no`` and ``start_line`` lead from any row back to its place in the file. A file with
+    any fault leaves the table as it was.
+    """
+    records = read_traced_csv(spark, [file], DATED_STATEMENT, piece_bytes)
+    return replace_table(records.select("record_no", "start_line", "record.*"), path)
 
 
 def store_records(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -67,5 +75,5 @@ def run_statement_report(lines: DataFrame, folder: str, run_date: date) -> DataF
         "installations": Sheet(installations.table, grand_total()),
         "migrations": Sheet(migration_summary(records), grand_total("projected")),
     }
-    tables = publish_report(sheets, f"{folder}/reports/statement", run_date).tables
-    return report_cells(replace(installations, table=tables["installations"]), tables["migrations"])
+    stored = publish_report(sheets, f"{folder}/reports/statement", run_date).table
+    return report_cells(replace(installations, table=stored("installations")), stored("migrations"))

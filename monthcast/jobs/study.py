@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from monthcast.operators.profiling import column_profile
+from monthcast.operators.profiling import profile_counts, profile_of_counts
 from monthcast.operators.segments import slice_history
 from monthcast.operators.series import pack_series
 from monthcast.plans.sales import study_extract
@@ -18,18 +20,18 @@ from monthcast.sources.tables import replace_table
 def run_model_study(
     facts: DataFrame, folder: str, first_month: str, last_month: str, indicator: str, cutoff: date
 ) -> DataFrame:
-    """Store ``extract``, ``profile``, ``components`` and ``layers``, and return the layers."""
-    keys = ["indicator"]
-    extract = replace_table(study_extract(facts, first_month, last_month), f"{folder}/extract")
-    profile, totals = column_profile(extract), slice_history(extract, indicator=indicator)
-
-    def store_layers() -> DataFrame:
-        components = replace_table(study_components(totals, keys), f"{folder}/components")
-        charted = components.drop(*(f"residual_{period}" for period in PERIODS))
-        layers = study_layers(charted, pack_series(components, keys), keys, cutoff)
-        return replace_table(layers.drop(*keys), f"{folder}/layers")
-
-    layers, _ = run_together(
-        facts.sparkSession, store_layers, lambda: replace_table(profile, f"{folder}/profile")
-    )
-    return layers
+    """Store the extract's ``profile``, the ``components`` and the ``layers``; return the layers.
+
+    The extract itself is not kept. One grouping of it gives both its counts and the daily totals.
+    """
+    keys, extract = ["indicator"], study_extract(facts, first_month, last_month)
+    measures = F.sum("qty").alias("qty"), *profile_counts(extract)
+    days = replace_table(extract.groupBy(*keys, "sale_date").agg(*measures), f"{folder}/days")
+    profile = profile_of_counts(days, extract.dtypes)
+    totals = slice_history(days.select(*keys, "sale_date", "qty"), indicator=indicator)
+    components = study_components(totals, keys)
+    charted = components.drop(*(f"residual_{period}" for period in PERIODS))
+    layers = study_layers(charted, pack_series(totals, keys), keys, cutoff).drop(*keys)
+    tables = {"layers": layers, "components": components, "profile": profile}
+    writes = (partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return run_together(facts.sparkSession, *writes)[0]

@@ -6,13 +6,16 @@ here NumPy scores candidates, for a whole Arrow batch of series at a time.
 
 The model is linear. Running a series from some start state gives the same errors as running its
 *deviations* from that state's line and season from a zero state, so the search works on those.
-Days run along the first axis, and a state is ``[level, trend, *season]``.
+Days run along the first axis, and a state is ``[level, trend, *season]``. A series with years of
+zeros is searched by itself, with the leaps of ``recurrence``.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import starmap
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from monthcast.operators.recurrence import Stretch, one_step_errors, run_stretches, stretches_of
 from monthcast.schemas import FIT
 
 # Tasks carry this module's functions with them, so executors need not have the package.
@@ -52,6 +56,11 @@ _STEP_SIZES = np.array([0.08, 0.03, 0.01, 0.003, 0.001, 0.01])
 _TIE = 1e-9
 _LEAST_GAIN = 1e-7
 _DAYS_PER_BLOCK = 200_000
+# Leaping over this many days saves more than sharing a block with other series does.
+WORTHWHILE_LEAP_DAYS = 2000
+
+# For some series and a row of weights for each: the least errors, and the starts that reach them.
+_BestStarts = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def estimate(values: Column, start: Column, refine: bool) -> Column:
@@ -72,8 +81,16 @@ def estimate_batch(series: pa.Array, starts: pa.Array, refine: bool) -> pa.Array
     """Work through a batch in blocks of similar length, so that padding stays small."""
     all_lengths = series.value_lengths().to_numpy(zero_copy_only=False)
     usable = np.flatnonzero(starts.is_valid().to_numpy(zero_copy_only=False))
-    waiting = usable[np.argsort(-all_lengths[usable], kind="stable")]
     fits = [None] * len(series)
+    for row in usable[all_lengths[usable] >= WORTHWHILE_LEAP_DAYS]:
+        start = np.array(starts[row].as_py())
+        stretches = stretches_of(np.asarray(series[row].values), period=len(start) - 2)
+        if all_lengths[row] - sum(len(x.values) for x in stretches) >= WORTHWHILE_LEAP_DAYS:
+            with np.errstate(over="ignore", invalid="ignore"):
+                fits[row] = _fit_in_leaps(stretches, start, refine)
+
+    usable = usable[np.array([fits[row] is None for row in usable], bool)]
+    waiting = usable[np.argsort(-all_lengths[usable], kind="stable")]
     while waiting.size:
         n_days = all_lengths[waiting[0]]
         rows, waiting = np.split(waiting, [max(1, _DAYS_PER_BLOCK // n_days)])
@@ -98,21 +115,54 @@ def _search(
     weights = _best_on_grid(deviations, lengths, period)
     if not refine:
         return weights, start
-    weights, shift = _refine(deviations, lengths, weights, period)
+
+    def best_starts(owners: np.ndarray, tried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = deviations[: lengths[owners[0]], owners]
+        return _best_start(_moments(own, lengths[owners], tried, period))
+
+    weights, shift = _refine(best_starts, weights, _DAYS_PER_BLOCK // len(deviations))
     return weights, start + shift
 
 
+def _fit_in_leaps(stretches: Sequence[Stretch], start: np.ndarray, refine: bool) -> dict:
+    """The same search and fit for one series that is mostly zeros."""
+    sse = run_stretches(stretches, GRID, start[:, None])[0].reshape(1, -1)
+    choices = [(_first_of_the_best(sse), start)]
+    if refine:
+        # The runs of ``_moments``: one unit too little in each season and in the trend, then none.
+        probes = -np.eye(len(start))[:, [*range(2, len(start)), 1, 0]]
+        probes[:, -1] = 0
+        weights, starts = _refine(
+            lambda _, tried: _best_start(run_stretches(stretches, tried, probes)[0]),
+            choices[0][0],
+            len(GRID),
+        )
+        choices.append((weights, starts[0]))
+
+    def fit(weights: np.ndarray, first: np.ndarray) -> dict:
+        sse, states = run_stretches(stretches, weights, first[:, None])
+        return _named_fit(weights[0], first, states.ravel(), len(stretches[-1].values), sse.item())
+
+    return min(starmap(fit, choices), key=itemgetter("sse"))
+
+
 def _run_to_the_end(
     observed: np.ndarray, lengths: np.ndarray, weights: np.ndarray, start: np.ndarray
 ) -> Iterator[tuple[int, dict]]:
     """Run the chosen models, and yield each series' position and fit once its last day is in."""
     state, sse = start.T.copy(), np.zeros(len(lengths))
-    for n_days, error in enumerate(_errors(observed, weights, state), start=1):
+    for n_days, error in enumerate(one_step_errors(observed, weights, state), start=1):
         sse += error * error
         for column in np.flatnonzero(lengths == n_days):
-            fit = dict(zip(("alpha", "beta", "gamma"), weights[column]))
-            fit["start"] = _named_state(start[column], n_days=0, sse=0.0)
-            yield column, fit | _named_state(state[:, column], n_days, sse[column])
+            final = state[:, column]
+            yield column, _named_fit(weights[column], start[column], final, n_days, sse[column])
+
+
+def _named_fit(
+    weights: np.ndarray, start: np.ndarray, final: np.ndarray, n_days: int, sse: float
+) -> dict:
+    fit = dict(zip(("alpha", "beta", "gamma"), weights), start=_named_state(start, 0, sse=0.0))
+    return fit | _named_state(final, n_days, sse)
 
 
 def _named_state(state: np.ndarray, n_days: int, sse: float) -> dict:
@@ -122,46 +172,35 @@ def _named_state(state: np.ndarray, n_days: int, sse: float) -> dict:
     return {"level": level, "trend": trend, "season": season[turn:] + season[:turn], "sse": sse}
 
 
-def _errors(observed: np.ndarray, weights: np.ndarray, state: np.ndarray) -> Iterator[np.ndarray]:
-    """Yield each day's one-step errors, updating ``state``; weights run along the last axis."""
-    level, trend, *season = state
-    alpha, beta, gamma = np.ascontiguousarray(weights.T)
-    trend_gain = alpha * beta
-    for day, value in enumerate(observed):
-        seasonal = season[day % len(season)]
-        level += trend
-        error = value - (level + seasonal)
-        level += alpha * error
-        trend += trend_gain * error
-        seasonal += gamma * error
-        yield error
-
-
 def _best_on_grid(deviations: np.ndarray, lengths: np.ndarray, period: int) -> np.ndarray:
-    """For series in order of falling length, the first grid point that ties with the best."""
+    """The best grid point for each of some series in order of falling length."""
     sse = np.zeros((len(lengths), len(GRID)))
     state = np.zeros((period + 2, *sse.shape))
-    for day, error in enumerate(_errors(deviations[:, :, None], GRID, state)):
+    for day, error in enumerate(one_step_errors(deviations[:, :, None], GRID, state)):
         n_running = np.count_nonzero(lengths > day)
         sse[:n_running] += np.square(error[:n_running])
+    return _first_of_the_best(sse)
+
+
+def _first_of_the_best(sse: np.ndarray) -> np.ndarray:
     least = np.fmin.reduce(sse, axis=1, keepdims=True)
     return GRID[np.argmax(sse - least <= _TIE * (1 + least), axis=1)]
 
 
-def _best_start(
+def _moments(
     deviations: np.ndarray, lengths: np.ndarray, weights: np.ndarray, period: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The least squared error for given weights, and the shift of the start that reaches it.
+) -> np.ndarray:
+    """The sums of products of the errors that each season, the trend and the series cause.
 
-    Errors are linear in the start state, so this is a regression on the errors that each of its
-    elements causes. One extra run yields them all: the effect of a later season is that of the
-    first one delayed, that of the level is their sum, and that of the trend its running sum.
+    One extra run yields all the effects: that of a later season is that of the first one delayed,
+    that of the level is their sum, and that of the trend its running sum.
     """
     n_days, n_series = deviations.shape
     observed, state = np.zeros((n_days, 2, n_series)), np.zeros((period + 2, 2, n_series))
     observed[:, 0] = deviations
     observed[::period, 1] = 1
-    errors, effect = np.array(list(_errors(observed, weights, state))).transpose(1, 2, 0).copy()
+    by_day = np.array(list(one_step_errors(observed, weights, state)))
+    errors, effect = by_day.transpose(1, 2, 0).copy()
 
     design = np.zeros((n_series, period + 2, n_days))
     for phase in range(period):
@@ -170,7 +209,15 @@ def _best_start(
     design[:, -1] = errors
     for columns, length in zip(design, lengths):
         columns[:, length:] = 0
-    moments = design @ design.transpose(0, 2, 1)
+    return design @ design.transpose(0, 2, 1)
+
+
+def _best_start(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least squared error, and the shift of the start that reaches it.
+
+    Errors are linear in the start state, so this is a regression on the effects of its elements.
+    """
+    period = moments.shape[1] - 2
     diverged = ~np.isfinite(moments).all(axis=(1, 2))
     moments[diverged] = np.eye(period + 2)
 
@@ -185,34 +232,31 @@ def _best_start(
 
 
 def _refine(
-    deviations: np.ndarray, lengths: np.ndarray, weights: np.ndarray, period: int
+    best_starts: _BestStarts, weights: np.ndarray, at_a_time: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Improve on the given weights by compass search (Kolda, Lewis and Torczon, 2003).
 
     Only moves that lower the error are taken, so no series ends up worse than on the grid.
     """
-    weights = weights.copy()
-    sse, shift = _best_start(deviations, lengths, weights, period)
-    block = max(len(_DIRECTIONS), _DAYS_PER_BLOCK // len(deviations))
+    weights, everyone = weights.copy(), np.arange(len(weights))
+    sse, shift = best_starts(everyone, weights)
+    block = max(len(_DIRECTIONS), at_a_time)
 
     def move_to_best(rows: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Give each series its best candidate if that is better; return those that stayed."""
         scores = np.full(candidates.shape[:2], np.inf)
-        shifts = np.zeros((*scores.shape, period + 2))
+        shifts = np.zeros((*scores.shape, shift.shape[1]))
         untried = np.argwhere(_is_new(candidates, weights[rows]))
         for first in range(0, len(untried), block):
             pairs = tuple(untried[first : first + block].T)
-            owners = rows[pairs[0]]
-            scores[pairs], shifts[pairs] = _best_start(
-                deviations[: lengths[owners[0]], owners], lengths[owners], candidates[pairs], period
-            )
+            scores[pairs], shifts[pairs] = best_starts(rows[pairs[0]], candidates[pairs])
         gains = scores.min(axis=1) < sse[rows] * (1 - _LEAST_GAIN)
         best, moved = (gains, scores[gains].argmin(axis=1)), rows[gains]
         weights[moved], sse[moved], shift[moved] = candidates[best], scores[best], shifts[best]
         return rows[~gains]
 
-    move_to_best(np.arange(len(lengths)), np.broadcast_to(_SEEDS, (len(lengths), *_SEEDS.shape)))
-    stage = np.zeros(len(lengths), dtype=int)
+    move_to_best(everyone, np.broadcast_to(_SEEDS, (len(weights), *_SEEDS.shape)))
+    stage = np.zeros(len(weights), dtype=int)
     while (searching := np.flatnonzero(stage < len(_STEP_SIZES))).size:
         steps = _STEP_SIZES[stage[searching], None, None] * _DIRECTIONS
         stage[move_to_best(searching, _within_bounds(weights[searching, None] + steps))] += 1

@@ -15,17 +15,31 @@ _SKETCH_BITS = 14
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column, with its position, its type and its numbers of rows and nulls."""
+    return profile_of_counts(rows.agg(*profile_counts(rows)), rows.dtypes)
+
+
+def profile_counts(rows: DataFrame) -> tuple[Column, Column]:
+    """The aggregates behind a profile, to be taken along in a grouping that is needed anyway."""
+    filled = (F.count(exact_column(name)) for name in rows.columns)
+    return F.count("*").alias("n_rows"), F.array(*filled).alias("n_filled")
+
+
+def profile_of_counts(groups: DataFrame, dtypes: Sequence[tuple[str, str]]) -> DataFrame:
+    """The ``column_profile`` of a table with these columns, from its groups' ``profile_counts``."""
+    n_rows = F.zeroifnull(F.sum("n_rows"))
+    filled = [F.zeroifnull(F.sum(F.col("n_filled")[place])) for place in range(len(dtypes))]
     entries = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
+            F.lit(place + 1).alias("ordinal"),
             F.lit(data_type).alias("data_type"),
-            *_null_counts(exact_column(name)),
-            F.count(exact_column(name)).alias("n_filled"),
+            n_rows.alias("n_rows"),
+            (n_rows - filled[place]).alias("n_null"),
+            filled[place].alias("n_filled"),
         )
-        for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
+        for place, (name, data_type) in enumerate(dtypes)
     )
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline_outer("entries"))
+    return groups.agg(F.array(*entries).alias("entries")).select(F.inline_outer("entries"))
 
 
 def approximate_profile(rows: DataFrame, by: Sequence[str]) -> DataFrame:

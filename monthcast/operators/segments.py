@@ -74,7 +74,11 @@ def all_slices(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     A row with a null key counts only in the slices that leave that key open.
     """
     finest = history.groupBy("sale_date", *keys).agg(total("qty").alias("qty"))
+    return with_open_keys(finest, keys).groupBy(*keys, "sale_date").agg(total("qty").alias("qty"))
+
+
+def with_open_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once for every slice that it counts in: with any choice of its keys set to null."""
     for key in keys:
-        chosen_or_open = F.array_distinct(F.array(F.col(key), F.lit(None)))
-        finest = finest.withColumn(key, F.explode(chosen_or_open))
-    return finest.groupBy(*keys, "sale_date").agg(total("qty").alias("qty"))
+        rows = rows.withColumn(key, F.explode(F.array_distinct(F.array(F.col(key), F.lit(None)))))
+    return rows

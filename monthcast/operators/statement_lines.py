@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.functions.columns import evaluated_once
-from monthcast.functions.text import DECIMAL_COMMA_NUMBER, cast_decimal_comma
+from monthcast.functions.text import (
+    CSV_FIELD,
+    DECIMAL_COMMA_NUMBER,
+    cast_decimal_comma,
+    csv_fields,
+    unquoted,
+)
 from monthcast.schemas import STATEMENT_LINES, STATEMENT_RECORD
 
 ACCEPTED = "accepted"
@@ -22,12 +28,9 @@ BAD_NUMBER = "bad_number"
 
 AMOUNTS = ("produced", "projected")
 
-# A field is wholly quoted or holds no quote. The quantifiers are possessive, because backtracking
-# would overflow the stack on very long lines.
-_TEXT = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^";]*+)'
 _AMOUNT = f'(?:{DECIMAL_COMMA_NUMBER}|"{DECIMAL_COMMA_NUMBER}"|""|)'
-_WELL_SHAPED = rf"\A{_TEXT};{_TEXT};{_TEXT};{_TEXT};{_TEXT}\z"
-_ACCEPTABLE = rf"\A{_TEXT};{_TEXT};{_TEXT};{_AMOUNT};{_AMOUNT}\z"
+_WELL_SHAPED = rf"\A{CSV_FIELD};{CSV_FIELD};{CSV_FIELD};{CSV_FIELD};{CSV_FIELD}\z"
+_ACCEPTABLE = rf"\A{CSV_FIELD};{CSV_FIELD};{CSV_FIELD};{_AMOUNT};{_AMOUNT}\z"
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -43,11 +46,10 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(text.rlike(_WELL_SHAPED), BAD_NUMBER)
         .otherwise(BAD_SHAPE)
     )
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(f"({_TEXT});"))
-    fields = F.when(text.contains('"'), quoted_fields).otherwise(F.split(text, ";"))
+    fields = csv_fields(text)
 
     def typed(index: int, name: str) -> Column:
-        value = _unquote(f"fields[{index}]")
+        value = unquoted(F.col("fields")[index])
         return (cast_decimal_comma(value) if name in AMOUNTS else value).alias(name)
 
     return (
@@ -57,14 +59,6 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _unquote(field: str) -> Column:
-    """A well-formed field's text, or null if it is empty."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                           WHEN startswith({field}, '"') THEN {inner}
-                           ELSE {field} END""")
-
-
 def is_rejected() -> Column:
     return F.col("verdict").isin(BAD_SHAPE, BAD_NUMBER)
 

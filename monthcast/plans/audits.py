@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from monthcast.codes import SALES, SEGMENT
 from monthcast.functions.dates import month_key, week_of_month, weekday_number
-from monthcast.functions.measures import or_zero, total
+from monthcast.functions.measures import or_zero, ratio_unless_zero, total
 from monthcast.functions.rules import filled, has_indicator
 from monthcast.functions.text import clean_category
-from monthcast.operators.cleaning import with_sale_date
+from monthcast.operators.cleaning import clean_categories, with_sale_date
 from monthcast.operators.joins import overlay
 from monthcast.plans.sales import history_since
+from monthcast.schemas import SALES_FACT
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
@@ -100,3 +101,32 @@ def day_size_quantiles(series: DataFrame, percentiles: Sequence[int] = (50, 90,
         F.max("qty").alias("max_qty"),
         *(estimates[index].alias(f"p{percent}") for index, percent in enumerate(percentiles)),
     )
+
+
+def repeated_facts(facts: DataFrame) -> DataFrame:
+    """Each fact that came more than once, equal in every column as written, with ``n_copies``."""
+    counted = facts.groupBy(*SALES_FACT.names).agg(F.count("*").alias("n_copies"))
+    return counted.where(F.col("n_copies") > 1)
+
+
+def repeat_inflation(facts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """How much the surplus copies of ``repeated_facts`` add to each branch's monthly figures.
+
+    ``inflation`` is their quantity over that of all facts counted once, and null if that is 0.
+    """
+    keys, n_surplus = ("year_month", "indicator", "product", "territory"), F.col("n_copies") - 1
+    spellings = facts.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.sum("qty").alias("qty"))
+    copies = repeated.select(*keys, "n_copies", (n_surplus * F.col("qty")).alias("surplus_qty"))
+    genuine = F.col("qty") - F.col("surplus_qty")
+    return (
+        clean_categories(spellings.unionByName(copies, allowMissingColumns=True))
+        .groupBy(*keys)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.zeroifnull(F.sum(n_surplus)).alias("n_surplus"),
+            F.coalesce(F.max("n_copies"), F.lit(1)).alias("max_copies"),
+            total("qty").alias("qty"),
+            total("surplus_qty").alias("surplus_qty"),
+        )
+        .withColumn("inflation", ratio_unless_zero(F.col("surplus_qty"), genuine))
+    )

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthcast.codes import GROSS, NET_SALES, SALES
 from monthcast.functions.dates import month_key
-from monthcast.functions.measures import or_zero, total
+from monthcast.functions.measures import or_zero, ratio_unless_zero, total
 from monthcast.functions.rules import (
     booked_in,
     counts_towards_outlook,
@@ -102,10 +102,35 @@ def month_totals(daily_outlook: DataFrame, month: str) -> DataFrame:
     )
 
 
-def legacy_outlook(branch_outlook: DataFrame) -> DataFrame:
-    """The layout that older reports read: one current figure per month, line and branch."""
-    counted = clean_categories(branch_outlook).where(counts_towards_outlook())
-    return newest_revisions(counted, REVISION_KEYS).select(*REVISION_KEYS, "qty", "updated_at")
+def legacy_figures(legacy: DataFrame, branch_outlook: DataFrame) -> DataFrame:
+    """Per month, line and branch: the older system's ``legacy_qty``, and the current ``qty``.
+
+    That is the branch's newest revision if it has any, and otherwise the older system's figure.
+    """
+    newest = newest_revisions(clean_categories(branch_outlook), REVISION_KEYS)
+    revised = newest.select(*REVISION_KEYS, or_zero("qty").alias("qty"))
+    held = clean_categories(legacy).select(*REVISION_KEYS, or_zero("qty").alias("legacy_qty"))
+    return (
+        held.unionByName(revised, allowMissingColumns=True)
+        .groupBy(*REVISION_KEYS)
+        .agg(F.sum("legacy_qty").alias("legacy_qty"), F.sum("qty").alias("qty"))
+        .withColumn("qty", F.coalesce("qty", "legacy_qty"))
+    )
+
+
+def share_out_month(figures: DataFrame, daily_outlook: DataFrame, month: str) -> DataFrame:
+    """``legacy_figures`` in which each line that the daily outlook publishes adds up to it.
+
+    A line's total for the month goes to its branches in proportion to their signed figures, and in
+    equal parts if these cancel out. A line without any branch gets a row whose territory is null.
+    """
+    line = ["year_month", *BUSINESS_LINE]
+    targets = month_totals(daily_outlook, month).withColumn("year_month", F.lit(month))
+    figure, branches = or_zero("qty"), Window.partitionBy(*line)
+    proportion = ratio_unless_zero(figure, F.sum(figure).over(branches))
+    share = F.coalesce(proportion, 1 / F.count("*").over(branches))
+    qty = F.coalesce(share * F.col("daily_qty"), figure).alias("qty")
+    return join_null_safe(figures, targets, line, "full").select(*REVISION_KEYS, "legacy_qty", qty)
 
 
 def covers_open_month(daily_outlook: DataFrame, run_date: date) -> bool:
@@ -118,11 +143,7 @@ def covers_open_month(daily_outlook: DataFrame, run_date: date) -> bool:
 
 
 def align_legacy_month(
-    legacy: DataFrame,
-    daily_outlook: DataFrame,
-    month: str,
-    published_at: datetime,
-    places: Sequence[str] = ("territory",),
+    legacy: DataFrame, daily_outlook: DataFrame, month: str, places: Sequence[str]
 ) -> DataFrame:
     """One month of the legacy table, restated so that each line adds up to the daily outlook.
 
@@ -149,7 +170,6 @@ def align_legacy_month(
             *BUSINESS_LINE,
             *places,
             (F.col("share") * F.col("line_qty")).alias("qty"),
-            F.lit(published_at.isoformat()).cast("timestamp_ntz").alias("updated_at"),
         )
     )
 

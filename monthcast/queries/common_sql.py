@@ -63,6 +63,12 @@ branches AS (
     FROM branch_outlook
 )"""
 
+LEGACY = f"""
+legacy AS (
+    SELECT year_month, qty, {_cleaned("indicator", "product", "unit", "territory")}
+    FROM legacy_outlook
+)"""
+
 OUTLOOK = f"""
 outlook AS (
     SELECT sale_date, final_qty, {_cleaned("indicator", "product", "unit", "mgmt_group")}

@@ -14,7 +14,7 @@ from monthcast.codes import SEGMENT
 from monthcast.functions.measures import total
 from monthcast.functions.rules import booked_in
 from monthcast.jobs.daily import DailyRun, Stage, run_daily_outlook
-from monthcast.jobs.legacy import restate_legacy_table
+from monthcast.jobs.legacy import restate_legacy_table, sync_legacy_outlook
 from monthcast.operators.joins import overlay
 from monthcast.operators.smoothing import WEIGHTS
 from monthcast.plans.projection import outlook_by_segment
@@ -24,6 +24,7 @@ from monthcast.queries.settings import DEFAULTS, Settings
 from monthcast.sources.actions import run_together
 from monthcast.sources.folders import work_folder
 from monthcast.sources.inputs import Inputs
+from monthcast.sources.reports import MANIFEST
 
 
 def daily_outlook_run(
@@ -116,15 +117,18 @@ def outlook_report_publish(
 ) -> DataFrame:
     """Publish the supplied outlooks as the day's report, and return its manifest."""
     run, inputs = _new_run(spark, settings), Inputs(spark, data_dir)
-    return run.publish_report(inputs.branch_outlook, inputs.daily_outlook).manifest
+    branches = run.summarise_branches(inputs.branch_outlook)
+    return run.publish_report(branches, inputs.daily_outlook).table(MANIFEST)
 
 
 def legacy_outlook_sync(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The legacy table of branch figures, its open month restated to match the daily outlook."""
-    run, inputs = _new_run(spark, settings), Inputs(spark, data_dir)
-    return run.sync_legacy_outlook(inputs.branch_outlook, inputs.daily_outlook)
+    """The older system's figures beside each branch's newest, the open month as published."""
+    inputs, path = Inputs(spark, data_dir), work_folder(spark, "legacy")
+    return sync_legacy_outlook(
+        inputs.legacy_outlook, inputs.branch_outlook, inputs.daily_outlook, path, settings.run_date
+    )
 
 
 def legacy_table_restatement(

@@ -5,11 +5,14 @@ from monthcast.queries.common_sql import (
     GRID,
     HISTORY,
     INDICATOR_SUMS,
+    LEGACY,
+    OUTLOOK,
     OWNED,
     WEEK,
     gap_free,
     statement,
 )
+from monthcast.queries.loads_sql import BRANCH_OUTLOOK_UPSERT
 from monthcast.queries.reports_sql import BRANCH_PIVOT, BRANCH_SUMMARY, DAILY_PIVOT
 
 
@@ -100,3 +103,31 @@ FROM (
     UNION ALL SELECT 'daily_data', count(*), sum(final_qty) FROM daily_outlook
     UNION ALL SELECT 'daily_pivot', count(*), sum(total) FILTER (is_total) FROM ({DAILY_PIVOT})
 )"""
+
+LEGACY_OUTLOOK_SYNC = statement(
+    LEGACY,
+    OUTLOOK,
+    f"""
+figures AS (
+    SELECT year_month, indicator, product, unit, territory, sum(held) AS legacy_qty,
+           coalesce(sum(revised), sum(held)) AS figure
+    FROM (SELECT *, coalesce(qty, 0) AS held FROM legacy
+          UNION ALL BY NAME SELECT *, coalesce(qty, 0) AS revised FROM ({BRANCH_OUTLOOK_UPSERT}))
+    GROUP BY ALL
+),
+targets AS (
+    SELECT ['202310', indicator, product, unit] AS line, coalesce(sum(final_qty), 0) AS target
+    FROM outlook WHERE indicator IN ('VL', 'VLL') AND strftime(sale_date, '%Y%m') = '202310'
+    GROUP BY ALL
+)""",
+    select="""
+SELECT coalesce(year_month, line[1]) AS year_month, coalesce(indicator, line[2]) AS indicator,
+       coalesce(product, line[3]) AS product, coalesce(unit, line[4]) AS unit, territory,
+       legacy_qty,
+       CASE WHEN target IS NULL THEN figure
+            WHEN abs(sum(figure) OVER branches) > 1e-6
+                THEN target * figure / sum(figure) OVER branches
+            ELSE target / count(*) OVER branches END AS qty
+FROM figures FULL JOIN targets ON line IS NOT DISTINCT FROM [year_month, indicator, product, unit]
+WINDOW branches AS (PARTITION BY line)""",
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from monthcast.codes import MUNICIPAL_SERIES
 from monthcast.functions.rules import is_acquisition
+from monthcast.jobs.loads import audit_repeated_facts
 from monthcast.operators import profiling
 from monthcast.operators.cleaning import clean_categories, with_sale_date
 from monthcast.operators.segments import assign_management_group
@@ -14,6 +15,7 @@ from monthcast.plans import arrivals, audits, changes, sales
 from monthcast.queries.common import municipal_sales, segment_sales
 from monthcast.queries.settings import DEFAULTS, Settings
 from monthcast.schemas import SALES_FACT
+from monthcast.sources.folders import work_folder
 from monthcast.sources.inputs import Inputs
 
 
@@ -78,6 +80,11 @@ def date_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.date_text_audit(Inputs(spark, data_dir).sales_fact)
 
 
+def repeated_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts that came more than once, and show how they inflate each branch's month."""
+    return audit_repeated_facts(Inputs(spark, data_dir).sales_fact, work_folder(spark, "repeats"))
+
+
 def late_arrival_profile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

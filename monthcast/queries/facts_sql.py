@@ -213,3 +213,14 @@ SELECT product, sale_date, n_rows, len(sellers) AS approx_day,
 FROM days
 WINDOW recent AS (PARTITION BY product ORDER BY sale_date RANGE INTERVAL 27 DAYS PRECEDING)""",
 )
+
+REPEATED_FACT_AUDIT = """
+SELECT *, if(abs(qty - surplus_qty) > 1e-6, surplus_qty / (qty - surplus_qty), NULL) AS inflation
+FROM (
+    SELECT year_month, upper(rtrim(indicator, ' ')) AS indicator,
+           upper(rtrim(product, ' ')) AS product, upper(rtrim(territory, ' ')) AS territory,
+           count(*) AS n_rows, count(*) FILTER (copy > 1) AS n_surplus, max(copy) AS max_copies,
+           coalesce(sum(qty), 0) AS qty, coalesce(sum(qty) FILTER (copy > 1), 0) AS surplus_qty
+    FROM (SELECT *, row_number() OVER (PARTITION BY sales_fact) AS copy FROM sales_fact)
+    GROUP BY 1, 2, 3, 4
+)"""

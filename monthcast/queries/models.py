@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.codes import MUNICIPAL_SERIES, NET_SALES
-from monthcast.jobs.models import ModelStore, refresh_models
+from monthcast.jobs.model_refresh import ModelRefresh, counted_days
+from monthcast.jobs.models import ModelStore
 from monthcast.jobs.study import run_model_study
 from monthcast.operators import backtests
 from monthcast.operators.series import held_out_days, hold_out, split_at_date, unpack_series
@@ -80,11 +81,15 @@ def model_store_refresh(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Models stored three nights ago, refreshed with the loads since, and what became of each."""
-    sales, path = municipal_sales(spark, data_dir, settings), work_folder(spark, "models")
-    earlier = sales.where(F.col("loaded_at").cast("date") < settings.run_date - timedelta(days=2))
-    refresh_models(earlier, MUNICIPAL_SERIES, path, Search.GRID, refit_all=True)
-    models = with_weekday_columns(refresh_models(sales, MUNICIPAL_SERIES, path, Search.GRID))
-    return models.select(
+    sales, folder = municipal_sales(spark, data_dir, settings), work_folder(spark, "models")
+    is_new = F.col("loaded_at").cast("date") >= settings.run_date - timedelta(days=2)
+    load = F.when(is_new, "new").otherwise("earlier").alias("load")
+    days = counted_days(sales, [*MUNICIPAL_SERIES, load])
+    loads = replace_table(days, f"{folder}/loads", partition_by=["load"])
+    refresh = ModelRefresh(spark, f"{folder}/store", MUNICIPAL_SERIES, Search.GRID)
+    for batch_id in ("earlier", "new"):
+        models = refresh.add_batch(loads.where(F.col("load") == batch_id), batch_id)
+    return with_weekday_columns(models).select(
         *MUNICIPAL_SERIES, "action", "status", "n_obs", "last_date", *WEIGHTS, *_FINAL_STATE
     )
 

@@ -7,7 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from monthcast.codes import MUNICIPAL_SERIES
-from monthcast.jobs.projections import backfill_run_dates, bridge_run_dates, project_as_of
+from monthcast.jobs.projections import (
+    backfill_run_dates,
+    bridge_run_dates,
+    project_as_of,
+    store_coherent_forecast,
+)
 from monthcast.periods import RunCalendar, days_of
 from monthcast.plans import deflators, landing, projection
 from monthcast.plans.sales import owned_acquisitions
@@ -100,6 +105,14 @@ def forecast_hierarchy_gap(
     return landing.hierarchy_gap(municipal_sales(spark, data_dir, settings), settings.run_date)
 
 
+def coherent_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Forecasts for municipalities, products and the company, moved just enough to add up."""
+    sales = municipal_sales(spark, data_dir, settings)
+    return store_coherent_forecast(sales, work_folder(spark, "hierarchy"), settings.run_date)
+
+
 def forecast_split_to_branches(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

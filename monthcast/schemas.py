@@ -84,6 +84,7 @@ STATEMENT_RECORD = _schema(
     movement_type=_TEXT, market=_TEXT, state=_TEXT, produced=_NUMBER, projected=_NUMBER
 )
 GROSS_STATEMENT = StructType([StructField("year_month", _TEXT), *STATEMENT_RECORD])
+DATED_STATEMENT = StructType([StructField("file_date", _DATE), *STATEMENT_RECORD])
 LEGACY_OUTLOOK = _schema(
     year_month=_TEXT,
     indicator=_TEXT,

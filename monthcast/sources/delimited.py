@@ -1,24 +1,20 @@
-"""Semicolon-separated files: exports with a decimal point, and inputs with a decimal comma."""
+"""Exports as semicolon-separated files with a header and a decimal point."""
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from monthcast.functions.text import parse_decimal_comma
-from monthcast.sources.folders import check_replaceable, without_wildcards
-from monthcast.sources.inputs import MissingColumnsError
-from monthcast.sources.tables import empty_table
+from monthcast.sources.folders import check_replaceable
 
-_DIALECT = {"header": True, "sep": ";", "quote": '"', "escape": '"', "encoding": "UTF-8"}
-_EXPORT_DIALECT = {
-    **_DIALECT,
+EXPORT_DIALECT = {
+    "header": True,
+    "sep": ";",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
     "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
@@ -45,57 +41,9 @@ def append_csv(rows: DataFrame, path: str, schema: StructType) -> None:
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back. Empty text returns as null; a foreign header or row is an error."""
-    reader = spark.read.schema(schema).options(**_EXPORT_DIALECT)
+    reader = spark.read.schema(schema).options(**EXPORT_DIALECT)
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def read_localized_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read well-formed files with a header, semicolons, double quotes and decimal commas.
-
-    Each file's header says where the schema's columns are, in any letter case. Other columns are
-    ignored, and a file that lacks one or names it twice stops the read. Quoted fields may hold line
-    breaks, except in the header. Numbers are read as text first: with a locale, Spark would read
-    ``1,5`` as null or as 15, depending on the type.
-    """
-    layouts = [
-        _read_layout(spark, header, files, schema) for header, files in _layouts(spark, path)
-    ]
-    return reduce(DataFrame.union, layouts) if layouts else empty_table(spark, schema)
-
-
-def _layouts(spark: SparkSession, path: str) -> list[Row]:
-    """Each distinct first line, with the names of its files. Only their first splits are read."""
-    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-    return (
-        lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("file_path"))
-        .collect()
-    )
-
-
-def _read_layout(
-    spark: SparkSession, header: str, files: Sequence[str], schema: StructType
-) -> DataFrame:
-    names = [name.strip().lower() for name in next(csv.reader([header], delimiter=";"))]
-    if faulty := [name for name in schema.names if names.count(name.lower()) != 1]:
-        raise MissingColumnsError(f"{files[0]} lacks or repeats the columns {', '.join(faulty)}")
-    as_text = StructType([StructField(f"_{place}", StringType()) for place in range(len(names))])
-    paths = [without_wildcards(unquote(file)) for file in files]
-    reader = spark.read.schema(as_text).options(**_DIALECT)
-    records = reader.csv(paths, multiLine=True, mode="FAILFAST")
-    return records.select(*(_typed(records[names.index(x.name.lower())], x) for x in schema))
-
-
-def _typed(value: Column, field: StructField) -> Column:
-    if isinstance(field.dataType, NumericType):
-        complaint = F.raise_error(F.concat(F.lit(f"{field.name} is not a number: "), value))
-        number = parse_decimal_comma(value, exponent=True)
-        value = F.when(value.isNotNull(), F.coalesce(number, complaint))
-    return value.cast(field.dataType).alias(field.name)
-
-
 def _write(rows: DataFrame, path: str, mode: str) -> None:
-    rows.write.options(**_EXPORT_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path, mode=mode)
+    rows.write.options(**EXPORT_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path, mode=mode)

@@ -7,11 +7,9 @@ which leaves the editions before the newest intact for the readers that are stil
 
 from __future__ import annotations
 
-from contextlib import closing
-
 from pyspark.sql import DataFrame, SparkSession
 
-from monthcast.sources.folders import locate, matching
+from monthcast.sources.folders import matching, move, read_text, write_text
 from monthcast.sources.tables import replace_table
 
 # Spark skips files whose names start with an underscore.
@@ -21,18 +19,13 @@ _KEPT_EDITIONS = 3
 
 def seal(spark: SparkSession, folder: str, version: int, note: str = "") -> None:
     """Mark a folder as complete. The seal and its note appear in one step."""
-    file_system, draft = locate(spark, f"{folder}/_sealing")
-    with closing(file_system.create(draft, True)) as file:
-        file.write(note.encode())
-    if not file_system.rename(draft, locate(spark, f"{folder}/{_SEAL}{version}")[1]):
-        raise OSError(f"{folder} could not be sealed")
+    write_text(spark, f"{folder}/_sealing", note)
+    move(spark, f"{folder}/_sealing", f"{folder}/{_SEAL}{version}")
 
 
 def seal_note(spark: SparkSession, folder: str, version: int) -> str:
     """The note that a folder was sealed with."""
-    file_system, location = locate(spark, f"{folder}/{_SEAL}{version}")
-    with closing(file_system.open(location)) as file:
-        return bytes(file.readAllBytes()).decode()
+    return read_text(spark, f"{folder}/{_SEAL}{version}")
 
 
 def sealed_folders(spark: SparkSession, path: str, depth: int = 1) -> list[tuple[int, str]]:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import closing
 from datetime import date
 from functools import cache
 from pathlib import Path
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 # What a Spark write leaves in its folder: data files, partitions, markers and staging folders.
@@ -23,6 +25,52 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system, as listings give it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as file:
+        file.write(text.encode())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name, which HDFS and local disks do in one step."""
+    file_system, location = locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` at any depth under a path, with its ``uri``, ``size`` and ``modified_at``.
+
+    No file is opened. As in every read by Spark, hidden files and those of no bytes are left out.
+    """
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+        F.col("path").alias("file"),
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+    return files.coalesce(spark.sparkContext.defaultParallelism)
+
+
 def list_names(spark: SparkSession, path: str) -> set[str]:
     """The names of the files and folders directly at a path; none if it does not exist."""
     file_system, location = locate(spark, path)

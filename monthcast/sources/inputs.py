@@ -7,43 +7,20 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from monthcast import schemas
-from monthcast.operators.cleaning import as_prepared
+from monthcast.operators.cleaning import as_prepared, prepare_facts
+from monthcast.sources.declared import read_declared
 from monthcast.sources.folders import matching
 from monthcast.sources.tables import read_table
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that its declared schema requires."""
-
-
-def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema, and stop if the files lack one of its columns.
-
-    Left to itself, Spark would fill such a column with nulls, and a job would publish zeros.
-    """
-    table = spark.read.parquet(path)
-    if table.schema == schema:
-        return table
-    require_columns(table, schema, path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
-def require_columns(table: DataFrame, schema: StructType, origin: str) -> None:
-    """Stop unless the table has all of the schema's columns, in any letter case."""
-    found = {name.lower() for name in table.columns}
-    missing = [name for name in schema.names if name.lower() not in found]
-    if missing:
-        raise MissingColumnsError(f"{origin} lacks the columns {', '.join(missing)}")
-
-
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each input as ``<name>.parquet``, a file or a directory of files.
 
-    Tables are opened on first use and come as written, with no cleaning.
+    Tables are opened on first use and come as written, with no cleaning. Opening one raises
+    ``MissingColumnsError`` if any of its files lacks a declared column.
     """
 
     spark: SparkSession
@@ -51,9 +28,14 @@ class Inputs:
 
     @cached_property
     def sales_fact(self) -> DataFrame:
-        """Quantities by day, place, channel and offer: raw, or the accepted ones if ingested."""
+        """Quantities by day, place, channel and offer: raw, or cleaned and dated if ingested.
+
+        Ingested facts include their quarantine, so that totals are those of the raw ones. To leave
+        it out, ask for ``accepted_facts``.
+        """
         if matching(self.spark, self.path("sales_fact"), "verdict=*"):
-            return self.accepted_facts()
+            quarantine = prepare_facts(self.quarantined_facts().drop("verdict"))
+            return self.accepted_facts().unionByName(quarantine)
         return self._read("sales_fact")
 
     def accepted_facts(self) -> DataFrame:
@@ -121,7 +103,7 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str) -> DataFrame:
-        return read_declared(self.spark, self.path(name), schemas.INPUTS[name])
+        return read_declared(self.spark, [self.path(name)], schemas.INPUTS[name])
 
     def _ingested(self) -> DataFrame:
         return read_table(self.spark, self.path("sales_fact"), schemas.INGESTED_FACT)

@@ -1,4 +1,4 @@
-"""Dated reports: named tables that are published together, with a manifest."""
+"""Dated reports: named tables that are released together, with a manifest."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.functions.measures import total
 from monthcast.sources.actions import run_together
-from monthcast.sources.folders import dated, exists
-from monthcast.sources.tables import replace_table
+from monthcast.sources.folders import dated, matching, without_wildcards
+from monthcast.sources.releases import Draft, Release, open_release
+
+MANIFEST = "manifest"
 
 
 @dataclass(frozen=True)
@@ -24,40 +26,34 @@ class Sheet:
     quantity: Column
 
 
-@dataclass(frozen=True)
-class Report:
-    """A published report, read from its files."""
-
-    tables: Mapping[str, DataFrame]
-    manifest: DataFrame
+def control_totals(sheet: Sheet) -> tuple[Column, Column]:
+    """The aggregates by which a reader can check a sheet's rows against the manifest."""
+    return F.count("*").alias("n_rows"), total(sheet.quantity).alias("total_qty")
 
 
-def publish_report(sheets: Mapping[str, Sheet], path: str, run_date: date) -> Report:
-    """Write each sheet to ``<path>_<yyyyMMdd>/<name>``, replacing that date's earlier edition.
+def publish_report(sheets: Mapping[str, Sheet], path: str, run_date: date) -> Release:
+    """Release the sheets at ``<path>_<yyyyMMdd>``, in place of that date's earlier report.
 
-    The manifest lists each stored table's row count and control total. It is emptied first and
-    written last, so a report is complete exactly when its manifest has rows.
+    The table ``MANIFEST`` lists each stored sheet's row count and control total. Until all is
+    written, and for good if anything fails, readers get the earlier report, whole.
     """
     spark = next(iter(sheets.values())).rows.sparkSession
-    folder = dated(path, run_date)
-    manifest_path = f"{folder}/manifest"
-    if exists(spark, manifest_path):
-        replace_table(_manifest(sheets, run_date).limit(0), manifest_path)
-
-    writes = (partial(replace_table, sheets[name].rows, f"{folder}/{name}") for name in sheets)
-    tables = dict(zip(sheets, run_together(spark, *writes)))
-    stored = {name: Sheet(tables[name], sheet.quantity) for name, sheet in sheets.items()}
-    return Report(tables, replace_table(_manifest(stored, run_date), manifest_path))
-
-
-def _manifest(sheets: Mapping[str, Sheet], run_date: date) -> DataFrame:
+    draft = Draft(spark, dated(path, run_date), afresh=True)
+    writes = (partial(draft.replace, name, sheet.rows) for name, sheet in sheets.items())
+    day = F.lit(run_date).alias("run_date")
     entries = (
-        sheet.rows.select(
-            F.lit(name).alias("table_name"),
-            F.lit(run_date).alias("run_date"),
-            F.count("*").alias("n_rows"),
-            total(sheet.quantity).alias("total_qty"),
-        )
-        for name, sheet in sheets.items()
+        stored.select(F.lit(name).alias("table_name"), day, *control_totals(sheets[name]))
+        for name, stored in zip(sheets, run_together(spark, *writes))
     )
-    return reduce(DataFrame.unionByName, entries)
+    draft.replace(MANIFEST, reduce(DataFrame.unionByName, entries))
+    return draft.commit()
+
+
+def open_report(spark: SparkSession, path: str, run_date: date | None = None) -> Release | None:
+    """The report of a run date, by default of the latest one that has any."""
+    if run_date is not None:
+        return open_release(spark, dated(path, run_date))
+    parent, _, name = path.rpartition("/")
+    folders = matching(spark, parent or ".", f"{without_wildcards(name)}_{'[0-9]' * 8}")
+    days = sorted((folder.rpartition("_")[2] for folder in folders), reverse=True)
+    return next(filter(None, (open_release(spark, f"{path}_{day}") for day in days)), None)

@@ -11,17 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from monthcast.session import temporary_setting
+from monthcast.sources.declared import is_absent, marking_absent
 from monthcast.sources.tables import empty_table
 
-# For each type, SQL for a value that no source sends. It stands in for a column that a file lacks.
-_ABSENT = {
-    "string": "'<no such column in this file>'",
-    "double": "-1.0123456789E308D",
-    "bigint": "-9223372036854775807L",
-    "date": "DATE '9876-05-04'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '9876-05-04 03:02:01'",
-}
-
 
 def read_arriving(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
@@ -31,20 +23,14 @@ def read_arriving(
     A file that lacks a column which the job reads stops the job, before the file counts as done.
     Left to itself, Spark would read such a column as nulls.
     """
-    marked = StructType()
-    for field in schema:
-        marked.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _absent(field)})
-    reader = spark.readStream.schema(marked).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(*map(_required, schema))
-
-
-def _absent(field: StructField) -> str:
-    return _ABSENT[field.dataType.simpleString()]
+    reader = spark.readStream.schema(marking_absent(schema))
+    arriving = reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return arriving.select(*map(_required, schema))
 
 
 def _required(field: StructField) -> Column:
-    value, complaint = F.col(field.name), F.raise_error(f"a file lacks the column {field.name}")
-    return F.when(value == F.expr(_absent(field)), complaint).otherwise(value).alias(field.name)
+    complaint = F.raise_error(f"a file lacks the column {field.name}")
+    return F.when(is_absent(field), complaint).otherwise(F.col(field.name)).alias(field.name)
 
 
 def table_path(folder: str) -> str:

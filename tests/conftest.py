@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from monthcast.jobs.loads import ingest_facts
+from monthcast.operators.cleaning import clean_categories
 from monthcast.session import build_session, temporary_setting
 from monthcast.sources.inputs import Inputs
 from tests.awkward_tables import write_awkward_tables
@@ -67,12 +68,13 @@ def company_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def ingested_dirs(
     spark: SparkSession, awkward_dir: str, tmp_path_factory: pytest.TempPathFactory
 ) -> tuple[str, str]:
-    """The awkward tables with ingested facts, and with the same facts as a raw table."""
+    """The awkward tables with ingested facts, and with the same facts as one cleaned table."""
     ingested, raw = (tmp_path_factory.mktemp(name) for name in ("ingested", "accepted"))
     for table in Path(awkward_dir).iterdir():
         if table.stem != "sales_fact":
             (ingested / table.name).symlink_to(table)
             (raw / table.name).symlink_to(table)
-    accepted, _ = ingest_facts(Inputs(spark, awkward_dir).sales_fact, str(ingested))
-    pq.write_table(accepted.drop("sale_date").toArrow(), raw / "sales_fact.parquet")
+    facts = Inputs(spark, awkward_dir).sales_fact
+    ingest_facts(facts, str(ingested))
+    pq.write_table(clean_categories(facts).toArrow(), raw / "sales_fact.parquet")
     return str(ingested), str(raw)

@@ -45,6 +45,11 @@ BRANCH_OUTLOOK = [
     _branch("202310", "VL", "SOUTH", 10.0, 15),
     _branch("202310", "VL", "WEST", -5.0, 15),
 ]
+LEGACY_OUTLOOK = [
+    ("202308", "VL", "FIBRA", "VAREJO", "NORTH", "ALTO", 4.0),
+    ("202310", "vl", "FIBRA", "VAREJO", "NORTH", "ALTO", 50.0),
+    ("202310", "VL", "FIBRA", "VAREJO", "EAST", "ALTO", 5.0),
+]
 
 
 def write_inputs(folder: Path) -> str:
@@ -57,6 +62,7 @@ def write_inputs(folder: Path) -> str:
         ("segment_grid", grid, schemas.SEGMENT_GRID),
         ("proforma_base", proforma, schemas.PROFORMA_BASE),
         ("branch_outlook", BRANCH_OUTLOOK, schemas.BRANCH_OUTLOOK),
+        ("legacy_outlook", LEGACY_OUTLOOK, schemas.LEGACY_OUTLOOK),
         ("load_control", [("projection", None)], schemas.LOAD_CONTROL),
     ):
         write_parquet(folder / f"{name}.parquet", rows, schema)

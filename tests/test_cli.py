@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from monthcast import schemas
 from monthcast.cli import main
 from monthcast.sources.database import embedded_database
+from monthcast.sources.declared import MissingColumnsError
 from monthcast.sources.editions import current_edition
-from monthcast.sources.inputs import Inputs, MissingColumnsError
+from monthcast.sources.inputs import Inputs
 from monthcast.sources.merges import read_merged
+from monthcast.sources.releases import open_release
+from monthcast.sources.reports import MANIFEST, Sheet, open_report, publish_report
 from monthcast.streaming.facts import current_forecasts
 from tests.small_company import FACTS, RUN_DATE, TRUE_SALES
-from tests.support import assert_rows, fact, facts_frame, write_parquet
+from tests.support import assert_rows, fact, facts_frame, frame, write_parquet
 
 SINCE = "--history-start 2023-08-01"
 JOBS = {
@@ -34,6 +37,8 @@ JOBS = {
     "dashboard": ("--month 202308", "dashboard_feed", 62),
     "bridge": (f"--run-dates 2023-10-09 2023-10-16 {SINCE}", "bridge", 3),
     "ingest": ("", "ingested/sales_fact.parquet/verdict=bad_date", 1),
+    "reconcile": (f"--run-date 2023-10-16 {SINCE}", "hierarchy_20231016/coherent", 4 * 16),
+    "repeats": ("", "repeats/inflation", 2 * 3),
     "merge": ("--batch-id first", "municipal_days", 2 * 76 + 1),
     "reload": ("--open-months 202308 202311", "territory_days", 62),
     "revise": ("", "current_outlook", 4),
@@ -67,11 +72,25 @@ def test_archived_deliveries_become_an_input_table(spark, tmp_path):
     assert_rows(Inputs(spark, str(tmp_path)).gross_statement, [("M", "A", "B", "C", 1.0, 2.5)])
 
 
+def test_a_large_statement_is_loaded_in_pieces(spark, tmp_path):
+    file = tmp_path / "statement.csv"
+    file.write_text(";".join(schemas.DATED_STATEMENT.names) + '\n;"A\nB";;;;' * 30)
+    main(["load-statement", "--input", str(file), "--output", str(tmp_path), "--piece-bytes", "99"])
+    assert spark.read.parquet(f"{tmp_path}/statement_records").count() == 30
+
+
+def test_landed_files_are_taken_in(spark, company_dir, tmp_path):
+    write_parquet(tmp_path / "landing" / "0.parquet", FACTS[:5], schemas.SALES_FACT)
+    folders = ["--input", company_dir, "--output", str(tmp_path)]
+    main(["intake", *folders, "--landing", f"{tmp_path}/landing"])
+    assert open_release(spark, f"{tmp_path}/intake").table("training_base").count() == 5
+
+
 def test_the_statement_job_starts_from_csv_files(spark, tmp_path):
     file, output = tmp_path / "statement.csv", tmp_path / "output"
     file.write_text("header\nINSTALACAO;VAREJO;QA;1;1,5\nMIGRACAO;VAREJO;QA;2;4\n")
     main(["statement", "--input", str(file), "--output", str(output), "--run-date", "2023-10-16"])
-    manifest = spark.read.parquet(str(output / "reports" / "statement_20231016" / "manifest"))
+    manifest = open_report(spark, f"{output}/reports/statement", RUN_DATE).table(MANIFEST)
     assert_rows(manifest.drop("run_date"), [("installations", 2, 1.5), ("migrations", 2, 4.0)])
 
 
@@ -88,11 +107,12 @@ def test_a_ready_made_query_runs_for_any_date(spark, company_dir, tmp_path, name
     assert spark.read.parquet(f"{tmp_path}/{name}_20230920").count() == n_rows
 
 
-def test_saved_models_advance_to_yesterday_whether_they_sold_or_not(spark, tmp_path):
+@pytest.mark.parametrize("feed", [[], ["--incremental"]])
+def test_saved_models_advance_to_yesterday_whether_they_sold_or_not(spark, tmp_path, feed):
     steady = [fact(day, qty=qty) for day, qty in TRUE_SALES.items()]
     quiet = fact(date(2023, 8, 1), municipality="QUIET", qty=0.0)
-    write_parquet(tmp_path / "sales_fact.parquet", [*steady, quiet], schemas.SALES_FACT)
-    options = ["--input", str(tmp_path), "--output", str(tmp_path), "--horizon", "2"]
+    write_parquet(tmp_path / "sales_fact.parquet" / "0", [*steady, quiet], schemas.SALES_FACT)
+    options = ["--input", str(tmp_path), "--output", str(tmp_path), "--horizon", "2", *feed]
     main(["fit", *options, "--run-date", "2023-10-01", *SINCE.split()])
     main(["advance", *options, "--run-date", "2023-10-16", *SINCE.split()])
 
@@ -137,7 +157,8 @@ def test_the_projection_is_published_to_a_database(spark, tmp_path):
     options.write_text(json.dumps({"batchsize": "1"}))
     key = (RUN_DATE, "VL", "FIBRA", "VAREJO", None)
     days = [(*key, False, 2.0, None), (*key, True, None, 3.5)]
-    write_parquet(tmp_path / "tables" / "projection" / "0.parquet", days, schemas.PROJECTION)
+    sheet = Sheet(frame(spark, days, schemas.PROJECTION), F.col("actual_qty"))
+    publish_report({"projection": sheet}, f"{tmp_path}/reports/outlook", RUN_DATE)
 
     connection = ["--url", database.url, "--jdbc-options", str(options)]
     main(["publish", *connection, "--input", str(tmp_path), "--table", "outlook"])

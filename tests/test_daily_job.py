@@ -1,20 +1,21 @@
 """The daily job from end to end, on a company whose month is known in advance."""
 
 import shutil
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from monthcast import schemas
-from monthcast.jobs.daily import DailyRun, Stage, run_daily_outlook
+from monthcast.jobs.daily import DailyRun, Stage, released_outlook, run_daily_outlook
 from monthcast.periods import days_between
 from monthcast.plans import outlook
 from monthcast.plans.projection import outlook_by_segment
 from monthcast.queries import daily
+from monthcast.sources.declared import MissingColumnsError
 from monthcast.sources.delimited import read_export
-from monthcast.sources.inputs import Inputs, MissingColumnsError
+from monthcast.sources.inputs import Inputs
 from tests.small_company import FACTS, HISTORY_START, NET_SHARE, RUN_DATE, true_sales
 from tests.support import assert_rows, data_files, fact, frame, rows_of, write_parquet
 
@@ -75,7 +76,7 @@ def test_exports_hold_their_tables(spark, finished, name):
 
 
 def test_the_report_holds_the_outlook(spark, finished):
-    manifest = spark.read.parquet(f"{finished.folder}/reports/outlook_20231016/manifest")
+    manifest = released_outlook(spark, finished.folder, RUN_DATE).table("manifest")
     month, undated = sum(row[2] + row[5] for row in OUTLOOK), 5.0
     assert_rows(
         manifest.select("table_name", "total_qty"),
@@ -84,6 +85,7 @@ def test_the_report_holds_the_outlook(spark, finished):
             ("branch_pivot", 1034.0),
             ("daily_data", month),
             ("daily_pivot", month - undated),
+            ("projection", sum(row[2] + row[5] for row in OUTLOOK if row[0] == "VL")),
         ],
     )
 
@@ -92,13 +94,15 @@ def test_the_legacy_table_follows_the_published_month(spark, finished):
     legacy = spark.read.parquet(finished.path("legacy_outlook"))
     sales, net_sales = SO_FAR + AHEAD + 29, (SO_FAR + AHEAD) * NET_SHARE + 16
     assert_rows(
-        legacy.select("year_month", "indicator", "territory", "qty"),
+        legacy.select("year_month", "indicator", "territory", "legacy_qty", "qty"),
         [
-            ("202309", "VL", "NORTH", 7.0),
-            ("202310", "VL", "NORTH", sales * 0.75),
-            ("202310", "VL", "SOUTH", sales * 0.25),
-            ("202310", "VL", "WEST", 0.0),
-            ("202310", "VLL", None, net_sales),
+            ("202308", "VL", "NORTH", 4.0, 4.0),
+            ("202309", "VL", "NORTH", None, 7.0),
+            ("202310", "VL", "NORTH", 50.0, sales * 0.75),
+            ("202310", "VL", "SOUTH", None, sales * 0.25),
+            ("202310", "VL", "EAST", 5.0, sales * 0.125),
+            ("202310", "VL", "WEST", None, sales * -0.125),
+            ("202310", "VLL", None, None, net_sales),
         ],
     )
 
@@ -159,10 +163,37 @@ def test_the_run_on_the_first_leaves_the_branch_figures_alone(spark, company_dir
     )
     assert_rows(
         legacy.where("year_month = '202310'").select("territory", "qty"),
-        [("NORTH", 30.0), ("SOUTH", 10.0), ("WEST", -5.0)],
+        [("NORTH", 30.0), ("SOUTH", 10.0), ("EAST", 5.0), ("WEST", -5.0)],
     )
 
 
+def test_a_rerun_that_dies_leaves_the_released_outlook_whole(
+    spark, company_dir, finished, tmp_path, monkeypatch
+):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    inputs = Path(shutil.copytree(company_dir, tmp_path / "inputs"))
+    output = shutil.copytree(finished.folder, tmp_path / "out")
+    write_parquet(inputs / "sales_fact.parquet", FACTS * 2, schemas.SALES_FACT)
+    monkeypatch.setattr("monthcast.sources.releases.move", fail)
+    with pytest.raises(OSError, match="made-up failure"):
+        run_job(spark, inputs, output)
+    seen, before = (released_outlook(spark, str(folder)) for folder in (output, finished.folder))
+    assert len(seen.tables) == 6
+    for name in seen.tables:
+        assert_rows(seen.table(name), before.table(name))
+
+
+def test_incremental_runs_equal_a_full_one(spark, company_dir, finished, tmp_path):
+    inputs = shutil.copytree(company_dir, tmp_path / "in", ignore=shutil.ignore_patterns("sales_*"))
+    for name, facts in (("first", FACTS[::2]), ("second", FACTS[1::2])):
+        write_parquet(inputs / "sales_fact.parquet" / name, facts, schemas.SALES_FACT)
+        run = run_job(spark, inputs, tmp_path, incremental=True, last_stage=Stage.NET_OUTLOOK)
+    for name in schemas.DAILY_JOB_TABLES:
+        assert_rows(run.table(name), finished.table(name))
+
+
 def test_a_missing_column_stops_the_job_before_it_writes(spark, company_dir, tmp_path):
     inputs = Path(shutil.copytree(company_dir, tmp_path / "inputs"))
     write_parquet(inputs / "branch_outlook.parquet", [], schemas.REGION_MAP)
@@ -197,7 +228,6 @@ def test_the_synced_month_adds_up_to_the_daily_outlook_and_stays_put(spark, awkw
     lines = rows_of(month.groupBy(*outlook.BUSINESS_LINE).sum("qty"))
 
     assert set(wanted) < {row[:3] for row in lines}
-    assert_rows(lines, [(*row[:3], wanted.get(row[:3], 0.0)) for row in lines])
+    assert_rows([row for row in lines if row[:3] in wanted], [(*x, wanted[x]) for x in wanted])
     stored = frame(spark, rows_of(month), month.schema)
-    synced_again = outlook.align_legacy_month(stored, published, "202310", datetime(2023, 10, 16))
-    assert_rows(synced_again, month)
+    assert_rows(outlook.share_out_month(stored, published, "202310"), month)

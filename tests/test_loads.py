@@ -110,7 +110,9 @@ def test_ingest_cleans_usable_facts_and_quarantines_the_rest_unchanged(spark, tm
     typed = stored.select("year_month", "sale_date", "product")
     assert_rows(typed, [("202308", JULY, "FIBRA")] * 2)
     assert (tmp_path / "sales_fact.parquet" / "verdict=accepted" / "year_month=202308").is_dir()
-    assert_rows(Inputs(spark, str(tmp_path)).sales_fact, stored)
+    inputs = Inputs(spark, str(tmp_path))
+    assert_rows(inputs.accepted_facts(), stored)
+    assert inputs.sales_fact.count() == stored.count() + quarantine.count()
     assert quarantine.columns == [*facts.columns, "verdict"]
     assert_rows(
         quarantine.select("product", "year_month", "verdict"),

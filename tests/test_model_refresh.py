@@ -2,49 +2,113 @@
 
 from datetime import date, timedelta
 
-from monthcast.jobs.models import refresh_models
+import pytest
+
+from monthcast.jobs import model_refresh
+from monthcast.jobs.model_refresh import MODELS, ModelRefresh, counted_days
+from monthcast.operators.series import pack_series
 from monthcast.operators.smoothing import Weights
-from monthcast.sources.editions import current_edition
+from monthcast.sources.releases import open_release
 from tests import plain_smoothing as plain
-from tests.support import assert_rows, data_files, frame
+from tests.support import assert_rows, data_files, frame, rows_of
 
 FIRST_DAY = date(2023, 8, 1)
 OLD, NEW = (0.3, 0.05, 0.1), (0.5, 0.1, 0.3)
 PAST = [float(day * 7 % 5) for day in range(20)]
+KNOWN = [
+    *((key, *day) for key in ("quiet", None, "late", "earlier") for day in enumerate(PAST)),
+    ("short", 0, 1.0),
+]
+ARRIVED = [
+    (None, 21, 6.0),
+    ("late", 19, None),
+    ("earlier", -1, 2.0),
+    ("short", 13, 3.0),
+    ("new", 0, 1.0),
+]
+
+
+def fitted(values, weights):
+    return len(values), weights[0], plain.run(values, weights).sse
 
 
-def test_only_series_whose_history_changed_get_new_weights(spark, tmp_path):
-    def refresh(rows, weights):
+EXPECTED = [
+    ("quiet", "kept", *fitted(PAST, OLD)),
+    (None, "advanced", *fitted([*PAST, 0.0, 6.0], OLD)),
+    ("late", "refitted", *fitted(PAST, NEW)),
+    ("earlier", "refitted", *fitted([2.0, *PAST], NEW)),
+    ("short", "refitted", *fitted([1.0, *[0.0] * 12, 3.0], NEW)),
+    ("new", "added", 1, None, None),
+]
+
+
+@pytest.fixture
+def days(spark):
+    def counted(rows):
         dated = [(key, FIRST_DAY + timedelta(days=day), qty) for key, day, qty in rows]
-        facts = frame(spark, dated, "key string, sale_date date, qty double")
-        return refresh_models(facts, ["key"], str(tmp_path), Weights(*weights))
-
-    known = [(key, *day) for key in ("quiet", None, "late", "earlier") for day in enumerate(PAST)]
-    known += [("short", 0, 1.0)]
-    arrived = [
-        (None, 21, 6.0),
-        ("late", 19, None),
-        ("earlier", -1, 2.0),
-        ("short", 13, 3.0),
-        ("new", 0, 1.0),
-    ]
-    refresh(known, OLD)
-    models = refresh(known + arrived, NEW)
-
-    def fitted(values, weights):
-        return len(values), weights[0], plain.run(values, weights).sse
-
-    expected = [
-        ("quiet", "kept", *fitted(PAST, OLD)),
-        (None, "advanced", *fitted([*PAST, 0.0, 6.0], OLD)),
-        ("late", "refitted", *fitted(PAST, NEW)),
-        ("earlier", "refitted", *fitted([2.0, *PAST], NEW)),
-        ("short", "refitted", *fitted([1.0, *[0.0] * 12, 3.0], NEW)),
-        ("new", "added", 1, None, None),
-    ]
+        return counted_days(frame(spark, dated, "key string, sale_date date, qty double"), ["key"])
+
+    return counted
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    def refresh(weights, last_day=None):
+        through = None if last_day is None else FIRST_DAY + timedelta(days=last_day)
+        return ModelRefresh(spark, str(tmp_path), ["key"], Weights(*weights), through)
+
+    return refresh
+
+
+def assert_models(models, expected):
     assert_rows(models.select("key", "action", "n_obs", "alpha", "sse"), expected)
 
+
+def test_only_series_whose_history_changed_get_new_weights(spark, tmp_path, store, days):
+    store(OLD).follow_snapshot(days(KNOWN))
+    models = store(NEW).follow_snapshot(days(KNOWN + ARRIVED))
+    assert_models(models, EXPECTED)
+
     files = data_files(tmp_path)
-    assert_rows(refresh(known + arrived, OLD).drop("action"), models.drop("action"))
+    again = store(OLD).follow_snapshot(days(KNOWN + ARRIVED))
+    assert_rows(again.drop("action"), models.drop("action"))
     assert data_files(tmp_path) == files
-    assert_rows(current_edition(spark, str(tmp_path)), models)
+    assert_rows(open_release(spark, str(tmp_path)).table(MODELS), models)
+
+
+def test_a_batch_counts_once_and_packs_only_what_it_needs(tmp_path, store, days, monkeypatch):
+    def watched(*arguments):
+        series = pack_series(*arguments)
+        packed.update(rows_of(series.selectExpr("key", "size(values)")))
+        return series
+
+    packed = {}
+    store(OLD).add_batch(days(KNOWN), "first")
+    monkeypatch.setattr(model_refresh, "pack_series", watched)
+    assert_models(store(NEW).add_batch(days(ARRIVED), "second"), EXPECTED)
+    assert packed == {None: 2, "late": 20, "earlier": 21, "short": 14, "new": 1}
+
+    files = data_files(tmp_path)
+    assert_models(store(OLD).add_batch(days(KNOWN), "first"), EXPECTED)
+    assert data_files(tmp_path) == files
+    with pytest.raises(ValueError, match="is fed by batches"):
+        store(OLD).follow_snapshot(days(KNOWN))
+
+
+def test_a_snapshot_may_correct_and_withdraw_facts(store, days):
+    steady = [("steady", *day) for day in enumerate(PAST)]
+    store(OLD).follow_snapshot(days([*steady, ("steady", 25, 1.0), ("gone", 0, 1.0)]))
+    models = store(NEW).follow_snapshot(days([("steady", 0, 9.0), *steady[1:]]))
+    assert_models(models, [("steady", "refitted", *fitted([9.0, *PAST[1:]], NEW))])
+
+
+def test_facts_beyond_the_last_day_wait_for_their_turn(store, days):
+    rows = [*(("old", *day) for day in enumerate(PAST)), ("opens later", 18, 1.0)]
+    first = store(OLD, last_day=15).add_batch(days(rows), "all")
+    assert_models(first, [("old", "added", *fitted(PAST[:16], OLD))])
+    assert_models(
+        store(NEW, last_day=20).add_batch(days([]), "none"),
+        [("old", "advanced", *fitted([*PAST, 0.0], OLD)), ("opens later", "added", 3, None, None)],
+    )
+    redone = store(NEW, last_day=14).add_batch(days([]), "an earlier day")
+    assert_models(redone, [("old", "refitted", *fitted(PAST[:15], NEW))])

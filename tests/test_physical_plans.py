@@ -77,10 +77,12 @@ def test_a_month_filter_and_the_column_list_reach_the_scan(spark, company_dir, p
 
 def test_filters_on_ingested_facts_reach_the_scan(spark, ingested_dirs, plan_of):
     plan = plan_of(models.smoothing_grid_search(spark, ingested_dirs[0]), "formatted")
-    (pushed,) = re.findall("PushedFilters: .*", plan)
+    (of_accepted,) = re.findall("PushedFilters: .*", plan)
     for condition in ("EqualTo(indicator,VL)", "In(detail", "GreaterThanOrEqual(sale_date"):
-        assert condition in pushed
-    assert not re.search("regexp_replace|upper", plan)
+        assert condition in of_accepted
+    accepted_branch = re.split(r"\(\d+\) Scan parquet", plan)[1]
+    assert "= accepted" in accepted_branch
+    assert not re.search("regexp_replace|upper", accepted_branch + plan.partition(") Union")[2])
 
 
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, company_dir, plan_of, session_setting):

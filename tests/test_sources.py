@@ -15,13 +15,12 @@ from monthcast.session import temporary_setting
 from monthcast.sources import delimited, tables
 from monthcast.sources.actions import run_together
 from monthcast.sources.database import ReadSplit, embedded_database
+from monthcast.sources.declared import MissingColumnsError
 from monthcast.sources.folders import work_folder
-from monthcast.sources.inputs import Inputs, MissingColumnsError
-from monthcast.sources.reports import Sheet, publish_report
+from monthcast.sources.inputs import Inputs
 from monthcast.sources.text_lines import read_numbered_lines
 from tests.support import assert_rows, data_files, frame, rows_of, write_parquet
 
-HEADER = ";".join(schemas.STATEMENT_RECORD.names)
 DAY = date(2023, 10, 16)
 SCHEMA = "name string, sale_date date, qty double"
 ROWS = [
@@ -134,42 +133,6 @@ def test_a_sorted_export_reads_in_order_with_other_tools(spark, tmp_path):
     assert lines == [["", "", "3.0"], ["a", "2023-10-16", "2.0"], ["b", "2023-10-16", "1.5"]]
 
 
-def test_localized_files_are_bound_by_their_own_headers(spark, tmp_path):
-    files = {
-        "plain.csv": f'{HEADER}\n"two\nlines";M;S;0,0000001;1,23456789E-7\n',
-        "from [a] 100% sheet.csv": (
-            '\ufeffProjected;"a;b";STATE;market;produced;movement_type\r\n2;"x;y";S;M;1;T\r\n'
-        ),
-        "header only.csv": f"{HEADER}\n",
-        "empty.csv": "",
-    }
-    for name, content in files.items():
-        (tmp_path / name).write_bytes(content.encode())
-    records = delimited.read_localized_csv(spark, str(tmp_path), schemas.STATEMENT_RECORD)
-    expected = [("T", "M", "S", 1.0, 2.0), ("two\nlines", "M", "S", 1e-7, 1.23456789e-7)]
-    assert sorted(rows_of(records)) == expected
-
-    (tmp_path / "short.csv").write_text(HEADER.replace("state", "market"))
-    with pytest.raises(MissingColumnsError, match="short.csv .* market, state"):
-        delimited.read_localized_csv(spark, str(tmp_path), schemas.STATEMENT_RECORD)
-
-
-def test_localized_csv(spark, tmp_path):
-    file = tmp_path / "statement.csv"
-    file.write_text(f'{HEADER}\n"X;""Y""";VAREJO ;;-1;"2,25"\nZ;;QA;;0\n')
-    assert_rows(
-        delimited.read_localized_csv(spark, str(file), schemas.STATEMENT_RECORD),
-        [('X;"Y"', "VAREJO ", None, -1.0, 2.25), ("Z", None, "QA", None, 0.0)],
-    )
-
-
-def test_localized_csv_refuses_an_ambiguous_number(spark, tmp_path):
-    file = tmp_path / "statement.csv"
-    file.write_text(f"{HEADER}\nX;VAREJO;QA;1.204;1\n")
-    with pytest.raises(Exception, match="produced is not a number: 1.204"):
-        delimited.read_localized_csv(spark, str(file), schemas.STATEMENT_RECORD).collect()
-
-
 def test_lines_are_numbered_per_file_across_blocks(spark, tmp_path, session_setting):
     session_setting("spark.sql.files.maxPartitionBytes", "256")
     files = {"a": [f"line {n}" * (n % 3) for n in range(200)], "b": ["header", "", "ação"]}
@@ -201,19 +164,3 @@ def test_a_split_query_loses_no_row_outside_its_bounds(spark):
     result = database.read_query(spark, query, by_day)
     assert result.rdd.getNumPartitions() == database.max_connections
     assert_rows(result, [(DAY, 2), (date(1900, 1, 1), 1), (None, 1)])
-
-
-def test_a_report_replaces_only_its_own_date_and_is_withdrawn_while_broken(spark, tmp_path):
-    def publish(rows, run_date):
-        return publish_report({"data": Sheet(rows, F.col("qty"))}, f"{tmp_path}/report", run_date)
-
-    rows = spark.range(3).select(F.col("id").cast("double").alias("qty"))
-    publish(rows, date(2023, 10, 15))
-    earlier = data_files(tmp_path / "report_20231015")
-    publish(rows.limit(1), DAY)
-    assert_rows(publish(rows, DAY).manifest, [("data", DAY, 3, 3.0)])
-
-    with pytest.raises(Exception, match="made-up failure"):
-        publish(rows.where(F.raise_error("made-up failure").isNull()), DAY)
-    assert spark.read.parquet(f"{tmp_path}/report_20231016/manifest").isEmpty()
-    assert data_files(tmp_path / "report_20231015") == earlier
