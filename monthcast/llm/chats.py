@@ -62,18 +62,24 @@ def maximal_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART
 def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """The ``maximal_conversations`` with their rendered ``text``. No turn is shortened.
+    """The ``maximal_conversations``, one row each, with their rendered ``text``.
 
-    A conversation is one row while its turn numbers stay below ``turns_per_part``. A longer one
-    comes as several, whose texts in order of ``part`` make up the whole.
+    No turn is shortened, an empty table gives an empty one, and ``turns_per_part`` changes no
+    result. A text has to fit in one value; for longer conversations, use ``format_turns``.
     """
+    in_order = F.sort_array(F.collect_set(F.struct("order", "text")))
+    chats = format_turns(turns, template, turns_per_part).groupBy("conv_id", "n_turns", "n_copies")
+    return chats.agg(F.array_join(in_order["text"], "").alias("text"))
+
+
+def format_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """The rows of the ``maximal_conversations``, each with its rendered ``text`` and ``order``."""
     maximal = stored(maximal_conversations(turns, turns_per_part), "maximal-conversations")
     kept = join_null_safe(_tidy(turns, turns_per_part), lookup(maximal), ["conv_id"], "inner")
-    rendered = template.render(F.col("role"), F.col("text")).alias("rendered")
-    in_order = F.sort_array(F.collect_set(F.struct("turn", *_HALVES, rendered)))
-    return kept.groupBy("conv_id", "part", "n_turns", "n_copies").agg(
-        F.array_join(in_order["rendered"], "").alias("text")
-    )
+    rendered = template.render(F.col("role"), F.col("text")).alias("text")
+    return kept.select(*maximal.columns, F.struct("turn", *_HALVES).alias("order"), rendered)
 
 
 def _tidy(turns: DataFrame, turns_per_part: int) -> DataFrame:

@@ -80,7 +80,7 @@ JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) US
 # For logs without tied turn numbers and without quoted markers.
 MAXIMAL_CHATS = """
 WITH turns AS (
-    SELECT DISTINCT conv_id, turn, greatest(turn, 0) // 1024 AS part,
+    SELECT DISTINCT conv_id, turn,
            concat('<|im_start|>', coalesce(role, 'unknown'), chr(10), text, '<|im_end|>', chr(10))
                AS shown
     FROM conversations
@@ -91,5 +91,5 @@ WITH turns AS (
     SELECT min(conv_id) AS conv_id, n_turns, count(*) AS n_copies FROM logs GROUP BY log, n_turns
     QUALIFY NOT starts_with(lead(log, 1, '') OVER (ORDER BY log), log)
 )
-SELECT conv_id, part, n_turns, n_copies, string_agg(shown, '' ORDER BY turn NULLS FIRST) AS text
+SELECT conv_id, n_turns, n_copies, string_agg(shown, '' ORDER BY turn NULLS FIRST) AS text
 FROM turns JOIN maximal USING (conv_id) GROUP BY ALL"""
