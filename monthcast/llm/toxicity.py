@@ -50,13 +50,11 @@ class Training:
     """``max_fit_rows`` bounds both the sampled rows and the distinct swaps that are fitted on.
 
     A feature is used if, over all labelled rows, it is ``min_lift`` times as common in one class as
-    in the other, and its likelihood-ratio statistic reaches ``min_evidence`` and is among the best
-    ``max_features``. ``pairing`` weighs the counterfactual penalty, 0 turning it off, and
-    ``shrinkage`` the penalty on large weights.
+    in the other, and its likelihood-ratio statistic reaches ``min_evidence``. ``pairing`` weighs
+    the counterfactual penalty, 0 turning it off, and ``shrinkage`` the penalty on large weights.
     """
 
     max_fit_rows: int = 50_000
-    max_features: int = 8192
     min_lift: float = 2.0
     min_evidence: float = 15.0
     pairing: float = 1.0
@@ -82,6 +80,9 @@ def train_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxi
         F.make_valid_utf8(whole_text()).alias("text"), F.col("toxic").cast("boolean")
     )
     rows = stored(rows, "labelled-texts")
+    share = min(1.0, training.max_fit_rows / max(1, rows.count()))
+    lot = F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("lot")
+    rows = rows.withColumn("is_drawn", lot <= share * (1 << 40))
     features, ratios = _telling_features(rows, training)
 
     @F.arrow_udf("array<int>")
@@ -89,9 +90,7 @@ def train_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxi
         index = HashIndex(features)
         return (_present(texts, index) for texts in batches)
 
-    share = min(1.0, training.max_fit_rows / max(1, rows.count()))
-    lot = F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("lot")
-    drawn = rows.where(lot <= share * (1 << 40)).select(lot, "toxic", present("text").alias("held"))
+    drawn = rows.where("is_drawn").select(lot, "toxic", present("text").alias("held"))
     sample = stored(drawn.distinct(), "fit-sample")
     examples = sample.orderBy("lot", "toxic").limit(training.max_fit_rows).toArrow()
     swaps = _swaps(rows, features, training)
@@ -102,7 +101,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic, and ``predicted``, 0 or 1.
 
     A score of exactly one half predicts 1. Null and empty texts get the score of the intercept.
-    Only the text is read, so equal texts score alike. Columns of these two names are replaced.
+    Only the text is read, so equal texts score alike, and an empty table gives an empty one.
+    Columns of these two names are replaced.
     """
 
     @F.arrow_udf("double")
@@ -140,18 +140,22 @@ def _present(texts: pa.Array, index: HashIndex) -> pa.ListArray:
 
 
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of a chunk hold each feature, by label."""
+    """How many texts of a chunk hold each feature: in all, among the toxic and among the drawn."""
     for chunk in chunks(batches, size=2 * CHUNK_BYTES):
         hashes, bounds = _features(chunk["text"])
         held = [distinct(hashes[first:stop]) for first, stop in pairwise(bounds.tolist())]
-        is_toxic = np.repeat(np.asarray(chunk["toxic"]), list(map(len, held)))
-        for label in (False, True):
-            keys, counts = np.unique(np.concatenate(held)[is_toxic == label], return_counts=True)
-            yield pa.record_batch({"key": signed(keys), "texts": counts, "toxic": counts * label})
+        flat, sizes = np.concatenate(held), list(map(len, held))
+        keys, texts = np.unique(flat, return_counts=True)
+        subsets = (flat[np.repeat(np.asarray(chunk[x]), sizes)] for x in ("toxic", "is_drawn"))
+        counts = [np.bincount(keys.searchsorted(np.sort(x)), minlength=len(keys)) for x in subsets]
+        yield pa.record_batch([signed(keys), texts, *counts], ["key", "texts", "toxic", "drawn"])
 
 
 def _telling_features(rows: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen features, ascending, and the log ratio of each one's rates in the two classes."""
+    """The chosen features, ascending, and the log ratio of each one's rates in the two classes.
+
+    One that no drawn text holds could only get a weight of 0. So the sample bounds their number.
+    """
     n_texts, n_toxic = rows.agg(F.count("*"), F.count_if("toxic")).first()
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
@@ -163,15 +167,14 @@ def _telling_features(rows: DataFrame, training: Training) -> tuple[np.ndarray,
     toxic_rate = (toxic + 0.5) / (n_toxic + 1)
     clean_rate = (texts - toxic + 0.5) / (n_texts - n_toxic + 1)
     best = (
-        rows.mapInArrow(_tally, "key long, texts long, toxic long")
+        rows.mapInArrow(_tally, "key long, texts long, toxic long, drawn long")
         .groupBy("key")
-        .agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic"))
+        .agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "drawn")))
+        .where(F.col("drawn") > 0)
         .withColumn("evidence", 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_texts))))
         .where(F.col("evidence") >= training.min_evidence)
         .withColumn("log_ratio", F.log(toxic_rate / clean_rate))
         .where(F.abs("log_ratio") >= log(training.min_lift))
-        .orderBy(F.desc("evidence"), "key")
-        .limit(training.max_features)
         .toArrow()
     )
     keys = unsigned(best["key"])

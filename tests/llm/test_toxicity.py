@@ -1,13 +1,17 @@
 """The toxicity classifier: its counterfactual penalty and its held-out accuracy."""
 
+import re
+from collections import Counter
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from monthcast.llm.identities import IDENTITY_TERMS, swapped_sentences
 from monthcast.llm.queries import read_table, toxicity_scores
-from monthcast.llm.toxicity import Training, train_toxicity, with_toxicity
+from monthcast.llm.toxicity import ToxicityModel, Training, train_toxicity, with_toxicity
 from tests.llm.corpus import assert_extras_survive, documents, prose
 from tests.support import assert_rows, frame
 
@@ -28,6 +32,68 @@ def labelled(spark, rows):
     return frame(spark, rows, "text string, toxic int")
 
 
+def plain_indicators(text):
+    """Each word and stem of a text, with every density that it reaches there."""
+    words = [word.encode() for word in re.findall(r"\w+", text.lower())]
+    stems = ((word[:size], "stem") for word in words for size in (4, 5, 6, 7))
+    counts = Counter([*((word, "word") for word in words), *stems])
+    return {(x, d) for x in counts for d in (0, 1 / 400, 1 / 100) if counts[x] / len(words) >= d}
+
+
+def plain_scores(rows, texts):
+    """The penalised log loss written as dense matrices, and minimised by Newton's method."""
+    rows = [(text or "", toxic) for text, toxic in rows if toxic is not None]
+    sizes = np.bincount([toxic for _, toxic in rows])
+    hits = Counter((x, toxic) for text, toxic in rows for x, d in plain_indicators(text) if d == 0)
+    variances = {}
+    for feature in {x for x, _ in hits}:
+        held = np.array([hits[feature, 0], hits[feature, 1]])
+        table = np.array([held, sizes - held])
+        expected = np.outer(table.sum(axis=1), sizes) / sizes.sum()
+        evidence = 2 * sum(n * np.log(n / e) for n, e in zip(table.flat, expected.flat) if n)
+        ratio = np.diff(np.log((held + 0.5) / (sizes + 1))).item()
+        if evidence >= 15 and abs(ratio) >= np.log(2):
+            variances[feature, 0] = ratio**2
+            variances[feature, 1 / 400] = variances[feature, 1 / 100] = min(ratio**2, 4)
+
+    def matrix(some_texts):
+        sets = map(plain_indicators, some_texts)
+        return np.array([[*(key in held for key in variances), True] for held in sets], float)
+
+    fit_texts, labels = zip(*set(rows), ("", 0))
+    twins = [pair for text, _ in rows for pair in swapped_sentences(text, IDENTITY_TERMS)]
+    shifts = np.subtract(*map(matrix, zip(*twins)))
+    levels = np.array([*(level for _, level in variances), -1])
+    pairing = shifts.T @ shifts * (levels == levels[:, None]) * (len(labels) - 1) / (3 * len(twins))
+    penalty = 2 * pairing + np.diag([*(1 / x for x in variances.values()), 0])
+    design, weights = matrix(fit_texts), np.zeros(len(levels))
+    for _ in range(30):
+        scores = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * scores * (1 - scores) @ design + penalty
+        weights -= np.linalg.solve(curvature, design.T @ (scores - labels) + penalty @ weights)
+    return 1 / (1 + np.exp(-matrix(texts) @ weights))
+
+
+def test_scores_equal_those_of_a_dense_fit(spark):
+    texts = ["", "gay", "an idiot", "what is kind", "a straight insult", f"idiot {prose(1, 150)}"]
+    model = train_toxicity(labelled(spark, BIASED))
+    scored = with_toxicity(documents(spark, list(enumerate(texts))), model).orderBy("doc_id")
+    found = [row.score for row in scored.collect()]
+    assert found == pytest.approx(plain_scores(BIASED, texts), abs=0.002)
+
+
+def test_no_telling_feature_is_cut(spark):
+    vocabulary = " ".join(f"{n}x" for n in range(9000))
+    rows = [(f"{vocabulary * toxic} row{n}", toxic) for n in range(8) for toxic in (0, 1)]
+    assert len(train_toxicity(labelled(spark, rows)).features) > 2 * 9000
+
+
+def test_a_score_of_one_half_predicts_toxic_in_place_of_an_input_column(spark):
+    undecided = ToxicityModel(np.array([], np.uint64), np.array([]), intercept=0.0)
+    docs = documents(spark, [(1, "anything")]).withColumnRenamed("row", "predicted")
+    assert_rows(with_toxicity(docs, undecided).select("score", "predicted"), [(0.5, 1)])
+
+
 def test_only_sentences_that_name_a_group_are_swapped():
     pairs = list(
         swapped_sentences("A Woman spoke. The woman-made mantle fell! No one", IDENTITY_TERMS)
