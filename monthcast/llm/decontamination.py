@@ -7,7 +7,7 @@ The items go to the executors in blocks of bounded size, so the search shuffles
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from monthcast.llm.alignment import MATCH, align
 from monthcast.llm.batches import (
+    GOLDEN,
     HashIndex,
     bounds_of,
     changes,
     chunks,
+    distinct,
+    mix,
     plain_words,
     rows_of,
     shingles,
@@ -31,6 +34,11 @@ from monthcast.llm.frames import spare_name, stored, text_key, with_finding
 
 # How many inserted or deleted words may lie between two seeds of one passage.
 _MAX_DRIFT = 16
+# The places of a gapped seed's second and third word. Any shape in an item meets any in a text,
+# which bridges a replaced, a deleted and up to two inserted words.
+_ITEM_SHAPES = ((1, 3), (2, 4))
+_TEXT_SHAPES = (*_ITEM_SHAPES, (1, 4))
+_SEED_WORDS = 3
 _LEAK = "score long, similarity double, start_word long, stop_word long"
 
 
@@ -38,15 +46,18 @@ _LEAK = "score long, similarity double, start_word long, stop_word long"
 class LeakSearch:
     """What counts as a leak. Words are compared without case and punctuation.
 
-    An item's n-grams of ``seed_width`` words are its seeds, except those that both occur over
-    ``rare_count`` times in the corpus and are in the item's commonest quarter. So an item keeps
-    its seeds however often it has leaked. A passage is aligned if it has two seeds that do not
-    overlap, or all the seeds of a shorter item. It is a leak if it scores ``min_similarity`` of a
-    full copy, or as much as ``long_match_words`` copied words.
+    A seed is three words of an item, adjacent or with small gaps, so that edits at regular places
+    leave some whole. Those that both occur over ``rare_count`` times in the corpus and are in the
+    item's commonest quarter are no seeds; an item thus keeps its seeds however often it has leaked.
+    Nor is a template that over ``rare_items`` items share, unless it is most of an item.
+
+    A passage is aligned if it has two seeds three words apart, or all the seeds of a shorter item.
+    It is a leak if it scores ``min_similarity`` of a full copy, or as much as ``long_match_words``
+    copied words.
     """
 
-    seed_width: int = 3
     rare_count: int = 100
+    rare_items: int = 20
     min_similarity: float = 0.5
     long_match_words: int = 20
     block_bytes: int = 16 << 20
@@ -74,7 +85,8 @@ def with_leaks(
 
     Whole texts are searched. Null and empty texts have no leaks, and such items match nothing. An
     item shorter than a seed matches only a text of just its words. Ids may be null or repeated,
-    equal texts get equal results, and only an input column called ``name`` is replaced.
+    equal texts get equal results, and only an input column called ``name`` is replaced. An empty
+    table gives an empty one, and an empty benchmark no leaks.
     """
     items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).distinct()
     items = stored(items, "benchmark")
@@ -123,31 +135,61 @@ def _search(docs: DataFrame, block: DataFrame, search: LeakSearch) -> DataFrame:
     return leaks
 
 
+def _grams(
+    hashes: np.ndarray, bounds: np.ndarray, shapes: Sequence[tuple[int, int]]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes and first words of all three adjacent words, then of those in each shape."""
+    yield shingles(hashes, bounds, _SEED_WORDS)
+    room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(hashes))
+    for second, third in shapes:
+        combined = (hashes[:-third] * GOLDEN + hashes[second:][: second - third]) * GOLDEN
+        firsts = np.flatnonzero(room > third)
+        yield mix((combined + hashes[third:])[firsts]), firsts
+
+
+def _find_grams(
+    index: HashIndex, hashes: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each gram of some texts that the index holds, and its place there."""
+    positions, slots = [], []
+    for grams, firsts in _grams(hashes, bounds, _TEXT_SHAPES):
+        found, places = index.find(grams)
+        positions.append(firsts[found])
+        slots.append(places)
+    return np.concatenate(positions), np.concatenate(slots)
+
+
 def _rare_seeds(docs: DataFrame, item_texts: pa.Array, search: LeakSearch) -> _Seeds:
     words = plain_words(item_texts)
-    hashes = words.hashes()
-    grams, firsts = shingles(hashes, words.bounds, search.seed_width)
+    hashes, n_items = words.hashes(), len(item_texts)
+    grams, firsts = map(np.concatenate, zip(*_grams(hashes, words.bounds, _ITEM_SHAPES)))
+    in_order = np.argsort(firsts, kind="stable")
+    grams, firsts = grams[in_order], firsts[in_order]
     bounds = firsts.searchsorted(words.bounds)
     items = rows_of(bounds)
     keys, slots = np.unique(grams, return_inverse=True)
-    counts = _corpus_counts(docs, keys, search.seed_width)[slots]
 
+    n_holders = np.bincount(distinct(slots * n_items + items) // max(n_items, 1))
+    is_own = n_holders[slots] <= search.rare_items
+    is_mostly_template = 4 * np.bincount(items, is_own, n_items) < np.diff(bounds)
+    counts = _corpus_counts(docs, keys)[slots]
     ascending = counts[np.lexsort((counts, items))]
     upper_quartile = ascending[(bounds[:-1] + np.diff(bounds) * 3 // 4)[items]]
-    rare = np.flatnonzero(counts <= np.maximum(upper_quartile, search.rare_count))
+    is_rare = counts <= np.maximum(upper_quartile, search.rare_count)
+    rare = np.flatnonzero(is_rare & (is_own | is_mostly_template[items]))
     rare = rare[np.argsort(grams[rare], kind="stable")]
     grams, items, places = grams[rare], items[rare], (firsts - words.bounds[items])[rare]
 
-    first, last = np.diff(bounds), np.zeros(len(item_texts), np.int64)
+    first, last = np.diff(bounds), np.zeros(n_items, np.int64)
     np.minimum.at(first, items, places)
     np.maximum.at(last, items, places)
     opens = np.flatnonzero(changes(grams))
-    spread = np.minimum(last - first, search.seed_width)
+    spread = np.minimum(last - first, _SEED_WORDS)
     key_bounds = np.append(opens, len(grams))
     return _Seeds(hashes, words.bounds, grams[opens], key_bounds, items, places, spread)
 
 
-def _corpus_counts(docs: DataFrame, keys: np.ndarray, width: int) -> np.ndarray:
+def _corpus_counts(docs: DataFrame, keys: np.ndarray) -> np.ndarray:
     """How often all documents together hold each of these n-grams."""
     shared = docs.sparkSession.sparkContext.broadcast(keys)
 
@@ -155,7 +197,7 @@ def _corpus_counts(docs: DataFrame, keys: np.ndarray, width: int) -> np.ndarray:
         index = HashIndex(shared.value)
         for chunk in chunks(batches):
             words = plain_words(chunk["text"])
-            _, hits = index.find(shingles(words.hashes(), words.bounds, width)[0])
+            _, hits = _find_grams(index, words.hashes(), words.bounds)
             yield pa.record_batch(list(np.unique(hits, return_counts=True)), ["slot", "count"])
 
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
@@ -168,15 +210,19 @@ def _leaks(texts: pa.Array, seeds: _Seeds, index: HashIndex, search: LeakSearch)
     """The row, item, score, similarity and span of each passage that aligns well enough."""
     words = plain_words(texts)
     hashes = words.hashes()
-    grams, firsts = shingles(hashes, words.bounds, search.seed_width)
-    found, slots = index.find(grams)
-    for row, item, low, high in _seeded_passages(firsts[found], slots, words.bounds, seeds):
+    positions, slots = _find_grams(index, hashes, words.bounds)
+    for row, item, low, high in _seeded_passages(positions, slots, words.bounds, seeds):
         sought = seeds.words[seeds.word_bounds[item] : seeds.word_bounds[item + 1]]
         text = hashes[words.bounds[row] : words.bounds[row + 1]]
         start = max(0, low - _MAX_DRIFT)
-        best = align(sought, text[start : high + len(sought) + _MAX_DRIFT])
-        similarity = best.score / (MATCH * len(sought))
-        if similarity >= search.min_similarity or best.score >= MATCH * search.long_match_words:
+        passage = text[start : high + len(sought) + _MAX_DRIFT]
+        needed_words = min(search.min_similarity * len(sought), search.long_match_words)
+        # No alignment matches more words than the two have in common.
+        if sum(map(set(passage.tolist()).__contains__, sought.tolist())) < needed_words:
+            continue
+        best = align(sought, passage)
+        if best.score >= MATCH * needed_words:
+            similarity = best.score / (MATCH * len(sought))
             yield row, item, best.score, similarity, start + best.start, start + best.stop
 
 

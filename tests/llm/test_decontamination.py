@@ -1,16 +1,22 @@
 """Alignment against the textbook table, and leaks planted in made-up prose."""
 
+from itertools import cycle, product
+from random import Random
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from monthcast.llm import decontamination
 from monthcast.llm.alignment import GAP, MATCH, MISMATCH, align
+from monthcast.llm.batches import HashIndex, plain_words
 from monthcast.llm.decontamination import LeakSearch, decontaminate, with_leaks
 from monthcast.llm.queries import benchmark_leaks
 from tests.llm.corpus import assert_extras_survive, documents, edited, prose
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 
 WORDS = st.lists(st.integers(0, 3), max_size=15).map(np.array)
 ITEM, LONG_ITEM, STOCK_PHRASE = prose(100, 40), prose(101, 200), prose(102, 24)
@@ -74,6 +80,52 @@ def test_a_stock_phrase_is_no_seed_but_a_much_copied_item_is_caught(spark, no_br
     assert_extras_survive(kept)
 
 
+def reworded(text, edits):
+    """Each word is kept (=), replaced (x), deleted (-) or followed by another (+)."""
+    forms = {"=": "{} ", "x": "other ", "-": "", "+": "{} more "}
+    return "".join(forms[edit].format(word) for word, edit in zip(text.split(), cycle(edits)))
+
+
+def test_the_search_equals_aligning_every_document_with_every_item(spark):
+    random, items = Random(4), [prose(200 + n, size) for n, size in enumerate((14, 29, 50, 89))]
+    regular = ["==x", "x==", "===x", "==-", "=+", "+", "=x", "==x=+", "====xx", "=xx"]
+    irregular = [random.choices("=x-+", (kept, 1, 1, 1), k=99) for kept in (27, 12, 7, 5) * 3]
+    texts = [
+        f"{prose(n, 9)} {reworded(item, edits)}"
+        for n, (item, edits) in enumerate(product(items, regular + irregular))
+    ]
+
+    def words(text):
+        return plain_words(pa.array([text])).hashes()
+
+    expected = [
+        (n, item_id, score)
+        for (n, text), (item_id, item) in product(enumerate(texts), enumerate(map(words, items)))
+        if (score := align(item, words(text)).score) >= min(len(item), 40)
+    ]
+    docs, tested = documents(spark, list(enumerate(texts))), benchmark(spark, enumerate(items))
+    leaks = with_leaks(docs, tested).selectExpr("doc_id", "inline(leaks)")
+    assert len(expected) > 60
+    assert_rows(leaks.select("doc_id", "item_id", "score"), expected)
+
+
+def test_a_template_of_many_items_pairs_no_document_with_them_all(spark):
+    stem = prose(300, 10)
+    items = pa.array([f"{stem} {prose(400 + n, 25)}" for n in range(500)])
+    texts = [*(f"{prose(n, 20)} {stem} {prose(n + 9, 20)}" for n in range(9)), items[7].as_py()]
+    seeds = decontamination._rare_seeds(documents(spark, enumerate(texts)), items, LeakSearch())
+    words = plain_words(pa.array(texts))
+    hits = decontamination._find_grams(HashIndex(seeds.keys), words.hashes(), words.bounds)
+    pairs = [found[:2] for found in decontamination._seeded_passages(*hits, words.bounds, seeds)]
+    assert (9, 7) in pairs and len(pairs) < 10
+
+
+def test_copies_of_an_item_are_all_found_and_ties_go_to_the_greater_id(spark):
+    copies = benchmark(spark, [(item_id, ITEM) for item_id in range(30)])
+    leaks = with_leaks(documents(spark, [(1, ITEM)]), copies).select("leaks.item_id")
+    assert rows_of(leaks) == [(list(range(29, -1, -1)),)]
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, []), benchmark(spark)).collect() == []
     assert decontaminate(documents(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1
