@@ -8,7 +8,7 @@ of the row divides the median cell itself, so even a value with most of the rows
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from monthcast.llm.frames import lookup, stored, whole_text
 _CELLS = 1 << 16
 # Slots are numbered within lanes of a shard, so that no task has to sort a whole one.
 _TIES_PER_LANE = 64
+# Points are stored anew after so many levels, so that no scan replays more cuts than that.
+_LEVELS_PER_TABLE = 3
 # The inverse hyperbolic sine of every finite double lies within this.
 _FARTHEST = 711.0
 
@@ -38,17 +40,19 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``, and ``slot``, which numbers each shard's rows from 0 in a shuffled order.
 
-    Nodes are halved until their average is at most ``target_bytes``, or there are ``n_shards``, a
-    power of two; give one of these. A cut misses the middle by at most half a row, or half of one
-    of the median cell's 65,536 slices. ``size`` weighs the rows, ``text_size`` by default. Numbers
-    and times are spread on a logarithmic scale, and other values by their hash.
+    Each node is halved until it has at most ``target_bytes``, or all are until there are
+    ``n_shards``, a power of two; give one of these. A cut misses the middle by at most half a row,
+    or half of one of the median cell's 65,536 slices. ``size`` weighs the rows, ``text_size`` by
+    default. Numbers and times are spread on a logarithmic scale, and other values by their hash.
 
     Rows with the same ``group``, by default the same text, go to one shard as if they were one row.
-    Only a group that outweighs both the largest row and a quarter of a shard is divided.
+    Only a group that outweighs both the largest row and a whole shard is divided. Those above a
+    quarter of a shard would spoil a cut, so they are dealt out in turn and the cuts make room.
 
     Null and NaN lie below all numbers, and null is a category of its own. Rows equal in id, size
-    and dimensions stay together. A text is never divided, so with few rows or a huge one some
-    shards are empty. Input columns named ``shard`` or ``slot`` are replaced.
+    and dimensions stay together. A text is never divided, so a huge one can exceed the target or
+    leave some of ``n_shards`` empty. Input columns named ``shard`` or ``slot`` are replaced, and an
+    empty table gives an empty one.
     """
     if (target_bytes is None) == (n_shards is None) or not dimensions:
         raise ValueError("give at least one dimension, and either target_bytes or n_shards")
@@ -63,34 +67,46 @@ def assign_shards(
     ]
     points = stored(docs.select(*position), "shard-points")
     total, largest, cells = _measure(points, len(dimensions))
-    depth = ((n_shards or max(1, ceil(total / target_bytes))) - 1).bit_length()
-    groups = _whole_groups(points, limit=max(largest, (total >> depth) // 4))
+    share = total // n_shards if n_shards else target_bytes
+    groups = _whole_groups(points, heavy=max(largest, share // 4), limit=max(largest, share))
 
     def at_root(placed: DataFrame) -> DataFrame:
         lane = F.floor(F.col("tie") / _TIES_PER_LANE)
         return (
             placed.join(lookup(groups), "group", "left")
             .withColumns({name: F.coalesce(f"shared.{name}", name) for name in ("tie", "place")})
-            .withColumns({"cells": cells, "node": F.lit(0), "lane": lane})
+            .withColumns({"own_cells": cells, "node": F.lit(0).cast("long"), "lane": lane})
         )
 
     points, rows = at_root(points), at_root(docs.select(F.struct("*").alias("row"), *position))
-    for _ in range(depth):
-        cuts = _median_cuts(points)
+    for level in range(n_shards.bit_length() - 1) if n_shards else count():
+        points, rows = _dealt(points, level), _dealt(rows, level)
+        cuts = _median_cuts(points, target_bytes or 0)
+        if not n_shards and cuts.isEmpty():
+            break
         points, rows = _descend(points, cuts), _descend(rows, cuts)
+        if (level + 1) % _LEVELS_PER_TABLE == 0:
+            points = stored(points.drop("group", "place", "shared", "cells"), "shard-points")
 
     earlier = Window.partitionBy("node").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     lanes = points.groupBy("node", "lane").count()
     lanes = lanes.select("node", "lane", F.zeroifnull(F.sum("count").over(earlier)).alias("offset"))
+    lanes = stored(lanes, "lanes")
+    number = F.col("node") if n_shards else F.row_number().over(Window.orderBy("node")) - 1
+    leaves = lanes.where(F.col("offset") == 0).select("node", number.cast("int").alias("shard"))
     in_lane = Window.partitionBy("node", "lane").orderBy("tie", "row.doc_id", "size")
     slot = F.col("offset") + F.row_number().over(in_lane) - 1
-    placed = F.col("row").withField("shard", F.col("node")).withField("slot", F.col("slot"))
-    numbered = rows.join(lookup(stored(lanes, "lanes")), ["node", "lane"]).withColumn("slot", slot)
-    return numbered.select(placed.alias("row")).select("row.*")
+    placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    numbered = rows.join(lookup(lanes), ["node", "lane"]).withColumn("slot", slot)
+    return numbered.join(lookup(leaves), "node").select(placed.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder: a file per shard, in slot order."""
+    """Write the result of ``assign_shards`` to a new folder: a file per shard, in slot order.
+
+    One task writes a file, so choose shards of a size that suits one. A shard without rows has no
+    folder, and a path that exists already is an error.
+    """
     in_order = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 
@@ -116,36 +132,55 @@ def _measure(points: DataFrame, n_dimensions: int) -> tuple[int, int, Column]:
     return total or 0, largest or 0, F.array(*cells)
 
 
-def _whole_groups(points: DataFrame, limit: int) -> DataFrame:
-    """The groups of several rows within the limit, each with the ``shared`` position of one."""
-    groups = points.groupBy("group").agg(
-        F.min(F.struct("tie", "place")).alias("shared"),
-        ((F.count("*") > 1) & (F.sum("size") <= limit)).alias("is_whole"),
-    )
-    return stored(groups.where("is_whole").drop("is_whole"), "shard-groups")
+def _whole_groups(points: DataFrame, heavy: int, limit: int) -> DataFrame:
+    """The groups of several rows within the limit, each with the ``shared`` position of one.
+
+    The heavy ones, of which there are at most four per shard, have their ``rank`` by size.
+    """
+    measures = F.sum("size").alias("size"), F.count("*").alias("count")
+    groups = points.groupBy("group").agg(F.min(F.struct("tie", "place")).alias("shared"), *measures)
+    is_heavy = F.col("size") > heavy
+    rivals = Window.partitionBy(F.when(~is_heavy, F.col("group"))).orderBy(F.desc("size"), "group")
+    rank = F.when(is_heavy, F.row_number().over(rivals) - 1).alias("rank")
+    whole = groups.where((F.col("count") > 1) & (F.col("size") <= limit))
+    return stored(whole.select("group", "shared", rank), "shard-groups")
 
 
-def _median_cuts(points: DataFrame) -> DataFrame:
-    """Per node: the widest ``axis``, its median ``cell``, and the last tie of it that goes left."""
+def _dealt(points: DataFrame, level: int) -> DataFrame:
+    """Move each heavy group beyond the first or the last cell, by one bit of its rank."""
+    beyond = F.when(F.bit_get("rank", F.lit(min(level, 31))) == 1, _CELLS).otherwise(-1)
+    outside = F.array_repeat(beyond.cast("long"), F.size("own_cells"))
+    return points.withColumn("cells", F.nvl2("rank", outside, "own_cells"))
+
+
+def _median_cuts(points: DataFrame, target_bytes: int) -> DataFrame:
+    """Per node: the widest ``axis``, its median ``cell``, and the last tie of it that goes left.
+
+    A node that meets the target, or holds a single point, has no cut.
+    """
+    points = points.where(F.col("size") > 0)
+    own_cell = F.when(F.col("cell").between(0, _CELLS - 1), F.col("cell"))
     along = Window.partitionBy("node", "axis")
     below = F.sum("size").over(along.orderBy("cell")) - F.col("size")
     medians = (
         points.select("node", "size", F.posexplode("cells").alias("axis", "cell"))
         .groupBy("node", "axis", "cell")
         .agg(F.sum("size").alias("size"))
-        .withColumn("width", F.max("cell").over(along) - F.min("cell").over(along))
-        .withColumn("lacking", F.sum("size").over(along) / 2 - below)
-        .where(F.col("lacking").between(0, F.col("size")))
-        .groupBy("node")
+        .withColumn("width", F.max(own_cell).over(along) - F.min(own_cell).over(along))
+        .withColumn("total", F.sum("size").over(along))
+        .withColumn("lacking", F.col("total") / 2 - below)
+        .where(F.col("lacking").between(0, F.col("size")) & (F.col("total") > target_bytes))
+        .groupBy("node", "total")
         .agg(F.max(F.struct("width", "axis", "cell", "lacking")).alias("median"))
-        .select("node", "median.axis", "median.cell", "median.lacking")
+        .select("node", "total", "median.axis", "median.cell", "median.lacking")
     )
     middle = F.sum("size").over(Window.partitionBy("node").orderBy("tie")) - F.col("size") / 2
     cuts = (
         points.join(lookup(stored(medians, "median-cells")), "node")
         .where(F.get("cells", "axis") == F.col("cell"))
-        .groupBy("node", "axis", "cell", "lacking", "tie")
+        .groupBy("node", "total", "axis", "cell", "lacking", "tie")
         .agg(F.sum("size").alias("size"))
+        .where(F.col("size") < F.col("total"))
         .withColumn("last_tie", F.when(middle <= F.col("lacking"), F.col("tie")).otherwise(-1))
         .groupBy("node", "axis", "cell")
         .agg(F.max("last_tie").alias("last_tie"))
@@ -155,6 +190,6 @@ def _median_cuts(points: DataFrame) -> DataFrame:
 
 def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
     right = F.array(F.get("cells", "axis"), "tie") > F.array("cell", "last_tie")
-    child = 2 * F.col("node") + right.cast("int")
-    moved = points.join(lookup(cuts), "node").withColumn("node", child)
+    child = 2 * F.col("node") + (F.col("axis").isNotNull() & right).cast("int")
+    moved = points.join(lookup(cuts), "node", "left").withColumn("node", child)
     return moved.drop("axis", "cell", "last_tie")

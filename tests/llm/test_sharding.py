@@ -2,8 +2,11 @@
 
 from collections import defaultdict
 from datetime import date
+from math import asinh
+from random import Random
 from zlib import crc32
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +27,39 @@ def by_shard(sharded):
     return shards
 
 
+def plain_leaves(points, target):
+    """The ids in each leaf of a recursive k-d tree over rows of id, size and coordinates."""
+    sizes = points[:, 1]
+    if sizes.sum() <= target or len(points) == 1:
+        return [sorted(points[:, 0])]
+    widths = np.ptp(points[:, 2:], axis=0)
+    points = points[np.argsort(points[:, 2 + np.flatnonzero(widths == widths.max())[-1]])]
+    left = np.cumsum(points[:, 1]) - points[:, 1] / 2 <= sizes.sum() / 2
+    return plain_leaves(points[left], target) + plain_leaves(points[~left], target)
+
+
+def test_the_leaves_are_those_of_a_recursive_tree(spark):
+    random, target = Random(3), 1700
+    sizes = [2000, *random.choices((1, 5, 40, 400), k=79)]
+    axes = random.sample(range(900), 80), random.sample(range(-200, 200), 80)
+    docs = frame(spark, zip(range(80), sizes, *axes), "doc_id long, slot long, x int, y int")
+    sharded = assign_shards(docs, ["x", "y"], target, size=F.col("slot"), group=F.col("doc_id"))
+    found = {shard: sorted(x.doc_id for x in rows) for shard, rows in by_shard(sharded).items()}
+
+    scaled = (np.array(list(map(asinh, axis))) for axis in axes)
+    points = np.column_stack([range(80), sizes, *((x - x.min()) / np.ptp(x) for x in scaled)])
+    assert found == dict(enumerate(plain_leaves(points, target)))
+    assert all(ids == [0] or sum(sizes[n] for n in ids) <= target for ids in found.values())
+
+
+def test_groups_up_to_a_whole_shard_stay_together_without_unbalancing_it(spark):
+    texts = [*["copy1"] * 95, *["copy2"] * 60, *["copy3"] * 29, *(f"{n:05}" for n in range(216))]
+    Random(1).shuffle(texts)
+    shards = by_shard(assign_shards(documents(spark, enumerate(texts)), ["doc_id"], n_shards=4))
+    assert [len(rows) for rows in shards.values()] == [100] * 4
+    assert sum(len({row.text for row in rows}) for rows in shards.values()) == len(set(texts))
+
+
 def test_a_grid_is_cut_into_its_quadrants_and_written_in_slot_order(spark, tmp_path):
     rows = [
         (16 * x + y, "abc", 1000 + x, date(2023, 1, 1 + y)) for x in range(16) for y in range(16)
