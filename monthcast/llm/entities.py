@@ -1,12 +1,15 @@
 """Personal data in text, found with Spark's regular expressions.
 
 A mention has a value that identifies someone, and may have a prefix and suffix that only show its
-type, such as a country code or ``password=``. People are recognised by a title or a listed given
-name before capitalised words. Once found, those words are mentions wherever they stand in the text.
+type, such as a country code or ``password=``. Capitalised words name a person after a title or a
+listed given name, beside a phrase such as "wrote to", and later in a list of people. Once found,
+those words are mentions wherever they stand in the text. Initials and particles stay, as format.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -30,8 +33,27 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
 }
-# Forms of address in English, German, French, Spanish and Portuguese.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+# Forms of address in English, German, French, Spanish and Portuguese, by the gender they show.
+FEMALE, MALE = 1, -1
+TITLES = {
+    FEMALE: "Mrs Ms Miss Frau Madame Mme Señora Sra".split(),
+    MALE: "Mr Herr Monsieur Señor Sr".split(),
+    None: "Dr Prof".split(),
+}
+# What may stand inside a name, just before a full one, and just after it.
+PARTICLES = "al bin da das de del der di do dos la van von".split()
+BEFORE_PERSON = (
+    "asked,contact,dear,met,name is,signed by,spoke to,thanked,told,written by,wrote to"
+).split(",")
+AFTER_PERSON = "asked,died,met,replied,said,says,spoke,thanked,told,was born,wrote".split(",")
+# Words for a street that follow its name in English, and that precede it in Spanish and Portuguese.
+STREETS_AFTER = "Street St Road Rd Avenue Ave Boulevard Blvd Lane".split()
+STREETS_BEFORE = "Calle Avenida Rua Travessa".split()
+# Capitalised words that are no part of a person's name.
+NOT_NAMES = (
+    "After And As At Bank But Company Corp Dear For From He If In Inc It Ltd Of On She The Then "
+    "They This To Today University We When With Yesterday"
+).split()
 # Endings that show the gender of Russian and Greek surnames.
 SURNAME_ENDINGS = "ов ова ев ева ин ина ский ская ος ου ης ας".split()
 
@@ -47,25 +69,54 @@ class Kind(NamedTuple):
 
 
 DIGITS, LETTERS, EXACT = "digits", "letters", "exact"
-GIVEN_NAME = "given_name"
+GIVEN_NAME, OTHER_NAME = "given_name", "surname"
+# The kind of what has a mention's shape, but fails its check.
+LOOKALIKE = "lookalike"
+
+
+def _any_of(*lists: Iterable[str]) -> str:
+    return f"(?:{'|'.join(chain(*lists))})"
 
-_OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_ANY_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+
+_OCTET, _HEX = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", "[0-9a-fA-F]"
+_ANY_GIVEN_NAME = _any_of(*GIVEN_NAMES.values())
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_NAME_WORD = rf"(?:\p{{Lu}}')?\p{{Lu}}\p{{Ll}}{{1,30}}(?:-?\p{{Lu}}\p{{Ll}}{{1,30}})?{_WORD_END}"
-_PERSON = (
-    rf"(?=\p{{Lu}}){_WORD_START}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}|(?:{_ANY_GIVEN_NAME}) )"
-    rf"{_NAME_WORD}(?: {_NAME_WORD})?"
+_CAPITALISED = rf"(?:\p{{Lu}}')?\p{{Lu}}\p{{Ll}}++(?:-?\p{{Lu}}\p{{Ll}}++)*+{_WORD_END}"
+_NAME_WORD = rf"(?=\p{{Lu}})(?!{_any_of(NOT_NAMES, *TITLES.values())}{_WORD_END}){_CAPITALISED}"
+_NEXT_NAME = rf"(?: (?:{_any_of(PARTICLES)} |\p{{Lu}}\. ?)*+{_NAME_WORD})"
+_FULL_NAME = f"{_NAME_WORD}{_NEXT_NAME}{{1,5}}+"
+_TITLE = rf"(?:{_any_of(*TITLES.values())}\.? )"
+_PERSON = _any_of(
+    [
+        rf"{_TITLE}{{1,3}}(?:\p{{Lu}}\. ?)*+{_NAME_WORD}{_NEXT_NAME}{{0,5}}+",
+        f"(?={_CAPITALISED}{_NEXT_NAME})"
+        rf"(?:(?={_ANY_GIVEN_NAME} )|(?<=\b(?i:{_any_of(BEFORE_PERSON)}) )"
+        rf"|(?={_FULL_NAME} {_any_of(AFTER_PERSON)}\b)){_FULL_NAME}",
+    ]
 )
+_PEOPLE = rf"(?=\p{{Lu}}){_WORD_START}{_PERSON}(?:(?:,|,? and) {_FULL_NAME})*+"
+_STREET_NAME = rf"{_CAPITALISED}(?: (?:d[aeo]s? )?{_CAPITALISED}){{0,2}}"
+_STREET_OPENING = rf"{_any_of(STREETS_BEFORE)} (?:d[aeo]s? (?:la )?)?"
 
 _PATTERNED = (
     Kind(
         "email",
         "",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,7}",
-        r"\.\p{L}{2,24}",
+        r"[\p{L}\p{N}]++(?:[._%+-]++[\p{L}\p{N}]*+){0,32}+@[\p{L}\p{N}-][\p{L}\p{N}.-]*",
+        r"\.\p{L}{2,}+",
         LETTERS,
     ),
+    Kind("iban", r"[A-Z]{2}\d\d", r"(?: ?[A-Z]{4})?(?: ?\d{4}){2,6}(?: ?\d{1,4})", "", DIGITS),
+    Kind(
+        "ipv6_address",
+        rf"(?:2{_HEX}{{3}}|(?i:fe80)):",
+        rf"(?=[\w:]{{0,35}}::|:|(?:\w{{1,4}}:){{6}})(?::?{_HEX}{{1,4}}:){{0,6}}:?{_HEX}{{1,4}}",
+        "",
+        LETTERS,
+    ),
+    Kind("mac_address", "", rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}", "", LETTERS),
+    Kind("street", "", rf"\d{{1,5}} {_STREET_NAME}", f" {_any_of(STREETS_AFTER)}", LETTERS),
+    Kind("street", _STREET_OPENING, rf"{_STREET_NAME},? \d{{1,5}}", "", LETTERS),
     Kind("card", "", r"\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5}", "", DIGITS),
     Kind("ip_address", r"(?<!\d\.)", rf"(?:{_OCTET}\.){{3}}{_OCTET}", r"(?!\.\d)", EXACT),
     Kind("national_id", "", r"\d{3}-\d{2}-\d{4}|\d{3}\.\d{3}\.\d{3}-\d{2}", "", DIGITS),
@@ -77,31 +128,59 @@ _PATTERNED = (
         DIGITS,
     ),
     Kind("phone", r"\+(?:\d{1,3}[ .-]|\d)", r"\d(?:[ .-]?\d){6,13}", "", DIGITS),
-    Kind("secret", r"AKIA|ASIA|gh[pousr]_|sk-", r"[A-Za-z0-9]{16,255}", "", EXACT),
     Kind(
         "secret",
-        r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?|: ?(?=\S{0,99}\d))["']?""",
-        r"[A-Za-z0-9][\w+/.@-]{4,253}[A-Za-z0-9]",
+        r"AKIA|ASIA|eyJ|gh[pousr]_|sk-(?:proj-)?|xox[abp]-|[Bb]earer ",
+        r"(?=[\w.~+/-]{0,99}?(?:\d|\w{16}))[\w.~+/-]{15,}\w",
+        "",
+        EXACT,
+    ),
+    Kind(
+        "secret",
+        r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?"""
+        r"""(?:= ?|: ?(?=\S{0,39}\d|\S{40}))["']?""",
+        r"""(?=[^\s"']*?[\p{L}\p{N}])[^\s"']{5,}[^\s"'.,;)]""",
         "",
         EXACT,
     ),
 )
 _NAMES = (
     Kind(GIVEN_NAME, "", f"(?iu:{_ANY_GIVEN_NAME})", "", LETTERS),
-    Kind("surname", "", ".{2,}?", f"(?iu:{'|'.join(SURNAME_ENDINGS)})?", LETTERS),
+    Kind(OTHER_NAME, "", ".{2,}?", f"(?iu:{_any_of(SURNAME_ENDINGS)})?", LETTERS),
 )
 
 
-def name_words(text: Column) -> Column:
-    """The distinct words of the people named in a text, as written and in capitals."""
-    people = F.regexp_extract_all(text, F.lit(_PERSON), 0)
-    words = F.flatten(F.transform(people, lambda person: F.split(person, r"\.? ")))
+def named_people(text: Column) -> Column:
+    """The passages of a text that name people, one on each line."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(_PEOPLE), 0), "\n")
+
+
+def name_words(people: Column) -> Column:
+    """The distinct words of the names among ``named_people``, as written and in capitals."""
     return let(
-        F.array_except(words, F.lit(TITLES)),
+        F.regexp_extract_all(people, F.lit(_WORD_START + _NAME_WORD), 0),
         lambda names: F.array_union(names, F.transform(names, lambda name: F.upper(name))),
     )
 
 
+def titled_names(people: Column, gender: int) -> Column:
+    """The given names among ``named_people`` that follow a title of this gender."""
+    titled = rf"{_any_of(TITLES[gender])}\.? {_TITLE}*+({_NAME_WORD}){_NEXT_NAME}"
+    return F.array_distinct(F.regexp_extract_all(people, F.lit(titled), 1))
+
+
+def luhn_digit(digits: Column) -> Column:
+    """The digit that, put after these, makes their Luhn sum a multiple of ten."""
+
+    def term(digit: Column, index: Column) -> Column:
+        weighted = digit.cast("int") * (2 - index % 2)
+        return F.when(weighted > 9, weighted - 9).otherwise(weighted)
+
+    terms = F.transform(F.split(F.reverse(digits), ""), term)
+    total = F.aggregate(terms, F.lit(0), lambda so_far, value: so_far + value)
+    return F.pmod(-total, F.lit(10)).cast("string")
+
+
 def mention_pattern(names: Column) -> Column:
     """The pattern of every mention in a text that has these ``name_words``."""
     patterned = "|".join(f"(?:{k.prefix})(?:{k.value})(?:{k.suffix})" for k in _PATTERNED)
@@ -112,20 +191,25 @@ def mention_pattern(names: Column) -> Column:
 def parse_mention(mention: Column) -> Column:
     """``kind``, ``compared_by``, the ``prefix``, ``written`` value and ``suffix``, and ``value``.
 
-    ``value`` is the same for all spellings of an entity.
+    ``value`` is the same for all spellings of an entity. Groups of digits that fail the Luhn test,
+    such as a row of years, are a ``LOOKALIKE``. Written as one number, they are always replaced.
     """
 
     def parsed(kind: Kind) -> Column:
         pattern = f"^({kind.prefix})({kind.value})({kind.suffix})$"
         prefix, written, suffix = (F.regexp_extract(mention, pattern, group) for group in (1, 2, 3))
         plain = {DIGITS: F.regexp_replace(written, r"\D", ""), LETTERS: F.lower(written)}
+        name, value = F.lit(kind.name), plain.get(kind.compared_by, written)
+        if kind.name == "card":
+            is_valid = value.endswith(luhn_digit(F.left(value, F.length(value) - 1)))
+            name = F.when(is_valid | (value == written), name).otherwise(LOOKALIKE)
         fields = F.struct(
-            F.lit(kind.name).alias("kind"),
+            name.alias("kind"),
             F.lit(kind.compared_by).alias("compared_by"),
             prefix.alias("prefix"),
             written.alias("written"),
             suffix.alias("suffix"),
-            plain.get(kind.compared_by, written).alias("value"),
+            value.alias("value"),
         )
         return F.when(mention.rlike(pattern), fields)
 

@@ -1,4 +1,9 @@
-"""Keyed stand-ins with the type, script and format of a value, as Spark expressions."""
+"""Keyed stand-ins with the type, script, gender and format of a value, as Spark expressions.
+
+A value's format lists, for each position, the characters that may stand there. A stand-in is one
+choice of each. Formats come in tiers for when all their stand-ins are taken: the first is closest
+to the value, the second has its length and script, and each further one is a character longer.
+"""
 
 from __future__ import annotations
 
@@ -7,26 +12,31 @@ import hmac
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from monthcast.llm.entities import DIGITS, EXACT, GIVEN_NAMES
+from monthcast.llm.entities import DIGITS, EXACT, GIVEN_NAMES, OTHER_NAME, luhn_digit
 from monthcast.llm.frames import let
 
-# Classes of characters and what may replace one: digits, then vowels and consonants of the Latin,
-# Cyrillic and Greek scripts, then letters of other scripts. The first class that matches applies.
+# The Latin, Cyrillic and Greek scripts: their vowels and consonants, and the last letters that mark
+# a woman's and a man's name.
+_SCRIPTS = (
+    (r"\p{IsLatin}", "aeiou", "bcdfghjklmnprstvz", "a", "o"),
+    (r"\p{IsCyrillic}", "аеиоуя", "бвгджзклмнпрстфхчш", "а", "й"),
+    (r"\p{IsGreek}", "αεηιουω", "βγδζθκλμνξπρτφχψ", "α", "ς"),
+)
+_VOWEL = r"(?iu)[aeiouà-æè-ïò-öø-üаеёиоуыэюяαεηιουωάέήίόύώ]"
+# Other classes of characters and what may replace one. The first class that matches applies.
 _ALPHABETS = (
     (r"\p{N}", "0123456789"),
-    (r"(?iu)[aeiouà-æè-ïò-öø-ü]", "aeiou"),
-    (r"\p{IsLatin}", "bcdfghjklmnpqrstvwxyz"),
-    (r"(?iu)[аеёиоуыэюя]", "аеиоуя"),
-    (r"\p{IsCyrillic}", "бвгджзклмнпрстфхчш"),
-    (r"(?iu)[αεηιουωάέήίόύώ]", "αεηιουω"),
-    (r"\p{IsGreek}", "βγδζθκλμνξπρτφχψ"),
     (r"\p{IsArabic}", "ابتجحدرزسشعفقكلمنهوي"),
     (r"\p{IsHebrew}", "אבגדהוזחטילמנסעפקרשת"),
     (r"\p{IsHan}", "王李张刘陈杨黄赵吴周徐孙马朱胡郭"),
     (r"\p{L}", "abcdefghijklmnopqrstuvwxyz"),
 )
-# After so many collisions a format counts as crowded, and each further attempt adds a character.
-_ATTEMPTS_IN_FORMAT = 6
+# In a format, an octet of an IP address is the character with its number above this one.
+_OCTET_ZERO = 0x100
+_OCTETS_BY_DIGITS = [
+    "".join(chr(_OCTET_ZERO + octet) for octet in octets)
+    for octets in (range(1, 10), range(10, 100), range(100, 255))
+]
 
 
 def given_name_swaps(key: str) -> dict[str, str]:
@@ -34,33 +44,90 @@ def given_name_swaps(key: str) -> dict[str, str]:
 
     So gender and script stay, no name stands for itself, and no two get the same stand-in.
     """
+
+    def lot(name: str) -> bytes:
+        return hmac.digest(key.encode(), name.encode(), "sha256")
+
     swaps = {}
     for names in GIVEN_NAMES.values():
-        ring = sorted(
-            map(str.lower, names), key=lambda name: hmac.digest(
-                key.encode(), name.encode(), "sha256"
-            )
-        )
+        ring = sorted(map(str.lower, names), key=lot)
         swaps.update(zip(ring, ring[1:] + ring[:1]))
     return swaps
 
 
-def propose(kind: Column, value: Column, key: str, attempt: int) -> Column:
-    """A stand-in for a value that depends only on the arguments."""
-    seed = F.sha2(F.concat_ws("\n", F.lit(key), kind, F.lit(attempt), value), 256)
-    extra = max(0, attempt + 1 - _ATTEMPTS_IN_FORMAT)
-    pattern = F.concat(value, F.repeat(F.right(value, F.lit(1)), extra))
+def format_of(kind: Column, value: Column, gender: Column, tier: Column) -> Column:
+    """The characters that each position of a stand-in may have.
 
-    def by_kind(scrambled: Column) -> Column:
-        card = F.concat(F.left(value, F.lit(1)), F.substring(scrambled, 2, F.length(scrambled) - 2))
-        address = F.concat(_address(value, seed, attempt), F.right(scrambled, F.lit(extra)))
-        return (
-            F.when(kind == "card", let(card, _with_check_digit))
-            .when(kind == "ip_address", address)
-            .otherwise(scrambled)
+    In a name, consonants and vowels alternate so that it can be spoken. Its last letter shows the
+    ``gender`` of its titles, or else the one that its own last letter shows.
+    """
+    is_name = (kind == OTHER_NAME) & (tier == 0)
+    filler = F.repeat(F.regexp_extract(value, r"[\p{L}\p{N}]", 0), tier - 1)
+    is_hexadecimal = kind.isin("ipv6_address", "mac_address") | value.rlike("^[0-9a-fA-F]{12,}+$")
+    traits = F.struct(
+        is_hexadecimal.alias("is_hexadecimal"),
+        F.length(value).alias("size"),
+        ((gender != 0) | F.right(value, F.lit(1)).rlike(_VOWEL)).alias("ends_in_vowel"),
+    )
+
+    def choices(whole: Column, character: Column, index: Column) -> Column:
+        n_after = whole["size"] - 1 - index
+        by_turns = whole["ends_in_vowel"] == (n_after % 2 == 0)
+        is_vowel = F.when(is_name, by_turns).otherwise(character.rlike(_VOWEL))
+        is_ending = is_name & (n_after == 0)
+
+        def in_script(vowels: str, consonants: str, female: str, male: str) -> Column:
+            return (
+                F.when(tier > 0, vowels + consonants)
+                .when(is_ending & (gender != 0), F.when(gender > 0, female).otherwise(male))
+                .when(is_ending & character.isin(female, male), character)
+                .when(is_ending & is_vowel, vowels.replace(female, "").replace(male, ""))
+                .otherwise(F.when(is_vowel, vowels).otherwise(consonants))
+            )
+
+        alphabet = F.coalesce(
+            F.when((index == 0) & (kind == "card"), character),
+            F.when((index == 0) & character.rlike("[2-9]"), "23456789"),
+            F.when(whole["is_hexadecimal"] & character.rlike("[a-fA-F]"), "abcdef"),
+            *(F.when(character.rlike(script), in_script(*rest)) for script, *rest in _SCRIPTS),
+            *(F.when(character.rlike(members), letters) for members, letters in _ALPHABETS),
+            character,
         )
+        return let(alphabet, lambda letters: _in_case_of(character, letters))
+
+    def octets(written: Column) -> Column:
+        as_long = F.get(F.lit(_OCTETS_BY_DIGITS), F.length(written) - 1)
+        return F.when(tier == 0, as_long).otherwise("".join(_OCTETS_BY_DIGITS))
+
+    unchecked = F.when(kind == "card", F.left(value, F.length(value) - 1)).otherwise(value)
+    characters = F.split(F.concat(unchecked, filler), "")
+    spelled = let(traits, lambda whole: F.transform(characters, lambda x, i: choices(whole, x, i)))
+    address = F.transform(F.split(F.concat(value, F.repeat(F.lit(".0"), tier - 1)), r"\."), octets)
+    return F.when(kind == "ip_address", address).otherwise(spelled)
 
-    return let(_scramble(pattern, seed), by_kind)
+
+def n_stand_ins(form: Column) -> Column:
+    """How many stand-ins a format has, as a double."""
+    return F.aggregate(form, F.lit(1.0), lambda so_far, choices: so_far * F.length(choices))
+
+
+def drawn(kind: Column, form: Column, seed: Column) -> Column:
+    """The stand-in of a format that a secret seed picks."""
+
+    def pick(secret: Column, choices: Column, index: Column) -> Column:
+        digest = F.sha2(F.concat(secret, index.cast("string")), 256)
+        return _choice(choices, F.conv(F.left(digest, F.lit(7)), 16, 10).cast("long"))
+
+    return _finished(kind, let(seed, lambda x: F.transform(form, lambda y, i: pick(x, y, i))))
+
+
+def numbered(kind: Column, form: Column, number: Column) -> Column:
+    """Each of a format's stand-ins once, as ``number`` runs from 0 up to ``n_stand_ins``."""
+
+    def pick(choices: Column, index: Column) -> Column:
+        return _choice(choices, F.floor(number / n_stand_ins(F.slice(form, 1, index))))
+
+    return _finished(kind, F.transform(form, pick))
 
 
 def write_like(mention: Column, surrogate: Column) -> Column:
@@ -74,55 +141,42 @@ def write_like(mention: Column, surrogate: Column) -> Column:
         .when(written == F.upper(written), F.upper(surrogate))
         .otherwise(F.array_join(cased, ""))
     )
-    return F.concat(mention["prefix"], body, mention["suffix"])
+    rechecked = _with_check_pair(mention["prefix"], mention["value"], surrogate)
+    prefix = F.when(mention["kind"] == "iban", rechecked).otherwise(mention["prefix"])
+    return F.concat(prefix, body, mention["suffix"])
 
 
-def _in_case_of(model: Column, character: Column) -> Column:
-    return F.when(model.rlike(r"\p{Lu}"), F.upper(character)).otherwise(character)
+def _in_case_of(model: Column, letters: Column) -> Column:
+    return F.when(model.rlike(r"\p{Lu}"), F.upper(letters)).otherwise(letters)
 
 
-def _draw(seed: Column, index: Column) -> Column:
-    digest = F.sha2(F.concat(seed, index.cast("string")), 256)
-    return F.conv(F.left(digest, F.lit(7)), 16, 10).cast("int")
+def _choice(choices: Column, number: Column) -> Column:
+    return F.substring(choices, (number % F.length(choices) + 1).cast("int"), 1)
 
 
-def _scramble(value: Column, seed: Column) -> Column:
-    """Each character replaced by one of its class. Long hexadecimal strings stay hexadecimal."""
-    is_hexadecimal = value.rlike("^[0-9a-fA-F]{12,}$")
+def _finished(kind: Column, picks: Column) -> Column:
+    """The picked characters as a value: a card gets its check digit, an address its dots."""
 
-    def replaced(character: Column, index: Column) -> Column:
-        alphabet = F.coalesce(
-            F.when((index == 0) & character.rlike("[2-9]"), "23456789"),
-            F.when(character.rlike("[a-fA-F]") & is_hexadecimal, "abcdef"),
-            *(F.when(character.rlike(members), letters) for members, letters in _ALPHABETS),
-            character,
+    def spell(text: Column) -> Column:
+        octets = F.transform(F.split(text, ""), lambda x: (F.ascii(x) - _OCTET_ZERO).cast("string"))
+        return (
+            F.when(kind == "card", F.concat(text, luhn_digit(text)))
+            .when(kind == "ip_address", F.array_join(octets, "."))
+            .otherwise(text)
         )
-        drawn = let(alphabet, lambda x: F.substring(x, _draw(seed, index) % F.length(x) + 1, 1))
-        return let(drawn, lambda letter: _in_case_of(character, letter))
 
-    return F.array_join(F.transform(F.split(value, ""), replaced), "")
+    return let(F.array_join(picks, ""), spell)
 
 
-def _address(value: Column, seed: Column, attempt: int) -> Column:
-    """Valid octets, at first with as many digits as the originals."""
+def _with_check_pair(opening: Column, account: Column, surrogate: Column) -> Column:
+    """An IBAN's country with the check digits that keep its remainder modulo 97.
 
-    def octet(original: Column, index: Column) -> Column:
-        if attempt >= _ATTEMPTS_IN_FORMAT // 2:
-            return 1 + _draw(seed, index) % 254
-        digits = F.length(original) - 1
-        least, choices = F.get(F.lit([1, 10, 100]), digits), F.get(F.lit([9, 90, 155]), digits)
-        return least + _draw(seed, index) % choices
-
-    return F.array_join(F.transform(F.split(value, r"\."), octet).cast("array<string>"), ".")
-
-
-def _with_check_digit(digits: Column) -> Column:
-    """The digits, and the one that makes their Luhn sum a multiple of ten."""
+    The letters stay where they are, so the stand-in is valid whenever the original is.
+    """
 
-    def term(digit: Column, index: Column) -> Column:
-        weighted = digit.cast("int") * (2 - index % 2)
-        return F.when(weighted > 9, weighted - 9).otherwise(weighted)
+    def remainder(digits: Column) -> Column:
+        # The country's four digits and the two check digits are moved behind the account.
+        return (digits.cast("decimal(38, 0)") % 97).cast("int") * 1_000_000
 
-    terms = F.transform(F.split(F.reverse(digits), ""), term)
-    total = F.aggregate(terms, F.lit(0), lambda so_far, value: so_far + value)
-    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+    check = F.right(opening, F.lit(2)).cast("int") + remainder(account) - remainder(surrogate)
+    return F.overlay(opening, F.format_string("%02d", F.pmod(check - 2, F.lit(97)) + 2), 3)

@@ -7,16 +7,31 @@ lists, no surrogate is a real value of the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthcast.llm.entities import GIVEN_NAME, mention_pattern, name_words, parse_mention
+from monthcast.llm import lookalikes
+from monthcast.llm.entities import (
+    FEMALE,
+    GIVEN_NAME,
+    LOOKALIKE,
+    MALE,
+    mention_pattern,
+    name_words,
+    named_people,
+    parse_mention,
+    titled_names,
+)
 from monthcast.llm.frames import lookup, spare_name, stored, text_key, with_finding
-from monthcast.llm.lookalikes import given_name_swaps, propose, write_like
 
-_ENTITY = ["kind", "value"]
+_ENTITY, _FORMAT, _OFFER = ["kind", "value"], ["kind", "format"], ["kind", "surrogate"]
+# An entity whose draws have all collided may be in a crowded format. It cannot be if the format has
+# this many stand-ins for each entity of the corpus, so a listed format is never larger than that.
+_DRAWS, _ROOM_PER_ENTITY = 3, 16
+_PER_LANE = 4096
 
 
 def replace_entities(docs: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
@@ -26,27 +41,21 @@ def replace_entities(docs: DataFrame, key: str, count_as: str | None = None) ->
     event logs as well. ``count_as`` names a column, new or replaced, for the number of mentions.
 
     Whole texts are searched, and those without mentions come back unchanged, null ones as null.
-    Ids play no part, repeated rows are rewritten alike, and other columns pass through.
+    Ids play no part, repeated rows are rewritten alike, and other columns pass through. An empty
+    table gives an empty one.
     """
     if not key:
         raise ValueError("the key must not be empty")
-    texts = docs.select("text", name_words(F.col("text")).alias("names"))
-    every = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)
-    found = texts.select(
-        text_key().alias("text_key"), "names", F.posexplode(every).alias("position", "mention")
-    )
-    found = found.withColumn("names", F.when(F.col("position") == 0, F.col("names"))).distinct()
-    found = stored(found.withColumn("mention", parse_mention(F.col("mention"))), "mentions")
-    mentions = found.select("*", "mention.kind", "mention.value")
-
-    table = surrogate_table(stored(mentions.select(*_ENTITY).distinct(), "entities"), key)
-    replacement = write_like(F.col("mention"), F.col("surrogate")).alias("replacement")
-    in_order = F.sort_array(F.collect_list(F.struct("position", replacement)))["replacement"]
-    edits = (
-        mentions.join(lookup(table), _ENTITY)
-        .groupBy("text_key")
-        .agg(F.struct(F.max("names").alias("names"), in_order.alias("new")).alias("finding"))
+    mentions = _mentions(docs)
+    entities = mentions.groupBy(*_ENTITY).agg(F.zeroifnull(F.sum("gender")).alias("gender"))
+    table = surrogate_table(stored(entities, "entities"), key)
+    replacement = lookalikes.write_like(F.col("mention"), F.col("surrogate")).alias("replacement")
+    finding = F.struct(
+        F.max("names").alias("names"),
+        F.sort_array(F.collect_list(F.struct("position", replacement)))["replacement"].alias("new"),
+        F.count_if(F.col("kind") != LOOKALIKE).cast("int").alias("count"),
     )
+    edits = mentions.join(lookup(table), _ENTITY).groupBy("text_key").agg(finding.alias("finding"))
 
     name = spare_name(docs, f"{count_as}_edits")
     edit = F.col(name)
@@ -54,33 +63,104 @@ def replace_entities(docs: DataFrame, key: str, count_as: str | None = None) ->
     woven = F.array_join(F.zip_with(between, edit["new"], lambda a, b: F.concat_ws("", a, b)), "")
     changes = {"text": F.when(edit.isNull(), F.col("text")).otherwise(woven)}
     if count_as:
-        changes[count_as] = F.zeroifnull(F.array_size(edit["new"]))
+        changes[count_as] = F.zeroifnull(edit["count"])
     return with_finding(docs, stored(edits, "edits"), name).withColumns(changes).drop(name)
 
 
+def _mentions(docs: DataFrame) -> DataFrame:
+    """The parsed mentions of each distinct text, the first of them with the text's ``names``."""
+    people = F.col("people")
+    texts = docs.select("text", named_people(F.col("text")).alias("people")).withColumns(
+        {
+            "names": name_words(people),
+            "women": titled_names(people, FEMALE),
+            "men": titled_names(people, MALE),
+        }
+    )
+    every = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)
+    is_woman, is_man = (F.array_contains(group, F.col("mention")) for group in ("women", "men"))
+    found = texts.select("*", F.posexplode(every).alias("position", "mention")).select(
+        text_key().alias("text_key"),
+        "position",
+        "mention",
+        F.when(F.col("position") == 0, F.col("names")).alias("names"),
+        F.when(is_woman, FEMALE).when(is_man, MALE).alias("gender"),
+    )
+    parsed = found.distinct().withColumn("mention", parse_mention(F.col("mention")))
+    return stored(parsed, "mentions").select("*", "mention.kind", "mention.value")
+
+
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """A stored table with a ``surrogate`` for each distinct ``kind`` and ``value``.
 
-    A proposal is refused if it is a real value or already given out, and where several entities
-    propose the same, the least value gets it. The others propose again until all have one. So an
-    entity's surrogate is the same in another corpus too, unless it collides there.
+    ``gender`` is positive for a woman's given name and negative for a man's. Every entity proposes
+    a keyed draw from its format. That is refused if it is a real value or already given out, and of
+    several who propose the same, the least value gets it. The others propose again. So an entity's
+    surrogate is the same in another corpus too, unless it collides there.
+
+    In a crowded format, the stand-ins that are still free are dealt out in a keyed order. Only when
+    none is left does an entity move on to the next tier of formats.
     """
-    swaps = given_name_swaps(key)
-    swapped = F.create_map(*map(F.lit, chain.from_iterable(swaps.items())))[F.col("value")]
-    is_listed = (F.col("kind") == GIVEN_NAME) & F.col("value").isin(*swaps)
-    settled = entities.where(is_listed).select(*_ENTITY, swapped.alias("surrogate"))
-    pending, real = entities.where(~is_listed), entities.select("kind", "value")
+    swaps = lookalikes.given_name_swaps(key)
+    kind, value, form = F.col("kind"), F.col("value"), F.col("format")
+    swapped = F.create_map(*map(F.lit, chain.from_iterable(swaps.items())))[value]
+    fixed = F.when(kind == GIVEN_NAME, swapped).when(kind == LOOKALIKE, value)
+    settled = entities.where(fixed.isNotNull()).select(*_ENTITY, fixed.alias("surrogate"))
+    pending = entities.where(fixed.isNull()).withColumn("tier", F.lit(0))
+    own_format = lookalikes.format_of(kind, value, F.col("gender"), F.col("tier"))
+
+    def untaken(offers: DataFrame) -> DataFrame:
+        taken = settled.select(*_OFFER).union(entities.select(*_ENTITY))
+        return offers.where(~F.col("surrogate").isin(*swaps)).join(lookup(taken), _OFFER, "anti")
+
     for attempt in count():
-        taken = settled.select("kind", "surrogate").union(real)
-        proposal = propose(F.col("kind"), F.col("value"), key, attempt)
-        proposals = stored(pending.select(*_ENTITY, proposal.alias("surrogate")), "proposals")
-        granted = (
-            proposals.where(~F.col("surrogate").isin(*swaps))
-            .join(lookup(taken), ["kind", "surrogate"], "left_anti")
-            .groupBy("kind", "surrogate")
-            .agg(F.min("value").alias("value"))
-        )
+        salt = f"{key}\n{attempt}"
+        drawing = pending.withColumn("format", own_format)
+        proposals = drawing.withColumn("surrogate", lookalikes.drawn(kind, form, _lot(salt, value)))
+        if attempt >= _DRAWS:
+            proposals = stored(proposals, "formats")
+            is_crowded = lookalikes.n_stand_ins(form) <= _ROOM_PER_ENTITY * entities.count()
+            dealt = _dealt(proposals.where(is_crowded).drop("surrogate"), untaken, salt)
+            proposals = proposals.where(~is_crowded).unionByName(dealt)
+        proposals = stored(proposals.drop("format"), "proposals")
+        granted = untaken(proposals).groupBy(*_OFFER).agg(F.min(value).alias("value"))
         settled = stored(settled.unionByName(granted), "surrogates")
-        pending = proposals.join(lookup(settled), _ENTITY, "left_anti")
+        pending = proposals.join(lookup(settled), _ENTITY, "anti").drop("surrogate")
         if pending.isEmpty():
             return settled
+
+
+def _dealt(waiting: DataFrame, untaken: Callable[[DataFrame], DataFrame], salt: str) -> DataFrame:
+    """Pair entities with the free stand-ins of their formats, or raise their ``tier`` if none is.
+
+    Both are ranked within lanes of the format. Who is left over in a lane waits another turn.
+    """
+    form, first = F.col("format"), F.col("first")
+    last = lookalikes.n_stand_ins(form).cast("long") - 1
+    numbers = F.sequence(first, F.least(first + _PER_LANE - 1, last))
+    stand_in = lookalikes.numbered(F.col("kind"), form, F.col("number"))
+    offers = (
+        waiting.select(*_FORMAT)
+        .distinct()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_PER_LANE))))
+        .repartition(*_FORMAT, "first")
+        .withColumn("number", F.explode(numbers))
+        .select(*_FORMAT, stand_in.alias("surrogate"))
+    )
+    free = stored(untaken(stored(offers, "stand-ins")), "free-stand-ins")
+    lanes = free.groupBy(*_FORMAT).agg(F.ceil(F.count("*") / _PER_LANE).alias("n_lanes"))
+    lanes, lane = lookup(stored(lanes, "lanes")), [*_FORMAT, "lane"]
+
+    def ranked(rows: DataFrame, by: str) -> DataFrame:
+        lot = _lot(salt, F.col(by))
+        placed = rows.join(lanes, _FORMAT).withColumn("lane", F.pmod(F.xxhash64(lot), "n_lanes"))
+        rank = F.row_number().over(Window.partitionBy(*lane).orderBy(lot))
+        return placed.withColumn("rank", rank).drop("n_lanes")
+
+    paired = ranked(waiting, "value").join(ranked(free, "surrogate"), [*lane, "rank"], "left")
+    moving_on = waiting.join(lanes, _FORMAT, "anti").withColumn("tier", F.col("tier") + 1)
+    return paired.drop("lane", "rank").unionByName(moving_on, allowMissingColumns=True)
+
+
+def _lot(salt: str, value: Column) -> Column:
+    return F.sha2(F.concat_ws("\n", F.lit(salt), "kind", value), 256)
