@@ -21,7 +21,7 @@ from monthcast.llm.frames import stored
 from monthcast.llm.jaccard import Similarity, drop_near_duplicates
 from monthcast.llm.pieces import encode_texts
 from monthcast.llm.quality import keep_good_documents
-from monthcast.llm.queries import piece_vocabulary, read_table, surrogate_key
+from monthcast.llm.queries import SURROGATE_KEY_SETTING, piece_vocabulary, read_table, surrogate_key
 from monthcast.llm.surrogates import replace_entities
 from monthcast.session import build_session
 
@@ -73,12 +73,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(argv: list[str] | None = None) -> None:
     parser = ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("--input", required=True, help="folder with documents and benchmark")
     parser.add_argument("--output", required=True, help="new folder for the encoded documents")
-    args = parser.parse_args()
-    run(build_session(), args.input).write.parquet(args.output)
+    args, spark = parser.parse_args(argv), build_session()
+    if not spark.conf.get(SURROGATE_KEY_SETTING, None):
+        parser.error(f"set {SURROGATE_KEY_SETTING}: with a public key, surrogates protect nobody")
+    run(spark, args.input).write.parquet(args.output)
 
 
 if __name__ == "__main__":
