@@ -68,7 +68,7 @@ def similarity_classes(
 
     A null text or one without words links with nothing. Repeated rows are copies, and rows that
     share an id are still judged by their own texts. A null id names no class, so ``component_id``
-    is null only if all ids of the class are. Other columns are ignored.
+    is null only if all ids of the class are. Other columns are ignored, and no rows give no rows.
     """
     prefixes = set_prefixes(docs, similarity.width, similarity.ratio)
     texts = candidate_groups(docs, prefixes)

@@ -35,7 +35,7 @@ def score_documents(
     and ``n_known`` counts its tokens seen in training. The commonest words are broadcast for this,
     and the others joined. ``score`` is its log10 probability under the filter's counts, where each
     order is smoothed with ``prior_weight`` imagined tokens from the order below (MacKay and Peto
-    1995). The three limits bound memory and change no result.
+    1995). The three limits bound memory and change no result. An empty table gives an empty one.
 
     Every row is scored whole and on its own, whatever its id. A null text is empty, with one end
     token. Under a model of no text both scores are 0. Other columns are ignored.

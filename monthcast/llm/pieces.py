@@ -76,7 +76,7 @@ def encode_texts(
 
     Each row is encoded whole and on its own, whatever its id. A null or empty text gives only the
     start and end ids asked for, and malformed UTF-8 is read as U+FFFD. Other columns pass through,
-    unless an output has their name.
+    unless an output has their name. An empty table gives an empty one.
     """
     outputs = [T.StructField("token_ids", T.ArrayType(T.IntegerType()))]
     outputs += [T.StructField("decoded", T.StringType())] if round_trip else []

@@ -104,7 +104,7 @@ def judge_quality(
     the result is stored, so leave out the text where it is not needed.
 
     Ids play no part, and repeated rows count as often as they occur. A probability equal to the
-    limit is kept. Input columns named like an output are replaced.
+    limit is kept. Input columns named like an output are replaced, and no rows give no rows.
     """
     votes = list((rules or default_rules()).values())
     measured = with_signals(docs)

@@ -79,3 +79,9 @@ def test_a_stage_alone_on_odd_rows(spark, tmp_path, surrogate_secret, no_broadca
 
 def test_empty_tables(spark, tmp_path, surrogate_secret):
     assert run_on(spark, tmp_path, [], []) == []
+
+
+def test_the_command_refuses_to_run_without_a_key(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--input", str(tmp_path), "--output", f"{tmp_path}/tokens"])
+    assert "surrogates.secret" in capsys.readouterr().err

@@ -3,11 +3,12 @@
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from monthcast.llm.label_model import ABSTAIN, BAD, GOOD, fit_patterns
-from monthcast.llm.quality import judge_quality, keep_good_documents
+from monthcast.llm.quality import default_rules, judge_quality, keep_good_documents
 from monthcast.llm.queries import quality_verdicts, read_table
 from monthcast.llm.queries_sql import QUALITY_COUNTS
 from tests.llm.corpus import assert_extras_survive, documents, prose, runs_python
@@ -60,6 +61,29 @@ def test_one_failed_rule_is_outvoted_but_junk_is_not(spark):
     assert_extras_survive(kept)
 
 
+def plain_posteriors(votes):
+    """Expectation-maximisation over every single row, from the library's imagined votes."""
+    cast = np.eye(3)[votes]
+    priors, belief = np.array([[8.0, 2.0, 10.0], [0.2, 2.0, 17.8]]), np.zeros((2, len(votes)))
+    for _ in range(500):
+        tallies = priors[:, None] + np.einsum("cn,nrv->crv", belief, cast)
+        chances = np.einsum("crv,nrv->cnr", tallies / tallies.sum(axis=2, keepdims=True), cast)
+        joint = (belief.sum(axis=1, keepdims=True) + 1) * chances.prod(axis=2)
+        belief = joint / joint.sum(axis=0)
+    return belief[1]
+
+
+def test_verdicts_equal_those_of_a_fit_row_by_row(spark, sample_root):
+    docs = read_table(spark, str(sample_root / "sf0.001"), "documents")
+    rows = judge_quality(docs).withColumn("votes", F.array(*default_rules().values())).collect()
+    posteriors = plain_posteriors(np.array([row.votes for row in rows]))
+    assert [row.quality_probability for row in rows] == pytest.approx(posteriors, abs=1e-5)
+    assert all(row.kept == (p >= 0.5 and not row.base_failed) for row, p in zip(rows, posteriors))
+
+    limit = min(row.quality_probability for row in rows if not row.base_failed)
+    assert judge_quality(docs, min_probability=limit).where("kept = base_failed").isEmpty()
+
+
 def test_an_empty_table(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
