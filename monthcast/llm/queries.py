@@ -19,7 +19,7 @@ from monthcast.llm.periodic_runs import collapse_runs
 from monthcast.llm.pieces import Vocabulary, encode_texts, load_vocabulary
 from monthcast.llm.prefix_trie import build_trie, ending_digests
 from monthcast.llm.quality import judge_quality
-from monthcast.llm.repeats import remove_repeats
+from monthcast.llm.repeats import Passage, remove_repeats
 from monthcast.llm.sharding import assign_shards, text_size
 from monthcast.llm.surrogates import replace_entities
 from monthcast.llm.toxicity import train_toxicity, with_toxicity
@@ -51,14 +51,20 @@ def surrogate_key(spark: SparkSession) -> str:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that also occur elsewhere."""
-    size = F.octet_length(whole_text()).cast("long")
-    return remove_repeats(read_table(spark, sf_dir, "documents"), min_length=400).select(
+    """What is left of each document without the 400-byte strings that also occur elsewhere.
+
+    Fifty short words take fewer bytes than that. Such a repeated passage stays, but is flagged.
+    """
+    size, docs = F.octet_length(whole_text()).cast("long"), read_table(spark, sf_dir, "documents")
+    return remove_repeats(docs, min_length=400, flag=Passage(min_words=50)).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "has_repeat",
+        F.col("removed").alias("removed_spans"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
 
 

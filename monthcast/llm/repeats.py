@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from monthcast.llm.batches import GOLDEN, changes, chunks, flat_bytes, signed
 from monthcast.llm.frames import (
+    WORD,
     join_sparse,
     let,
     lookup,
@@ -41,11 +43,20 @@ from monthcast.llm.run_index import build_index, passage_bounds
 _WINDOWS_PER_PIECE = 1 << 15
 # Small groups share an index up to this size, at which its arrays still fit the processor's cache.
 _CACHED_BYTES = 60_000
-_ANCHORS = "text_key binary, offset int, anchor long, first int, stop int"
+_ANCHORS = "text_key binary, offset int, anchor long, first int, stop int, count int"
 _MARKS = "text_key binary, offset int, size int, bytes binary"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, block_bytes: int = 1 << 20) -> DataFrame:
+class Passage(NamedTuple):
+    """A stretch of more than ``min_words`` words, covered by repeated strings of ``min_bytes``."""
+
+    min_words: int = 50
+    min_bytes: int = 200
+
+
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, block_bytes: int = 1 << 20, flag: Passage | None = None
+) -> DataFrame:
     """Cut each byte covered by a string of ``min_length`` bytes that also starts anywhere else.
 
     Texts are UTF-8 bytes. Matches may overlap and lie in one document, but never span two, and
@@ -54,24 +65,48 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, block_bytes: int = 1
     Returns every row with ``removed``, the maximal removed spans as ``start`` and ``stop`` byte
     offsets, and ``kept``, the other bytes. A cut may fall inside a character, so ``kept`` is
     binary. Input columns of these two names are replaced. A null text is empty, ids play no part,
-    and repeated rows are copies of each other. Long texts are searched in overlapping pieces.
+    and repeated rows are copies of each other. Long texts are searched in overlapping pieces, and
+    an empty table gives an empty one.
+
+    With ``flag``, the column ``has_repeat`` is added or replaced too. It marks the rows that lose
+    bytes, and those with a repeat that is too short to cut but still such a passage.
+    """
+    spans = _repeated_spans(docs, min_length, block_bytes)
+    marked = with_finding(docs, spans, "removed")
+    if flag is not None:
+        shorter = _repeated_spans(docs, flag.min_bytes, block_bytes, settled=spans)
+        has_passage = let(whole_text().cast("binary"), partial(_holds_passage, flag=flag))
+        has_repeat = F.col("removed").isNotNull() | has_passage.eqNullSafe(True)
+        marked = with_finding(marked, shorter, "has_repeat").withColumn("has_repeat", has_repeat)
+    marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
+    return marked.withColumn("kept", let(whole_text().cast("binary"), _outside_removed))
+
+
+def _repeated_spans(
+    docs: DataFrame, min_length: int, block_bytes: int, settled: DataFrame | None = None
+) -> DataFrame:
+    """A stored table of each text's maximal spans of repeated windows, as its ``finding``.
+
+    The texts that ``settled`` lists get none, and are indexed only where another may match them.
     """
     if not 0 < 8 * min_length <= block_bytes:
         raise ValueError("min_length must be positive, and a block must hold eight such strings")
     passages, anchor_length, found = _pieces(docs, min_length), -(-min_length // 4), []
     while True:
-        grouped = _shared_passages(passages, min_length, anchor_length)
+        grouped = _shared_passages(passages, min_length, anchor_length, settled)
         marks = stored(_search_blocks(grouped, min_length, block_bytes), "repeat-marks")
         found.append(marks.where(F.col("bytes").isNull()))
         passages = marks.where(F.col("bytes").isNotNull()).drop("size")
         if passages.isEmpty():
-            break
+            wanted = _unsettled(reduce(DataFrame.union, found), settled)
+            return stored(_maximal_spans(wanted), "repeat-spans")
         anchor_length = min_length - (min_length - anchor_length) // 8
 
-    spans = stored(_maximal_spans(reduce(DataFrame.union, found)), "repeat-spans")
-    marked = with_finding(docs, spans, "removed")
-    marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
-    return marked.withColumn("kept", let(whole_text().cast("binary"), _outside_removed))
+
+def _unsettled(rows: DataFrame, settled: DataFrame | None) -> DataFrame:
+    if settled is None:
+        return rows
+    return rows.join(lookup(settled.select("text_key")), "text_key", "left_anti")
 
 
 def _pieces(docs: DataFrame, min_length: int) -> DataFrame:
@@ -84,15 +119,20 @@ def _pieces(docs: DataFrame, min_length: int) -> DataFrame:
     return texts.withColumn("offset", F.explode(offsets)).withColumn("bytes", piece)
 
 
-def _shared_passages(passages: DataFrame, min_length: int, anchor_length: int) -> DataFrame:
+def _shared_passages(
+    passages: DataFrame, min_length: int, anchor_length: int, settled: DataFrame | None
+) -> DataFrame:
     """The stretches of the passages whose anchors occur more than once, each with its group."""
     passages = passages.withColumn("source", F.xxhash64("text_key", "offset", F.length("bytes")))
     find = partial(_find_anchors, min_length=min_length, anchor_length=anchor_length)
     anchors = stored(passages.mapInArrow(find, f"source long, {_ANCHORS}"), "anchors")
     # Once anchors are whole windows, each is its own group, which a pass shrinks to a few copies.
     group = F.min("source" if anchor_length < min_length else "anchor")
-    counted = anchors.groupBy("anchor").agg(group.alias("group"), F.count("*").alias("count"))
+    counted = anchors.groupBy("anchor").agg(group.alias("group"), F.sum("count").alias("count"))
     shared = stored(counted.where(F.col("count") > 1).drop("count"), "shared-anchors")
+    if settled is not None:
+        wanted = _unsettled(anchors, settled).join(lookup(shared), "anchor")
+        shared = stored(wanted.select("anchor", "group").distinct(), "wanted-anchors")
 
     origin = ["source", "text_key", "offset"]
     in_order = Window.partitionBy(*origin).orderBy("first")
@@ -101,7 +141,7 @@ def _shared_passages(passages: DataFrame, min_length: int, anchor_length: int) -
     )
     stretches = (
         anchors.join(lookup(shared), "anchor")
-        .drop("anchor")
+        .drop("anchor", "count")
         .distinct()
         .withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("stretch", F.sum("opens").over(in_order))
@@ -123,7 +163,10 @@ def _shared_passages(passages: DataFrame, min_length: int, anchor_length: int) -
 def _find_anchors(
     batches: Iterable[pa.RecordBatch], min_length: int, anchor_length: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each run of windows, ``first`` to ``stop``, with the same anchor in one place."""
+    """One row for each run of windows, ``first`` to ``stop``, with the same anchor.
+
+    That stands in ``count`` places there, so periodic text has no more rows than prose.
+    """
     position_bits = np.uint64(0xFFFFFFFF)
     for chunk in chunks(batches, "bytes", 2 * _CACHED_BYTES):
         data, bounds = flat_bytes(chunk["bytes"])
@@ -141,12 +184,16 @@ def _find_anchors(
         rows = np.searchsorted(bounds, edges[:-1], "right") - 1
         inside = edges[:-1] < window_stops[rows]
         firsts, stops, rows = edges[:-1][inside], edges[1:][inside], rows[inside]
+        anchors = hashes[least[firsts] & position_bits]
+        opens = np.flatnonzero(changes(anchors) | changes(rows))
+        counts, rows = np.diff(opens, append=len(rows)), rows[opens]
         yield pa.record_batch(
             {
                 **{name: chunk[name].take(rows) for name in ("source", "text_key", "offset")},
-                "anchor": signed(hashes[least[firsts] & position_bits]),
-                "first": pa.array(firsts - bounds[rows], pa.int32()),
-                "stop": pa.array(stops - bounds[rows], pa.int32()),
+                "anchor": signed(anchors[opens]),
+                "first": pa.array(firsts[opens] - bounds[rows], pa.int32()),
+                "stop": pa.array(stops[opens + counts - 1] - bounds[rows], pa.int32()),
+                "count": pa.array(counts, pa.int32()),
             }
         )
 
@@ -241,6 +288,14 @@ def _maximal_spans(marks: DataFrame) -> DataFrame:
     )
 
 
+def _holds_passage(content: Column, flag: Passage) -> Column:
+    def is_passage(span: Column) -> Column:
+        text = F.substring(content, span.start + 1, span.stop - span.start).cast("string")
+        return F.regexp_count(text, F.lit(WORD)) > flag.min_words
+
+    return F.exists("has_repeat", is_passage)
+
+
 def _outside_removed(content: Column) -> Column:
     starts = F.array_prepend(F.col("removed.stop"), 0)
     stops = F.array_append(F.col("removed.start"), F.length(content))

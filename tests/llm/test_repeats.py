@@ -6,12 +6,13 @@ from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from monthcast.llm.queries import repeated_passages
-from monthcast.llm.repeats import remove_repeats
+from monthcast.llm.repeats import Passage, _find_anchors, remove_repeats
 from monthcast.llm.run_index import build_index
 from tests.llm.corpus import assert_extras_survive, documents, edited, prose
 from tests.support import assert_rows
@@ -94,6 +95,29 @@ def test_a_crowd_of_copies_is_split_without_losing_a_match(spark, no_broadcasts)
     assert_exact(spark, list(enumerate(texts)), 40, block_bytes=4000)
 
 
+def test_periodic_text_has_no_more_anchor_rows_than_prose():
+    def n_rows(text):
+        passage = {"source": [0], "text_key": [b""], "offset": [0], "bytes": [text.encode()]}
+        return sum(map(len, _find_anchors([pa.record_batch(passage)], 400, 100)))
+
+    assert max(n_rows("=" * 32_000), n_rows("ab c" * 8000)) == 1 < n_rows(prose(1, 5000))
+
+
+def test_passages_too_short_to_cut_are_flagged(spark):
+    passage, in_copies = prose(1, 52), prose(2, 52)
+    assert len(passage.encode()) < 390 > len(in_copies.encode())
+    cases = [
+        *((f"{prose(n, 30)} <{n} {passage} {n}>", 0, True) for n in (10, 11)),
+        *[(f"{prose(12, 90)} {in_copies}", 1, True)] * 2,
+        (f"{in_copies} {prose(13, 9)}", 0, True),
+        *((f"{prose(n, 30)} <{n} {prose(3, 45)} {n}>", 0, False) for n in (14, 15)),
+        (None, 0, False),
+    ]
+    docs = documents(spark, [(None, text) for text, *_ in cases])
+    result = remove_repeats(docs.withColumn("has_repeat", docs.text), flag=Passage())
+    assert_rows(result.selectExpr("text", "size(removed)", "has_repeat"), cases)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
@@ -107,4 +131,9 @@ def test_the_query_on_the_samples(spark, sample_root):
         )
         for size in [len(text.encode())]
     ]
-    assert_rows(repeated_passages(spark, str(sample_root / "sf0.001")), expected)
+    result = repeated_passages(spark, str(sample_root / "sf0.001")).collect()
+    assert_rows((row[:5] for row in result), expected)
+    texts = dict(zip(table["doc_id"], table["text"]))
+    for row in result:
+        assert row.n_removed == sum(stop - start for start, stop in row.removed_spans)
+        assert row.has_repeat if row.n_removed else row.kept_text == texts[row.doc_id]
