@@ -18,9 +18,11 @@ _CONTAINERS = frozenset(
     "article aside body center details dialog div fieldset footer form header html main menu nav "
     "section td".split()
 )
-_BLOCKS = _CONTAINERS | frozenset(
-    "address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend "
-    "li ol p pre summary table tbody tfoot th thead tr ul".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _CONTAINERS.union(
+    _HEADINGS,
+    "address blockquote br caption dd dl dt figcaption figure hgroup hr legend li ol p pre summary "
+    "table tbody tfoot th thead tr ul".split(),
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose end tag may be left out, and the start tags that then end them.
@@ -200,8 +202,8 @@ class _Reader:
         return [line for place, (line, end) in enumerate(zip(self._lines, skipped)) if end <= place]
 
     def _may_close(self, inline: Element) -> bool:
-        only_formats = not (inline.is_furniture or inline.tag == "a")
-        return inline.container is self._open[-1].container or not only_formats
+        changes_text = inline.is_furniture or inline.tag == "a"
+        return changes_text or inline.container is self._open[-1].container
 
     def _pop(self) -> Element:
         if self._open[-1].tag in _BLOCKS:
@@ -231,7 +233,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], parent: Element) -> bool
         return True
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True
-    if tag not in _BLOCKS or not attributes:
+    if tag not in _BLOCKS or tag in _HEADINGS or not attributes:
         return False
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]

@@ -94,6 +94,7 @@ def test_window_and_surge_decide_what_is_kept():
         ("<b><div class=ad>x</b>y</div><p>text", "text"),
         ("<div><p>tie 1<p>a</div><div><p>tie 2<p>b</div>", "tie 1\na"),
         (f"<title>t</title><nav>menu</nav>{LINKS}<form><p>Name</form>", ""),
+        ("<h2 id=related-work>Related work</h2><p>text", "Related work\ntext"),
         ("<nav>left open<main><p>text</main>", "text"),
         ("a&#" + "1" * 5000 + ";", "a�"),
     ],
