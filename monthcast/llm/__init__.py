@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training. Nothing else in the library imports this.
 
-Operators take documents as a DataFrame with ``doc_id`` and ``text``. ``README.md`` beside this
+Operators take documents, web pages or chat turns as a DataFrame. ``README.md`` beside this
 file lists them, and ``queries`` applies each to a folder of tables.
 """
 

@@ -56,7 +56,8 @@ def test_odd_texts_encode_and_decode_as_in_the_library(spark, library, vocabular
         *("".join(random.choices(pieces, k=100)) for _ in range(300)),
     ]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
-    result = encode_texts(documents(spark, rows), vocabulary, round_trip=True)
+    docs = documents(spark, rows).selectExpr("*", "0 AS decoded")
+    result = encode_texts(docs, vocabulary, round_trip=True)
     expected = [
         (doc_id, ids, library.decode(ids))
         for doc_id, text in rows
