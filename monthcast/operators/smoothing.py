@@ -14,10 +14,12 @@ advanced later.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
 from enum import Enum
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from monthcast.functions.columns import evaluated_once
 from monthcast.functions.measures import array_total
 from monthcast.operators.estimation import estimate
 from monthcast.operators.joins import join_null_safe
+from monthcast.operators.recurrence import QuietBlock
 from monthcast.schemas import MODEL, MODEL_STEP
 
 WEEK = 7
@@ -37,6 +40,7 @@ FITTED = "ok"
 TOO_SHORT = "too_short"
 
 _BLOCKS_PER_STRIDE = 128
+_LEAST_DAYS_PER_BLOCK = 400
 
 
 @dataclass(frozen=True)
@@ -86,7 +90,7 @@ def fit_models(series: DataFrame, method: Weights | Search, period: int = WEEK)
     )
     if isinstance(method, Weights):
         given = {name: F.when(long_enough, float(value)) for name, value in asdict(method).items()}
-        final_state = F.when(long_enough, F.expr(_run_days("start", "values", period)))
+        final_state = F.when(long_enough, F.expr(_run_blocks(method, period)))
         fitted = started.withColumns(given).withColumn("fit", final_state)
     else:
         start = F.concat(F.array("start.level", "start.trend"), "start.season")
@@ -147,6 +151,37 @@ def _run_days(state: str, values: str, period: int) -> str:
     )"""
 
 
+def _run_blocks(weights: Weights, period: int) -> str:
+    """SQL for the state after all ``values``, which takes a block of zeros in a single step.
+
+    The weights are the same for all series, so that block's two matrices are constants.
+    """
+    quiet, n_days = QuietBlock.of_one_period(np.array([astuple(weights)], float), period), period
+    with np.errstate(over="ignore", invalid="ignore"):
+        while n_days < _LEAST_DAYS_PER_BLOCK:
+            quiet, n_days = quiet.then(quiet), 2 * n_days
+    matrix = json.dumps([*quiet.transition[0].tolist(), *quiet.errors[0].tolist()])
+    state = "concat(array(before.level, before.trend), before.season)"
+    product = f"""transform(from_json('{matrix}', 'array<array<double>>'), row ->
+        aggregate(zip_with(row, {state}, (a, b) -> a * b), 0D, (total, x) -> total + x)
+    )"""
+    leap = f"""transform(array({product}), after -> struct(
+        after[0] AS level,
+        after[1] AS trend,
+        slice(after, 3, {period}) AS season,
+        aggregate(slice(after, {period + 3}, {period + 2}), before.sse, (s, e) -> s + e * e) AS sse
+    ))[0]"""
+    return f"""aggregate(
+        transform(sequence(1, size(values), {n_days}), first -> slice(values, first, {n_days})),
+        start,
+        (before, block) -> if(
+            size(block) = {n_days} AND array_min(block) = 0 AND array_max(block) = 0,
+            {leap},
+            {_run_days("before", "block", period)}
+        )
+    )"""
+
+
 def with_state_history(models: DataFrame, blocks: Column, period: int = WEEK) -> DataFrame:
     """Run models on through ``blocks``, an array of arrays of consecutive days.
 

@@ -10,7 +10,7 @@ import pytest
 from monthcast.operators import estimation
 from monthcast.operators.recurrence import run_stretches, stretches_of
 from monthcast.operators.series import pack_series
-from monthcast.operators.smoothing import Search, fit_models
+from monthcast.operators.smoothing import Search, Weights, fit_models
 from tests import plain_smoothing as plain
 from tests.support import WEEKLY_PATTERN, frame
 
@@ -75,12 +75,13 @@ def test_the_last_year_of_the_calendar_is_fitted_in_seconds():
     assert_is_a_replay(model, values)
 
 
-def test_a_stretched_series_is_fitted_beside_the_others(spark):
+@pytest.mark.parametrize("method", [Weights(0.3, 0.05, 0.1), Weights(0.01, 0, 0), *Search])
+def test_a_stretched_series_is_fitted_beside_the_others(spark, method):
     first, mistyped = date(2023, 1, 1), date(2203, 10, 3)
     days = [(first + timedelta(days=day), qty) for day, qty in enumerate(SALES.tolist())]
     rows = [("typo", mistyped, 4.0), *((key, *day) for key in ("typo", "usual") for day in days)]
     facts = frame(spark, rows, "key string, sale_date date, qty double")
-    stretched, usual = fit_models(pack_series(facts, ["key"]), Search.GRID).orderBy("key").collect()
+    stretched, usual = fit_models(pack_series(facts, ["key"]), method).orderBy("key").collect()
     assert (stretched.n_obs, stretched.last_date) == ((mistyped - first).days + 1, mistyped)
     assert_is_a_replay(stretched, np.r_[SALES, np.zeros(stretched.n_obs - 291), 4])
     assert_is_a_replay(usual, SALES)
