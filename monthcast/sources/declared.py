@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from monthcast.sources.folders import is_file
-
 # For each type, SQL for a value beyond all that a source sends.
 _ABSENT = {
     "string": "'\U0010ffff no such column in this file'",
@@ -34,12 +32,15 @@ class MissingColumnsError(ValueError):
 def read_declared(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read files and folders by column name, after checking that no file with rows lacks one."""
     table = spark.read.parquet(*paths)
-    if len(paths) > 1 or not is_file(spark, paths[0]):
-        for file, columns in incomplete_files(spark, paths, schema, table.schema).take(1):
+    # The listing stays in the JVM. A column that a folder's name gives need not be in the files.
+    files = table._jdf.inputFiles()
+    if len(files) > 1:
+        in_files = StructType([field for field in schema if f"/{field.name}=" not in files[0]])
+        for file, columns in incomplete_files(spark, paths, in_files, table.schema).take(1):
             raise MissingColumnsError(f"{unquote(file)} lacks the columns {columns}")
     if table.schema == schema:
         return table
-    require_columns(table, schema, paths[0])
+    require_columns(table, schema, unquote(files[0]) if len(files) == 1 else paths[0])
     return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 

@@ -25,9 +25,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
-    return file_system.isFile(location)
+    return file_system.isDirectory(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

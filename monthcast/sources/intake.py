@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from monthcast.sources.actions import cached
 from monthcast.sources.declared import read_declared
-from monthcast.sources.folders import list_files, qualified, without_wildcards
+from monthcast.sources.folders import is_folder, list_files, qualified, without_wildcards
 from monthcast.sources.releases import Draft
 
 logger = logging.getLogger(__name__)
@@ -43,16 +43,18 @@ def consume_new_files(
 
     A new file that lacks a declared column raises an error, even if it has no rows. Names that
     start with ``_`` or ``.`` are left alone, so upload under such a name and then rename. A
-    consumed file is never opened again; if its size changes, that is logged as a warning.
+    consumed file keeps counting as it was read. If it changes size or goes, a warning is logged.
     """
     spark, manifest = draft.spark, draft.table(CONSUMED_FILES)
+    if not is_folder(spark, landing):
+        raise NotADirectoryError(f"{landing} is no folder in which files could land")
     name = F.substr("file", F.lit(len(qualified(spark, landing)) + 2))
     files = list_files(spark, landing).withColumn("name", name)
     if manifest is None:
         files = files.withColumn("consumed_size", F.lit(None).cast("long"))
     else:
         sizes = manifest.select("name", F.col("size").alias("consumed_size"))
-        files = files.join(sizes, "name", "left")
+        files = files.join(sizes, "name", "full")
 
     with cached(files.where(~F.col("size").eqNullSafe(F.col("consumed_size")))) as unknown:
         stored = [store(_read_all(spark, group, schema)) for group in _new_groups(unknown)]
@@ -66,12 +68,11 @@ def consume_new_files(
 
 
 def _new_groups(unknown: DataFrame) -> Iterator[list[Row]]:
-    def is_new(file: Row) -> bool:
-        if file.consumed_size is not None:
-            logger.warning("%s changed after it was consumed, and is not read again", file.file)
-        return file.consumed_size is None
-
-    new = filter(is_new, unknown.orderBy("name").toLocalIterator())
+    is_new = F.col("consumed_size").isNull()
+    n_changed, example = unknown.where(~is_new).agg(F.count("*"), F.min("name")).first()
+    if n_changed:
+        logger.warning("%d consumed files have changed or gone, such as %s", n_changed, example)
+    new = unknown.where(is_new).orderBy("name").toLocalIterator()
     while group := list(islice(new, FILES_PER_SCAN)):
         yield group
 

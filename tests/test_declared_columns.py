@@ -40,10 +40,12 @@ def test_every_column_is_missed_and_a_null_is_not(spark, tmp_path, schema):
     )
 
 
-def test_of_complete_files_only_the_footers_are_read(spark, tmp_path):
+@pytest.mark.parametrize("folder", ["", "year_month=202308"])
+def test_of_complete_files_only_the_footers_are_read(spark, tmp_path, folder):
+    schema = without(schemas.SALES_FACT, folder.partition("=")[0])
     for name in "ab":
-        file = tmp_path / "sales_fact.parquet" / name
-        write_parquet(file, [fact(), fact(date(2023, 9, 1), qty=None)], schemas.SALES_FACT)
+        file = tmp_path / "sales_fact.parquet" / folder / name
+        write_parquet(file, [fact(), fact(date(2023, 9, 1), qty=None)], schema)
         # The pages are overwritten with made-up bytes, which no reader could decode.
         content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
         file.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])

@@ -66,7 +66,7 @@ def test_a_second_run_reads_only_new_files_and_equals_a_rebuild(intake, monkeypa
     release = intake.run()
 
     intake.assert_equals_rebuild(release)
-    assert "z.parquet changed after it was consumed" in caplog.text
+    assert "1 consumed files have changed or gone, such as z.parquet" in caplog.text
     assert_rows(
         release.table(CONSUMED_FILES).select("name", "run"),
         [("z.parquet", 2), ("a [1] 100%/z.parquet", 3), ("b.parquet", 3), ("empty.parquet", 3)],
@@ -112,3 +112,9 @@ def test_changed_lookups_reach_old_facts_whose_files_are_gone(intake):
     (intake.landing / "facts").rename(intake.folder / "archived")
     intake.channels = [*CHANNELS[1:], *[("shop ", "GESTAO NACIONAL", "WEB")] * 2]
     intake.assert_equals_rebuild(intake.run())
+
+
+def test_a_single_file_is_no_landing_folder(intake):
+    intake.land("facts", FACTS)
+    with pytest.raises(NotADirectoryError):
+        take_in_facts(f"{intake.landing}/facts", *intake.lookups(), f"{intake.folder}/store")
