@@ -94,6 +94,7 @@ def assign_shards(
     lanes = stored(lanes, "lanes")
     number = F.col("node") if n_shards else F.row_number().over(Window.orderBy("node")) - 1
     leaves = lanes.where(F.col("offset") == 0).select("node", number.cast("int").alias("shard"))
+    leaves = stored(leaves, "leaves")
     in_lane = Window.partitionBy("node", "lane").orderBy("tie", "row.doc_id", "size")
     slot = F.col("offset") + F.row_number().over(in_lane) - 1
     placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
