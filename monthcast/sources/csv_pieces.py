@@ -36,7 +36,7 @@ PIECE_BYTES = 128 * 1024 * 1024
 PIECE_TABLE_LIMIT_BYTES = 32 * 1024 * 1024
 
 _PIECE = ["file_id", "piece_start"]
-_SURVEY = (
+_COUNTS = (
     "file_id long, piece_start long, n_lines long, flips long, ends_if_outside long, "
     "ends_if_inside long, first_line binary"
 )
@@ -71,7 +71,7 @@ def file_id(source: Column, uri: Column) -> Column:
     return F.xxhash64(source, uri)
 
 
-def survey_pieces(lines: DataFrame) -> DataFrame:
+def locate_pieces(lines: DataFrame) -> DataFrame:
     """Per piece: whether it begins ``in_quotes``, and its ``lines_before`` and ``records_before``.
 
     A file's first piece also has its ``first_line``, and whether the file ``ends_in_quotes``.
@@ -84,7 +84,7 @@ def survey_pieces(lines: DataFrame) -> DataFrame:
 
     n_ends = F.expr("if(in_quotes, ends_if_inside, ends_if_outside)")
     return (
-        lines.mapInArrow(_count, _SURVEY)
+        lines.mapInArrow(_count, _COUNTS)
         .withColumn("in_quotes", before("flips") % 2 == 1)
         .select(
             *_PIECE,
@@ -100,7 +100,7 @@ def survey_pieces(lines: DataFrame) -> DataFrame:
 def cut_records(lines: DataFrame, pieces: DataFrame) -> DataFrame:
     """Each record's ``text``, ``record_no`` from 0 and ``start_line`` from 1, per ``file_id``.
 
-    ``pieces`` is the stored result of ``survey_pieces``. A record that is not ``is_whole`` comes
+    ``pieces`` is the stored result of ``locate_pieces``. A record that is not ``is_whole`` comes
     as several rows, for ``join_fragments``. Empty lines between records are skipped.
     """
     starts = pieces.select(*_PIECE, "in_quotes", "lines_before", "records_before")
@@ -154,7 +154,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = first["file_id"], first["piece_start"], counts[0], int(flipped), *counts[1:]
         first_line = pa.array([None if first["piece_start"] else first["line"]], pa.binary())
         columns = [*(pa.array([number], pa.int64()) for number in numbers), first_line]
-        yield pa.record_batch(columns, names=_SURVEY.split()[::2])
+        yield pa.record_batch(columns, names=_COUNTS.split()[::2])
 
 
 def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

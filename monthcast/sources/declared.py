@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from monthcast.sources.folders import without_wildcards
+
 # For each type, SQL for a value beyond all that a source sends.
 _ABSENT = {
     "string": "'\U0010ffff no such column in this file'",
@@ -36,8 +38,9 @@ def read_declared(spark: SparkSession, paths: Sequence[str], schema: StructType)
     files = table._jdf.inputFiles()
     if len(files) > 1:
         in_files = StructType([field for field in schema if f"/{field.name}=" not in files[0]])
-        for file, columns in incomplete_files(spark, paths, in_files, table.schema).take(1):
-            raise MissingColumnsError(f"{unquote(file)} lacks the columns {columns}")
+        for (uri,) in incomplete_rows(spark, paths, in_files, table.schema).take(1):
+            file = unquote(uri)
+            require_columns(spark.read.parquet(without_wildcards(file)), in_files, file)
     if table.schema == schema:
         return table
     require_columns(table, schema, unquote(files[0]) if len(files) == 1 else paths[0])
@@ -52,27 +55,25 @@ def require_columns(table: DataFrame, schema: StructType, origin: str) -> None:
         raise MissingColumnsError(f"{origin} lacks the columns {', '.join(missing)}")
 
 
-def incomplete_files(
+def incomplete_rows(
     spark: SparkSession, paths: Sequence[str], schema: StructType, found: StructType
 ) -> DataFrame:
-    """Each ``file`` with rows that lacks declared ``columns``. ``found`` is one file's schema.
+    """The ``file_path`` of every row that lacks a declared column. ``found`` is one file's schema.
 
     This is a search for the values that stand in for absent columns. The statistics in the footer
     of a complete file rule those out, so the executors read its footer and none of its rows.
     """
 
-    def search(fields: Sequence[StructField], **options: str) -> DataFrame:
+    def search(fields: list[StructField], **options: str) -> DataFrame:
         reader = spark.read.schema(marking_absent(StructType(fields))).options(**options)
-        names = F.concat_ws(", ", *(F.when(is_absent(field), field.name) for field in fields))
         lacking = reader.parquet(*paths).where(reduce(or_, map(is_absent, fields)))
-        return lacking.select(F.col("_metadata.file_path").alias("file"), names.alias("columns"))
+        return lacking.select("_metadata.file_path")
 
     wall_clocks = {field.name for field in found if field.dataType == TimestampNTZType()}
     searches = [search([x], **_only_nulls(spark, x.name)) for x in schema if x.name in wall_clocks]
     if others := [field for field in schema if field.name not in wall_clocks]:
         searches.append(search(others))
-    listed = F.array_join(F.sort_array(F.collect_list("columns")), ", ").alias("columns")
-    return reduce(DataFrame.union, searches).distinct().groupBy("file").agg(listed).orderBy("file")
+    return reduce(DataFrame.union, searches)
 
 
 def marking_absent(schema: StructType) -> StructType:

@@ -42,8 +42,8 @@ def read_traced_csv(
     """
     folder = work_folder(spark, "csv")
     lines = csv_pieces.lines_in_pieces(spark, paths, piece_bytes)
-    surveyed = _with_layouts(csv_pieces.survey_pieces(lines), paths)
-    pieces = replace_table(surveyed, f"{folder}/pieces")
+    located = _with_layouts(csv_pieces.locate_pieces(lines), paths)
+    pieces = replace_table(located, f"{folder}/pieces")
     files = pieces.where(F.col("piece_start") == 0)
     _check_files(files, schema)
 

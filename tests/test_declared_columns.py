@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from monthcast import schemas
 from monthcast.cli import main
-from monthcast.sources.declared import MissingColumnsError, incomplete_files
+from monthcast.sources.declared import MissingColumnsError, incomplete_rows
 from monthcast.sources.inputs import Inputs
 from tests.support import assert_rows, fact, rows_of, write_parquet
 
@@ -33,11 +33,8 @@ def test_every_column_is_missed_and_a_null_is_not(spark, tmp_path, schema):
     lacking = [(), *((name,) for name in schema.names), (schema.names[0], schema.names[-1])]
     for number, names in enumerate(lacking):
         write_parquet(tmp_path / str(number), [{}], without(schema, *names))
-    found = rows_of(incomplete_files(spark, [str(tmp_path)], schema, schema))
-    assert_rows(
-        [(int(file.rpartition("/")[2]), columns) for file, columns in found],
-        [(number, ", ".join(names)) for number, names in enumerate(lacking) if names],
-    )
+    found = rows_of(incomplete_rows(spark, [str(tmp_path)], schema, schema))
+    assert sorted(int(uri.rpartition("/")[2]) for (uri,) in found) == list(range(1, len(lacking)))
 
 
 @pytest.mark.parametrize("folder", ["", "year_month=202308"])

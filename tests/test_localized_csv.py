@@ -71,7 +71,7 @@ def test_one_file_is_cut_into_records_by_many_tasks_without_a_shuffle(spark, tmp
     file = tmp_path / "large.csv"
     size = file.write_bytes(tangled_text(4, 2000, "\n").encode())
     lines = csv_pieces.lines_in_pieces(spark, [str(file)], size // 10 + 1)
-    pieces = replace_table(csv_pieces.survey_pieces(lines), f"{tmp_path}/pieces")
+    pieces = replace_table(csv_pieces.locate_pieces(lines), f"{tmp_path}/pieces")
     records = csv_pieces.cut_records(lines, pieces)
     assert "Exchange hashpartitioning" not in records._jdf.queryExecution().toString()
     found = rows_of(records.select(F.spark_partition_id(), "is_whole"))
