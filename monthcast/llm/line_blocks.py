@@ -95,7 +95,7 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
 def _hills(lines: Sequence[Line], blocks: LineBlocks) -> Iterator[_Hill]:
     blanks = [None] * blocks.window
     column: list[Line | None] = [*blanks]
-    for _, together in groupby(lines, attrgetter("part")):
+    for _, together in groupby(lines, attrgetter("box", "part")):
         column += [*together, *blanks]
     sums = blocks.distribution([line.length if line else 0 for line in column])
     dives = [first for first, total in enumerate(sums) if total == 0]

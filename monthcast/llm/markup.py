@@ -71,14 +71,15 @@ _ENDLESS_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 class Element:
     """An element, and the innermost of each kind that it is or lies in.
 
-    Containers of one ``layout`` are the same, or repeat one tag and class under the same layout.
+    ``outer`` is the container around it. Containers of one ``layout`` are the same, or repeat one
+    tag and class under the same layout.
     """
 
     tag: str
     layout: int = 0
-    outer_layout: int = 0
     block: Element | None = None
     container: Element | None = None
+    outer: Element | None = None
     article: Element | None = None
     in_main: bool = False
     in_link: bool = False
@@ -87,6 +88,10 @@ class Element:
     first_line: int = 0
     stop_line: int = 0
 
+    @property
+    def has_one_line(self) -> bool:
+        return self.stop_line - self.first_line == 1
+
 
 class Line(NamedTuple):
     """A block's text, its ``length`` without links, and the element that it stands in."""
@@ -95,12 +100,18 @@ class Line(NamedTuple):
     length: int
     element: Element
 
+    @property
+    def box(self) -> Element:
+        """The block's article, or else the container that it shares with other blocks."""
+        own = self.element.container
+        return self.element.article or (own.outer if own.has_one_line else own)
+
     @property
     def part(self) -> Element | int:
-        """The block's article, or else the layout of the container that it shares with others."""
+        """What the block has in common with those that continue its text in other boxes."""
         own = self.element.container
-        is_just_a_block = own.stop_line - own.first_line == 1 and self.element.block is own
-        return self.element.article or (own.outer_layout if is_just_a_block else own.layout)
+        is_just_a_block = own.has_one_line and self.element.block is own
+        return self.element.article or (own.outer if is_just_a_block else own).layout
 
 
 def page_lines(html: str) -> list[Line]:
@@ -151,9 +162,9 @@ class _Reader:
         element = Element(
             tag,
             layout=parent.layout,
-            outer_layout=parent.layout,
             block=parent.block,
             container=parent.container,
+            outer=parent.container,
             article=parent.article,
             in_main=parent.in_main or "main" in (tag, named.get("role")),
             in_link=parent.in_link or (tag == "a" and "href" in named),

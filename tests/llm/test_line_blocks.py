@@ -28,11 +28,12 @@ LAYOUTS = {
         <div class="text">{{first}}<div class="ad-slot"><p>{prose(5, 30)}</p></div>{{rest}}</div>
         </div><div id="side_menu">{prose(6, 20)}</div></div></form>""",
     "nameless": f"""<div><div>{LINKS}</div></div><div class=k1>{prose(7, 9)}</div>
-        <div class=k2><h1>{{title}}</h1>{{first}}{LINKS}{{rest}}</div><div>{COMMENTS}</div>
+        <div class=k2><h1>{{title}}</h1>{{first}}{LINKS}{{rest}}</div><div>{COMMENTS * 90}</div>
         <div class=k3><p>{prose(8, 20)}<p>2023</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h2>{{title}}</h2>{{first}}{{rest}}
         <td><p>{prose(9, 8)}<p>{prose(10, 8)}<tr><td>{prose(11, 12)}</table>""",
     "sections": f"{LINKS}<div><h1>{{title}}</h1><section>{{first}}</section><section>{{rest}}",
+    "wrapped": "<div><h1>{title}</h1><div class=w>{first}</div><div class=w>{rest}</div></div>",
     "flat": f"{LINKS}<h1>{{title}}</h1>{{first}}{{rest}}{LINKS}",
 }
 

@@ -98,8 +98,13 @@ def test_a_huge_text_takes_a_shard_of_its_own(spark):
     assert {shard: len(members) for shard, members in shards.items()} == {0: 2, 1: 1}
 
 
-def test_an_empty_table(spark):
-    assert assign_shards(documents(spark, []), ["doc_id"], n_shards=2).collect() == []
+def test_an_empty_table_writes_no_shard_and_no_folder_is_written_twice(spark, tmp_path):
+    sharded = assign_shards(documents(spark, []), ["doc_id"], n_shards=2)
+    assert sharded.collect() == []
+    write_shards(sharded, f"{tmp_path}/shards")
+    assert not list(tmp_path.glob("shards/shard=*"))
+    with pytest.raises(Exception, match="already exists"):
+        write_shards(sharded, f"{tmp_path}/shards")
 
 
 @pytest.mark.parametrize("options", [{}, {"n_shards": 3}, {"n_shards": 2, "target_bytes": 9}])
