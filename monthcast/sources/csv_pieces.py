@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthcast.operators.joins import broadcast_if_small
+from monthcast.sources.csv_fields import fields_of, split_fields
 from monthcast.sources.tables import empty_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,9 +39,9 @@ PIECE_TABLE_LIMIT_BYTES = 32 * 1024 * 1024
 _PIECE = ["file_id", "piece_start"]
 _COUNTS = (
     "file_id long, piece_start long, n_lines long, flips long, ends_if_outside long, "
-    "ends_if_inside long, first_line binary"
+    "ends_if_inside long, header array<string>"
 )
-_RECORDS = "file_id long, record_no long, start_line long, text binary, is_whole boolean"
+_RECORDS = "file_id long, record_no long, start_line long, fields array<string>, fragment binary"
 
 
 def lines_in_pieces(spark: SparkSession, paths: Sequence[str], piece_bytes: int) -> DataFrame:
@@ -74,7 +75,7 @@ def file_id(source: Column, uri: Column) -> Column:
 def locate_pieces(lines: DataFrame) -> DataFrame:
     """Per piece: whether it begins ``in_quotes``, and its ``lines_before`` and ``records_before``.
 
-    A file's first piece also has its ``first_line``, and whether the file ``ends_in_quotes``.
+    A file's first piece also has the fields of its ``header``, and whether it ``ends_in_quotes``.
     """
     file = Window.partitionBy("file_id")
     earlier = file.orderBy("piece_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,17 +92,17 @@ def locate_pieces(lines: DataFrame) -> DataFrame:
             "in_quotes",
             before("n_lines").alias("lines_before"),
             before(n_ends).alias("records_before"),
-            F.col("first_line").cast("string"),
+            "header",
             (F.sum("flips").over(file) % 2 == 1).alias("ends_in_quotes"),
         )
     )
 
 
 def cut_records(lines: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Each record's ``text``, ``record_no`` from 0 and ``start_line`` from 1, per ``file_id``.
+    """Each record's ``fields``, ``record_no`` from 0 and ``start_line`` from 1, per ``file_id``.
 
-    ``pieces`` is the stored result of ``locate_pieces``. A record that is not ``is_whole`` comes
-    as several rows, for ``join_fragments``. Empty lines between records are skipped.
+    ``pieces`` is the stored result of ``locate_pieces``. A record that is cut comes instead as
+    several rows with a ``fragment``, for ``join_fragments``. Empty lines are skipped.
     """
     starts = pieces.select(*_PIECE, "in_quotes", "lines_before", "records_before")
     if (small := broadcast_if_small(starts, PIECE_TABLE_LIMIT_BYTES)) is not starts:
@@ -115,11 +116,11 @@ def cut_records(lines: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def join_fragments(fragments: DataFrame) -> DataFrame:
     """Whole records from the fragments that ``cut_records`` gave."""
-    in_order = F.sort_array(F.collect_list(F.struct("start_line", "text")))
+    in_order = F.sort_array(F.collect_list(F.struct("start_line", "fragment")))
     return fragments.groupBy("file_id", "record_no").agg(
         F.min("start_line").alias("start_line"),
-        F.array_join(in_order["text"].cast("array<string>"), "\n").cast("binary").alias("text"),
-        F.lit(True).alias("is_whole"),
+        fields_of(F.array_join(in_order["fragment"].cast("array<string>"), "\n")).alias("fields"),
+        F.lit(None).cast("binary").alias("fragment"),
     )
 
 
@@ -152,8 +153,9 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts += len(part), np.sum(filled & ~inside), np.sum(filled & inside)
             flipped = inside[-1]
         numbers = first["file_id"], first["piece_start"], counts[0], int(flipped), *counts[1:]
-        first_line = pa.array([None if first["piece_start"] else first["line"]], pa.binary())
-        columns = [*(pa.array([number], pa.int64()) for number in numbers), first_line]
+        is_header = first["piece_start"] == 0 and first["line"].count(b'"') % 2 == 0
+        header = split_fields(pa.array([first["line"] if is_header else b""]))
+        columns = [*(pa.array([number], pa.int64()) for number in numbers), header]
         yield pa.record_batch(columns, names=_COUNTS.split()[::2])
 
 
@@ -180,13 +182,14 @@ def _join_lines(
     firsts, lasts = bounds[:-1], bounds[1:] - 1
     ended_before = np.cumsum(np.append(n_records, filled & ~ends_inside))
     lines = pa.ListArray.from_arrays(bounds.astype(np.int32), part["line"].cast(pa.binary()))
+    texts, is_whole = pc.binary_join(lines, b"\n"), ~continues[firsts] & ~ends_inside[lasts]
     records = pa.record_batch(
         {
             "file_id": part["file_id"].take(firsts),
             "record_no": ended_before[firsts],
             "start_line": n_lines + firsts + 1,
-            "text": pc.binary_join(lines, b"\n"),
-            "is_whole": ~continues[firsts] & ~ends_inside[lasts],
+            "fields": split_fields(pc.if_else(is_whole, texts, None)),
+            "fragment": pc.if_else(is_whole, None, texts),
         }
     )
     is_record = pa.array((filled | continues)[firsts])

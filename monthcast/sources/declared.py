@@ -58,7 +58,7 @@ def require_columns(table: DataFrame, schema: StructType, origin: str) -> None:
 def incomplete_rows(
     spark: SparkSession, paths: Sequence[str], schema: StructType, found: StructType
 ) -> DataFrame:
-    """The ``file_path`` of every row that lacks a declared column. ``found`` is one file's schema.
+    """The ``file_path`` of the rows that lack a declared column. ``found`` is one file's schema.
 
     This is a search for the values that stand in for absent columns. The statistics in the footer
     of a complete file rule those out, so the executors read its footer and none of its rows.

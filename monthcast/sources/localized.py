@@ -7,10 +7,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from monthcast.functions.columns import evaluated_once
-from monthcast.functions.text import csv_fields, parse_decimal_comma, unquoted
+from monthcast.functions.text import parse_decimal_comma
 from monthcast.operators.joins import broadcast_if_small
 from monthcast.sources import csv_pieces
 from monthcast.sources.csv_pieces import PIECE_BYTES
@@ -50,9 +49,9 @@ def read_traced_csv(
     layouts = _per_file(files, "file", *_places(schema))
     records = csv_pieces.cut_records(lines, pieces).where(F.col("record_no") > 0)
     parsed = replace_table(_parse(records, layouts, schema), f"{folder}/records")
-    joined = csv_pieces.join_fragments(parsed.where(F.col("text").isNotNull()))
+    joined = csv_pieces.join_fragments(parsed.where(F.col("fragment").isNotNull()))
     mended = replace_table(_parse(joined, layouts, schema), f"{folder}/joined")
-    whole = parsed.where(F.col("text").isNull()).union(mended)
+    whole = parsed.where(F.col("fragment").isNull()).union(mended)
     traced = whole.join(_per_file(files, "source", "file"), "file_id")
     return traced.select("source", "file", "record_no", "start_line", "record")
 
@@ -71,9 +70,8 @@ def _with_layouts(pieces: DataFrame, paths: Sequence[str]) -> DataFrame:
     files = reduce(DataFrame.union, listings).select(
         csv_pieces.file_id(F.col("source"), F.col("uri")).alias("file_id"), "source", "file"
     )
-    header = csv_fields(_without_return(F.col("first_line")))
-    names = F.transform(header, lambda field: F.lower(F.trim(unquoted(field))))
-    return pieces.join(files, "file_id", "left").withColumn("names", names).drop("first_line")
+    names = F.transform(F.coalesce("header", F.array()), lambda name: F.lower(F.trim(name)))
+    return pieces.join(files, "file_id", "left").withColumn("names", names).drop("header")
 
 
 def _check_files(files: DataFrame, schema: StructType) -> None:
@@ -94,38 +92,24 @@ def _places(schema: StructType) -> tuple[Column, Column]:
 
 
 def _parse(records: DataFrame, layouts: DataFrame, schema: StructType) -> DataFrame:
-    """Turn the ``text`` of whole records into their typed ``record``. Fragments keep theirs."""
-    content, fields, is_whole = F.col("content"), F.col("fields"), F.col("is_whole")
-    all_read = F.octet_length(F.array_join(fields, ";")) == F.octet_length(content)
-    values = (
-        _typed(unquoted(F.get(fields, F.col("places")[number])), field)
-        for number, field in enumerate(schema)
-    )
-    record = (
-        F.when(~all_read, _complaint("a quote is out of place"))
+    """Turn the ``fields`` of whole records into their typed ``record``. Fragments pass through."""
+    fields = F.col("fields")
+    is_sound = (
+        F.when(F.col("fragment").isNotNull(), True)
+        .when(fields.isNull(), _complaint("a quote is out of place"))
         .when(F.size(fields) != F.col("n_fields"), _complaint("the fields differ from the header"))
-        .otherwise(F.struct(*values))
-    )
-    return (
-        records.join(layouts, "file_id")
-        .withColumn("content", _without_return(F.col("text").cast("string")))
-        .withColumn("fields", evaluated_once(csv_fields(content)))
-        .select(
-            "file_id",
-            "record_no",
-            "start_line",
-            F.when(~is_whole, F.col("text")).alias("text"),
-            F.when(is_whole, record).alias("record"),
-        )
+        .otherwise(True)
     )
-
-
-def _without_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    values = (_typed(F.get(fields, F.col("places")[n]), field) for n, field in enumerate(schema))
+    record = F.struct(*values).alias("record")
+    checked = records.join(layouts, "file_id").where(is_sound)
+    return checked.select("file_id", "record_no", "start_line", "fragment", record)
 
 
 def _typed(value: Column, field: StructField) -> Column:
     """Numbers are read by hand: with a locale, Spark would take ``1,5`` for null or for 15."""
+    if field.dataType == StringType():
+        return value.alias(field.name)
     is_number = isinstance(field.dataType, NumericType)
     plain = parse_decimal_comma(value, exponent=True) if is_number else value
     kind = "number" if is_number else field.dataType.simpleString()

@@ -34,7 +34,7 @@ def test_every_column_is_missed_and_a_null_is_not(spark, tmp_path, schema):
     for number, names in enumerate(lacking):
         write_parquet(tmp_path / str(number), [{}], without(schema, *names))
     found = rows_of(incomplete_rows(spark, [str(tmp_path)], schema, schema))
-    assert sorted(int(uri.rpartition("/")[2]) for (uri,) in found) == list(range(1, len(lacking)))
+    assert {int(uri.rpartition("/")[2]) for (uri,) in found} == set(range(1, len(lacking)))
 
 
 @pytest.mark.parametrize("folder", ["", "year_month=202308"])

@@ -2,16 +2,21 @@
 
 import csv
 import io
+import re
 from datetime import date
 from random import Random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from monthcast import schemas
 from monthcast.jobs.statement import load_statement_file
 from monthcast.sources import csv_pieces
+from monthcast.sources.csv_fields import split_fields
 from monthcast.sources.declared import MissingColumnsError
 from monthcast.sources.localized import read_localized_csv, read_traced_csv
 from monthcast.sources.tables import replace_table
@@ -53,6 +58,18 @@ def assert_read_like_python(spark, folder, texts, piece_bytes):
     )
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text('";é\n', max_size=8).filter(lambda text: text.count('"') % 2 == 0)))
+def test_fields_are_split_like_python_splits_them_and_bad_shapes_are_null(records):
+    def plain_fields(record):
+        if re.fullmatch(r'(?:(?:"(?:[^"]|"")*"|[^";]*);)*', f"{record};"):
+            fields = next(csv.reader([f"{record};".replace("\n", "n")], delimiter=";"))[:-1]
+            return [field.replace("n", "\n") or None for field in fields]
+
+    found = split_fields(pa.array(records, pa.string()))
+    assert found.to_pylist() == list(map(plain_fields, records))
+
+
 @pytest.mark.parametrize("piece_bytes, n_records", [(1, 4), (37, 60), (10**6, 150)])
 def test_pieces_may_begin_at_any_byte(spark, tmp_path, session_setting, piece_bytes, n_records):
     session_setting("spark.sql.files.maxPartitionNum", "8")
@@ -74,7 +91,7 @@ def test_one_file_is_cut_into_records_by_many_tasks_without_a_shuffle(spark, tmp
     pieces = replace_table(csv_pieces.locate_pieces(lines), f"{tmp_path}/pieces")
     records = csv_pieces.cut_records(lines, pieces)
     assert "Exchange hashpartitioning" not in records._jdf.queryExecution().toString()
-    found = rows_of(records.select(F.spark_partition_id(), "is_whole"))
+    found = rows_of(records.select(F.spark_partition_id(), F.isnull("fragment")))
     assert len({task for task, _ in found}) == 10
     assert sum(not is_whole for _, is_whole in found) <= 2 * 10
 
