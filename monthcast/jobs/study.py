@@ -13,7 +13,7 @@ from monthcast.operators.segments import slice_history
 from monthcast.operators.series import pack_series
 from monthcast.plans.sales import study_extract
 from monthcast.plans.study import PERIODS, study_components, study_layers
-from monthcast.sources.actions import run_together
+from monthcast.sources.actions import cached, run_together
 from monthcast.sources.tables import replace_table
 
 
@@ -24,14 +24,23 @@ def run_model_study(
 
     The extract itself is not kept. One grouping of it gives both its counts and the daily totals.
     """
-    keys, extract = ["indicator"], study_extract(facts, first_month, last_month)
-    measures = F.sum("qty").alias("qty"), *profile_counts(extract)
-    days = replace_table(extract.groupBy(*keys, "sale_date").agg(*measures), f"{folder}/days")
-    profile = profile_of_counts(days, extract.dtypes)
-    totals = slice_history(days.select(*keys, "sale_date", "qty"), indicator=indicator)
-    components = study_components(totals, keys)
-    charted = components.drop(*(f"residual_{period}" for period in PERIODS))
-    layers = study_layers(charted, pack_series(totals, keys), keys, cutoff).drop(*keys)
-    tables = {"layers": layers, "components": components, "profile": profile}
-    writes = (partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items())
-    return run_together(facts.sparkSession, *writes)[0]
+    spark, extract = facts.sparkSession, study_extract(facts, first_month, last_month)
+    keys, measures = ["indicator"], [F.sum("qty").alias("qty"), *profile_counts(extract)]
+
+    def store_profile(days: DataFrame) -> DataFrame:
+        return replace_table(profile_of_counts(days, extract.dtypes), f"{folder}/profile")
+
+    def store_layers(days: DataFrame) -> DataFrame:
+        totals = slice_history(days.select(*keys, "sale_date", "qty"), indicator=indicator)
+        components = study_components(totals, keys)
+        charted = components.drop(*(f"residual_{period}" for period in PERIODS))
+        layers = study_layers(charted, pack_series(totals, keys), keys, cutoff).drop(*keys)
+        stored_layers, _ = run_together(
+            spark,
+            partial(replace_table, layers, f"{folder}/layers"),
+            partial(replace_table, components, f"{folder}/components"),
+        )
+        return stored_layers
+
+    with cached(extract.groupBy(*keys, "sale_date").agg(*measures)) as days:
+        return run_together(spark, partial(store_profile, days), partial(store_layers, days))[1]
