@@ -29,7 +29,7 @@ def split_fields(records: pa.Array) -> pa.Array:
     """
     records = records.cast(pa.binary())
     records = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)
-    closed = pc.binary_join_element_wise(records.fill_null(b""), b"", b";")
+    closed = pc.binary_join_element_wise(records, b"", b";")
     ends = np.cumsum(pc.binary_length(closed))
     data = np.frombuffer(closed.buffers()[2] or b"", np.uint8)[: ends.max(initial=0)]
 

@@ -101,8 +101,8 @@ def locate_pieces(lines: DataFrame) -> DataFrame:
 def cut_records(lines: DataFrame, pieces: DataFrame) -> DataFrame:
     """Each record's ``fields``, ``record_no`` from 0 and ``start_line`` from 1, per ``file_id``.
 
-    ``pieces`` is the stored result of ``locate_pieces``. A record that is cut comes instead as
-    several rows with a ``fragment``, for ``join_fragments``. Empty lines are skipped.
+    ``pieces`` is the stored result of ``locate_pieces``. A record that is cut comes as several
+    rows with a ``fragment``, for ``join_fragments``. Empty lines are skipped.
     """
     starts = pieces.select(*_PIECE, "in_quotes", "lines_before", "records_before")
     if (small := broadcast_if_small(starts, PIECE_TABLE_LIMIT_BYTES)) is not starts:
@@ -182,14 +182,16 @@ def _join_lines(
     firsts, lasts = bounds[:-1], bounds[1:] - 1
     ended_before = np.cumsum(np.append(n_records, filled & ~ends_inside))
     lines = pa.ListArray.from_arrays(bounds.astype(np.int32), part["line"].cast(pa.binary()))
-    texts, is_whole = pc.binary_join(lines, b"\n"), ~continues[firsts] & ~ends_inside[lasts]
+    texts, cut_ends = pc.binary_join(lines, b"\n"), (continues[firsts], ends_inside[lasts])
+    # With quotes at its cut ends, a fragment shows a stray quote before anything is gathered.
+    before, after = (pc.if_else(is_cut, b'"', b"") for is_cut in cut_ends)
     records = pa.record_batch(
         {
             "file_id": part["file_id"].take(firsts),
             "record_no": ended_before[firsts],
             "start_line": n_lines + firsts + 1,
-            "fields": split_fields(pc.if_else(is_whole, texts, None)),
-            "fragment": pc.if_else(is_whole, None, texts),
+            "fields": split_fields(pc.binary_join_element_wise(before, texts, after, b"")),
+            "fragment": pc.if_else(np.logical_or(*cut_ends), texts, None),
         }
     )
     is_record = pa.array((filled | continues)[firsts])

@@ -18,6 +18,10 @@ from monthcast.sources.folders import list_files, work_folder
 from monthcast.sources.tables import replace_table
 
 
+class MalformedCsvError(ValueError):
+    """A file has a stray quote, a record with too many or too few fields, or a bad value."""
+
+
 def read_localized_csv(
     spark: SparkSession, path: str, schema: StructType, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
@@ -36,24 +40,27 @@ def read_traced_csv(
 
     Each file's header says where the schema's columns are, in any letter case. Other columns are
     ignored, empty lines are skipped and empty fields are null. The records are stored under
-    ``spark.checkpoint.dir`` before this returns. So a header that lacks or repeats a column, a
-    stray quote, a wrong number of fields or a bad number is raised here, and names its place.
+    ``spark.checkpoint.dir`` before this returns. So a header that lacks or repeats a column is
+    raised here, and so is a ``MalformedCsvError`` with its file and line.
     """
     folder = work_folder(spark, "csv")
     lines = csv_pieces.lines_in_pieces(spark, paths, piece_bytes)
     located = _with_layouts(csv_pieces.locate_pieces(lines), paths)
     pieces = replace_table(located, f"{folder}/pieces")
     files = pieces.where(F.col("piece_start") == 0)
-    _check_files(files, schema)
+    _check_headers(files, schema)
 
-    layouts = _per_file(files, "file", *_places(schema))
-    records = csv_pieces.cut_records(lines, pieces).where(F.col("record_no") > 0)
-    parsed = replace_table(_parse(records, layouts, schema), f"{folder}/records")
-    joined = csv_pieces.join_fragments(parsed.where(F.col("fragment").isNotNull()))
-    mended = replace_table(_parse(joined, layouts, schema), f"{folder}/joined")
-    whole = parsed.where(F.col("fragment").isNull()).union(mended)
-    traced = whole.join(_per_file(files, "source", "file"), "file_id")
-    return traced.select("source", "file", "record_no", "start_line", "record")
+    def parsed(records: DataFrame, name: str) -> DataFrame:
+        placed = records.join(_per_file(files, *_places(schema)), "file_id")
+        stored = replace_table(_parse(placed, schema), f"{folder}/{name}")
+        return _checked(stored.join(_per_file(files, "source", "file"), "file_id"))
+
+    is_cut = F.col("fragment").isNotNull()
+    most = parsed(csv_pieces.cut_records(lines, pieces).where(F.col("record_no") > 0), "records")
+    for unclosed in files.where("ends_in_quotes").take(1):
+        raise MalformedCsvError(f"{unclosed.file} has a quote that is never closed")
+    whole = most.where(~is_cut).union(parsed(csv_pieces.join_fragments(most.where(is_cut)), "cut"))
+    return whole.select("source", "file", "record_no", "start_line", "record")
 
 
 def _per_file(files: DataFrame, *columns: Column | str) -> DataFrame:
@@ -74,16 +81,13 @@ def _with_layouts(pieces: DataFrame, paths: Sequence[str]) -> DataFrame:
     return pieces.join(files, "file_id", "left").withColumn("names", names).drop("header")
 
 
-def _check_files(files: DataFrame, schema: StructType) -> None:
+def _check_headers(files: DataFrame, schema: StructType) -> None:
     def is_faulty(name: Column) -> Column:
         return F.size(F.filter("names", lambda found: found == F.lower(name))) != 1
 
-    judged = files.withColumn("faulty", F.filter(F.lit(schema.names), is_faulty))
-    for bad in judged.where((F.size("faulty") > 0) | F.col("ends_in_quotes")).take(1):
-        if bad.faulty:
-            names = ", ".join(bad.faulty)
-            raise MissingColumnsError(f"{bad.file} lacks or repeats the columns {names}")
-        raise ValueError(f"{bad.file} has a quote that is never closed")
+    faulty = F.array_join(F.filter(F.lit(schema.names), is_faulty), ", ")
+    for file, names in files.where(faulty != "").select("file", faulty).take(1):
+        raise MissingColumnsError(f"{file} lacks or repeats the columns {names}")
 
 
 def _places(schema: StructType) -> tuple[Column, Column]:
@@ -91,33 +95,36 @@ def _places(schema: StructType) -> tuple[Column, Column]:
     return F.size("names").alias("n_fields"), F.array(*places).alias("places")
 
 
-def _parse(records: DataFrame, layouts: DataFrame, schema: StructType) -> DataFrame:
-    """Turn the ``fields`` of whole records into their typed ``record``. Fragments pass through."""
-    fields = F.col("fields")
-    is_sound = (
-        F.when(F.col("fragment").isNotNull(), True)
-        .when(fields.isNull(), _complaint("a quote is out of place"))
-        .when(F.size(fields) != F.col("n_fields"), _complaint("the fields differ from the header"))
-        .otherwise(True)
+def _parse(records: DataFrame, schema: StructType) -> DataFrame:
+    """Turn the ``fields`` of whole records into a typed ``record``, and name any ``fault``."""
+    fields, is_whole = F.col("fields"), F.col("fragment").isNull()
+    texts = [F.when(is_whole, F.get(fields, F.col("places")[n])) for n in range(len(schema))]
+    fault = F.coalesce(
+        F.when(fields.isNull(), "a quote is out of place"),
+        F.when(is_whole & (F.size(fields) != F.col("n_fields")), "fields and header differ"),
+        *(_unreadable(text, x) for text, x in zip(texts, schema) if x.dataType != StringType()),
     )
-    values = (_typed(F.get(fields, F.col("places")[n]), field) for n, field in enumerate(schema))
-    record = F.struct(*values).alias("record")
-    checked = records.join(layouts, "file_id").where(is_sound)
-    return checked.select("file_id", "record_no", "start_line", "fragment", record)
+    typed = records.withColumn("record", F.struct(*map(_typed, texts, schema)))
+    place = "file_id", "record_no", "start_line"
+    return typed.select(*place, "fragment", "record", fault.alias("fault"))
 
 
-def _typed(value: Column, field: StructField) -> Column:
+def _typed(text: Column, field: StructField) -> Column:
     """Numbers are read by hand: with a locale, Spark would take ``1,5`` for null or for 15."""
-    if field.dataType == StringType():
-        return value.alias(field.name)
-    is_number = isinstance(field.dataType, NumericType)
-    plain = parse_decimal_comma(value, exponent=True) if is_number else value
-    kind = "number" if is_number else field.dataType.simpleString()
-    complaint = _complaint(f"{field.name} is not a {kind}: ", value)
-    typed = F.coalesce(plain.try_cast(field.dataType), complaint)
-    return F.when(value.isNotNull(), typed).alias(field.name)
-
-
-def _complaint(fault: str, *details: Column) -> Column:
-    place = F.format_string("%s, line %d: ", "file", "start_line")
-    return F.raise_error(F.concat(place, F.lit(fault), *details))
+    if isinstance(field.dataType, NumericType):
+        text = parse_decimal_comma(text, exponent=True)
+    return text.try_cast(field.dataType).alias(field.name)
+
+
+def _unreadable(text: Column, field: StructField) -> Column:
+    kind = "number" if isinstance(field.dataType, NumericType) else field.dataType.simpleString()
+    complaint = F.concat(F.lit(f"{field.name} is not a {kind}: "), text)
+    return F.when(F.col("record")[field.name].isNull(), complaint)
+
+
+def _checked(parsed: DataFrame) -> DataFrame:
+    """Raise a file's first fault. After a stray quote, the later ones may be only its echoes."""
+    faults = parsed.where(F.col("fault").isNotNull()).select("file", "start_line", "fault")
+    for file, line, fault in faults.orderBy("file", "start_line").take(1):
+        raise MalformedCsvError(f"{file}, line {line}: {fault}")
+    return parsed

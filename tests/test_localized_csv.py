@@ -18,7 +18,7 @@ from monthcast.jobs.statement import load_statement_file
 from monthcast.sources import csv_pieces
 from monthcast.sources.csv_fields import split_fields
 from monthcast.sources.declared import MissingColumnsError
-from monthcast.sources.localized import read_localized_csv, read_traced_csv
+from monthcast.sources.localized import MalformedCsvError, read_localized_csv, read_traced_csv
 from monthcast.sources.tables import replace_table
 from tests.support import assert_rows, rows_of
 
@@ -99,9 +99,10 @@ def test_one_file_is_cut_into_records_by_many_tasks_without_a_shuffle(spark, tmp
 @pytest.mark.parametrize(
     "fault, complaint",
     [
-        ('2023-10-16;5" PIPE;M;S;1;2', "statement.csv has a quote that is never closed"),
+        ('2023-10-16;"A;M;S;1;2', "statement.csv has a quote that is never closed"),
+        (';5" PIPE;;;;' + '\n;"A;B";;;;' * 30, "statement.csv, line 4: a quote is out of place"),
         ('2023-10-16;"A"B;M;S;1;2', "statement.csv, line 4: a quote is out of place"),
-        ("2023-10-16;A;M;S;1;2;3", "line 4: the fields differ from the header"),
+        ("2023-10-16;A;M;S;1;2;3", "line 4: fields and header differ"),
         ("16/10/2023;A;M;S;1;2", "line 4: file_date is not a date: 16/10/2023"),
     ],
 )
@@ -109,7 +110,7 @@ def test_a_faulty_file_is_named_and_leaves_the_table_alone(spark, tmp_path, faul
     file, table = tmp_path / "statement.csv", str(tmp_path / "table")
     replace_table(spark.range(1), table)
     file.write_text(f'file_date;{HEADER}\n2023-10-16;"A\nB";;S;-1,5;\n{fault}\n')
-    with pytest.raises(Exception, match=complaint):
+    with pytest.raises(MalformedCsvError, match=complaint):
         load_statement_file(spark, str(file), table, piece_bytes=40)
     assert_rows(spark.read.parquet(table), [(0,)])
 

@@ -5,13 +5,14 @@ from datetime import date, datetime
 import pytest
 
 from monthcast import schemas
+from monthcast.jobs.loads import audit_repeated_facts
 from monthcast.jobs.projections import bridge_run_dates
 from monthcast.periods import days_between
 from monthcast.queries import daily, facts, projections, reports
 from monthcast.queries.settings import Settings
 from monthcast.sources.inputs import Inputs
 from tests.small_company import CHANNELS, HISTORY_START, REGIONS, RUN_DATE
-from tests.support import assert_rows, fact, write_parquet
+from tests.support import assert_rows, fact, facts_frame, write_parquet
 
 SEPTEMBER, OCTOBER = date(2023, 9, 15), date(2023, 10, 15)
 
@@ -129,6 +130,42 @@ def test_forecast_split_to_branches(run):
     )
 
 
+def test_legacy_figures_that_cancel_out_share_their_line_equally(run):
+    line, open_line = ("VL", "FIBRA", None), ("202310", "VL", "FIBRA", None)
+    legacy = [(*open_line, "North ", "A", 3.0), (*open_line, None, "B", -3.0)]
+    legacy += [(None, *line, "NORTH", "A", None), ("202310", "GROSS", "X", "Y", "NORTH", "A", 2.0)]
+    days = [day_row(OCTOBER, 20.0, unit=None), day_row(SEPTEMBER, 99.0, unit=None)]
+    found = run(
+        daily.legacy_outlook_sync, legacy_outlook=legacy, branch_outlook=[], daily_outlook=days
+    )
+    assert_rows(
+        found,
+        [
+            (*open_line, "NORTH", 3.0, 10.0),
+            (*open_line, None, -3.0, 10.0),
+            (None, *line, "NORTH", 0.0, 0.0),
+            ("202310", "GROSS", "X", "Y", "NORTH", 2.0, 2.0),
+        ],
+    )
+
+
+def test_repeated_facts_are_stored_as_written_and_reported_as_cleaned(spark, tmp_path):
+    sales = [
+        *[fact(product="fibra ", qty=2.0)] * 3,
+        fact(qty=2.0),
+        fact(qty=4.0, loaded_at=datetime(2023, 9, 1)),
+        *[fact(territory=None, qty=None)] * 2,
+    ]
+    report = audit_repeated_facts(facts_frame(spark, sales), str(tmp_path))
+    assert_rows(
+        report.drop("year_month", "indicator"),
+        [("FIBRA", "NORTH", 5, 2, 3, 12.0, 4.0, 0.5), ("FIBRA", None, 2, 1, 2, 0.0, 0.0, None)],
+    )
+    stored = spark.read.parquet(f"{tmp_path}/repeated_facts")
+    assert_rows(stored.drop("n_copies"), facts_frame(spark, [sales[0], sales[-1]]))
+    assert_rows(stored.select("n_copies"), [(3,), (2,)])
+
+
 def test_legacy_table_restatement(run):
     untouched = [
         ("202309", "vl", "FIBRA", "VAREJO", "NORTH", "A", 7.0),
