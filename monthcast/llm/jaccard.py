@@ -6,7 +6,7 @@ one link per text, to the class it ends up in there.
 
 A group too large for a block is split, and its most central text joins every block. That connects
 a crowd of near copies in linear time. Only the members left outside that text's class are then
-searched against all blocks.
+searched against all blocks. Where they are many, the group is first split into ``subgroups``.
 """
 
 from __future__ import annotations
@@ -28,11 +28,14 @@ from monthcast.llm.components import connected_components
 from monthcast.llm.divide_skip import InvertedLists
 from monthcast.llm.frames import lookup, spare_name, stored, with_finding
 from monthcast.llm.shingle_groups import candidate_groups, set_prefixes, shingle_sets
+from monthcast.llm.subgroups import subgroups
 
 _TILE = ("group", "query_block", "target_block")
 _ROWS_PER_BATCH = 10_000
 # Texts that nearly link cost a search the square of their number, however short they are.
 _TEXTS_PER_BLOCK = 200
+# Subgroups copy each text a few times too, so they are not tried for groups that need no more.
+_COPIES_PER_TEXT = 4
 
 
 @dataclass(frozen=True)
@@ -176,10 +179,32 @@ def _text_components(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("component", F.coalesce("component", "text_key"))
     )
     outside = F.col("component") != F.coalesce("main", "pivot")
-    late_links = _links(_tiles(crowd.where(outside), crowd, similarity), similarity)
+    crowd = _regrouped(crowd.withColumn("is_outside", outside), similarity)
+    late_links = _links(_tiles(crowd.where("is_outside"), crowd, similarity), similarity)
     return labels if late_links.isEmpty() else connected_components(links.union(late_links))
 
 
+def _regrouped(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace each group by its subgroups, if that takes fewer copies of texts in tiles."""
+
+    def costs(members: DataFrame, *keys: str) -> DataFrame:
+        n_all, n_outside = F.count("*"), F.count_if("is_outside")
+        across = _blocks_needed(similarity)
+        n_copies = n_outside * across + n_all * F.ceil(across * n_outside / n_all)
+        return members.groupBy(*keys).agg(n_all.alias("n_texts"), n_copies.alias("n_copies"))
+
+    dear = costs(crowd, "group").where(F.col("n_copies") > _COPIES_PER_TEXT * F.col("n_texts"))
+    if (dear := stored(dear, "dear-groups")).isEmpty():
+        return crowd
+    finer = subgroups(crowd.join(lookup(dear), "group"), similarity.width, similarity.ratio)
+    split = crowd.join(lookup(finer), ["group", "text_key"])
+    after = costs(split, "group", "subgroup").groupBy("group").agg(F.sum("n_copies").alias("after"))
+    gaining = dear.join(after, "group", "left").where(F.zeroifnull("after") < F.col("n_copies"))
+    gaining = lookup(stored(gaining.select("group"), "regrouped"))
+    moved = split.join(gaining, "group").withColumn("group", F.col("subgroup")).drop("subgroup")
+    return crowd.join(gaining, "group", "left_anti").unionByName(moved)
+
+
 def _link_counts(prefixes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A stored table of ``text_key`` and ``n_links``, copies included."""
     copies = prefixes.where(F.col("n_shingles") > 0).groupBy("text_key").count()

@@ -2,11 +2,13 @@
 
 from fractions import Fraction
 from itertools import combinations
+from random import Random
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from monthcast.llm import jaccard
 from monthcast.llm.components import connected_components
 from monthcast.llm.divide_skip import InvertedLists
 from monthcast.llm.jaccard import (
@@ -109,6 +111,25 @@ def test_split_groups_lose_no_link(spark, no_broadcasts):
     assert_exact(spark, list(enumerate(texts)), Similarity(3, 0.8, block_bytes=3000))
 
 
+def test_templated_texts_are_regrouped_without_losing_a_link(spark, monkeypatch):
+    def counted(tiles, similarity):
+        n_tile_rows.append(tiles.count())
+        return search(tiles, similarity)
+
+    def filled_in():
+        words = prose(7, 60).split()
+        words[2::5] = (f"slot{n}{random.choice('abc')}" for n in range(12))
+        return " ".join(words)
+
+    random, search, n_tile_rows = Random(1), jaccard._links, []
+    rows, similarity = [(n, filled_in()) for n in range(900)], Similarity(3, 0.9, block_bytes=9000)
+    monkeypatch.setattr(jaccard, "_links", counted)
+    expected = [row[:3] for row in by_brute_force(rows, similarity)]
+    assert sum(doc_id != least for doc_id, _, least in expected) > 10
+    assert_rows(similarity_classes(documents(spark, rows), similarity), expected)
+    assert n_tile_rows[-1] < 30 * len(rows)
+
+
 def test_each_link_between_different_texts_is_listed_once(spark):
     near = [(20 + n, edited(prose(5, 120), range(n, 120, 30 + 4 * n), "x")) for n in range(20)]
     rows, similarity = [*ODD_ROWS, *near, (50, near[-1][1])], Similarity(3, 0.8, block_bytes=3000)
