@@ -16,6 +16,7 @@ Hashes only route. Every mark comes from an index, which compares the bytes them
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
@@ -167,13 +168,20 @@ def _find_anchors(
 
     That stands in ``count`` places there, so periodic text has no more rows than prose.
     """
-    position_bits = np.uint64(0xFFFFFFFF)
+    most_bytes = 2 * _CACHED_BYTES + _WINDOWS_PER_PIECE + min_length
+    position_bits = np.uint32((1 << most_bytes.bit_length()) - 1)
+    powers, inverse_powers = (
+        np.cumprod(np.full(most_bytes, pow(int(GOLDEN), sign, 1 << 64), np.uint64))
+        for sign in (1, -1)
+    )
     for chunk in chunks(batches, "bytes", 2 * _CACHED_BYTES):
         data, bounds = flat_bytes(chunk["bytes"])
-        hashes = data.astype(np.uint64)
-        for step in _doubling_steps(anchor_length):
-            hashes = hashes[:-step] * np.uint64(pow(int(GOLDEN), step, 1 << 64)) + hashes[step:]
-        least = hashes * GOLDEN & ~position_bits | np.arange(len(hashes), dtype=np.uint64)
+        sums = np.append(np.uint64(0), np.cumsum(powers[: len(data)] * data))
+        hashes = sums[anchor_length:] - sums[:-anchor_length]
+        hashes *= inverse_powers[anchor_length : len(sums)]
+        # Half of the hash is enough to choose by: ties go to the first place, in any equal window.
+        least = (hashes >> np.uint64(32)).astype(np.uint32) & ~position_bits
+        least |= np.arange(len(least), dtype=np.uint32)
         for step in _doubling_steps(min_length - anchor_length + 1):
             least = np.minimum(least[:-step], least[step:])
 
@@ -244,13 +252,11 @@ def _mark_repeats(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterato
     for block in _blocks(batches):
         passages = [member["bytes"] for member in block]
         bounds = passage_bounds(passages)
-        with_smaller, with_greater = build_index(passages).matching_statistics()
-        repeated = np.maximum(with_smaller, with_greater) >= min_length
-        # Of equal windows, exactly one has no match with a smaller suffix.
+        repeated, is_least = _matched_windows(passages, min_length)
         handed_on = np.zeros(len(repeated), bool)
         for member, start, stop in zip(block, bounds, bounds[1:] - min_length):
             if member["part"] is not None:
-                handed_on[start:stop] = with_smaller[start:stop] < min_length
+                handed_on[start:stop] = is_least[start:stop]
 
         marks = []
         for windows in (repeated, handed_on):
@@ -263,6 +269,25 @@ def _mark_repeats(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterato
         yield pa.RecordBatch.from_pylist(marks, schema)
 
 
+def _matched_windows(passages: list[bytes], min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each position: whether its window occurs elsewhere, and whether it stands for its equals.
+
+    Two copies of a passage show the index all that more would. The others take over their marks.
+    """
+    counts = Counter(passages)
+    indexed = [*counts, *(passage for passage in counts if counts[passage] > 1)]
+    with_smaller, with_greater = build_index(indexed).matching_statistics()
+    # Of equal windows, exactly one has no match with a smaller suffix, and that is in a first copy.
+    is_least = with_smaller < min_length
+    flags = np.stack([~is_least | (with_greater >= min_length), is_least])
+    own_flags = dict(zip(counts, np.split(flags, passage_bounds(indexed)[1:], axis=1)))
+    found = []
+    for passage in passages:
+        found.append(own_flags[passage].copy())
+        own_flags[passage][1] = False
+    return tuple(np.concatenate(found, axis=1))
+
+
 def _runs(flags: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Each run of set flags as its passage, its start there and its length."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
