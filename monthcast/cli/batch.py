@@ -6,7 +6,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from monthcast.cli.options import Commands
+from monthcast.cli.options import CSV_FLAGS, Commands, csv_options
 from monthcast.jobs import loads, projections
 from monthcast.jobs.daily import Stage, run_daily_outlook
 from monthcast.jobs.intake import take_in_facts
@@ -111,18 +111,18 @@ def reconcile(spark: SparkSession, args: Namespace) -> None:
     projections.store_coherent_forecast(sales, folder, args.run_date, Search(args.method))
 
 
-@commands.add("--deliveries", "--piece-bytes")
+@commands.add("--deliveries", *CSV_FLAGS)
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Load deliveries of closed statements, CSV files of any layout, into one typed table."""
     folders = {n: f"{args.input}/{name}" for n, name in enumerate(args.deliveries, start=1)}
     path = Inputs(spark, args.output).path("gross_statement")
-    load_archived_statements(spark, folders, path, args.piece_bytes)
+    load_archived_statements(spark, folders, path, **csv_options(args))
 
 
-@commands.add("--piece-bytes")
+@commands.add(*CSV_FLAGS)
 def load_statement(spark: SparkSession, args: Namespace) -> None:
     """Load the one large CSV file --input in parallel, with each record's place in the file."""
-    load_statement_file(spark, args.input, f"{args.output}/statement_records", args.piece_bytes)
+    load_statement_file(spark, args.input, f"{args.output}/statement_records", **csv_options(args))
 
 
 @commands.add("--run-date")

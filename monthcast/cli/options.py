@@ -17,6 +17,7 @@ from monthcast.operators.smoothing import Search
 from monthcast.periods import checked_month
 from monthcast.queries.catalog import QUERIES
 from monthcast.schemas import INPUTS
+from monthcast.sources.csv_dialect import LINE_ENDS, Dialect
 from monthcast.sources.csv_pieces import PIECE_BYTES
 
 Job = Callable[[SparkSession, Namespace], None]
@@ -37,7 +38,12 @@ OPTIONS = {
     "--name": {"choices": list(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
     "--deliveries": {"nargs": "+", "metavar": "NAME", "help": "files or folders under --input"},
     "--incremental": {**_SWITCH, "help": "read only the fact files that no earlier run has read"},
+    # CSV files
     "--piece-bytes": {"type": int, "default": PIECE_BYTES, "help": "most bytes of CSV per task"},
+    "--encoding": {"default": "utf-8", "help": "%(default)s, or a one-byte code such as cp1252"},
+    "--line-end": {"choices": list(LINE_ENDS), "default": "lf", "help": "lf also reads CR LF"},
+    "--stray-quotes": {**_SWITCH, "help": "take a quote in the middle of a field for text"},
+    "--rejected": {"default": None, "metavar": "PATH", "help": "set faulty records aside here"},
     # Periods
     "--run-date": {**_DAY, "default": date.today(), "help": "today unless given"},
     "--run-dates": {**_DAY, "nargs": 2, "help": "first and last run date"},
@@ -89,6 +95,13 @@ OPTIONS = {
         "help": "keep running and look for files this often, such as '1 minute'",
     },
 }
+CSV_FLAGS = ("--piece-bytes", "--encoding", "--line-end", "--stray-quotes", "--rejected")
+
+
+def csv_options(args: Namespace) -> dict:
+    """What the ``CSV_FLAGS`` say, as the keyword arguments of a load."""
+    dialect = Dialect(args.encoding, LINE_ENDS[args.line_end], args.stray_quotes)
+    return {"piece_bytes": args.piece_bytes, "dialect": dialect, "rejected_path": args.rejected}
 
 
 @dataclass(frozen=True)

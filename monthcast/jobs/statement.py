@@ -14,6 +14,7 @@ from monthcast.operators.statement_lines import accepted_records, judge_lines, r
 from monthcast.plans.statement import installation_pivot, migration_summary, report_cells
 from monthcast.schemas import DATED_STATEMENT, GROSS_STATEMENT
 from monthcast.sources.actions import run_together
+from monthcast.sources.csv_dialect import Dialect
 from monthcast.sources.csv_pieces import PIECE_BYTES
 from monthcast.sources.folders import dated
 from monthcast.sources.localized import read_traced_csv
@@ -28,26 +29,38 @@ def archive_copies(lines: DataFrame, path: str) -> DataFrame:
 
 
 def load_archived_statements(
-    spark: SparkSession, deliveries: Mapping[int, str], path: str, piece_bytes: int = PIECE_BYTES
+    spark: SparkSession,
+    deliveries: Mapping[int, str],
+    path: str,
+    piece_bytes: int = PIECE_BYTES,
+    dialect: Dialect = Dialect(),
+    rejected_path: str | None = None,
 ) -> DataFrame:
     """Replace the typed table of closed statements with numbered deliveries of CSV files.
 
-    The files may differ in layout. Every record is checked before the table is touched.
+    The files may differ in layout. Every record is checked before the table is touched, and a
+    faulty one stops the load unless it can be set aside at ``rejected_path``.
     """
-    records = read_traced_csv(spark, list(deliveries.values()), GROSS_STATEMENT, piece_bytes)
+    folders = list(deliveries.values())
+    records = read_traced_csv(spark, folders, GROSS_STATEMENT, piece_bytes, dialect, rejected_path)
     delivery = F.get(F.lit(list(deliveries)), "source").alias("delivery")
     return replace_table(records.select(delivery, "record.*"), path)
 
 
 def load_statement_file(
-    spark: SparkSession, file: str, path: str, piece_bytes: int = PIECE_BYTES
+    spark: SparkSession,
+    file: str,
+    path: str,
+    piece_bytes: int = PIECE_BYTES,
+    dialect: Dialect = Dialect(),
+    rejected_path: str | None = None,
 ) -> DataFrame:
     """Replace a typed table with the dated records of one CSV file, read by many tasks.
 
     ``record_no`` and ``start_line`` lead from any row back to its place in the file. A file with
-    any fault leaves the table as it was.
+    any fault leaves the table as it was, unless the record can be set aside at ``rejected_path``.
     """
-    records = read_traced_csv(spark, [file], DATED_STATEMENT, piece_bytes)
+    records = read_traced_csv(spark, [file], DATED_STATEMENT, piece_bytes, dialect, rejected_path)
     return replace_table(records.select("record_no", "start_line", "record.*"), path)
 
 

@@ -11,25 +11,32 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from monthcast.sources.csv_dialect import Dialect
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _QUOTE, _SEPARATOR = b'";'
 
 
-def fields_of(record: Column) -> Column:
+def fields_of(record: Column, dialect: Dialect = Dialect()) -> Column:
     """``split_fields`` as an expression."""
-    return F.arrow_udf(split_fields, "array<string>")(record.cast("binary"))
+
+    @F.arrow_udf("array<string>")
+    def fields(records: pa.Array) -> pa.Array:
+        return split_fields(records, dialect)
+
+    return fields(record.cast("binary"))
 
 
-def split_fields(records: pa.Array) -> pa.Array:
-    """The fields of records that have an even number of quotes, unquoted, and null if empty.
+def split_fields(records: pa.Array, dialect: Dialect = Dialect()) -> pa.Array:
+    """The fields of records that end outside quotes, unquoted, and null if empty.
 
-    A field must be wholly quoted or hold no quote; a record with any other field is null. One
-    carriage return at a record's end is no part of it.
+    Unless the dialect has stray quotes, a field must be wholly quoted or hold no quote, and a
+    record with any other field is null. One carriage return at a record's end is no part of it.
     """
     records = records.cast(pa.binary())
     records = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)
-    closed = pc.binary_join_element_wise(records, b"", b";")
+    closed = dialect.regular(pc.binary_join_element_wise(records, b"", b";"))
     ends = np.cumsum(pc.binary_length(closed))
     data = np.frombuffer(closed.buffers()[2] or b"", np.uint8)[: ends.max(initial=0)]
 

@@ -7,6 +7,9 @@ A piece cannot know that number, so Spark's own reader gives such a file to a si
 2. A running sum over these rows, one per piece, tells each how it does begin, and where.
 3. Each piece joins its lines to numbered records. Those cut by its ends come out as fragments.
 
+Where stray quotes are text, some lines end the same way however they begin. The running sum then
+starts anew at each such line, and at each piece that holds one.
+
 A line belongs to the piece in which it starts, so no cut falls inside a line or a character. The
 files are read twice, and nothing but the counts and the fragments has to be shuffled.
 """
@@ -15,7 +18,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -23,10 +26,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthcast.operators.joins import broadcast_if_small
+from monthcast.sources.csv_dialect import Dialect
 from monthcast.sources.csv_fields import fields_of, split_fields
 from monthcast.sources.tables import empty_table
 
@@ -38,14 +42,16 @@ PIECE_TABLE_LIMIT_BYTES = 32 * 1024 * 1024
 
 _PIECE = ["file_id", "piece_start"]
 _COUNTS = (
-    "file_id long, piece_start long, n_lines long, flips long, ends_if_outside long, "
+    "file_id long, piece_start long, n_lines long, resets long, flips long, ends_if_outside long, "
     "ends_if_inside long, header array<string>"
 )
 _RECORDS = "file_id long, record_no long, start_line long, fields array<string>, fragment binary"
 
 
-def lines_in_pieces(spark: SparkSession, paths: Sequence[str], piece_bytes: int) -> DataFrame:
-    """The ``line``s of the files, which every scan cuts into the same pieces."""
+def lines_in_pieces(
+    spark: SparkSession, paths: Sequence[str], piece_bytes: int, dialect: Dialect = Dialect()
+) -> DataFrame:
+    """The ``line``s of the files in UTF-8, which every scan cuts into the same pieces."""
     if piece_bytes < 1:
         raise ValueError(f"a piece needs at least one byte, got {piece_bytes}")
     # A scan is cut by the settings of the session that opened it, and small inputs also by the
@@ -57,10 +63,10 @@ def lines_in_pieces(spark: SparkSession, paths: Sequence[str], piece_bytes: int)
     opener.conf.set("spark.sql.files.maxPartitionBytes", piece_bytes)
     opener.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     scans = [
-        opener.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        opener.read.text(path, lineSep=dialect.line_end, recursiveFileLookup=True).select(
             file_id(F.lit(source), F.col("_metadata.file_path")).alias("file_id"),
             F.col("_metadata.file_block_start").alias("piece_start"),
-            F.col("value").cast("binary").alias("line"),
+            dialect.in_utf8(F.col("value").cast("binary")).alias("line"),
         )
         for source, path in enumerate(paths)
     ]
@@ -72,7 +78,7 @@ def file_id(source: Column, uri: Column) -> Column:
     return F.xxhash64(source, uri)
 
 
-def locate_pieces(lines: DataFrame) -> DataFrame:
+def locate_pieces(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Per piece: whether it begins ``in_quotes``, and its ``lines_before`` and ``records_before``.
 
     A file's first piece also has the fields of its ``header``, and whether it ``ends_in_quotes``.
@@ -83,22 +89,27 @@ def locate_pieces(lines: DataFrame) -> DataFrame:
     def before(count: Column | str) -> Column:
         return F.zeroifnull(F.sum(count).over(earlier))
 
+    def is_inside(n_flips: Column, pieces: WindowSpec) -> Column:
+        forgotten = F.max(F.col("resets") * F.col("flips_before")).over(pieces)
+        return (n_flips - F.zeroifnull(forgotten)) % 2 == 1
+
     n_ends = F.expr("if(in_quotes, ends_if_inside, ends_if_outside)")
     return (
-        lines.mapInArrow(_count, _COUNTS)
-        .withColumn("in_quotes", before("flips") % 2 == 1)
+        lines.mapInArrow(partial(_count, dialect=dialect), _COUNTS)
+        .withColumn("flips_before", before("flips"))
+        .withColumn("in_quotes", is_inside(F.col("flips_before"), earlier))
         .select(
             *_PIECE,
             "in_quotes",
             before("n_lines").alias("lines_before"),
             before(n_ends).alias("records_before"),
             "header",
-            (F.sum("flips").over(file) % 2 == 1).alias("ends_in_quotes"),
+            is_inside(F.sum("flips").over(file), file).alias("ends_in_quotes"),
         )
     )
 
 
-def cut_records(lines: DataFrame, pieces: DataFrame) -> DataFrame:
+def cut_records(lines: DataFrame, pieces: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Each record's ``fields``, ``record_no`` from 0 and ``start_line`` from 1, per ``file_id``.
 
     ``pieces`` is the stored result of ``locate_pieces``. A record that is cut comes as several
@@ -111,15 +122,16 @@ def cut_records(lines: DataFrame, pieces: DataFrame) -> DataFrame:
         numbered = lines.withColumn("order", F.monotonically_increasing_id())
         shuffled = numbered.join(starts, _PIECE, "left").repartition(*_PIECE)
         placed = shuffled.sortWithinPartitions(*_PIECE, "order")
-    return placed.mapInArrow(_assemble, _RECORDS)
+    return placed.mapInArrow(partial(_assemble, dialect=dialect), _RECORDS)
 
 
-def join_fragments(fragments: DataFrame) -> DataFrame:
+def join_fragments(fragments: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Whole records from the fragments that ``cut_records`` gave."""
     in_order = F.sort_array(F.collect_list(F.struct("start_line", "fragment")))
+    record = F.array_join(in_order["fragment"].cast("array<string>"), dialect.line_end)
     return fragments.groupBy("file_id", "record_no").agg(
         F.min("start_line").alias("start_line"),
-        fields_of(F.array_join(in_order["fragment"].cast("array<string>"), "\n")).alias("fields"),
+        fields_of(record, dialect).alias("fields"),
         F.lit(None).cast("binary").alias("fragment"),
     )
 
@@ -137,29 +149,37 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBat
     return (map(itemgetter(1), piece) for _, piece in groupby(slices(), itemgetter(0)))
 
 
-def _line_ends(lines: pa.Array, in_quotes: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each line ends inside quotes, and whether it holds more than its line break."""
-    flips = np.asarray(pc.count_substring(lines, '"')) % 2 == 1
-    is_empty = pc.is_in(lines, pa.array([b"", b"\r"], lines.type))
-    return np.logical_xor.accumulate(flips) ^ in_quotes, ~np.asarray(is_empty)
+def _line_ends(
+    lines: pa.Array, in_quotes: bool | np.ndarray, dialect: Dialect
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line ends inside quotes, and whether it holds more than its line break.
+
+    A column of several ways to begin gives a row of ends for each.
+    """
+    resets, flips = dialect.quote_effects(lines)
+    n_flips = np.cumsum(flips)
+    forgotten = np.maximum.accumulate(resets * (n_flips - flips))
+    inside = ((n_flips - forgotten) % 2 == 1) ^ (in_quotes & ~np.logical_or.accumulate(resets))
+    return inside, ~np.asarray(pc.is_in(lines, pa.array([b"", b"\r"], lines.type)))
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterable[pa.RecordBatch], dialect: Dialect) -> Iterator[pa.RecordBatch]:
     for piece in _pieces(batches):
-        first, flipped, counts = None, False, np.zeros(3, np.int64)
+        first, inside, counts = None, np.array([[False], [True]]), np.zeros(3, np.int64)
         for part in piece:
-            first = first or part.slice(0, 1).to_pylist()[0]
-            inside, filled = _line_ends(part["line"], flipped)
-            counts += len(part), np.sum(filled & ~inside), np.sum(filled & inside)
-            flipped = inside[-1]
-        numbers = first["file_id"], first["piece_start"], counts[0], int(flipped), *counts[1:]
-        is_header = first["piece_start"] == 0 and first["line"].count(b'"') % 2 == 0
-        header = split_fields(pa.array([first["line"] if is_header else b""]))
+            inside, filled = _line_ends(part["line"], inside[:, -1:], dialect)
+            first = first or {**part.slice(0, 1).to_pylist()[0], "is_open": inside[0, 0]}
+            counts += len(part), *np.sum(filled & ~inside, axis=1)
+        from_outside, from_inside = inside[:, -1]
+        effect = int(from_outside == from_inside), int(from_outside)
+        numbers = first["file_id"], first["piece_start"], counts[0], *effect, *counts[1:]
+        is_header = first["piece_start"] == 0 and not first["is_open"]
+        header = split_fields(pa.array([first["line"] if is_header else b""]), dialect)
         columns = [*(pa.array([number], pa.int64()) for number in numbers), header]
         yield pa.record_batch(columns, names=_COUNTS.split()[::2])
 
 
-def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(batches: Iterable[pa.RecordBatch], dialect: Dialect) -> Iterator[pa.RecordBatch]:
     for piece in _pieces(batches):
         state = None
         for part in piece:
@@ -168,21 +188,22 @@ def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ]
             if None in state:
                 raise RuntimeError("a file grew between its two scans")
-            records, *state = _join_lines(part, *state)
+            records, *state = _join_lines(part, dialect, *state)
             yield records
 
 
 def _join_lines(
-    part: pa.RecordBatch, in_quotes: bool, n_lines: int, n_records: int
+    part: pa.RecordBatch, dialect: Dialect, in_quotes: bool, n_lines: int, n_records: int
 ) -> tuple[pa.RecordBatch, bool, int, int]:
-    """The records in some consecutive lines, and the three other arguments for the next ones."""
-    ends_inside, filled = _line_ends(part["line"], in_quotes)
+    """The records in some consecutive lines, and the last three arguments for the next ones."""
+    ends_inside, filled = _line_ends(part["line"], in_quotes, dialect)
     continues = np.append(in_quotes, ends_inside[:-1])
     bounds = np.concatenate([[0], np.flatnonzero(~continues[1:]) + 1, [len(part)]])
     firsts, lasts = bounds[:-1], bounds[1:] - 1
     ended_before = np.cumsum(np.append(n_records, filled & ~ends_inside))
     lines = pa.ListArray.from_arrays(bounds.astype(np.int32), part["line"].cast(pa.binary()))
-    texts, cut_ends = pc.binary_join(lines, b"\n"), (continues[firsts], ends_inside[lasts])
+    texts = pc.binary_join(lines, dialect.line_end.encode())
+    cut_ends = continues[firsts], ends_inside[lasts]
     # With quotes at its cut ends, a fragment shows a stray quote before anything is gathered.
     before, after = (pc.if_else(is_cut, b'"', b"") for is_cut in cut_ends)
     records = pa.record_batch(
@@ -190,7 +211,7 @@ def _join_lines(
             "file_id": part["file_id"].take(firsts),
             "record_no": ended_before[firsts],
             "start_line": n_lines + firsts + 1,
-            "fields": split_fields(pc.binary_join_element_wise(before, texts, after, b"")),
+            "fields": split_fields(pc.binary_join_element_wise(before, texts, after, b""), dialect),
             "fragment": pc.if_else(np.logical_or(*cut_ends), texts, None),
         }
     )

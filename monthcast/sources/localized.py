@@ -12,27 +12,40 @@ from pyspark.sql.types import NumericType, StringType, StructField, StructType
 from monthcast.functions.text import parse_decimal_comma
 from monthcast.operators.joins import broadcast_if_small
 from monthcast.sources import csv_pieces
+from monthcast.sources.csv_dialect import Dialect
 from monthcast.sources.csv_pieces import PIECE_BYTES
 from monthcast.sources.declared import MissingColumnsError
 from monthcast.sources.folders import list_files, work_folder
 from monthcast.sources.tables import replace_table
 
+_STRAY_QUOTE = "a quote is out of place"
+_TRACE = ("source", "file", "record_no", "start_line")
+
 
 class MalformedCsvError(ValueError):
     """A file has a stray quote, a record with too many or too few fields, or a bad value."""
 
 
 def read_localized_csv(
-    spark: SparkSession, path: str, schema: StructType, piece_bytes: int = PIECE_BYTES
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    piece_bytes: int = PIECE_BYTES,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """The typed records of a file or folder, as ``read_traced_csv`` reads them."""
-    return read_traced_csv(spark, [path], schema, piece_bytes).select("record.*")
+    return read_traced_csv(spark, [path], schema, piece_bytes, dialect).select("record.*")
 
 
 def read_traced_csv(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, piece_bytes: int = PIECE_BYTES
+    spark: SparkSession,
+    paths: Sequence[str],
+    schema: StructType,
+    piece_bytes: int = PIECE_BYTES,
+    dialect: Dialect = Dialect(),
+    rejected_path: str | None = None,
 ) -> DataFrame:
-    """Each typed ``record`` of UTF-8 files, and where it stands.
+    """Each typed ``record`` of some files, and where it stands.
 
     That is its ``source``, an index into ``paths``, its ``file``, its ``record_no`` there from 1,
     and the ``start_line`` on which it begins. Quoted fields may hold line breaks, except in the
@@ -42,25 +55,34 @@ def read_traced_csv(
     ignored, empty lines are skipped and empty fields are null. The records are stored under
     ``spark.checkpoint.dir`` before this returns. So a header that lacks or repeats a column is
     raised here, and so is a ``MalformedCsvError`` with its file and line.
+
+    With ``rejected_path``, records with a bad value or a wrong number of fields stop nothing. They
+    replace the table there, with their place, ``fault`` and raw ``fields``. A quote that is out of
+    place or never closed is always an error, since it leaves open where the next records begin.
     """
     folder = work_folder(spark, "csv")
-    lines = csv_pieces.lines_in_pieces(spark, paths, piece_bytes)
-    located = _with_layouts(csv_pieces.locate_pieces(lines), paths)
+    lines = csv_pieces.lines_in_pieces(spark, paths, piece_bytes, dialect)
+    located = _with_layouts(csv_pieces.locate_pieces(lines, dialect), paths)
     pieces = replace_table(located, f"{folder}/pieces")
     files = pieces.where(F.col("piece_start") == 0)
     _check_headers(files, schema)
+    is_faulty = F.col("fault").isNotNull()
+    is_fatal = is_faulty if rejected_path is None else F.col("fault") == _STRAY_QUOTE
 
     def parsed(records: DataFrame, name: str) -> DataFrame:
         placed = records.join(_per_file(files, *_places(schema)), "file_id")
         stored = replace_table(_parse(placed, schema), f"{folder}/{name}")
-        return _checked(stored.join(_per_file(files, "source", "file"), "file_id"))
+        return _checked(stored.join(_per_file(files, "source", "file"), "file_id"), is_fatal)
 
     is_cut = F.col("fragment").isNotNull()
-    most = parsed(csv_pieces.cut_records(lines, pieces).where(F.col("record_no") > 0), "records")
+    most = parsed(csv_pieces.cut_records(lines, pieces, dialect).where("record_no > 0"), "records")
     for unclosed in files.where("ends_in_quotes").take(1):
         raise MalformedCsvError(f"{unclosed.file} has a quote that is never closed")
-    whole = most.where(~is_cut).union(parsed(csv_pieces.join_fragments(most.where(is_cut)), "cut"))
-    return whole.select("source", "file", "record_no", "start_line", "record")
+    rejoined = parsed(csv_pieces.join_fragments(most.where(is_cut), dialect), "cut")
+    whole = most.where(~is_cut).union(rejoined)
+    if rejected_path is not None:
+        replace_table(whole.where(is_faulty).select(*_TRACE, "fault", "fields"), rejected_path)
+    return whole.where(~is_faulty).select(*_TRACE, "record")
 
 
 def _per_file(files: DataFrame, *columns: Column | str) -> DataFrame:
@@ -96,17 +118,18 @@ def _places(schema: StructType) -> tuple[Column, Column]:
 
 
 def _parse(records: DataFrame, schema: StructType) -> DataFrame:
-    """Turn the ``fields`` of whole records into a typed ``record``, and name any ``fault``."""
+    """Turn whole records' ``fields`` into a typed ``record``, or keep them with a ``fault``."""
     fields, is_whole = F.col("fields"), F.col("fragment").isNull()
     texts = [F.when(is_whole, F.get(fields, F.col("places")[n])) for n in range(len(schema))]
     fault = F.coalesce(
-        F.when(fields.isNull(), "a quote is out of place"),
+        F.when(fields.isNull(), _STRAY_QUOTE),
         F.when(is_whole & (F.size(fields) != F.col("n_fields")), "fields and header differ"),
-        *(_unreadable(text, x) for text, x in zip(texts, schema) if x.dataType != StringType()),
+        *map(_unreadable, texts, schema),
     )
     typed = records.withColumn("record", F.struct(*map(_typed, texts, schema)))
     place = "file_id", "record_no", "start_line"
-    return typed.select(*place, "fragment", "record", fault.alias("fault"))
+    raw = F.when(F.col("fault").isNotNull(), F.transform(fields, F.make_valid_utf8)).alias("fields")
+    return typed.withColumn("fault", fault).select(*place, "fragment", "record", "fault", raw)
 
 
 def _typed(text: Column, field: StructField) -> Column:
@@ -117,14 +140,16 @@ def _typed(text: Column, field: StructField) -> Column:
 
 
 def _unreadable(text: Column, field: StructField) -> Column:
+    if field.dataType == StringType():
+        return F.when(~F.is_valid_utf8(text), f"{field.name} is not UTF-8")
     kind = "number" if isinstance(field.dataType, NumericType) else field.dataType.simpleString()
-    complaint = F.concat(F.lit(f"{field.name} is not a {kind}: "), text)
+    complaint = F.concat(F.lit(f"{field.name} is not a {kind}: "), F.make_valid_utf8(text))
     return F.when(F.col("record")[field.name].isNull(), complaint)
 
 
-def _checked(parsed: DataFrame) -> DataFrame:
+def _checked(parsed: DataFrame, is_fatal: Column) -> DataFrame:
     """Raise a file's first fault. After a stray quote, the later ones may be only its echoes."""
-    faults = parsed.where(F.col("fault").isNotNull()).select("file", "start_line", "fault")
+    faults = parsed.where(is_fatal).select("file", "start_line", "fault")
     for file, line, fault in faults.orderBy("file", "start_line").take(1):
         raise MalformedCsvError(f"{file}, line {line}: {fault}")
     return parsed
