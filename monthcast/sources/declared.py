@@ -25,6 +25,8 @@ _ABSENT = {
     "date": "DATE '-9876-05-04'",
     "timestamp_ntz": "TIMESTAMP_NTZ '9876-05-04 03:02:01'",
 }
+# A file without rows is only a footer, and this one would describe thousands of columns.
+_MOST_FOOTER_BYTES = 4 * 1024 * 1024
 
 
 class MissingColumnsError(ValueError):
@@ -32,13 +34,14 @@ class MissingColumnsError(ValueError):
 
 
 def read_declared(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Read files and folders by column name, after checking that no file with rows lacks one."""
+    """Read files and folders by column name, after checking that no file lacks one."""
     table = spark.read.parquet(*paths)
     # The listing stays in the JVM. A column that a folder's name gives need not be in the files.
     files = table._jdf.inputFiles()
     if len(files) > 1:
         in_files = StructType([field for field in schema if f"/{field.name}=" not in files[0]])
-        for (uri,) in incomplete_rows(spark, paths, in_files, table.schema).take(1):
+        incomplete = incomplete_rows(spark, paths, in_files, table.schema).take(1)
+        for (uri,) in incomplete or files_without_rows(table, paths).toLocalIterator():
             file = unquote(uri)
             require_columns(spark.read.parquet(without_wildcards(file)), in_files, file)
     if table.schema == schema:
@@ -76,6 +79,17 @@ def incomplete_rows(
     return reduce(DataFrame.union, searches)
 
 
+def files_without_rows(table: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """The ``file_path`` of the files that no search of a table's rows can judge.
+
+    Only small files are opened, and none of their columns is read.
+    """
+    is_small = F.col("_metadata.file_size") <= _MOST_FOOTER_BYTES
+    listed = table.sparkSession.read.load(list(paths), "binaryFile").where(is_small)
+    filled = table.where(is_small & (F.col("_metadata.row_index") == 0))
+    return listed.select("_metadata.file_path").exceptAll(filled.select("_metadata.file_path"))
+
+
 def marking_absent(schema: StructType) -> StructType:
     """The schema under which ``is_absent`` tells a column that a file lacks from a null."""
     marked = StructType()

@@ -7,12 +7,11 @@ file counts exactly once, whenever a run dies, and its age or name plays no part
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import islice
-from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,7 +56,7 @@ def consume_new_files(
         files = files.join(sizes, "name", "full")
 
     with cached(files.where(~F.col("size").eqNullSafe(F.col("consumed_size")))) as unknown:
-        stored = [store(_read_all(spark, group, schema)) for group in _new_groups(unknown)]
+        stored = [store(read_declared(spark, group, schema)) for group in _new_groups(unknown)]
         if not stored:
             return None
         new = unknown.where(F.col("consumed_size").isNull())
@@ -67,21 +66,11 @@ def consume_new_files(
     return reduce(DataFrame.union, stored)
 
 
-def _new_groups(unknown: DataFrame) -> Iterator[list[Row]]:
+def _new_groups(unknown: DataFrame) -> Iterator[list[str]]:
     is_new = F.col("consumed_size").isNull()
     n_changed, example = unknown.where(~is_new).agg(F.count("*"), F.min("name")).first()
     if n_changed:
         logger.warning("%d consumed files have changed or gone, such as %s", n_changed, example)
     new = unknown.where(is_new).orderBy("name").toLocalIterator()
-    while group := list(islice(new, FILES_PER_SCAN)):
+    while group := [without_wildcards(row.file) for row in islice(new, FILES_PER_SCAN)]:
         yield group
-
-
-def _read_all(spark: SparkSession, files: Sequence[Row], schema: StructType) -> DataFrame:
-    """The rows of some files. Those without any are each opened alone, to check their columns."""
-    paths = {urlparse(file.uri).path: without_wildcards(file.file) for file in files}
-    firsts = spark.read.schema(schema).parquet(*paths.values()).where("_metadata.row_index = 0")
-    with_rows = {urlparse(uri).path for (uri,) in firsts.select("_metadata.file_path").collect()}
-    for key in sorted(paths.keys() - with_rows):
-        read_declared(spark, [paths[key]], schema)
-    return read_declared(spark, list(paths.values()), schema)

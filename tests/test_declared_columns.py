@@ -61,3 +61,15 @@ def test_files_may_differ_in_layout_and_filters_still_reach_them(spark, tmp_path
     assert_rows(august, [(1.0,), (1.0,)])
     plan = august._jdf.queryExecution().toString()
     assert re.search(r"PushedFilters: .*EqualTo\(year_month,202308\)", plan)
+
+
+@pytest.mark.parametrize("faulty", ["a", "b", "c [100%]"])
+def test_a_file_without_rows_needs_the_columns_too(spark, tmp_path, faulty):
+    folder = tmp_path / "sales_fact.parquet"
+    write_parquet(folder / "b-filled", [fact()], schemas.SALES_FACT)
+    write_parquet(folder / "b-empty", [], schemas.SALES_FACT)
+    assert Inputs(spark, str(tmp_path)).sales_fact.count() == 1
+
+    write_parquet(folder / faulty, [], without(schemas.SALES_FACT, "qty"))
+    with pytest.raises(MissingColumnsError, match=re.escape(f"/{faulty} lacks the columns qty")):
+        Inputs(spark, str(tmp_path)).sales_fact.count()
