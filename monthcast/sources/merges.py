@@ -10,6 +10,7 @@ and until then readers and restarts see the partition as it was.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial, reduce
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from monthcast.operators.joins import join_null_safe, newest_per_key
 from monthcast.sources.actions import cached, run_together
 from monthcast.sources.editions import seal, seal_note, sealed_folders
+from monthcast.sources.folders import exists, write_text
 from monthcast.sources.tables import empty_table, overwrite_partitions, partition_values
 
 PARTITION = "part"
@@ -84,9 +86,10 @@ def accumulate(
     """Fold one batch's totals per key into the stored totals; return the table afterwards.
 
     ``measures`` gives the aggregate that combines each column, such as ``F.sum``. A partition's
-    seal lists the batches that went into it, so the record of a batch is committed with its effect.
-    A partition that already lists ``batch_id`` is skipped, which makes it safe to deliver a
-    batch again, even after a run that committed only some partitions.
+    seal names the batch that wrote it, so the record of a batch is committed with its effect. The
+    next merge files that name as a receipt, so its work does not grow with the batches before it.
+    A partition with a seal or receipt for ``batch_id`` is skipped, which makes it safe to deliver
+    a batch again, even after a run that committed only some partitions.
     """
 
     def totals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -112,13 +115,19 @@ def _merge(
     spark = changes.sparkSession
     current = _current_editions(spark, path)
 
-    def applied(name: str) -> list[str]:
+    def last_batches(name: str) -> list[str]:
         if name not in current:
             return []
         return json.loads(seal_note(spark, current[name].folder(path), current[name].version))
 
+    def has_batch(name: str) -> bool:
+        return any(x in records[name] or exists(spark, _receipt(path, name, x)) for x in batch_ids)
+
     def rewrite(editions: list[_Edition]) -> None:
         names = [edition.partition for edition in editions]
+        for name in names:
+            for batch_id in records[name]:
+                write_text(spark, _receipt(path, name, batch_id), batch_id)
         stored = _read(spark, path, filter(None, map(current.get, names)), batch.schema)
         named, others = (
             join_null_safe(stored, batch.select(*keys), keys, how)
@@ -129,14 +138,13 @@ def _merge(
         resolved = resolve(named, incoming).hint("rebalance", PARTITION)
         overwrite_partitions(others.unionByName(resolved), f"{path}/{editions[0].side}", PARTITION)
         for edition in editions:
-            note = json.dumps([*records[edition.partition], *batch_ids])
-            seal(spark, edition.folder(path), edition.version, note)
+            seal(spark, edition.folder(path), edition.version, json.dumps(list(batch_ids)))
 
     with cached(changes.withColumn(PARTITION, partition.cast("string"))) as batch:
-        records = {name: applied(name) for name in partition_values(batch, PARTITION)}
+        records = {name: last_batches(name) for name in partition_values(batch, PARTITION)}
         by_side: dict[str, list[_Edition]] = {}
-        for name, recorded in records.items():
-            if set(recorded).isdisjoint(batch_ids):
+        for name in records:
+            if not has_batch(name):
                 following = _Edition(name, current[name].version + 1 if name in current else 0)
                 by_side.setdefault(following.side, []).append(following)
         if by_side:
@@ -144,6 +152,11 @@ def _merge(
     return _read(spark, path, _current_editions(spark, path).values(), batch.schema).drop(PARTITION)
 
 
+def _receipt(path: str, partition: str, batch_id: str) -> str:
+    """Receipts lie deeper than seals, so that the search for those never lists them."""
+    return f"{path}/_receipts/batches/{partition}/{hashlib.sha256(batch_id.encode()).hexdigest()}"
+
+
 def _current_editions(spark: SparkSession, path: str) -> dict[str, _Edition]:
     sealed = sealed_folders(spark, path, depth=2)
     editions = (_Edition(folder.partition("=")[2], version) for version, folder in sealed)

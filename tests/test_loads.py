@@ -11,6 +11,7 @@ from monthcast import schemas
 from monthcast.jobs import exports, loads
 from monthcast.queries.catalog import QUERIES
 from monthcast.sources.database import Database, embedded_database, temporary_database
+from monthcast.sources.folders import write_text
 from monthcast.sources.inputs import Inputs
 from monthcast.sources.merges import accumulate, upsert
 from monthcast.sources.tables import replace_table
@@ -52,6 +53,20 @@ def test_rows_do_not_grow_with_the_batches_and_each_is_written_once(spark, tmp_p
     assert [pq.read_schema(file).names for file in data_files(tmp_path)] == [["key", "qty"]] * 2
 
 
+def test_a_seal_names_one_batch_and_all_older_ones_still_count_once(spark, tmp_path):
+    def add(batch_id):
+        changes = frame(spark, [("a", 1.0)], "key string, qty double")
+        return accumulate(changes, str(tmp_path), ["key"], by_initial(), {"qty": F.sum}, batch_id)
+
+    add("first")
+    (seal,) = tmp_path.glob("*/*/_version-0")
+    write_text(spark, str(seal), '["long/ago", "first"]')
+    for batch_id in ("second", "third", "long/ago", "first", "second", "third"):
+        table = add(batch_id)
+    assert_rows(table, [("a", 3.0)])
+    assert {x.read_text() for x in tmp_path.glob("*/*/_version-*")} == {'["second"]', '["third"]'}
+
+
 def test_a_half_committed_batch_is_completed(spark, tmp_path):
     changes = frame(spark, [("a", 1.0), ("b", 2.0)], "key string, qty double")
     for delivered in (changes.where("key = 'a'"), changes):
