@@ -2,7 +2,8 @@
 
 Each stage replaces its output, and forecasts are only appended to a projection that the same run
 has just refilled. A run that stops at any point is therefore repaired by starting it again. Others
-read the projection and the report from ``released_outlook``, which no run ever leaves half-written.
+read the projection, the report and their CSV files from ``released_outlook``, which no run ever
+leaves half-written.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from monthcast.sources.delimited import append_csv, export_csv
 from monthcast.sources.folders import dated, is_complete
 from monthcast.sources.inputs import Inputs
 from monthcast.sources.releases import Release
-from monthcast.sources.reports import Sheet, open_report, publish_report
+from monthcast.sources.reports import Export, Sheet, open_report, publish_report
 from monthcast.sources.tables import append_rows, read_table, replace_table
 
 logger = logging.getLogger(__name__)
@@ -154,9 +155,16 @@ class DailyRun:
     def publish_report(
         self, branches: DataFrame, daily_outlook: DataFrame, projected: DataFrame | None = None
     ) -> Release:
-        """Release the ``outlook_sheets`` of the run date together."""
+        """Release the ``outlook_sheets`` of the run date together.
+
+        A projection also goes out as CSV, past days first, beside the stored deflators.
+        """
         sheets = outlook_sheets(branches, daily_outlook, month_of(self.run_date), projected)
-        return publish_report(sheets, report_path(self.folder), self.run_date)
+        exports = []
+        if projected is not None:
+            exports.append(Export("projection", projected, ["is_forecast", *SEGMENT_DAY]))
+            exports.append(Export("deflator", self.table("deflator"), DEFLATOR_KEYS))
+        return publish_report(sheets, report_path(self.folder), self.run_date, exports)
 
 
 def outlook_sheets(

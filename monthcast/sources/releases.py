@@ -5,7 +5,8 @@ record into place, which lists the folders that make up every table. Readers ope
 So an attempt may die at any point, and a reader on an older release is never disturbed::
 
     attempts/000003-<id>/projection-0/    rows; never changed once written
-    releases/000002/release.json          the tables of the second release
+    attempts/000003-<id>/deflator-csv-1/  an export, for readers without Spark
+    releases/000002/release.json          the tables and exports of the second release
 
 Nothing is deleted here. ``unused_folders`` tells a retention job what it may remove.
 """
@@ -15,13 +16,14 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from monthcast.sources.delimited import export_csv
 from monthcast.sources.folders import exists, list_names, matching, move, read_text, write_text
 from monthcast.sources.tables import read_table
 
@@ -36,14 +38,24 @@ class ReleaseConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class Release:
-    """One committed state of all tables at a location, with the writer's ``notes``."""
+    """One committed state of all tables and exports at a location, with the writer's ``notes``."""
 
     spark: SparkSession
     path: str
     version: int
     tables: Mapping[str, Mapping]
+    exports: Mapping[str, str]
     notes: Mapping
 
+    @property
+    def folders(self) -> set[str]:
+        """All that the release consists of, relative to its ``path``."""
+        return set(self.exports.values()).union(*(x["folders"] for x in self.tables.values()))
+
+    def export_path(self, name: str) -> str:
+        """The folder of an export's CSV files, which no later attempt touches."""
+        return f"{self.path}/{self.exports[name]}"
+
     def table(self, name: str) -> DataFrame:
         return _read(self.spark, self.path, self.tables[name])
 
@@ -57,7 +69,8 @@ def open_release(spark: SparkSession, path: str, version: int | None = None) ->
     for number in _versions(spark, path) if version is None else [version]:
         if exists(spark, record := f"{_release_folder(path, number)}/{_RECORD}"):
             content = json.loads(read_text(spark, record))
-            return Release(spark, path, number, content["tables"], content["notes"])
+            exports = content.get("exports", {})
+            return Release(spark, path, number, content["tables"], exports, content["notes"])
     return None
 
 
@@ -67,12 +80,12 @@ def has_batch(spark: SparkSession, path: str, batch_id: str) -> bool:
 
 
 def unused_folders(spark: SparkSession, path: str, keep: int = 2) -> list[str]:
-    """The table folders that none of the last ``keep`` releases reads.
+    """The folders of tables and exports that none of the last ``keep`` releases reads.
 
     Attempts that began after the last one of these releases may still be running, and are spared.
     """
     kept = filter(None, (open_release(spark, path, x) for x in _versions(spark, path)[:keep]))
-    used = {x for release in kept for table in release.tables.values() for x in table["folders"]}
+    used = {folder for release in kept for folder in release.folders}
     newest = max((_attempt_number(folder.split("/")[1]) for folder in used), default=0)
     written = (found.split("/")[-3:] for found in matching(spark, path, "attempts/*/*"))
     settled = ("/".join(parts) for parts in written if _attempt_number(parts[1]) <= newest)
@@ -91,6 +104,7 @@ class Draft:
         self.spark, self.path = spark, path
         self.notes = dict(base.notes if base and not afresh else {})
         self._tables = dict(base.tables if base and not afresh else {})
+        self._exports = dict(base.exports if base and not afresh else {})
         self._version = base.version + 1 if base else 1
         self._folder = f"attempts/{max(attempts, default=0) + 1:06d}-{uuid.uuid4().hex[:12]}"
         self._writes = count()
@@ -110,6 +124,12 @@ class Draft:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self._write(name, rows.to(schema), self._tables[name]["folders"])
 
+    def export(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> None:
+        """Write ``rows`` as CSV files that are released with the tables."""
+        folder = f"{self._folder}/{name}-csv-{next(self._writes)}"
+        export_csv(rows, f"{self.path}/{folder}", order_by)
+        self._exports[name] = folder
+
     def compact(self, name: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Rewrite a table that has grown to many folders, through ``combine`` if that is given."""
         if name in self._tables and len(self._tables[name]["folders"]) > MOST_FOLDERS:
@@ -120,7 +140,8 @@ class Draft:
         """Show all tables to readers in one step. Of two drafts of one release, only one can."""
         ready = f"{self.path}/{self._folder}/_ready"
         target = _release_folder(self.path, self._version)
-        record = json.dumps({"attempt": self._folder, "tables": self._tables, "notes": self.notes})
+        content = {"tables": self._tables, "exports": self._exports, "notes": self.notes}
+        record = json.dumps({"attempt": self._folder, **content})
         write_text(self.spark, f"{ready}/{_RECORD}", record)
         if batch_id is not None:
             write_text(self.spark, f"{ready}/{_batch_marker(batch_id)}", batch_id)

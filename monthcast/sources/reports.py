@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -26,13 +26,24 @@ class Sheet:
     quantity: Column
 
 
+@dataclass(frozen=True)
+class Export:
+    """Rows that go out with a report as CSV files, sorted by ``order_by``."""
+
+    name: str
+    rows: DataFrame
+    order_by: Sequence[str] = ()
+
+
 def control_totals(sheet: Sheet) -> tuple[Column, Column]:
     """The aggregates by which a reader can check a sheet's rows against the manifest."""
     return F.count("*").alias("n_rows"), total(sheet.quantity).alias("total_qty")
 
 
-def publish_report(sheets: Mapping[str, Sheet], path: str, run_date: date) -> Release:
-    """Release the sheets at ``<path>_<yyyyMMdd>``, in place of that date's earlier report.
+def publish_report(
+    sheets: Mapping[str, Sheet], path: str, run_date: date, exports: Sequence[Export] = ()
+) -> Release:
+    """Release sheets and exports at ``<path>_<yyyyMMdd>``, in place of that date's earlier report.
 
     The table ``MANIFEST`` lists each stored sheet's row count and control total. Until all is
     written, and for good if anything fails, readers get the earlier report, whole.
@@ -40,10 +51,11 @@ def publish_report(sheets: Mapping[str, Sheet], path: str, run_date: date) -> Re
     spark = next(iter(sheets.values())).rows.sparkSession
     draft = Draft(spark, dated(path, run_date), afresh=True)
     writes = (partial(draft.replace, name, sheet.rows) for name, sheet in sheets.items())
+    exporting = (partial(draft.export, x.name, x.rows, x.order_by) for x in exports)
     day = F.lit(run_date).alias("run_date")
     entries = (
         stored.select(F.lit(name).alias("table_name"), day, *control_totals(sheets[name]))
-        for name, stored in zip(sheets, run_together(spark, *writes))
+        for name, stored in zip(sheets, run_together(spark, *writes, *exporting))
     )
     draft.replace(MANIFEST, reduce(DataFrame.unionByName, entries))
     return draft.commit()

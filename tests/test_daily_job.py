@@ -183,6 +183,9 @@ def test_a_rerun_that_dies_leaves_the_released_outlook_whole(
     assert len(seen.tables) == 6
     for name in seen.tables:
         assert_rows(seen.table(name), before.table(name))
+    for name in ("projection", "deflator"):
+        exported = read_export(spark, seen.export_path(name), schemas.DAILY_JOB_TABLES[name])
+        assert_rows(exported, finished.table(name))
 
 
 def test_incremental_runs_equal_a_full_one(spark, company_dir, finished, tmp_path):

@@ -1,13 +1,14 @@
 """Tables that are released together, under failures, rival writers and slow readers."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from monthcast.sources import releases
 from monthcast.sources.releases import Draft, ReleaseConflictError, open_release
-from monthcast.sources.reports import MANIFEST, Sheet, open_report, publish_report
+from monthcast.sources.reports import MANIFEST, Export, Sheet, open_report, publish_report
 from tests.support import assert_rows, data_files, frame
 
 DAY, DAY_BEFORE = date(2023, 10, 16), date(2023, 10, 15)
@@ -66,6 +67,26 @@ def test_wherever_an_attempt_dies_readers_keep_the_whole_earlier_release(
     assert_rows(mended.table("one").union(mended.table("two")), [(10.0,), (20.0,)])
 
 
+def test_exports_are_released_with_the_tables_or_not_at_all(spark, tmp_path, rows):
+    def publish(table, exported):
+        return publish_report(sheets(data=table), path, DAY, [Export("data", exported, ["qty"])])
+
+    def lines_of(release):
+        files = sorted(Path(release.export_path("data")).glob("part-*"))
+        return [line for file in files for line in file.read_text().splitlines()[1:]]
+
+    path, fatal = f"{tmp_path}/report", F.raise_error("made-up failure").cast("double")
+    first = publish(rows(2.0, 1.0), rows(2.0, 1.0))
+    with pytest.raises(Exception, match="made-up failure"):
+        publish(rows(3.0), rows(3.0).withColumn("qty", fatal))
+    assert open_report(spark, path) == first
+
+    second = publish(rows(3.0), rows(3.0))
+    assert (lines_of(first), lines_of(second)) == (["1.0", "2.0"], ["3.0"])
+    unused = releases.unused_folders(spark, second.path, keep=1)
+    assert first.export_path("data") in unused and second.export_path("data") not in unused
+
+
 def test_a_date_whose_only_attempt_died_has_no_report(spark, tmp_path, rows):
     earlier = publish_report(sheets(data=rows(1.0)), f"{tmp_path}/report", DAY_BEFORE)
     Draft(spark, f"{tmp_path}/report_20231016").replace("data", rows(2.0))
