@@ -15,7 +15,10 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -107,6 +110,31 @@ def run_stretches(
     return moments, states
 
 
+def state_after(model: Column) -> Column:
+    """The state of a model after its ``new_days``, under its own weights; null for a null model.
+
+    ``model`` is a struct of those days, the three weights, and the four fields of the result.
+    """
+
+    @F.arrow_udf("level double, trend double, season array<double>, sse double")
+    def leap(models: pa.Array) -> pa.Array:
+        states = [_state_after(one) if one.is_valid else None for one in models]
+        fields = map(models.type.field, ("level", "trend", "season", "sse"))
+        return pa.array(states, pa.struct([field.with_nullable(True) for field in fields]))
+
+    return leap(model)
+
+
+def _state_after(model: pa.StructScalar) -> tuple:
+    values = model["new_days"].values.to_numpy()
+    names = ("alpha", "beta", "gamma", "level", "trend", "season", "sse")
+    *weights, level, trend, season, sse = (model[name].as_py() for name in names)
+    start = np.array([level, trend, *season])[:, None]
+    errors, states = run_stretches(stretches_of(values, len(season)), np.array([weights]), start)
+    level, trend, *season = states.ravel()
+    return level, trend, np.roll(season, -len(values)), sse + errors.item()
+
+
 def _walk(values: np.ndarray, weights: np.ndarray, states: np.ndarray) -> np.ndarray:
     """Update ``states`` day by day, and return the errors by weights, day and run."""
     observed = np.zeros((len(values), states.shape[2], len(weights)))

@@ -27,7 +27,7 @@ from monthcast.functions.columns import evaluated_once
 from monthcast.functions.measures import array_total
 from monthcast.operators.estimation import estimate
 from monthcast.operators.joins import join_null_safe
-from monthcast.operators.recurrence import QuietBlock
+from monthcast.operators.recurrence import QuietBlock, state_after
 from monthcast.schemas import MODEL, MODEL_STEP
 
 WEEK = 7
@@ -41,6 +41,7 @@ TOO_SHORT = "too_short"
 
 _BLOCKS_PER_STRIDE = 128
 _LEAST_DAYS_PER_BLOCK = 400
+_MOST_FOLDED_DAYS = 2000
 
 
 @dataclass(frozen=True)
@@ -209,8 +210,13 @@ def _states_after(state: str, blocks: str, period: int) -> str:
 
 
 def extend_models(models: DataFrame, new_days: Column, period: int = WEEK) -> DataFrame:
-    """Fitted models after an array of the days that follow their last date, weights unchanged."""
-    after = F.expr(_run_days(f"struct({', '.join(STATE)})", "new_days", period))
+    """Fitted models after an array of the days that follow their last date, weights unchanged.
+
+    Years of new days come from a mistyped date. Only those go to NumPy, to leap over their zeros.
+    """
+    is_stretched = F.size("new_days") > _MOST_FOLDED_DAYS
+    leapt = state_after(F.when(is_stretched, F.struct("new_days", *WEIGHTS, *STATE)))
+    after = F.coalesce(leapt, F.expr(_run_days(f"struct({', '.join(STATE)})", "new_days", period)))
     moved = {
         "n_obs": F.col("n_obs") + F.size("new_days"),
         "last_date": F.date_add("last_date", F.size("new_days")),

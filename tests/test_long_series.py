@@ -6,11 +6,12 @@ from datetime import date, timedelta
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from monthcast.operators import estimation
 from monthcast.operators.recurrence import run_stretches, stretches_of
 from monthcast.operators.series import pack_series
-from monthcast.operators.smoothing import Search, Weights, fit_models
+from monthcast.operators.smoothing import Search, Weights, extend_models, fit_models
 from tests import plain_smoothing as plain
 from tests.support import WEEKLY_PATTERN, frame
 
@@ -85,3 +86,14 @@ def test_a_stretched_series_is_fitted_beside_the_others(spark, method):
     assert (stretched.n_obs, stretched.last_date) == ((mistyped - first).days + 1, mistyped)
     assert_is_a_replay(stretched, np.r_[SALES, np.zeros(stretched.n_obs - 291), 4])
     assert_is_a_replay(usual, SALES)
+
+
+def test_stored_models_advance_over_any_gap_with_their_own_weights(spark):
+    gaps = [0, 1998, 1999, 65_003, 2_900_000]
+    rows = [(gap, date(2023, 1, 1), SALES[40 * n :].tolist()) for n, gap in enumerate(gaps)]
+    series = frame(spark, rows, "gap int, first_date date, values array<double>")
+    new_days = F.concat(F.lit([2.0]), F.array_repeat(F.lit(0.0), "gap"), F.lit([4.0]))
+    advanced = extend_models(fit_models(series, Search.GRID), new_days).orderBy("gap").collect()
+    for model, (gap, first, values) in zip(advanced, rows, strict=True):
+        assert model.last_date == first + timedelta(days=len(values) + gap + 1)
+        assert_is_a_replay(model, np.r_[values, 2, np.zeros(gap), 4])
