@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -53,8 +53,8 @@ def build_trie(
     - over its subtree, itself included: ``n_nodes``, ``n_leaves``, and ``saved_tokens``, which
       counts each node's ``n_tokens`` for all its members but one.
 
-    A shard has at most ``shard_span`` levels of as many nodes each. Neither that nor
-    ``queue_capacity`` changes a result.
+    A shard has at most ``shard_span`` levels of as many nodes each. If the shards' roots outnumber
+    that, they are sharded in turn. Neither that nor ``queue_capacity`` changes a result.
 
     Turn numbers only give the order: they may have gaps, null comes first, and ties go by a hash of
     role and text. A repeated row is a further turn. A null role or text is empty, and texts of any
@@ -68,9 +68,10 @@ def build_trie(
     hashes = (F.xxhash64(F.lit(half), *content).alias(half) for half in _HALVES)
     hashed = turns.select("conv_id", "turn", *hashes, size.cast("long").alias("n_tokens"))
     steps = _prefixes(stored(hashed, "turn-hashes"), conv_ids, shard_span)
+    cuts = _ever_coarser_shards(steps, shard_span)
 
     nodes = (
-        _with_shards(steps, shard_span)
+        next(cuts)
         .groupBy("node", "parent", "depth", "shard")
         .agg(
             F.min("conv_id").alias("conv_id"),
@@ -85,7 +86,7 @@ def build_trie(
         "saved_tokens": (F.col("n_convs") - 1) * F.col("n_tokens"),
     }
     linked = _with_parents(stored(nodes, "trie-nodes"), shard_span)
-    summed = subtree_totals(linked.withColumns(own), list(own), queue_capacity)
+    summed = subtree_totals(linked.withColumns(own), list(own), queue_capacity, cuts, shard_span**2)
     names = ("node", "parent", "depth", "conv_id", "parent_conv_id")
     counts = ("n_convs", "n_ending", "n_children", "n_tokens", *own)
     ends = steps.where("is_last").select("conv_id", "node")
@@ -164,17 +165,20 @@ def _name(halves: Iterable[Column]) -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))
 
 
-def _with_shards(steps: DataFrame, span: int) -> DataFrame:
+def _ever_coarser_shards(steps: DataFrame, span: int) -> Iterator[DataFrame]:
     """Cut the trie between bands, and wherever the members fall below a power of ``span``.
 
     The nodes of one level of a shard share out the members of its root, and each has more than a
     ``span``-th of them. So a shard stays narrow even under a prompt that everyone shares.
+    Yields the steps with their ``shard``, and again and again with the span squared.
     """
     members = steps.groupBy("node").count().where(F.col("count") >= span)
     tier = F.floor(F.log(float(span), "count")).alias("tier")
     tiered = steps.join(lookup(stored(members.select("node", tier), "crowded")), "node", "left")
-    top = F.first("node").over(Window.partitionBy("conv_id", "band", "tier").orderBy("depth"))
-    return tiered.withColumn("shard", top)
+    for power in (2**doublings for doublings in count()):
+        band = F.floor(F.col("depth") / float(span**power))
+        piece = Window.partitionBy("conv_id", band, F.floor(F.zeroifnull("tier") / power))
+        yield tiered.withColumn("shard", F.first("node").over(piece.orderBy("depth")))
 
 
 def _with_parents(nodes: DataFrame, span: int) -> DataFrame:

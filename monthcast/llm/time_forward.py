@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 import pickle
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 from operator import add
@@ -25,6 +25,9 @@ QUEUE_CAPACITY = 200_000
 _ITEMS_PER_PAGE = 256
 _RUNS_PER_MERGE = 64
 
+_Sweep = Callable[[DataFrame, Sequence[str]], DataFrame]
+_SumRoots = Callable[[DataFrame, int], DataFrame]
+
 
 class SpillingQueue:
     """A priority queue of tuples that moves them to sorted runs on disk when ``capacity`` is full.
@@ -77,7 +80,11 @@ def _through_disk(items: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def subtree_totals(
-    nodes: DataFrame, measures: Sequence[str], queue_capacity: int = QUEUE_CAPACITY
+    nodes: DataFrame,
+    measures: Sequence[str],
+    queue_capacity: int = QUEUE_CAPACITY,
+    coarser_cuts: Iterable[DataFrame] = (),
+    most_roots: int = 0,
 ) -> DataFrame:
     """Replace each of the long columns ``measures`` by its sum over the node's subtree.
 
@@ -88,11 +95,28 @@ def subtree_totals(
     Totals are passed up within every shard, then across the shards' roots. The few shards with
     others below them are swept once more for what those sent. That makes three sweeps, however
     deep the forest is.
+
+    One task sweeps across up to ``most_roots`` roots. More are a forest of their own, which is
+    summed the same way in the shards of the next of ``coarser_cuts``. Each of those gives every
+    ``node`` a ``shard`` that is a union of the shards before it.
     """
-    sweep = partial(_sweep, queue_capacity=queue_capacity)
+    sweep, cuts = partial(_sweep, queue_capacity=queue_capacity), iter(coarser_cuts)
+
+    def sum_roots(contracted: DataFrame, n_roots: int) -> DataFrame:
+        if n_roots <= most_roots or (cut := next(cuts, None)) is None:
+            return sweep(contracted.withColumn("shard", F.lit(0)), measures)
+        return _totals(_resharded(contracted, cut), measures, sweep, sum_roots)
+
+    return _totals(nodes.withColumn("due", F.col("depth") - 1), measures, sweep, sum_roots)
+
+
+def _totals(
+    nodes: DataFrame, measures: Sequence[str], sweep: _Sweep, sum_roots: _SumRoots
+) -> DataFrame:
+    """``subtree_totals`` of a forest in which each node's parent lies at the depth ``due``."""
     is_root = F.col("node") == F.col("shard")
     linked = nodes.withColumns(
-        {"due": F.when(~is_root, F.col("depth") - 1), "n_children": F.lit(0).cast("long")}
+        {"due": F.when(~is_root, F.col("due")), "n_children": F.lit(0).cast("long")}
     )
     local = stored(sweep(linked, measures), "shard-totals")
 
@@ -101,7 +125,7 @@ def subtree_totals(
     sent = [f"sent_{name}" for name in measures]
     inner = stored(roots.select(F.col("parent_shard").alias("shard")).dropna().distinct(), "inner")
     from_below = (
-        _across_roots(roots, lookup(inner), measures, queue_capacity)
+        _across_roots(roots, lookup(inner), measures, sum_roots)
         .groupBy(F.col("parent").alias("node"))
         .agg(F.count("*").alias("n_senders"), *sums)
     )
@@ -119,7 +143,7 @@ def subtree_totals(
 
 
 def _across_roots(
-    roots: DataFrame, inner: DataFrame, measures: Sequence[str], queue_capacity: int
+    roots: DataFrame, inner: DataFrame, measures: Sequence[str], sum_roots: _SumRoots
 ) -> DataFrame:
     """The ``parent`` of each shard's root, and the totals of the shard with all those below it.
 
@@ -135,12 +159,18 @@ def _across_roots(
         .join(upper.select("shard", "depth", "parent", "parent_shard", "n_children"), "shard")
         .join(tops, "parent_shard", "left")
         .withColumnsRenamed({"parent": "hangs_from", "shard": "node", "parent_shard": "parent"})
-        .withColumn("shard", F.lit(0))
     )
-    swept = _sweep(contracted, measures, queue_capacity)
+    swept = sum_roots(contracted, inner.count())
     return outer.select("parent", *measures).union(swept.select("hangs_from", *measures))
 
 
+def _resharded(forest: DataFrame, cut: DataFrame) -> DataFrame:
+    """Add the ``shard`` and ``parent_shard`` that a cut, whose rows may repeat, gives each node."""
+    placed = stored(forest.join(cut.select("node", "shard").distinct(), "node"), "upper-forest")
+    parents = placed.select(F.col("node").alias("parent"), F.col("shard").alias("parent_shard"))
+    return placed.join(lookup(parents), "parent", "left")
+
+
 def _sweep(nodes: DataFrame, measures: Sequence[str], queue_capacity: int) -> DataFrame:
     """One pass over each shard. A node sends to its parent at the depth ``due``, if it has one."""
     in_order = nodes.repartition("shard").sortWithinPartitions("shard", F.desc("depth"), "node")

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from monthcast.llm import prefix_trie
+from monthcast.llm import prefix_trie, time_forward
 from monthcast.llm.prefix_trie import build_trie
 from monthcast.llm.queries import shared_prefix_report
 from monthcast.llm.time_forward import SpillingQueue, subtree_totals
@@ -87,6 +87,21 @@ def test_tiny_shards_and_queues_change_nothing_and_stay_bounded(spark, no_broadc
     assert max(sizes) <= (3 * 3,)
 
 
+def test_many_roots_are_sharded_in_turn_and_not_swept_by_one_task(spark, monkeypatch):
+    def measured(nodes, *arguments, **options):
+        if dict(nodes.dtypes)["shard"] != "binary":
+            in_one_task.append(nodes.count())
+        return sweep(nodes, *arguments, **options)
+
+    in_one_task, sweep = [], time_forward._sweep
+    monkeypatch.setattr(time_forward, "_sweep", measured)
+    chains = {3000 + n: [("user", str(n % 4)), *[("user", str(n))] * 2 * n] for n in range(12)}
+    conversations = branching_conversations(150) | chains
+    trie = build_trie(*as_tables(spark, conversations), shard_span=5)
+    assert_rows(trie.nodes.select(*COUNTS), [row[:-1] for row in plain_trie(conversations)])
+    assert 0 < sum(in_one_task) <= 5 * 5
+
+
 def test_odd_turns(spark):
     long_text = "x" * 300_000
     rows = [
