@@ -7,9 +7,10 @@ begins and dives to nothing where that ends, while menus and link lists stay fla
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, takewhile
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.llm.markup import Line, page_lines
+from monthcast.llm.markup import Element, Line, page_lines
 
 # How much more a hill counts under a headline, and again within the page's declared content.
 _EMPHASIS = 4
@@ -78,8 +79,9 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The text from the heaviest surge to its dive.
 
-    A dive only interrupts the article if the same part of the layout goes on after it, and a title
-    that stands by itself just before the surge belongs to it.
+    A dive only interrupts the article if the same part of the layout goes on after it, or an inset
+    that closes the article's own box. A title just before the surge belongs to it, if it stands by
+    itself or shares a box with the article.
     """
     hills = list(_hills(page_lines(html), blocks))
     if not hills:
@@ -88,8 +90,25 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     part = _heaviest_surge(hills, titles, blocks.surge).lines[0].part
     own = [n for n, hill in enumerate(hills) if hill.lines[0].part == part]
     lacks_title = not any(hills[n].has_headline for n in own)
-    first = own[0] - (lacks_title and own[0] - 1 in titles)
-    return "\n".join(line.text for hill in hills[first : own[-1] + 1] for line in hill.lines)
+    first, last = own[0], own[-1]
+    if lacks_title and first and (first - 1 in titles or _heads(hills[first - 1], hills[first])):
+        first -= 1
+    kept = [*hills[first : last + 1], *_insets(hills[last].lines[-1].box, hills[last + 1 :])]
+    return "\n".join(line.text for hill in kept for line in hill.lines)
+
+
+def _heads(head: _Hill, body: _Hill) -> bool:
+    """Whether a hill is the title, with its summary or byline, of the one that follows it."""
+    own, other = head.lines[0].box, body.lines[0].box
+    return head.has_headline and any(box and box.encloses(other) for box in (own, own.outer))
+
+
+def _insets(box: Element, later: Sequence[_Hill]) -> Iterator[_Hill]:
+    """The listings and notes at the end of a box, up to the first of several like cards."""
+    n_cards = Counter(hill.lines[0].part for hill in later if len(hill.lines) > 1)
+    return takewhile(
+        lambda hill: box.encloses(hill.lines[0].box) and n_cards[hill.lines[0].part] < 2, later
+    )
 
 
 def _hills(lines: Sequence[Line], blocks: LineBlocks) -> Iterator[_Hill]:

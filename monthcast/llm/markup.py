@@ -36,15 +36,23 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-# Elements, and words in a class, id or role, that mark what surrounds an article.
+# Attributes that name an element, and the tags and words that mark what surrounds an article.
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form menu nav object select svg template video".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alertdialog banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog footer masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "reply share sidebar social sponsor sponsored subscribe toolbar".split()
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement adverts publicidad publicite sponsored werbung".split()
+)
+_COMMENT_WORDS = frozenset(
+    "comentario comentarios comment commentaire commentaires commentlist comments disqus kommentar "
+    "kommentare replies reply".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    _COMMENT_WORDS,
+    "alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "copyright dialog footer masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related share sidebar social sponsor subscribe toolbar".split(),
 )
 _PAGE_HEADERS = frozenset("header site-header top-header".split())
 # A class such as ``has-sidebar`` or ``tag-social`` tells of an element without naming it.
@@ -54,7 +62,7 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
-      | (iframe|noscript|script|style|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+      | (iframe|noembed|noframes|noscript|script|style|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)
       | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
       | [!?/][^>]*>?
     )""",
@@ -92,6 +100,11 @@ class Element:
     def has_one_line(self) -> bool:
         return self.stop_line - self.first_line == 1
 
+    def encloses(self, other: Element) -> bool:
+        """Whether another element's lines lie in this one, which is less than the whole page."""
+        is_around = self.first_line <= other.first_line and other.stop_line <= self.stop_line
+        return is_around and self.tag not in ("page", "html", "body")
+
 
 class Line(NamedTuple):
     """A block's text, its ``length`` without links, and the element that it stands in."""
@@ -242,13 +255,19 @@ def _is_furniture(tag: str, attributes: dict[str, str], parent: Element) -> bool
     heads_page = not (parent.article or parent.in_main)
     if tag in _FURNITURE_TAGS or (tag == "header" and heads_page):
         return True
+    # By the HTML standard, an article within an article is a comment on it or related to it.
+    if tag == "article" and parent.article:
+        return True
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True
-    if tag not in _BLOCKS or tag in _HEADINGS or not attributes:
+    if tag in _HEADINGS or not attributes:
         return False
-    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+    # Within a line only adverts count: a ``comment`` there is more likely one in quoted code.
+    telling = _FURNITURE_WORDS if tag in _BLOCKS else _ADVERT_WORDS
+    for name in " ".join(attributes.get(key, "") for key in _NAMING_ATTRIBUTES).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if words and words[0] not in _DESCRIBING_WORDS:
-            if not _FURNITURE_WORDS.isdisjoint(words) or (heads_page and name in _PAGE_HEADERS):
-                return True
-    return False
+        if words and words[0] not in _DESCRIBING_WORDS and not telling.isdisjoint(words):
+            return True
+        if heads_page and tag in _BLOCKS and name in _PAGE_HEADERS:
+            return True
+    return attributes.get("aria-label", "").lower() in telling

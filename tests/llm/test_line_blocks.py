@@ -34,6 +34,15 @@ LAYOUTS = {
         <td><p>{prose(9, 8)}<p>{prose(10, 8)}<tr><td>{prose(11, 12)}</table>""",
     "sections": f"{LINKS}<div><h1>{{title}}</h1><section>{{first}}</section><section>{{rest}}",
     "wrapped": "<div><h1>{title}</h1><div class=w>{first}</div><div class=w>{rest}</div></div>",
+    "nested comments": f"""<article><h1>{{title}}</h1>{{first}}{{rest}}
+        <section>{f"<article><p>{prose(12, 70)}</article>" * 9}</section></article>""",
+    "wrapped article": "<article><article><h1>{title}</h1>{first}{rest}</article></article>",
+    "other names": f"""<article><h1>{{title}}</h1><ins class=adsbygoogle>Buy</ins>{{first}}
+        <div aria-label=Advertisement>{prose(13, 30)}</div><span class=ad>Buy</span>{{rest}}
+        <div itemprop=comment>{prose(14, 9)}</div><ol class=commentlist><li>{prose(15, 9)}</ol>
+        <div id=disqus_thread>{prose(16, 9)}</div><div class=comentarios>{COMMENTS}</div>""",
+    "closing inset": f"""<div class=post><h1>{{title}}</h1>{{first}}<div class=note>{{rest}}</div>
+        {COMMENTS}</div><div>{prose(17, 9)}</div>""",
     "flat": f"{LINKS}<h1>{{title}}</h1>{{first}}{{rest}}{LINKS}",
 }
 
@@ -75,6 +84,13 @@ def test_the_distribution_finds_articles_that_no_tag_or_class_names(sample_pages
     assert sum(exact) >= 0.97 * len(exact)
 
 
+def test_a_title_box_belongs_to_the_article_that_it_shares_a_box_with():
+    body = [prose(1, 80), prose(2, 80)]
+    boxes = f"<div class=a><h1>Title</h1><p>Summary</div><div><p>{body[0]}<p>{body[1]}</div>"
+    assert main_text(f"<body><div>{boxes}</div>").splitlines() == ["Title", "Summary", *body]
+    assert main_text(f"<body>{boxes}").splitlines() == body
+
+
 def test_window_and_surge_decide_what_is_kept():
     links = "<p><a href=x>one</a><p><a href=x>two</a>"
     assert LineBlocks(window=2).distribution([0, 3, 4, 0, 0]) == [3, 7, 4, 0]
@@ -96,6 +112,7 @@ def test_window_and_surge_decide_what_is_kept():
         ("<div><p>tie 1<p>a</div><div><p>tie 2<p>b</div>", "tie 1\na"),
         (f"<title>t</title><nav>menu</nav>{LINKS}<form><p>Name</form>", ""),
         ("<h2 id=related-work>Related work</h2><p>text", "Related work\ntext"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         ("<nav>left open<main><p>text</main>", "text"),
         ("a&#" + "1" * 5000 + ";", "a�"),
     ],
