@@ -37,7 +37,7 @@ def collapse_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6) ->
     before it; the rest of the layout stays.
 
     A null text is empty, and has no runs. Every text is searched whole, for periods of any length,
-    in about 100 bytes of memory per word. Ids play no part, so repeated rows are treated alike,
+    in under 200 bytes of memory per word. Ids play no part, so repeated rows are treated alike,
     and an empty table gives an empty one. Input columns of the three names are replaced.
     """
     if min_repeats < MIN_REPEATS:

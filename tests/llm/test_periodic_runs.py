@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 from fractions import Fraction
 from itertools import groupby
 from random import Random
@@ -120,3 +121,32 @@ def test_collapsing_keeps_the_layout_and_the_other_columns(spark):
     assert_rows(collapse_runs(docs.limit(1), min_repeats=5).select("collapsed"), [(looping,)])
     assert collapse_runs(documents(spark, [])).collect() == []
     assert_rows(collapse_runs(documents(spark, [(1, None)])).select("n_words"), [(0,)])
+
+
+def fibonacci_word(size: int) -> list[int]:
+    """Full of squares and cubes at every scale, yet without a fourth power."""
+    shorter, longer = [0], [0, 1]
+    while len(longer) < size:
+        shorter, longer = longer, longer + shorter
+    return longer[:size]
+
+
+@pytest.mark.parametrize(
+    "symbols, runs",
+    [
+        (fibonacci_word(200_000), []),
+        ([7] * 200_000, [(0, 200_000, 1)]),
+        (list(range(9)) * 22_000, [(0, 198_000, 9)]),
+        (list(range(50_000)) * 4, [(0, 200_000, 50_000)]),
+    ],
+    ids=["fibonacci", "one word", "short period", "long period"],
+)
+def test_the_most_repetitive_texts_take_linear_memory(symbols, runs):
+    tracemalloc.start()
+    try:
+        found = found_runs(symbols)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == runs
+    assert peak_bytes < 200 * len(symbols)
