@@ -17,6 +17,7 @@ from monthcast.queries.settings import DEFAULTS, Settings
 from monthcast.schemas import SALES_FACT
 from monthcast.sources.folders import work_folder
 from monthcast.sources.inputs import Inputs
+from monthcast.sources.sizing import in_small_tasks
 
 
 def fact_management_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,9 @@ def study_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def extract_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The type and the null count of each column of the study extract."""
-    return profiling.column_profile(study_extract(spark, data_dir, settings))
+    facts = Inputs(spark, data_dir).sales_fact
+    extract = sales.study_extract(facts, *settings.study_months)
+    return in_small_tasks(profiling.column_profile(extract), facts)
 
 
 def indicator_sums(spark: SparkSession, data_dir: str) -> DataFrame:

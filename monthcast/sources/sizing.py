@@ -14,6 +14,8 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 
 from monthcast.session import temporary_setting
+from monthcast.sources.folders import work_folder
+from monthcast.sources.tables import replace_table
 
 TASK_ROWS = 1_000_000
 SCAN_BYTES = 12 * 1024 * 1024
@@ -46,3 +48,11 @@ def small_tasks(source: DataFrame) -> Iterator[bool]:
         for name, value in settings.items():
             changes.enter_context(temporary_setting(spark, name, str(value)))
         yield True
+
+
+def in_small_tasks(result: DataFrame, source: DataFrame) -> DataFrame:
+    """A result of ``source``, computed in ``small_tasks`` and stored if that table is large."""
+    with small_tasks(source) as is_large:
+        if is_large:
+            return replace_table(result, work_folder(source.sparkSession, "result"))
+    return result
