@@ -14,6 +14,7 @@ from monthcast.operators.series import pack_series
 from monthcast.plans.sales import study_extract
 from monthcast.plans.study import PERIODS, study_components, study_layers
 from monthcast.sources.actions import cached, run_together
+from monthcast.sources.sizing import small_tasks
 from monthcast.sources.tables import replace_table
 
 
@@ -42,5 +43,5 @@ def run_model_study(
         )
         return stored_layers
 
-    with cached(extract.groupBy(*keys, "sale_date").agg(*measures)) as days:
+    with small_tasks(facts), cached(extract.groupBy(*keys, "sale_date").agg(*measures)) as days:
         return run_together(spark, partial(store_profile, days), partial(store_layers, days))[1]

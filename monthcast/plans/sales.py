@@ -88,7 +88,10 @@ def study_facts(facts: DataFrame, first_month: str, last_month: str) -> DataFram
 
 
 def study_extract(facts: DataFrame, first_month: str, last_month: str) -> DataFrame:
-    """``study_facts`` summed by day, product, indicator, place and channel."""
+    """``study_facts`` summed by day, product, indicator, place and channel.
+
+    There are nearly as many sums as facts, so compute a large extract in ``sizing.small_tasks``.
+    """
     dated = with_sale_date(study_facts(facts, first_month, last_month))
     return dated.groupBy(*STUDY_KEYS).agg(F.sum("qty").alias("qty"))
 

@@ -42,7 +42,8 @@ def fact_management_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The settled months' acquisitions by day, product, place and channel, for model studies."""
-    return sales.study_extract(Inputs(spark, data_dir).sales_fact, *settings.study_months)
+    facts = Inputs(spark, data_dir).sales_fact
+    return in_small_tasks(sales.study_extract(facts, *settings.study_months), facts)
 
 
 def extract_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from monthcast import schemas
-from monthcast.queries import facts, facts_sql
+from monthcast.queries import facts, facts_sql, models
 from monthcast.sources import sizing
 from tests.stages import recorded_stages
 from tests.support import assert_matches_sql, fact, write_parquet
@@ -46,3 +46,16 @@ def test_the_settings_are_restored_even_after_a_failure(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
         raise KeyError
     assert spark.conf.getAll == before
+
+
+def test_a_large_extract_is_summed_in_small_tasks(spark, large_dir):
+    with recorded_stages(spark) as stages:
+        extract = facts.study_extract(spark, large_dir)
+        assert_matches_sql(extract, facts_sql.STUDY_EXTRACT, large_dir)
+    assert_grouped_in_small_tasks(stages)
+
+
+def test_a_large_extract_is_studied_in_small_tasks(spark, large_dir):
+    with recorded_stages(spark) as stages:
+        models.model_study(spark, large_dir)
+    assert_grouped_in_small_tasks(stages)
