@@ -21,10 +21,12 @@ from monthcast.periods import checked_month
 from monthcast.plans import audits
 from monthcast.plans.outlook import REVISION_KEYS, revisions
 from monthcast.schemas import ACCEPTED, INGESTED_FACT, INPUTS, SALES_FACT
+from monthcast.sources.actions import cached
 from monthcast.sources.database import Database, ReadSplit
 from monthcast.sources.declared import require_columns
 from monthcast.sources.inputs import Inputs
 from monthcast.sources.merges import accumulate, upsert
+from monthcast.sources.sizing import small_tasks
 from monthcast.sources.tables import reload_partitions, replace_table, unsorted_writes
 
 TERRITORY_DAY = ("year_month", "sale_date", "indicator", "product", "territory")
@@ -92,7 +94,9 @@ def ingest_summary(stored: DataFrame, quarantine: DataFrame) -> DataFrame:
 
 def audit_repeated_facts(facts: DataFrame, folder: str) -> DataFrame:
     """Store the ``repeated_facts`` and their ``inflation`` of each branch; return the latter."""
-    repeated = replace_table(audits.repeated_facts(facts), f"{folder}/repeated_facts")
+    with small_tasks(facts), cached(audits.repeated_hashes(facts)) as hashes:
+        candidates = audits.repeat_candidates(facts, hashes)
+        repeated = replace_table(audits.repeated_facts(candidates), f"{folder}/repeated_facts")
     return replace_table(audits.repeat_inflation(facts, repeated), f"{folder}/inflation")
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthcast.codes import SALES, SEGMENT
+from monthcast.functions.columns import evaluated_once
 from monthcast.functions.dates import month_key, week_of_month, weekday_number
 from monthcast.functions.measures import or_zero, ratio_unless_zero, total
 from monthcast.functions.rules import filled, has_indicator
@@ -20,6 +22,10 @@ from monthcast.schemas import SALES_FACT
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
+# The Bloom filter of repeated hashes has at most this many 64-bit words.
+_FILTER_WORDS = 1 << 20
+# With so many hashes to a word, it passes about a hundredth of the other facts.
+_HASHES_PER_WORD = 4
 
 
 def lookup_audit(facts: DataFrame, channel_map: DataFrame, region_map: DataFrame) -> DataFrame:
@@ -103,6 +109,32 @@ def day_size_quantiles(series: DataFrame, percentiles: Sequence[int] = (50, 90,
     )
 
 
+def repeated_hashes(facts: DataFrame) -> DataFrame:
+    """Each ``fact_hash`` that several facts share. Only hashes and their counts are shuffled."""
+    counted = facts.groupBy(_fact_hash().alias("fact_hash")).count()
+    return counted.where(F.col("count") > 1).select("fact_hash")
+
+
+def repeat_candidates(facts: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Every fact with one of the cached ``repeated_hashes``, and a few others, without a shuffle.
+
+    The hashes are broadcast as a Bloom filter of bounded size. It passes more of the other facts
+    once it fills up, but never loses a copy, so the ``repeated_facts`` among these are all of them.
+    """
+    n_words = min(_FILTER_WORDS, hashes.count() // _HASHES_PER_WORD + 1)
+    word = F.pmod("fact_hash", F.lit(n_words))
+    bits = (F.expr(f"shiftleft(1L, int(shiftright(fact_hash, {n}) & 63))") for n in (46, 52, 58))
+    mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+    words = hashes.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask)
+    hashed = facts.select(*SALES_FACT.names).withColumn("fact_hash", evaluated_once(_fact_hash()))
+    return hashed.join(F.broadcast(words), passes, "left_semi").drop("fact_hash")
+
+
+def _fact_hash() -> Column:
+    return F.xxhash64(*SALES_FACT.names)
+
+
 def repeated_facts(facts: DataFrame) -> DataFrame:
     """Each fact that came more than once, equal in every column as written, with ``n_copies``."""
     counted = facts.groupBy(*SALES_FACT.names).agg(F.count("*").alias("n_copies"))
