@@ -114,6 +114,7 @@ def state_after(model: Column) -> Column:
     """The state of a model after its ``new_days``, under its own weights; null for a null model.
 
     ``model`` is a struct of those days, the three weights, and the four fields of the result.
+    The days are given as ``n_days``, and the ``offsets`` and ``values`` of those that are not zero.
     """
 
     @F.arrow_udf("level double, trend double, season array<double>, sse double")
@@ -126,7 +127,9 @@ def state_after(model: Column) -> Column:
 
 
 def _state_after(model: pa.StructScalar) -> tuple:
-    values = model["new_days"].values.to_numpy()
+    days = model["new_days"]
+    values = np.zeros(days["n_days"].as_py())
+    values[days["offsets"].values.to_numpy()] = days["values"].values.to_numpy()
     names = ("alpha", "beta", "gamma", "level", "trend", "season", "sse")
     *weights, level, trend, season, sse = (model[name].as_py() for name in names)
     start = np.array([level, trend, *season])[:, None]

@@ -214,18 +214,32 @@ def extend_models(models: DataFrame, new_days: Column, period: int = WEEK) -> Da
 
     Years of new days come from a mistyped date. Only those go to NumPy, to leap over their zeros.
     """
-    is_stretched = F.size("new_days") > _MOST_FOLDED_DAYS
+    is_stretched = F.col("new_days.offsets").isNotNull()
     leapt = state_after(F.when(is_stretched, F.struct("new_days", *WEIGHTS, *STATE)))
-    after = F.coalesce(leapt, F.expr(_run_days(f"struct({', '.join(STATE)})", "new_days", period)))
+    folded = F.expr(_run_days(f"struct({', '.join(STATE)})", "new_days.values", period))
     moved = {
-        "n_obs": F.col("n_obs") + F.size("new_days"),
-        "last_date": F.date_add("last_date", F.size("new_days")),
+        "n_obs": F.col("n_obs") + F.col("new_days.n_days"),
+        "last_date": F.date_add("last_date", F.col("new_days.n_days")),
         **{name: F.col("after")[name] for name in STATE},
     }
-    extended = models.withColumn("new_days", new_days).withColumn("after", after)
+    # Spark holds several copies of a row on its way to Python. The generator drops the zeros first.
+    compact = F.explode(F.transform(F.array(new_days), _compact_days))
+    extended = models.withColumn("new_days", compact).withColumn("after", F.coalesce(leapt, folded))
     return extended.withColumns(moved).drop("new_days", "after")
 
 
+def _compact_days(days: Column) -> Column:
+    """An array of days as ``n_days`` and ``values``. One too long to fold keeps only the values
+    that are not zero, with their ``offsets``."""
+    is_stretched = F.size(days) > _MOST_FOLDED_DAYS
+    offsets = F.filter(F.sequence(F.lit(0), F.size(days) - 1), lambda i: ~days[i].eqNullSafe(0))
+    return F.struct(
+        F.size(days).alias("n_days"),
+        F.when(is_stretched, offsets).alias("offsets"),
+        F.when(is_stretched, F.array_remove(days, 0)).otherwise(days).alias("values"),
+    )
+
+
 def point_forecast(state: Column, horizon: Column) -> Column:
     """The forecast ``horizon`` days after a state. It is neither rounded nor clipped at zero."""
     season = F.get(state.season, (horizon - 1) % F.size(state.season))

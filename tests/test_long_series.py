@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from monthcast.operators import estimation
-from monthcast.operators.recurrence import run_stretches, stretches_of
+from monthcast.operators import estimation, smoothing
+from monthcast.operators.recurrence import run_stretches, state_after, stretches_of
 from monthcast.operators.series import pack_series
 from monthcast.operators.smoothing import Search, Weights, extend_models, fit_models
 from tests import plain_smoothing as plain
@@ -97,3 +97,19 @@ def test_stored_models_advance_over_any_gap_with_their_own_weights(spark):
     for model, (gap, first, values) in zip(advanced, rows, strict=True):
         assert model.last_date == first + timedelta(days=len(values) + gap + 1)
         assert_is_a_replay(model, np.r_[values, 2, np.zeros(gap), 4])
+
+
+def test_the_zeros_of_a_gap_are_not_sent_to_python(spark, monkeypatch):
+    def guarded(model):
+        has_zeros = F.to_json(model).contains("0.0," * 100)
+        return state_after(F.when(has_zeros, F.raise_error("zeros were sent")).otherwise(model))
+
+    monkeypatch.setattr(smoothing, "state_after", guarded)
+    rows = [(name, date(2023, 1, 1), SALES.tolist(), x.tolist()) for name, x in SHAPES.items()]
+    schema = "shape string, first_date date, values array<double>, later array<double>"
+    models = fit_models(frame(spark, rows, schema), Search.GRID)
+    advanced = extend_models(models, F.col("later")).drop("later").collect()
+    assert sorted(model.shape for model in advanced) == sorted(SHAPES)
+    for model in advanced:
+        assert model.n_obs == len(SALES) + len(SHAPES[model.shape])
+        assert_is_a_replay(model, np.r_[SALES, SHAPES[model.shape]])
