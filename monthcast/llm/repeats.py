@@ -44,7 +44,8 @@ from monthcast.llm.run_index import build_index, passage_bounds
 _WINDOWS_PER_PIECE = 1 << 15
 # Small groups share an index up to this size, at which its arrays still fit the processor's cache.
 _CACHED_BYTES = 60_000
-_ANCHORS = "text_key binary, offset int, anchor long, first int, stop int, count int"
+_PASSAGE = "source long, text_key binary, offset int, length int"
+_ANCHORS = f"{_PASSAGE}, anchor long, first int, stop int, count int"
 _MARKS = "text_key binary, offset int, size int, bytes binary"
 
 
@@ -124,25 +125,21 @@ def _shared_passages(
     passages: DataFrame, min_length: int, anchor_length: int, settled: DataFrame | None
 ) -> DataFrame:
     """The stretches of the passages whose anchors occur more than once, each with its group."""
-    passages = passages.withColumn("source", F.xxhash64("text_key", "offset", F.length("bytes")))
+    # A source only names a group, and any name will do. A serial number compresses in a shuffle.
+    numbered = passages.withColumn("source", F.monotonically_increasing_id())
     find = partial(_find_anchors, min_length=min_length, anchor_length=anchor_length)
-    anchors = stored(passages.mapInArrow(find, f"source long, {_ANCHORS}"), "anchors")
+    anchors = stored(numbered.mapInArrow(find, _ANCHORS), "anchors")
     # Once anchors are whole windows, each is its own group, which a pass shrinks to a few copies.
-    group = F.min("source" if anchor_length < min_length else "anchor")
-    counted = anchors.groupBy("anchor").agg(group.alias("group"), F.sum("count").alias("count"))
-    shared = stored(counted.where(F.col("count") > 1).drop("count"), "shared-anchors")
-    if settled is not None:
-        wanted = _unsettled(anchors, settled).join(lookup(shared), "anchor")
-        shared = stored(wanted.select("anchor", "group").distinct(), "wanted-anchors")
+    shared = _shared_anchors(anchors, "source" if anchor_length < min_length else "anchor", settled)
 
-    origin = ["source", "text_key", "offset"]
+    origin = ["text_key", "offset", "length"]
     in_order = Window.partitionBy(*origin).orderBy("first")
     continues = (F.lag("group").over(in_order) == F.col("group")) & (
         F.col("first") - F.lag("stop").over(in_order) < min_length
     )
     stretches = (
-        anchors.join(lookup(shared), "anchor")
-        .drop("anchor", "count")
+        join_sparse(anchors, shared, ["anchor"])
+        .select(*origin, "first", "stop", "group")
         .distinct()
         .withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("stretch", F.sum("opens").over(in_order))
@@ -150,7 +147,8 @@ def _shared_passages(
         .agg(F.min("first").alias("first"), F.max("stop").alias("stop"))
     )
     size = F.col("stop") - F.col("first") + (min_length - 1)
-    cut = join_sparse(passages, stored(stretches, "stretches"), origin).select(
+    measured = passages.withColumn("length", F.length("bytes"))
+    cut = join_sparse(measured, stored(stretches, "stretches"), origin).select(
         "group",
         "text_key",
         (F.col("offset") + F.col("first")).alias("offset"),
@@ -161,6 +159,20 @@ def _shared_passages(
     return stored(cut, "shared-passages")
 
 
+def _shared_anchors(anchors: DataFrame, label: str, settled: DataFrame | None) -> DataFrame:
+    """A stored table of the anchors that occur more than once, with their least label as group.
+
+    Those that only ``settled`` texts have are left out, in the same grouping that counts them.
+    """
+    is_wanted = F.sum("count") > 1
+    if settled is not None:
+        listed = settled.select("text_key", F.lit(True).alias("settled"))
+        anchors = join_sparse(anchors, listed, ["text_key"], keep_unmatched=True)
+        is_wanted &= F.bool_or(F.col("settled").isNull())
+    counted = anchors.groupBy("anchor").agg(F.min(label).alias("group"), is_wanted.alias("wanted"))
+    return stored(counted.where("wanted").drop("wanted"), "shared-anchors")
+
+
 def _find_anchors(
     batches: Iterable[pa.RecordBatch], min_length: int, anchor_length: int
 ) -> Iterator[pa.RecordBatch]:
@@ -198,6 +210,7 @@ def _find_anchors(
         yield pa.record_batch(
             {
                 **{name: chunk[name].take(rows) for name in ("source", "text_key", "offset")},
+                "length": pa.array(np.diff(bounds)[rows], pa.int32()),
                 "anchor": signed(anchors[opens]),
                 "first": pa.array(firsts[opens] - bounds[rows], pa.int32()),
                 "stop": pa.array(stops[opens + counts - 1] - bounds[rows], pa.int32()),

@@ -15,6 +15,7 @@ from monthcast.llm.queries import repeated_passages
 from monthcast.llm.repeats import Passage, _find_anchors, remove_repeats
 from monthcast.llm.run_index import build_index
 from tests.llm.corpus import assert_extras_survive, documents, edited, prose
+from tests.stages import recorded_stages
 from tests.support import assert_rows
 
 PASSAGES = st.lists(st.text("ab\0", max_size=40).map(str.encode), min_size=1, max_size=5)
@@ -118,6 +119,26 @@ def test_passages_too_short_to_cut_are_flagged(spark):
     assert_rows(result.selectExpr("text", "size(removed)", "has_repeat"), cases)
 
 
+def test_unique_anchors_are_shuffled_once_even_without_broadcasts(spark, no_broadcasts):
+    unique, copied, passage = [prose(n, 2000) for n in range(10, 40)], prose(1, 90), prose(2, 52)
+    cases = [
+        *((text, 0, False) for text in (*unique, None, "")),
+        *[(f"{copied} {passage}", 1, True)] * 2,
+        (f"{passage} {prose(3, 9)}", 0, True),
+    ]
+    docs = documents(spark, [(None, text) for text, *_ in cases])
+    with recorded_stages(spark) as stages:
+        result = remove_repeats(docs, flag=Passage())
+    assert_rows(result.selectExpr("text", "size(removed)", "has_repeat"), cases)
+
+    passages = [
+        pa.record_batch({"source": [0], "text_key": [b""], "offset": [0], "bytes": [text.encode()]})
+        for text in unique
+    ]
+    n_anchors = sum(len(x) for n in (400, 200) for x in _find_anchors(passages, n, n // 4))
+    assert n_anchors < sum(stage.rows_sent for stage in stages) < 1.2 * n_anchors
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
