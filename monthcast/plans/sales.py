study_extract: shuffle a sale's indicators in one row

Symptom: The extract wrote and read 182 MB of shuffle for 46 MB of facts.
Evidence: Its one shuffle moved 3.28 million rows for 3.26 million sums, so summing first removed little. The rows are mostly names, and sales, net sales and gross additions each repeated the same ones.
Fix: The three indicators are summed side by side in one row and split again after the shuffle. Other and null indicators keep rows of their own, and a sum of nulls stays null.
Effect: at 1 GB of input CPU 519 -> 668 s, shuffle 1.85 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.51 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2754 -> 1874 s, shuffle 11.21 -> 7.83 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 3.86 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 159 -> 151 MB; with hot keys, at 1 GB of input CPU 760 -> 571 s, shuffle 1.81 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.49 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.codes import MUNICIPAL_SERIES, NET_SALES, SALES, SEGMENT
+from monthcast.codes import GROSS, MUNICIPAL_SERIES, NET_SALES, SALES, SEGMENT
 from monthcast.functions.measures import indicator_sum
 from monthcast.functions.rules import (
     booked_between,
@@ -93,7 +93,30 @@ def study_extract(facts: DataFrame, first_month: str, last_month: str) -> DataFr
     There are nearly as many sums as facts, so compute a large extract in ``sizing.small_tasks``.
     """
     dated = with_sale_date(study_facts(facts, first_month, last_month))
-    return dated.groupBy(*STUDY_KEYS).agg(F.sum("qty").alias("qty"))
+    return _sum_side_by_side(dated, STUDY_KEYS)
+
+
+def _sum_side_by_side(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum ``qty`` by keys that include ``indicator``, shuffling the other keys once for all three.
+
+    A sale is booked again as a net sale and a gross addition, and its names far outweigh its
+    quantities. So those two travel as further sums in the row of the sales. Any other indicator
+    has a row of its own. The bits of ``seen`` tell a sum of nulls from a sum of no rows.
+    """
+    indicator, slot = F.col("indicator"), F.col("slot")
+    slot_of_row = F.when(indicator == NET_SALES, 1).when(indicator == GROSS, 2).otherwise(0)
+    indicator_of_slot = F.when(slot == 1, NET_SALES).when(slot == 2, GROSS).otherwise(indicator)
+    sums = F.array(*(F.sum(F.when(slot == number, F.col("qty"))) for number in range(3)))
+    return (
+        rows.withColumn("slot", slot_of_row)
+        .withColumn("indicator", F.when(slot > 0, SALES).otherwise(indicator))
+        .groupBy(*keys)
+        .agg(sums.alias("sums"), F.bit_or(F.expr("shiftleft(1, slot)")).alias("seen"))
+        .select(*keys, "seen", F.posexplode("sums").alias("slot", "qty"))
+        .where(F.bit_get("seen", "slot") == 1)
+        .withColumn("indicator", indicator_of_slot)
+        .select(*keys, "qty")
+    )
 
 
 def indicator_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
