coherent_forecast: build a town's series in one shuffle

Symptom: The forecast wrote and read 110 MB of shuffle for 46 MB of facts.
Evidence: Building the series took 68 MB of it. After the 16 MB of daily sums, cells and totals were shuffled together twice, to sum them (29 MB) and to pack them (23 MB).
Fix: The daily sums are shuffled once by municipality, where its cells and total are summed and packed. Product and company totals read that same shuffle. It keeps the session's partition count, since merged partitions raised task memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 641 -> 578 s, shuffle 1.19 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.27 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 403 -> 101 MB; at 6 GB of input CPU 2095 -> 1656 s, shuffle 7.28 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.59 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 1040 -> 369 MB; with hot keys, at 1 GB of input CPU 644 -> 662 s, shuffle 1.11 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.26 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 101 MB.

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthcast.codes import MUNICIPAL_SERIES
+from monthcast.functions.columns import evaluated_once
 from monthcast.functions.measures import or_zero
 from monthcast.operators import smoothing
-from monthcast.operators.segments import all_slices
-from monthcast.operators.series import pack_series
+from monthcast.operators.segments import all_slices, with_open_keys
+from monthcast.operators.series import daily_totals, pack_series
 from monthcast.operators.smoothing import Search, Weights
 from monthcast.periods import RunCalendar
 
@@ -26,7 +27,7 @@ def base_forecasts(
     """
     calendar = RunCalendar(run_date)
     closed, horizons = F.lit(calendar.last_closed_day), range(1, calendar.days_remaining + 1)
-    series = pack_series(all_slices(sales, MUNICIPAL_SERIES), MUNICIPAL_SERIES, closed)
+    series = node_series(sales, closed)
     forecast = smoothing.point_forecast(F.struct(*smoothing.STATE), F.col("horizon"))
     return (
         smoothing.fit_models(series, method)
@@ -34,3 +35,29 @@ def base_forecasts(
         .withColumns({"sale_date": F.date_add(closed, "horizon"), "base_qty": or_zero(forecast)})
         .select(*MUNICIPAL_SERIES, "sale_date", "base_qty")
     )
+
+
+def node_series(sales: DataFrame, through: Column) -> DataFrame:
+    """The packed series of every cell and total, cut or padded to one day.
+
+    A municipality has at most a sum per product and day, however many facts it has. One shuffle of
+    those sums serves its cells and its total, and is read again for the totals across all of them.
+    """
+    # The rows double after this shuffle, so its partitions must not be merged by their size.
+    n_tasks = _shuffle_partitions(sales.sparkSession)
+    cells = daily_totals(sales, MUNICIPAL_SERIES).repartition(n_tasks, "municipality")
+    with_totals = with_open_keys(cells, ["product"])
+    local = pack_series(with_totals, ["municipality"], through, keep=["product"])
+    overall = pack_series(all_slices(cells, ["product"]), ["product"], through)
+    # Sales without a municipality count only overall. Filtering them at the scan would split it.
+    return (
+        local.withColumn("municipality", evaluated_once(F.col("municipality")))
+        .where(F.col("municipality").isNotNull())
+        .unionByName(overall, allowMissingColumns=True)
+    )
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before it merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
