coherent_forecast: reconcile with one shuffle of the nodes

Symptom: The forecast still wrote 70 MB of shuffle and read 84 MB for 46 MB of facts.
Evidence: Reconciling took 40 MB of it. The forecasts were shuffled seven times, for three windows, two joins and a grouping.
Fix: They are shuffled once, by municipality and day, where cells and their total are finished. Only product and company totals are joined back. The shifts are broadcast; they have one row per product and forecast day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 641 -> 578 s, shuffle 1.19 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.27 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 403 -> 101 MB; at 6 GB of input CPU 2095 -> 1656 s, shuffle 7.28 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.59 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 1040 -> 369 MB; with hot keys, at 1 GB of input CPU 644 -> 662 s, shuffle 1.11 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.26 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 101 MB.

@@ -14,7 +14,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthcast.operators.joins import join_null_safe
@@ -24,6 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A sweep leaves at most a third of the error, so this many reach the precision of a double.
 _SWEEPS = 40
+_COLUMN_DAY = ("column", "sale_date")
 
 
 def reconcile_forecasts(base: DataFrame, row_key: str, column_key: str) -> DataFrame:
@@ -35,14 +36,15 @@ def reconcile_forecasts(base: DataFrame, row_key: str, column_key: str) -> DataF
     Forecasts that already add up stay as they are, and nothing is clipped.
 
     ``column_key`` should be the key with few values, such as the product: a task holds one day's
-    distinct mixes of them. ``base`` is read several times, so store or cache it.
+    distinct mixes of them, and one number per column and day is broadcast. The cells are shuffled
+    once, by row and day. ``base`` is read several times, so store or cache it.
     """
-    keys, named = ["row", "column"], {row_key: "row", column_key: "column"}
-    node, is_cell = [*keys, "sale_date"], F.col("row").isNotNull() & F.col("column").isNotNull()
+    named, is_cell = {row_key: "row", column_key: "column"}, F.col("column").isNotNull()
     nodes = base.select(*named, "sale_date", "base_qty").withColumnsRenamed(named)
 
-    rows = _with_row_gaps(nodes.where(F.col("row").isNotNull())).where(is_cell)
-    mixes = rows.groupBy("sale_date", "mix", "column").agg(
+    rows = _with_row_gaps(nodes.where(F.col("row").isNotNull()))
+    cells = rows.where(is_cell)
+    mixes = cells.groupBy("sale_date", "mix", "column").agg(
         F.count("*").alias("n_cells"),
         F.sum("base_qty").alias("base_qty"),
         F.avg("gap_per_cell").alias("gap_per_cell"),
@@ -52,19 +54,18 @@ def reconcile_forecasts(base: DataFrame, row_key: str, column_key: str) -> DataF
     layout = nodes.select("column", "sale_date", F.col("base_qty").alias("shift")).schema
     shifts = days.applyInPandas(_column_shifts, layout)
 
-    row_shift = (F.col("gap_per_cell") - F.avg("shift").over(_in_row())) / 2
-    cells = rows.join(shifts, ["column", "sale_date"]).select(
-        *node, (F.col("base_qty") + row_shift + F.col("shift")).alias("coherent_qty")
-    )
-    under = with_open_keys(cells, keys).groupBy(*node)
-    sums = under.agg(F.count("*").alias("n_cells"), F.sum("coherent_qty").alias("coherent_qty"))
-    coherent = join_null_safe(nodes, sums, node, "inner")
+    moved = _with_moved_cells(rows, shifts)
+    across_rows = join_null_safe(totals, _column_sums(moved.where(is_cell)), _COLUMN_DAY, "inner")
+    summed = _with_sums_in_rows(moved).unionByName(across_rows, allowMissingColumns=True)
+    coherent = summed.where(F.col("n_cells") > 0)
     renamed = (F.col(key).alias(name) for name, key in named.items())
     return coherent.select(*renamed, "sale_date", "n_cells", "base_qty", "coherent_qty")
 
 
 def _in_row() -> WindowSpec:
-    return Window.partitionBy("row", "sale_date")
+    """A row's nodes on one day, in the order of their columns so that all windows share a sort."""
+    by_column = Window.partitionBy("row", "sale_date").orderBy("column")
+    return by_column.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _with_row_gaps(nodes: DataFrame) -> DataFrame:
@@ -76,6 +77,37 @@ def _with_row_gaps(nodes: DataFrame) -> DataFrame:
     return nodes.withColumns({"mix": F.md5(F.to_json(columns)), "gap_per_cell": gap})
 
 
+def _with_moved_cells(rows: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Add ``is_moved`` and ``moved_qty`` to the cells. The rows' totals stay, with nulls there."""
+    solved = F.broadcast(shifts.withColumn("is_moved", F.lit(True)))
+    row_shift = (F.col("gap_per_cell") - F.avg("shift").over(_in_row())) / 2
+    shifted = rows.join(solved, list(_COLUMN_DAY), "left")
+    return shifted.withColumn("moved_qty", F.col("base_qty") + row_shift + F.col("shift"))
+
+
+def _with_sums_in_rows(moved: DataFrame) -> DataFrame:
+    """Add ``n_cells`` and ``coherent_qty``: a row's total covers the row, and a cell itself."""
+    in_cell = _in_row().rangeBetween(Window.currentRow, Window.currentRow)
+
+    def in_node(value: Column) -> Column:
+        is_total = F.col("column").isNull()
+        return F.when(is_total, value.over(_in_row())).otherwise(value.over(in_cell))
+
+    return moved.withColumns(
+        {"n_cells": in_node(F.count("is_moved")), "coherent_qty": in_node(F.sum("moved_qty"))}
+    )
+
+
+def _column_sums(cells: DataFrame) -> DataFrame:
+    """``n_cells`` and ``coherent_qty`` per day, of each column of moved cells and of them all."""
+    columns = cells.groupBy(*_COLUMN_DAY).agg(
+        F.count("is_moved").alias("n_cells"), F.sum("moved_qty").alias("moved_qty")
+    )
+    under = with_open_keys(columns, ["column"]).groupBy(*_COLUMN_DAY)
+    n_cells = F.coalesce(F.sum("n_cells"), F.lit(0))
+    return under.agg(n_cells.alias("n_cells"), F.sum("moved_qty").alias("coherent_qty"))
+
+
 def _column_shifts(day: pd.DataFrame) -> pd.DataFrame:
     """Solve one day by turns: the rows' best shifts for given ones of the columns, and back."""
     cells, totals = day[day["mix"].notna()], day[day["mix"].isna()]

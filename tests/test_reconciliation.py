@@ -11,7 +11,9 @@ from monthcast.operators.reconciliation import reconcile_forecasts
 from monthcast.periods import days_between
 from monthcast.queries import projections, series_sql
 from monthcast.queries.settings import Settings
+from monthcast.sources.tables import replace_table
 from tests import plain_smoothing as plain
+from tests.stages import recorded_stages
 from tests.support import assert_rows, frame, run_sql
 
 BASE = "town string, offer string, sale_date date, base_qty double"
@@ -63,6 +65,47 @@ def test_forecasts_that_add_up_stay_and_a_missing_total_is_an_error(spark):
         reconciled(spark, [row for row in rows if row[:2] != ("y", None)]).collect()
 
 
+def test_repeated_cells_add_up_and_nodes_without_cells_or_date_drop_out(spark):
+    one_cell = summing_matrix([("x", "a")])[0]
+    kept = [
+        *[("x", "a", CLOSED, 2, 1.0, 2.0)] * 2,
+        ("y", "a", CLOSED, 1, 4.0, 4.0),
+        ("x", None, CLOSED, 2, 2.0, 2.0),
+        ("y", None, CLOSED, 1, 4.0, 4.0),
+        (None, "a", CLOSED, 3, 6.0, 6.0),
+        (None, None, CLOSED, 3, 6.0, 6.0),
+    ]
+    dropped = [
+        ("no cells", None, CLOSED, 0, 5.0),
+        (None, "no cells", CLOSED, 0, 5.0),
+        *((*node, None, 1, 1.0) for node in one_cell),
+    ]
+    assert_rows(reconciled(spark, kept + dropped), kept)
+    assert reconciled(spark, []).collect() == []
+
+
+def test_a_null_forecast_stays_null_and_a_row_of_them_is_an_error(spark):
+    def with_null_cell(cells):
+        base = (summing_matrix(cells)[1] @ np.arange(len(cells), dtype=float)).tolist()
+        rows = plain_rows(cells, CLOSED, base)
+        return [(*row[:4], None, None) if row[:2] == cells[0] else row for row in rows]
+
+    rows = with_null_cell(list(product("xy", "ab")))
+    assert_rows(reconciled(spark, rows), rows)
+    with pytest.raises(Exception, match="a total has no forecast"):
+        reconciled(spark, with_null_cell([("x", "a")])).collect()
+
+
+def test_the_nodes_are_shuffled_once(spark, tmp_path, session_setting):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    towns = [None, *(f"town {n}" for n in range(500))]
+    rows = list(product(towns, [None, "a", "b"], AHEAD[:2], [1.0]))
+    base = replace_table(frame(spark, rows, BASE), str(tmp_path / "base"))
+    with recorded_stages(spark) as stages:
+        assert len(reconcile_forecasts(base, "town", "offer").collect()) == len(rows)
+    assert sum(stage.rows_sent for stage in stages) < 1.2 * len(rows)
+
+
 def test_the_query_reconciles_the_grid_forecasts_of_all_nodes(spark, awkward_dir):
     cells = {}
     for *cell, day, qty in run_sql(series_sql.RESAMPLE_DAILY, awkward_dir)[1]:
